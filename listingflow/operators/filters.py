@@ -1,0 +1,19 @@
+"""Filtering on columns that were expensive to compute."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def keep_computed(rows: DataFrame, condition: Column, computed: Sequence[str]) -> DataFrame:
+    """The rows that meet a condition on ``computed`` columns, without computing those again.
+
+    Spark moves an ordinary filter towards the scan by pasting into it the definition of every
+    column that it names, so a chain of regular expressions would run once more for each mention.
+    Emitting the columns zero or one times is a filter that stays put, and later filters on them
+    stop here too. Filters on any other column still reach the scan.
+    """
+    passed = F.explode(F.when(condition, F.array(F.struct(*computed))))
+    kept = rows.select("*", passed.alias("_passed"))
+    return kept.select(*(f"_passed.{name}" if name in computed else name for name in rows.columns))

@@ -1,0 +1,42 @@
+"""Intermediate results, kept in the shared folder so that they outlive any executor."""
+
+import tempfile
+import uuid
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a session on a single machine may leave it unset, and then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
+    if not folder:
+        if not context.master.startswith("local"):
+            raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="listingflow-")
+    if not in_use:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that no other run uses."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute rows that are read more than once, and keep them in the shared folder."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def small_table(spark: SparkSession, schema: str, **columns: list) -> DataFrame:
+    """A table of a few local values that Spark can use without starting Python workers."""
+    return spark.createDataFrame(pa.table(columns), schema)
