@@ -110,5 +110,8 @@ GPU_FAMILIES = (
     (r"Intel\s+HD\s+Graphics", "Intel HD Graphics"),
 )
 
+MENTIONS = {"processor": PROCESSOR_MENTIONS, "gpu": GPU_MENTIONS}
+FAMILIES = {"processor": PROCESSOR_FAMILIES, "gpu": GPU_FAMILIES}
+
 # Graphics families that start like this are separate chips rather than part of the processor.
 DEDICATED_GPU_PREFIXES = ("NVIDIA", "AMD Radeon RX")

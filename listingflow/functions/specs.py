@@ -51,59 +51,54 @@ def required_word(pattern: str) -> str:
     return next((w for w in reversed(start[0].lower().split(r"\s+")) if len(w) > 1), "")
 
 
+def _may_match(folded: str, pattern: str) -> Column:
+    """Looks in case-folded text for a word that the pattern needs.
+
+    That is far cheaper than running the pattern, and rules out most of a list.
+    """
+    return F.contains(folded, F.lit(required_word(pattern)))
+
+
 @cache
-def first_mention(column: str, folded: str, patterns: tuple[str, ...]) -> Column:
-    """The ``rule_no`` and matched ``text`` of the first pattern found in a column, else null.
+def first_label(column: str, folded: str, labelled: tuple[tuple[str, str | int], ...]) -> Column:
+    """The label of the first pattern that occurs in a column; null if none does.
 
-    ``folded`` names the case-folded text. Looking there for a word that the pattern needs is far
-    cheaper than running the pattern, and rules most of the list out.
+    ``folded`` names the column's case-folded copy.
     """
-    text, plain = F.col(column), F.col(folded)
+    text = F.col(column)
     attempts = (
-        F.when(
-            plain.contains(required_word(pattern)) & has(text, pattern),
-            F.struct(
-                F.lit(number).alias("rule_no"),
-                F.regexp_extract(text, caseless(pattern), 0).alias("text"),
-            ),
-        )
-        for number, pattern in enumerate(patterns, start=1)
+        F.when(_may_match(folded, pattern), F.when(has(text, pattern), label))
+        for pattern, label in labelled
     )
     return F.coalesce(*attempts)
 
 
 @cache
-def spec_mentions(column: str, folded: str) -> dict[str, Column]:
-    """For each spec, the piece of a title that the wide rules find."""
+def mention(spec: str, column: str, folded: str) -> Column:
+    """What the wide rules find for a spec in a title, whose case-folded copy is ``folded``."""
     title = F.col(column)
-    return {
-        "screen_size": to_double(find(title, rules.WIDE_SCREEN, 1)),
-        "processor": first_mention(column, folded, rules.PROCESSOR_MENTIONS),
-        "ram": to_double(find(find(title, rules.WIDE_RAM), r"\d+")),
-        "storage": find(title, rules.WIDE_STORAGE),
-        "gpu": first_mention(column, folded, rules.GPU_MENTIONS),
-    }
+    if spec == "screen_size":
+        return to_double(find(title, rules.WIDE_SCREEN, 1))
+    if spec == "ram":
+        return to_double(find(find(title, rules.WIDE_RAM), r"\d+"))
+    if spec == "storage":
+        return find(title, rules.WIDE_STORAGE)
+    patterns = rules.MENTIONS[spec]
+    return F.coalesce(*(F.when(_may_match(folded, p), find(title, p)) for p in patterns))
 
 
 @cache
 def mentioned_value(spec: str, column: str) -> Column:
-    """One of :func:`spec_mentions` written as the catalogue writes it; null if it is implausible."""
-    mention = F.col(column)
+    """A :func:`mention` written as the catalogue writes it; null if it is implausible."""
+    found = F.col(column)
     if spec == "screen_size":
-        return within(mention, rules.SCREEN_INCHES)
+        return within(found, rules.SCREEN_INCHES)
     if spec == "ram":
-        return F.concat(within(mention, rules.RAM_GB).cast("int").cast("string"), F.lit("GB"))
+        return F.concat(within(found, rules.RAM_GB).cast("int").cast("string"), F.lit("GB"))
     if spec == "storage":
-        kind = F.when(has(mention, "HDD"), " HDD").otherwise(" SSD")
-        return F.concat(find(mention, r"\d+"), F.upper(find(mention, "[TG]B")), kind)
-    return F.trim(single_spaced(mention["text"]))
-
-
-@cache
-def family_label(column: str, families: tuple[tuple[str, str], ...]) -> Column:
-    """The label of the first family whose pattern occurs in the text; null if none does."""
-    text = F.col(column)
-    return F.coalesce(*(F.when(has(text, pattern), label) for pattern, label in families))
+        kind = F.when(has(found, "HDD"), " HDD").otherwise(" SSD")
+        return F.concat(find(found, r"\d+"), F.upper(find(found, "[TG]B")), kind)
+    return F.trim(single_spaced(found))
 
 
 @cache
@@ -128,6 +123,17 @@ def repair_action(ram_number: str, storage_number: str, storage: str) -> Column:
     )
 
 
+@cache
+def repaired(action: str) -> dict[str, Column]:
+    """The ``ram`` and ``storage`` columns after carrying out a :func:`repair_action`."""
+    todo, ram, storage = F.col(action), F.col("ram"), F.col("storage")
+    swap = todo == "swap"
+    return {
+        "ram": F.when(swap, strip(storage)).when(todo != "clear_ram", ram),
+        "storage": F.when(swap, storage_label("ram")).when(todo != "clear_storage", storage),
+    }
+
+
 def disk_type(storage: Column) -> Column:
     """``SSD`` if the text names any solid-state disk, else ``HDD`` if it names one, else null."""
     return F.when(has(storage, "SSD|NVMe"), "SSD").when(has(storage, "HDD"), "HDD")

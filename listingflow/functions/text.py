@@ -1,5 +1,7 @@
 """Text expressions that treat case, digits and white space as Unicode defines them."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ def caseless(pattern: str) -> str:
 
 def has(text: Column, pattern: str) -> Column:
     """Whether the pattern occurs in the text, ignoring case."""
-    return text.rlike(caseless(pattern))
+    return F.rlike(text, F.lit(caseless(pattern)))
 
 
 def find(text: Column, pattern: str, group: int = 0) -> Column:
@@ -61,8 +63,10 @@ def single_spaced(text: Column) -> Column:
     return F.regexp_replace(text, unicode_pattern(r"\s+"), " ")
 
 
-def fold_case(text: Column) -> Column:
+@cache
+def fold_case(column: str) -> Column:
     """A form that is equal for texts differing only in case, with every character left in place."""
+    text = F.col(column)
     is_ascii = F.octet_length(text) == F.length(text)
     lowered = F.lower(F.replace(text, F.lit("İ"), F.lit("i")))
     variants, plain = "".join(_LETTER_VARIANTS), "".join(_LETTER_VARIANTS.values())

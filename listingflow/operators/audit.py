@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from listingflow.functions.keys import match_key
 from listingflow.functions.numbers import percentage
+from listingflow.functions.spec_rules import FAMILIES
 from listingflow.functions.text import short_title
-from listingflow.operators.cleaning import FAMILIES, parse_price
-from listingflow.operators.filters import keep_computed
+from listingflow.operators.cleaning import parse_price
+from listingflow.operators.evaluation import keep_computed
 from listingflow.operators.ordering import distribution
 from listingflow.operators.skew import top_per
 from listingflow.schema import NOT_SPECIFIED, SPECS

@@ -11,6 +11,8 @@ from listingflow.sources.workspace import small_table
 # The longest brand list that is still searched for with a single regular expression.
 MAX_INLINE_SPELLINGS = 500
 
+_DERIVED = ("brand", "model_name")
+
 _BEFORE_HIT = unicode_pattern(r"(?:^|\W)(")
 _AFTER_HIT = ")" + unicode_pattern(r"\b(.*)")
 _WORD_OR_SIGN = unicode_pattern(r"\w+|.")
@@ -25,10 +27,10 @@ def with_brand(
     list is matched in place, with no shuffle; one above ``max_inline`` is joined instead.
     """
     spellings = brand_names.where(F.col("spelling") != "").select(
-        fold_case(F.col("spelling")).alias("_hit"), "spelling", "brand"
+        fold_case("spelling").alias("_hit"), "spelling", "brand"
     )
     spellings = spellings.withColumn("_pattern", F.regexp_replace("_hit", r"\p{Punct}", r"\\$0"))
-    titled = listings.withColumn("_title", fold_case(F.col("name")))
+    titled = listings.withColumn("_title", fold_case("name"))
     few = spellings.take(max_inline + 1)
     if len(few) <= max_inline:
         matched = _match_in_place(titled, few)
@@ -78,11 +80,19 @@ def _match_by_join(titled: DataFrame, spellings: DataFrame) -> DataFrame:
     return lookup(titled, found, ["_title"], "left")
 
 
+def add_absent_brands(listings: DataFrame, brand_names: DataFrame) -> DataFrame:
+    """Derive whichever of the brand and model columns a table lacks."""
+    absent = [name for name in _DERIVED if name not in listings.columns]
+    flags = {f"has_{name}": F.lit(name not in absent) for name in _DERIVED}
+    blanks = {name: F.lit(None).cast("string") for name in absent}
+    return fill_absent_brands(listings.withColumns(flags | blanks), brand_names).drop(*flags)
+
+
 def fill_absent_brands(records: DataFrame, brand_names: DataFrame) -> DataFrame:
     """Derive brand and model for records whose file had no such column, and only for those."""
-    given = records.withColumnsRenamed({"brand": "_brand", "model_name": "_model_name"})
+    given = records.withColumnsRenamed({name: f"_{name}" for name in _DERIVED})
     chosen = {
         name: F.when(F.col(f"has_{name}"), F.col(f"_{name}")).otherwise(F.col(name))
-        for name in ("brand", "model_name")
+        for name in _DERIVED
     }
     return with_brand(given, brand_names).withColumns(chosen).select(*records.columns)

@@ -12,7 +12,7 @@ from listingflow.functions.keys import all_known, match_key
 from listingflow.functions.numbers import rounded_price
 from listingflow.functions.text import strip, title_case
 from listingflow.operators.cleaning import clean_values, parse_price, prepare_listings
-from listingflow.operators.filters import keep_computed
+from listingflow.operators.evaluation import keep_computed
 from listingflow.operators.ordering import number_rows
 from listingflow.operators.skew import first_per, lookup
 from listingflow.schema import CONFIGURATION, CONFIGURATION_PARTS
@@ -88,7 +88,7 @@ def in_published_order(kept: DataFrame) -> DataFrame:
     """Give :func:`cheapest_offers` a ``line_no``: comparable ones by price, then the rest by input."""
     comparable = F.col("comparable")
     order = [comparable.desc(), F.when(comparable, F.col("price")), "row_id"]
-    return number_rows(kept.withColumn("comparable", all_known()), order, "line_no")
+    return number_rows(kept.withColumn("comparable", all_known()).orderBy(*order), "line_no")
 
 
 def listing_fates(listings: DataFrame) -> DataFrame:

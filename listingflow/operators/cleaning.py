@@ -4,13 +4,15 @@ Order matters: screen validation and the RAM and storage repair blank bad values
 can then supply better ones, and families are assigned to whatever results.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.functions import numbers, specs
-from listingflow.functions.spec_rules import GPU_FAMILIES, PROCESSOR_FAMILIES, SCREEN_INCHES
+from listingflow.functions.spec_rules import FAMILIES, MENTIONS, SCREEN_INCHES
 from listingflow.functions.text import fold_case, strip
-from listingflow.operators.filters import keep_computed
+from listingflow.operators.evaluation import compile_apart, keep_computed
 from listingflow.schema import (
     CATALOGUE_COLUMNS,
     INPUT_COLUMNS,
@@ -19,8 +21,6 @@ from listingflow.schema import (
     SPECS,
 )
 
-FAMILIES = {"processor": PROCESSOR_FAMILIES, "gpu": GPU_FAMILIES}
-
 # The text columns that show a placeholder instead of null in the catalogue.
 PLACEHOLDER_COLUMNS = (
     "model_name",
@@ -54,9 +54,9 @@ def parse_price(listings: DataFrame) -> DataFrame:
 
 def usable_listings(listings: DataFrame) -> DataFrame:
     """The listings that have a name and a readable price, with the price as a number."""
-    named = listings.where(F.col("name").isNotNull() & F.col("price").isNotNull())
+    named = listings.where("name IS NOT NULL AND price IS NOT NULL")
     parsed = named.withColumn("price", numbers.embedded_number("price"))
-    return keep_computed(parsed, F.col("price").isNotNull(), ["price"])
+    return keep_computed(parsed, F.isnotnull("price"), ["price"])
 
 
 def rejected_listings(listings: DataFrame) -> DataFrame:
@@ -87,38 +87,51 @@ def repair_ram_storage(listings: DataFrame) -> DataFrame:
     """Swap or blank ``ram`` and ``storage`` where one bled into the other, and add the ``action``."""
     sizes = {"_ram": numbers.leading_number("ram"), "_storage": numbers.leading_number("storage")}
     judged = listings.withColumns(sizes).withColumn("action", specs.repair_action(*sizes, "storage"))
-    action, ram, storage = F.col("action"), F.col("ram"), F.col("storage")
-    swap = action == "swap"
-    repaired = {
-        "ram": F.when(swap, strip(storage)).when(action != "clear_ram", ram),
-        "storage": F.when(swap, specs.storage_label("ram")).when(action != "clear_storage", storage),
-    }
-    return judged.withColumns(repaired).drop(*sizes)
+    return judged.withColumns(specs.repaired("action")).drop(*sizes)
 
 
-def search_titles(listings: DataFrame, only_missing: bool = False) -> DataFrame:
-    """Add ``title_<spec>`` for the five specs: what the wide rules find in ``name``.
+def search_titles(
+    listings: DataFrame, wanted: Sequence[str] = SPECS, only_missing: bool = False
+) -> DataFrame:
+    """Add ``title_<spec>`` for the ``wanted`` specs: what the wide rules find in ``name``.
 
-    ``processor_rule`` and ``gpu_rule`` number the rule that found those two. With ``only_missing``
-    a title is searched only for the specs that its row lacks.
+    With ``only_missing``, a title is searched only for the specs that its row lacks.
     """
-    mentions = {
-        f"_{spec}_mention": F.when(F.col(spec).isNull(), mention) if only_missing else mention
-        for spec, mention in specs.spec_mentions("name", "_folded").items()
-    }
-    values = {f"title_{spec}": specs.mentioned_value(spec, f"_{spec}_mention") for spec in SPECS}
-    rules = {f"{spec}_rule": F.col(f"_{spec}_mention.rule_no") for spec in FAMILIES}
-    folded = listings.withColumn("_folded", fold_case(F.col("name")))
-    return folded.withColumns(mentions).withColumns(values | rules).drop("_folded", *mentions)
+    searched = listings.withColumn("_folded", fold_case("name"))
+    sizes = [spec for spec in wanted if spec not in MENTIONS]
+    for group in filter(None, [sizes, *([spec] for spec in wanted if spec in MENTIONS)]):
+        mentions, values = {}, {}
+        for spec in group:
+            found, column = specs.mention(spec, "name", "_folded"), f"title_{spec}"
+            mentions[column] = F.when(F.isnull(spec), found) if only_missing else found
+            values[column] = specs.mentioned_value(spec, column)
+        searched = compile_apart(searched).withColumns(mentions).withColumns(values)
+    return searched.drop("_folded")
+
+
+def with_rule_number(listings: DataFrame, spec: str) -> DataFrame:
+    """Add ``rule_no``: which of the rules for processors or graphics fires on ``name``, from 1."""
+    numbered = tuple((pattern, number) for number, pattern in enumerate(MENTIONS[spec], start=1))
+    return _with_label(listings, "name", numbered, "rule_no")
+
+
+def with_family_label(listings: DataFrame, spec: str, column: str, label: str) -> DataFrame:
+    """Add ``label``: the processor or graphics family of a column's text; null if it has none."""
+    return _with_label(listings, column, FAMILIES[spec], label)
+
+
+def _with_label(listings: DataFrame, column: str, rules: tuple, label: str) -> DataFrame:
+    folded = compile_apart(listings.withColumn("_folded", fold_case(column)))
+    return folded.withColumn(label, specs.first_label(column, "_folded", rules)).drop("_folded")
 
 
 def backfill_specs(listings: DataFrame) -> DataFrame:
     """Fill null specs from the title, and flag each one filled in ``recovered_<spec>``."""
+    found = {spec: F.col(f"title_{spec}") for spec in SPECS}
+    filled = {spec: F.coalesce(spec, value) for spec, value in found.items()}
+    flags = {f"recovered_{spec}": F.isnotnull(value) for spec, value in found.items()}
     searched = search_titles(listings, only_missing=True)
-    return searched.select(
-        *(F.coalesce(c, f"title_{c}").alias(c) if c in SPECS else c for c in listings.columns),
-        *(F.isnotnull(f"title_{spec}").alias(f"recovered_{spec}") for spec in SPECS),
-    )
+    return searched.withColumns(filled | flags).drop(*(f"title_{spec}" for spec in SPECS))
 
 
 def assign_families(listings: DataFrame) -> DataFrame:
@@ -126,30 +139,24 @@ def assign_families(listings: DataFrame) -> DataFrame:
 
     Text that belongs to no known family stands for itself, trimmed.
     """
-    details = {f"{spec}_detail": F.col(spec) for spec in FAMILIES}
-    families = {
-        spec: F.coalesce(specs.family_label(spec, rules), strip(F.col(spec)))
-        for spec, rules in FAMILIES.items()
-    }
-    return listings.withColumns(details | families)
+    for spec in FAMILIES:
+        text = F.col(spec)
+        columns = {spec: F.coalesce("_label", strip(text)), f"{spec}_detail": text}
+        listings = with_family_label(listings, spec, spec, "_label").withColumns(columns)
+    return listings.drop("_label")
 
 
 def clean_values(listings: DataFrame) -> DataFrame:
     """Clean ratings and specs. Unknown specs stay null, and the steps' own notes stay for audits."""
-    return (
-        listings.transform(default_ratings)
-        .transform(validate_screen)
-        .transform(repair_ram_storage)
-        .transform(backfill_specs)
-        .transform(assign_families)
-    )
+    checked = repair_ram_storage(validate_screen(default_ratings(listings)))
+    return assign_families(backfill_specs(checked))
 
 
 def to_offers(cleaned: DataFrame) -> DataFrame:
     """Cleaned rows in the catalogue's columns, with placeholders, after any columns of their own."""
     notes = {"action", *(f"recovered_{spec}" for spec in SPECS)}
     own = [name for name in cleaned.columns if name not in notes.union(CATALOGUE_COLUMNS)]
-    return cleaned.select(*own, *CATALOGUE_COLUMNS).fillna(NOT_SPECIFIED, PLACEHOLDER_COLUMNS)
+    return cleaned.selectExpr(*own, *CATALOGUE_COLUMNS).fillna(NOT_SPECIFIED, PLACEHOLDER_COLUMNS)
 
 
 def prepare_listings(listings: DataFrame) -> DataFrame:

@@ -1,11 +1,10 @@
 """Product families: listings joined through chains of shared titles and shared photos."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.functions.keys import match_key
+from listingflow.operators.components import connected_components
 from listingflow.operators.skew import lookup
 from listingflow.schema import LISTING
 from listingflow.sources.workspace import checkpoint
@@ -46,35 +45,3 @@ def product_clusters(sightings: DataFrame) -> DataFrame:
         F.min("price").alias("lowest_price"),
     )
     return lookup(members.select(*LISTING, "component"), clusters, ["component"]).drop("component")
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` that has a ``neighbour`` other than itself with a node of its ``component``.
-
-    In each step, every node merges into whichever of itself and its neighbours hashes lowest, and
-    the edges are moved along (randomised contraction; Bögeholz et al., 2020). The graph shrinks by
-    a constant share each time whatever its shape, so long chains take logarithmically many steps.
-    """
-    node, neighbour = F.col("node"), F.col("neighbour")
-    merges = []
-    for step in count():
-        ends = F.least(node, neighbour).alias("node"), F.greatest(node, neighbour).alias("neighbour")
-        edges = checkpoint(edges.where(node != neighbour).select(*ends).distinct())
-        if edges.isEmpty():
-            break
-        lower = F.when(F.xxhash64(F.lit(step), node) < F.xxhash64(F.lit(step), neighbour), node)
-        offers = edges.select(
-            F.explode(F.array(node, neighbour)).alias("node"), lower.otherwise(neighbour).alias("to")
-        )
-        lowest = F.min_by("to", F.xxhash64(F.lit(step), "to"))
-        merge = checkpoint(offers.groupBy(node).agg(lowest.alias("component")))
-        merges.append(merge)
-        for end in ("node", "neighbour"):
-            moved = lookup(edges, merge.toDF(end, "moved"), [end])
-            edges = moved.drop(end).withColumnRenamed("moved", end)
-
-    labels = merges.pop() if merges else edges.toDF("node", "component")
-    for merge in reversed(merges):
-        later = lookup(merge, labels.toDF("component", "final"), ["component"], "left")
-        labels = later.select(node, F.coalesce("final", "component").alias("component"))
-    return labels

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.functions.keys import card_key
-from listingflow.operators.cards import assemble_listings, explode_cards
+from listingflow.operators.cards import explode_cards
 from listingflow.operators.skew import first_per, lookup
 from listingflow.schema import CRAWL, PAGE
 from listingflow.shops import SHOP_NAMES, SHOPS
@@ -161,9 +161,9 @@ def cut_off(keyed: DataFrame, crawls: DataFrame) -> DataFrame:
     return ended.where(F.col("page_no") <= F.col("last_page")).drop("last_page")
 
 
-def collect_listings(parsed: DataFrame, crawls: DataFrame) -> DataFrame:
-    """The raw listings that the crawls of the parsed pages yield."""
-    return assemble_listings(cut_off(with_card_key(explode_cards(parsed)), crawls))
+def collected_cards(parsed: DataFrame, crawls: DataFrame) -> DataFrame:
+    """The cards of the parsed pages that their crawls would have taken."""
+    return cut_off(with_card_key(explode_cards(parsed)), crawls)
 
 
 def crawl_progress(keyed: DataFrame, crawls: DataFrame) -> DataFrame:

@@ -13,14 +13,14 @@ from listingflow.sources.workspace import checkpoint, small_table
 _BANDS_PER_LOG_UNIT = 1024
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Sort rows by a unique key and number them from 1 without gaps, in a new first column.
+def number_rows(rows: DataFrame, name: str) -> DataFrame:
+    """Number rows that are sorted by a unique key from 1 without gaps, in a new first column.
 
-    Every sorted partition counts its own rows, and is shifted by the size of those before it.
-    The checkpoint fixes the partitions, so the numbers hold if a task is run again.
+    Every partition counts its own rows, and is shifted by the size of those before it. The
+    checkpoint fixes the partitions, so the numbers hold if a task is run again.
     """
     local = {"_partition": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}
-    ordered = checkpoint(rows.orderBy(*order).withColumns(local))
+    ordered = checkpoint(rows.withColumns(local))
     parts = sorted(ordered.groupBy("_partition").agg(F.min("_slot"), F.count("*")).collect())
     first_numbers = accumulate((size for _, _, size in parts), initial=1)
     shifts = small_table(

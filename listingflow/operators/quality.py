@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from listingflow.functions.keys import match_key
 from listingflow.functions.numbers import leading_number
 from listingflow.functions.periods import utc_date
-from listingflow.functions.specs import family_label
+from listingflow.functions.spec_rules import FAMILIES
 from listingflow.functions.text import word_pairs, words
 from listingflow.operators import cleaning
 from listingflow.operators.cards import assemble_listings
 from listingflow.operators.catalogue import comparable_offers
-from listingflow.operators.filters import keep_computed
+from listingflow.operators.evaluation import keep_computed
 from listingflow.schema import CONFIGURATION, NOT_SPECIFIED, POSITION
 from listingflow.shops import SHOP_NAMES
 from listingflow.sources.workspace import checkpoint, small_table
@@ -86,21 +86,19 @@ def unmapped_specs(cleaned: DataFrame) -> DataFrame:
 
     Rows are counted by their text first, so the rules run once for each distinct text.
     """
-    texts = F.array(*(f"{spec}_detail" for spec in cleaning.FAMILIES))
-    by_spec = F.explode(F.map_from_arrays(F.lit(list(cleaning.FAMILIES)), texts))
+    texts = F.array(*(f"{spec}_detail" for spec in FAMILIES))
+    by_spec = F.explode(F.map_from_arrays(F.lit(list(FAMILIES)), texts))
     distinct = (
         cleaned.select("row_id", "source", by_spec.alias("spec", "text"))
         .groupBy("spec", "text", "source")
         .agg(F.count("*").alias("listings"), F.min("row_id").alias("row_id"))
         .withColumn("spelling", match_key("text"))
     )
-    labels = (
-        F.when(F.col("spec") == spec, family_label("text", rules))
-        for spec, rules in cleaning.FAMILIES.items()
-    )
-    is_unmapped = F.isnotnull("spelling") & F.coalesce(*labels).isNull()
+    for spec in FAMILIES:
+        distinct = cleaning.with_family_label(distinct, spec, "text", spec)
+    label = F.coalesce(*(F.when(F.col("spec") == spec, F.col(spec)) for spec in FAMILIES))
     return (
-        keep_computed(distinct, is_unmapped, ["spelling"])
+        keep_computed(distinct, F.isnotnull("spelling") & label.isNull(), ["spelling"])
         .groupBy("spec", "spelling")
         .agg(
             F.sum("listings").alias("listings"),
@@ -115,19 +113,18 @@ def spec_conflicts(listings: DataFrame) -> DataFrame:
 
     Each flag is null where either side says nothing that can be compared.
     """
-    recorded = cleaning.repair_ram_storage(cleaning.validate_screen(listings))
+    both = cleaning.search_titles(cleaning.repair_ram_storage(cleaning.validate_screen(listings)))
+    for spec in FAMILIES:
+        for side in (spec, f"title_{spec}"):
+            both = cleaning.with_family_label(both, spec, side, side)
     flags = {
-        **{
-            f"{spec}_conflict": leading_number(spec) != leading_number(f"title_{spec}")
-            for spec in ("ram", "storage")
-        },
+        "ram_conflict": leading_number("ram") != leading_number("title_ram"),
+        "storage_conflict": leading_number("storage") != leading_number("title_storage"),
         "screen_conflict": F.col("screen_size") != F.col("title_screen_size"),
-        **{
-            f"{spec}_conflict": family_label(spec, rules) != family_label(f"title_{spec}", rules)
-            for spec, rules in cleaning.FAMILIES.items()
-        },
+        "processor_conflict": F.col("processor") != F.col("title_processor"),
+        "gpu_conflict": F.col("gpu") != F.col("title_gpu"),
     }
-    flagged = cleaning.search_titles(recorded).withColumns(flags).select("row_id", "source", *flags)
+    flagged = both.withColumns(flags).select("row_id", "source", *flags)
     return keep_computed(flagged, F.greatest(*flags), list(flags))
 
 
@@ -165,8 +162,8 @@ def frequent_unparsed_terms(listings: DataFrame, min_percent: float = 1) -> Data
     They are leads for new rules. Each distinct title is searched once, and the counts are exact.
     """
     titles = listings.where(F.isnotnull("name")).groupBy("name").agg(F.count("*").alias("rows"))
-    searched = cleaning.search_titles(titles).select("name", "rows", "processor_rule")
-    unparsed = checkpoint(keep_computed(searched, F.isnull("processor_rule"), ["processor_rule"]))
+    searched = cleaning.with_rule_number(titles, "processor")
+    unparsed = checkpoint(keep_computed(searched, F.isnull("rule_no"), ["rule_no"]))
     terms = F.array_distinct(word_pairs(words(F.col("name"))))
     return (
         unparsed.select(F.explode(terms).alias("term"), "rows")

@@ -1,14 +1,17 @@
 """Each offer's closest title at another shop, found exactly without comparing all pairs.
 
-Similarity is the share of two titles' words that both have. The search narrows in three steps:
+Similarity is the share of two titles' words that both have. The search narrows in four steps, none
+of which can lose the best match:
 
 1. Offers of one shop with the same words are one title.
-2. With words ordered from rare to common, similar titles must share two of their first few
-   (prefix filtering; Xiao et al., 2008, and Wang et al., 2012). Those pairs are a title's signatures.
+2. With words ordered from rare to common, similar titles share some of their first few (prefix
+   filtering; Wang et al., 2012). Those combinations are a title's signatures.
 3. Titles with the same signature, shop, length and number of words left to share are one shelf, and
-   a shelf as a whole has a highest possible similarity to any title. A title is first compared with
-   one member of its most promising shelf, and then only with shelves that could beat that result.
-   A crowd of near-identical titles is thus settled by a single comparison each.
+   a shelf as a whole has a highest possible similarity to a title. Each title is first compared
+   with one member of its most promising shelf, and then opens only shelves that could do better. A
+   crowd of near-identical titles is thus settled by a single comparison each.
+4. A 128-bit digest of the words rules out most members of an opened shelf inside the join (bitmap
+   filtering; Sandes et al., 2020). Only the rest have their words compared.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,41 +21,41 @@ from listingflow.functions.text import words
 from listingflow.operators.skew import lookup
 from listingflow.sources.workspace import checkpoint
 
-# A title's pairs grow with the square of its length, so longer titles sign with single words.
-_MAX_WORDS_FOR_PAIRS = 64
+# Longer titles would have too many combinations, and sign with single words.
+_MAX_WORDS_TO_COMBINE = 64
 
+_SHELF = ("signature", "source", "size", "reach")
+_DIGEST = ("low_bits", "high_bits")
 
-def similar_titles(offers: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """For each offer, the most similar offer of another shop, if any reaches the ``threshold``."""
+
+def similar_titles(
+    offers: DataFrame, threshold: float = 0.7, signature_words: int = 2
+) -> DataFrame:
+    """For each offer, the most similar offer of another shop, if any reaches the ``threshold``.
+
+    ``signature_words`` affects only speed. One more triples the signatures and halves the chance
+    matches, which pays from some tens of millions of distinct titles.
+    """
     word_set = F.sort_array(F.array_distinct(words(F.col("name"))))
     worded = checkpoint(offers.select("row_id", "source", word_set.alias("words")))
     titles = checkpoint(worded.groupBy("source", "words").agg(F.min("row_id").alias("title")))
-    signed = checkpoint(_signatures(titles, threshold))
-
-    shelf = ["signature", "match_source", "match_size", "match_reach"]
-    shelved = signed.select("signature", "source", "size", "reach", "title").toDF(*shelf, "match")
-    ceiling = _jaccard(F.least("reach", "match_reach"), F.col("size"), F.col("match_size"))
-    shelves = shelved.groupBy(*shelf).agg(F.min("match").alias("match"), F.count("*").alias("members"))
-    leads = (
-        lookup(signed, shelves.hint("merge"), ["signature"])
-        .withColumn("ceiling", ceiling)
-        .where((F.col("source") != F.col("match_source")) & (F.col("ceiling") >= threshold))
-    )
+    signed = checkpoint(_signatures(titles, threshold, signature_words))
+    leads = checkpoint(_leads(signed, threshold))
 
     promise = F.struct(-F.col("ceiling"), "members", "match")
     guesses = leads.groupBy("title").agg(F.min_by("match", promise).alias("match"))
     guessed = checkpoint(_compare(guesses, titles))
-    open_leads = leads.join(guessed.select("title", "similarity"), "title").where(
-        F.col("ceiling") > F.col("similarity")
-    )
-    rivals = lookup(open_leads.select("title", *shelf), shelved.hint("merge"), shelf)
+    to_beat = guessed.select("title", "similarity")
+    open_leads = lookup(leads, to_beat, ["title"]).where(F.col("ceiling") > F.col("similarity"))
+    candidates = _candidates(open_leads, signed, threshold)
+
     best = (
-        guessed.unionByName(_compare(rivals.select("title", "match").distinct(), titles))
+        guessed.unionByName(_compare(candidates, titles))
         .where(F.col("similarity") >= threshold)
         .groupBy("title")
         .agg(F.max(F.struct("similarity", "match", "match_source")).alias("best"))
     )
-    return lookup(worded, titles.join(best, "title"), ["source", "words"]).select(
+    return lookup(worded, _unbounded(titles).join(best, "title"), ["source", "words"]).select(
         "row_id",
         "source",
         F.col("best.match").alias("match_row_id"),
@@ -61,46 +64,107 @@ def similar_titles(offers: DataFrame, threshold: float = 0.7) -> DataFrame:
     )
 
 
-def _jaccard(shared: Column, size: Column, other_size: Column) -> Column:
-    return shared / (size + other_size - shared)
+def _unbounded(rows: DataFrame) -> DataFrame:
+    """Rule out a broadcast of rows that are far larger than the input Spark estimates them from."""
+    return rows.hint("merge")
 
 
-def _signatures(titles: DataFrame, threshold: float) -> DataFrame:
-    """Each title's signatures, with the ``reach``: the most words shared if that is the first hit."""
-    uses = titles.select("title", "source", F.size("words").alias("size"), F.explode("words").alias("word"))
-    # A word that only one shop uses matches nothing, so it counts as the rarest and signs nothing.
-    shared_words = (
-        uses.groupBy("word")
-        .agg(F.count("*").alias("uses"), (F.min("source") != F.max("source")).alias("shared"))
-        .where("shared")
-    )
-    by_rarity = F.sort_array(F.collect_list(F.struct("uses", "word")))["word"]
-    ordered = (
-        lookup(uses, shared_words, ["word"])
+def _jaccard(shared: Column, both_sizes: Column) -> Column:
+    return shared / (both_sizes - shared)
+
+
+def _by_rarity(titles: DataFrame) -> DataFrame:
+    """Each title's size and digest, and those of its words that several shops use, rarest first.
+
+    The other words can match nothing, and in effect stand before all of these.
+    """
+    word = F.explode("words").alias("word")
+    uses = titles.select("title", "source", F.size("words").alias("size"), word)
+    shop = F.xxhash64("source")
+    rarity = F.when(F.min(shop) != F.max(shop), F.count("*"))
+    rarities = uses.groupBy("word").agg(rarity.alias("uses")).dropna()
+    ranked = F.when(F.isnotnull("uses"), F.struct("uses", "word"))
+    place = F.pmod(F.hash("word"), F.lit(128))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place % 64)
+    halves = (F.when(F.floor(place / 64) == half, bit).otherwise(0) for half in (0, 1))
+    return (
+        lookup(uses, rarities, ["word"], "left")
         .groupBy("title", "source", "size")
-        .agg(by_rarity.alias("ordered"))
-        .select("*", F.posexplode("ordered").alias("index", "word"))
+        .agg(
+            F.sort_array(F.collect_list(ranked))["word"].alias("rest"),
+            *(F.bit_or(bits).alias(name) for name, bits in zip(_DIGEST, halves)),
+        )
     )
-    size, from_here = F.col("size"), F.size("ordered") - F.col("index")
 
-    def within_reach(reach: Column) -> DataFrame:
-        return ordered.withColumn("reach", reach).where(F.col("reach") / size >= threshold)
 
-    pairs = (
-        within_reach(from_here + 1)
-        .where(size <= _MAX_WORDS_FOR_PAIRS)
-        .withColumn("rarer", F.explode(F.slice("ordered", 1, F.col("index"))))
+def _signatures(titles: DataFrame, threshold: float, length: int) -> DataFrame:
+    """Each title's signatures, with the ``reach``: the most words shared if those are the first."""
+    size = F.col("size")
+    may_share_fewer = (length - 1) / size >= threshold
+    may_meet_long = size / _MAX_WORDS_TO_COMBINE >= threshold
+    lengths = F.array(
+        F.when(size <= _MAX_WORDS_TO_COMBINE, length), F.when(may_share_fewer | may_meet_long, 1)
+    )
+    signed = _by_rarity(titles).withColumns(
+        {"length": F.explode(F.array_distinct(F.array_compact(lengths))), "signature": F.lit(0)}
+    )
+    for chosen in range(length):
+        wants_more = F.col("length") > chosen
+        choices = F.when(wants_more, F.col("rest")).otherwise(F.array(F.lit("")))
+        reach = F.when(wants_more, chosen + F.size("rest") - F.col("index"))
+        signed = (
+            signed.select("*", F.posexplode(choices).alias("index", "word"))
+            .withColumn("reach", reach.otherwise(F.col("reach")) if chosen else reach)
+            .where(F.col("reach") / size >= threshold)
+            .withColumns(
+                {
+                    "signature": F.xxhash64("signature", "word"),
+                    "rest": F.slice("rest", F.col("index") + 2, size),
+                }
+            )
+            .drop("index", "word")
+        )
+    return signed.select("signature", "title", "source", "size", "reach", *_DIGEST)
+
+
+def _leads(signed: DataFrame, threshold: float) -> DataFrame:
+    """For each title, the other shops' shelves whose ``ceiling`` of similarity is high enough."""
+    shelves = (
+        signed.groupBy(*_SHELF)
+        .agg(F.min("title").alias("match"), F.count("*").alias("members"))
+        .select("signature", F.struct(*_SHELF).alias("shelf"), "match", "members")
     )
-    singles = within_reach(from_here).where((size == 1) | (size >= _MAX_WORDS_FOR_PAIRS * threshold))
-    return pairs.unionByName(singles, allowMissingColumns=True).select(
-        F.xxhash64("rarer", "word").alias("signature"), "title", "source", "size", "reach"
+    ceiling = _jaccard(F.least("reach", "shelf.reach"), F.col("size") + F.col("shelf.size"))
+    return (
+        lookup(signed, _unbounded(shelves), ["signature"])
+        .withColumn("ceiling", ceiling)
+        .where((F.col("source") != F.col("shelf.source")) & (F.col("ceiling") >= threshold))
+        .drop("signature", "source", "reach")
+    )
+
+
+def _candidates(open_leads: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
+    """The members of the opened shelves that their digests cannot rule out.
+
+    Every bit in which two digests differ stands for at least one word that is not shared.
+    """
+    members = signed.select(F.struct(*_SHELF), F.struct("title", *_DIGEST)).toDF("shelf", "member")
+    unshared = sum(F.bit_count(F.col(half).bitwiseXOR(F.col(f"member.{half}"))) for half in _DIGEST)
+    both_sizes = F.col("size") + F.col("shelf.size")
+    at_most = _jaccard((both_sizes - unshared) / 2, both_sizes)
+    return (
+        open_leads.join(_unbounded(members), "shelf")
+        .where(at_most >= F.greatest("similarity", F.lit(threshold)))
+        .select("title", F.col("member.title").alias("match"))
+        .distinct()
     )
 
 
 def _compare(candidates: DataFrame, titles: DataFrame) -> DataFrame:
     """The exact similarity of each ``title`` and candidate ``match``."""
-    others = titles.select("title", "source", "words").toDF("match", "match_source", "match_words")
-    both = lookup(lookup(candidates, titles, ["title"]), others, ["match"])
+    titles = _unbounded(titles.select("title", "source", "words"))
+    matches = titles.toDF("match", "match_source", "match_words")
+    both = lookup(lookup(candidates, titles, ["title"], "left"), matches, ["match"], "left")
     counted = both.withColumn("shared", F.size(F.array_intersect("words", "match_words")))
-    similarity = _jaccard(F.col("shared"), F.size("words"), F.size("match_words"))
+    similarity = _jaccard(F.col("shared"), F.size("words") + F.size("match_words"))
     return counted.select("title", "match", "match_source", similarity.alias("similarity"))

@@ -5,18 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from listingflow.operators.evaluation import keep_computed
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``table`` to rows among which some keys may be very common. Null keys match each other.
 
     Adaptive execution splits an oversized join partition across tasks, but not when the join
     shares its shuffle with an aggregate before or after it, and a table of figures per key nearly
-    always does. Joining on a packed copy of the key gives the join a shuffle of its own. Whether
-    the table is small enough to broadcast instead is left to Spark's own size check.
+    always does. Joining on a packed copy of the key gives the join a shuffle of its own.
+
+    Whether the table is small enough to broadcast instead is left to Spark's own size check. The
+    rows never are broadcast, since even an inner lookup runs as a left join.
     """
     packed = {"_key_hash": F.xxhash64(*on), "_key": F.struct(*on)}
-    joined = rows.withColumns(packed).join(table.withColumns(packed).drop(*on), list(packed), how)
-    return joined.drop(*packed)
+    values = table.withColumns({**packed, "_found": F.lit(True)}).drop(*on)
+    joined = rows.withColumns(packed).join(values, list(packed), "left" if how == "inner" else how)
+    if how == "inner":
+        looked_up = [name for name in table.columns if name not in on]
+        joined = keep_computed(joined, F.col("_found"), looked_up)
+    return joined.drop(*packed, "_found")
 
 
 def top_per(

@@ -7,11 +7,10 @@ sixteen published columns) and ``report`` to its output folder, replacing what w
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from listingflow.functions.keys import shop_rank
 from listingflow.operators import audit, catalogue, cleaning
-from listingflow.operators.brands import fill_absent_brands
+from listingflow.operators.brands import add_absent_brands, fill_absent_brands
 from listingflow.plans.merge import scan_exports
 from listingflow.schema import CATALOGUE_COLUMNS, INPUT_COLUMNS
 from listingflow.sources.csv_tables import read_numbered_csv, write_csv
@@ -26,11 +25,15 @@ def read_listings(spark: SparkSession, path: str) -> DataFrame:
     A Parquet table must bring a unique ``row_id``. CSV records are numbered in file order.
     """
     if path.rstrip("/").lower().endswith("csv"):
-        return spread_if_small(read_numbered_csv(spark, path), path)
+        return read_numbered_csv(spark, path)
     listings = spark.read.parquet(path)
     if "row_id" not in listings.columns:
         raise ValueError("The listings lack required columns: row_id")
-    return spread_if_small(listings, path)
+    return listings
+
+
+def _cleaning_input(listings: DataFrame, input_order: Sequence[str] = ("row_id",)) -> DataFrame:
+    return spread_if_small(cleaning.conform_input(listings).select(*input_order, *INPUT_COLUMNS))
 
 
 def clean_and_save(
@@ -40,8 +43,8 @@ def clean_and_save(
     **more_sections: DataFrame,
 ) -> DataFrame:
     """Clean listings, save the catalogue and report on the input, each stage and the result."""
-    raw = cleaning.conform_input(listings).select(*input_order, *INPUT_COLUMNS)
-    cleaned = checkpoint(cleaning.clean_values(cleaning.usable_listings(raw)))
+    usable = cleaning.usable_listings(_cleaning_input(listings, input_order))
+    cleaned = checkpoint(cleaning.clean_values(usable))
     kept = catalogue.cheapest_offers(cleaning.to_offers(cleaned), input_order)
     published = catalogue.publish(kept).select(*input_order, *CATALOGUE_COLUMNS)
     stored = save_table(published, f"{output}/catalogue")
@@ -50,19 +53,27 @@ def clean_and_save(
         **more_sections,
         "input": audit.table_shape(listings),
         "input_nulls": audit.null_profile(listings),
-        "stage": audit.stage_row_counts(raw, stored),
+        "stage": audit.stage_row_counts(listings, stored),
         "repair": audit.repair_counts(cleaned),
         "family": audit.top_families(cleaned),
         "fill_rate": audit.fill_rates(stored),
-        "source": audit.source_counts(raw, stored),
+        "source": audit.source_counts(listings, stored),
     }
     save_report(report, output)
     return stored
 
 
-def clean_table(spark: SparkSession, listings: str, output: str) -> DataFrame:
-    """Clean one raw table, in Parquet or CSV."""
-    return clean_and_save(read_listings(spark, listings), output)
+def clean_table(
+    spark: SparkSession, listings: str, output: str, brand_names: str | None = None
+) -> DataFrame:
+    """Clean one raw table, in Parquet or CSV.
+
+    Given a table of ``brand_names``, an absent brand or model column is derived from the titles.
+    """
+    raw = read_listings(spark, listings)
+    if brand_names:
+        raw = add_absent_brands(raw, read_table(spark, brand_names, "brand_names"))
+    return clean_and_save(raw, output)
 
 
 def clean_exports(spark: SparkSession, folder: str, brand_names: str, output: str) -> DataFrame:
@@ -75,7 +86,7 @@ def clean_exports(spark: SparkSession, folder: str, brand_names: str, output: st
 
 def export_in_order(spark: SparkSession, listings: str, output: str) -> DataFrame:
     """Write ``catalogue_csv`` so that its files, read in name order, give the published order."""
-    raw = cleaning.conform_input(read_listings(spark, listings)).select("row_id", *INPUT_COLUMNS)
+    raw = _cleaning_input(read_listings(spark, listings))
     kept = catalogue.cheapest_offers(cleaning.prepare_listings(raw))
     ordered = catalogue.publish(catalogue.in_published_order(kept))
     write_csv(ordered.select(*CATALOGUE_COLUMNS), f"{output}/catalogue_csv")
@@ -86,4 +97,4 @@ def account_for_rows(spark: SparkSession, listings: str, output: str) -> DataFra
     """Write every raw row's fate to ``fates``, and the rejected rows as they came to ``quarantine``."""
     raw = cleaning.conform_input(read_listings(spark, listings))
     save_table(cleaning.rejected_listings(raw), f"{output}/quarantine")
-    return save_table(catalogue.listing_fates(raw), f"{output}/fates")
+    return save_table(catalogue.listing_fates(_cleaning_input(raw)), f"{output}/fates")

@@ -6,14 +6,15 @@ from pyspark.sql.types import StructType
 
 from listingflow.functions.keys import shop_rank
 from listingflow.operators.brands import with_brand
-from listingflow.operators.crawls import collect_listings
+from listingflow.operators.cards import assemble_listings
+from listingflow.operators.crawls import collected_cards
 from listingflow.plans.clean import clean_and_save
 from listingflow.plans.collect import read_parsed_pages
 from listingflow.schema import INPUT_COLUMNS, PAGE, POSITION, RAW_COLUMNS, text_columns
 from listingflow.sources.csv_tables import without_null_tokens
 from listingflow.sources.storage import Location
 from listingflow.sources.stored_table import StoredTable
-from listingflow.sources.tables import read_table
+from listingflow.sources.tables import read_table, spread_if_small
 from listingflow.sources.workspace import checkpoint
 
 _RAW_SCHEMA = f"crawl_id bigint, page_no int, card_pos int, {text_columns(RAW_COLUMNS)}"
@@ -32,11 +33,13 @@ def pages_to_catalogue(
     if run not in raw or raw.note(run)["inputs"] != inputs:
         run += 1
         parsed = read_parsed_pages(spark, pages)
-        collected = collect_listings(parsed, read_table(spark, crawl_settings, "crawls"))
-        raw.replace(run, collected, lambda _: {"inputs": inputs, "counts": _page_counts(parsed)})
+        cards = collected_cards(parsed, read_table(spark, crawl_settings, "crawls"))
+        note = {"inputs": inputs, "counts": _page_counts(parsed)}
+        raw.replace(run, assemble_listings(cards), lambda _: note)
 
     # Nulls are read as they would be had the raw table been handed over as CSV.
-    listings = raw.read().withColumns({c: without_null_tokens(F.col(c)) for c in RAW_COLUMNS})
+    nulled = {name: without_null_tokens(F.col(name)) for name in RAW_COLUMNS}
+    listings = spread_if_small(raw.read()).withColumns(nulled)
     branded = with_brand(listings, read_table(spark, brand_names, "brand_names"))
     ranked = checkpoint(branded.select(shop_rank().alias("shop_rank"), *POSITION, *INPUT_COLUMNS))
     counts = (F.lit(count).alias(name) for name, count in raw.note(run)["counts"].items())

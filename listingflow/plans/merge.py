@@ -18,20 +18,21 @@ log = logging.getLogger(__name__)
 
 def scan_exports(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """The records of a folder's exports. Those with too many fields go to ``quarantine`` instead."""
-    records = checkpoint(exports.split_records(exports.read_exports(spark, folder)))
-    save_table(exports.overlong(records).hint("rebalance"), f"{output}/quarantine")
+    records = checkpoint(exports.read_records(spark, folder))
+    if not records.isEmpty():
+        save_table(exports.overlong(records).hint("rebalance"), f"{output}/quarantine")
     return exports.accepted(records)
 
 
 def merge_exports(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Stack the exports by column name, shop by shop, into ``listings_csv``; return them numbered.
 
-    If no export has any record, no listings are written and earlier ones stay as they are.
+    If no export has any record, nothing is written and an earlier output stays as it is.
     """
     records = scan_exports(spark, folder, output).select(*exports.RECORD, *INPUT_COLUMNS)
-    merged = number_rows(records, [shop_rank(), *exports.RECORD], "row_id")
+    merged = number_rows(records.orderBy(shop_rank(), *exports.RECORD), "row_id")
     if merged.isEmpty():
-        log.warning("No export in %s has records; no listings are written", folder)
+        log.warning("No export in %s has records; nothing is written", folder)
         return merged
     listings = merged.select(*INPUT_COLUMNS)
     write_csv(listings, f"{output}/listings_csv")

@@ -13,9 +13,9 @@ def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "raw_listings", spread=True)
 
 
-def _from_titles(spark: SparkSession, data_dir: str, **columns: str) -> DataFrame:
-    searched = cleaning.search_titles(_listings(spark, data_dir))
-    return searched.select("row_id", *columns.values()).toDF("row_id", *columns)
+def _from_titles(spark: SparkSession, data_dir: str, *specs: str) -> DataFrame:
+    searched = cleaning.search_titles(_listings(spark, data_dir).select("row_id", "name"), specs)
+    return searched.withColumnsRenamed({f"title_{spec}": spec for spec in specs})
 
 
 def clean_listings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -57,18 +57,18 @@ def repair_ram_storage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recover_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plausible RAM, storage and screen size that a wide search finds in each title."""
-    sizes = {spec: f"title_{spec}" for spec in ("ram", "storage", "screen_size")}
-    return _from_titles(spark, data_dir, **sizes)
+    return _from_titles(spark, data_dir, "ram", "storage", "screen_size").drop("name")
 
 
 def recover_processor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processor that each title names, and the number of the rule that found it."""
-    return _from_titles(spark, data_dir, processor="title_processor", rule_no="processor_rule")
+    found = _from_titles(spark, data_dir, "processor")
+    return cleaning.with_rule_number(found, "processor").drop("name")
 
 
 def recover_gpu(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graphics chip that each title names, and the number of the rule that found it."""
-    return _from_titles(spark, data_dir, gpu="title_gpu", rule_no="gpu_rule")
+    return cleaning.with_rule_number(_from_titles(spark, data_dir, "gpu"), "gpu").drop("name")
 
 
 def backfill_specs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listingflow.models import accessories, brand_guess, fair_price, memory_size, same_product
+from listingflow.models import (
+    accessories,
+    brand_guess,
+    fair_price,
+    memory_size,
+    same_product,
+    segments,
+)
 from listingflow.operators.offers import current_offers, offer_features
 from listingflow.sources.tables import load, save_report, save_table
 from listingflow.sources.workspace import new_folder
@@ -53,3 +60,12 @@ def accessory_filter(spark: SparkSession, data_dir: str, output: str | None = No
     labels = load(spark, data_dir, "laptop_labels")
     predictions = accessories.predict_laptops(_listings(spark, data_dir), labels)
     return _save(predictions, accessories.quality, output)
+
+
+def market_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each fully specified current offer's market segment; the report describes the segments."""
+    output = output or new_folder(spark, "segments")
+    found = segments.find_segments(offer_features(current_offers(_listings(spark, data_dir))))
+    placed = save_table(found, f"{output}/segments")
+    save_report({"segment": segments.describe_segments(placed)}, output)
+    return placed.select("row_id", "segment", "distance")

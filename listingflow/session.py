@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the call site of every column operation slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Stream state holds one entry per page or card, far more than fits on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,3 +24,13 @@ def start_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Results are the same on any other session."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName("listingflow").config(map=settings).getOrCreate()
+
+
+def session_like(spark: SparkSession, overrides: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster with a few settings changed, leaving the caller's as it is."""
+    sibling = spark.newSession()
+    for key, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
+        sibling.conf.set(key, value)
+    for key, value in overrides.items():
+        sibling.conf.set(key, value)
+    return sibling

@@ -1,5 +1,7 @@
 """Whole tables as spreadsheet-friendly CSV: UTF-8 with a byte order mark and one shared header."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +44,12 @@ _DIALECT = {
 
 def without_null_tokens(text: Column) -> Column:
     """The text, or null if it is one of the ways to write "no value"."""
-    return F.when(~text.isin(*NULL_TOKENS), text)
+    return F.when(~text.isin(*_null_token_literals()), text)
+
+
+@cache
+def _null_token_literals() -> tuple[Column, ...]:
+    return tuple(map(F.lit, NULL_TOKENS))
 
 
 def _quoted(name: str) -> Column:
@@ -85,4 +92,4 @@ def read_numbered_csv(spark: SparkSession, path: str) -> DataFrame:
     if "row_id" in rows.columns:
         return rows.withColumn("row_id", F.col("row_id").cast("bigint"))
     origin = {"_file": F.input_file_name(), "_line": F.monotonically_increasing_id()}
-    return number_rows(rows.withColumns(origin), list(origin), "row_id").drop(*origin)
+    return number_rows(rows.withColumns(origin).orderBy(*origin), "row_id").drop(*origin)

@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingflow.schema import INPUT_COLUMNS
+from listingflow.session import session_like
 from listingflow.sources.csv_tables import BYTE_ORDER_MARK, without_null_tokens
 from listingflow.sources.storage import Location
-from listingflow.sources.tables import BATCH_BYTES
+from listingflow.sources.tables import BATCH_BYTES, SPLIT_BYTES
 from listingflow.sources.workspace import small_table
 
 FILE = ("file_id", "file_name")
@@ -28,29 +29,46 @@ _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?:\A{BYTE_ORDER_MARK})?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 _WHOLE_FILES = {"wholetext": True, "pathGlobFilter": "*.csv"}
+_VISIBLE_CSV = re.compile(r"[^._].*\.csv$")
 
 
-def read_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """One row for each CSV file of a folder that has any content."""
-    return _named_contents(spark.read.text(folder, **_WHOLE_FILES))
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of all CSV files of a folder, as :func:`split_records` gives them."""
+    sizes = _file_sizes(spark, folder).values()
+    # Exports are small, and by default no task would get more than 32 of them.
+    tasks = spark.sparkContext.defaultParallelism + sum(sizes) // SPLIT_BYTES
+    files = _named_contents(spark.read.text(folder, **_WHOLE_FILES)).coalesce(tasks)
+    return split_records(files, spread=is_lopsided(max(sizes, default=0), sum(sizes), tasks))
+
+
+def is_lopsided(largest: int, total: int, tasks: int) -> bool:
+    """Whether the largest file alone is more than one task's share of the bytes."""
+    return largest * tasks > total
 
 
 def stream_exports(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """:func:`read_exports` for files as they land."""
+    """One row with the ``content`` of each CSV file that lands in a folder."""
+    # By default, looking up the files of a batch takes one task for each file.
+    cores = str(spark.sparkContext.defaultParallelism)
+    spark = session_like(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
     reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
     return _named_contents(reader.text(folder, **_WHOLE_FILES))
 
 
 def list_exports(spark: SparkSession, folder: str) -> DataFrame:
     """A folder's CSV files with their ``bytes``, including the empty ones that Spark passes over."""
-    files, root = _open_folder(Location(spark, folder).uri())
-    entries = files.get_file_info(FileSelector(root))
-    sizes = {e.base_name: e.size for e in entries if re.fullmatch(r"[^._].*\.csv", e.base_name)}
+    sizes = _file_sizes(spark, folder)
     schema = "file_name string, bytes bigint"
     listed = small_table(spark, schema, file_name=list(sizes), bytes=list(sizes.values()))
     return listed.select(_file_id(), "*")
 
 
+def _file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    files, root = _open_folder(Location(spark, folder).uri())
+    entries = files.get_file_info(FileSelector(root))
+    return {e.base_name: e.size for e in entries if e.is_file and _VISIBLE_CSV.match(e.base_name)}
+
+
 def _named_contents(files: DataFrame) -> DataFrame:
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     named = files.select(name.alias("file_name"), F.col("value").alias("content"))
@@ -71,13 +89,15 @@ def _fields(record: Column) -> Column:
     return F.transform(written, unquote)
 
 
-def split_records(exports: DataFrame) -> DataFrame:
+def split_records(exports: DataFrame, spread: bool = False) -> DataFrame:
     """One row for each record of each export, with the listing columns matched by header name.
 
     Spark's CSV reader applies one header to all files, numbers no records and cannot tell a surplus
     empty field from none, so the text is split with expressions instead. Columns that a file lacks
     are null; ``has_brand`` and ``has_model_name`` say whether it had those two. A record with more
     fields than its header cannot be trusted, and has its text in ``overlong_record``.
+
+    With ``spread``, the records are dealt out to all cores as soon as they are told apart.
     """
     carried = [name for name in exports.columns if name != "content"]
     lines = F.array_remove(F.regexp_extract_all("content", F.lit(_RECORD), 1), "")
@@ -89,6 +109,8 @@ def split_records(exports: DataFrame) -> DataFrame:
         *(F.array_position("header", name).cast("int").alias(name) for name in INPUT_COLUMNS),
         "lines",
     ).select("*", F.posexplode(F.slice("lines", 2, F.size("lines"))).alias("index", "record"))
+    if spread:
+        records = records.repartition(exports.sparkSession.sparkContext.defaultParallelism)
     records = records.withColumn(
         "fields", F.transform(_fields(F.col("record")), without_null_tokens)
     )

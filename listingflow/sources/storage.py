@@ -28,16 +28,14 @@ class Location:
         entries = self._files.listStatus(self._path) if self.exists() else ()
         return [entry.getPath().getName() for entry in entries]
 
-    def extent(self) -> tuple[int, int]:
-        """The number of files at or under the path, and their total size in bytes."""
-        summary = self._files.getContentSummary(self._path)
-        return summary.getFileCount(), summary.getLength()
+    def size(self) -> int:
+        """The bytes in all files at or under the path."""
+        return self._files.getContentSummary(self._path).getLength()
 
     def fingerprint(self) -> str:
-        """A text that changes when files at or under the path are added, removed or rewritten."""
+        """A text that changes when files at or under the path are added, removed or replaced."""
         modified = self._files.getFileStatus(self._path).getModificationTime()
-        files, size = self.extent()
-        return f"{self.uri()} ({files} files, {size} bytes, modified at {modified})"
+        return f"{self.uri()} ({self.size()} bytes, modified at {modified})"
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)

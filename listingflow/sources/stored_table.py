@@ -29,8 +29,9 @@ class StoredTable:
 
     Without ``combine`` the table is all its batches together. With it, a batch holds only what
     changed, and ``combine`` reduces the rows of several batches (numbered in a ``batch`` column)
-    to the table's rows. Writing a batch thus costs no more than its changes. After ``max_changes``
-    such batches the whole table is written out once, so that reading stays cheap too.
+    to the table's rows; a batch on its own must need no reducing. Writing a batch thus costs no
+    more than its changes. After ``max_changes`` such batches the whole table is written out once,
+    so that reading stays cheap too.
 
     One job writes to a table at a time. Nothing is ever deleted; see :meth:`superseded`.
     """
@@ -117,10 +118,11 @@ class StoredTable:
         return batches[max(wholes, default=0) :]
 
     def _scan(self, batches: Sequence[int]) -> DataFrame:
-        reader = self.spark.read.schema(StructType(list(self.schema)).add("batch", "long"))
+        schema = StructType(list(self.schema)).add("batch", "long")
         if not batches:
-            return reader.parquet().limit(0)
-        return reader.option("basePath", self.path).parquet(*map(self._folder, batches))
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*map(self._folder, batches))
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from listingflow.schema import TABLES
 from listingflow.sources.storage import Location
 
-_ONE_SPLIT_BYTES = 128 * 1024 * 1024
+# What one scan task reads by default.
+SPLIT_BYTES = 128 * 1024 * 1024
 
 # The most input that a stream takes in at once, so that a long backlog is saved piece by piece.
 BATCH_BYTES = 64 * 1024**3
@@ -27,7 +29,7 @@ def read_table(spark: SparkSession, path: str, table: str, spread: bool = False)
     one task, so it is dealt out to all cores first. Larger tables are never shuffled for this.
     """
     rows = spark.read.schema(TABLES[table]).parquet(path)
-    return spread_if_small(rows, path) if spread else rows
+    return spread_if_small(rows) if spread else rows
 
 
 def load(spark: SparkSession, data_dir: str, table: str, spread: bool = False) -> DataFrame:
@@ -40,21 +42,26 @@ def stream_table(
 ) -> DataFrame:
     """Follow the files of a table as they arrive."""
     folder, _, name = path.rpartition("/")
+    location = Location(spark, path)
     # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
-    watched = f"{folder or '.'}/{{{name}}}" if Location(spark, path).is_file() else path
+    watched = f"{folder or '.'}/{{{name}}}" if location.is_file() else path
     reader = spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", batch_bytes)
     rows = reader.parquet(watched)
-    return spread_if_small(rows, path) if spread else rows
+    if spread and location.size() < SPLIT_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows
 
 
-def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+def spread_if_small(rows: DataFrame) -> DataFrame:
     """Deal rows out to all cores if their files are too few and too small to be read that way."""
-    location = Location(rows.sparkSession, path)
-    if not location.exists():
-        return rows
-    files, size = location.extent()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if files < cores and size < _ONE_SPLIT_BYTES else rows
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    # The Python method of this name would copy a large table's whole file list out of the JVM.
+    files = rows._jdf.inputFiles()
+    sizes = (Location(spark, unquote(file)).size() for file in files)
+    if 0 < len(files) < cores and sum(sizes) < SPLIT_BYTES:
+        return rows.repartition(cores)
+    return rows
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:

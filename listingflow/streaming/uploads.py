@@ -25,6 +25,7 @@ def ingest_exports(
     name, loads nothing. Reading the live table sums the ledger up by distinct content.
     """
     files = exports.stream_exports(spark, folder, batch_bytes)
+    cores = spark.sparkContext.defaultParallelism
     layout = exports.split_records(files)
     raw = StoredTable(spark, f"{output}/raw", exports.accepted(layout).schema)
     quarantine = StoredTable(spark, f"{output}/quarantine", exports.overlong(layout).schema)
@@ -35,20 +36,23 @@ def ingest_exports(
         recorded = ledger.read(before=batch)
         blanks = exports.list_exports(spark, folder).where(F.col("bytes") == 0)
         new_blanks = blanks.join(recorded, "file_name", "left_anti")
-        landed = landed.union(new_blanks.select(*exports.FILE, F.lit("")))
-        uploads = checkpoint(landed.select(*exports.FILE, F.sha2("content", 256).alias("digest")))
+        landed = landed.union(new_blanks.select(*exports.FILE, F.lit(""))).coalesce(cores)
+        uploads = checkpoint(landed.withColumn("digest", F.sha2("content", 256)))
         originals = first_per(uploads, ["digest"], exports.FILE).join(
             recorded.select("digest").distinct(), "digest", "left_anti"
         )
-        records = checkpoint(exports.split_records(landed.join(originals, "file_name", "left_semi")))
+        size = F.octet_length("content")
+        largest, total = uploads.agg(F.max(size), F.sum(size)).fillna(0).first()
+        lopsided = exports.is_lopsided(largest, total, cores)
+        records = checkpoint(exports.split_records(originals, spread=lopsided))
         raw.add(batch, exports.accepted(records))
-        quarantine.add(batch, exports.overlong(records))
+        quarantine.add(batch, exports.overlong(records).hint("rebalance"))
         counts = records.groupBy("file_name").agg(
             F.count_if(F.isnull("overlong_record")).alias("loaded_rows"),
             F.count("overlong_record").alias("rejected_rows"),
         )
         lines = uploads.join(counts, "file_name", "left").fillna(0, ["loaded_rows", "rejected_rows"])
-        ledger.add(batch, lines)
+        ledger.add(batch, lines.hint("rebalance"))
 
     def read() -> DataFrame:
         contents = ledger.read().groupBy("digest")
