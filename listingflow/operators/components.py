@@ -1,7 +1,8 @@
 """Connected components of a graph that is given as a table of edges."""
 
 from collections.abc import Iterator
-from itertools import count, islice
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -13,17 +14,15 @@ from listingflow.sources.workspace import checkpoint
 
 _ENDS = ("node", "neighbour")
 
-# A task looks at this many Arrow batches together, which bounds its memory.
-_BATCHES_AT_ONCE = 200
 
-
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_at_once: int = 2_000_000) -> DataFrame:
     """Label each ``node`` that has a ``neighbour`` other than itself with a node of its ``component``.
 
     In each step the nodes are ranked by a fresh hash. Every node merges into the lowest-ranked node
     that any task's share of the edges connects it to, and the edges are moved along (randomised
     contraction; Bögeholz et al., 2020). The graph shrinks by a constant share each time whatever
-    its shape, so even long chains take only logarithmically many steps.
+    its shape, so even long chains take only logarithmically many steps. A task holds about
+    ``edges_at_once`` edges in memory, however many it is given.
     """
     merges = []
     for step in count():
@@ -33,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         ranks = F.array(*(F.xxhash64(F.lit(step), end) for end in _ENDS))
         reachable = edges.select(F.array(*_ENDS).alias("nodes"), ranks.alias("ranks")).mapInArrow(
-            _lowest_reachable, "node bigint, lowest bigint, rank bigint"
+            partial(_lowest_reachable, edges_at_once), "node bigint, lowest bigint, rank bigint"
         )
         merge = reachable.groupBy("node").agg(F.min_by("lowest", "rank").alias("component"))
         merges.append(checkpoint(merge))
@@ -48,9 +47,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _lowest_reachable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
-        nodes, ranks = (column.flatten().to_numpy() for column in pa.concat_batches(chunk).columns)
+def _in_chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    pending = []
+    for batch in batches:
+        for start in range(0, batch.num_rows, size):
+            pending.append(batch.slice(start, size))
+            if sum(map(len, pending)) >= size:
+                yield pa.concat_batches(pending)
+                pending = []
+    if pending:
+        yield pa.concat_batches(pending)
+
+
+def _lowest_reachable(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in _in_chunks(batches, size):
+        nodes, ranks = (column.flatten().to_numpy() for column in chunk.columns)
         ranks, first_use, ends = np.unique(ranks, return_index=True, return_inverse=True)
         nodes, ends, lowest = nodes[first_use], ends.reshape(-1, 2), np.arange(len(ranks))
         while len(ends):

@@ -40,11 +40,12 @@ class StoredTable:
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType,
+        schema: StructType | str,
         combine: Combine | None = None,
         max_changes: int = 24,
     ):
-        self.spark, self.path, self.schema = spark, path, schema.toNullable()
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.spark, self.path, self.schema = spark, path, declared.toNullable()
         self._combine, self._max_changes = combine, max_changes
         self.refresh()
 

@@ -13,7 +13,7 @@ from listingflow.schema import CARD_FIELDS, INPUT_COLUMNS, POSITION
 from listingflow.sources.csv_tables import NULL_TOKENS
 
 SHOPS = ["Noon", "Amazon", "Jumia"]
-_STARS = "RatingPreviewStar-module-scss-module__zCpaOG__"
+STARS = "RatingPreviewStar-module-scss-module__zCpaOG__"
 
 
 class _Tree(HTMLParser):
@@ -55,11 +55,11 @@ def page_cards(page: dict) -> list[dict]:
 
     def noon(card):
         photos = [img for img in _select(card, "img") if "productImage" in img.get("class", "")]
-        counters = _select(card, "*", _STARS + "countCtr")
+        counters = _select(card, "*", STARS + "countCtr")
         return {
             "name": text(_select(card, "*[@data-qa='plp-product-box-name']")),
             "price": text(_select(card, "*[@data-qa='plp-product-box-price']//strong")),
-            "rating": text(_select(card, "*", _STARS + "textCtr")),
+            "rating": text(_select(card, "*", STARS + "textCtr")),
             "reviews_count": text([span for box in counters for span in _select(box, "span")]),
             "url": link(_select(card, "a"), "href"),
             "image": link(photos, "src"),

@@ -113,6 +113,11 @@ def read_report(output: Path) -> dict[str, list[dict]]:
     return sections
 
 
+def read_notes(table: Path) -> list[dict]:
+    """What a stored table has recorded about each of its batches."""
+    return [json.loads(file.read_text()) for file in sorted(table.glob("_batches/*.json"))]
+
+
 def read_csv_folder(folder: Path) -> list[dict]:
     """The records of all CSV files in name order. Every file must have a byte order mark."""
     found = []
