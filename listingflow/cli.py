@@ -2,13 +2,17 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import listingflow
 from listingflow import queries
+from listingflow.operators.skew import top_per
 from listingflow.plans import clean, collect, end_to_end, incremental, merge
 from listingflow.session import start_session
 from listingflow.shops import SHOP_NAMES, Shop, shops_named
@@ -16,7 +20,7 @@ from listingflow.sources.storage import Location
 from listingflow.sources.tables import report_path, save_table
 from listingflow.streaming.uploads import ingest_exports
 
-_REPORT_LINES_SHOWN = 200
+_REPORT_ROWS_SHOWN = 25
 
 
 def run_query(
@@ -122,10 +126,17 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _print_report(spark: SparkSession, path: str) -> None:
-    if Location(spark, path).exists():
-        print(f"Report in {path}:")
-        for line in spark.read.text(path).orderBy("value").take(_REPORT_LINES_SHOWN):
-            print(line.value)
+    """Print the first rows of each section as a table."""
+    origin = {
+        "section": F.get_json_object("value", "$.section"),
+        "line": F.monotonically_increasing_id(),
+    }
+    lines = spark.read.text(path).withColumns(origin)
+    shown = top_per(lines, ["section"], ["line"], _REPORT_ROWS_SHOWN).toPandas()
+    for section, rows in shown.sort_values("place").groupby("section"):
+        table = pd.DataFrame(map(json.loads, rows["value"])).drop(columns="section")
+        print(f"\n{section}\n{table.to_string(index=False, na_rep='')}")
+    print(f"\nThe whole report is in {path}")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -138,5 +149,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     spark = SparkSession.getActiveSession() or start_session()
     JOBS[command](spark, **arguments)
-    if arguments["output"]:
-        _print_report(spark, report_path(arguments["output"]))
+    output = arguments["output"]
+    if output and Location(spark, report_path(output)).exists():
+        _print_report(spark, report_path(output))

@@ -1,4 +1,4 @@
-"""What makes two cards the same product, two rows the same listing and two offers the same laptop."""
+"""What makes two cards one product, two rows one listing and two offers one laptop."""
 
 from functools import cache, reduce
 from operator import and_

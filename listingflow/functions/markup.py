@@ -1,12 +1,12 @@
-"""Reads the product cards of one stored page. This is the only per-row Python in the library.
+"""Reads the product cards of one stored page, which takes matching start tags to their end tags.
 
 Stored pages are often cut off or sloppy, so nothing here insists on well-formed markup. Selectors
-are the part of CSS that shop profiles need: tags, classes, ``[a="v"]``, ``[a*="v"]`` and
-descendants.
+are the part of CSS that shop profiles need: ``*``, tags, classes, ``[a="v"]``, ``[a*="v"]`` and
+descendants. The parts of a selector between its spaces are called steps.
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
@@ -15,10 +15,11 @@ from urllib.parse import urljoin
 from listingflow.shops import Field, Shop
 
 _NOT_TEXT = re.compile(
-    r"""(<(?: !--.*?(?:-->|\Z)
+    r"""(<(?: /[a-z]++>
+            | !--.*?(?:-->|\Z)
             | script(?=[\s/>]).*?(?:</script(?=[\s/>])[^>]*>|\Z)
             | style(?=[\s/>]).*?(?:</style(?=[\s/>])[^>]*>|\Z)
-            | /?[a-z](?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+>?
+            | /?[a-z](?-i:[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|)[^>=]*+)*+>?)
             | [!?][^>]*+>?
          ))""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -27,6 +28,8 @@ _TAG_NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
 # In a link, "&copy=1" is a query parameter and not a copyright sign.
 _ATTRIBUTE_ENTITY = re.compile(r"&(?:#\w{1,32};?|\w+;)")
+# A link with a path from the root and nothing to tidy up. Group 1 is its scheme and host, if any.
+_PLAIN_LINK = re.compile(r"(https?://[\w.-]+)?/(?!/)(?:[\w-][\w.-]*+/?)*+(?:[?#][\w=&%+.-]+)?")
 _SELECTOR_STEP = re.compile(r"(?:\[[^\]]*\]|[^\s\[])+")
 _CONDITION = re.compile(r'^([\w-]+)|\.([\w-]+)|\[([\w-]+)(\*?=)"([^"]*)"\]')
 
@@ -41,12 +44,15 @@ class Tag:
     name: str
     closing: bool
     attributes: dict[str, str]
-    steps: tuple[str, ...]
+    steps: list[str]
 
 
 @dataclass(slots=True)
 class Element:
-    """An element whose content is ``pieces[start:end]``: text and tags in turn."""
+    """An element that satisfies some step, inside the ``parent`` that is the nearest other such.
+
+    Its content is ``pieces[start:end]``: text and tags in turn.
+    """
 
     tag: Tag
     parent: "Element | None"
@@ -65,7 +71,7 @@ class Element:
             written = self.tag.attributes.get(field.attribute)
             if field.read == "attribute" or written is None:
                 return written
-            return urljoin(page_url, written.strip()) if written.strip() else None
+            return _absolute(written.strip(), page_url)
         except ValueError:
             return None
 
@@ -81,8 +87,18 @@ class Element:
         return True
 
 
+def _absolute(link: str, page_url: str) -> str | None:
+    """``urljoin``, which would take a third of all the time, is left for the links that need it."""
+    if plain := _PLAIN_LINK.fullmatch(link):
+        if plain[1]:
+            return link
+        if (page := _PLAIN_LINK.match(page_url)) and page[1]:
+            return page[1] + link
+    return urljoin(page_url, link) if link else None
+
+
 def _conditions(step: str) -> list[tuple[str, ...]]:
-    if _CONDITION.sub("", step):
+    if step != "*" and _CONDITION.sub("", step):
         raise ValueError(f"Unsupported selector: {step}")
     return _CONDITION.findall(step)
 
@@ -107,11 +123,11 @@ class CardReader:
 
     def __init__(self, shop: Shop):
         *self._card_within, self._card_step = _SELECTOR_STEP.findall(shop.card)
-        self._fields_at: dict[str, list[tuple[str, Field, list[str]]]] = {}
+        self._fields_at: dict[str, list[tuple[str, Field, list[str]]]] = defaultdict(list)
         steps = [*self._card_within, self._card_step]
         for name, field in shop.fields.items():
             *within, last = _SELECTOR_STEP.findall(field.selector) or [""]
-            self._fields_at.setdefault(last, []).append((name, field, within))
+            self._fields_at[last].append((name, field, within))
             steps += [*within, last]
         self._steps = {step: _conditions(step) for step in steps if step}
         # A layout repeats the same few tags on every card, so most are looked at only once.
@@ -122,46 +138,54 @@ class CardReader:
         if not opening or markup[-1] != ">" or (name := opening[2].lower()) in ("script", "style"):
             return None
         attributes = {}
-        for key, *quotings in _ATTRIBUTE.findall(markup, opening.end()):
-            value = _ATTRIBUTE_ENTITY.sub(lambda entity: unescape(entity[0]), "".join(quotings))
+        for key, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(markup, opening.end()):
+            value = double_quoted or single_quoted or bare
+            if "&" in value:
+                value = _ATTRIBUTE_ENTITY.sub(lambda entity: unescape(entity[0]), value)
             attributes.setdefault(key.lower(), value)
-        steps = (step for step, tests in self._steps.items() if _satisfies(name, attributes, tests))
-        return Tag(name, bool(opening[1]), attributes, tuple(steps))
+        steps = [step for step, tests in self._steps.items() if _satisfies(name, attributes, tests)]
+        return Tag(name, bool(opening[1]), attributes, steps)
 
     def card_elements(self, html: str | None) -> list[tuple[Element, list[Element]]]:
-        """Every card of a page with its descendants, both in document order."""
+        """Every card of a page with the elements inside it, both in document order."""
         pieces = _NOT_TEXT.split(html or "")
         starting_at: list[Element | None] = [None] * len(pieces)
-        cards, current, still_open = [], None, Counter()
-        for place in range(1, len(pieces), 2):
-            tag = self._tag(pieces[place])
+        cards, current = [], None
+        unclosed: list[Tag] = []
+        open_count: dict[str, int] = defaultdict(int)
+        for place, tag in zip(range(1, len(pieces), 2), map(self._tag, pieces[1::2]), strict=True):
             if tag is None:
                 continue
             if not tag.closing:
-                element = starting_at[place] = Element(tag, current, pieces, place + 1, place + 1)
-                if self._card_step in tag.steps and element.lies_within(self._card_within):
-                    cards.append(element)
+                if tag.steps:
+                    element = starting_at[place] = Element(tag, current, pieces, place + 1, place)
+                    if self._card_step in tag.steps and element.lies_within(self._card_within):
+                        cards.append(element)
+                    if tag.name not in _VOID:
+                        element.end, current = len(pieces), element
                 if tag.name not in _VOID:
-                    element.end, current = len(pieces), element
-                    still_open[tag.name] += 1
-            elif still_open[tag.name]:
-                closed = None
-                while closed != tag.name:
-                    closed, current.end = current.tag.name, place
-                    still_open[closed] -= 1
-                    current = current.parent
+                    unclosed.append(tag)
+                    open_count[tag.name] += 1
+                continue
+            # An end tag also closes whatever was left open inside its element.
+            while open_count[tag.name]:
+                closed = unclosed.pop()
+                open_count[closed.name] -= 1
+                if closed.steps:
+                    current.end, current = place, current.parent
+                if closed.name == tag.name:
+                    break
         return [(card, list(filter(None, starting_at[card.start : card.end]))) for card in cards]
 
     def cards(self, html: str | None, page_url: str) -> list[dict[str, str | None]]:
         """The fields of every card of a page. Fields that a card lacks are left out."""
         found = []
-        for card, descendants in self.card_elements(html):
-            own_fields = self._fields_at.get("", ())
-            values = {name: card.value(field, page_url) for name, field, _ in own_fields}
-            for element in descendants:
+        for card, inside in self.card_elements(html):
+            values = {name: card.value(field, page_url) for name, field, _ in self._fields_at[""]}
+            for element in inside:
                 for step in element.tag.steps:
-                    for name, field, within in self._fields_at.get(step, ()):
-                        if name not in values and element.lies_within(within):
+                    for name, field, within in self._fields_at[step]:
+                        if name not in values and (not within or element.lies_within(within)):
                             values[name] = element.value(field, page_url)
             found.append(values)
         return found

@@ -7,7 +7,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from listingflow.functions.text import find, has, unicode_pattern
+from listingflow.functions.text import find, has, is_ascii
 
 _OTHER_DIGITS = "".join(filter(str.isdecimal, map(chr, range(0x80, 0x20000))))
 _DIGIT_VALUES = "".join(str(unicodedata.decimal(digit)) for digit in _OTHER_DIGITS)
@@ -19,14 +19,10 @@ _LEADING_NUMBER = r"^\s*(\d+(?:\.\d+)?)"
 _COUNT = r"^\s*([+-]?(?:\d++(?:\.\d{0,3})?|\.\d{1,3}))\d*+(?-i:[Kk])?\s*\z"
 
 
-def ascii_digits(text: Column) -> Column:
+def ascii_digits(column: str) -> Column:
     """The text with the decimal digits of every script replaced by 0-9."""
-    return F.translate(text, _OTHER_DIGITS, _DIGIT_VALUES)
-
-
-def to_double(digits: Column) -> Column:
-    """The value of text that is known to be a number or null."""
-    return ascii_digits(digits).try_cast("double")
+    text = F.col(column)
+    return F.when(is_ascii(text), text).otherwise(F.translate(text, _OTHER_DIGITS, _DIGIT_VALUES))
 
 
 def within(number: Column, limits: tuple[float, float]) -> Column:
@@ -34,45 +30,46 @@ def within(number: Column, limits: tuple[float, float]) -> Column:
     return F.when(number.between(*limits), number)
 
 
-def _plain_number(text: Column) -> Column:
-    number = to_double(find(text, _PLAIN_NUMBER, 1))
-    return F.when(F.abs(number) < math.inf, number)
-
-
 @cache
 def plain_number(column: str) -> Column:
     """The value of text that holds one decimal number and nothing else but padding."""
-    return _plain_number(F.col(column))
+    number = find(ascii_digits(column), _PLAIN_NUMBER, 1).try_cast("double")
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 @cache
 def embedded_number(column: str) -> Column:
     """The number left once all but digits and dots is deleted: ``EGP 44,999.00`` gives 44999."""
-    return _plain_number(F.regexp_replace(column, unicode_pattern(r"[^\d.]+"), ""))
+    number = F.regexp_replace(ascii_digits(column), "[^0-9.]+", "").try_cast("double")
+    return F.nullif(number, F.lit(math.inf))
 
 
 @cache
 def leading_number(column: str) -> Column:
     """The number that the text starts with, whatever unit follows."""
-    return to_double(find(F.col(column), _LEADING_NUMBER, 1))
+    return find(ascii_digits(column), _LEADING_NUMBER, 1).try_cast("double")
 
 
 @cache
 def displayed_count(column: str) -> Column:
     """A count as shops abbreviate it: ``(1,234)`` gives 1234 and ``1.2K`` gives 1200."""
-    text = F.col(column)
-    number = ascii_digits(find(F.translate(text, ",،()[]", ""), _COUNT, 1))
-    scale = F.when(text.rlike("[Kk]"), 1000).otherwise(1)
+    number = find(F.translate(ascii_digits(column), ",،()[]", ""), _COUNT, 1)
+    scale = F.when(F.col(column).rlike("[Kk]"), 1000).otherwise(1)
     return (number.try_cast("decimal(23,3)") * scale).try_cast("bigint")
 
 
 @cache
 def gigabytes(column: str) -> Column:
     """The size that the text starts with, in GB: ``1.5 TB SSD`` gives 1500. Zero gives null."""
-    text = F.col(column)
-    scale = F.when(has(text, rf"{_LEADING_NUMBER}\s*TB"), 1000).otherwise(1)
-    size = to_double(find(text, rf"{_LEADING_NUMBER}\s*[GT]B", 1)) * scale
-    return F.when((size > 0) & (size < math.inf), size)
+    scale = F.when(has(F.col(column), rf"{_LEADING_NUMBER}\s*TB"), 1000).otherwise(1)
+    number = find(ascii_digits(column), rf"{_LEADING_NUMBER}\s*[GT]B", 1).try_cast("double")
+    return F.nullif(F.nullif(number * scale, F.lit(0.0)), F.lit(math.inf))
+
+
+def without_exponent(number: Column) -> Column:
+    """A number as text. Spark prints ten million as ``1.0E7``; a price list should not."""
+    plain = F.regexp_replace(number.try_cast("decimal(38,10)").cast("string"), r"(?<=\d)0+$", "")
+    return F.coalesce(F.when(F.abs(number) >= 1e7, plain), number.cast("string"))
 
 
 def rounded_price(price: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from listingflow.functions import spec_rules as rules
-from listingflow.functions.numbers import to_double, within
+from listingflow.functions.numbers import ascii_digits, within
 from listingflow.functions.text import caseless, find, has, non_empty, single_spaced, strip
 
 _LITERAL_START = re.compile(r"(?:[A-Za-z]+\\s\+)*[A-Za-z]+(?![?*{])")
@@ -78,9 +78,9 @@ def mention(spec: str, column: str, folded: str) -> Column:
     """What the wide rules find for a spec in a title, whose case-folded copy is ``folded``."""
     title = F.col(column)
     if spec == "screen_size":
-        return to_double(find(title, rules.WIDE_SCREEN, 1))
+        return find(title, rules.WIDE_SCREEN, 1)
     if spec == "ram":
-        return to_double(find(find(title, rules.WIDE_RAM), r"\d+"))
+        return find(find(title, rules.WIDE_RAM), r"\d+")
     if spec == "storage":
         return find(title, rules.WIDE_STORAGE)
     patterns = rules.MENTIONS[spec]
@@ -90,11 +90,11 @@ def mention(spec: str, column: str, folded: str) -> Column:
 @cache
 def mentioned_value(spec: str, column: str) -> Column:
     """A :func:`mention` written as the catalogue writes it; null if it is implausible."""
-    found = F.col(column)
+    found, number = F.col(column), ascii_digits(column).try_cast("double")
     if spec == "screen_size":
-        return within(found, rules.SCREEN_INCHES)
+        return within(number, rules.SCREEN_INCHES)
     if spec == "ram":
-        return F.concat(within(found, rules.RAM_GB).cast("int").cast("string"), F.lit("GB"))
+        return F.concat(within(number, rules.RAM_GB).cast("int").cast("string"), F.lit("GB"))
     if spec == "storage":
         kind = F.when(has(found, "HDD"), " HDD").otherwise(" SSD")
         return F.concat(find(found, r"\d+"), F.upper(find(found, "[TG]B")), kind)

@@ -63,14 +63,18 @@ def single_spaced(text: Column) -> Column:
     return F.regexp_replace(text, unicode_pattern(r"\s+"), " ")
 
 
+def is_ascii(text: Column) -> Column:
+    """Whether the text has only ASCII characters, for which slower Unicode steps can be skipped."""
+    return F.octet_length(text) == F.length(text)
+
+
 @cache
 def fold_case(column: str) -> Column:
-    """A form that is equal for texts differing only in case, with every character left in place."""
+    """A form that is equal for texts differing only in case, with each character left in place."""
     text = F.col(column)
-    is_ascii = F.octet_length(text) == F.length(text)
     lowered = F.lower(F.replace(text, F.lit("İ"), F.lit("i")))
     variants, plain = "".join(_LETTER_VARIANTS), "".join(_LETTER_VARIANTS.values())
-    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(lowered, variants, plain))
+    return F.when(is_ascii(text), F.lower(text)).otherwise(F.translate(lowered, variants, plain))
 
 
 def title_case(text: Column) -> Column:

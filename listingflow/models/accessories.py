@@ -7,7 +7,6 @@ from listingflow.functions.numbers import embedded_number
 from listingflow.functions.text import words
 from listingflow.models.training import facts, is_held_out, predict_verdict, verdict_quality
 from listingflow.schema import SPECS
-from listingflow.sources.workspace import checkpoint
 
 
 def majority_verdicts(labels: DataFrame) -> DataFrame:
@@ -18,17 +17,21 @@ def majority_verdicts(labels: DataFrame) -> DataFrame:
 
 
 def predict_laptops(listings: DataFrame, labels: DataFrame) -> DataFrame:
-    """Score every named raw listing from its title's words, its price band and which specs it has."""
+    """Score every named raw listing from its title's words, its price band and the specs it has."""
     recorded = {spec: F.isnotnull(spec) for spec in SPECS}
     price_band = F.floor(F.log2(embedded_number("price")))
     tokens = F.concat(facts(**recorded, price_band=price_band), words(F.col("name")))
-    rows = (
-        listings.where(F.isnotnull("name"))
-        .join(majority_verdicts(labels), "row_id", "left")
-        .select("row_id", is_held_out("row_id").alias("held_out"), "is_laptop", tokens.alias("tokens"))
+    named, verdicts = listings.where(F.isnotnull("name")), majority_verdicts(labels)
+    training = named.join(verdicts.where(~is_held_out("row_id")), "row_id")
+    scored = predict_verdict(
+        named.select("row_id", tokens.alias("tokens")),
+        training.withColumn("tokens", tokens),
+        "is_laptop",
+        balanced=True,
+    )
+    return scored.join(verdicts, "row_id", "left").select(
+        "row_id", is_held_out("row_id").alias("held_out"), "is_laptop", "score", "predicted"
     )
-    training = checkpoint(rows.where(~F.col("held_out") & F.isnotnull("is_laptop")))
-    return predict_verdict(rows, training, "is_laptop", balanced=True).drop("tokens")
 
 
 def quality(scored: DataFrame) -> DataFrame:

@@ -8,7 +8,16 @@ from listingflow.models.training import facts, is_held_out, predict_amount
 from listingflow.operators.offers import offer_features
 from listingflow.sources.workspace import checkpoint
 
-_SPECS = ("source", "brand_key", "processor", "gpu", "ram_gb", "storage_gb", "disk_type", "screen_size")
+_SPECS = (
+    "source",
+    "brand_key",
+    "processor",
+    "gpu",
+    "ram_gb",
+    "storage_gb",
+    "disk_type",
+    "screen_size",
+)
 
 
 def predict_prices(offers: DataFrame) -> DataFrame:

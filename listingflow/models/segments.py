@@ -5,7 +5,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listingflow.models.training import packed
 from listingflow.sources.workspace import checkpoint
 
 MEASURES = ("price", "ram_gb", "storage_gb", "screen_size")
@@ -13,15 +12,16 @@ _AXES = tuple(f"{measure}_axis" for measure in MEASURES)
 
 
 def find_segments(features: DataFrame, count: int = 8, seed: int = 1) -> DataFrame:
-    """Give each offer with all measures a k-means ``segment``, and its ``distance`` from the centre.
+    """Give each offer with all measures a k-means ``segment`` and its ``distance`` from the centre.
 
     Price, memory and storage are compared by ratio, and all four measures weigh the same.
     """
     offers = checkpoint(features.select("row_id", *MEASURES)).dropna()
-    points, size = _standardised(offers)
+    points, differ = _standardised(offers)
     points = points.withColumn("features", array_to_vector(F.array(*_AXES)))
-    if size:
-        model = KMeans(k=count, seed=seed, maxIter=100, tol=1e-3).fit(packed(points, size))
+    if differ:
+        learner = KMeans(k=count, seed=seed, weightCol="offers", maxIter=100, tol=1e-2)
+        model = learner.fit(checkpoint(_grid_cells(points)))
         points = model.transform(points).withColumn("segment", F.col("prediction") + 1)
     else:
         points = points.withColumn("segment", F.lit(1))
@@ -31,16 +31,23 @@ def find_segments(features: DataFrame, count: int = 8, seed: int = 1) -> DataFra
     return placed.select("row_id", "segment", F.sqrt(sum(squares)).alias("distance"), *MEASURES)
 
 
-def _standardised(offers: DataFrame) -> tuple[DataFrame, int]:
-    """The offers with each measure on an axis of mean 0 and variance 1, and their number."""
+def _grid_cells(points: DataFrame) -> DataFrame:
+    """The points pooled in cells a tenth wide, so that no iteration has to read every offer."""
+    centre = array_to_vector(F.array(*map(F.avg, _AXES)))
+    cells = points.groupBy(*(F.floor(F.col(axis) * 10) for axis in _AXES))
+    return cells.agg(centre.alias("features"), F.count("*").alias("offers"))
+
+
+def _standardised(offers: DataFrame) -> tuple[DataFrame, bool]:
+    """The offers with each measure on an axis of mean 0 and variance 1, and whether any differ."""
     values = [F.col(name) if name == "screen_size" else F.log(name) for name in MEASURES]
     summaries = (F.struct(F.avg(v), F.stddev_pop(v), F.min(v) < F.max(v)) for v in values)
-    size, *scales = offers.agg(F.count("*"), *summaries).first()
+    scales = offers.agg(*summaries).first()
     axes = {
         axis: (value - mean) / deviation if varies else F.lit(0.0)
         for axis, value, (mean, deviation, varies) in zip(_AXES, values, scales)
     }
-    return offers.withColumns(axes), size
+    return offers.withColumns(axes), any(varies for _, _, varies in scales)
 
 
 def describe_segments(placed: DataFrame) -> DataFrame:

@@ -1 +1 @@
-"""Steps from DataFrame to DataFrame. They know no paths; ``plans`` and ``streaming`` supply those."""
+"""Steps from DataFrame to DataFrame. ``plans`` and ``streaming`` supply their paths."""

@@ -61,7 +61,8 @@ def listings_per_shop(listings: DataFrame, shops: Sequence[Shop] = SHOPS) -> Dat
     """The rows of each source, with expected shops that have none marked as ``skipped``."""
     expected = small_table(listings.sparkSession, "source string", source=[s.name for s in shops])
     counts = listings.groupBy("source").agg(F.count("*").alias("listings"))
-    return counts.join(expected, "source", "full").withColumn("skipped", F.isnull("listings")).fillna(0)
+    every_shop = counts.join(expected, "source", "full")
+    return every_shop.withColumn("skipped", F.isnull("listings")).fillna(0)
 
 
 def source_counts(listings: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -127,7 +128,8 @@ def top_families(cleaned: DataFrame, shown: Mapping[str, int] = FAMILIES_SHOWN)
     limit = F.coalesce(*(F.when(F.col("spec") == spec, count) for spec, count in shown.items()))
     more = F.greatest(F.col("families") - limit, F.lit(0))
     top = ranked.where(F.col("place") <= limit).join(totals, "spec")
-    return top.select("spec", "place", "family", "listings", "families", more.alias("more_families"))
+    top = top.withColumn("more_families", more)
+    return top.select("spec", "place", "family", "listings", "families", "more_families")
 
 
 def fill_rates(catalogue: DataFrame) -> DataFrame:

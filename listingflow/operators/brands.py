@@ -1,10 +1,12 @@
-"""Brand and model names found in titles. Shops' cards give neither, and deduplication needs a brand."""
+"""Brand and model names found in titles. Cards give neither, and deduplication needs a brand."""
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from listingflow.functions.keys import match_key
 from listingflow.functions.specs import model_name
-from listingflow.functions.text import fold_case, unicode_pattern
+from listingflow.functions.text import fold_case, single_spaced, unicode_pattern
+from listingflow.operators.evaluation import keep_computed
 from listingflow.operators.skew import first_per, lookup
 from listingflow.sources.workspace import small_table
 
@@ -96,3 +98,18 @@ def fill_absent_brands(records: DataFrame, brand_names: DataFrame) -> DataFrame:
         for name in _DERIVED
     }
     return with_brand(given, brand_names).withColumns(chosen).select(*records.columns)
+
+
+def unlisted_brands(listings: DataFrame, brand_names: DataFrame) -> DataFrame:
+    """The recorded brands that stand in titles in which the brand list finds nothing.
+
+    Each is a ``spelling`` worth adding to the list, the more so the more ``listings`` it has.
+    """
+    titles = listings.groupBy("name", match_key("brand").alias("recorded")).count()
+    title = F.lower(single_spaced(F.col("name")))
+    missed = with_brand(titles, brand_names).where(F.isnull("spelling"))
+    return (
+        keep_computed(missed, F.contains(title, "recorded"), ["recorded"])
+        .groupBy(F.col("recorded").alias("spelling"))
+        .agg(F.sum("count").alias("listings"), F.count("*").alias("titles"))
+    )

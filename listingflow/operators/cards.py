@@ -1,51 +1,54 @@
 """From stored pages to product cards, and from cards to raw listings."""
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
 from listingflow.functions.markup import CardReader
 from listingflow.functions.specs import title_specs
-from listingflow.schema import CARD_FIELDS, POSITION, RAW_COLUMNS, text_columns
+from listingflow.schema import CARD_FIELDS, POSITION, RAW_COLUMNS
 from listingflow.shops import SHOP_NAMES, SHOPS, Shop
 
+CARD_TYPE = pa.struct(dict.fromkeys(CARD_FIELDS, pa.string()))
+
 _PAGE_COLUMNS = ["crawl_id", "page_no", "source", "fetched_at"]
-_PARSED_SCHEMA = (
-    "crawl_id bigint, page_no int, source string, fetched_at timestamp, "
-    f"cards array<struct<{text_columns(CARD_FIELDS)}>>"
-)
 
 
-def parse_pages(pages: DataFrame, shops: Sequence[Shop] = SHOPS) -> DataFrame:
+def parse_pages(
+    pages: DataFrame,
+    shops: Sequence[Shop] = SHOPS,
+    reader: type[CardReader] = CardReader,
+    card_type: pa.StructType = CARD_TYPE,
+) -> DataFrame:
     """The pages of these shops, each with its markup replaced by the array of its ``cards``.
 
     Pages are parsed where they are read, so markup is never shuffled. A task skips further copies
     of a page that it has parsed; copies that other tasks read are still there afterwards.
     """
-    own_pages = pages.where(F.col("source").isin([shop.name for shop in shops]))
-    markup = own_pages.select(*_PAGE_COLUMNS, "url", "html")
-    return markup.mapInArrow(partial(_parse_batches, tuple(shops)), _PARSED_SCHEMA)
-
-
-def _parse_batches(
-    shops: Sequence[Shop], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    readers = {shop.name: CardReader(shop) for shop in shops}
-    cards_type = pa.list_(pa.struct([(field, pa.string()) for field in CARD_FIELDS]))
-    parsed = set()
-    for batch in batches:
-        is_new, cards = [], []
-        for page in batch.drop_columns("fetched_at").to_pylist():
-            key = page["crawl_id"], page["page_no"]
-            is_new.append(key not in parsed)
-            if is_new[-1]:
-                parsed.add(key)
-                cards.append(readers[page["source"]].cards(page["html"], page["url"]))
-        new_pages = batch.select(_PAGE_COLUMNS).filter(pa.array(is_new, pa.bool_()))
-        yield new_pages.append_column("cards", pa.array(cards, cards_type))
+    cards_type = pa.list_(card_type)
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        readers = {shop.name: reader(shop) for shop in shops}
+        parsed = set()
+        for batch in batches:
+            is_new, cards = [], []
+            for page in batch.drop_columns("fetched_at").to_pylist():
+                key = page["crawl_id"], page["page_no"]
+                is_new.append(key not in parsed)
+                if is_new[-1]:
+                    parsed.add(key)
+                    cards.append(readers[page["source"]].cards(page["html"], page["url"]))
+            new_pages = batch.select(_PAGE_COLUMNS).filter(pa.array(is_new, pa.bool_()))
+            yield new_pages.append_column("cards", pa.array(cards, cards_type))
+
+    own_pages = pages.where(_from_shops(shops))
+    page_fields = [pages.schema[name] for name in _PAGE_COLUMNS]
+    schema = StructType(page_fields).add("cards", from_arrow_type(cards_type))
+    return own_pages.select(*_PAGE_COLUMNS, "url", "html").mapInArrow(parse, schema)
 
 
 def explode_cards(parsed: DataFrame) -> DataFrame:
@@ -54,7 +57,7 @@ def explode_cards(parsed: DataFrame) -> DataFrame:
     return cards.select(*_PAGE_COLUMNS, (F.col("index") + 1).alias("card_pos"), "card.*")
 
 
-def _from_shops(shops: Iterator[Shop]) -> Column:
+def _from_shops(shops: Iterable[Shop]) -> Column:
     return F.col("source").isin([shop.name for shop in shops])
 
 

@@ -13,7 +13,7 @@ from listingflow.functions.numbers import rounded_price
 from listingflow.functions.text import strip, title_case
 from listingflow.operators.cleaning import clean_values, parse_price, prepare_listings
 from listingflow.operators.evaluation import keep_computed
-from listingflow.operators.ordering import number_rows
+from listingflow.operators.ordering import distribution, number_rows
 from listingflow.operators.skew import first_per, lookup
 from listingflow.schema import CONFIGURATION, CONFIGURATION_PARTS
 from listingflow.sources.workspace import checkpoint
@@ -85,12 +85,34 @@ def build_catalogue(
 
 
 def in_published_order(kept: DataFrame) -> DataFrame:
-    """Give :func:`cheapest_offers` a ``line_no``: comparable ones by price, then the rest by input."""
+    """Give :func:`cheapest_offers` a ``line_no``: comparable ones by price, the rest by input."""
     comparable = F.col("comparable")
     order = [comparable.desc(), F.when(comparable, F.col("price")), "row_id"]
     return number_rows(kept.withColumn("comparable", all_known()).orderBy(*order), "line_no")
 
 
+def cheapest_credible_offers(offers: DataFrame, max_discount: float = 0.5) -> DataFrame:
+    """For each configuration, its cheapest offer within ``max_discount`` of its median price.
+
+    The lowest price of all is often a zero or a misreading, and keeping it hides the real bargain.
+    ``passed_over`` counts the cheaper offers that were not believed.
+    """
+    shown = ("price", "row_id", "source", "url")
+    price = F.col("price")
+    comparable = checkpoint(comparable_offers(offers).select(*CONFIGURATION, *shown))
+    usual = distribution(comparable.where(price > 0), CONFIGURATION, "price")
+    credible = price >= F.col("median") * (1 - max_discount)
+    return (
+        lookup(comparable, usual.select(*CONFIGURATION, "median"), CONFIGURATION)
+        .groupBy(*CONFIGURATION, F.col("median").alias("median_price"))
+        .agg(
+            F.min(F.when(credible, F.struct(*shown))).alias("cheapest"),
+            F.count_if(~credible).alias("passed_over"),
+        )
+        .select(*CONFIGURATION, "cheapest.*", "median_price", "passed_over")
+    )
+
+
 def listing_fates(listings: DataFrame) -> DataFrame:
     """For every raw row, what became of it and which catalogue row stands for it."""
     keyed = with_configuration(clean_values(parse_price(listings)))

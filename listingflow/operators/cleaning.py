@@ -6,13 +6,13 @@ can then supply better ones, and families are assigned to whatever results.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.functions import numbers, specs
 from listingflow.functions.spec_rules import FAMILIES, MENTIONS, SCREEN_INCHES
 from listingflow.functions.text import fold_case, strip
-from listingflow.operators.evaluation import compile_apart, keep_computed
+from listingflow.operators.evaluation import computed_once, with_rule_columns
 from listingflow.schema import (
     CATALOGUE_COLUMNS,
     INPUT_COLUMNS,
@@ -34,37 +34,43 @@ PLACEHOLDER_COLUMNS = (
 
 
 def conform_input(listings: DataFrame) -> DataFrame:
-    """Check that cleaning can use a table, and give it any optional column that it lacks."""
-    absent = [name for name in INPUT_COLUMNS if name not in listings.columns]
+    """Check that cleaning can use a table, and give it every input column as text."""
+    types = dict(listings.dtypes)
+    absent = [name for name in INPUT_COLUMNS if name not in types]
     if required := [name for name in absent if name not in OPTIONAL_COLUMNS]:
         raise ValueError(f"The listings lack required columns: {', '.join(required)}")
-    return listings.withColumns({name: F.lit(None).cast("string") for name in absent})
+
+    def as_text(name: str) -> Column:
+        if types.get(name) in ("float", "double"):
+            return numbers.without_exponent(F.nanvl(name, F.lit(None)))
+        return (F.lit(None) if name in absent else F.col(name)).cast("string")
+
+    others = (name for name in INPUT_COLUMNS if types.get(name) != "string")
+    return listings.withColumns({name: as_text(name) for name in others})
 
 
 def parse_price(listings: DataFrame) -> DataFrame:
-    """Make ``price`` a number, and add a ``status``: kept, missing (no name or price) or unparsed."""
+    """Make ``price`` a number, and add a ``status``: kept, missing (name or price) or unparsed."""
     status = (
         F.when(F.col("name").isNull() | F.col("price").isNull(), "missing")
         .when(F.col("_amount").isNull(), "unparsed")
         .otherwise("kept")
     )
-    parsed = listings.withColumn("_amount", numbers.embedded_number("price"))
+    parsed = listings.withColumn("_amount", computed_once(numbers.embedded_number("price")))
     return parsed.withColumns({"price": F.col("_amount"), "status": status}).drop("_amount")
 
 
 def usable_listings(listings: DataFrame) -> DataFrame:
     """The listings that have a name and a readable price, with the price as a number."""
-    named = listings.where("name IS NOT NULL AND price IS NOT NULL")
-    parsed = named.withColumn("price", numbers.embedded_number("price"))
-    return keep_computed(parsed, F.isnotnull("price"), ["price"])
+    parsed = listings.withColumn("price", computed_once(numbers.embedded_number("price")))
+    return parsed.where("name IS NOT NULL AND price IS NOT NULL")
 
 
 def rejected_listings(listings: DataFrame) -> DataFrame:
     """The other listings, untouched, with their status as the ``reason``."""
     parsed = parse_price(listings.withColumn("_price_text", F.col("price")))
-    rejected = keep_computed(parsed, F.col("status") != "kept", ["status"])
-    restored = rejected.withColumn("price", F.col("_price_text"))
-    return restored.select(*listings.columns, F.col("status").alias("reason"))
+    restored = parsed.where(F.col("status") != "kept").withColumn("price", F.col("_price_text"))
+    return restored.drop("_price_text").withColumnRenamed("status", "reason")
 
 
 def default_ratings(listings: DataFrame) -> DataFrame:
@@ -84,9 +90,10 @@ def validate_screen(listings: DataFrame) -> DataFrame:
 
 
 def repair_ram_storage(listings: DataFrame) -> DataFrame:
-    """Swap or blank ``ram`` and ``storage`` where one bled into the other, and add the ``action``."""
+    """Swap or blank ``ram`` and ``storage`` where they were mixed up, and add the ``action``."""
     sizes = {"_ram": numbers.leading_number("ram"), "_storage": numbers.leading_number("storage")}
-    judged = listings.withColumns(sizes).withColumn("action", specs.repair_action(*sizes, "storage"))
+    action = specs.repair_action(*sizes, "storage")
+    judged = listings.withColumns(sizes).withColumn("action", action)
     return judged.withColumns(specs.repaired("action")).drop(*sizes)
 
 
@@ -97,16 +104,18 @@ def search_titles(
 
     With ``only_missing``, a title is searched only for the specs that its row lacks.
     """
-    searched = listings.withColumn("_folded", fold_case("name"))
-    sizes = [spec for spec in wanted if spec not in MENTIONS]
-    for group in filter(None, [sizes, *([spec] for spec in wanted if spec in MENTIONS)]):
-        mentions, values = {}, {}
-        for spec in group:
-            found, column = specs.mention(spec, "name", "_folded"), f"title_{spec}"
-            mentions[column] = F.when(F.isnull(spec), found) if only_missing else found
-            values[column] = specs.mentioned_value(spec, column)
-        searched = compile_apart(searched).withColumns(mentions).withColumns(values)
-    return searched.drop("_folded")
+
+    def mention(spec: str) -> Column:
+        found = specs.mention(spec, "name", "_folded")
+        return F.when(F.isnull(spec), found) if only_missing else found
+
+    sizes = {f"title_{spec}": mention(spec) for spec in wanted if spec not in MENTIONS}
+    chips = [spec for spec in wanted if spec in MENTIONS]
+    searched = with_rule_columns(listings, {**sizes, "_folded": fold_case("name")})
+    for spec in chips:
+        searched = with_rule_columns(searched, {f"title_{spec}": mention(spec)})
+    values = {f"title_{spec}": specs.mentioned_value(spec, f"title_{spec}") for spec in wanted}
+    return with_rule_columns(searched.drop("_folded"), values)
 
 
 def with_rule_number(listings: DataFrame, spec: str) -> DataFrame:
@@ -121,8 +130,9 @@ def with_family_label(listings: DataFrame, spec: str, column: str, label: str) -
 
 
 def _with_label(listings: DataFrame, column: str, rules: tuple, label: str) -> DataFrame:
-    folded = compile_apart(listings.withColumn("_folded", fold_case(column)))
-    return folded.withColumn(label, specs.first_label(column, "_folded", rules)).drop("_folded")
+    folded = listings.withColumn("_folded", fold_case(column))
+    labels = {label: specs.first_label(column, "_folded", rules)}
+    return with_rule_columns(folded, labels).drop("_folded")
 
 
 def backfill_specs(listings: DataFrame) -> DataFrame:
@@ -139,21 +149,23 @@ def assign_families(listings: DataFrame) -> DataFrame:
 
     Text that belongs to no known family stands for itself, trimmed.
     """
-    for spec in FAMILIES:
-        text = F.col(spec)
-        columns = {spec: F.coalesce("_label", strip(text)), f"{spec}_detail": text}
-        listings = with_family_label(listings, spec, spec, "_label").withColumns(columns)
-    return listings.drop("_label")
+    details = {f"{spec}_detail": F.col(spec) for spec in FAMILIES}
+    assigned = listings.withColumns(details | {spec: fold_case(spec) for spec in FAMILIES})
+    for spec, rules in FAMILIES.items():
+        detail = f"{spec}_detail"
+        family = F.coalesce(specs.first_label(detail, spec, rules), strip(F.col(detail)))
+        assigned = with_rule_columns(assigned, {spec: family})
+    return assigned
 
 
 def clean_values(listings: DataFrame) -> DataFrame:
-    """Clean ratings and specs. Unknown specs stay null, and the steps' own notes stay for audits."""
+    """Clean ratings and specs. Unknown specs stay null, and the steps' notes stay for audits."""
     checked = repair_ram_storage(validate_screen(default_ratings(listings)))
     return assign_families(backfill_specs(checked))
 
 
 def to_offers(cleaned: DataFrame) -> DataFrame:
-    """Cleaned rows in the catalogue's columns, with placeholders, after any columns of their own."""
+    """Cleaned rows in the catalogue's columns, with placeholders, after any other columns."""
     notes = {"action", *(f"recovered_{spec}" for spec in SPECS)}
     own = [name for name in cleaned.columns if name not in notes.union(CATALOGUE_COLUMNS)]
     return cleaned.selectExpr(*own, *CATALOGUE_COLUMNS).fillna(NOT_SPECIFIED, PLACEHOLDER_COLUMNS)

@@ -16,7 +16,7 @@ _ENDS = ("node", "neighbour")
 
 
 def connected_components(edges: DataFrame, edges_at_once: int = 2_000_000) -> DataFrame:
-    """Label each ``node`` that has a ``neighbour`` other than itself with a node of its ``component``.
+    """Label each ``node`` that has another for a ``neighbour`` with a node of its ``component``.
 
     In each step the nodes are ranked by a fresh hash. Every node merges into the lowest-ranked node
     that any task's share of the edges connects it to, and the edges are moved along (randomised

@@ -5,7 +5,7 @@ that brings nothing new. Whether a card is new depends only on earlier cards, so
 worked out by grouping, without replaying any crawl page by page.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingflow.functions.keys import card_key
@@ -124,6 +124,19 @@ def page_yield(parsed: DataFrame) -> DataFrame:
     )
 
 
+def yield_by_depth(keyed: DataFrame) -> DataFrame:
+    """For each shop and page number, the crawls that found new products there, and how many.
+
+    ``share_so_far`` is the part of all the shop's finds that a page cap there would keep.
+    """
+    debuts = _debuts(keyed.where(F.isnotnull("card_key") & (F.col("page_no") >= 1)))
+    depths = debuts.groupBy("source", "page_no").agg(
+        F.count_distinct("crawl_id").alias("crawls"), F.count("*").alias("new_keys")
+    )
+    shop, found = Window.partitionBy("source"), F.sum("new_keys")
+    return depths.withColumn("share_so_far", found.over(shop.orderBy("page_no")) / found.over(shop))
+
+
 def _first_barren_pages(pages: DataFrame) -> DataFrame:
     """For each crawl, the lowest page from 1 up that is absent or has no ``new_keys``.
 

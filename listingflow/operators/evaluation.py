@@ -1,28 +1,31 @@
-"""Two ways to keep long chains of regular expressions fast. Neither changes any result."""
+"""Ways to keep long chains of regular expressions fast. None of them changes any result.
 
-from collections.abc import Sequence
+Spark moves a filter towards the scan by pasting into it the definition of every column that it
+names, so a chain of regular expressions would run once more for each mention. It also compiles
+consecutive projections into one Java method, which the JVM merely interprets above 8 KB. Exploding
+an array of one element prevents both, within the same stage.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def computed_once(value: Column) -> Column:
+    """For ``withColumn``: the value, in a form that filters on the column do not compute again."""
+    return F.explode(F.array(value))
+
+
 def keep_computed(rows: DataFrame, condition: Column, computed: Sequence[str]) -> DataFrame:
     """The rows that meet a condition on ``computed`` columns, without computing those again.
 
-    Spark moves an ordinary filter towards the scan by pasting into it the definition of every
-    column that it names, so a chain of regular expressions would run once more for each mention.
-    Emitting the columns zero or one times is a filter that stays put, and later filters on them
-    stop here too. Filters on any other column still reach the scan.
+    Later filters on these columns stop here too. Filters on any other column still reach the scan.
     """
     kept = rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.struct(*computed)))))
     return kept.withColumns({name: F.col(f"_kept.{name}") for name in computed}).drop("_kept")
 
 
-def compile_apart(rows: DataFrame) -> DataFrame:
-    """Have the steps that follow compiled into a method of their own, in the same stage.
-
-    Spark generates one Java method for consecutive projections, and the JVM only interprets a
-    method above 8 KB. Exploding a single value starts a new one. With a break before each rule
-    list, cleaning takes about a third less time.
-    """
-    return rows.withColumn("_once", F.expr("explode(array(1))")).drop("_once")
+def with_rule_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """``withColumns`` for a long list of rules, which is compiled into a method of its own."""
+    return rows.withColumns({"_once": F.expr("explode(array(1))"), **columns}).drop("_once")

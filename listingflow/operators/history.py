@@ -123,7 +123,7 @@ def rival_prices(comparable: DataFrame, days: int = 7) -> DataFrame:
 
 
 def _shops_by_day(quotes: DataFrame, days: int) -> DataFrame:
-    """For each configuration and day, the shops with a standing price, and their ``opening`` one."""
+    """For each configuration and day, the shops with a standing price and their ``opening`` one."""
     in_time = Window.partitionBy(*CONFIGURATION, "source").orderBy("day")
     expiry = F.least(F.date_add("day", days), F.date_sub(F.lead("day").over(in_time), 1))
     closings = (

@@ -1,5 +1,7 @@
 """Comparisons between the offers that are current now."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ def _with_processor(offers: DataFrame, *columns: str) -> DataFrame:
 
 
 def cross_site_prices(offers: DataFrame) -> DataFrame:
-    """Each shop's lowest price for every configuration that several sell, and what a buyer saves."""
+    """Each shop's lowest price for every configuration that several sell, and the saving."""
     source, price = F.col("source"), F.col("price")
     shop_prices = {f"{shop.lower()}_price": F.when(source == shop, price) for shop in SHOP_NAMES}
     compared = (
@@ -46,13 +48,16 @@ def price_cube(features: DataFrame) -> DataFrame:
 
     A dimension that is summed over shows ``ALL`` and sets its bit in ``rolled_up``.
     """
-    subsets = F.sequence(F.lit(0), F.lit(2 ** len(CUBE_DIMENSIONS) - 1))
-    offers = features.fillna({"brand_key": NOT_SPECIFIED}).withColumn("rolled_up", F.explode(subsets))
-    labels = {
-        name: F.when(F.getbit("rolled_up", F.lit(bit)) == 1, "ALL").otherwise(F.col(name))
-        for bit, name in enumerate(reversed(CUBE_DIMENSIONS))
-    }
-    cube = distribution(offers.withColumns(labels), ["rolled_up", *CUBE_DIMENSIONS], "price")
+    offers = features.fillna({"brand_key": NOT_SPECIFIED})
+    finest = offers.groupBy(*CUBE_DIMENSIONS, "price").count()
+    sizes = range(len(CUBE_DIMENSIONS) + 1)
+    subsets = [("price", *kept) for size in sizes for kept in combinations(CUBE_DIMENSIONS, size)]
+    counts = (
+        finest.groupingSets(subsets, "price", *CUBE_DIMENSIONS)
+        .agg(F.grouping_id().cast("int").alias("rolled_up"), F.sum("count").alias("offers"))
+        .fillna("ALL", CUBE_DIMENSIONS)
+    )
+    cube = distribution(counts, ["rolled_up", *CUBE_DIMENSIONS], "price", occurrences="offers")
     prices = {figure: f"{figure}_price" for figure in ("min", "median", "mean", "max")}
     return cube.withColumnsRenamed({"count": "offers", **prices})
 
@@ -81,7 +86,7 @@ def price_outliers(offers: DataFrame, min_peers: int = 5, max_score: float = 3.5
 
 
 def best_value_offers(features: DataFrame) -> DataFrame:
-    """Per processor family, the offers that no other beats on price, memory and storage together."""
+    """Per processor family, the offers that none beats on price, memory and storage together."""
     sizes = ["processor", "ram_gb", "storage_gb"]
     offers = _with_processor(features, "source", "ram_gb", "storage_gb", "price")
     offers = offers.dropna(subset=sizes)

@@ -1,4 +1,4 @@
-"""Listings over time. A listing is a shop's product page, and a sighting is one look at its price."""
+"""Listings over time. A listing is a shop's product page; a sighting is one look at its price."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from listingflow.functions.numbers import gigabytes
 from listingflow.functions.specs import disk_type, is_dedicated_gpu
 from listingflow.operators.catalogue import comparable_offers
 from listingflow.operators.cleaning import clean_values, to_offers, usable_listings
-from listingflow.schema import CATALOGUE_COLUMNS, INPUT_COLUMNS, LISTING
+from listingflow.schema import CATALOGUE_COLUMNS, CONFIGURATION_PARTS, INPUT_COLUMNS, LISTING
 
 
 def with_listing(listings: DataFrame) -> DataFrame:
@@ -49,6 +49,30 @@ def current_offers(listings: DataFrame) -> DataFrame:
     )
 
 
+def consensus_specs(listings: DataFrame) -> DataFrame:
+    """For each listing and spec, the ``value`` that most of its sightings agree on.
+
+    A typing error or a gap in one sighting is outvoted by the others. Ties go to the value that was
+    seen last. ``agreement`` is the winner's share of the sightings that give any value.
+    """
+    specs = [*CONFIGURATION_PARTS, "gpu"]
+    tally = F.sum("votes").alias("votes"), F.max("scraped_at").alias("scraped_at")
+    ballots = {spec: match_key(spec) for spec in specs} | {"votes": F.lit(1)}
+    variants = clean_values(sightings(listings)).withColumns(ballots).groupBy(*LISTING, *specs)
+    values = variants.agg(*tally).unpivot([*LISTING, "votes", "scraped_at"], specs, "spec", "value")
+    return (
+        values.dropna(subset="value")
+        .groupBy(*LISTING, "spec", "value")
+        .agg(*tally)
+        .groupBy(*LISTING, "spec")
+        .agg(
+            F.max_by("value", F.struct("votes", "scraped_at", "value")).alias("value"),
+            F.max("votes").alias("votes"),
+            (F.max("votes") / F.sum("votes")).alias("agreement"),
+        )
+    )
+
+
 def offer_features(offers: DataFrame, *extra: str) -> DataFrame:
     """Offers with numeric sizes, for dashboards and models. ``extra`` columns are carried along."""
     return offers.select(

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingflow.operators.skew import lookup
@@ -33,15 +33,22 @@ def number_rows(rows: DataFrame, name: str) -> DataFrame:
     return numbered.select((F.col("_slot") + F.col("_shift")).alias(name), *rows.columns)
 
 
-def distribution(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+def distribution(
+    rows: DataFrame, keys: Sequence[str], column: str, occurrences: str | None = None
+) -> DataFrame:
     """For each group, the ``count``, ``min``, exact ``median``, ``mean`` and ``max`` of a column.
 
+    If the rows hold each group's values only once, name the column with their ``occurrences``.
+
     Spark's own median holds all of a group's distinct values in one task's memory. Here they are
     counted in narrow bands first. The running count over the bands shows which band holds the
     middle, and only the values of that band are put in order.
     """
-    values = rows.select(*keys, F.col(column).alias("_value"))
-    tally = checkpoint(values.groupBy(*keys, "_value").agg(F.count("_value").alias("_rows")))
+    if occurrences:
+        counted = rows.select(*keys, column, occurrences)
+    else:
+        counted = rows.groupBy(*keys, column).agg(F.count(column))
+    tally = checkpoint(counted.toDF(*keys, "_value", "_rows"))
     value, size, through = F.col("_value"), F.col("_rows"), F.col("_through")
     band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
     tally = tally.where(size > 0).withColumn("_band", band)

@@ -82,7 +82,7 @@ def _equation_terms(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 
 def _deviations(cells: DataFrame) -> DataFrame:
-    """For each shop-week, the summed ``deviation`` of its values from their configurations' means."""
+    """Per shop-week, the summed ``deviation`` of its values from their configurations' means."""
     means = cells.groupBy(*CONFIGURATION).agg(F.avg("value").alias("mean"))
     deviation = F.sum(F.col("value") - F.col("mean")).alias("deviation")
     return lookup(cells, means, CONFIGURATION).groupBy(*SHOP_WEEK).agg(deviation)

@@ -1,4 +1,7 @@
-"""Checks that show where collection and the cleaning rules fall short, so that they can be mended."""
+"""Checks that show where collection and the cleaning rules fall short and need mending."""
+
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,8 +9,8 @@ from pyspark.sql import functions as F
 from listingflow.functions.keys import match_key
 from listingflow.functions.numbers import leading_number
 from listingflow.functions.periods import utc_date
-from listingflow.functions.spec_rules import FAMILIES
-from listingflow.functions.text import word_pairs, words
+from listingflow.functions.spec_rules import FAMILIES, MENTIONS
+from listingflow.functions.text import has, word_pairs, words
 from listingflow.operators import cleaning
 from listingflow.operators.cards import assemble_listings
 from listingflow.operators.catalogue import comparable_offers
@@ -108,6 +111,35 @@ def unmapped_specs(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def rule_coverage(listings: DataFrame) -> DataFrame:
+    """For each processor and graphics rule, the raw rows that it ``matches`` and that it ``wins``.
+
+    Mention rules are tried on titles and family rules on the recorded spec. A rule without matches
+    is out of date, and one with matches but no wins is hidden by an earlier rule.
+    """
+    reports = []
+    for spec, families in FAMILIES.items():
+        patterns = [pattern for pattern, _ in families]
+        reports.append(_coverage(listings, "name", f"{spec}_mention", MENTIONS[spec]))
+        reports.append(_coverage(listings, spec, f"{spec}_family", patterns))
+    return reduce(DataFrame.union, reports)
+
+
+def _coverage(listings: DataFrame, column: str, name: str, patterns: Sequence[str]) -> DataFrame:
+    texts = listings.groupBy(F.col(column).alias("text")).agg(F.count("*").alias("rows"))
+    hits = F.array(*(has(F.col("text"), pattern) for pattern in patterns))
+    tried = texts.select("rows", hits.alias("hits")).select(
+        "rows", F.array_position("hits", True).alias("winner"), F.posexplode("hits")
+    )
+    rule_no = F.col("pos") + 1
+    counts = tried.groupBy(rule_no.alias("rule_no")).agg(
+        F.sum(F.when(F.col("col"), F.col("rows")).otherwise(0)).alias("matches"),
+        F.sum(F.when(F.col("winner") == rule_no, F.col("rows")).otherwise(0)).alias("wins"),
+    )
+    pattern = F.element_at(F.lit(list(patterns)), F.col("rule_no")).alias("pattern")
+    return counts.select(F.lit(name).alias("rules"), "rule_no", pattern, "matches", "wins")
+
+
 def spec_conflicts(listings: DataFrame) -> DataFrame:
     """The raw listings with a recorded spec that their own title contradicts.
 

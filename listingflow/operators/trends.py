@@ -88,7 +88,7 @@ def listing_churn(sightings: DataFrame) -> DataFrame:
 
 
 def weekly_price_quantiles(listings: DataFrame, accuracy: int = 2000) -> DataFrame:
-    """Each shop's weekly price quantiles, within ``1 / accuracy`` in rank, from mergeable sketches."""
+    """Each shop's weekly price quantiles, within ``1 / accuracy`` in rank, from merged sketches."""
     priced = _with_week(usable_listings(listings.where(F.isnotnull("source"))))
     weekly = priced.groupBy("source", "week_start").agg(
         F.count("*").alias("listings"),

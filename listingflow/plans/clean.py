@@ -77,7 +77,7 @@ def clean_table(
 
 
 def clean_exports(spark: SparkSession, folder: str, brand_names: str, output: str) -> DataFrame:
-    """Clean a folder of CSV exports, taking brand and model from the title where a file has none."""
+    """Clean a folder of CSV exports, taking brand and model from titles where a file has none."""
     records = scan_exports(spark, folder, output)
     branded = fill_absent_brands(records, read_table(spark, brand_names, "brand_names"))
     listings = checkpoint(branded.select(shop_rank().alias("shop_rank"), *RECORD, *INPUT_COLUMNS))
@@ -94,7 +94,7 @@ def export_in_order(spark: SparkSession, listings: str, output: str) -> DataFram
 
 
 def account_for_rows(spark: SparkSession, listings: str, output: str) -> DataFrame:
-    """Write every raw row's fate to ``fates``, and the rejected rows as they came to ``quarantine``."""
+    """Write every raw row's fate to ``fates``, and rejected rows as they came to ``quarantine``."""
     raw = cleaning.conform_input(read_listings(spark, listings))
     save_table(cleaning.rejected_listings(raw), f"{output}/quarantine")
     return save_table(catalogue.listing_fates(_cleaning_input(raw)), f"{output}/fates")

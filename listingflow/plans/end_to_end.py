@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from listingflow.functions.keys import shop_rank
 from listingflow.operators.brands import with_brand
@@ -27,7 +26,7 @@ def pages_to_catalogue(
 
     Collection is skipped if an earlier run finished it and the inputs have not changed since.
     """
-    raw = StoredTable(spark, f"{output}/raw", StructType.fromDDL(_RAW_SCHEMA))
+    raw = StoredTable(spark, f"{output}/raw", _RAW_SCHEMA)
     inputs = [Location(spark, path).fingerprint() for path in (pages, crawl_settings)]
     run = max(raw.batches(), default=0)
     if run not in raw or raw.note(run)["inputs"] != inputs:

@@ -5,7 +5,6 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from listingflow.functions.keys import all_known
 from listingflow.functions.periods import between_days, utc_date, utc_week
@@ -45,8 +44,8 @@ def update_register(spark: SparkSession, seen_keys: str, cards: str, output: str
 
 def weekly_catalogue(spark: SparkSession, output: str) -> StoredTable:
     """The catalogue that :func:`merge_weekly_loads` keeps; a batch is a week, such as 20250106."""
-    schema = StructType.fromDDL(_WEEKLY_SCHEMA)
-    return StoredTable(spark, f"{output}/catalogue", schema, latest_per(*CONFIGURATION, loner_id()))
+    upserts = latest_per(*CONFIGURATION, loner_id())
+    return StoredTable(spark, f"{output}/catalogue", _WEEKLY_SCHEMA, upserts)
 
 
 def merge_weekly_loads(
@@ -96,7 +95,10 @@ def merge_load(table: StoredTable, week: date, winners: DataFrame) -> None:
         .unionByName(winners.where(~all_known()), allowMissingColumns=True)
         .withColumn("revisions", F.zeroifnull(revisions) + 1)
     )
-    counts = F.count_if(revisions == 1).alias("inserted"), F.count_if(revisions > 1).alias("replaced")
+    counts = (
+        F.count_if(revisions == 1).alias("inserted"),
+        F.count_if(revisions > 1).alias("replaced"),
+    )
     table.add(int(f"{week:%Y%m%d}"), changes, lambda stored: stored.agg(*counts).first().asDict())
 
 
@@ -128,7 +130,9 @@ def build_daily_catalogues(
     return stored.select("scrape_date", "row_id", *CATALOGUE_COLUMNS)
 
 
-def refresh_late_days(spark: SparkSession, listings: str, output: str, since: datetime) -> DataFrame:
+def refresh_late_days(
+    spark: SparkSession, listings: str, output: str, since: datetime
+) -> DataFrame:
     """Rebuild the daily catalogues of the days for which rows have arrived after ``since``."""
     arrived = read_table(spark, listings, "raw_listings").where(F.col("stored_at") > since)
     days = [day for (day,) in arrived.select(utc_date("scraped_at")).distinct().collect()]

@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 
 
 def scan_exports(spark: SparkSession, folder: str, output: str) -> DataFrame:
-    """The records of a folder's exports. Those with too many fields go to ``quarantine`` instead."""
+    """The records of a folder's exports. Those with too many fields go to ``quarantine``."""
     records = checkpoint(exports.read_records(spark, folder))
     if not records.isEmpty():
         save_table(exports.overlong(records).hint("rebalance"), f"{output}/quarantine")

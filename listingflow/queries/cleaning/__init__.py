@@ -87,12 +87,14 @@ def processor_family(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gpu_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """The family of each row's recorded graphics chip, beside the original text."""
-    return cleaning.assign_families(_listings(spark, data_dir)).select("row_id", "gpu", "gpu_detail")
+    assigned = cleaning.assign_families(_listings(spark, data_dir))
+    return assigned.select("row_id", "gpu", "gpu_detail")
 
 
 def prepare_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable row as a typed offer, before any are merged."""
-    return cleaning.prepare_listings(_listings(spark, data_dir)).select("row_id", *CATALOGUE_COLUMNS)
+    offers = cleaning.prepare_listings(_listings(spark, data_dir))
+    return offers.select("row_id", *CATALOGUE_COLUMNS)
 
 
 def cheapest_offer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +103,11 @@ def cheapest_offer(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.count_offers(offers, "row_id", "source", "price")
 
 
+def cheapest_credible_offer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each configuration's cheapest offer once zero and misread prices are passed over."""
+    return catalogue.cheapest_credible_offers(cleaning.prepare_listings(_listings(spark, data_dir)))
+
+
 def catalogue_order(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each catalogue row's line in the published order, in which the catalogue is also saved."""
     output = output or new_folder(spark, "ordered")

@@ -71,7 +71,8 @@ def cards_noon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cards_amazon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product card on Amazon's stored pages."""
-    return _page_cards(spark, data_dir, AMAZON, "listing_id", "name", "price_whole", "price_fraction")
+    fields = ("listing_id", "name", "price_whole", "price_fraction")
+    return _page_cards(spark, data_dir, AMAZON, *fields)
 
 
 def cards_jumia(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,9 +96,15 @@ def page_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return collect.read_page_yield(spark, table_path(data_dir, "listing_pages"))
 
 
+def crawl_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each further page of a crawl has brought at each shop, for choosing page caps."""
+    return crawls.yield_by_depth(_keyed_cards(spark, data_dir))
+
+
 def unseen_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards whose product earlier crawls have not met at that shop."""
-    return crawls.unseen(_keyed_cards(spark, data_dir), load(spark, data_dir, "seen_keys")).distinct()
+    register = load(spark, data_dir, "seen_keys")
+    return crawls.unseen(_keyed_cards(spark, data_dir), register).distinct()
 
 
 def title_specs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,9 +131,10 @@ def derive_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Where and why each crawl of whole pages ended, and the address to carry on from."""
     output = output or new_folder(spark, "refetch")
-    return collect.plan_refetch(spark, *_page_inputs(data_dir), table_path(data_dir, "sites"), output)
+    sites = table_path(data_dir, "sites")
+    return collect.plan_refetch(spark, *_page_inputs(data_dir), sites, output)
 
 
 def relearn_selectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Card fields lost to a change of layout, read again with selectors learned from known values."""
+    """Card fields lost to a change of layout, read with selectors learned from known values."""
     return selectors.relearn_selectors(load(spark, data_dir, "listing_pages", spread=True))

@@ -1,4 +1,4 @@
-"""CSV in and out. The uploads archived in ``listing_files`` are restored to a folder and read there."""
+"""CSV in and out. The uploads archived in ``listing_files`` are first restored to a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,5 +49,6 @@ def stream_file_ingest(spark: SparkSession, data_dir: str, output: str | None =
 def csv_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The raw listings as they read back after being saved as spreadsheet-friendly CSV."""
     path = f"{output or new_folder(spark, 'export')}/listings_csv"
-    write_csv(load(spark, data_dir, "raw_listings", spread=True).select("row_id", *INPUT_COLUMNS), path)
+    listings = load(spark, data_dir, "raw_listings", spread=True)
+    write_csv(listings.select("row_id", *INPUT_COLUMNS), path)
     return read_csv(spark, path, line_end="\n").withColumn("row_id", F.col("row_id").cast("bigint"))

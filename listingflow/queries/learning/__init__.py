@@ -1,4 +1,4 @@
-"""Predictions of the learned models. Each is saved, with a report of its quality on held-out rows."""
+"""Predictions of the learned models. Each is saved with a report of its held-out quality."""
 
 from collections.abc import Callable
 
@@ -21,6 +21,10 @@ def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "raw_listings", spread=True)
 
 
+def _offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_offers(load(spark, data_dir, "raw_listings"))
+
+
 def _save(
     predictions: DataFrame, quality: Callable[[DataFrame], DataFrame], output: str | None
 ) -> DataFrame:
@@ -32,19 +36,19 @@ def _save(
 
 def price_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A fair price for each current offer."""
-    predictions = fair_price.predict_prices(current_offers(_listings(spark, data_dir)))
+    predictions = fair_price.predict_prices(_offers(spark, data_dir))
     return _save(predictions, fair_price.quality, output)
 
 
 def brand_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The brand that each current offer's title suggests."""
-    predictions = brand_guess.predict_brands(current_offers(_listings(spark, data_dir)))
+    predictions = brand_guess.predict_brands(_offers(spark, data_dir))
     return _save(predictions, brand_guess.quality, output)
 
 
 def impute_ram(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The memory size that each current offer's other specs and price suggest."""
-    features = offer_features(current_offers(_listings(spark, data_dir)))
+    features = offer_features(_offers(spark, data_dir))
     return _save(memory_size.predict_memory(features), memory_size.quality, output)
 
 
@@ -65,7 +69,7 @@ def accessory_filter(spark: SparkSession, data_dir: str, output: str | None = No
 def market_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each fully specified current offer's market segment; the report describes the segments."""
     output = output or new_folder(spark, "segments")
-    found = segments.find_segments(offer_features(current_offers(_listings(spark, data_dir))))
+    found = segments.find_segments(offer_features(_offers(spark, data_dir)))
     placed = save_table(found, f"{output}/segments")
     save_report({"segment": segments.describe_segments(placed)}, output)
     return placed.select("row_id", "segment", "distance")

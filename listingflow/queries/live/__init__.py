@@ -35,7 +35,9 @@ def stream_crawl_cutoff(spark: SparkSession, data_dir: str, output: str | None =
     return crawls.crawl_status(*inputs, output or new_folder(spark, "crawl-status")).catch_up()
 
 
-def stream_cheapest_offer(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_cheapest_offer(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The live catalogue, with the number of offers behind each row."""
     listings = _arrivals(spark, data_dir, "raw_listings", spread=True)
     return prices.live_catalogue(listings, output or new_folder(spark, "catalogue")).catch_up()

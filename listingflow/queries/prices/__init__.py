@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listingflow.operators import clusters, history, market, offers, price_levels, similarity, trends
+from listingflow.operators import (
+    clusters,
+    history,
+    market,
+    offers,
+    price_levels,
+    similarity,
+    trends,
+)
 from listingflow.operators.cleaning import prepare_listings
 from listingflow.sources.tables import load, save_table
 from listingflow.sources.workspace import new_folder
@@ -26,7 +34,7 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's latest cleaned offer, with when it was first seen and how often."""
-    return offers.current_offers(_listings(spark, data_dir, spread=True))
+    return offers.current_offers(_listings(spark, data_dir))
 
 
 def offer_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listingflow.operators import quality
+from listingflow.operators import brands, offers, quality
 from listingflow.operators.catalogue import build_catalogue
 from listingflow.operators.cleaning import clean_values, prepare_listings, usable_listings
 from listingflow.sources.tables import load, save_report, save_table
@@ -14,7 +14,7 @@ def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalogue_checks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Every catalogue value that breaks its column's documented form, saved with a count per check."""
+    """Every catalogue value that breaks its column's documented form, saved with counts."""
     output = output or new_folder(spark, "checks")
     found = quality.catalogue_violations(build_catalogue(_listings(spark, data_dir)))
     violations = save_table(found, f"{output}/violations")
@@ -37,6 +37,22 @@ def spec_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.spec_conflicts(_listings(spark, data_dir))
 
 
+def consensus_specs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's brand and specs by majority of its sightings, and how far they agree."""
+    return offers.consensus_specs(_listings(spark, data_dir))
+
+
+def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each processor and graphics rule matches, and how many it decides."""
+    return quality.rule_coverage(load(spark, data_dir, "raw_listings"))
+
+
+def unlisted_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The brands that titles name but the brand list lacks."""
+    inputs = (load(spark, data_dir, table) for table in ("raw_listings", "brand_names"))
+    return brands.unlisted_brands(*inputs)
+
+
 def dedup_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The configurations that merge laptops of different model, graphics or screen."""
     return quality.dedup_collisions(prepare_listings(_listings(spark, data_dir)))

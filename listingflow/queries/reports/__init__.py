@@ -1,4 +1,4 @@
-"""The figures of a cleaning run, each on its own. Only the columns that a figure needs are cleaned."""
+"""The figures of a cleaning run, each on its own. Only the columns that one needs are cleaned."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,7 +28,8 @@ def source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each stage of cleaning removes, and the overall reduction."""
-    return audit.stage_row_counts(load(spark, data_dir, "raw_listings"), _catalogue(spark, data_dir))
+    listings = load(spark, data_dir, "raw_listings")
+    return audit.stage_row_counts(listings, _catalogue(spark, data_dir))
 
 
 def repair_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Stored tables brought up to date. Pass the same ``output`` again to carry on from the last run."""
+"""Stored tables brought up to date. Pass the same ``output`` again to carry on from there."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -58,7 +58,12 @@ def text_columns(names: tuple[str, ...]) -> str:
     return ", ".join(f"{name} string" for name in names)
 
 
-_NUMBERS = {"price": "double", "rating": "double", "reviews_count": "bigint", "screen_size": "double"}
+_NUMBERS = {
+    "price": "double",
+    "rating": "double",
+    "reviews_count": "bigint",
+    "screen_size": "double",
+}
 CATALOGUE_SCHEMA = ", ".join(f"{name} {_NUMBERS.get(name, 'string')}" for name in CATALOGUE_COLUMNS)
 
 TABLES = {

@@ -36,7 +36,7 @@ class Shop:
     rating_is_label: bool = False
 
     def keys_only(self) -> "Shop":
-        """The same layout with only the fields that identify a product, which is quicker to read."""
+        """The same layout with only the fields that identify a product, for quicker reading."""
         return replace(self, fields={name: self.fields[name] for name in self.key})
 
 

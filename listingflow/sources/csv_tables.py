@@ -5,6 +5,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listingflow.functions.numbers import without_exponent
 from listingflow.operators.ordering import number_rows
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -56,19 +57,13 @@ def _quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def _without_exponent(number: Column) -> Column:
-    """Spark prints ten million as ``1.0E7``; a price list should not."""
-    plain = F.regexp_replace(number.try_cast("decimal(38,10)").cast("string"), r"(?<=\d)0+$", "")
-    return F.coalesce(F.when(F.abs(number) >= 1e7, plain), number.cast("string"))
-
-
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace a folder with the rows as CSV files, each with a byte order mark and the header.
 
     Null is an empty field. Partitions become files, so sorted rows stay sorted in file name order.
     """
     values = [
-        _without_exponent(_quoted(name)) if kind == "double" else _quoted(name)
+        without_exponent(_quoted(name)) if kind == "double" else _quoted(name)
         for name, kind in rows.dtypes
     ]
     first, *others = rows.columns

@@ -28,7 +28,11 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?:\A{BYTE_ORDER_MARK})?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
-_WHOLE_FILES = {"wholetext": True, "pathGlobFilter": "*.csv"}
+_WHOLE_FILES = {
+    "format": "binaryFile",
+    "schema": "path string, modificationTime timestamp, length bigint, content binary",
+    "pathGlobFilter": "*.csv",
+}
 _VISIBLE_CSV = re.compile(r"[^._].*\.csv$")
 
 
@@ -37,7 +41,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     sizes = _file_sizes(spark, folder).values()
     # Exports are small, and by default no task would get more than 32 of them.
     tasks = spark.sparkContext.defaultParallelism + sum(sizes) // SPLIT_BYTES
-    files = _named_contents(spark.read.text(folder, **_WHOLE_FILES)).coalesce(tasks)
+    files = _named_contents(spark.read.load(folder, **_WHOLE_FILES)).coalesce(tasks)
     return split_records(files, spread=is_lopsided(max(sizes, default=0), sum(sizes), tasks))
 
 
@@ -52,15 +56,19 @@ def stream_exports(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BY
     cores = str(spark.sparkContext.defaultParallelism)
     spark = session_like(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
     reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
-    return _named_contents(reader.text(folder, **_WHOLE_FILES))
+    return _named_contents(reader.load(folder, **_WHOLE_FILES))
+
+
+def blank_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder's CSV files of no bytes at all, which Spark's readers pass over."""
+    names = [name for name, size in _file_sizes(spark, folder).items() if not size]
+    return small_table(spark, "file_name string", file_name=names).select(_file_id(), "*")
 
 
 def list_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder's CSV files with their ``bytes``, including the empty ones that Spark passes over."""
-    sizes = _file_sizes(spark, folder)
-    schema = "file_name string, bytes bigint"
-    listed = small_table(spark, schema, file_name=list(sizes), bytes=list(sizes.values()))
-    return listed.select(_file_id(), "*")
+    """The id and name of every CSV file of a folder. No file is opened."""
+    filled = _named_contents(spark.read.load(folder, **_WHOLE_FILES)).select(*FILE)
+    return filled.union(blank_exports(spark, folder))
 
 
 def _file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
@@ -71,7 +79,7 @@ def _file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
 
 def _named_contents(files: DataFrame) -> DataFrame:
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    named = files.select(name.alias("file_name"), F.col("value").alias("content"))
+    named = files.select(name.alias("file_name"), F.col("content").cast("string"))
     return named.select(_file_id(), "*")
 
 

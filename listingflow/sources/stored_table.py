@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from listingflow.operators.skew import first_per, lookup
+from listingflow.operators.skew import first_per
 from listingflow.sources.storage import Location
 
 Combine = Callable[[DataFrame], DataFrame]
@@ -70,22 +70,16 @@ class StoredTable:
         needed = set(self._needed())
         return [self._folder(batch) for batch in self.batches() if batch not in needed]
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table's rows, optionally as they were ``before`` a batch.
-
-        ``matching`` holds key columns, and limits the result to rows with those keys.
-        """
-        needed = self._needed(before)
-        rows = self._scan(needed)
-        if matching is not None and needed:
-            rows = lookup(rows, matching, matching.columns, "left_semi")
-        if self._combine and len(needed) > 1:
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table's rows, optionally as they were ``before`` a batch."""
+        rows = self.versions(before)
+        if self._combine and len(self._needed(before)) > 1:
             rows = self._combine(rows)
         return rows.select(*self.schema.names)
 
-    def versions(self) -> DataFrame:
+    def versions(self, before: int | None = None) -> DataFrame:
         """The table's rows among older versions of them, which takes no shuffle to read."""
-        return self._scan(self._needed())
+        return self._scan(self._needed(before))
 
     def add(self, batch: int, rows: DataFrame, note: Note | None = None) -> None:
         """Store a batch's new or changed rows. A batch that is already finished is left alone.

@@ -60,7 +60,8 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     files = rows._jdf.inputFiles()
     sizes = (Location(spark, unquote(file)).size() for file in files)
     if 0 < len(files) < cores and sum(sizes) < SPLIT_BYTES:
-        return rows.repartition(cores)
+        # Dealing by a unique id saves the sort that dealing in turn needs to be repeatable.
+        return rows.repartition(cores, *{"row_id"}.intersection(rows.columns))
     return rows
 
 

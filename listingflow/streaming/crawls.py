@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from listingflow.operators import crawls
 from listingflow.operators.cards import assemble_listings, explode_cards, parse_pages
 from listingflow.operators.crawls import PRODUCT, drop_adverts, with_card_key
+from listingflow.operators.skew import lookup
 from listingflow.schema import CRAWL, PAGE, POSITION
 from listingflow.sources.stored_table import StoredTable, latest_per, without_copies
 from listingflow.sources.workspace import checkpoint
@@ -28,7 +28,7 @@ def listings_feed(pages: DataFrame, output: str) -> LiveTable:
 
 
 def first_cards(cards: DataFrame, output: str) -> LiveTable:
-    """Keep each product's first card per crawl in ``first_cards``; a late, earlier card takes over."""
+    """Keep each product's first card per crawl in ``first_cards``, however late that arrives."""
     key = [*CRAWL, "card_key", "keyless_position"]
     firsts = (
         drop_adverts(with_card_key(cards))
@@ -48,10 +48,11 @@ def new_products(cards: DataFrame, seen_keys: DataFrame, output: str) -> LiveTab
     this reduces a product that is on every page to one row before anything is shuffled.
     """
     products = with_card_key(cards).select(*PRODUCT).dropna()
-    feed = StoredTable(cards.sparkSession, f"{output}/new_products", products.schema)
+    path = f"{output}/new_products"
+    feed = StoredTable(cards.sparkSession, path, products.schema, without_copies)
 
     def announce(arrived: DataFrame, batch: int) -> None:
-        known = seen_keys.select(*PRODUCT).union(feed.read(before=batch))
+        known = seen_keys.select(*PRODUCT).union(feed.versions(before=batch).select(*PRODUCT))
         feed.add(batch, crawls.unseen(arrived.distinct(), known))
 
     return LiveTable(resumable(products, output).foreachBatch(announce), feed.read)
@@ -66,12 +67,15 @@ def crawl_status(cards: DataFrame, crawl_settings: DataFrame, output: str) -> Li
     spark = cards.sparkSession
     keyed = with_card_key(cards).select(*POSITION, *PRODUCT, "fetched_at")
     received = StoredTable(spark, f"{output}/card_keys", keyed.schema, without_copies)
-    status_schema = StructType.fromDDL(_STATUS_SCHEMA)
-    status = StoredTable(spark, f"{output}/status", status_schema, latest_per(*CRAWL))
+    status = StoredTable(spark, f"{output}/status", _STATUS_SCHEMA, latest_per(*CRAWL))
 
     def update(arrived: DataFrame, batch: int) -> None:
         arrived = checkpoint(arrived.distinct())
-        earlier = received.read(before=batch, matching=arrived.select(*CRAWL).distinct())
+        # Running crawls have ids close together, so the scan can skip most of the older files.
+        id_range = arrived.agg(F.min("crawl_id"), F.max("crawl_id")).first()
+        nearby = received.versions(before=batch).where(F.col("crawl_id").between(*id_range))
+        touched = arrived.select(*CRAWL).distinct()
+        earlier = lookup(nearby.drop("batch"), touched, CRAWL, "left_semi")
         status.add(batch, crawls.crawl_progress(earlier.unionByName(arrived), crawl_settings))
         received.add(batch, arrived)
 

@@ -32,8 +32,9 @@ def resumable(stream: DataFrame, output: str) -> DataStreamWriter:
 
 
 def upserted(aggregate: DataFrame, key: Sequence[str], output: str, name: str) -> LiveTable:
-    """Keep a streaming aggregate in the stored table ``name``, writing only the rows that change."""
-    table = StoredTable(aggregate.sparkSession, f"{output}/{name}", aggregate.schema, latest_per(*key))
+    """Keep a streaming aggregate in the stored table ``name``, writing only rows that change."""
+    path = f"{output}/{name}"
+    table = StoredTable(aggregate.sparkSession, path, aggregate.schema, latest_per(*key))
 
     def store(changed: DataFrame, batch: int) -> None:
         if batch in table:
@@ -42,4 +43,5 @@ def upserted(aggregate: DataFrame, key: Sequence[str], output: str, name: str) -
         else:
             table.add(batch, changed)
 
-    return LiveTable(resumable(aggregate, output).outputMode("update").foreachBatch(store), table.read)
+    writer = resumable(aggregate, output).outputMode("update").foreachBatch(store)
+    return LiveTable(writer, table.read)

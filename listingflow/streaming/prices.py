@@ -7,6 +7,7 @@ from listingflow.operators import history, trends
 from listingflow.operators.catalogue import pool_offers, publish, with_configuration
 from listingflow.operators.cleaning import parse_price, prepare_listings
 from listingflow.operators.offers import sightings
+from listingflow.operators.skew import lookup
 from listingflow.schema import CATALOGUE_COLUMNS, INPUT_COLUMNS, LISTING
 from listingflow.sources.stored_table import StoredTable
 from listingflow.sources.workspace import checkpoint
@@ -51,8 +52,9 @@ def _net_alerts(entries: DataFrame) -> DataFrame:
 def price_alerts(listings: DataFrame, output: str) -> LiveTable:
     """Keep an alert in ``alerts`` for every fall of a listing's price by a tenth or more.
 
-    A late sighting can add, change or withdraw an alert, so prices are kept in ``price_points`` and
-    each batch stores how the alerts of the listings that it touches differ from those on record.
+    A late sighting can add, change or withdraw an alert, so prices are kept in ``price_points``.
+    Each batch works out afresh its listings' alerts from their oldest new sighting on, and stores
+    how those differ from the alerts on record.
     """
     spark = listings.sparkSession
     seen = sightings(listings).select(*LISTING, "scraped_at", "row_id", "price")
@@ -65,11 +67,19 @@ def price_alerts(listings: DataFrame, output: str) -> LiveTable:
 
     def correct(arrived: DataFrame, batch: int) -> None:
         arrived = checkpoint(history.price_points(arrived))
-        touched = arrived.select(*LISTING).distinct()
-        earlier = points.read(before=batch, matching=touched)
+        touched = arrived.groupBy(*LISTING).agg(F.min("scraped_at").alias("since"))
+        affected = F.col("scraped_at") >= F.col("since")
+        # Of a listing's unaffected points only the last matters, so they make one group.
+        earlier = (
+            lookup(points.versions(before=batch), touched, LISTING)
+            .groupBy(*LISTING, F.when(affected, F.col("scraped_at")))
+            .agg(F.max(F.struct("scraped_at", "row_id", "price")).alias("last"))
+            .select(*LISTING, "last.*")
+        )
         due = raised(history.price_points(earlier.unionByName(arrived)))
-        withdrawn = alerts.read(before=batch, matching=touched).withColumn("sign", -F.col("sign"))
-        alerts.add(batch, _net_alerts(due.unionByName(withdrawn)))
+        on_record = lookup(alerts.versions(before=batch), touched, LISTING).where(affected)
+        withdrawn = on_record.withColumn("sign", -F.col("sign")).select(*due.columns)
+        alerts.add(batch, _net_alerts(due.union(withdrawn)))
         points.add(batch, arrived)
 
     writer = resumable(seen, output).foreachBatch(correct)

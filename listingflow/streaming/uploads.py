@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from listingflow.operators.skew import first_per
 from listingflow.sources import exports
@@ -29,13 +28,11 @@ def ingest_exports(
     layout = exports.split_records(files)
     raw = StoredTable(spark, f"{output}/raw", exports.accepted(layout).schema)
     quarantine = StoredTable(spark, f"{output}/quarantine", exports.overlong(layout).schema)
-    ledger_schema = StructType.fromDDL(_LEDGER_SCHEMA)
-    ledger = StoredTable(spark, f"{output}/ledger", ledger_schema, without_copies)
+    ledger = StoredTable(spark, f"{output}/ledger", _LEDGER_SCHEMA, without_copies)
 
     def load(landed: DataFrame, batch: int) -> None:
         recorded = ledger.read(before=batch)
-        blanks = exports.list_exports(spark, folder).where(F.col("bytes") == 0)
-        new_blanks = blanks.join(recorded, "file_name", "left_anti")
+        new_blanks = exports.blank_exports(spark, folder).join(recorded, "file_name", "left_anti")
         landed = landed.union(new_blanks.select(*exports.FILE, F.lit(""))).coalesce(cores)
         uploads = checkpoint(landed.withColumn("digest", F.sha2("content", 256)))
         originals = first_per(uploads, ["digest"], exports.FILE).join(
@@ -51,7 +48,7 @@ def ingest_exports(
             F.count_if(F.isnull("overlong_record")).alias("loaded_rows"),
             F.count("overlong_record").alias("rejected_rows"),
         )
-        lines = uploads.join(counts, "file_name", "left").fillna(0, ["loaded_rows", "rejected_rows"])
+        lines = uploads.join(counts, "file_name", "left").fillna(0, counts.columns)
         ledger.add(batch, lines.hint("rebalance"))
 
     def read() -> DataFrame:

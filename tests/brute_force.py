@@ -1,4 +1,4 @@
-"""Slow, plain versions of the jobs that SQL cannot state, built on the standard library's parsers."""
+"""Slow, plain versions of the jobs that SQL cannot state, on the standard library's parsers."""
 
 import csv
 import io
@@ -106,7 +106,8 @@ def crawled_pages(pages: list[dict]) -> dict[tuple[int, str], dict[int, list[dic
 
 
 def product_key(card: dict) -> str | None:
-    keys = {"Noon": card["name"], "Amazon": card["listing_id"], "Jumia": card["url"] or card["name"]}
+    link_or_name = card["url"] or card["name"]
+    keys = {"Noon": card["name"], "Amazon": card["listing_id"], "Jumia": link_or_name}
     return keys[card["source"]] or None
 
 
@@ -129,7 +130,7 @@ def replay_crawl(pages: dict[int, list[dict]], cap: int) -> list[dict]:
 
 def export_records(export: dict) -> list[dict]:
     """An export's records, each with its ``header`` and whether it is ``overlong``."""
-    lines = io.StringIO(export["content"].removeprefix("﻿"), newline="")
+    lines = io.StringIO(export["content"].removeprefix("\ufeff"), newline="")
     header, *body = [fields for fields in csv.reader(lines) if fields] or [[]]
     return [
         {

@@ -29,6 +29,21 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def configure(spark):
+    """Change settings of the session for the length of one test."""
+    original = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            original.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in original.items():
+        spark.conf.set(key, value)
+
+
 @pytest.fixture(scope="session")
 def samples() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

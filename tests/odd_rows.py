@@ -47,11 +47,11 @@ FULL_TITLE = "Verlano Tie, Intel Core i7, 16GB RAM, 512GB SSD"
 EXPORTS = [
     "",
     "",
-    "﻿",
-    "﻿name,price\r\n",
+    "\ufeff",
+    "\ufeffname,price\r\n",
     '\n\nprice,name,extra\n1,"a, ""b""\r\nc\\",x\n\n2\n3,too,many,\n"4", NA ,\n""\n5,"N/A"',
-    '﻿"source",name,price,brand\r\nSouk,Verlano Go,7,\r\nNoon,Sarnex One,8,null\r\n,,,,\r\n',
-    '﻿"source",name,price,brand\r\nSouk,Verlano Go,7,\r\nNoon,Sarnex One,8,null\r\n,,,,\r\n',
+    '\ufeff"source",name,price,brand\r\nSouk,Verlano Go,7,\r\nNoon,Sarnex One,8,null\r\n,,,,\r\n',
+    '\ufeff"source",name,price,brand\r\nSouk,Verlano Go,7,\r\nNoon,Sarnex One,8,null\r\n,,,,\r\n',
     f'Name,name,price,source\nx,"{FULL_TITLE}",1,Jumia\nx,"{FULL_TITLE}",1,Amazon\n',
 ]
 
@@ -187,7 +187,8 @@ def odd_tables() -> dict[str, list[dict]]:
             for age, key in enumerate(keys)
         ],
         "listing_files": [
-            (-1 - place, "odd name/٪ +1.txt", content, at()) for place, content in enumerate(EXPORTS)
+            (-1 - place, "odd name/٪ +1.txt", content, at())
+            for place, content in enumerate(EXPORTS)
         ],
         "raw_listings": _raw_listings(chance.choice),
         "match_labels": [(-n, -n, -n - 1, chance.choice([None, False])) for n in range(380, 410)],

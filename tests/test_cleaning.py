@@ -128,7 +128,8 @@ def test_ram_and_storage_repairs(spark):
         (" 96GB", None): (" 96GB", None, "none"),
         (None, "512gb nvme"): (None, "512gb nvme", "none"),
     }
-    repaired = cleaning.repair_ram_storage(frame(spark, "ram string, storage string", list(examples)))
+    sizes = frame(spark, "ram string, storage string", list(examples))
+    repaired = cleaning.repair_ram_storage(sizes)
     assert dict(zip(examples, tuples(repaired))) == examples
 
 

@@ -174,7 +174,8 @@ def test_shops_without_listings_are_skipped(spark, tmp_path):
     assert collect.collect_all(spark, pages, crawls, str(output), [JUMIA]).isEmpty()
     assert not output.exists()
     collect.collect_all(spark, pages, crawls, str(output), [NOON, JUMIA])
-    shops = {row["source"]: (row["listings"], row["skipped"]) for row in read_report(output)["shop"]}
+    reported = read_report(output)["shop"]
+    shops = {row["source"]: (row["listings"], row["skipped"]) for row in reported}
     assert shops == {"Noon": (1, False), "Jumia": (0, True)}
 
 

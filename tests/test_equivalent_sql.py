@@ -1,4 +1,4 @@
-"""Every query that has an equivalent in SQL gives the same rows, on sample and odd data together."""
+"""Every query that has an equivalent in SQL gives the same rows, on sample and odd data."""
 
 import pytest
 

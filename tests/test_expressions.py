@@ -57,7 +57,14 @@ EXAMPLES = {
     ),
     "gigabytes": (
         numbers.gigabytes,
-        {"16GB": 16, " 1.5 tb SSD": 1500, "8GB + 1TB": 8, "0GB": None, "512": None, "SSD 1TB": None},
+        {
+            "16GB": 16,
+            " 1.5 tb SSD": 1500,
+            "8GB + 1TB": 8,
+            "0GB": None,
+            "512": None,
+            "SSD 1TB": None,
+        },
     ),
     "match_key": (
         keys.match_key,
@@ -147,7 +154,8 @@ def test_specs_read_at_collection(spark):
 
 def test_rounding_goes_to_even(spark):
     prices = frame(spark, "price double", [(1.015,), (0.125,), (0.375,)])
-    assert tuples(prices.select(numbers.rounded_price(F.col("price")))) == [(1.01,), (0.12,), (0.38,)]
+    rounded = prices.select(numbers.rounded_price(F.col("price")))
+    assert tuples(rounded) == [(1.01,), (0.12,), (0.38,)]
     shares = frame(spark, "part int, whole int", [(1, 400), (3, 2000), (2, 7), (0, 0)])
     found = tuples(shares.select(numbers.percentage(F.col("part"), F.col("whole"))))
     assert found == [(0.2,), (0.2,), (28.6,), (None,)]

@@ -1,5 +1,7 @@
 """Reading cards from markup. The pages, sound and broken, are made up for these tests."""
 
+from urllib.parse import urljoin
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,13 +12,18 @@ from listingflow.shops import AMAZON, JUMIA, NOON, SHOPS, Field, Shop
 URL = "https://shop.example/list/all"
 
 AMAZON_PAGE = """
-<div data-component-type="s-search-result" data-asin="X1"><img class="s-image" src="/a1.jpg" alt="a > b"/>
+<div data-component-type="s-search-result" data-asin="X1">
+  <img class="s-image" src="/a1.jpg" alt="a > b"/>
   <a class="a-link-normal" href="#zoom"></a>
-  <a class="s-line-clamp-4 a-link-normal" href="../a/1?x=1&amp;y=2&copy=3"><h2><span>HQV 250</span></h2></a>
-  <span class="a-icon-alt"> 4.3&nbsp;of <b>5</b></span><span class="a-size-base s-underline-text">17</span>
-  <span class="a-price-whole">32,999<span>.</span></span><span class="a-price-fraction">00</span></div>
+  <a class="s-line-clamp-4 a-link-normal" href="../a/1?x=1&amp;y=2&copy=3">
+    <h2><span>HQV 250</span></h2></a>
+  <span class="a-icon-alt"> 4.3&nbsp;of <b>5</b></span>
+  <span class="a-size-base s-underline-text">17</span>
+  <span class="a-price-whole">32,999<span>.</span></span>
+  <span class="a-price-fraction">00</span></div>
 <section data-component-type="s-search-result" data-asin="BANNER"></section>
-<div data-component-type="s-search-result" data-asin></div><div data-component-type="s-search-result"></div>
+<div data-component-type="s-search-result" data-asin></div>
+<div data-component-type="s-search-result"></div>
 """
 
 
@@ -28,7 +35,8 @@ def test_noon_card():
     html = """<div data-qa="plp-product-box"><a href="/n/1"><img src="/badge.svg">
         <img class="x_productImage_y" src="//img.example/1.jpg"><strong>Ships today</strong>
         <h2 data-qa="plp-product-box-name"> Kel&nbsp;<b>G</b>o\n 14&quot; </h2></a>
-        <div data-qa="plp-product-box-price">EGP <strong>21,500</strong><strong>9</strong></div></div>"""
+        <div data-qa="plp-product-box-price">EGP <strong>21,500</strong><strong>9</strong></div>
+        </div>"""
     assert CardReader(NOON).cards(html, URL) == [
         {
             "name": 'Kel Go 14"',
@@ -97,7 +105,8 @@ def test_a_card_inside_a_card_counts_too():
 def test_another_layout_needs_only_a_profile():
     menu = Shop("Menu", "nav li", {"name": Field("a"), "url": Field("a", "link", "href")}, ("url",))
     html = '<li><a href="/x">No</a></li><nav><ul><li><a href="/desks">Desks</a></li></ul></nav>'
-    assert CardReader(menu).cards(html, URL) == [{"name": "Desks", "url": "https://shop.example/desks"}]
+    [card] = CardReader(menu).cards(html, URL)
+    assert card == {"name": "Desks", "url": "https://shop.example/desks"}
 
 
 def test_unsupported_selectors_are_refused():
@@ -105,6 +114,17 @@ def test_unsupported_selectors_are_refused():
         CardReader(Shop("Odd", "ul > li", {}, ()))
 
 
+@settings(database=None, deadline=None, max_examples=500)
+@given(st.sampled_from(["", "/", "//", "https://a.example"]), st.text("/.?#=;:a-é", min_size=1))
+def test_links_are_resolved_as_the_standard_library_does(start, rest):
+    try:
+        expected = urljoin(URL, start + rest)
+    except ValueError:
+        expected = None
+    [card] = jumia_cards(f'<article class=prd><a class=core href="{start}{rest}">')
+    assert card == {"url": expected}
+
+
 @settings(database=None, deadline=None)
 @given(st.integers(0, len(AMAZON_PAGE)), st.text("<>/=\"'&#;! -adiv", max_size=20))
 def test_no_damage_to_a_page_raises(cut, noise):

@@ -73,7 +73,8 @@ def test_listings_are_clustered_by_shared_titles_and_photos(spark, data_dir):
             links.append((listing, "title " + " ".join(seen["name"].lower().split())))
         if (seen["image"] or "").startswith("http"):
             links.append((listing, "photo " + seen["image"]))
-    price = {(o["source"], o["listing_url"]): o["price"] for o in run_sql("current_offers", data_dir)}
+    offers = run_sql("current_offers", data_dir)
+    price = {(offer["source"], offer["listing_url"]): offer["price"] for offer in offers}
     expected = []
     for group in brute_force.components(links):
         cluster = group & first_row.keys()

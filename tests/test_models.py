@@ -67,7 +67,10 @@ def test_same_products_are_recognised(spark, sample_dir, tmp_path):
 
 
 def test_a_pair_scores_the_same_with_its_sides_exchanged(spark, tables, tmp_path):
-    pairs = [(n, *list(pair.values())[1:]) for n, pair in enumerate(tables["match_labels"], start=1)]
+    pairs = [
+        (n, pair["left_row_id"], pair["right_row_id"], pair["same_product"])
+        for n, pair in enumerate(tables["match_labels"], start=1)
+    ]
     mirrored = [(-n, right, left, None) for n, left, right, _ in pairs]
     listings = tables["raw_listings"]
     data_dir = write_tables(tmp_path, raw_listings=listings, match_labels=pairs + mirrored)
@@ -99,7 +102,8 @@ def test_the_majority_of_verdicts_counts(spark, tmp_path):
 
 
 def test_segments_are_tight_and_distances_true(spark, sample_dir, tmp_path):
-    placed = {r["row_id"]: r for r in records(learning.market_segments(spark, sample_dir, str(tmp_path)))}
+    result = learning.market_segments(spark, sample_dir, str(tmp_path))
+    placed = {row["row_id"]: row for row in records(result)}
     ratios = ("price", "ram_gb", "storage_gb")
     features = run_sql("offer_features", sample_dir)
     offers = [o for o in features if all(o[name] for name in (*ratios, "screen_size"))]
@@ -111,7 +115,7 @@ def test_segments_are_tight_and_distances_true(spark, sample_dir, tmp_path):
     centres = {s: points[segment == s].mean(axis=0) for s in set(segment)}
     assert set(centres) <= set(range(1, 9))
     assert distance == pytest.approx(np.linalg.norm(points - [centres[s] for s in segment], axis=1))
-    nearest = np.min([np.linalg.norm(points - centre, axis=1) for centre in centres.values()], axis=0)
+    nearest = np.min([np.linalg.norm(points - c, axis=1) for c in centres.values()], axis=0)
     assert np.mean(distance <= nearest + 1e-9) >= 0.97
     assert np.mean(distance**2) <= 1.6
     assert sum(row["offers"] for row in read_report(tmp_path)["segment"]) == len(offers)

@@ -53,7 +53,8 @@ def test_medians_are_exact(spark):
     ]
     found = distribution(rows.repartition(3), ["kind"], "x")
     assert_same_rows(found, expected)
-    assert dict(tuples(found.select("kind", "median"))) == {e["kind"]: e["median"] for e in expected}
+    medians = {row["kind"]: row["median"] for row in expected}
+    assert dict(tuples(found.select("kind", "median"))) == medians
 
 
 def test_rows_are_numbered_across_partitions(spark):
@@ -80,7 +81,8 @@ def test_best_value_among_many_sizes(spark):
 
 
 def test_price_quantiles_are_close_in_rank(spark, tables, data_dir):
-    kept = {r["row_id"]: r["price"] for r in run_sql("parse_price", data_dir) if r["status"] == "kept"}
+    parsed = run_sql("parse_price", data_dir)
+    kept = {row["row_id"]: row["price"] for row in parsed if row["status"] == "kept"}
     weekly = defaultdict(list)
     for row in tables["raw_listings"]:
         if row["row_id"] in kept and row["source"] is not None:
@@ -118,11 +120,12 @@ def test_distinct_listings_are_estimated_closely(spark, tables, data_dir):
 
 
 def least_squares_levels(data_dir: str) -> list[dict]:
-    """Price levels from one dense regression with a column for every configuration and shop-week."""
+    """Price levels from one dense regression with a column per configuration and shop-week."""
     cells = defaultdict(list)
     for seen in run_sql("sightings", data_dir):
         if seen["comparable"]:
-            cells[tuple(seen["contest"]), (seen["source"], seen["week_start"])].append(seen["price"])
+            shop_week = seen["source"], seen["week_start"]
+            cells[tuple(seen["contest"]), shop_week].append(seen["price"])
     shop_weeks = sorted({shop_week for _, shop_week in cells})
     unknowns = [*shop_weeks, *{configuration for configuration, _ in cells}]
     design = [[unknown in cell for unknown in unknowns] for cell in cells]
@@ -148,8 +151,8 @@ def test_price_levels_are_the_least_squares_solution(spark, data_dir, empty_dir)
 def test_price_levels_are_the_same_when_solved_by_iteration(spark, tmp_path):
     shop_weeks = [("Noon", 0), ("Noon", 1), ("Jumia", 1)]
     rows = [
-        listing(n, price=str(900 + n * n), ram=f"{n % 7}GB", source=source, scraped_at=at(weeks=week))
-        for n, (source, week) in enumerate(shop_weeks * 5)
+        listing(n, price=f"{900 + n * n}", ram=f"{n % 7}GB", source=shop, scraped_at=at(weeks=week))
+        for n, (shop, week) in enumerate(shop_weeks * 5)
     ]
     data_dir = write_tables(tmp_path, raw_listings=rows)
     sightings = comparable_sightings(load(spark, data_dir, "raw_listings"))

@@ -77,7 +77,7 @@ def test_a_page_delivered_again_after_a_restart_counts_once(spark, tables, data_
 def test_late_sightings_change_and_withdraw_an_alert(spark, tmp_path):
     def alerts_after(*sightings: tuple[int, str]) -> list[tuple]:
         link = "https://shop.example/a"
-        rows = [listing(day, price=price, url=link, scraped_at=at(days=day)) for day, price in sightings]
+        rows = [listing(n, price=price, url=link, scraped_at=at(days=n)) for n, price in sightings]
         deliver(tmp_path, "raw_listings", rows)
         alerts = live.stream_price_drops(spark, str(tmp_path), str(tmp_path / "out"))
         return tuples(alerts.select("row_id", "previous_price", "price"))
