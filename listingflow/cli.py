@@ -83,12 +83,12 @@ def instant(text: str) -> datetime:
 
 # How each parameter of a job is given. One that has a default becomes an option.
 _ARGUMENTS = {
-    "pages": {"help": "Parquet table of stored result pages"},
-    "crawl_settings": {"help": "Parquet table of crawls, with their page caps"},
-    "sites": {"help": "Parquet table of the shops' start addresses"},
-    "cards": {"help": "Parquet table of crawled cards"},
-    "seen_keys": {"help": "Parquet table that the register starts from"},
-    "brand_names": {"help": "Parquet table of brand spellings"},
+    "pages": {"help": "table of stored result pages"},
+    "crawl_settings": {"help": "table of crawls, with their page caps"},
+    "sites": {"help": "table of the shops' start addresses"},
+    "cards": {"help": "table of crawled cards"},
+    "seen_keys": {"help": "table that the register starts from"},
+    "brand_names": {"help": "table of brand spellings"},
     "listings": {"help": "table of raw listings"},
     "folder": {"help": "folder of CSV exports"},
     "output": {"help": "folder that receives the job's tables and report"},

@@ -12,7 +12,7 @@ from listingflow.functions.keys import match_key
 from listingflow.functions.text import words
 from listingflow.models.training import is_held_out
 from listingflow.operators.skew import lookup
-from listingflow.sources.workspace import checkpoint
+from listingflow.workspace import checkpoint
 
 # A clue that every title has, so that one without any known word gets the most common brand.
 _ANY_TITLE = "*"

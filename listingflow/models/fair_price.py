@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from listingflow.functions.text import words
 from listingflow.models.training import facts, is_held_out, predict_amount
 from listingflow.operators.offers import offer_features
-from listingflow.sources.workspace import checkpoint
+from listingflow.workspace import checkpoint
 
 _SPECS = (
     "source",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.models.training import facts, is_held_out, predict_amount
-from listingflow.sources.workspace import checkpoint
+from listingflow.workspace import checkpoint
 
 _SPECS = (
     "source",

@@ -5,23 +5,29 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listingflow.sources.workspace import checkpoint
+from listingflow.workspace import checkpoint
 
 MEASURES = ("price", "ram_gb", "storage_gb", "screen_size")
 _AXES = tuple(f"{measure}_axis" for measure in MEASURES)
 
+_CELLS_PER_DEVIATION = 10
+_EVEN_SHARES = 20_000
 
-def find_segments(features: DataFrame, count: int = 8, seed: int = 1) -> DataFrame:
+
+def find_segments(features: DataFrame, count: int = 8, starts: int = 3) -> DataFrame:
     """Give each offer with all measures a k-means ``segment`` and its ``distance`` from the centre.
 
-    Price, memory and storage are compared by ratio, and all four measures weigh the same.
+    Price, memory and storage are compared by ratio, and all four measures weigh the same. K-means
+    depends on where it begins, so the tightest result of several ``starts`` is kept.
     """
     offers = checkpoint(features.select("row_id", *MEASURES)).dropna()
     points, differ = _standardised(offers)
     points = points.withColumn("features", array_to_vector(F.array(*_AXES)))
     if differ:
-        learner = KMeans(k=count, seed=seed, weightCol="offers", maxIter=100, tol=1e-2)
-        model = learner.fit(checkpoint(_grid_cells(points)))
+        learner = KMeans(k=count, weightCol="offers", maxIter=100, tol=0.02)
+        seeds = [{learner.seed: seed} for seed in range(starts)]
+        attempts = learner.fit(checkpoint(_pooled(points)), seeds)
+        model = min(attempts, key=lambda attempt: attempt.summary.trainingCost)
         points = model.transform(points).withColumn("segment", F.col("prediction") + 1)
     else:
         points = points.withColumn("segment", F.lit(1))
@@ -31,13 +37,6 @@ def find_segments(features: DataFrame, count: int = 8, seed: int = 1) -> DataFra
     return placed.select("row_id", "segment", F.sqrt(sum(squares)).alias("distance"), *MEASURES)
 
 
-def _grid_cells(points: DataFrame) -> DataFrame:
-    """The points pooled in cells a tenth wide, so that no iteration has to read every offer."""
-    centre = array_to_vector(F.array(*map(F.avg, _AXES)))
-    cells = points.groupBy(*(F.floor(F.col(axis) * 10) for axis in _AXES))
-    return cells.agg(centre.alias("features"), F.count("*").alias("offers"))
-
-
 def _standardised(offers: DataFrame) -> tuple[DataFrame, bool]:
     """The offers with each measure on an axis of mean 0 and variance 1, and whether any differ."""
     values = [F.col(name) if name == "screen_size" else F.log(name) for name in MEASURES]
@@ -45,11 +44,24 @@ def _standardised(offers: DataFrame) -> tuple[DataFrame, bool]:
     scales = offers.agg(*summaries).first()
     axes = {
         axis: (value - mean) / deviation if varies else F.lit(0.0)
-        for axis, value, (mean, deviation, varies) in zip(_AXES, values, scales)
+        for axis, value, (mean, deviation, varies) in zip(_AXES, values, scales, strict=True)
     }
     return offers.withColumns(axes), any(varies for _, _, varies in scales)
 
 
+def _pooled(points: DataFrame) -> DataFrame:
+    """The points pooled in narrow cells, so that no iteration has to read every offer.
+
+    Spark chooses its first centres without regard to weights, and would spend them on stray cells.
+    So a crowded cell is entered several times, each with an even share of its ``offers``.
+    """
+    centre = array_to_vector(F.array(*map(F.avg, _AXES))).alias("features")
+    grid = points.groupBy(*(F.floor(F.col(axis) * _CELLS_PER_DEVIATION) for axis in _AXES))
+    cells = grid.agg(centre, F.count("*").alias("offers"))
+    shares = F.ceil(F.col("offers") * (_EVEN_SHARES / points.count())).cast("int")
+    return cells.withColumn("offers", F.explode(F.array_repeat(F.col("offers") / shares, shares)))
+
+
 def describe_segments(placed: DataFrame) -> DataFrame:
     """Each segment's number of offers and its typical, that is median, measures."""
     typical = (F.percentile_approx(name, 0.5).alias(f"typical_{name}") for name in MEASURES)

@@ -15,7 +15,7 @@ from listingflow.operators.ordering import distribution
 from listingflow.operators.skew import top_per
 from listingflow.schema import NOT_SPECIFIED, SPECS
 from listingflow.shops import SHOPS, Shop
-from listingflow.sources.workspace import checkpoint, small_table
+from listingflow.workspace import checkpoint, small_table
 
 FAMILIES_SHOWN = {"processor": 12, "gpu": 10}
 FILL_RATE_COLUMNS = ("price", *SPECS, "rating", "reviews_count")

@@ -8,7 +8,7 @@ from listingflow.functions.specs import model_name
 from listingflow.functions.text import fold_case, single_spaced, unicode_pattern
 from listingflow.operators.evaluation import keep_computed
 from listingflow.operators.skew import first_per, lookup
-from listingflow.sources.workspace import small_table
+from listingflow.workspace import small_table
 
 # The longest brand list that is still searched for with a single regular expression.
 MAX_INLINE_SPELLINGS = 500

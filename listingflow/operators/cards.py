@@ -27,7 +27,8 @@ def parse_pages(
     """The pages of these shops, each with its markup replaced by the array of its ``cards``.
 
     Pages are parsed where they are read, so markup is never shuffled. A task skips further copies
-    of a page that it has parsed; copies that other tasks read are still there afterwards.
+    of a page that it has parsed; copies that other tasks read are still there afterwards. Damage
+    never fails the job: a broken field is null, and a broken page has the cards that can be read.
     """
     cards_type = pa.list_(card_type)
 
@@ -48,7 +49,9 @@ def parse_pages(
     own_pages = pages.where(_from_shops(shops))
     page_fields = [pages.schema[name] for name in _PAGE_COLUMNS]
     schema = StructType(page_fields).add("cards", from_arrow_type(cards_type))
-    return own_pages.select(*_PAGE_COLUMNS, "url", "html").mapInArrow(parse, schema)
+    # A page may have been cut off in the middle of a character.
+    texts = (F.make_valid_utf8(name).alias(name) for name in ("url", "html"))
+    return own_pages.select(*_PAGE_COLUMNS, *texts).mapInArrow(parse, schema)
 
 
 def explode_cards(parsed: DataFrame) -> DataFrame:

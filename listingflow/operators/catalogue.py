@@ -16,7 +16,7 @@ from listingflow.operators.evaluation import keep_computed
 from listingflow.operators.ordering import distribution, number_rows
 from listingflow.operators.skew import first_per, lookup
 from listingflow.schema import CONFIGURATION, CONFIGURATION_PARTS
-from listingflow.sources.workspace import checkpoint
+from listingflow.workspace import checkpoint
 
 
 def with_configuration(offers: DataFrame, parts: Sequence[str] = CONFIGURATION_PARTS) -> DataFrame:

@@ -4,7 +4,7 @@ Order matters: screen validation and the RAM and storage repair blank bad values
 can then supply better ones, and families are assigned to whatever results.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -98,16 +98,18 @@ def repair_ram_storage(listings: DataFrame) -> DataFrame:
 
 
 def search_titles(
-    listings: DataFrame, wanted: Sequence[str] = SPECS, only_missing: bool = False
+    listings: DataFrame,
+    wanted: Sequence[str] = SPECS,
+    only_if: Callable[[str], Column] | None = None,
 ) -> DataFrame:
     """Add ``title_<spec>`` for the ``wanted`` specs: what the wide rules find in ``name``.
 
-    With ``only_missing``, a title is searched only for the specs that its row lacks.
+    Given a test such as ``F.isnull``, a spec is looked for ``only_if`` its own column passes that.
     """
 
     def mention(spec: str) -> Column:
         found = specs.mention(spec, "name", "_folded")
-        return F.when(F.isnull(spec), found) if only_missing else found
+        return F.when(only_if(spec), found) if only_if else found
 
     sizes = {f"title_{spec}": mention(spec) for spec in wanted if spec not in MENTIONS}
     chips = [spec for spec in wanted if spec in MENTIONS]
@@ -140,7 +142,7 @@ def backfill_specs(listings: DataFrame) -> DataFrame:
     found = {spec: F.col(f"title_{spec}") for spec in SPECS}
     filled = {spec: F.coalesce(spec, value) for spec, value in found.items()}
     flags = {f"recovered_{spec}": F.isnotnull(value) for spec, value in found.items()}
-    searched = search_titles(listings, only_missing=True)
+    searched = search_titles(listings, only_if=F.isnull)
     return searched.withColumns(filled | flags).drop(*(f"title_{spec}" for spec in SPECS))
 
 

@@ -7,7 +7,7 @@ from listingflow.functions.keys import match_key
 from listingflow.operators.components import connected_components
 from listingflow.operators.skew import lookup
 from listingflow.schema import LISTING
-from listingflow.sources.workspace import checkpoint
+from listingflow.workspace import checkpoint
 
 
 def product_clusters(sightings: DataFrame) -> DataFrame:

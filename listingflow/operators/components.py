@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.operators.skew import lookup
-from listingflow.sources.workspace import checkpoint
+from listingflow.workspace import checkpoint
 
 _ENDS = ("node", "neighbour")
 

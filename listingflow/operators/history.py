@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from listingflow.functions.periods import MICROS_PER_HOUR, utc_date, utc_hour
 from listingflow.operators.skew import lookup
 from listingflow.schema import CONFIGURATION, LISTING
-from listingflow.sources.workspace import checkpoint
+from listingflow.workspace import checkpoint
 
 
 def price_points(sightings: DataFrame, of: Sequence[str] = LISTING) -> DataFrame:

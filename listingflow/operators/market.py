@@ -11,7 +11,7 @@ from listingflow.operators.ordering import distribution
 from listingflow.operators.skew import lookup, top_per
 from listingflow.schema import CONFIGURATION, NOT_SPECIFIED
 from listingflow.shops import SHOP_NAMES
-from listingflow.sources.workspace import checkpoint
+from listingflow.workspace import checkpoint
 
 CUBE_DIMENSIONS = ("source", "brand_key", "processor", "gpu")
 

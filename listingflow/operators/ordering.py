@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingflow.operators.skew import lookup
-from listingflow.sources.workspace import checkpoint, small_table
+from listingflow.workspace import checkpoint, small_table
 
 # Values in one band differ by about a thousandth.
 _BANDS_PER_LOG_UNIT = 1024

@@ -18,7 +18,7 @@ from listingflow.functions.periods import utc_week
 from listingflow.operators.ordering import distribution
 from listingflow.operators.skew import lookup
 from listingflow.schema import CONFIGURATION
-from listingflow.sources.workspace import checkpoint, small_table
+from listingflow.workspace import checkpoint, small_table
 
 SHOP_WEEK = ["source", "week_start"]
 

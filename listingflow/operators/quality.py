@@ -17,7 +17,7 @@ from listingflow.operators.catalogue import comparable_offers
 from listingflow.operators.evaluation import keep_computed
 from listingflow.schema import CONFIGURATION, NOT_SPECIFIED, POSITION
 from listingflow.shops import SHOP_NAMES
-from listingflow.sources.workspace import checkpoint, small_table
+from listingflow.workspace import checkpoint, small_table
 
 WATCHED_FIELDS = ("name", "price", "rating", "reviews_count", "url", "image")
 
@@ -129,7 +129,7 @@ def _coverage(listings: DataFrame, column: str, name: str, patterns: Sequence[st
     texts = listings.groupBy(F.col(column).alias("text")).agg(F.count("*").alias("rows"))
     hits = F.array(*(has(F.col("text"), pattern) for pattern in patterns))
     tried = texts.select("rows", hits.alias("hits")).select(
-        "rows", F.array_position("hits", True).alias("winner"), F.posexplode("hits")
+        "rows", F.array_position("hits", True).alias("winner"), F.posexplode_outer("hits")
     )
     rule_no = F.col("pos") + 1
     counts = tried.groupBy(rule_no.alias("rule_no")).agg(
@@ -145,7 +145,8 @@ def spec_conflicts(listings: DataFrame) -> DataFrame:
 
     Each flag is null where either side says nothing that can be compared.
     """
-    both = cleaning.search_titles(cleaning.repair_ram_storage(cleaning.validate_screen(listings)))
+    recorded = cleaning.repair_ram_storage(cleaning.validate_screen(listings))
+    both = cleaning.search_titles(recorded, only_if=F.isnotnull)
     for spec in FAMILIES:
         for side in (spec, f"title_{spec}"):
             both = cleaning.with_family_label(both, spec, side, side)

@@ -11,7 +11,8 @@ of which can lose the best match:
    with one member of its most promising shelf, and then opens only shelves that could do better. A
    crowd of near-identical titles is thus settled by a single comparison each.
 4. A 128-bit digest of the words rules out most members of an opened shelf inside the join (bitmap
-   filtering; Sandes et al., 2020). Only the rest have their words compared.
+   filtering; Sandes et al., 2020). Only the rest have their words compared. A crowded shelf is
+   split between tasks for this.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,11 +20,14 @@ from pyspark.sql import functions as F
 
 from listingflow.functions.text import words
 from listingflow.operators.skew import lookup
-from listingflow.sources.workspace import checkpoint
+from listingflow.workspace import checkpoint
 
 # Longer titles would have too many combinations, and sign with single words.
 _MAX_WORDS_TO_COMBINE = 64
 
+_MEMBERS_PER_PART = 1000
+_MAX_PARTS = 200
+
 _SHELF = ("signature", "source", "size", "reach")
 _DIGEST = ("low_bits", "high_bits")
 
@@ -40,14 +44,15 @@ def similar_titles(
     worded = checkpoint(offers.select("row_id", "source", word_set.alias("words")))
     titles = checkpoint(worded.groupBy("source", "words").agg(F.min("row_id").alias("title")))
     signed = checkpoint(_signatures(titles, threshold, signature_words))
-    leads = checkpoint(_leads(signed, threshold))
+    shelved = checkpoint(_with_shelves(signed, threshold))
+    members, leads = shelved.where("is_member"), shelved.where("NOT is_member")
 
     promise = F.struct(-F.col("ceiling"), "members", "match")
     guesses = leads.groupBy("title").agg(F.min_by("match", promise).alias("match"))
     guessed = checkpoint(_compare(guesses, titles))
     to_beat = guessed.select("title", "similarity")
     open_leads = lookup(leads, to_beat, ["title"]).where(F.col("ceiling") > F.col("similarity"))
-    candidates = _candidates(open_leads, signed, threshold)
+    candidates = _candidates(open_leads, members, threshold)
 
     best = (
         guessed.unionByName(_compare(candidates, titles))
@@ -127,34 +132,38 @@ def _signatures(titles: DataFrame, threshold: float, length: int) -> DataFrame:
     return signed.select("signature", "title", "source", "size", "reach", *_DIGEST)
 
 
-def _leads(signed: DataFrame, threshold: float) -> DataFrame:
-    """For each title, the other shops' shelves whose ``ceiling`` of similarity is high enough."""
+def _with_shelves(signed: DataFrame, threshold: float) -> DataFrame:
+    """Each title with its own shelves, and other shops' whose ``ceiling`` is high enough."""
     shelves = (
         signed.groupBy(*_SHELF)
         .agg(F.min("title").alias("match"), F.count("*").alias("members"))
         .select("signature", F.struct(*_SHELF).alias("shelf"), "match", "members")
     )
     ceiling = _jaccard(F.least("reach", "shelf.reach"), F.col("size") + F.col("shelf.size"))
+    is_lead = (F.col("source") != F.col("shelf.source")) & (F.col("ceiling") >= threshold)
     return (
         lookup(signed, _unbounded(shelves), ["signature"])
-        .withColumn("ceiling", ceiling)
-        .where((F.col("source") != F.col("shelf.source")) & (F.col("ceiling") >= threshold))
+        .withColumns({"ceiling": ceiling, "is_member": F.struct(*_SHELF) == F.col("shelf")})
+        .where(F.col("is_member") | is_lead)
         .drop("signature", "source", "reach")
     )
 
 
-def _candidates(open_leads: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
+def _candidates(open_leads: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
     """The members of the opened shelves that their digests cannot rule out.
 
     Every bit in which two digests differ stands for at least one word that is not shared.
     """
-    members = signed.select(F.struct(*_SHELF), F.struct("title", *_DIGEST)).toDF("shelf", "member")
+    parts = F.least(F.ceil(F.col("members") / _MEMBERS_PER_PART), F.lit(_MAX_PARTS))
+    visits = open_leads.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    own_part = F.pmod(F.xxhash64("title"), parts).alias("part")
+    placed = members.select("shelf", own_part, F.struct("title", *_DIGEST).alias("member"))
     unshared = sum(F.bit_count(F.col(half).bitwiseXOR(F.col(f"member.{half}"))) for half in _DIGEST)
     both_sizes = F.col("size") + F.col("shelf.size")
-    at_most = _jaccard((both_sizes - unshared) / 2, both_sizes)
+    at_most = _jaccard(F.floor((both_sizes - unshared) / 2), both_sizes)
     return (
-        open_leads.join(_unbounded(members), "shelf")
-        .where(at_most >= F.greatest("similarity", F.lit(threshold)))
+        visits.join(_unbounded(placed), ["shelf", "part"])
+        .where((at_most >= threshold) & (at_most > F.col("similarity")))
         .select("title", F.col("member.title").alias("match"))
         .distinct()
     )

@@ -8,7 +8,7 @@ from listingflow.operators.catalogue import comparable_offers
 from listingflow.operators.cleaning import parse_price, usable_listings
 from listingflow.operators.offers import with_listing
 from listingflow.schema import CONFIGURATION, LISTING
-from listingflow.sources.workspace import checkpoint
+from listingflow.workspace import checkpoint
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 

@@ -13,18 +13,18 @@ from listingflow.operators import audit, catalogue, cleaning
 from listingflow.operators.brands import add_absent_brands, fill_absent_brands
 from listingflow.plans.merge import scan_exports
 from listingflow.schema import CATALOGUE_COLUMNS, INPUT_COLUMNS
-from listingflow.sources.csv_tables import read_numbered_csv, write_csv
+from listingflow.sources.csv_tables import is_csv, read_numbered_csv, write_csv
 from listingflow.sources.exports import RECORD
 from listingflow.sources.tables import read_table, save_report, save_table, spread_if_small
-from listingflow.sources.workspace import checkpoint
+from listingflow.workspace import checkpoint
 
 
 def read_listings(spark: SparkSession, path: str) -> DataFrame:
-    """Raw listings with whichever columns they have: CSV if the path ends in ``csv``, else Parquet.
+    """Raw listings from CSV or Parquet, with whichever columns they have.
 
     A Parquet table must bring a unique ``row_id``. CSV records are numbered in file order.
     """
-    if path.rstrip("/").lower().endswith("csv"):
+    if is_csv(path):
         return read_numbered_csv(spark, path)
     listings = spark.read.parquet(path)
     if "row_id" not in listings.columns:

@@ -14,7 +14,7 @@ from listingflow.sources.csv_tables import without_null_tokens
 from listingflow.sources.storage import Location
 from listingflow.sources.stored_table import StoredTable
 from listingflow.sources.tables import read_table, spread_if_small
-from listingflow.sources.workspace import checkpoint
+from listingflow.workspace import checkpoint
 
 _RAW_SCHEMA = f"crawl_id bigint, page_no int, card_pos int, {text_columns(RAW_COLUMNS)}"
 

@@ -21,7 +21,7 @@ from listingflow.schema import (
 from listingflow.sources.storage import Location
 from listingflow.sources.stored_table import StoredTable, latest_per
 from listingflow.sources.tables import read_table
-from listingflow.sources.workspace import checkpoint, new_folder
+from listingflow.workspace import checkpoint, new_folder
 
 _WEEKLY_SCHEMA = (
     f"row_id bigint, {CATALOGUE_SCHEMA}, {text_columns(CONFIGURATION)}, "

@@ -11,7 +11,7 @@ from listingflow.schema import INPUT_COLUMNS
 from listingflow.sources import exports
 from listingflow.sources.csv_tables import write_csv
 from listingflow.sources.tables import save_report, save_table
-from listingflow.sources.workspace import checkpoint
+from listingflow.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 

@@ -6,7 +6,7 @@ from listingflow.operators import catalogue, cleaning
 from listingflow.plans import clean, end_to_end
 from listingflow.schema import CATALOGUE_COLUMNS, POSITION, SPECS
 from listingflow.sources.tables import load, table_path
-from listingflow.sources.workspace import new_folder
+from listingflow.workspace import new_folder
 
 
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from listingflow.plans import collect
 from listingflow.schema import POSITION
 from listingflow.shops import AMAZON, JUMIA, NOON, Shop
 from listingflow.sources.tables import load, table_path
-from listingflow.sources.workspace import new_folder
+from listingflow.workspace import new_folder
 
 _DETAILS = ("rating", "reviews_count", "url", "image")
 _KEYED_CARD = (*POSITION, "source", "card_key", "name", "url")

@@ -8,8 +8,8 @@ from listingflow.schema import CATALOGUE_COLUMNS, INPUT_COLUMNS
 from listingflow.sources.csv_tables import read_csv, write_csv
 from listingflow.sources.exports import unpack_archive
 from listingflow.sources.tables import load, table_path
-from listingflow.sources.workspace import new_folder
 from listingflow.streaming.uploads import ingest_exports
+from listingflow.workspace import new_folder
 
 
 def _restore_uploads(spark: SparkSession, data_dir: str, output: str) -> str:

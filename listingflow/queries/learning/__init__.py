@@ -14,7 +14,7 @@ from listingflow.models import (
 )
 from listingflow.operators.offers import current_offers, offer_features
 from listingflow.sources.tables import load, save_report, save_table
-from listingflow.sources.workspace import new_folder
+from listingflow.workspace import new_folder
 
 
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_offers(load(spark, data_dir, "raw_listings"))
+    return current_offers(_listings(spark, data_dir))
 
 
 def _save(

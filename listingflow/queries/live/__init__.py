@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from listingflow.sources.tables import load, stream_table, table_path
-from listingflow.sources.workspace import new_folder
 from listingflow.streaming import crawls, prices
+from listingflow.workspace import new_folder
 
 
 def _arrivals(spark: SparkSession, data_dir: str, table: str, spread: bool = False) -> DataFrame:

@@ -13,7 +13,7 @@ from listingflow.operators import (
 )
 from listingflow.operators.cleaning import prepare_listings
 from listingflow.sources.tables import load, save_table
-from listingflow.sources.workspace import new_folder
+from listingflow.workspace import new_folder
 
 
 def _listings(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
@@ -34,7 +34,7 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's latest cleaned offer, with when it was first seen and how often."""
-    return offers.current_offers(_listings(spark, data_dir))
+    return offers.current_offers(_listings(spark, data_dir, spread=True))
 
 
 def offer_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -76,7 +76,7 @@ def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings grouped into product families by shared titles and photos."""
-    return clusters.product_clusters(_sightings(spark, data_dir))
+    return clusters.product_clusters(offers.sightings(_listings(spark, data_dir, spread=True)))
 
 
 def price_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

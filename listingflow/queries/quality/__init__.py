@@ -6,7 +6,7 @@ from listingflow.operators import brands, offers, quality
 from listingflow.operators.catalogue import build_catalogue
 from listingflow.operators.cleaning import clean_values, prepare_listings, usable_listings
 from listingflow.sources.tables import load, save_report, save_table
-from listingflow.sources.workspace import new_folder
+from listingflow.workspace import new_folder
 
 
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:

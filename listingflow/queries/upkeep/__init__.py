@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listingflow.plans import incremental
 from listingflow.sources.tables import table_path
-from listingflow.sources.workspace import new_folder
+from listingflow.workspace import new_folder
 
 
 def seen_keys_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,7 +1,9 @@
 """The Spark session that the command line and the tests run on."""
 
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -10,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A rendered page can take megabytes, and the default is to read 4096 rows at a time.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Recording the call site of every column operation slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Stream state holds one entry per page or card, far more than fits on the heap.
@@ -30,7 +34,9 @@ def session_like(spark: SparkSession, overrides: Mapping[str, str]) -> SparkSess
     """A session on the same cluster with a few settings changed, leaving the caller's as it is."""
     sibling = spark.newSession()
     for key, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
-        sibling.conf.set(key, value)
+        # Settings of the whole application are refused here, and both sessions share them anyway.
+        with suppress(AnalysisException):
+            sibling.conf.set(key, value)
     for key, value in overrides.items():
         sibling.conf.set(key, value)
     return sibling

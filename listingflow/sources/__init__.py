@@ -1 +1 @@
-"""Reading and writing: input tables, CSV files, stored tables and the shared work folder."""
+"""Reading and writing: input tables, CSV files and tables that are kept up to date."""

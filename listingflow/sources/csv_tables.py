@@ -43,6 +43,11 @@ _DIALECT = {
 }
 
 
+def is_csv(path: str) -> bool:
+    """Whether a path names CSV, as ``laptops.csv`` and ``listings_csv`` do, rather than Parquet."""
+    return path.rstrip("/").lower().endswith("csv")
+
+
 def without_null_tokens(text: Column) -> Column:
     """The text, or null if it is one of the ways to write "no value"."""
     return F.when(~text.isin(*_null_token_literals()), text)

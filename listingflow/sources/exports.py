@@ -19,7 +19,7 @@ from listingflow.session import session_like
 from listingflow.sources.csv_tables import BYTE_ORDER_MARK, without_null_tokens
 from listingflow.sources.storage import Location
 from listingflow.sources.tables import BATCH_BYTES, SPLIT_BYTES
-from listingflow.sources.workspace import small_table
+from listingflow.workspace import small_table
 
 FILE = ("file_id", "file_name")
 RECORD = (*FILE, "record_no")

@@ -32,6 +32,11 @@ class Location:
         """The bytes in all files at or under the path."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def row_groups(self) -> int:
+        """The number of pieces of a Parquet file that different tasks can read."""
+        reader = self._spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+        return reader.readFooter(self._files.getConf(), self._path).getBlocks().size()
+
     def fingerprint(self) -> str:
         """A text that changes when files at or under the path are added, removed or replaced."""
         modified = self._files.getFileStatus(self._path).getModificationTime()

@@ -1,4 +1,4 @@
-"""Parquet tables: the inputs, read with their declared schemas, and the outputs of jobs."""
+"""The input tables, read with their declared schemas, and the tables and reports of jobs."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -6,12 +6,15 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from listingflow.schema import TABLES
+from listingflow.sources.csv_tables import is_csv, read_csv
 from listingflow.sources.storage import Location
 
-# What one scan task reads by default.
-SPLIT_BYTES = 128 * 1024 * 1024
+# The most and the least that one scan task reads by default.
+SPLIT_BYTES = 128 * 1024**2
+_SMALLEST_SPLIT_BYTES = 4 * 1024**2
 
 # The most input that a stream takes in at once, so that a long backlog is saved piece by piece.
 BATCH_BYTES = 64 * 1024**3
@@ -23,12 +26,16 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, path: str, table: str, spread: bool = False) -> DataFrame:
-    """Read a file or folder with the schema declared for ``table``.
+    """Read a Parquet or CSV file or folder with the schema declared for ``table``.
 
-    Ask for ``spread`` before heavy work on each row. A table of few, small files would be read by
-    one task, so it is dealt out to all cores first. Larger tables are never shuffled for this.
+    Ask for ``spread`` before heavy work on each row. A table too small to be read by many tasks is
+    then dealt out to all cores first. Larger tables are never shuffled for this.
     """
-    rows = spark.read.schema(TABLES[table]).parquet(path)
+    if is_csv(path):
+        declared = StructType.fromDDL(TABLES[table])
+        rows = read_csv(spark, path).select(*(F.col(f.name).cast(f.dataType) for f in declared))
+    else:
+        rows = spark.read.schema(TABLES[table]).parquet(path)
     return spread_if_small(rows) if spread else rows
 
 
@@ -42,27 +49,36 @@ def stream_table(
 ) -> DataFrame:
     """Follow the files of a table as they arrive."""
     folder, _, name = path.rpartition("/")
-    location = Location(spark, path)
     # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
-    watched = f"{folder or '.'}/{{{name}}}" if location.is_file() else path
+    watched = f"{folder or '.'}/{{{name}}}" if Location(spark, path).is_file() else path
     reader = spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", batch_bytes)
     rows = reader.parquet(watched)
-    if spread and location.size() < SPLIT_BYTES:
+    if spread and _is_read_by_few_tasks(read_table(spark, path, table)):
         return rows.repartition(spark.sparkContext.defaultParallelism)
     return rows
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores if their files are too few and too small to be read that way."""
+    """Deal rows out to all cores if reading their files would leave a quarter of those idle."""
+    if not _is_read_by_few_tasks(rows):
+        return rows
+    # Dealing by a unique id saves the sort that dealing in turn needs to be repeatable.
+    unique_id = {"row_id"}.intersection(rows.columns)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *unique_id)
+
+
+def _is_read_by_few_tasks(rows: DataFrame) -> bool:
     spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+    few = spark.sparkContext.defaultParallelism * 3 // 4
+
+    def tasks(file: str) -> int:
+        location = Location(spark, unquote(file))
+        pieces = location.row_groups() if file.endswith(".parquet") else 1
+        return min(pieces, location.size() // _SMALLEST_SPLIT_BYTES + 1)
+
     # The Python method of this name would copy a large table's whole file list out of the JVM.
     files = rows._jdf.inputFiles()
-    sizes = (Location(spark, unquote(file)).size() for file in files)
-    if 0 < len(files) < cores and sum(sizes) < SPLIT_BYTES:
-        # Dealing by a unique id saves the sort that dealing in turn needs to be repeatable.
-        return rows.repartition(cores, *{"row_id"}.intersection(rows.columns))
-    return rows
+    return 0 < len(files) <= few and sum(map(tasks, files)) <= few
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:

@@ -9,8 +9,8 @@ from listingflow.operators.crawls import PRODUCT, drop_adverts, with_card_key
 from listingflow.operators.skew import lookup
 from listingflow.schema import CRAWL, PAGE, POSITION
 from listingflow.sources.stored_table import StoredTable, latest_per, without_copies
-from listingflow.sources.workspace import checkpoint
 from listingflow.streaming.live_table import LiveTable, resumable, upserted
+from listingflow.workspace import checkpoint
 
 _STATUS_SCHEMA = (
     "crawl_id bigint, source string, stop_page int, kept_cards bigint, pages_seen bigint, "

@@ -10,8 +10,8 @@ from listingflow.operators.offers import sightings
 from listingflow.operators.skew import lookup
 from listingflow.schema import CATALOGUE_COLUMNS, INPUT_COLUMNS, LISTING
 from listingflow.sources.stored_table import StoredTable
-from listingflow.sources.workspace import checkpoint
 from listingflow.streaming.live_table import LiveTable, resumable, upserted
+from listingflow.workspace import checkpoint
 
 
 def _pooled(listings: DataFrame) -> DataFrame:

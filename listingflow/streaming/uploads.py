@@ -7,8 +7,8 @@ from listingflow.operators.skew import first_per
 from listingflow.sources import exports
 from listingflow.sources.stored_table import StoredTable, without_copies
 from listingflow.sources.tables import BATCH_BYTES
-from listingflow.sources.workspace import checkpoint
 from listingflow.streaming.live_table import LiveTable, resumable
+from listingflow.workspace import checkpoint
 
 _LEDGER_SCHEMA = (
     "file_id bigint, file_name string, digest string, loaded_rows bigint, rejected_rows bigint"

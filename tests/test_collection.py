@@ -3,7 +3,9 @@
 from itertools import count
 
 import pytest
+from pyspark.sql import functions as F
 
+from listingflow.operators.cards import explode_cards, parse_pages
 from listingflow.plans import collect, end_to_end
 from listingflow.queries import by_name, cleaning, collection
 from listingflow.schema import CATALOGUE_COLUMNS, POSITION, RAW_COLUMNS
@@ -16,6 +18,7 @@ from tests.odd_rows import FULL_TITLE, NOON_CARD, NOON_PRICE
 from tests.support import (
     assert_same_rows,
     at,
+    frame,
     listing,
     read_csv_folder,
     read_report,
@@ -161,6 +164,14 @@ def test_pages_become_the_catalogue(spark, data_dir, cards_dir, all_cards, colle
     assert report["input"][0]["total_rows"] == len(collected)
 
 
+def test_a_page_cut_off_inside_a_character_is_still_read(spark):
+    # Made up to end in the first byte of a two-byte letter.
+    cut_off = F.lit(NOON_CARD.partition("{}")[0].encode() + b"Kel \xd9").cast("string")
+    page = frame(spark, "listing_pages", [(1, "Noon", 1, "https://shop.example/", "", at(), at())])
+    cards = explode_cards(parse_pages(page.withColumn("html", cut_off)))
+    assert tuples(cards.select("name")) == [("Kel \N{REPLACEMENT CHARACTER}",)]
+
+
 def one_page(folder, *titles: str) -> list[str]:
     html = "".join(NOON_CARD.format(title, NOON_PRICE) for title in titles)
     pages = [(1, "Noon", 1, "https://shop.example/", html, at(), at())]

@@ -45,7 +45,7 @@ def test_cleaning_writes_the_catalogue_and_its_report(spark, data_dir, raw, tmp_
     assert "rows_removed" in capsys.readouterr().out
 
 
-def test_a_collected_csv_file_is_cleaned_with_brands_from_its_titles(spark, data_dir, tmp_path):
+def test_a_collected_csv_file_is_cleaned_with_brands_from_its_titles(spark, tmp_path):
     title = '"Verlano Go 14"", Core i5, 8GB RAM, 1TB SSD"'
     prices = {"A": 9, "B": 7, "C": 7}
     lines = [f"{title},{price},,,,Core i5,,,,,,{shop}" for shop, price in prices.items()]
@@ -54,7 +54,8 @@ def test_a_collected_csv_file_is_cleaned_with_brands_from_its_titles(spark, data
     arguments = ["clean", str(source), str(tmp_path / "out")]
     with pytest.raises(ValueError, match="lack required columns: brand"):
         main(arguments)
-    main([*arguments, "--brand-names", table_path(data_dir, "brand_names")])
+    (tmp_path / "brands.csv").write_text("brand,spelling\nVerlano,verlano\n")
+    main([*arguments, "--brand-names", str(tmp_path / "brands.csv")])
     [kept] = read_csv_folder(tmp_path / "out" / "catalogue_csv")
     shown = [kept[name] for name in ("brand", "model_name", "screen_size", "source", "price")]
     assert shown == ["Verlano", "Go", "14.0", "B", "7.0"]

@@ -35,7 +35,8 @@ def test_every_offer_gets_its_most_similar_title(spark, data_dir):
 
 
 @pytest.mark.parametrize("threshold, signature_words", [(0.7, 2), (0.5, 3)])
-def test_titles_of_any_length_are_matched_exactly(spark, threshold, signature_words):
+def test_titles_of_any_length_are_matched_exactly(spark, monkeypatch, threshold, signature_words):
+    monkeypatch.setattr("listingflow.operators.similarity._MEMBERS_PER_PART", 2)
     chance = random.Random(11)
     offers = [
         {

@@ -14,7 +14,7 @@ from listingflow.operators.offers import current_offers
 from listingflow.operators.skew import lookup
 from listingflow.shops import JUMIA
 from listingflow.sources.tables import load
-from listingflow.sources.workspace import SHARED_FOLDER_SETTING, checkpoint, shared_folder
+from listingflow.workspace import SHARED_FOLDER_SETTING, checkpoint, shared_folder
 
 
 @pytest.fixture
