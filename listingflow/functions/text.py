@@ -42,10 +42,10 @@ def has(text: Column, pattern: str) -> Column:
 def find(text: Column, pattern: str, group: int = 0) -> Column:
     """One group of the pattern's leftmost match, ignoring case; null without a match.
 
-    ``regexp_substr`` would search twice, once to test for a match and once to return it.
+    ``regexp_substr`` and ``nullif`` may search twice, to test for a match and to return it.
     """
-    leftmost_only = F.lit(caseless(f"({pattern}).*"))
-    return F.get(F.regexp_extract_all(text, leftmost_only, group + 1), 0)
+    found = F.regexp_extract(text, caseless(pattern), group)
+    return F.get(F.array_remove(F.array(found), ""), 0)
 
 
 def non_empty(text: Column) -> Column:

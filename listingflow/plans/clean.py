@@ -1,7 +1,8 @@
 """Cleaning: raw listings, from wherever they come, become the published catalogue.
 
-Every job here writes ``catalogue`` (Parquet, with each row's origin), ``catalogue_csv`` (the
-sixteen published columns) and ``report`` to its output folder, replacing what was there.
+A cleaning run replaces these in its output folder: ``cleaned`` (every usable row, with what was
+done to it), ``catalogue`` (Parquet, with each row's origin), ``catalogue_csv`` (the sixteen
+published columns) and ``report``.
 """
 
 from collections.abc import Sequence
@@ -16,7 +17,6 @@ from listingflow.schema import CATALOGUE_COLUMNS, INPUT_COLUMNS
 from listingflow.sources.csv_tables import is_csv, read_numbered_csv, write_csv
 from listingflow.sources.exports import RECORD
 from listingflow.sources.tables import read_table, save_report, save_table, spread_if_small
-from listingflow.workspace import checkpoint
 
 
 def read_listings(spark: SparkSession, path: str) -> DataFrame:
@@ -44,7 +44,7 @@ def clean_and_save(
 ) -> DataFrame:
     """Clean listings, save the catalogue and report on the input, each stage and the result."""
     usable = cleaning.usable_listings(_cleaning_input(listings, input_order))
-    cleaned = checkpoint(cleaning.clean_values(usable))
+    cleaned = save_table(cleaning.clean_values(usable), f"{output}/cleaned")
     kept = catalogue.cheapest_offers(cleaning.to_offers(cleaned), input_order)
     published = catalogue.publish(kept).select(*input_order, *CATALOGUE_COLUMNS)
     stored = save_table(published, f"{output}/catalogue")
@@ -63,6 +63,15 @@ def clean_and_save(
     return stored
 
 
+def clean_in_shop_order(
+    listings: DataFrame, output: str, origin: Sequence[str], **more_sections: DataFrame
+) -> DataFrame:
+    """Save unnumbered listings as ``input`` and clean them. Ties go by shop, then by ``origin``."""
+    ranked = listings.select(shop_rank().alias("shop_rank"), *origin, *INPUT_COLUMNS)
+    stored = save_table(ranked, f"{output}/input")
+    return clean_and_save(stored, output, ["shop_rank", *origin], **more_sections)
+
+
 def clean_table(
     spark: SparkSession, listings: str, output: str, brand_names: str | None = None
 ) -> DataFrame:
@@ -80,8 +89,7 @@ def clean_exports(spark: SparkSession, folder: str, brand_names: str, output: st
     """Clean a folder of CSV exports, taking brand and model from titles where a file has none."""
     records = scan_exports(spark, folder, output)
     branded = fill_absent_brands(records, read_table(spark, brand_names, "brand_names"))
-    listings = checkpoint(branded.select(shop_rank().alias("shop_rank"), *RECORD, *INPUT_COLUMNS))
-    return clean_and_save(listings, output, ["shop_rank", *RECORD])
+    return clean_in_shop_order(branded, output, RECORD)
 
 
 def export_in_order(spark: SparkSession, listings: str, output: str) -> DataFrame:

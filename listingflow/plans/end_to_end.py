@@ -3,18 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingflow.functions.keys import shop_rank
 from listingflow.operators.brands import with_brand
 from listingflow.operators.cards import assemble_listings
 from listingflow.operators.crawls import collected_cards
-from listingflow.plans.clean import clean_and_save
+from listingflow.plans.clean import clean_in_shop_order
 from listingflow.plans.collect import read_parsed_pages
-from listingflow.schema import INPUT_COLUMNS, PAGE, POSITION, RAW_COLUMNS, text_columns
+from listingflow.schema import PAGE, POSITION, RAW_COLUMNS, text_columns
 from listingflow.sources.csv_tables import without_null_tokens
 from listingflow.sources.storage import Location
 from listingflow.sources.stored_table import StoredTable
 from listingflow.sources.tables import read_table, spread_if_small
-from listingflow.workspace import checkpoint
 
 _RAW_SCHEMA = f"crawl_id bigint, page_no int, card_pos int, {text_columns(RAW_COLUMNS)}"
 
@@ -40,10 +38,9 @@ def pages_to_catalogue(
     nulled = {name: without_null_tokens(F.col(name)) for name in RAW_COLUMNS}
     listings = spread_if_small(raw.read()).withColumns(nulled)
     branded = with_brand(listings, read_table(spark, brand_names, "brand_names"))
-    ranked = checkpoint(branded.select(shop_rank().alias("shop_rank"), *POSITION, *INPUT_COLUMNS))
     counts = (F.lit(count).alias(name) for name, count in raw.note(run)["counts"].items())
     collection = spark.range(1, numPartitions=1).select(*counts)
-    return clean_and_save(ranked, output, ["shop_rank", *POSITION], collection=collection)
+    return clean_in_shop_order(branded, output, POSITION, collection=collection)
 
 
 def _page_counts(parsed: DataFrame) -> dict[str, int]:

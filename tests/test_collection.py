@@ -202,7 +202,7 @@ def test_only_a_complete_and_current_raw_table_is_reused(spark, tmp_path, monkey
         return sorted(tuples(result.select("name")))
 
     monkeypatch.setattr(end_to_end, "read_parsed_pages", counted)
-    monkeypatch.setattr(end_to_end, "clean_and_save", lambda listings, *_, **__: listings)
+    monkeypatch.setattr(end_to_end, "clean_in_shop_order", lambda listings, *_, **__: listings)
     # Made up to stand for what a run leaves behind when it is stopped while writing.
     partial = tmp_path / "out" / "raw" / "batch=1"
     partial.mkdir(parents=True)

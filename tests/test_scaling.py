@@ -3,16 +3,20 @@
 import re
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from listingflow.operators.cards import parse_pages
 from listingflow.operators.catalogue import build_catalogue, comparable_offers
 from listingflow.operators.cleaning import prepare_listings
 from listingflow.operators.offers import current_offers
+from listingflow.operators.ordering import number_rows
 from listingflow.operators.skew import lookup
 from listingflow.shops import JUMIA
+from listingflow.sources.exports import unpack_archive
 from listingflow.sources.tables import load
 from listingflow.workspace import SHARED_FOLDER_SETTING, checkpoint, shared_folder
 
@@ -86,11 +90,34 @@ def test_a_lookup_splits_a_key_that_holds_a_third_of_the_rows(spark, explain, co
     assert "skew=true" in explain(totals)
 
 
+def failing_once(rows):
+    """The same rows, from tasks that break down at the end of their first attempt."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("This failure is made up for the test")
+
+    return rows.mapInArrow(pass_on, rows.schema)
+
+
+def test_row_numbers_survive_failed_tasks(spark):
+    numbered = number_rows(failing_once(spark.range(100, numPartitions=3)), "line")
+    assert sorted(map(tuple, numbered.collect())) == list(enumerate(range(100), start=1))
+
+
+def test_restored_files_survive_failed_tasks(spark, tmp_path):
+    columns = ("id AS file_id", "'a.csv' AS file_name", "string(id) AS content")
+    unpack_archive(failing_once(spark.range(3).selectExpr(*columns)), str(tmp_path))
+    restored = {file.name: file.read_text() for file in tmp_path.glob("*.csv")}
+    assert restored == {f"{n}__a.csv": str(n) for n in range(3)}
+
+
 def test_checkpoints_go_to_the_shared_folder(spark):
-    folder = Path(spark.conf.get(SHARED_FOLDER_SETTING))
-    before = set(folder.glob("*/rdd-*"))
+    folder = Path(urlparse(shared_folder(spark)).path)
+    before = set(folder.rglob("rdd-*"))
     kept = checkpoint(spark.range(3))
-    assert set(folder.glob("*/rdd-*")) - before
+    assert set(folder.rglob("rdd-*")) - before
     assert kept.count() == 3
 
 
