@@ -37,6 +37,11 @@ def run_query(
     result.show(rows, truncate=40)
 
 
+def run_weekly(spark: SparkSession, listings: str, output: str, today: date | None = None) -> None:
+    """Merge every week that has ended since the last run into the stored catalogue."""
+    incremental.merge_weekly_loads(spark, listings, output, today or datetime.now(UTC).date())
+
+
 def run_ingest(spark: SparkSession, folder: str, output: str, every: str | None = None) -> None:
     """Load the CSV exports that have landed in a folder since the last run."""
     live = ingest_exports(spark, folder, output)
@@ -57,7 +62,7 @@ JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "fates": clean.account_for_rows,
     "build": end_to_end.pages_to_catalogue,
     "register": incremental.update_register,
-    "weekly": incremental.merge_weekly_loads,
+    "weekly": run_weekly,
     "daily": incremental.build_daily_catalogues,
     "refresh-days": incremental.refresh_late_days,
     "ingest": run_ingest,
@@ -67,12 +72,16 @@ JOBS: dict[str, Callable[..., DataFrame | None]] = {
 
 def shop_list(text: str) -> tuple[Shop, ...]:
     """The shops in a comma-separated list."""
-    return shops_named(text.split(","))
+    try:
+        return shops_named(text.split(","))
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(error) from error
 
 
 def shop(text: str) -> Shop:
     """The shop of this name."""
-    return shops_named([text])[0]
+    (only,) = shop_list(text)
+    return only
 
 
 def instant(text: str) -> datetime:
@@ -94,7 +103,7 @@ _ARGUMENTS = {
     "output": {"help": "folder that receives the job's tables and report"},
     "shop": {"type": shop, "help": f"one of {', '.join(SHOP_NAMES)}"},
     "shops": {"type": shop_list, "help": "comma-separated shops to run (default: all)"},
-    "today": {"type": date.fromisoformat, "help": "leave this day's week for a later run"},
+    "today": {"type": date.fromisoformat, "help": "run as if on this day"},
     "days": {"type": date.fromisoformat, "nargs": "+", "help": "rebuild only these days"},
     "since": {"type": instant, "help": "when the days were last built"},
     "every": {"help": "keep watching, at an interval such as '1 minute'"},
@@ -129,14 +138,14 @@ def _print_report(spark: SparkSession, path: str) -> None:
     """Print the first rows of each section as a table."""
     origin = {
         "section": F.get_json_object("value", "$.section"),
+        "file": F.input_file_name(),
         "line": F.monotonically_increasing_id(),
     }
     lines = spark.read.text(path).withColumns(origin)
-    shown = top_per(lines, ["section"], ["line"], _REPORT_ROWS_SHOWN).toPandas()
-    for section, rows in shown.sort_values("place").groupby("section"):
+    shown = top_per(lines, ["section"], ["file", "line"], _REPORT_ROWS_SHOWN).toPandas()
+    for section, rows in shown.sort_values(["file", "line"]).groupby("section", sort=False):
         table = pd.DataFrame(map(json.loads, rows["value"])).drop(columns="section")
         print(f"\n{section}\n{table.to_string(index=False, na_rep='')}")
-    print(f"\nThe whole report is in {path}")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -152,3 +161,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     output = arguments["output"]
     if output and Location(spark, report_path(output)).exists():
         _print_report(spark, report_path(output))
+    if output:
+        print(f"\nDone. Output folder: {output}")

@@ -16,22 +16,28 @@ def majority_verdicts(labels: DataFrame) -> DataFrame:
     return decided.select("row_id", (F.col("margin") > 0).alias("is_laptop"))
 
 
-def predict_laptops(listings: DataFrame, labels: DataFrame) -> DataFrame:
-    """Score every named raw listing from its title's words, its price band and the specs it has."""
+def _scored(listings: DataFrame, verdicts: DataFrame) -> DataFrame:
     recorded = {spec: F.isnotnull(spec) for spec in SPECS}
     price_band = F.floor(F.log2(embedded_number("price")))
     tokens = F.concat(facts(**recorded, price_band=price_band), words(F.col("name")))
-    named, verdicts = listings.where(F.isnotnull("name")), majority_verdicts(labels)
+    named = listings.where(F.isnotnull("name"))
     training = named.join(verdicts.where(~is_held_out("row_id")), "row_id")
-    scored = predict_verdict(
-        named.select("row_id", tokens.alias("tokens")),
-        training.withColumn("tokens", tokens),
-        "is_laptop",
-        balanced=True,
-    )
-    return scored.join(verdicts, "row_id", "left").select(
-        "row_id", is_held_out("row_id").alias("held_out"), "is_laptop", "score", "predicted"
-    )
+    described = (rows.withColumn("tokens", tokens) for rows in (named, training))
+    return predict_verdict(*described, "is_laptop", balanced=True)
+
+
+def predict_laptops(listings: DataFrame, labels: DataFrame) -> DataFrame:
+    """Score every named raw listing from its title's words, its price band and the specs it has."""
+    verdicts = majority_verdicts(labels)
+    scored = _scored(listings, verdicts).join(verdicts, "row_id", "left")
+    held_out = is_held_out("row_id").alias("held_out")
+    return scored.select("row_id", held_out, "is_laptop", "score", "predicted")
+
+
+def without_accessories(listings: DataFrame, labels: DataFrame) -> DataFrame:
+    """The named raw listings that the model takes for laptops."""
+    scored = _scored(listings, majority_verdicts(labels))
+    return scored.where("predicted").select(*listings.columns)
 
 
 def quality(scored: DataFrame) -> DataFrame:

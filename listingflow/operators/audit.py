@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.functions.keys import match_key
@@ -11,7 +11,7 @@ from listingflow.functions.spec_rules import FAMILIES
 from listingflow.functions.text import short_title
 from listingflow.operators.cleaning import parse_price
 from listingflow.operators.evaluation import keep_computed
-from listingflow.operators.ordering import distribution
+from listingflow.operators.ordering import distribution, number_rows
 from listingflow.operators.skew import top_per
 from listingflow.schema import NOT_SPECIFIED, SPECS
 from listingflow.shops import SHOPS, Shop
@@ -32,10 +32,12 @@ def _count_each(
     return totals.select(F.explode("counts").alias(label, count), "total_rows")
 
 
-def _leaders(rows: DataFrame, order: list[Column | str], count: int) -> DataFrame:
+def _leaders(rows: DataFrame, rising: list[Column | str], count: int) -> DataFrame:
     """The first rows of a table with their ``place``; only those few are brought together."""
-    few = rows.orderBy(*order).limit(count)
-    return few.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+    entry = F.struct(F.struct(*rising), F.struct(*rows.columns).alias("row"))
+    few = rows.orderBy(*rising).limit(count).agg(F.sort_array(F.collect_list(entry)).alias("few"))
+    placed = few.select(F.posexplode("few.row").alias("index", "row"))
+    return placed.select((F.col("index") + 1).alias("place"), "row.*")
 
 
 def table_shape(rows: DataFrame) -> DataFrame:
@@ -74,8 +76,8 @@ def source_counts(listings: DataFrame, catalogue: DataFrame) -> DataFrame:
         .groupBy("source")
         .agg(F.count_if(~F.col("clean")).alias("raw_rows"), F.count_if("clean").alias("clean_rows"))
     )
-    ranking = Window.orderBy(F.desc("clean_rows"), "source")
-    return shops.withColumn("place", F.row_number().over(ranking))
+    ranked = number_rows(shops.orderBy(F.desc("clean_rows"), "source"), "place")
+    return ranked.select(*shops.columns, F.col("place").cast("int"))
 
 
 def stage_row_counts(listings: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -153,7 +155,7 @@ def top_brands(catalogue: DataFrame, count: int = 6) -> DataFrame:
     """The known brands with the most catalogue rows."""
     brands = catalogue.groupBy("brand").agg(F.count("*").alias("listings"))
     known = keep_computed(brands, match_key("brand").isNotNull(), ["brand"])
-    return _leaders(known, [F.desc("listings"), "brand"], count)
+    return _leaders(known, [-F.col("listings"), "brand"], count)
 
 
 def listing_preview(listings: DataFrame, per_shop: int = 5, merged: int = 10) -> DataFrame:

@@ -1,5 +1,7 @@
 """Brand and model names found in titles. Cards give neither, and deduplication needs a brand."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -85,19 +87,30 @@ def _match_by_join(titled: DataFrame, spellings: DataFrame) -> DataFrame:
 def add_absent_brands(listings: DataFrame, brand_names: DataFrame) -> DataFrame:
     """Derive whichever of the brand and model columns a table lacks."""
     absent = [name for name in _DERIVED if name not in listings.columns]
-    flags = {f"has_{name}": F.lit(name not in absent) for name in _DERIVED}
-    blanks = {name: F.lit(None).cast("string") for name in absent}
-    return fill_absent_brands(listings.withColumns(flags | blanks), brand_names).drop(*flags)
+    blank = listings.withColumns({name: F.lit(None).cast("string") for name in absent})
+    return _derive_where(blank, brand_names, lambda name: F.lit(name in absent))
 
 
 def fill_absent_brands(records: DataFrame, brand_names: DataFrame) -> DataFrame:
     """Derive brand and model for records whose file had no such column, and only for those."""
-    given = records.withColumnsRenamed({name: f"_{name}" for name in _DERIVED})
-    chosen = {
-        name: F.when(F.col(f"has_{name}"), F.col(f"_{name}")).otherwise(F.col(name))
-        for name in _DERIVED
-    }
-    return with_brand(given, brand_names).withColumns(chosen).select(*records.columns)
+    return _derive_where(records, brand_names, lambda name: ~F.col(f"has_{name}"))
+
+
+def fill_unknown_brands(listings: DataFrame, brand_names: DataFrame) -> DataFrame:
+    """Derive brand and model wherever the recorded value says nothing."""
+    return _derive_where(listings, brand_names, lambda name: match_key(name).isNull())
+
+
+def _derive_where(
+    listings: DataFrame, brand_names: DataFrame, is_wanted: Callable[[str], Column]
+) -> DataFrame:
+    given, chosen = {}, {}
+    for name in _DERIVED:
+        given[f"_{name}"] = F.struct(is_wanted(name).alias("wanted"), F.col(name).alias("value"))
+        before = F.col(f"_{name}")
+        chosen[name] = F.when(before["wanted"], F.col(name)).otherwise(before["value"])
+    derived = with_brand(listings.withColumns(given).drop(*_DERIVED), brand_names)
+    return derived.withColumns(chosen).select(*listings.columns)
 
 
 def unlisted_brands(listings: DataFrame, brand_names: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from listingflow.plans import clean, merge
 from listingflow.schema import CATALOGUE_COLUMNS, INPUT_COLUMNS
 from listingflow.sources.csv_tables import read_csv, write_csv
-from listingflow.sources.exports import unpack_archive
+from listingflow.sources.exports import header_columns, unpack_archive
 from listingflow.sources.tables import load, table_path
 from listingflow.streaming.uploads import ingest_exports
 from listingflow.workspace import new_folder
@@ -46,6 +46,11 @@ def stream_file_ingest(spark: SparkSession, data_dir: str, output: str | None =
     return ingest_exports(spark, _restore_uploads(spark, data_dir, output), output).catch_up()
 
 
+def export_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that the uploaded exports have, including those that merging leaves out."""
+    return header_columns(load(spark, data_dir, "listing_files"))
+
+
 def csv_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The raw listings as they read back after being saved as spreadsheet-friendly CSV."""
     path = f"{output or new_folder(spark, 'export')}/listings_csv"

@@ -12,7 +12,10 @@ from listingflow.models import (
     same_product,
     segments,
 )
+from listingflow.operators.brands import fill_unknown_brands
+from listingflow.operators.catalogue import build_catalogue
 from listingflow.operators.offers import current_offers, offer_features
+from listingflow.schema import CATALOGUE_COLUMNS
 from listingflow.sources.tables import load, save_report, save_table
 from listingflow.workspace import new_folder
 
@@ -66,6 +69,14 @@ def accessory_filter(spark: SparkSession, data_dir: str, output: str | None = No
     return _save(predictions, accessories.quality, output)
 
 
+def laptop_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue without predicted accessories, and with unknown brands taken from titles."""
+    listings = _listings(spark, data_dir)
+    laptops = accessories.without_accessories(listings, load(spark, data_dir, "laptop_labels"))
+    branded = fill_unknown_brands(laptops, load(spark, data_dir, "brand_names"))
+    return build_catalogue(branded).select("row_id", *CATALOGUE_COLUMNS)
+
+
 def market_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each fully specified current offer's market segment; the report describes the segments."""
     output = output or new_folder(spark, "segments")

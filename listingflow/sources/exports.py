@@ -18,7 +18,7 @@ from listingflow.schema import INPUT_COLUMNS
 from listingflow.session import session_like
 from listingflow.sources.csv_tables import BYTE_ORDER_MARK, without_null_tokens
 from listingflow.sources.storage import Location
-from listingflow.sources.tables import BATCH_BYTES, SPLIT_BYTES
+from listingflow.sources.tables import BATCH_BYTES, SPLIT_BYTES, file_stream
 from listingflow.workspace import small_table
 
 FILE = ("file_id", "file_name")
@@ -55,8 +55,7 @@ def stream_exports(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BY
     # By default, looking up the files of a batch takes one task for each file.
     cores = str(spark.sparkContext.defaultParallelism)
     spark = session_like(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
-    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
-    return _named_contents(reader.load(folder, **_WHOLE_FILES))
+    return _named_contents(file_stream(spark, batch_bytes).load(folder, **_WHOLE_FILES))
 
 
 def blank_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,6 +131,21 @@ def split_records(exports: DataFrame, spread: bool = False) -> DataFrame:
     )
 
 
+def header_columns(exports: DataFrame) -> DataFrame:
+    """Each name in any export's header, the ``files`` that have it and whether it ``is_read``.
+
+    A renamed or misspelt column is dropped without an error when files are stacked, but shows here.
+    """
+    first_line = F.regexp_extract("content", rf"\A{BYTE_ORDER_MARK}?+(?:\r?\n)*+{_RECORD}", 1)
+    names = F.array_distinct(_fields(F.nullif(first_line, F.lit(""))))
+    return (
+        exports.select(F.explode(names).alias("column_name"))
+        .groupBy("column_name")
+        .agg(F.count("*").alias("files"))
+        .withColumn("is_read", F.col("column_name").isin(*INPUT_COLUMNS))
+    )
+
+
 def accepted(records: DataFrame) -> DataFrame:
     """The records that fit their header."""
     return records.where(F.col("overlong_record").isNull()).drop("overlong_record")

@@ -6,6 +6,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from listingflow.schema import TABLES
@@ -44,6 +45,14 @@ def load(spark: SparkSession, data_dir: str, table: str, spread: bool = False) -
     return read_table(spark, table_path(data_dir, table), table, spread)
 
 
+def file_stream(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
+    """A reader of arriving files, each of which must be complete when it appears.
+
+    By default Spark would ignore a file that is dated a week before the newest one it has seen.
+    """
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+
+
 def stream_table(
     spark: SparkSession, path: str, table: str, spread: bool = False, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
@@ -51,8 +60,7 @@ def stream_table(
     folder, _, name = path.rpartition("/")
     # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
     watched = f"{folder or '.'}/{{{name}}}" if Location(spark, path).is_file() else path
-    reader = spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", batch_bytes)
-    rows = reader.parquet(watched)
+    rows = file_stream(spark, batch_bytes).schema(TABLES[table]).parquet(watched)
     if spread and _is_read_by_few_tasks(read_table(spark, path, table)):
         return rows.repartition(spark.sparkContext.defaultParallelism)
     return rows

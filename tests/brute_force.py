@@ -128,10 +128,14 @@ def replay_crawl(pages: dict[int, list[dict]], cap: int) -> list[dict]:
             return list(taken.values())
 
 
+def export_lines(export: dict) -> list[list[str]]:
+    lines = io.StringIO(export["content"].removeprefix("\ufeff"), newline="")
+    return [fields for fields in csv.reader(lines) if fields]
+
+
 def export_records(export: dict) -> list[dict]:
     """An export's records, each with its ``header`` and whether it is ``overlong``."""
-    lines = io.StringIO(export["content"].removeprefix("\ufeff"), newline="")
-    header, *body = [fields for fields in csv.reader(lines) if fields] or [[]]
+    header, *body = export_lines(export) or [[]]
     return [
         {
             "file_id": export["file_id"],

@@ -101,6 +101,20 @@ def test_the_majority_of_verdicts_counts(spark, tmp_path):
     assert dict(tuples(scored)) == {1: True, 2: False, 3: None, 4: None}
 
 
+def test_the_laptop_catalogue_has_no_accessories_and_merges_derived_brands(spark, tmp_path):
+    sleeves = [listing(n, name=f"Sleeve {n} for Verlano Go", price="300") for n in range(20)]
+    laptops = [listing(n, name=f"Verlano Go {n}") for n in range(20, 40)]
+    unbranded = [listing(40, brand=" nan", price="29,000"), listing(41, name="Go", brand=None)]
+    data_dir = write_tables(
+        tmp_path,
+        raw_listings=[*sleeves, *laptops, *unbranded, listing(42, name=None)],
+        laptop_labels=[(n, n >= 20) for n in range(10, 30)],
+        brand_names=[("verlano", "Verlano")],
+    )
+    catalogue = learning.laptop_catalogue(spark, data_dir).select("row_id", "brand", "model_name")
+    assert sorted(tuples(catalogue)) == [(40, "Verlano", "Go"), (41, None, "Not Specified")]
+
+
 def test_segments_are_tight_and_distances_true(spark, sample_dir, tmp_path):
     result = learning.market_segments(spark, sample_dir, str(tmp_path))
     placed = {row["row_id"]: row for row in records(result)}

@@ -1,5 +1,6 @@
 """Streams end with the same table however their input arrives and wherever they are stopped."""
 
+import os
 import random
 from collections import defaultdict
 from pathlib import Path
@@ -87,6 +88,15 @@ def test_late_sightings_change_and_withdraw_an_alert(spark, tmp_path):
     assert alerts_after((5, "87")) == []
 
 
+def test_a_file_with_an_old_date_is_not_passed_over(spark, tmp_path):
+    deliver(tmp_path, "raw_listings", [listing(1)])
+    live.stream_site_hours(spark, str(tmp_path), str(tmp_path / "out"))
+    deliver(tmp_path, "raw_listings", [listing(2)])
+    os.utime(tmp_path / "raw_listings.parquet" / "1.parquet", (1, 1))
+    hours = live.stream_site_hours(spark, str(tmp_path), str(tmp_path / "out"))
+    assert tuples(hours.select("listings")) == [(2,)]
+
+
 def test_the_live_catalogue_counts_what_it_drops(spark, tmp_path):
     rows = [listing(1), listing(2, price="9"), listing(3, name=None), listing(4, price="call us")]
     deliver(tmp_path, "raw_listings", rows)
