@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
@@ -14,10 +15,13 @@ import listingflow
 from listingflow import queries
 from listingflow.operators.skew import top_per
 from listingflow.plans import clean, collect, end_to_end, incremental, merge
+from listingflow.schema import CATALOGUE_COLUMNS, CONFIGURATION_PARTS
 from listingflow.session import start_session
 from listingflow.shops import SHOP_NAMES, Shop, shops_named
 from listingflow.sources.storage import Location
 from listingflow.sources.tables import report_path, save_table
+from listingflow.streaming.jobs import STREAM_JOBS
+from listingflow.streaming.live_table import LiveTable
 from listingflow.streaming.uploads import ingest_exports
 
 _REPORT_ROWS_SHOWN = 25
@@ -42,19 +46,30 @@ def run_weekly(spark: SparkSession, listings: str, output: str, today: date | No
     incremental.merge_weekly_loads(spark, listings, output, today or datetime.now(UTC).date())
 
 
-def run_ingest(spark: SparkSession, folder: str, output: str, every: str | None = None) -> None:
-    """Load the CSV exports that have landed in a folder since the last run."""
-    live = ingest_exports(spark, folder, output)
+def _run_live(live: LiveTable, every: str | None) -> None:
     if every:
         live.follow(every).awaitTermination()
     else:
         live.catch_up()
 
 
+def run_ingest(spark: SparkSession, folder: str, output: str, every: str | None = None) -> None:
+    """Load the CSV exports that have landed in a folder since the last run."""
+    _run_live(ingest_exports(spark, folder, output), every)
+
+
+def run_stream(
+    spark: SparkSession, table: str, data_dir: str, output: str, every: str | None = None
+) -> None:
+    """Bring a live table up to date with what has arrived in a data folder since the last run."""
+    _run_live(STREAM_JOBS[table].open(spark, data_dir, output), every)
+
+
 JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "collect": collect.collect_all,
     "collect-shop": collect.collect_shop,
     "refetch": collect.plan_refetch,
+    "relearn": collect.relearn_layouts,
     "merge": merge.merge_exports,
     "clean": clean.clean_table,
     "clean-exports": clean.clean_exports,
@@ -66,6 +81,7 @@ JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "daily": incremental.build_daily_catalogues,
     "refresh-days": incremental.refresh_late_days,
     "ingest": run_ingest,
+    "stream": run_stream,
     "query": run_query,
 }
 
@@ -98,6 +114,14 @@ _ARGUMENTS = {
     "cards": {"help": "table of crawled cards"},
     "seen_keys": {"help": "table that the register starts from"},
     "brand_names": {"help": "table of brand spellings"},
+    "selectors": {"help": "table of learned selectors, from the relearn command"},
+    "parts": {
+        "nargs": "+",
+        "choices": CATALOGUE_COLUMNS,
+        "metavar": "COLUMN",
+        "help": f"what makes two offers the same laptop (default: {' '.join(CONFIGURATION_PARTS)})",
+    },
+    "table": {"choices": STREAM_JOBS, "help": "the live table to keep"},
     "listings": {"help": "table of raw listings"},
     "folder": {"help": "folder of CSV exports"},
     "output": {"help": "folder that receives the job's tables and report"},
@@ -156,6 +180,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in queries.by_name().items():
             print(f"{name:26}{_summary(query)}")
         return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(listingflow.__name__).setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or start_session()
     JOBS[command](spark, **arguments)
     output = arguments["output"]

@@ -10,6 +10,7 @@ from collections import defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
+from typing import NamedTuple
 from urllib.parse import urljoin
 
 from listingflow.shops import Field, Shop
@@ -37,6 +38,14 @@ _CONDITION = re.compile(r'^([\w-]+)|\.([\w-]+)|\[([\w-]+)(\*?=)"([^"]*)"\]')
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
+class Selector(NamedTuple):
+    """One of a field's selectors: its ``rank`` among them, and its steps but the last."""
+
+    field: str
+    rank: int
+    within: list[str]
+
+
 @dataclass(slots=True)
 class Tag:
     """A start or end tag, with the selector steps that it satisfies."""
@@ -123,12 +132,14 @@ class CardReader:
 
     def __init__(self, shop: Shop):
         *self._card_within, self._card_step = _SELECTOR_STEP.findall(shop.card)
-        self._fields_at: dict[str, list[tuple[str, Field, list[str]]]] = defaultdict(list)
+        self._fields = shop.fields
+        self._selectors_ending_in: dict[str, list[Selector]] = defaultdict(list)
         steps = [*self._card_within, self._card_step]
         for name, field in shop.fields.items():
-            *within, last = _SELECTOR_STEP.findall(field.selector) or [""]
-            self._fields_at[last].append((name, field, within))
-            steps += [*within, last]
+            for rank, selector in enumerate((field.selector, *field.fallbacks)):
+                *within, last = _SELECTOR_STEP.findall(selector) or [""]
+                self._selectors_ending_in[last].append(Selector(name, rank, within))
+                steps += [*within, last]
         self._steps = {step: _conditions(step) for step in steps if step}
         # A layout repeats the same few tags on every card, so most are looked at only once.
         self._tag = lru_cache(maxsize=4096)(self._read_tag)
@@ -179,13 +190,14 @@ class CardReader:
 
     def cards(self, html: str | None, page_url: str) -> list[dict[str, str | None]]:
         """The fields of every card of a page. Fields that a card lacks are left out."""
-        found = []
-        for card, inside in self.card_elements(html):
-            values = {name: card.value(field, page_url) for name, field, _ in self._fields_at[""]}
-            for element in inside:
-                for step in element.tag.steps:
-                    for name, field, within in self._fields_at[step]:
-                        if name not in values and (not within or element.lies_within(within)):
-                            values[name] = element.value(field, page_url)
-            found.append(values)
-        return found
+        return [self._values(*card, page_url) for card in self.card_elements(html)]
+
+    def _values(self, card: Element, inside: list[Element], page_url: str) -> dict[str, str | None]:
+        chosen = {name: (rank, card) for name, rank, _ in self._selectors_ending_in[""]}
+        for element in inside:
+            for step in element.tag.steps:
+                for name, rank, within in self._selectors_ending_in[step]:
+                    is_better = name not in chosen or rank < chosen[name][0]
+                    if is_better and (not within or element.lies_within(within)):
+                        chosen[name] = rank, element
+        return {name: e.value(self._fields[name], page_url) for name, (_, e) in chosen.items()}

@@ -52,7 +52,7 @@ def required_word(pattern: str) -> str:
 
 
 def _may_match(folded: str, pattern: str) -> Column:
-    """Looks in case-folded text for a word that the pattern needs.
+    """Looks in an ``ascii_lower`` copy of a text for a word that the pattern needs.
 
     That is far cheaper than running the pattern, and rules out most of a list.
     """
@@ -63,7 +63,7 @@ def _may_match(folded: str, pattern: str) -> Column:
 def first_label(column: str, folded: str, labelled: tuple[tuple[str, str | int], ...]) -> Column:
     """The label of the first pattern that occurs in a column; null if none does.
 
-    ``folded`` names the column's case-folded copy.
+    ``folded`` names the column's ``ascii_lower`` copy.
     """
     text = F.col(column)
     attempts = (
@@ -74,22 +74,25 @@ def first_label(column: str, folded: str, labelled: tuple[tuple[str, str | int],
 
 
 @cache
-def mention(spec: str, column: str, folded: str) -> Column:
-    """What the wide rules find for a spec in a title, whose case-folded copy is ``folded``."""
+def size_mention(spec: str, column: str) -> Column:
+    """What the wide pattern for the screen size, RAM or storage finds in a title."""
     title = F.col(column)
     if spec == "screen_size":
         return find(title, rules.WIDE_SCREEN, 1)
     if spec == "ram":
         return find(find(title, rules.WIDE_RAM), r"\d+")
-    if spec == "storage":
-        return find(title, rules.WIDE_STORAGE)
-    patterns = rules.MENTIONS[spec]
-    return F.coalesce(*(F.when(_may_match(folded, p), find(title, p)) for p in patterns))
+    return find(title, rules.WIDE_STORAGE)
+
+
+@cache
+def first_match(column: str, folded: str, patterns: tuple[str, ...]) -> Column:
+    """Like :func:`first_label`, but gives the text that the pattern matches."""
+    return F.coalesce(*(F.when(_may_match(folded, p), find(F.col(column), p)) for p in patterns))
 
 
 @cache
 def mentioned_value(spec: str, column: str) -> Column:
-    """A :func:`mention` written as the catalogue writes it; null if it is implausible."""
+    """The mention of a spec written as the catalogue writes it; null if it is implausible."""
     found, number = F.col(column), ascii_digits(column).try_cast("double")
     if spec == "screen_size":
         return within(number, rules.SCREEN_INCHES)

@@ -1,6 +1,6 @@
 """Text expressions that treat case, digits and white space as Unicode defines them."""
 
-from functools import cache
+from functools import cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c < " ")
 
 _WORD_CHARACTERS = r"\p{L}\p{N}_"
+_NOT_ASCII = r"[^\x00-\x7F]+"
 _CASED_LETTERS = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 
 # Small letters that share their capital with another small letter, such as the final sigma.
@@ -18,6 +19,9 @@ _LETTER_VARIANTS = {
     if letter.islower() and len(letter.upper()) == 1 and letter.upper().lower() != letter
 }
 
+# The only letters outside ASCII that equal an ASCII letter when case is ignored.
+_ASCII_TWINS = {"İ": "i", "ı": "i", "ſ": "s", "\N{KELVIN SIGN}": "k"}
+
 
 def unicode_pattern(pattern: str) -> str:
     r"""Make a regular expression cover all of Unicode, and its dot match line breaks too.
@@ -77,6 +81,17 @@ def fold_case(column: str) -> Column:
     return F.when(is_ascii(text), F.lower(text)).otherwise(F.translate(lowered, variants, plain))
 
 
+@cache
+def ascii_lower(column: str) -> Column:
+    """Just the ASCII of a text in lower case, for finding ASCII words in it whatever their case.
+
+    For a title with Arabic words this takes a fraction of the time that :func:`fold_case` does.
+    """
+    text = F.col(column)
+    plain = reduce(lambda t, twins: F.replace(t, *map(F.lit, twins)), _ASCII_TWINS.items(), text)
+    return F.lower(F.when(is_ascii(text), text).otherwise(F.regexp_replace(plain, _NOT_ASCII, "")))
+
+
 def title_case(text: Column) -> Column:
     """Start each run of cased letters with a capital: ``e-tek4vo`` gives ``E-Tek4Vo``."""
     runs = F.regexp_extract_all(text, F.lit(f"[{_CASED_LETTERS}]+|[^{_CASED_LETTERS}]+"), 0)

@@ -1,6 +1,9 @@
 """Market segments: groups of laptops alike in price, memory, storage and screen size."""
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +27,7 @@ def find_segments(features: DataFrame, count: int = 8, starts: int = 3) -> DataF
     points, differ = _standardised(offers)
     points = points.withColumn("features", array_to_vector(F.array(*_AXES)))
     if differ:
-        learner = KMeans(k=count, weightCol="offers", maxIter=100, tol=0.02)
-        seeds = [{learner.seed: seed} for seed in range(starts)]
-        attempts = learner.fit(checkpoint(_pooled(points)), seeds)
-        model = min(attempts, key=lambda attempt: attempt.summary.trainingCost)
+        model = _tightest_fit(checkpoint(_pooled(points)), count, starts)
         points = model.transform(points).withColumn("segment", F.col("prediction") + 1)
     else:
         points = points.withColumn("segment", F.lit(1))
@@ -37,6 +37,17 @@ def find_segments(features: DataFrame, count: int = 8, starts: int = 3) -> DataF
     return placed.select("row_id", "segment", F.sqrt(sum(squares)).alias("distance"), *MEASURES)
 
 
+def _tightest_fit(cells: DataFrame, count: int, starts: int) -> KMeansModel:
+    """Each start is a long chain of short jobs, so the starts run side by side."""
+
+    @inheritable_thread_target(cells.sparkSession)
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=count, seed=seed, weightCol="offers", maxIter=100, tol=0.02).fit(cells)
+
+    with ThreadPoolExecutor(starts) as threads:
+        return min(threads.map(fit, range(starts)), key=lambda model: model.summary.trainingCost)
+
+
 def _standardised(offers: DataFrame) -> tuple[DataFrame, bool]:
     """The offers with each measure on an axis of mean 0 and variance 1, and whether any differ."""
     values = [F.col(name) if name == "screen_size" else F.log(name) for name in MEASURES]

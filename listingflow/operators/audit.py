@@ -1,4 +1,7 @@
-"""The figures that a cleaning run reports: on its input, on each stage and on the catalogue."""
+"""The figures that a cleaning run reports: on its input, on each stage and on the catalogue.
+
+Cleaned rows and catalogues may be given row by row, or collapsed with their number of ``copies``.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -12,6 +15,7 @@ from listingflow.functions.text import short_title
 from listingflow.operators.cleaning import parse_price
 from listingflow.operators.evaluation import keep_computed
 from listingflow.operators.ordering import distribution, number_rows
+from listingflow.operators.repeats import copies_of
 from listingflow.operators.skew import top_per
 from listingflow.schema import NOT_SPECIFIED, SPECS
 from listingflow.shops import SHOPS, Shop
@@ -21,14 +25,18 @@ FAMILIES_SHOWN = {"processor": 12, "gpu": 10}
 FILL_RATE_COLUMNS = ("price", *SPECS, "rating", "reviews_count")
 
 
+def _total(weight: Column, condition: Column | None = None) -> Column:
+    """The summed weight of the rows that meet the condition; 0 if there are none."""
+    return F.zeroifnull(F.sum(weight if condition is None else F.when(condition, weight)))
+
+
 def _count_each(
-    rows: DataFrame, conditions: Mapping[str, Column], label: str, count: str
+    rows: DataFrame, conditions: Mapping[str, Column], label: str, count: str, weight: Column
 ) -> DataFrame:
     """One row for each condition, with the rows that meet it and ``total_rows``, from one pass."""
-    counts = F.map_from_arrays(
-        F.lit(list(conditions)), F.array(*map(F.count_if, conditions.values()))
-    )
-    totals = rows.agg(counts.alias("counts"), F.count("*").alias("total_rows"))
+    met = F.array(*(_total(weight, condition) for condition in conditions.values()))
+    counts = F.map_from_arrays(F.lit(list(conditions)), met)
+    totals = rows.agg(counts.alias("counts"), _total(weight).alias("total_rows"))
     return totals.select(F.explode("counts").alias(label, count), "total_rows")
 
 
@@ -49,7 +57,7 @@ def table_shape(rows: DataFrame) -> DataFrame:
 def null_profile(rows: DataFrame) -> DataFrame:
     """The number and share of nulls in each column that has any, beside the table's shape."""
     nulls = {name: F.isnull(name) for name in rows.columns}
-    counted = _count_each(rows, nulls, "column_name", "null_rows")
+    counted = _count_each(rows, nulls, "column_name", "null_rows", F.lit(1))
     return counted.where(F.col("null_rows") > 0).select(
         "column_name",
         "null_rows",
@@ -69,12 +77,12 @@ def listings_per_shop(listings: DataFrame, shops: Sequence[Shop] = SHOPS) -> Dat
 
 def source_counts(listings: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Each shop's rows before and after cleaning, ranked by what is left."""
-    before = listings.select("source", F.lit(False).alias("clean"))
+    before = listings.select("source", F.lit(1).alias("raw"), F.lit(0).alias("clean"))
     shops = (
-        before.union(catalogue.select("source", F.lit(True)))
+        before.union(catalogue.select("source", F.lit(0), copies_of(catalogue)))
         .where(F.col("source").isNotNull())
         .groupBy("source")
-        .agg(F.count_if(~F.col("clean")).alias("raw_rows"), F.count_if("clean").alias("clean_rows"))
+        .agg(F.sum("raw").alias("raw_rows"), F.sum("clean").alias("clean_rows"))
     )
     ranked = number_rows(shops.orderBy(F.desc("clean_rows"), "source"), "place")
     return ranked.select(*shops.columns, F.col("place").cast("int"))
@@ -82,13 +90,14 @@ def source_counts(listings: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def stage_row_counts(listings: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The rows that enter and leave each stage that drops any, and the run as a whole."""
-    status = F.col("status")
-    statuses = parse_price(listings).select(status).union(catalogue.select(F.lit("published")))
+    status, rows = F.col("status"), F.col("rows")
+    published = catalogue.select(F.lit("published"), copies_of(catalogue))
+    statuses = parse_price(listings).select(status, F.lit(1).alias("rows")).union(published)
     totals = statuses.agg(
-        F.count_if(status != "published").alias("raw"),
-        F.count_if(status.isin("unparsed", "kept")).alias("complete"),
-        F.count_if(status == "kept").alias("priced"),
-        F.count_if(status == "published").alias("published"),
+        _total(rows, status != "published").alias("raw"),
+        _total(rows, status.isin("unparsed", "kept")).alias("complete"),
+        _total(rows, status == "kept").alias("priced"),
+        _total(rows, status == "published").alias("published"),
     )
     stages = {
         "missing": ("raw", "complete"),
@@ -112,14 +121,15 @@ def repair_counts(cleaned: DataFrame) -> DataFrame:
         "clears": F.col("action").isin("clear_ram", "clear_storage"),
         **{f"recovered_{spec}": F.col(f"recovered_{spec}") for spec in SPECS},
     }
-    return _count_each(cleaned, events, "metric", "listings").drop("total_rows")
+    return _count_each(cleaned, events, "metric", "listings", copies_of(cleaned)).drop("total_rows")
 
 
 def family_counts(cleaned: DataFrame) -> DataFrame:
     """How many rows of ``clean_values`` belong to each processor and graphics family."""
     families = F.map_from_arrays(F.lit(list(FAMILIES)), F.array(*FAMILIES))
-    named = cleaned.select(F.explode(families).alias("spec", "family")).dropna()
-    return named.groupBy("spec", "family").agg(F.count("*").alias("listings"))
+    copies = copies_of(cleaned).alias("copies")
+    named = cleaned.select(F.explode(families).alias("spec", "family"), copies).dropna()
+    return named.groupBy("spec", "family").agg(F.sum("copies").alias("listings"))
 
 
 def top_families(cleaned: DataFrame, shown: Mapping[str, int] = FAMILIES_SHOWN) -> DataFrame:
@@ -141,19 +151,19 @@ def fill_rates(catalogue: DataFrame) -> DataFrame:
         name: F.col(name) != NOT_SPECIFIED if types[name] == "string" else F.isnotnull(name)
         for name in FILL_RATE_COLUMNS
     }
-    counted = _count_each(catalogue, filled, "column_name", "filled_rows")
+    counted = _count_each(catalogue, filled, "column_name", "filled_rows", copies_of(catalogue))
     return counted.withColumn("filled_pct", percentage(F.col("filled_rows"), F.col("total_rows")))
 
 
 def price_snapshot(catalogue: DataFrame) -> DataFrame:
-    """The catalogue's size, price range and exact median price, as one row."""
+    """The size, price range and exact median price of a catalogue that is given row by row."""
     prices = distribution(catalogue, [], "price").select("count", "min", "median", "max")
     return prices.toDF("listings", "min_price", "median_price", "max_price")
 
 
 def top_brands(catalogue: DataFrame, count: int = 6) -> DataFrame:
     """The known brands with the most catalogue rows."""
-    brands = catalogue.groupBy("brand").agg(F.count("*").alias("listings"))
+    brands = catalogue.groupBy("brand").agg(F.sum(copies_of(catalogue)).alias("listings"))
     known = keep_computed(brands, match_key("brand").isNotNull(), ["brand"])
     return _leaders(known, [-F.col("listings"), "brand"], count)
 

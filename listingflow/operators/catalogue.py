@@ -11,9 +11,15 @@ from pyspark.sql import functions as F
 from listingflow.functions.keys import all_known, match_key
 from listingflow.functions.numbers import rounded_price
 from listingflow.functions.text import strip, title_case
-from listingflow.operators.cleaning import clean_values, parse_price, prepare_listings
+from listingflow.operators.cleaning import (
+    clean_values,
+    parse_price,
+    prepare_listings,
+    with_placeholders,
+)
 from listingflow.operators.evaluation import keep_computed
 from listingflow.operators.ordering import distribution, number_rows
+from listingflow.operators.repeats import cleaned_descriptions
 from listingflow.operators.skew import first_per, lookup
 from listingflow.schema import CONFIGURATION, CONFIGURATION_PARTS
 from listingflow.workspace import checkpoint
@@ -84,6 +90,13 @@ def build_catalogue(
     return publish(kept).drop(*CONFIGURATION)
 
 
+def catalogue_census(listings: DataFrame) -> DataFrame:
+    """The catalogue for counting: a shop's rows with one description are one, with ``copies``."""
+    kept = cheapest_offers(cleaned_descriptions(listings, "brand", "source"))
+    copies = F.when(all_known(), 1).otherwise(F.col("copies"))
+    return publish(with_placeholders(kept)).withColumn("copies", copies)
+
+
 def in_published_order(kept: DataFrame) -> DataFrame:
     """Give :func:`cheapest_offers` a ``line_no``: comparable ones by price, the rest by input."""
     comparable = F.col("comparable")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from listingflow.functions import numbers, specs
 from listingflow.functions.spec_rules import FAMILIES, MENTIONS, SCREEN_INCHES
-from listingflow.functions.text import fold_case, strip
-from listingflow.operators.evaluation import computed_once, with_rule_columns
+from listingflow.functions.text import ascii_lower, strip
+from listingflow.operators.evaluation import SEARCHES_PER_METHOD, computed_once, with_rule_columns
 from listingflow.schema import (
     CATALOGUE_COLUMNS,
     INPUT_COLUMNS,
@@ -107,19 +107,28 @@ def search_titles(
     Given a test such as ``F.isnull``, a spec is looked for ``only_if`` its own column passes that.
     """
 
-    def mention(spec: str) -> Column:
-        found = specs.mention(spec, "name", "_folded")
-        return F.when(only_if(spec), found) if only_if else found
+    def if_wanted(spec: str, value: Column) -> Column:
+        return F.when(only_if(spec), value) if only_if else value
 
-    sizes = {f"title_{spec}": mention(spec) for spec in wanted if spec not in MENTIONS}
+    sizes = [spec for spec in wanted if spec not in MENTIONS]
     chips = [spec for spec in wanted if spec in MENTIONS]
-    searched = with_rule_columns(listings, {**sizes, "_folded": fold_case("name")})
+    found = {f"title_{spec}": if_wanted(spec, specs.size_mention(spec, "name")) for spec in sizes}
+    searched = with_rule_columns(listings, found)
     for spec in chips:
-        searched = with_rule_columns(searched, {f"title_{spec}": mention(spec)})
+        folded = searched.withColumn("_folded", if_wanted(spec, ascii_lower("name")))
+        searched = _with_first_match(folded, MENTIONS[spec], f"title_{spec}")
     values = {f"title_{spec}": specs.mentioned_value(spec, f"title_{spec}") for spec in wanted}
     return with_rule_columns(searched.drop("_folded"), values)
 
 
+def _with_first_match(folded: DataFrame, patterns: tuple[str, ...], column: str) -> DataFrame:
+    """Try the patterns on ``name`` a few at a time, so that the list may grow to any length."""
+    for start in range(0, len(patterns), SEARCHES_PER_METHOD):
+        found = specs.first_match("name", "_folded", patterns[start : start + SEARCHES_PER_METHOD])
+        folded = with_rule_columns(folded, {column: F.coalesce(column, found) if start else found})
+    return folded
+
+
 def with_rule_number(listings: DataFrame, spec: str) -> DataFrame:
     """Add ``rule_no``: which of the rules for processors or graphics fires on ``name``, from 1."""
     numbered = tuple((pattern, number) for number, pattern in enumerate(MENTIONS[spec], start=1))
@@ -132,7 +141,7 @@ def with_family_label(listings: DataFrame, spec: str, column: str, label: str) -
 
 
 def _with_label(listings: DataFrame, column: str, rules: tuple, label: str) -> DataFrame:
-    folded = listings.withColumn("_folded", fold_case(column))
+    folded = listings.withColumn("_folded", ascii_lower(column))
     labels = {label: specs.first_label(column, "_folded", rules)}
     return with_rule_columns(folded, labels).drop("_folded")
 
@@ -152,7 +161,7 @@ def assign_families(listings: DataFrame) -> DataFrame:
     Text that belongs to no known family stands for itself, trimmed.
     """
     details = {f"{spec}_detail": F.col(spec) for spec in FAMILIES}
-    assigned = listings.withColumns(details | {spec: fold_case(spec) for spec in FAMILIES})
+    assigned = listings.withColumns(details | {spec: ascii_lower(spec) for spec in FAMILIES})
     for spec, rules in FAMILIES.items():
         detail = f"{spec}_detail"
         family = F.coalesce(specs.first_label(detail, spec, rules), strip(F.col(detail)))
@@ -166,11 +175,16 @@ def clean_values(listings: DataFrame) -> DataFrame:
     return assign_families(backfill_specs(checked))
 
 
+def with_placeholders(cleaned: DataFrame) -> DataFrame:
+    """Show the placeholder where the model or a text spec is null."""
+    return cleaned.fillna(NOT_SPECIFIED, [c for c in PLACEHOLDER_COLUMNS if c in cleaned.columns])
+
+
 def to_offers(cleaned: DataFrame) -> DataFrame:
     """Cleaned rows in the catalogue's columns, with placeholders, after any other columns."""
     notes = {"action", *(f"recovered_{spec}" for spec in SPECS)}
     own = [name for name in cleaned.columns if name not in notes.union(CATALOGUE_COLUMNS)]
-    return cleaned.selectExpr(*own, *CATALOGUE_COLUMNS).fillna(NOT_SPECIFIED, PLACEHOLDER_COLUMNS)
+    return with_placeholders(cleaned.selectExpr(*own, *CATALOGUE_COLUMNS))
 
 
 def prepare_listings(listings: DataFrame) -> DataFrame:

@@ -11,6 +11,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# So many searches that return their match compile to about 4 KB.
+SEARCHES_PER_METHOD = 8
+
 
 def computed_once(value: Column) -> Column:
     """For ``withColumn``: the value, in a form that filters on the column do not compute again."""

@@ -15,6 +15,7 @@ from listingflow.operators import cleaning
 from listingflow.operators.cards import assemble_listings
 from listingflow.operators.catalogue import comparable_offers
 from listingflow.operators.evaluation import keep_computed
+from listingflow.operators.repeats import cleaned_descriptions
 from listingflow.schema import CONFIGURATION, NOT_SPECIFIED, POSITION
 from listingflow.shops import SHOP_NAMES
 from listingflow.workspace import checkpoint, small_table
@@ -84,17 +85,15 @@ def selector_health(cards: DataFrame, days: int = 7, alert_below: float = 0.5) -
     return rates.withColumn("alert", fallen.eqNullSafe(True))
 
 
-def unmapped_specs(cleaned: DataFrame) -> DataFrame:
-    """The processor and graphics spellings in ``clean_values`` that no family rule catches.
-
-    Rows are counted by their text first, so the rules run once for each distinct text.
-    """
+def unmapped_specs(listings: DataFrame) -> DataFrame:
+    """The processor and graphics spellings of usable listings that no family rule catches."""
     texts = F.array(*(f"{spec}_detail" for spec in FAMILIES))
     by_spec = F.explode(F.map_from_arrays(F.lit(list(FAMILIES)), texts))
     distinct = (
-        cleaned.select("row_id", "source", by_spec.alias("spec", "text"))
+        cleaned_descriptions(listings, "source")
+        .select("first_row_id", "copies", "source", by_spec.alias("spec", "text"))
         .groupBy("spec", "text", "source")
-        .agg(F.count("*").alias("listings"), F.min("row_id").alias("row_id"))
+        .agg(F.sum("copies").alias("listings"), F.min("first_row_id").alias("row_id"))
         .withColumn("spelling", match_key("text"))
     )
     for spec in FAMILIES:
@@ -161,7 +160,7 @@ def spec_conflicts(listings: DataFrame) -> DataFrame:
     return keep_computed(flagged, F.greatest(*flags), list(flags))
 
 
-def dedup_collisions(offers: DataFrame) -> DataFrame:
+def dedup_collisions(listings: DataFrame) -> DataFrame:
     """The configurations whose offers differ in model, graphics or screen, yet are merged."""
     traits = {
         "models": match_key("model_name"),
@@ -170,13 +169,13 @@ def dedup_collisions(offers: DataFrame) -> DataFrame:
         "sources": F.col("source"),
     }
     variants = (
-        comparable_offers(offers)
+        comparable_offers(cleaned_descriptions(listings, "brand", "model_name", "source"))
         .withColumns(traits)
         .groupBy(*CONFIGURATION, *traits)
         .agg(
-            F.count("*").alias("offers"),
+            F.sum("copies").alias("offers"),
             F.min(F.struct("price", "row_id")).alias("cheapest"),
-            F.max("price").alias("max_price"),
+            F.max("max_price").alias("max_price"),
         )
     )
     configurations = variants.groupBy(*CONFIGURATION).agg(

@@ -13,7 +13,7 @@ from listingflow.functions.keys import shop_rank
 from listingflow.operators import audit, catalogue, cleaning
 from listingflow.operators.brands import add_absent_brands, fill_absent_brands
 from listingflow.plans.merge import scan_exports
-from listingflow.schema import CATALOGUE_COLUMNS, INPUT_COLUMNS
+from listingflow.schema import CATALOGUE_COLUMNS, CONFIGURATION_PARTS, INPUT_COLUMNS
 from listingflow.sources.csv_tables import is_csv, read_numbered_csv, write_csv
 from listingflow.sources.exports import RECORD
 from listingflow.sources.tables import read_table, save_report, save_table, spread_if_small
@@ -40,12 +40,13 @@ def clean_and_save(
     listings: DataFrame,
     output: str,
     input_order: Sequence[str] = ("row_id",),
+    parts: Sequence[str] = CONFIGURATION_PARTS,
     **more_sections: DataFrame,
 ) -> DataFrame:
     """Clean listings, save the catalogue and report on the input, each stage and the result."""
     usable = cleaning.usable_listings(_cleaning_input(listings, input_order))
     cleaned = save_table(cleaning.clean_values(usable), f"{output}/cleaned")
-    kept = catalogue.cheapest_offers(cleaning.to_offers(cleaned), input_order)
+    kept = catalogue.cheapest_offers(cleaning.to_offers(cleaned), input_order, parts=parts)
     published = catalogue.publish(kept).select(*input_order, *CATALOGUE_COLUMNS)
     stored = save_table(published, f"{output}/catalogue")
     write_csv(stored.select(*CATALOGUE_COLUMNS), f"{output}/catalogue_csv")
@@ -73,16 +74,21 @@ def clean_in_shop_order(
 
 
 def clean_table(
-    spark: SparkSession, listings: str, output: str, brand_names: str | None = None
+    spark: SparkSession,
+    listings: str,
+    output: str,
+    brand_names: str | None = None,
+    parts: Sequence[str] = CONFIGURATION_PARTS,
 ) -> DataFrame:
     """Clean one raw table, in Parquet or CSV.
 
     Given a table of ``brand_names``, an absent brand or model column is derived from the titles.
+    Offers that agree in all ``parts`` count as the same laptop.
     """
     raw = read_listings(spark, listings)
     if brand_names:
         raw = add_absent_brands(raw, read_table(spark, brand_names, "brand_names"))
-    return clean_and_save(raw, output)
+    return clean_and_save(raw, output, parts=parts)
 
 
 def clean_exports(spark: SparkSession, folder: str, brand_names: str, output: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Collection and cleaning as one job, which resumes from its raw table after a stop."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,22 +16,32 @@ from listingflow.sources.storage import Location
 from listingflow.sources.stored_table import StoredTable
 from listingflow.sources.tables import read_table, spread_if_small
 
+log = logging.getLogger(__name__)
+
 _RAW_SCHEMA = f"crawl_id bigint, page_no int, card_pos int, {text_columns(RAW_COLUMNS)}"
 
 
 def pages_to_catalogue(
-    spark: SparkSession, pages: str, crawl_settings: str, brand_names: str, output: str
+    spark: SparkSession,
+    pages: str,
+    crawl_settings: str,
+    brand_names: str,
+    output: str,
+    selectors: str | None = None,
 ) -> DataFrame:
     """Collect the stored pages into ``raw``, then clean that into the catalogue.
 
     Collection is skipped if an earlier run finished it and the inputs have not changed since.
     """
     raw = StoredTable(spark, f"{output}/raw", _RAW_SCHEMA)
-    inputs = [Location(spark, path).fingerprint() for path in (pages, crawl_settings)]
+    paths = filter(None, (pages, crawl_settings, selectors))
+    inputs = [Location(spark, path).fingerprint() for path in paths]
     run = max(raw.batches(), default=0)
-    if run not in raw or raw.note(run)["inputs"] != inputs:
+    if run in raw and raw.note(run)["inputs"] == inputs:
+        log.info("Resuming from the complete raw table in %s", raw.path)
+    else:
         run += 1
-        parsed = read_parsed_pages(spark, pages)
+        parsed = read_parsed_pages(spark, pages, selectors=selectors)
         cards = collected_cards(parsed, read_table(spark, crawl_settings, "crawls"))
         note = {"inputs": inputs, "counts": _page_counts(parsed)}
         raw.replace(run, assemble_listings(cards), lambda _: note)

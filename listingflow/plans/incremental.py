@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from listingflow.functions.keys import all_known
@@ -95,11 +95,13 @@ def merge_load(table: StoredTable, week: date, winners: DataFrame) -> None:
         .unionByName(winners.where(~all_known()), allowMissingColumns=True)
         .withColumn("revisions", F.zeroifnull(revisions) + 1)
     )
-    counts = (
+    counts = Observation()
+    counted = changes.observe(
+        counts,
         F.count_if(revisions == 1).alias("inserted"),
         F.count_if(revisions > 1).alias("replaced"),
     )
-    table.add(int(f"{week:%Y%m%d}"), changes, lambda stored: stored.agg(*counts).first().asDict())
+    table.add(int(f"{week:%Y%m%d}"), counted, lambda _: counts.get)
 
 
 def build_daily_catalogues(

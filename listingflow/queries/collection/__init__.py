@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from listingflow.functions import specs
-from listingflow.operators import brands, cards, crawls, selectors
+from listingflow.operators import brands, cards, crawls
 from listingflow.plans import collect
 from listingflow.schema import POSITION
 from listingflow.shops import AMAZON, JUMIA, NOON, Shop
@@ -135,6 +135,7 @@ def crawl_resume(spark: SparkSession, data_dir: str, output: str | None = None)
     return collect.plan_refetch(spark, *_page_inputs(data_dir), sites, output)
 
 
-def relearn_selectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def relearn_selectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Card fields lost to a change of layout, read with selectors learned from known values."""
-    return selectors.relearn_selectors(load(spark, data_dir, "listing_pages", spread=True))
+    output = output or new_folder(spark, "relearn")
+    return collect.relearn_layouts(spark, table_path(data_dir, "listing_pages"), output)

@@ -2,54 +2,46 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listingflow.sources.tables import load, stream_table, table_path
-from listingflow.streaming import crawls, prices
+from listingflow.streaming.jobs import STREAM_JOBS
 from listingflow.workspace import new_folder
 
 
-def _arrivals(spark: SparkSession, data_dir: str, table: str, spread: bool = False) -> DataFrame:
-    return stream_table(spark, table_path(data_dir, table), table, spread)
+def _caught_up(spark: SparkSession, job: str, data_dir: str, output: str | None) -> DataFrame:
+    return STREAM_JOBS[job].open(spark, data_dir, output or new_folder(spark, job)).catch_up()
 
 
 def stream_listings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The raw listings appended as stored pages arrive."""
-    pages = _arrivals(spark, data_dir, "listing_pages", spread=True)
-    return crawls.listings_feed(pages, output or new_folder(spark, "listings")).catch_up()
+    return _caught_up(spark, "listings", data_dir, output)
 
 
 def stream_first_seen(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each product's first card per crawl, kept right as cards arrive out of order."""
-    cards = _arrivals(spark, data_dir, "cards")
-    return crawls.first_cards(cards, output or new_folder(spark, "first-cards")).catch_up()
+    return _caught_up(spark, "first-cards", data_dir, output)
 
 
 def stream_unseen_keys(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The products announced as new to their shop."""
-    inputs = _arrivals(spark, data_dir, "cards"), load(spark, data_dir, "seen_keys")
-    return crawls.new_products(*inputs, output or new_folder(spark, "new-products")).catch_up()
+    return _caught_up(spark, "new-products", data_dir, output)
 
 
 def stream_crawl_cutoff(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How far each crawl is complete and how many listings it has yielded."""
-    inputs = _arrivals(spark, data_dir, "cards"), load(spark, data_dir, "crawls")
-    return crawls.crawl_status(*inputs, output or new_folder(spark, "crawl-status")).catch_up()
+    return _caught_up(spark, "crawl-status", data_dir, output)
 
 
 def stream_cheapest_offer(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The live catalogue, with the number of offers behind each row."""
-    listings = _arrivals(spark, data_dir, "raw_listings", spread=True)
-    return prices.live_catalogue(listings, output or new_folder(spark, "catalogue")).catch_up()
+    return _caught_up(spark, "catalogue", data_dir, output)
 
 
 def stream_site_hours(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each shop's rows, rejects, late arrivals and price range per hour."""
-    listings = _arrivals(spark, data_dir, "raw_listings")
-    return prices.hourly_figures(listings, output or new_folder(spark, "hours")).catch_up()
+    return _caught_up(spark, "hours", data_dir, output)
 
 
 def stream_price_drops(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The alerts for prices that fell by a tenth or more, corrected for late rows."""
-    listings = _arrivals(spark, data_dir, "raw_listings")
-    return prices.price_alerts(listings, output or new_folder(spark, "alerts")).catch_up()
+    return _caught_up(spark, "alerts", data_dir, output)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listingflow.operators import brands, offers, quality
 from listingflow.operators.catalogue import build_catalogue
-from listingflow.operators.cleaning import clean_values, prepare_listings, usable_listings
 from listingflow.sources.tables import load, save_report, save_table
 from listingflow.workspace import new_folder
 
@@ -29,7 +28,7 @@ def selector_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmapped_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processor and graphics spellings that no family rule catches."""
-    return quality.unmapped_specs(clean_values(usable_listings(_listings(spark, data_dir))))
+    return quality.unmapped_specs(load(spark, data_dir, "raw_listings"))
 
 
 def spec_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +54,7 @@ def unlisted_brands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The configurations that merge laptops of different model, graphics or screen."""
-    return quality.dedup_collisions(prepare_listings(_listings(spark, data_dir)))
+    return quality.dedup_collisions(load(spark, data_dir, "raw_listings"))
 
 
 def frequent_unparsed_terms(spark: SparkSession, data_dir: str) -> DataFrame:

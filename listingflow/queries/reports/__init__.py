@@ -3,63 +3,60 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from listingflow.operators import audit
-from listingflow.operators.catalogue import build_catalogue
-from listingflow.operators.cleaning import clean_values, usable_listings
+from listingflow.operators.catalogue import build_catalogue, catalogue_census
+from listingflow.operators.repeats import cleaned_descriptions
 from listingflow.sources.tables import load
 
 
-def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_values(usable_listings(load(spark, data_dir, "raw_listings", spread=True)))
-
-
-def _catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_catalogue(load(spark, data_dir, "raw_listings", spread=True))
+def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "raw_listings")
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table's shape and the missing values in each column."""
-    return audit.null_profile(load(spark, data_dir, "raw_listings"))
+    return audit.null_profile(_listings(spark, data_dir))
 
 
 def source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's rows before and after cleaning."""
-    return audit.source_counts(load(spark, data_dir, "raw_listings"), _catalogue(spark, data_dir))
+    listings = _listings(spark, data_dir)
+    return audit.source_counts(listings, catalogue_census(listings))
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each stage of cleaning removes, and the overall reduction."""
-    listings = load(spark, data_dir, "raw_listings")
-    return audit.stage_row_counts(listings, _catalogue(spark, data_dir))
+    listings = _listings(spark, data_dir)
+    return audit.stage_row_counts(listings, catalogue_census(listings))
 
 
 def repair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The screens found valid, the swaps and clears, and the specs recovered from titles."""
-    return audit.repair_counts(_cleaned(spark, data_dir))
+    return audit.repair_counts(cleaned_descriptions(_listings(spark, data_dir)))
 
 
 def family_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of usable rows in every processor and graphics family."""
-    return audit.family_counts(_cleaned(spark, data_dir))
+    return audit.family_counts(cleaned_descriptions(_listings(spark, data_dir)))
 
 
 def top_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve most frequent processor families and the ten most frequent graphics families."""
-    return audit.top_families(_cleaned(spark, data_dir))
+    return audit.top_families(cleaned_descriptions(_listings(spark, data_dir)))
 
 
 def fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete the catalogue's price, spec and rating columns are."""
-    return audit.fill_rates(_catalogue(spark, data_dir))
+    return audit.fill_rates(catalogue_census(_listings(spark, data_dir)))
 
 
 def price_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue's size, price range and exact median price."""
-    return audit.price_snapshot(_catalogue(spark, data_dir))
+    return audit.price_snapshot(build_catalogue(load(spark, data_dir, "raw_listings", spread=True)))
 
 
 def top_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six brands with the most catalogue rows."""
-    return audit.top_brands(_catalogue(spark, data_dir))
+    return audit.top_brands(catalogue_census(_listings(spark, data_dir)))
 
 
 def listing_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,12 @@ SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Recording the call site of every column operation slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader for each session, compiling a stage makes a remote call for every name.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A job compiles more than the default hundred classes, and a stream reuses them in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Plans that hold the rule lists are long, and Spark describes them anew after every stage.
+    "spark.sql.ui.explainMode": "simple",
     # Stream state holds one entry per page or card, far more than fits on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

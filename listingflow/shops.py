@@ -11,12 +11,14 @@ class Field:
 
     It comes from the card's first descendant that matches the CSS ``selector``, or from the card
     itself if the selector is empty. ``read`` chooses between the element's visible text, its inner
-    markup, an attribute as written and an attribute resolved as a link.
+    markup, an attribute as written and an attribute resolved as a link. On a card where the
+    selector matches nothing, the ``fallbacks`` are tried in turn.
     """
 
     selector: str
     read: Literal["text", "markup", "attribute", "link"] = "text"
     attribute: str | None = None
+    fallbacks: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -39,6 +41,12 @@ class Shop:
         """The same layout with only the fields that identify a product, for quicker reading."""
         return replace(self, fields={name: self.fields[name] for name in self.key})
 
+    def with_fallback(self, name: str, selector: str) -> "Shop":
+        """The same layout with one more selector to try for a field."""
+        field = self.fields[name]
+        mended = replace(field, fallbacks=(*field.fallbacks, selector))
+        return replace(self, fields={**self.fields, name: mended})
+
 
 # The CSS selectors of the three shops' result pages.
 NOON = Shop(

@@ -1,5 +1,6 @@
 """Whole tables as spreadsheet-friendly CSV: UTF-8 with a byte order mark and one shared header."""
 
+import logging
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,6 +8,9 @@ from pyspark.sql import functions as F
 
 from listingflow.functions.numbers import without_exponent
 from listingflow.operators.ordering import number_rows
+from listingflow.sources.storage import SPLIT_BYTES, Location
+
+log = logging.getLogger(__name__)
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -42,6 +46,10 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A line in which every quoted field is closed again.
+_CLOSED_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?+'
+_WHOLE_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
+
 
 def is_csv(path: str) -> bool:
     """Whether a path names CSV, as ``laptops.csv`` and ``listings_csv`` do, rather than Parquet."""
@@ -74,22 +82,43 @@ def write_csv(rows: DataFrame, path: str) -> None:
     first, *others = rows.columns
     marked = rows.select(*values).toDF(BYTE_ORDER_MARK + first, *others)
     marked.write.mode("overwrite").csv(path, emptyValue="", lineSep="\n", **_DIALECT)
+    log.info("Wrote %s", path)
 
 
-def read_csv(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, line_end: str | None = None, split_above: int = SPLIT_BYTES
+) -> DataFrame:
     """Read CSV files of any size that share one header, every column as text.
 
     Line ends are detected unless ``line_end`` is given. Give it to keep line breaks inside quoted
     values exactly as they were written.
+
+    Spark can share a file between tasks only if no value holds a line break. So where the files
+    average more than ``split_above`` bytes, all tasks first look through the lines for one.
     """
-    rows = spark.read.csv(path, multiLine=True, enforceSchema=False, lineSep=line_end, **_DIALECT)
+    is_large = Location(spark, path).mean_file_size() > split_above
+    by_file = not is_large or _has_quoted_line_break(spark.read.text(path))
+    rows = spark.read.csv(
+        path, multiLine=by_file, enforceSchema=False, lineSep=line_end, **_DIALECT
+    )
     return rows.select(*(without_null_tokens(_quoted(name)).alias(name) for name in rows.columns))
 
 
-def read_numbered_csv(spark: SparkSession, path: str) -> DataFrame:
+def _has_quoted_line_break(lines: DataFrame) -> bool:
+    found = not lines.where(~F.col("value").rlike(_WHOLE_RECORD)).isEmpty()
+    if found:
+        log.warning("Some values span lines, so each of these large CSV files is read by one task")
+    return found
+
+
+def read_numbered_csv(spark: SparkSession, path: str, split_above: int = SPLIT_BYTES) -> DataFrame:
     """:func:`read_csv` with a numeric ``row_id``: the files' own, or else one in reading order."""
-    rows = read_csv(spark, path)
+    rows = read_csv(spark, path, split_above=split_above)
     if "row_id" in rows.columns:
         return rows.withColumn("row_id", F.col("row_id").cast("bigint"))
-    origin = {"_file": F.input_file_name(), "_line": F.monotonically_increasing_id()}
+    origin = {
+        "_file": F.input_file_name(),
+        "_block": F.input_file_block_start(),
+        "_line": F.monotonically_increasing_id(),
+    }
     return number_rows(rows.withColumns(origin).orderBy(*origin), "row_id").drop(*origin)

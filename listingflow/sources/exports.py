@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from listingflow.schema import INPUT_COLUMNS
 from listingflow.session import session_like
 from listingflow.sources.csv_tables import BYTE_ORDER_MARK, without_null_tokens
-from listingflow.sources.storage import Location
-from listingflow.sources.tables import BATCH_BYTES, SPLIT_BYTES, file_stream
+from listingflow.sources.storage import SPLIT_BYTES, Location
+from listingflow.sources.tables import BATCH_BYTES, file_stream
 from listingflow.workspace import small_table
 
 FILE = ("file_id", "file_name")

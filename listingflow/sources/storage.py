@@ -4,6 +4,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# The most and the least that one scan task reads by default.
+SPLIT_BYTES = 128 * 1024**2
+SMALLEST_SPLIT_BYTES = 4 * 1024**2
+
 
 class Location:
     """A file or folder, addressed through the session's Hadoop configuration."""
@@ -32,6 +36,13 @@ class Location:
         """The bytes in all files at or under the path."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def mean_file_size(self) -> float:
+        """The average bytes in the files at or under the path; 0 if it names none."""
+        if not self.exists():
+            return 0
+        content = self._files.getContentSummary(self._path)
+        return content.getLength() / max(content.getFileCount(), 1)
+
     def row_groups(self) -> int:
         """The number of pieces of a Parquet file that different tasks can read."""
         reader = self._spark._jvm.org.apache.parquet.hadoop.ParquetFileReader

@@ -1,6 +1,7 @@
 """A Parquet table that grows one batch at a time and never shows half a batch."""
 
 import json
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql.types import StructType
 from listingflow.operators.skew import first_per
 from listingflow.sources.storage import Location
 
+log = logging.getLogger(__name__)
+
 Combine = Callable[[DataFrame], DataFrame]
 Note = Callable[[DataFrame], dict]
 
@@ -106,6 +109,7 @@ class StoredTable:
         recorded = note(self._scan([batch])) if note else {}
         self._note_file(batch, kind).publish_text(json.dumps(recorded))
         self._kinds = {**self._kinds, batch: kind}
+        log.info("Finished batch %d of %s %s", batch, self.path, recorded or "")
 
     def _needed(self, before: int | None = None) -> list[int]:
         batches = [batch for batch in self.batches() if before is None or batch < before]

@@ -1,5 +1,6 @@
 """The input tables, read with their declared schemas, and the tables and reports of jobs."""
 
+import logging
 from collections.abc import Mapping
 from functools import reduce
 from urllib.parse import unquote
@@ -11,11 +12,9 @@ from pyspark.sql.types import StructType
 
 from listingflow.schema import TABLES
 from listingflow.sources.csv_tables import is_csv, read_csv
-from listingflow.sources.storage import Location
+from listingflow.sources.storage import SMALLEST_SPLIT_BYTES, Location
 
-# The most and the least that one scan task reads by default.
-SPLIT_BYTES = 128 * 1024**2
-_SMALLEST_SPLIT_BYTES = 4 * 1024**2
+log = logging.getLogger(__name__)
 
 # The most input that a stream takes in at once, so that a long backlog is saved piece by piece.
 BATCH_BYTES = 64 * 1024**3
@@ -82,7 +81,7 @@ def _is_read_by_few_tasks(rows: DataFrame) -> bool:
     def tasks(file: str) -> int:
         location = Location(spark, unquote(file))
         pieces = location.row_groups() if file.endswith(".parquet") else 1
-        return min(pieces, location.size() // _SMALLEST_SPLIT_BYTES + 1)
+        return min(pieces, location.size() // SMALLEST_SPLIT_BYTES + 1)
 
     # The Python method of this name would copy a large table's whole file list out of the JVM.
     files = rows._jdf.inputFiles()
@@ -92,6 +91,7 @@ def _is_read_by_few_tasks(rows: DataFrame) -> bool:
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace a Parquet table and return it as stored."""
     rows.write.mode("overwrite").parquet(path)
+    log.info("Wrote %s", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -187,3 +187,8 @@ def test_configuration_can_be_chosen(rivals):
 def test_stage_counts_add_up(rivals):
     counts = audit.stage_row_counts(rivals, catalogue.build_catalogue(rivals))
     assert tuples(counts)[2:] == [("duplicates", 8, 5, 3, 37.5), ("total", 8, 5, 3, 37.5)]
+
+
+def test_the_census_counts_what_the_catalogue_lists(rivals):
+    census = catalogue.catalogue_census(rivals).select("row_id", "copies")
+    assert dict(tuples(census)) == {2: 1, 4: 1, 6: 2, 7: 1}

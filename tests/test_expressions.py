@@ -84,6 +84,10 @@ EXAMPLES = {
         specs.storage_label,
         {" 256gb  nvme": "256GB SSD", "512gb nvme ssd": "512GB SSD SSD", "512  gb ": "512  gb"},
     ),
+    "ascii_lower": (
+        text.ascii_lower,
+        {"RTX 40": "rtx 40", "İrıſ® Xe": "iris xe", "لابتوب \N{KELVIN SIGN}el": " kel", None: None},
+    ),
     "fold_case": (text.fold_case, {"HQV": "hqv", "İı": "ii", "ΟΔΟΣ οδος": "οδοσ οδοσ", "ẞſ": "ßs"}),
 }
 

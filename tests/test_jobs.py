@@ -15,6 +15,7 @@ from tests.support import (
     read_report,
     records,
     run_sql,
+    write_tables,
 )
 
 
@@ -70,6 +71,21 @@ def test_numeric_columns_are_accepted_and_optional_ones_may_be_absent(spark, tmp
     assert shown == ["12000000.0", "0.0", "3", "Not Specified", ""]
 
 
+def test_the_parts_of_a_configuration_can_be_chosen(spark, tmp_path):
+    rows = [listing(n, screen_size=size) for n, size in enumerate(["14", '14"', "16", None])]
+    raw = table_path(write_tables(tmp_path, raw_listings=rows), "raw_listings")
+    main(["clean", raw, str(tmp_path / "out"), "--parts", "brand", "screen_size"])
+    kept = spark.read.parquet(str(tmp_path / "out" / "catalogue"))
+    assert sorted(row["row_id"] for row in records(kept)) == [0, 2, 3]
+
+
+def test_a_stream_catches_up_from_the_command_line(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", raw_listings=[listing(1), listing(2, price="free")])
+    main(["stream", "hours", data_dir, str(tmp_path / "out")])
+    [hour] = records(spark.read.parquet(str(tmp_path / "out" / "hours")))
+    assert (hour["listings"], hour["rejected"]) == (2, 1)
+
+
 def test_files_in_name_order_give_the_published_order(data_dir, raw, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     main(["export-ordered", raw, str(tmp_path)])

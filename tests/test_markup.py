@@ -130,3 +130,10 @@ def test_links_are_resolved_as_the_standard_library_does(start, rest):
 def test_no_damage_to_a_page_raises(cut, noise):
     for shop in SHOPS:
         CardReader(shop).cards(AMAZON_PAGE[:cut] + noise + AMAZON_PAGE[cut // 2 : cut], URL)
+
+
+def test_a_fallback_is_used_only_where_the_selector_finds_nothing():
+    mended = JUMIA.with_fallback("price", "p b").with_fallback("price", "i")
+    cards = ["<i>3</i><p><b>2</b></p><div class=prc>1</div>", "<i>3</i><p><b>2</b></p>", "<i>3</i>"]
+    html = "".join(f"<article class=prd>{card}</article>" for card in [*cards, "<b>4</b>"])
+    assert [card.get("price") for card in CardReader(mended).cards(html, URL)] == [*"123", None]

@@ -3,11 +3,13 @@
 import pyarrow.parquet as pq
 import pytest
 
+from listingflow.cli import main
 from listingflow.queries.collection import relearn_selectors
 from listingflow.schema import POSITION
+from listingflow.sources.tables import table_path
 from tests import brute_force
 from tests.odd_rows import JUMIA_CARD
-from tests.support import at, records, tuples, write_tables
+from tests.support import at, read_csv_folder, read_report, records, tuples, write_tables
 
 
 def jumia_page(crawl_id: int, products: range, **renamed: str) -> tuple:
@@ -37,6 +39,19 @@ def test_lost_fields_are_recovered_also_for_new_products(spark, tmp_path, rename
     )
 
 
+def test_collection_reads_a_new_layout_with_the_learned_selectors(spark, tmp_path):
+    old, new = jumia_page(1, range(1, 4)), jumia_page(2, range(2, 5), prc="cost")
+    data_dir = write_tables(tmp_path / "in", listing_pages=[old, new], crawls=[])
+    pages, crawls = table_path(data_dir, "listing_pages"), table_path(data_dir, "crawls")
+    main(["relearn", pages, str(tmp_path / "learned")])
+    [learned] = read_report(tmp_path / "learned")["selector"]
+    assert (learned["field"], learned["hits"], learned["values"]) == ("price", 2, 3)
+    selectors = str(tmp_path / "learned" / "selectors")
+    main(["collect", pages, crawls, str(tmp_path / "out"), "--selectors", selectors])
+    prices = [row["price"] for row in read_csv_folder(tmp_path / "out" / "listings_csv")]
+    assert prices == [f"EGP {n},000" for n in (1, 2, 3, 2, 3, 4)]
+
+
 def test_nothing_is_guessed_without_earlier_values(spark, tmp_path):
     pages = [jumia_page(1, range(1, 6), prc="cost"), jumia_page(2, range(1, 6))]
     assert relearn_selectors(spark, write_tables(tmp_path, listing_pages=pages)).isEmpty()
