@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 import listingflow
 from listingflow import queries
 from listingflow.operators.skew import top_per
-from listingflow.plans import clean, collect, end_to_end, incremental, merge
+from listingflow.plans import clean, collect, end_to_end, incremental, learn, merge
 from listingflow.schema import CATALOGUE_COLUMNS, CONFIGURATION_PARTS
 from listingflow.session import start_session
 from listingflow.shops import SHOP_NAMES, Shop, shops_named
@@ -82,6 +82,8 @@ JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "refresh-days": incremental.refresh_late_days,
     "ingest": run_ingest,
     "stream": run_stream,
+    "train": learn.train,
+    "predict": learn.predict,
     "query": run_query,
 }
 
@@ -122,6 +124,8 @@ _ARGUMENTS = {
         "help": f"what makes two offers the same laptop (default: {' '.join(CONFIGURATION_PARTS)})",
     },
     "table": {"choices": STREAM_JOBS, "help": "the live table to keep"},
+    "kind": {"choices": learn.MODELS, "help": "what the model tells"},
+    "model": {"help": "table of a model, from the train command"},
     "listings": {"help": "table of raw listings"},
     "folder": {"help": "folder of CSV exports"},
     "output": {"help": "folder that receives the job's tables and report"},

@@ -1 +1,7 @@
-"""Models learned from the listings. Each predicts for every row and is scored on held-out rows."""
+"""Models learned from the listings.
+
+Each module that learns from known answers has the same four functions. ``describe`` turns input
+tables into examples, ``train`` turns the examples that are not held out into a model, ``predict``
+answers for every example, and ``quality`` scores the answers for those that were held out. A model
+is a table, so it can be saved and applied to other data later.
+"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from listingflow.functions.numbers import embedded_number
 from listingflow.functions.text import words
-from listingflow.models.training import facts, is_held_out, predict_verdict, verdict_quality
+from listingflow.models import training
 from listingflow.schema import SPECS
 
 
@@ -16,30 +16,36 @@ def majority_verdicts(labels: DataFrame) -> DataFrame:
     return decided.select("row_id", (F.col("margin") > 0).alias("is_laptop"))
 
 
-def _scored(listings: DataFrame, verdicts: DataFrame) -> DataFrame:
+def _with_tokens(listings: DataFrame) -> DataFrame:
+    """The named listings, described by their title's words, price band and recorded specs."""
     recorded = {spec: F.isnotnull(spec) for spec in SPECS}
     price_band = F.floor(F.log2(embedded_number("price")))
-    tokens = F.concat(facts(**recorded, price_band=price_band), words(F.col("name")))
-    named = listings.where(F.isnotnull("name"))
-    training = named.join(verdicts.where(~is_held_out("row_id")), "row_id")
-    described = (rows.withColumn("tokens", tokens) for rows in (named, training))
-    return predict_verdict(*described, "is_laptop", balanced=True)
+    tokens = F.concat(training.facts(**recorded, price_band=price_band), words(F.col("name")))
+    return listings.where(F.isnotnull("name")).withColumn("tokens", tokens)
 
 
-def predict_laptops(listings: DataFrame, labels: DataFrame) -> DataFrame:
-    """Score every named raw listing from its title's words, its price band and the specs it has."""
-    verdicts = majority_verdicts(labels)
-    scored = _scored(listings, verdicts).join(verdicts, "row_id", "left")
-    held_out = is_held_out("row_id").alias("held_out")
-    return scored.select("row_id", held_out, "is_laptop", "score", "predicted")
+def describe(listings: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every named raw listing with its ``tokens`` and, if it has one, its verdict."""
+    judged = _with_tokens(listings.join(majority_verdicts(labels), "row_id", "left"))
+    held_out = training.is_held_out("row_id").alias("held_out")
+    return judged.select("row_id", held_out, "is_laptop", "tokens")
 
 
-def without_accessories(listings: DataFrame, labels: DataFrame) -> DataFrame:
-    """The named raw listings that the model takes for laptops."""
-    scored = _scored(listings, majority_verdicts(labels))
-    return scored.where("predicted").select(*listings.columns)
+def train(examples: DataFrame) -> DataFrame:
+    """Accessories are few, so they are given as much weight in all as the laptops."""
+    return training.train_verdict(examples, "is_laptop", balanced=True)
+
+
+def predict(examples: DataFrame, model: DataFrame) -> DataFrame:
+    """Each listing's ``score``, the chance that it is a laptop."""
+    return training.with_verdict(examples, model).drop("tokens")
+
+
+def without_accessories(listings: DataFrame, model: DataFrame) -> DataFrame:
+    """The named raw listings that the model takes for laptops. This also works on a stream."""
+    return predict(_with_tokens(listings), model).where("predicted").select(*listings.columns)
 
 
 def quality(scored: DataFrame) -> DataFrame:
     """How well the held-out rows were judged."""
-    return verdict_quality(scored, "is_laptop")
+    return training.verdict_quality(scored, "is_laptop")

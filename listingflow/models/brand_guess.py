@@ -11,22 +11,32 @@ from pyspark.sql import functions as F
 from listingflow.functions.keys import match_key
 from listingflow.functions.text import words
 from listingflow.models.training import is_held_out
+from listingflow.operators.offers import current_offers
 from listingflow.operators.skew import lookup
 from listingflow.workspace import checkpoint
 
 # A clue that every title has, so that one without any known word gets the most common brand.
 _ANY_TITLE = "*"
 
+_OFFER = ("row_id", "held_out", "brand_key")
 
-def predict_brands(offers: DataFrame) -> DataFrame:
-    """Each offer's ``predicted_brand``, from its title alone."""
-    offer = ["row_id", "held_out", "brand_key"]
-    rows = offers.select("row_id", is_held_out("row_id"), match_key("brand"), words(F.col("name")))
+
+def describe(listings: DataFrame) -> DataFrame:
+    """Each current offer's ``brand_key`` and the ``words`` of its title."""
+    values = "row_id", is_held_out("row_id"), match_key("brand"), words(F.col("name"))
+    return checkpoint(current_offers(listings).select(*values).toDF(*_OFFER, "words"))
+
+
+def _clues(examples: DataFrame) -> DataFrame:
     first_word = F.concat_ws("", F.lit("^"), F.get("words", 0))
     clue = F.explode(F.array_union("words", F.array(first_word, F.lit(_ANY_TITLE))))
-    clues = checkpoint(rows.toDF(*offer, "words")).select(*offer, clue.alias("clue"))
-    rules = (
-        clues.where(~F.col("held_out") & F.isnotnull("brand_key"))
+    return examples.select(*_OFFER, clue.alias("clue"))
+
+
+def train(examples: DataFrame) -> DataFrame:
+    """For each ``clue``, the ``brand`` that it points to and its ``reliability``."""
+    return (
+        _clues(examples.where(~F.col("held_out") & F.isnotnull("brand_key")))
         .groupBy("clue", "brand_key")
         .agg(F.count("*").alias("offers"))
         .groupBy("clue")
@@ -35,8 +45,13 @@ def predict_brands(offers: DataFrame) -> DataFrame:
             (F.max("offers") / (F.sum("offers") + 1)).alias("reliability"),
         )
     )
+
+
+def predict(examples: DataFrame, model: DataFrame) -> DataFrame:
+    """Each offer's ``predicted_brand``, from its title alone."""
     best = F.max_by("brand", F.struct("reliability", "brand"))
-    return lookup(clues, rules, ["clue"], "left").groupBy(*offer).agg(best.alias("predicted_brand"))
+    pointers = lookup(_clues(examples), model, ["clue"], "left")
+    return pointers.groupBy(*_OFFER).agg(best.alias("predicted_brand"))
 
 
 def quality(predicted: DataFrame) -> DataFrame:

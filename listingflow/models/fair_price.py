@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.functions.text import words
-from listingflow.models.training import facts, is_held_out, predict_amount
-from listingflow.operators.offers import offer_features
+from listingflow.models.training import facts, is_held_out, predicted_amount, train_amount
+from listingflow.operators.offers import current_offers, offer_features
 from listingflow.workspace import checkpoint
 
 _SPECS = (
@@ -20,17 +20,23 @@ _SPECS = (
 )
 
 
-def predict_prices(offers: DataFrame) -> DataFrame:
-    """Each offer's ``predicted_price``, from its specs and the words of its title.
-
-    Misread prices can be off by thousands of times, so the model is refitted without them.
-    """
+def describe(listings: DataFrame) -> DataFrame:
+    """Each current offer's price, with its specs and the words of its title as ``tokens``."""
     tokens = F.concat(facts(*_SPECS), words(F.col("name")))
-    rows = offer_features(offers, "name").select(
+    examples = offer_features(current_offers(listings), "name").select(
         "row_id", is_held_out("row_id").alias("held_out"), "price", tokens.alias("tokens")
     )
-    predicted = predict_amount(checkpoint(rows), "price", "predicted_price", 2.0, max_misses=(10,))
-    return predicted.drop("tokens")
+    return checkpoint(examples)
+
+
+def train(examples: DataFrame) -> DataFrame:
+    """Misread prices can be off by thousands of times, so the model is refitted without them."""
+    return train_amount(examples, "price", shrinkage=2.0, max_misses=(10,))
+
+
+def predict(examples: DataFrame, model: DataFrame) -> DataFrame:
+    """Each offer's ``predicted_price``."""
+    return examples.withColumn("predicted_price", predicted_amount(model)).drop("tokens")
 
 
 def quality(predicted: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listingflow.models.training import facts, is_held_out, predict_amount
+from listingflow.models.training import facts, is_held_out, predicted_amount, train_amount
+from listingflow.operators.offers import current_offers, offer_features
 from listingflow.workspace import checkpoint
 
 _SPECS = (
@@ -18,14 +19,24 @@ _SPECS = (
 )
 
 
-def predict_memory(features: DataFrame) -> DataFrame:
-    """Each offer's ``predicted_gb``, from its other specs and its price band."""
+def describe(listings: DataFrame) -> DataFrame:
+    """Each current offer's memory size, with its other specs and its price band as ``tokens``."""
     doublings = F.log2("price")
     tokens = facts(*_SPECS, price_band=F.floor(doublings), narrow_price_band=F.floor(doublings * 3))
-    rows = features.select(
+    examples = offer_features(current_offers(listings)).select(
         "row_id", is_held_out("row_id").alias("held_out"), "ram_gb", tokens.alias("tokens")
     )
-    return predict_amount(checkpoint(rows), "ram_gb", "predicted_gb", 10.0).drop("tokens")
+    return checkpoint(examples)
+
+
+def train(examples: DataFrame) -> DataFrame:
+    """Learn from the offers whose memory size is known."""
+    return train_amount(examples, "ram_gb", shrinkage=10.0)
+
+
+def predict(examples: DataFrame, model: DataFrame) -> DataFrame:
+    """Each offer's ``predicted_gb``."""
+    return examples.withColumn("predicted_gb", predicted_amount(model)).drop("tokens")
 
 
 def quality(predicted: DataFrame) -> DataFrame:

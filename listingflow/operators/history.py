@@ -86,6 +86,20 @@ def price_drops(points: DataFrame) -> DataFrame:
     )
 
 
+def genuine_discounts(points: DataFrame, days: int = 30) -> DataFrame:
+    """The :func:`price_drops`, each with its listing's ``recent_low`` of the ``days`` before.
+
+    A fall is ``genuine`` if it goes below that. Otherwise it only undoes a rise or a misreading.
+    """
+    points = checkpoint(points)
+    day = F.unix_date(utc_date("scraped_at"))
+    before = Window.partitionBy(*LISTING).orderBy("day").rangeBetween(-days, -1)
+    daily = points.groupBy(*LISTING, day.alias("day")).agg(F.min("price").alias("low"))
+    lows = daily.select(*LISTING, "day", F.min("low").over(before).alias("recent_low"))
+    drops = lookup(price_drops(points).withColumn("day", day), lows, [*LISTING, "day"], "left")
+    return drops.withColumn("genuine", F.col("price") < F.col("recent_low")).drop("day")
+
+
 def rival_prices(comparable: DataFrame, days: int = 7) -> DataFrame:
     """For each comparable sighting, the best price that other shops were last seen asking.
 

@@ -20,6 +20,14 @@ def _with_week(rows: DataFrame) -> DataFrame:
     return rows.withColumn("week_start", utc_week("scraped_at"))
 
 
+def _for_every_period(counts: DataFrame, start: str, days: int) -> DataFrame:
+    """Shops' counts for each period from the first to the last of any shop, with 0 where absent."""
+    starts = counts.agg(F.sequence(F.min(start), F.max(start), F.make_dt_interval(F.lit(days))))
+    shops = counts.select("source").distinct().withColumn("starts", starts.scalar())
+    calendar = shops.select("source", F.explode("starts").alias(start))
+    return calendar.join(counts, ["source", start], "left").fillna(0)
+
+
 def catalogue_changes(offers: DataFrame) -> DataFrame:
     """The configurations that were added, removed, cheaper or dearer than in the week before."""
     week, old, new = F.col("week_start"), F.col("old_price"), F.col("new_price")
@@ -78,12 +86,9 @@ def listing_churn(sightings: DataFrame) -> DataFrame:
             F.count_if(previous < F.date_sub(week, 7)).alias("returned_listings"),
         )
     )
-    all_weeks = counts.agg(F.sequence(F.min(week), F.max(week), F.expr("INTERVAL 7 DAYS")))
-    shops = counts.select("source").distinct().withColumn("weeks", all_weeks.scalar())
-    calendar = shops.select("source", F.explode("weeks").alias("week_start"))
     stayed = F.col("active_listings") - F.col("new_listings") - F.col("returned_listings")
     were_active = F.lag("active_listings", 1, 0).over(Window.partitionBy("source").orderBy(week))
-    filled = calendar.join(counts, ["source", "week_start"], "left").fillna(0)
+    filled = _for_every_period(counts, "week_start", days=7)
     return filled.withColumn("gone_listings", were_active - stayed)
 
 
@@ -121,6 +126,23 @@ def daily_distinct_listings(listings: DataFrame) -> DataFrame:
     return daily.withColumns(estimates).drop("sketch")
 
 
+def collection_gaps(listings: DataFrame, days: int = 7, alert_below: float = 0.5) -> DataFrame:
+    """Each shop's rows on every calendar day, against its daily mean over the ``days`` before.
+
+    A collector that stops leaves no rows to check, so the days without any are filled in.
+    """
+    day = F.col("scrape_date")
+    dated = listings.where(F.isnotnull("source")).withColumn("scrape_date", utc_date("scraped_at"))
+    counts = checkpoint(dated.groupBy("source", day).agg(F.count("*").alias("listings")))
+    before = Window.partitionBy("source").orderBy(day).rowsBetween(-days, -1)
+    fallen = F.col("listings") < F.col("usual_listings") * alert_below
+    return (
+        _for_every_period(counts, "scrape_date", days=1)
+        .withColumn("usual_listings", F.avg("listings").over(before))
+        .withColumn("alert", fallen.eqNullSafe(True))
+    )
+
+
 def hourly_intake(listings: DataFrame, late_after_hours: int = 2) -> DataFrame:
     """Rows, rejects, late arrivals and the price range for each shop and hour of collection."""
     is_kept = F.col("status") == "kept"

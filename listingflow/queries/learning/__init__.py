@@ -1,20 +1,12 @@
-"""Predictions of the learned models. Each is saved with a report of its held-out quality."""
-
-from collections.abc import Callable
+"""Predictions of the learned models. Each is saved with its model and held-out quality."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listingflow.models import (
-    accessories,
-    brand_guess,
-    fair_price,
-    memory_size,
-    same_product,
-    segments,
-)
+from listingflow.models import accessories, segments
 from listingflow.operators.brands import fill_unknown_brands
 from listingflow.operators.catalogue import build_catalogue
 from listingflow.operators.offers import current_offers, offer_features
+from listingflow.plans import learn
 from listingflow.schema import CATALOGUE_COLUMNS
 from listingflow.sources.tables import load, save_report, save_table
 from listingflow.workspace import new_folder
@@ -24,55 +16,40 @@ def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "raw_listings", spread=True)
 
 
-def _offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_offers(_listings(spark, data_dir))
-
-
-def _save(
-    predictions: DataFrame, quality: Callable[[DataFrame], DataFrame], output: str | None
-) -> DataFrame:
-    output = output or new_folder(predictions.sparkSession, "model")
-    stored = save_table(predictions, f"{output}/predictions")
-    save_report({"held_out": quality(stored)}, output)
-    return stored
+def _predictions(spark: SparkSession, kind: str, data_dir: str, output: str | None) -> DataFrame:
+    return learn.train(spark, kind, data_dir, output or new_folder(spark, f"{kind}-model"))
 
 
 def price_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A fair price for each current offer."""
-    predictions = fair_price.predict_prices(_offers(spark, data_dir))
-    return _save(predictions, fair_price.quality, output)
+    return _predictions(spark, "price", data_dir, output)
 
 
 def brand_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The brand that each current offer's title suggests."""
-    predictions = brand_guess.predict_brands(_offers(spark, data_dir))
-    return _save(predictions, brand_guess.quality, output)
+    return _predictions(spark, "brand", data_dir, output)
 
 
 def impute_ram(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The memory size that each current offer's other specs and price suggest."""
-    features = offer_features(_offers(spark, data_dir))
-    return _save(memory_size.predict_memory(features), memory_size.quality, output)
+    return _predictions(spark, "memory", data_dir, output)
 
 
 def offer_matcher(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How likely each labelled pair of listings is to be one product."""
-    pairs = load(spark, data_dir, "match_labels")
-    predictions = same_product.predict_matches(pairs, _listings(spark, data_dir))
-    return _save(predictions, same_product.quality, output)
+    return _predictions(spark, "same-product", data_dir, output)
 
 
 def accessory_filter(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How likely each named listing is to be a laptop rather than an accessory."""
-    labels = load(spark, data_dir, "laptop_labels")
-    predictions = accessories.predict_laptops(_listings(spark, data_dir), labels)
-    return _save(predictions, accessories.quality, output)
+    return _predictions(spark, "laptop", data_dir, output)
 
 
 def laptop_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue without predicted accessories, and with unknown brands taken from titles."""
-    listings = _listings(spark, data_dir)
-    laptops = accessories.without_accessories(listings, load(spark, data_dir, "laptop_labels"))
+    listings, labels = _listings(spark, data_dir), load(spark, data_dir, "laptop_labels")
+    model = accessories.train(accessories.describe(listings, labels))
+    laptops = accessories.without_accessories(listings, model)
     branded = fill_unknown_brands(laptops, load(spark, data_dir, "brand_names"))
     return build_catalogue(branded).select("row_id", *CATALOGUE_COLUMNS)
 
@@ -80,7 +57,7 @@ def laptop_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each fully specified current offer's market segment; the report describes the segments."""
     output = output or new_folder(spark, "segments")
-    found = segments.find_segments(offer_features(_offers(spark, data_dir)))
+    found = segments.find_segments(offer_features(current_offers(_listings(spark, data_dir))))
     placed = save_table(found, f"{output}/segments")
     save_report({"segment": segments.describe_segments(placed)}, output)
     return placed.select("row_id", "segment", "distance")

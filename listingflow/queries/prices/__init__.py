@@ -86,6 +86,11 @@ def price_history(spark: SparkSession, data_dir: str, output: str | None = None)
     return save_table(periods.drop("row_id"), f"{output}/history")
 
 
+def genuine_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fall in price of a tenth or more, and whether it beats the last thirty days' lowest."""
+    return history.genuine_discounts(history.price_points(_sightings(spark, data_dir)))
+
+
 def rival_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every sighting, the best price that other shops asked for its configuration that week."""
     return history.rival_prices(_comparable(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listingflow.operators import brands, offers, quality
+from listingflow.operators import brands, offers, quality, trends
 from listingflow.operators.catalogue import build_catalogue
 from listingflow.sources.tables import load, save_report, save_table
 from listingflow.workspace import new_folder
@@ -26,6 +26,11 @@ def selector_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.selector_health(load(spark, data_dir, "cards"))
 
 
+def collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shop's rows per calendar day, with an alert where its collector stopped or slowed."""
+    return trends.collection_gaps(load(spark, data_dir, "raw_listings"))
+
+
 def unmapped_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processor and graphics spellings that no family rule catches."""
     return quality.unmapped_specs(load(spark, data_dir, "raw_listings"))

@@ -6,8 +6,8 @@ from statistics import fmean, median
 import numpy as np
 import pytest
 
+from listingflow.cli import main
 from listingflow.models import brand_guess, fair_price
-from listingflow.operators.offers import current_offers
 from listingflow.queries import learning
 from tests.support import frame, listing, read_report, records, run_sql, tuples, write_tables
 
@@ -136,22 +136,32 @@ def test_segments_are_tight_and_distances_true(spark, sample_dir, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "predict, column, output",
-    [
-        (fair_price.predict_prices, "price", "predicted_price"),
-        (brand_guess.predict_brands, "brand", "predicted_brand"),
-    ],
+    "kind, column, output",
+    [(fair_price, "price", "predicted_price"), (brand_guess, "brand", "predicted_brand")],
 )
-def test_held_out_values_never_reach_a_model(spark, predict, column, output):
+def test_held_out_values_never_reach_a_model(spark, kind, column, output):
     def predictions(held_out_value: str) -> dict:
         values = {n: str(100 * (1 + n % 3)) if n % 5 else held_out_value for n in range(40)}
         rows = [listing(n, name=f"Kel {n % 3}", **{column: value}) for n, value in values.items()]
-        predicted = predict(current_offers(frame(spark, "raw_listings", rows)))
+        examples = kind.describe(frame(spark, "raw_listings", rows))
+        predicted = kind.predict(examples, kind.train(examples))
         return dict(tuples(predicted.select("row_id", output)))
 
     assert predictions("7") == pytest.approx(predictions("90000"))
 
 
+def test_a_saved_model_answers_for_other_data(spark, tmp_path):
+    prices = {"Kel لابتوب": "20,000", "Kel Pro": "80,000"}
+    known = [listing(n, name=name, price=prices[name]) for n, name in enumerate([*prices] * 50)]
+    main(["train", "price", write_tables(tmp_path, raw_listings=known), str(tmp_path / "trained")])
+    new = [listing(n, name=name, price="1") for n, name in enumerate(prices, start=201)]
+    inputs = str(tmp_path / "trained" / "model"), write_tables(tmp_path / "new", raw_listings=new)
+    main(["predict", "price", *inputs, str(tmp_path / "out")])
+    predicted = spark.read.parquet(str(tmp_path / "out" / "predictions"))
+    found = dict(tuples(predicted.select("row_id", "predicted_price")))
+    assert found == pytest.approx({201: 20000, 202: 80000}, rel=0.05)
+
+
 @pytest.mark.parametrize(
     "query, expected",
     [

@@ -16,7 +16,7 @@ from listingflow.operators.offers import comparable_sightings
 from listingflow.operators.ordering import distribution, number_rows
 from listingflow.operators.price_levels import site_price_levels
 from listingflow.operators.trends import QUANTILES
-from listingflow.queries import prices
+from listingflow.queries import prices, quality
 from listingflow.sources.tables import load
 from tests.support import (
     assert_same_rows,
@@ -119,6 +119,29 @@ def test_distinct_listings_are_estimated_closely(spark, tables, data_dir):
             assert row[name] == pytest.approx(len(exact), rel=0.03, abs=2)
 
 
+def test_a_fall_that_only_undoes_a_rise_is_no_genuine_discount(spark, tmp_path):
+    by_day = {0: "100", 5: "150", 6: "100", 8: "80", 9: "100", 38: "90", 39: "81", 99: "9"}
+    link = "https://shop.example/a"
+    rows = [listing(n, price=price, url=link, scraped_at=at(days=n)) for n, price in by_day.items()]
+    found = prices.genuine_discounts(spark, write_tables(tmp_path, raw_listings=rows))
+    assert sorted(tuples(found.select("row_id", "recent_low", "genuine"))) == [
+        (6, 100, False),
+        (8, 100, True),
+        (38, 80, False),
+        (39, 90, True),
+        (99, None, None),
+    ]
+
+
+def test_a_day_without_rows_raises_an_alert(spark, tmp_path):
+    seen = [("Noon", 0), ("Noon", 2), ("Jumia", 1), (None, 7)]
+    rows = [listing(n, source=shop, scraped_at=at(days=day)) for n, (shop, day) in enumerate(seen)]
+    days = quality.collection_gaps(spark, write_tables(tmp_path, raw_listings=rows))
+    assert days.count() == 6
+    alerts = days.where("alert").select("source", "scrape_date")
+    assert sorted(tuples(alerts)) == [("Jumia", at(days=2).date()), ("Noon", at(days=1).date())]
+
+
 def least_squares_levels(data_dir: str) -> list[dict]:
     """Price levels from one dense regression with a column per configuration and shop-week."""
     cells = defaultdict(list)
