@@ -16,7 +16,7 @@ from listingflow import queries
 from listingflow.operators.skew import top_per
 from listingflow.plans import clean, collect, end_to_end, incremental, learn, merge
 from listingflow.schema import CATALOGUE_COLUMNS, CONFIGURATION_PARTS
-from listingflow.session import start_session
+from listingflow.session import size_shuffles, start_session
 from listingflow.shops import SHOP_NAMES, Shop, shops_named
 from listingflow.sources.storage import Location
 from listingflow.sources.tables import report_path, save_table
@@ -108,26 +108,24 @@ def instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+# The parameters of jobs that name something to read.
+_INPUTS = {
+    "pages": "table of stored result pages",
+    "crawl_settings": "table of crawls, with their page caps",
+    "sites": "table of the shops' start addresses",
+    "cards": "table of crawled cards",
+    "seen_keys": "table that the register starts from",
+    "brand_names": "table of brand spellings",
+    "listings": "table of raw listings",
+    "selectors": "table of learned selectors, from the relearn command",
+    "model": "table of a model, from the train command",
+    "folder": "folder of CSV exports",
+    "data_dir": "folder that holds the input tables",
+}
+
 # How each parameter of a job is given. One that has a default becomes an option.
 _ARGUMENTS = {
-    "pages": {"help": "table of stored result pages"},
-    "crawl_settings": {"help": "table of crawls, with their page caps"},
-    "sites": {"help": "table of the shops' start addresses"},
-    "cards": {"help": "table of crawled cards"},
-    "seen_keys": {"help": "table that the register starts from"},
-    "brand_names": {"help": "table of brand spellings"},
-    "selectors": {"help": "table of learned selectors, from the relearn command"},
-    "parts": {
-        "nargs": "+",
-        "choices": CATALOGUE_COLUMNS,
-        "metavar": "COLUMN",
-        "help": f"what makes two offers the same laptop (default: {' '.join(CONFIGURATION_PARTS)})",
-    },
-    "table": {"choices": STREAM_JOBS, "help": "the live table to keep"},
-    "kind": {"choices": learn.MODELS, "help": "what the model tells"},
-    "model": {"help": "table of a model, from the train command"},
-    "listings": {"help": "table of raw listings"},
-    "folder": {"help": "folder of CSV exports"},
+    **{name: {"help": meaning} for name, meaning in _INPUTS.items()},
     "output": {"help": "folder that receives the job's tables and report"},
     "shop": {"type": shop, "help": f"one of {', '.join(SHOP_NAMES)}"},
     "shops": {"type": shop_list, "help": "comma-separated shops to run (default: all)"},
@@ -136,7 +134,14 @@ _ARGUMENTS = {
     "since": {"type": instant, "help": "when the days were last built"},
     "every": {"help": "keep watching, at an interval such as '1 minute'"},
     "name": {"choices": queries.by_name(), "metavar": "name", "help": "see the list command"},
-    "data_dir": {"help": "folder that holds the input tables"},
+    "table": {"choices": STREAM_JOBS, "help": "the live table to keep"},
+    "kind": {"choices": learn.MODELS, "help": "what the model tells"},
+    "parts": {
+        "nargs": "+",
+        "choices": CATALOGUE_COLUMNS,
+        "metavar": "COLUMN",
+        "help": f"what makes two offers the same laptop (default: {' '.join(CONFIGURATION_PARTS)})",
+    },
     "rows": {"type": int, "help": "how many rows to show"},
 }
 
@@ -187,6 +192,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(listingflow.__name__).setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or start_session()
+    inputs = filter(None, map(arguments.get, _INPUTS))
+    size_shuffles(spark, sum(Location(spark, path).size() for path in inputs))
     JOBS[command](spark, **arguments)
     output = arguments["output"]
     if output and Location(spark, report_path(output)).exists():

@@ -48,3 +48,12 @@ def shop_rank() -> Column:
 def listing_url(column: str = "url") -> Column:
     """A link without its query and fragment, which vary between sightings of one listing."""
     return F.substring_index(F.substring_index(column, "?", 1), "#", 1)
+
+
+def hashed(*keys: Column | str) -> list[Column | str]:
+    """Grouping keys led by their hash, which changes no group but makes sorting them cheaper.
+
+    Spark sorts by the first eight bytes of the first key, and reads whole rows to settle ties. In
+    those bytes most links, titles and shop names are alike.
+    """
+    return [F.xxhash64(*keys), *keys]

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listingflow.functions.keys import all_known, match_key
+from listingflow.functions.keys import all_known, hashed, match_key
 from listingflow.functions.numbers import rounded_price
 from listingflow.functions.text import strip, title_case
 from listingflow.operators.cleaning import (
@@ -62,7 +62,7 @@ def pool_offers(keyed: DataFrame) -> DataFrame:
     Pooling pooled rows gives what pooling all the offers at once would.
     """
     carried = F.struct(*(name for name in keyed.columns if name not in ("offers", *CONFIGURATION)))
-    pooled = keyed.groupBy(*CONFIGURATION, loner_id()).agg(
+    pooled = keyed.groupBy(*hashed(*CONFIGURATION, loner_id())).agg(
         F.min_by(carried, F.struct("price", "row_id")).alias("cheapest"),
         F.sum("offers").alias("offers"),
     )

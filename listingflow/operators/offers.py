@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listingflow.functions.keys import listing_url, match_key
+from listingflow.functions.keys import hashed, listing_url, match_key
 from listingflow.functions.numbers import gigabytes
 from listingflow.functions.specs import disk_type, is_dedicated_gpu
 from listingflow.operators.catalogue import comparable_offers
@@ -36,7 +36,7 @@ def current_offers(listings: DataFrame) -> DataFrame:
     carried = (name for name in INPUT_COLUMNS if name not in LISTING)
     latest = (
         sightings(listings)
-        .groupBy(*LISTING)
+        .groupBy(*hashed(*LISTING))
         .agg(
             F.max(F.struct("scraped_at", "row_id", *carried)).alias("latest"),
             F.min("scraped_at").alias("first_seen_at"),

@@ -8,6 +8,7 @@ that the rules run once for each description, and weigh every row by its ``copie
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listingflow.functions.keys import hashed
 from listingflow.operators.cleaning import clean_values, usable_listings
 from listingflow.schema import SPECS
 
@@ -21,8 +22,7 @@ def cleaned_descriptions(listings: DataFrame, *by: str) -> DataFrame:
     their ``first_row_id`` and their ``max_price``.
     """
     keys = [*DESCRIPTION, *by]
-    # The hash changes no group; it lets the sort tell most titles apart without reading them.
-    groups = usable_listings(listings).groupBy(F.xxhash64(*keys), *keys)
+    groups = usable_listings(listings).groupBy(*hashed(*keys))
     collapsed = groups.agg(
         F.min(F.struct("price", "row_id", "rating", "reviews_count")).alias("cheapest"),
         F.count("*").alias("copies"),

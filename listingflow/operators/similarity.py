@@ -1,20 +1,28 @@
-"""Each offer's closest title at another shop, found exactly without comparing all pairs.
-
-Similarity is the share of two titles' words that both have. The search narrows in four steps, none
-of which can lose the best match:
-
-1. Offers of one shop with the same words are one title.
-2. With words ordered from rare to common, similar titles share some of their first few (prefix
-   filtering; Wang et al., 2012). Those combinations are a title's signatures.
-3. Titles with the same signature, shop, length and number of words left to share are one shelf, and
-   a shelf as a whole has a highest possible similarity to a title. Each title is first compared
-   with one member of its most promising shelf, and then opens only shelves that could do better. A
-   crowd of near-identical titles is thus settled by a single comparison each.
-4. A 128-bit digest of the words rules out most members of an opened shelf inside the join (bitmap
-   filtering; Sandes et al., 2020). Only the rest have their words compared. A crowded shelf is
-   split between tasks for this.
+"""Each offer's closest title at another shop, found exactly without forming pairs of titles.
+
+Similarity is the share of two titles' words that both have. No step can lose the best match:
+
+1. With words ordered from rare to common, the first word that two similar titles share is among the
+   first few of each (prefix filtering; Chaudhuri et al., 2006). A title enters one group for each
+   such word, the group's ``signature``, and brings only the ``rest`` of its words that follow.
+2. Entries with the same shop, length and rest are one ``member`` of their group. A crowd of titles
+   that differ only in a part number is thus compared once.
+3. A crowded group is divided in the same way by the next shared word (adaptive prefixes; Wang et
+   al., 2012), so groups stay small as the table grows. One that cannot be divided is cut in blocks.
+4. A task gets a group or block of bounded size, and finds every member's closest other member with
+   one matrix product.
+
+A group overlooks the words that two titles share before its signature. So it can only understate
+their similarity, and the group of their very first shared words states it exactly.
 """
 
+from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,158 +30,175 @@ from listingflow.functions.text import words
 from listingflow.operators.skew import lookup
 from listingflow.workspace import checkpoint
 
-# Longer titles would have too many combinations, and sign with single words.
-_MAX_WORDS_TO_COMBINE = 64
+# The matrices for this many members take about 150 MB.
+BLOCK_SIZE = 3000
 
-_MEMBERS_PER_PART = 1000
-_MAX_PARTS = 200
+# Dividing a group of very long titles would copy each so often that blocks are cheaper.
+_MAX_COPIES = 6
 
-_SHELF = ("signature", "source", "size", "reach")
-_DIGEST = ("low_bits", "high_bits")
+_WORDS_PER_PRODUCT = 1024
+_MEMBER = ("signature", "member")
+_MATCH_SCHEMA = (
+    "signature string, member bigint, similarity double, match_row_id bigint, match_source string"
+)
 
 
 def similar_titles(
-    offers: DataFrame, threshold: float = 0.7, signature_words: int = 2
+    offers: DataFrame,
+    threshold: float = 0.7,
+    signature_words: int = 8,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """For each offer, the most similar offer of another shop, if any reaches the ``threshold``.
 
-    ``signature_words`` affects only speed. One more triples the signatures and halves the chance
-    matches, which pays from some tens of millions of distinct titles.
+    ``signature_words``, the longest signature, and ``block_size`` affect only speed and memory.
     """
-    word_set = F.sort_array(F.array_distinct(words(F.col("name"))))
-    worded = checkpoint(offers.select("row_id", "source", word_set.alias("words")))
-    titles = checkpoint(worded.groupBy("source", "words").agg(F.min("row_id").alias("title")))
-    signed = checkpoint(_signatures(titles, threshold, signature_words))
-    shelved = checkpoint(_with_shelves(signed, threshold))
-    members, leads = shelved.where("is_member"), shelved.where("NOT is_member")
-
-    promise = F.struct(-F.col("ceiling"), "members", "match")
-    guesses = leads.groupBy("title").agg(F.min_by("match", promise).alias("match"))
-    guessed = checkpoint(_compare(guesses, titles))
-    to_beat = guessed.select("title", "similarity")
-    open_leads = lookup(leads, to_beat, ["title"]).where(F.col("ceiling") > F.col("similarity"))
-    candidates = _candidates(open_leads, members, threshold)
-
-    best = (
-        guessed.unionByName(_compare(candidates, titles))
-        .where(F.col("similarity") >= threshold)
-        .groupBy("title")
-        .agg(F.max(F.struct("similarity", "match", "match_source")).alias("best"))
-    )
-    return lookup(worded, _unbounded(titles).join(best, "title"), ["source", "words"]).select(
-        "row_id",
-        "source",
-        F.col("best.match").alias("match_row_id"),
-        "best.match_source",
-        "best.similarity",
-    )
+    undivided, entered, settled = _by_rarity(offers), [], []
+    for length in range(1, signature_words + 1):
+        entries = checkpoint(_by_next_word(undivided, threshold))
+        groups = checkpoint(_shared_groups(entries, threshold))
+        divide = (F.col("members") > block_size) & (F.col("copies") <= _MAX_COPIES)
+        divide &= F.lit(length < signature_words)
+        entered.append(entries.select("row_id", "source", *_MEMBER))
+        settled.append(lookup(entries, groups.where(~divide).drop("copies"), ["signature"]))
+        crowded = groups.where(divide).select("signature")
+        if crowded.isEmpty():
+            break
+        undivided = lookup(entries, crowded, ["signature"], "left_semi")
 
+    blocks = _blocks(reduce(DataFrame.unionByName, settled), block_size)
+    matches = blocks.mapInArrow(partial(_match_blocks, threshold), _MATCH_SCHEMA)
+    found = lookup(reduce(DataFrame.union, entered), _best(matches, *_MEMBER), _MEMBER)
+    best = _best(found, "row_id", "source")
+    return best.select("row_id", "source", "match_row_id", "match_source", "similarity")
 
-def _unbounded(rows: DataFrame) -> DataFrame:
-    """Rule out a broadcast of rows that are far larger than the input Spark estimates them from."""
-    return rows.hint("merge")
 
+def _best(matches: DataFrame, *keys: str) -> DataFrame:
+    closest = F.max(F.struct("similarity", "match_row_id", "match_source"))
+    return matches.groupBy(*keys).agg(closest.alias("best")).select(*keys, "best.*")
 
-def _jaccard(shared: Column, both_sizes: Column) -> Column:
-    return shared / (both_sizes - shared)
 
+def _at_several_shops() -> Column:
+    return F.min(F.xxhash64("source")) != F.max(F.xxhash64("source"))
 
-def _by_rarity(titles: DataFrame) -> DataFrame:
-    """Each title's size and digest, and those of its words that several shops use, rarest first.
 
-    The other words can match nothing, and in effect stand before all of these.
+def _by_rarity(offers: DataFrame) -> DataFrame:
+    """Each title's ``size``, and as its ``rest`` the words that several shops use, rarest first.
+
+    The other words can match nothing, and in effect stand before all of these. The words are joined
+    with a space after each, which takes a third of the room of an array; ``left`` counts them.
     """
-    word = F.explode("words").alias("word")
-    uses = titles.select("title", "source", F.size("words").alias("size"), word)
-    shop = F.xxhash64("source")
-    rarity = F.when(F.min(shop) != F.max(shop), F.count("*"))
-    rarities = uses.groupBy("word").agg(rarity.alias("uses")).dropna()
-    ranked = F.when(F.isnotnull("uses"), F.struct("uses", "word"))
-    place = F.pmod(F.hash("word"), F.lit(128))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place % 64)
-    halves = (F.when(F.floor(place / 64) == half, bit).otherwise(0) for half in (0, 1))
+    word_set = F.array_distinct(words(F.col("name")))
+    titles = checkpoint(offers.select("row_id", "source", word_set.alias("words")))
+    uses = titles.withColumns({"size": F.size("words"), "word": F.explode("words")}).drop("words")
+    rarities = uses.groupBy("word").agg(F.when(_at_several_shops(), F.count("*")).alias("uses"))
+    in_order = F.sort_array(F.collect_list(F.struct("uses", "word")))["word"]
+    rest = F.concat_ws(" ", in_order, F.lit(""))
     return (
-        lookup(uses, rarities, ["word"], "left")
-        .groupBy("title", "source", "size")
-        .agg(
-            F.sort_array(F.collect_list(ranked))["word"].alias("rest"),
-            *(F.bit_or(bits).alias(name) for name, bits in zip(_DIGEST, halves)),
-        )
+        lookup(uses, rarities.dropna(), ["word"])
+        .groupBy("row_id", "source", "size")
+        .agg(rest.alias("rest"), F.count("*").cast("int").alias("left"))
+        .withColumns({"signature": F.lit(""), "shared": F.lit(0)})
     )
 
 
-def _signatures(titles: DataFrame, threshold: float, length: int) -> DataFrame:
-    """Each title's signatures, with the ``reach``: the most words shared if those are the first."""
-    size = F.col("size")
-    may_share_fewer = (length - 1) / size >= threshold
-    may_meet_long = size / _MAX_WORDS_TO_COMBINE >= threshold
-    lengths = F.array(
-        F.when(size <= _MAX_WORDS_TO_COMBINE, length), F.when(may_share_fewer | may_meet_long, 1)
-    )
-    signed = _by_rarity(titles).withColumns(
-        {"length": F.explode(F.array_distinct(F.array_compact(lengths))), "signature": F.lit(0)}
-    )
-    for chosen in range(length):
-        wants_more = F.col("length") > chosen
-        choices = F.when(wants_more, F.col("rest")).otherwise(F.array(F.lit("")))
-        reach = F.when(wants_more, chosen + F.size("rest") - F.col("index"))
-        signed = (
-            signed.select("*", F.posexplode(choices).alias("index", "word"))
-            .withColumn("reach", reach.otherwise(F.col("reach")) if chosen else reach)
-            .where(F.col("reach") / size >= threshold)
-            .withColumns(
-                {
-                    "signature": F.xxhash64("signature", "word"),
-                    "rest": F.slice("rest", F.col("index") + 2, size),
-                }
-            )
-            .drop("index", "word")
-        )
-    return signed.select("signature", "title", "source", "size", "reach", *_DIGEST)
-
-
-def _with_shelves(signed: DataFrame, threshold: float) -> DataFrame:
-    """Each title with its own shelves, and other shops' whose ``ceiling`` is high enough."""
-    shelves = (
-        signed.groupBy(*_SHELF)
-        .agg(F.min("title").alias("match"), F.count("*").alias("members"))
-        .select("signature", F.struct(*_SHELF).alias("shelf"), "match", "members")
-    )
-    ceiling = _jaccard(F.least("reach", "shelf.reach"), F.col("size") + F.col("shelf.size"))
-    is_lead = (F.col("source") != F.col("shelf.source")) & (F.col("ceiling") >= threshold)
-    return (
-        lookup(signed, _unbounded(shelves), ["signature"])
-        .withColumns({"ceiling": ceiling, "is_member": F.struct(*_SHELF) == F.col("shelf")})
-        .where(F.col("is_member") | is_lead)
-        .drop("signature", "source", "reach")
+def _by_next_word(entries: DataFrame, threshold: float) -> DataFrame:
+    """An entry for each word that may be the next one ``shared`` with a similar title.
+
+    Each rest ends in an empty word. It stands for sharing no more, which a short title can afford.
+    """
+    word, left = F.col("word"), F.col("left") - F.col("skipped")
+    choices = entries.select("*", F.posexplode(F.split("rest", " ")).alias("skipped", "word"))
+    longer = choices.where((F.col("shared") + left) / F.col("size") >= threshold).select(
+        "row_id",
+        "source",
+        "size",
+        F.concat(word, F.lit(" "), "signature").alias("signature"),
+        (F.col("shared") + (word != "").cast("int")).alias("shared"),
+        F.call_function("substring_index", "rest", F.lit(" "), -left).alias("rest"),
+        F.greatest(left - 1, F.lit(0)).alias("left"),
     )
+    return longer.withColumn("member", F.xxhash64("source", "size", "rest"))
+
 
+def _shared_groups(entries: DataFrame, threshold: float) -> DataFrame:
+    """The groups of several shops: their ``members``, and the ``copies`` of each if divided."""
+    next_words = F.col("shared") + F.col("left") - F.ceil(F.col("size") * threshold) + 1
+    groups = entries.groupBy("signature").agg(
+        F.when(_at_several_shops(), F.count_distinct("member")).alias("members"),
+        F.avg(next_words).alias("copies"),
+    )
+    return groups.dropna()
 
-def _candidates(open_leads: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
-    """The members of the opened shelves that their digests cannot rule out.
 
-    Every bit in which two digests differ stands for at least one word that is not shared.
-    """
-    parts = F.least(F.ceil(F.col("members") / _MEMBERS_PER_PART), F.lit(_MAX_PARTS))
-    visits = open_leads.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-    own_part = F.pmod(F.xxhash64("title"), parts).alias("part")
-    placed = members.select("shelf", own_part, F.struct("title", *_DIGEST).alias("member"))
-    unshared = sum(F.bit_count(F.col(half).bitwiseXOR(F.col(f"member.{half}"))) for half in _DIGEST)
-    both_sizes = F.col("size") + F.col("shelf.size")
-    at_most = _jaccard(F.floor((both_sizes - unshared) / 2), both_sizes)
+def _blocks(entries: DataFrame, block_size: int) -> DataFrame:
+    """Each group's members in one row, or for too large a group in a row for every two parts."""
+    members = F.col("members")
+    parts = F.greatest(F.ceil(members * 2 / block_size), F.lit(2))
+    own, other = F.pmod("member", parts), F.col("other")
+    member = F.struct("signature", "member", "row_id", "source", "size", "shared", "rest")
     return (
-        visits.join(_unbounded(placed), ["shelf", "part"])
-        .where((at_most >= threshold) & (at_most > F.col("similarity")))
-        .select("title", F.col("member.title").alias("match"))
-        .distinct()
+        entries.groupBy(*_MEMBER, "source", "size", "shared", "rest", members)
+        .agg(F.min("row_id").alias("row_id"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .where(other != own)
+        .groupBy("signature", F.least(own, other), F.greatest(own, other))
+        .agg(F.collect_list(member).alias("block"))
+        .select("block")
     )
 
 
-def _compare(candidates: DataFrame, titles: DataFrame) -> DataFrame:
-    """The exact similarity of each ``title`` and candidate ``match``."""
-    titles = _unbounded(titles.select("title", "source", "words"))
-    matches = titles.toDF("match", "match_source", "match_words")
-    both = lookup(lookup(candidates, titles, ["title"], "left"), matches, ["match"], "left")
-    counted = both.withColumn("shared", F.size(F.array_intersect("words", "match_words")))
-    similarity = _jaccard(F.col("shared"), F.size("words") + F.size("match_words"))
-    return counted.select("title", "match", "match_source", similarity.alias("similarity"))
+def _match_blocks(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        members = pa.RecordBatch.from_struct_array(batch["block"].flatten())
+        shops = members["source"].dictionary_encode().indices.to_numpy()
+        sizes, signed = members["size"].to_numpy(), members["shared"].to_numpy()
+        owners, word_ids = _word_uses(members["rest"])
+        closest, similarity = np.zeros(len(members), int), np.zeros(len(members))
+        for start, end in pairwise([0, *batch["block"].value_lengths().to_numpy().cumsum()]):
+            block, used = slice(start, end), slice(*owners.searchsorted([start, end]))
+            shared = _words_in_common(owners[used] - start, word_ids[used], end - start)
+            shared += signed[start]
+            places, similarity[block] = _closest(shared, sizes[block], shops[block])
+            closest[block] = start + places
+        matches = {
+            "signature": members["signature"],
+            "member": members["member"],
+            "similarity": similarity,
+            "match_row_id": members["row_id"].take(closest),
+            "match_source": members["source"].take(closest),
+        }
+        yield pa.record_batch(matches).filter(similarity >= threshold)
+
+
+def _word_uses(rests: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For every word of every text in turn, the place of the text and a number for the word."""
+    split = pc.split_pattern(rests, " ")
+    is_word = pc.not_equal(split.flatten(), "")
+    word_ids = split.flatten().filter(is_word).dictionary_encode().indices
+    return split.value_parent_indices().filter(is_word).to_numpy(), word_ids.to_numpy()
+
+
+def _words_in_common(owners: np.ndarray, word_ids: np.ndarray, members: int) -> np.ndarray:
+    """For every two members, how many words both own."""
+    vocabulary, columns = np.unique(word_ids, return_inverse=True)
+    shared = np.zeros((members, members), np.float32)
+    for first in range(0, len(vocabulary), _WORDS_PER_PRODUCT):
+        width = min(len(vocabulary) - first, _WORDS_PER_PRODUCT)
+        chosen = (columns >= first) & (columns < first + width)
+        owned = np.zeros((members, width), np.float32)
+        owned[owners[chosen], columns[chosen] - first] = 1
+        shared += owned @ owned.T.copy()
+    return shared
+
+
+def _closest(
+    shared: np.ndarray, sizes: np.ndarray, shops: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each member, the place of the most similar member of another shop, and its similarity."""
+    shared *= shops[:, None] != shops
+    either = np.add.outer(sizes, sizes, dtype=float)
+    either -= shared
+    similarity = np.divide(shared, either, out=either)
+    places = similarity.argmax(axis=1)
+    return places, similarity[np.arange(len(places)), places]

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from listingflow.functions.keys import hashed
 from listingflow.operators.evaluation import keep_computed
 
 
@@ -33,10 +34,9 @@ def top_per(
     """The first ``count`` rows of each group, with their ``place`` from 1.
 
     Spark applies the limit inside every task before the shuffle, so a group sends at most
-    ``count`` rows from each task however large it is. The hash changes no group; it lets the sort
-    tell most keys apart without comparing their text.
+    ``count`` rows from each task however large it is.
     """
-    place = F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(*hashed(*keys)).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 

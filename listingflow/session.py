@@ -6,20 +6,23 @@ from contextlib import suppress
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Settings that Spark accepts only as it starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A rendered page can take megabytes, and the default is to read 4096 rows at a time.
-    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Recording the call site of every column operation slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # With a class loader for each session, compiling a stage makes a remote call for every name.
     "spark.sql.artifact.isolation.enabled": "false",
     # A job compiles more than the default hundred classes, and a stream reuses them in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Settings that apply unless the cluster or ``spark-submit --conf`` gives another value.
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # A rendered page can take megabytes, and the default is to read 4096 rows at a time.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Plans that hold the rule lists are long, and Spark describes them anew after every stage.
     "spark.sql.ui.explainMode": "simple",
     # Stream state holds one entry per page or card, far more than fits on the heap.
@@ -29,11 +32,32 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# Listings and pages take up about ten times as much in memory as in Parquet.
+INPUT_BYTES_PER_PARTITION = 32 * 1024**2
+MAX_SHUFFLE_PARTITIONS = 100_000
+
 
 def start_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Results are the same on any other session."""
-    settings = {**SETTINGS, **(overrides or {})}
-    return SparkSession.builder.appName("listingflow").config(map=settings).getOrCreate()
+    settings = {**STARTUP_SETTINGS, **(overrides or {})}
+    spark = SparkSession.builder.appName("listingflow").config(map=settings).getOrCreate()
+    for key in DEFAULT_SETTINGS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(key, DEFAULT_SETTINGS[key])
+    return spark
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Raise the number of shuffle partitions to suit a job's input, unless one has been chosen.
+
+    Adaptive execution merges the partitions that turn out small, but it does not add any to an
+    aggregate or a window, so it is better to start with too many.
+    """
+    if SHUFFLE_PARTITIONS not in spark.conf.getAll:
+        needed = min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+        if needed > int(spark.conf.get(SHUFFLE_PARTITIONS)):
+            spark.conf.set(SHUFFLE_PARTITIONS, needed)
 
 
 def session_like(spark: SparkSession, overrides: Mapping[str, str]) -> SparkSession:

@@ -33,8 +33,8 @@ class Location:
         return [entry.getPath().getName() for entry in entries]
 
     def size(self) -> int:
-        """The bytes in all files at or under the path."""
-        return self._files.getContentSummary(self._path).getLength()
+        """The bytes in all files at or under the path; 0 if it names none."""
+        return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
 
     def mean_file_size(self) -> float:
         """The average bytes in the files at or under the path; 0 if it names none."""

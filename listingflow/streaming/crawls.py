@@ -53,7 +53,9 @@ def new_products(cards: DataFrame, seen_keys: DataFrame, output: str) -> LiveTab
 
     def announce(arrived: DataFrame, batch: int) -> None:
         known = seen_keys.select(*PRODUCT).union(feed.versions(before=batch).select(*PRODUCT))
-        feed.add(batch, crawls.unseen(arrived.distinct(), known))
+        arrived = arrived.distinct()
+        # Narrowed to a small batch's products as it is scanned, the register is never shuffled.
+        feed.add(batch, crawls.unseen(arrived, lookup(known, arrived, PRODUCT, "left_semi")))
 
     return LiveTable(resumable(products, output).foreachBatch(announce), feed.read)
 

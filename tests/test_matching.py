@@ -36,7 +36,7 @@ def test_every_offer_gets_its_most_similar_title(spark, data_dir):
 
 @pytest.mark.parametrize("threshold, signature_words", [(0.7, 2), (0.5, 3)])
 def test_titles_of_any_length_are_matched_exactly(spark, monkeypatch, threshold, signature_words):
-    monkeypatch.setattr("listingflow.operators.similarity._MEMBERS_PER_PART", 2)
+    monkeypatch.setattr("listingflow.operators.similarity._WORDS_PER_PRODUCT", 32)
     chance = random.Random(11)
     offers = [
         {
@@ -47,7 +47,20 @@ def test_titles_of_any_length_are_matched_exactly(spark, monkeypatch, threshold,
         for row_id, length in enumerate([0, 1, 2, 3, 5, 10, 13, 20, 60, 80, 90] * 25)
     ]
     rows = frame(spark, "row_id bigint, source string, name string", offers)
-    assert_best_matches(similar_titles(rows, threshold, signature_words), offers, threshold)
+    matched = similar_titles(rows, threshold, signature_words, block_size=4)
+    assert_best_matches(matched, offers, threshold)
+
+
+def test_crowded_groups_are_divided_without_losing_a_match(spark):
+    chance = random.Random(12)
+    names = [" ".join(chance.sample("abcdefghijkl", chance.randint(1, 9))) for _ in range(500)]
+    names += [f"Kel Go slim grey laptop with bag KG{n % 150}" for n in range(250)]
+    offers = [
+        {"row_id": row_id, "source": chance.choice("ABC"), "name": name}
+        for row_id, name in enumerate(names)
+    ]
+    rows = frame(spark, "row_id bigint, source string, name string", offers)
+    assert_best_matches(similar_titles(rows, block_size=40), offers)
 
 
 def test_components_of_chains_stars_and_scattered_edges(spark):

@@ -15,6 +15,7 @@ from listingflow.operators.cleaning import prepare_listings
 from listingflow.operators.offers import current_offers
 from listingflow.operators.ordering import number_rows
 from listingflow.operators.skew import lookup
+from listingflow.session import SHUFFLE_PARTITIONS, size_shuffles
 from listingflow.shops import JUMIA
 from listingflow.sources.exports import unpack_archive
 from listingflow.sources.tables import load
@@ -113,6 +114,21 @@ def test_restored_files_survive_failed_tasks(spark, tmp_path):
     assert restored == {f"{n}__a.csv": str(n) for n in range(3)}
 
 
+def test_shuffles_grow_with_the_input_unless_their_size_was_chosen(spark):
+    chosen, unset = spark.newSession(), spark.newSession()
+    unset.conf.unset(SHUFFLE_PARTITIONS)
+    size_shuffles(unset, 1024**2)
+    assert unset.conf.get(SHUFFLE_PARTITIONS) == "200"
+    for session in (chosen, unset):
+        size_shuffles(session, 1024**4)
+    assert [s.conf.get(SHUFFLE_PARTITIONS) for s in (chosen, unset)] == ["4", "32768"]
+
+
+def test_recommended_settings_give_way_to_chosen_ones(spark):
+    assert spark.conf.get("spark.sql.session.timeZone") == "Pacific/Chatham"
+    assert spark.conf.get("spark.sql.parquet.columnarReaderBatchSize") == "256"
+
+
 def test_checkpoints_go_to_the_shared_folder(spark):
     folder = Path(urlparse(shared_folder(spark)).path)
     before = set(folder.rglob("rdd-*"))
