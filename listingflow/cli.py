@@ -41,28 +41,33 @@ def run_query(
     result.show(rows, truncate=40)
 
 
-def run_weekly(spark: SparkSession, listings: str, output: str, today: date | None = None) -> None:
+def run_weekly(
+    spark: SparkSession, listings: str, output: str, today: date | None = None
+) -> DataFrame:
     """Merge every week that has ended since the last run into the stored catalogue."""
-    incremental.merge_weekly_loads(spark, listings, output, today or datetime.now(UTC).date())
+    today = today or datetime.now(UTC).date()
+    return incremental.merge_weekly_loads(spark, listings, output, today)
 
 
-def _run_live(live: LiveTable, every: str | None) -> None:
-    if every:
-        live.follow(every).awaitTermination()
-    else:
-        live.catch_up()
+def _run_live(live: LiveTable, every: str | None) -> DataFrame:
+    if not every:
+        return live.catch_up()
+    live.follow(every).awaitTermination()
+    return live.read()
 
 
-def run_ingest(spark: SparkSession, folder: str, output: str, every: str | None = None) -> None:
+def run_ingest(
+    spark: SparkSession, folder: str, output: str, every: str | None = None
+) -> DataFrame:
     """Load the CSV exports that have landed in a folder since the last run."""
-    _run_live(ingest_exports(spark, folder, output), every)
+    return _run_live(ingest_exports(spark, folder, output), every)
 
 
 def run_stream(
     spark: SparkSession, table: str, data_dir: str, output: str, every: str | None = None
-) -> None:
+) -> DataFrame:
     """Bring a live table up to date with what has arrived in a data folder since the last run."""
-    _run_live(STREAM_JOBS[table].open(spark, data_dir, output), every)
+    return _run_live(STREAM_JOBS[table].open(spark, data_dir, output), every)
 
 
 JOBS: dict[str, Callable[..., DataFrame | None]] = {
@@ -87,6 +92,9 @@ JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "query": run_query,
 }
 
+# These jobs store their table as a series of changes, which other tools cannot read as it is.
+_INCREMENTAL_JOBS = ("register", "weekly", "ingest", "stream")
+
 
 def shop_list(text: str) -> tuple[Shop, ...]:
     """The shops in a comma-separated list."""
@@ -164,6 +172,9 @@ def _parser() -> argparse.ArgumentParser:
             else:
                 option = "--" + parameter.name.replace("_", "-")
                 command.add_argument(option, default=parameter.default, **how)
+        if name in _INCREMENTAL_JOBS:
+            meaning = "afterwards, write the job's table to 'snapshot' as plain Parquet"
+            command.add_argument("--snapshot", action="store_true", help=meaning)
     return parser
 
 
@@ -184,7 +195,7 @@ def _print_report(spark: SparkSession, path: str) -> None:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, then print its report."""
     arguments = vars(_parser().parse_args(argv))
-    command = arguments.pop("command")
+    command, wants_snapshot = arguments.pop("command"), arguments.pop("snapshot", False)
     if command == "list":
         for name, query in queries.by_name().items():
             print(f"{name:26}{_summary(query)}")
@@ -194,8 +205,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or start_session()
     inputs = filter(None, map(arguments.get, _INPUTS))
     size_shuffles(spark, sum(Location(spark, path).size() for path in inputs))
-    JOBS[command](spark, **arguments)
+    table = JOBS[command](spark, **arguments)
     output = arguments["output"]
+    if wants_snapshot:
+        save_table(table, f"{output}/snapshot")
     if output and Location(spark, report_path(output)).exists():
         _print_report(spark, report_path(output))
     if output:

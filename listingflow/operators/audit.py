@@ -157,8 +157,9 @@ def fill_rates(catalogue: DataFrame) -> DataFrame:
 
 def price_snapshot(catalogue: DataFrame) -> DataFrame:
     """The size, price range and exact median price of a catalogue that is given row by row."""
-    prices = distribution(catalogue, [], "price").select("count", "min", "median", "max")
-    return prices.toDF("listings", "min_price", "median_price", "max_price")
+    prices = distribution(catalogue.withColumn("all", F.lit(True)), ["all"], "price")
+    figures = (F.max(name).alias(f"{name}_price") for name in ("min", "median", "max"))
+    return prices.agg(_total(F.col("count")).alias("listings"), *figures)
 
 
 def top_brands(catalogue: DataFrame, count: int = 6) -> DataFrame:

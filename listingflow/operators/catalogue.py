@@ -20,7 +20,7 @@ from listingflow.operators.cleaning import (
 from listingflow.operators.evaluation import keep_computed
 from listingflow.operators.ordering import distribution, number_rows
 from listingflow.operators.repeats import cleaned_descriptions
-from listingflow.operators.skew import first_per, lookup
+from listingflow.operators.skew import broadcast_if_small, first_per, lookup
 from listingflow.schema import CONFIGURATION, CONFIGURATION_PARTS
 from listingflow.workspace import checkpoint
 
@@ -114,9 +114,10 @@ def cheapest_credible_offers(offers: DataFrame, max_discount: float = 0.5) -> Da
     price = F.col("price")
     comparable = checkpoint(comparable_offers(offers).select(*CONFIGURATION, *shown))
     usual = distribution(comparable.where(price > 0), CONFIGURATION, "price")
+    medians = broadcast_if_small(usual.select(*CONFIGURATION, "median"))
     credible = price >= F.col("median") * (1 - max_discount)
     return (
-        lookup(comparable, usual.select(*CONFIGURATION, "median"), CONFIGURATION)
+        lookup(comparable, medians, CONFIGURATION)
         .groupBy(*CONFIGURATION, F.col("median").alias("median_price"))
         .agg(
             F.min(F.when(credible, F.struct(*shown))).alias("cheapest"),
@@ -133,7 +134,7 @@ def listing_fates(listings: DataFrame) -> DataFrame:
     usable, itself = F.col("status") == "kept", F.struct("price", "row_id")
     competes = usable & all_known()
     winners = rows.where(competes).groupBy(*CONFIGURATION).agg(F.min(itself).alias("kept"))
-    rivals = lookup(rows.where(competes), winners, CONFIGURATION)
+    rivals = lookup(rows.where(competes), broadcast_if_small(winners), CONFIGURATION)
     others = rows.where(~competes).withColumn("kept", F.when(usable, itself))
     fate = (
         F.when(~usable, F.col("status"))

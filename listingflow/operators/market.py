@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from listingflow.functions.keys import shop_rank
 from listingflow.operators.catalogue import comparable_offers
 from listingflow.operators.ordering import distribution
-from listingflow.operators.skew import lookup, top_per
+from listingflow.operators.skew import broadcast_if_small, lookup, top_per
 from listingflow.schema import CONFIGURATION, NOT_SPECIFIED
 from listingflow.shops import SHOP_NAMES
 from listingflow.workspace import checkpoint
@@ -70,11 +70,11 @@ def price_outliers(offers: DataFrame, min_peers: int = 5, max_score: float = 3.5
     peers = ["processor", "gpu"]
     priced = _with_processor(offers, "gpu", "price")
     centres = distribution(priced, peers, "price").where(F.col("count") >= min_peers)
-    centres = centres.select(*peers, F.col("median").alias("median_price"))
+    centres = broadcast_if_small(centres.select(*peers, F.col("median").alias("median_price")))
     excess = F.col("price") - F.col("median_price")
-    centred = checkpoint(lookup(priced, centres, peers).withColumn("distance", F.abs(excess)))
+    centred = lookup(priced, centres, peers).withColumn("distance", F.abs(excess))
     spreads = distribution(centred, peers, "distance").select(*peers, "count", "median")
-    scored = lookup(centred, spreads, peers).select(
+    scored = lookup(centred, broadcast_if_small(spreads), peers).select(
         "row_id",
         *peers,
         "price",

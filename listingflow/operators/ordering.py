@@ -3,14 +3,20 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from listingflow.operators.skew import lookup
+from listingflow.operators.skew import broadcast_if_small, lookup
 from listingflow.workspace import checkpoint, small_table
 
-# Values in one band differ by about a thousandth.
-_BANDS_PER_LOG_UNIT = 1024
+# The most distinct values of a group that one task is given to find their median.
+MAX_VALUES_PER_GROUP = 20_000
+
+# Seven cuts into this many bands tell any two doubles apart.
+_BANDS = 1024
+_MAX_CUTS = 7
+
+_SPAN = ("_values", "_low", "_high")
 
 
 def number_rows(rows: DataFrame, name: str) -> DataFrame:
@@ -34,58 +40,70 @@ def number_rows(rows: DataFrame, name: str) -> DataFrame:
 
 
 def distribution(
-    rows: DataFrame, keys: Sequence[str], column: str, occurrences: str | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    occurrences: str | None = None,
+    max_values: int = MAX_VALUES_PER_GROUP,
 ) -> DataFrame:
     """For each group, the ``count``, ``min``, exact ``median``, ``mean`` and ``max`` of a column.
 
     If the rows hold each group's values only once, name the column with their ``occurrences``.
 
-    Spark's own median holds all of a group's distinct values in one task's memory. Here they are
-    counted in narrow bands first. The running count over the bands shows which band holds the
-    middle, and only the values of that band are put in order.
+    Spark's own median holds all of a group's distinct values in one task's memory. So in a group
+    with more than ``max_values`` of them, a narrow span around the middle is found first. Moving
+    the values outside it to its ends leaves few distinct ones, and the median as it is.
     """
     if occurrences:
         counted = rows.select(*keys, column, occurrences)
     else:
         counted = rows.groupBy(*keys, column).agg(F.count(column))
-    tally = checkpoint(counted.toDF(*keys, "_value", "_rows"))
-    value, size, through = F.col("_value"), F.col("_rows"), F.col("_through")
-    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
-    tally = tally.where(size > 0).withColumn("_band", band)
-
-    # One value or band meets this for an odd count, and up to two for an even count.
-    in_middle = F.col("count").between(2 * (through - size), 2 * through)
-
-    group = Window.partitionBy(*keys)
-    bands = tally.groupBy(*keys, "_band").agg(
-        F.sum(size).alias("_rows"),
+    value, size = F.col("_value"), F.col("_rows")
+    tally = checkpoint(counted.toDF(*keys, "_value", "_rows")).where(size > 0)
+    spans = tally.groupBy(*keys).agg(F.count("*"), F.min(value), F.max(value)).toDF(*keys, *_SPAN)
+    crowded = spans.where(F.col("_values") > max_values)
+    central = value
+    if not crowded.isEmpty():
+        tally = lookup(tally, _narrowed(tally, crowded, keys, max_values), keys, "left")
+        central = _moved_into_span()
+    return tally.groupBy(*keys).agg(
+        F.sum(size).alias("count"),
         F.min(value).alias("min"),
-        F.sum(value * size).alias("sum"),
+        F.percentile(central, 0.5, size).alias("median"),
+        (F.sum(value * size) / F.sum(size)).alias("mean"),
         F.max(value).alias("max"),
     )
-    middle_bands = (
-        bands.withColumns(
-            {
-                "_through": F.sum(size).over(group.orderBy("_band")),
-                "count": F.sum(size).over(group),
-                "min": F.min("min").over(group),
-                "sum": F.sum("sum").over(group),
-                "max": F.max("max").over(group),
-            }
-        )
-        .where(in_middle)
-        .select(*keys, "_band", (through - size).alias("_before"), "count", "min", "sum", "max")
-    )
-    in_band = Window.partitionBy(*keys, "_band").orderBy(value)
-    middle_values = (
-        lookup(tally, middle_bands, [*keys, "_band"])
-        .withColumn("_through", F.col("_before") + F.sum(size).over(in_band))
-        .where(in_middle)
-    )
-    return middle_values.groupBy(*keys).agg(
-        F.coalesce(F.max("count"), F.lit(0)).alias("count"),
-        F.min("min").alias("min"),
-        (F.min(value) / 2 + F.max(value) / 2).alias("median"),
-        (F.max("sum") / F.max("count")).alias("mean"),
-        F.max("max").alias("max"),
+
+
+def _moved_into_span() -> Column:
+    return F.least(F.greatest("_value", "_low"), "_high")
+
+
+def _narrowed(tally: DataFrame, spans: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """Narrow the spans around their medians until none holds more than ``limit`` values."""
+    spans = broadcast_if_small(spans)
+    for _ in range(_MAX_CUTS):
+        spans = broadcast_if_small(_middle_bands(lookup(tally, spans, keys), keys))
+        if spans.where(F.col("_values") > limit).isEmpty():
+            break
+    return spans
+
+
+def _middle_bands(tally: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut each group's span into bands of equal ratio, and keep the one that holds the median."""
+    size, through, moved = F.col("_rows"), F.col("_through"), _moved_into_span()
+    low, high, place = (F.signum(x) * F.log1p(F.abs(x)) for x in ("_low", "_high", moved))
+    group = Window.partitionBy(*keys)
+    counts = {"_through": group.orderBy("_band"), "_all": group}
+    # If the middle lies between two bands, these are the ends of the gap between them.
+    ends = F.min("_high"), F.max("_low")
+    return (
+        tally.groupBy(*keys, F.floor(F.try_divide(place - low, high - low) * _BANDS))
+        .agg(F.sum(size), F.count_if(moved == F.col("_value")), F.min(moved), F.max(moved))
+        .toDF(*keys, "_band", "_rows", *_SPAN)
+        .withColumns({name: F.sum(size).over(window) for name, window in counts.items()})
+        .where(F.col("_all").between(2 * (through - size), 2 * through))
+        .groupBy(*keys)
+        .agg(F.sum("_values"), F.least(*ends), F.greatest(*ends))
+        .toDF(*keys, *_SPAN)
     )

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.functions.text import words
-from listingflow.operators.skew import lookup
+from listingflow.operators.skew import broadcast_if_small, lookup
 from listingflow.workspace import checkpoint
 
 # The matrices for this many members take about 150 MB.
@@ -56,7 +56,7 @@ def similar_titles(
     undivided, entered, settled = _by_rarity(offers), [], []
     for length in range(1, signature_words + 1):
         entries = checkpoint(_by_next_word(undivided, threshold))
-        groups = checkpoint(_shared_groups(entries, threshold))
+        groups = broadcast_if_small(_shared_groups(entries, threshold))
         divide = (F.col("members") > block_size) & (F.col("copies") <= _MAX_COPIES)
         divide &= F.lit(length < signature_words)
         entered.append(entries.select("row_id", "source", *_MEMBER))
@@ -95,7 +95,7 @@ def _by_rarity(offers: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("uses", "word")))["word"]
     rest = F.concat_ws(" ", in_order, F.lit(""))
     return (
-        lookup(uses, rarities.dropna(), ["word"])
+        lookup(uses, broadcast_if_small(rarities.dropna()), ["word"])
         .groupBy("row_id", "source", "size")
         .agg(rest.alias("rest"), F.count("*").cast("int").alias("left"))
         .withColumns({"signature": F.lit(""), "shared": F.lit(0)})

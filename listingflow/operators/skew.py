@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from listingflow.functions.keys import hashed
 from listingflow.operators.evaluation import keep_computed
+from listingflow.workspace import checkpoint
+
+MAX_BROADCAST_BYTES = 32 * 1024**2
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -28,6 +31,18 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return joined.drop(*packed, "_found")
 
 
+def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Compute a table for :func:`lookup` now, and have it broadcast if it proves to be small.
+
+    Spark guesses a summary to be about as large as its input. By the time that adaptive execution
+    knows better, it has already shuffled all the rows that were to be joined to it.
+    """
+    stored = checkpoint(table)
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(table.columns)
+    [size] = stored.agg(F.zeroifnull(F.sum(row_bytes))).first()
+    return F.broadcast(stored) if size <= max_bytes else stored
+
+
 def top_per(
     rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

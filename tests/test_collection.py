@@ -193,9 +193,9 @@ def test_shops_without_listings_are_skipped(spark, tmp_path):
 def test_only_a_complete_and_current_raw_table_is_reused(spark, tmp_path, monkeypatch):
     collections = []
 
-    def counted(*arguments):
+    def counted(*arguments, **options):
         collections.append(arguments)
-        return collect.read_parsed_pages(*arguments)
+        return collect.read_parsed_pages(*arguments, **options)
 
     def names(inputs: list[str]) -> list[tuple]:
         result = end_to_end.pages_to_catalogue(spark, *inputs, str(tmp_path / "out"))

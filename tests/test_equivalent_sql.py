@@ -21,6 +21,12 @@ SENSITIVE_TO_EMPTY_INPUT = [
     "daily_catalogues",
     "catalogue_changes",
     "listing_churn",
+    "collection_gaps",
+    "genuine_discounts",
+    "listing_fates",
+    "price_cube",
+    "price_outliers",
+    "source_counts",
     "top_rated_offers",
     "stream_site_hours",
 ]

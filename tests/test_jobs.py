@@ -81,8 +81,8 @@ def test_the_parts_of_a_configuration_can_be_chosen(spark, tmp_path):
 
 def test_a_stream_catches_up_from_the_command_line(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", raw_listings=[listing(1), listing(2, price="free")])
-    main(["stream", "hours", data_dir, str(tmp_path / "out")])
-    [hour] = records(spark.read.parquet(str(tmp_path / "out" / "hours")))
+    main(["stream", "hours", data_dir, str(tmp_path / "out"), "--snapshot"])
+    [hour] = records(spark.read.parquet(str(tmp_path / "out" / "snapshot")))
     assert (hour["listings"], hour["rejected"]) == (2, 1)
 
 

@@ -14,7 +14,7 @@ from listingflow.operators.catalogue import build_catalogue, comparable_offers
 from listingflow.operators.cleaning import prepare_listings
 from listingflow.operators.offers import current_offers
 from listingflow.operators.ordering import number_rows
-from listingflow.operators.skew import lookup
+from listingflow.operators.skew import broadcast_if_small, lookup
 from listingflow.session import SHUFFLE_PARTITIONS, size_shuffles
 from listingflow.shops import JUMIA
 from listingflow.sources.exports import unpack_archive
@@ -91,6 +91,16 @@ def test_a_lookup_splits_a_key_that_holds_a_third_of_the_rows(spark, explain, co
     assert "skew=true" in explain(totals)
 
 
+@pytest.mark.parametrize("key_length, join", [(1, "BroadcastHashJoin"), (900, "SortMergeJoin")])
+def test_a_summary_is_broadcast_only_if_it_proves_small(
+    spark, explain, configure, key_length, join
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(100).selectExpr(f"repeat(string(id % 3), {key_length}) AS key")
+    summary = broadcast_if_small(rows.groupBy("key").count(), max_bytes=1000)
+    assert join in operators(explain(lookup(rows, summary, ["key"])))
+
+
 def failing_once(rows):
     """The same rows, from tasks that break down at the end of their first attempt."""
 

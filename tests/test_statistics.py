@@ -30,13 +30,15 @@ from tests.support import (
 )
 
 
-def test_medians_are_exact(spark):
+@pytest.mark.parametrize("max_values", [3, 1000])
+def test_medians_are_exact(spark, max_values):
     chance = random.Random(1)
     groups = {
         "single": [5.0],
         "far apart": [0.0, 1e300],
         "signs": [-3.0, -1.0, 0.0, 2.0],
         "one band": [30000 + chance.random() for _ in range(500)],
+        "one band and outliers": [1e300, 0.0, 7.0, *(30000 + n / 1e6 for n in range(400))],
         None: [float(chance.choice([1, 1, 1, 2, 50000])) for _ in range(301)],
     }
     rows = frame(spark, "kind string, x double", [(k, x) for k in groups for x in groups[k]])
@@ -51,7 +53,7 @@ def test_medians_are_exact(spark):
         }
         for kind, values in groups.items()
     ]
-    found = distribution(rows.repartition(3), ["kind"], "x")
+    found = distribution(rows.repartition(3), ["kind"], "x", max_values=max_values)
     assert_same_rows(found, expected)
     medians = {row["kind"]: row["median"] for row in expected}
     assert dict(tuples(found.select("kind", "median"))) == medians
