@@ -46,9 +46,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A line in which every quoted field is closed again.
 _CLOSED_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?+'
-_WHOLE_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
 
 
 def is_csv(path: str) -> bool:
@@ -104,8 +102,13 @@ def read_csv(
     return rows.select(*(without_null_tokens(_quoted(name)).alias(name) for name in rows.columns))
 
 
+def is_whole_record(line: str) -> Column:
+    """Whether a line of CSV closes every quoted field that it opens."""
+    return F.col(line).rlike(rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z")
+
+
 def _has_quoted_line_break(lines: DataFrame) -> bool:
-    found = not lines.where(~F.col("value").rlike(_WHOLE_RECORD)).isEmpty()
+    found = not lines.where(~is_whole_record("value")).isEmpty()
     if found:
         log.warning("Some values span lines, so each of these large CSV files is read by one task")
     return found
@@ -116,9 +119,14 @@ def read_numbered_csv(spark: SparkSession, path: str, split_above: int = SPLIT_B
     rows = read_csv(spark, path, split_above=split_above)
     if "row_id" in rows.columns:
         return rows.withColumn("row_id", F.col("row_id").cast("bigint"))
+    return number_in_reading_order(rows, "row_id")
+
+
+def number_in_reading_order(rows: DataFrame, name: str) -> DataFrame:
+    """Number rows that come straight from files, by file name and then by place in the file."""
     origin = {
         "_file": F.input_file_name(),
         "_block": F.input_file_block_start(),
         "_line": F.monotonically_increasing_id(),
     }
-    return number_rows(rows.withColumns(origin).orderBy(*origin), "row_id").drop(*origin)
+    return number_rows(rows.withColumns(origin).orderBy(*origin), name).drop(*origin)

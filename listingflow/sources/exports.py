@@ -6,7 +6,7 @@ An export is known by its ``file_name``. If that starts with a number and two un
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -14,9 +14,15 @@ from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listingflow.operators.skew import broadcast_if_small, lookup
 from listingflow.schema import INPUT_COLUMNS
 from listingflow.session import session_like
-from listingflow.sources.csv_tables import BYTE_ORDER_MARK, without_null_tokens
+from listingflow.sources.csv_tables import (
+    BYTE_ORDER_MARK,
+    is_whole_record,
+    number_in_reading_order,
+    without_null_tokens,
+)
 from listingflow.sources.storage import SPLIT_BYTES, Location
 from listingflow.sources.tables import BATCH_BYTES, file_stream
 from listingflow.workspace import small_table
@@ -36,13 +42,46 @@ _WHOLE_FILES = {
 _VISIBLE_CSV = re.compile(r"[^._].*\.csv$")
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all CSV files of a folder, as :func:`split_records` gives them."""
-    sizes = _file_sizes(spark, folder).values()
+def read_records(spark: SparkSession, folder: str, split_above: int = SPLIT_BYTES) -> DataFrame:
+    """The records of all CSV files of a folder, as :func:`split_records` gives them.
+
+    A file of more than ``split_above`` bytes is shared between tasks, unless a value spans lines.
+    """
+    sizes = _file_sizes(spark, folder)
+    files = _named(spark.read.load(folder, **_WHOLE_FILES))
+    large = {name for name, size in sizes.items() if size > split_above}
+    if not large:
+        return _records_of_files(files, list(sizes.values()))
+    lines = _lines(spark, folder).where(F.col("file_name").isin(large))
+    spanning = lines.where(~is_whole_record("record")).select("file_name").distinct()
+    shared = large - {row.file_name for row in spanning.collect()}
+    is_shared = F.col("file_name").isin(shared)
+    others = _records_of_files(files.where(~is_shared), [sizes[n] for n in sizes.keys() - shared])
+    return others.unionByName(_records_of_lines(lines.where(is_shared)))
+
+
+def _records_of_files(files: DataFrame, sizes: list[int]) -> DataFrame:
     # Exports are small, and by default no task would get more than 32 of them.
-    tasks = spark.sparkContext.defaultParallelism + sum(sizes) // SPLIT_BYTES
-    files = _named_contents(spark.read.load(folder, **_WHOLE_FILES)).coalesce(tasks)
-    return split_records(files, spread=is_lopsided(max(sizes, default=0), sum(sizes), tasks))
+    tasks = files.sparkSession.sparkContext.defaultParallelism + sum(sizes) // SPLIT_BYTES
+    lopsided = is_lopsided(max(sizes, default=0), sum(sizes), tasks)
+    return split_records(files.coalesce(tasks), spread=lopsided)
+
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    text = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv")
+    line = F.regexp_replace("value", r"\r\z", "").alias("record")
+    return _named(text, "value").select(*FILE, line).where(F.col("record") != "")
+
+
+def _records_of_lines(lines: DataFrame) -> DataFrame:
+    numbered = number_in_reading_order(lines, "line")
+    headers = numbered.groupBy("file_name").agg(
+        F.min("line").alias("header_line"), _fields(F.min_by("record", "line")).alias("header")
+    )
+    layouts = broadcast_if_small(headers.select("file_name", "header_line", *_layout()))
+    record_no = (F.col("line") - F.col("header_line")).cast("int")
+    records = lookup(numbered, layouts, ["file_name"]).withColumn("record_no", record_no)
+    return _by_layout(records.where(F.col("record_no") > 0), FILE)
 
 
 def is_lopsided(largest: int, total: int, tasks: int) -> bool:
@@ -55,7 +94,7 @@ def stream_exports(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BY
     # By default, looking up the files of a batch takes one task for each file.
     cores = str(spark.sparkContext.defaultParallelism)
     spark = session_like(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
-    return _named_contents(file_stream(spark, batch_bytes).load(folder, **_WHOLE_FILES))
+    return _named(file_stream(spark, batch_bytes).load(folder, **_WHOLE_FILES))
 
 
 def blank_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +105,7 @@ def blank_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 def list_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The id and name of every CSV file of a folder. No file is opened."""
-    filled = _named_contents(spark.read.load(folder, **_WHOLE_FILES)).select(*FILE)
+    filled = _named(spark.read.load(folder, **_WHOLE_FILES)).select(*FILE)
     return filled.union(blank_exports(spark, folder))
 
 
@@ -76,9 +115,9 @@ def _file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     return {e.base_name: e.size for e in entries if e.is_file and _VISIBLE_CSV.match(e.base_name)}
 
 
-def _named_contents(files: DataFrame) -> DataFrame:
+def _named(files: DataFrame, text: str = "content") -> DataFrame:
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    named = files.select(name.alias("file_name"), F.col("content").cast("string"))
+    named = files.select(name.alias("file_name"), F.col(text).cast("string"))
     return named.select(_file_id(), "*")
 
 
@@ -110,20 +149,24 @@ def split_records(exports: DataFrame, spread: bool = False) -> DataFrame:
     lines = F.array_remove(F.regexp_extract_all("content", F.lit(_RECORD), 1), "")
     files = exports.select(*carried, lines.alias("lines"))
     files = files.withColumn("header", _fields(F.get("lines", 0)))
-    records = files.select(
-        *carried,
-        F.size("header").alias("width"),
-        *(F.array_position("header", name).cast("int").alias(name) for name in INPUT_COLUMNS),
-        "lines",
-    ).select("*", F.posexplode(F.slice("lines", 2, F.size("lines"))).alias("index", "record"))
+    body = F.posexplode(F.slice("lines", 2, F.size("lines"))).alias("index", "record")
+    records = files.select(*carried, *_layout(), "lines").select("*", body)
     if spread:
         records = records.repartition(exports.sparkSession.sparkContext.defaultParallelism)
-    records = records.withColumn(
-        "fields", F.transform(_fields(F.col("record")), without_null_tokens)
-    )
-    return records.select(
+    return _by_layout(records.withColumn("record_no", F.col("index") + 1), carried)
+
+
+def _layout() -> list[Column]:
+    """A ``header``'s ``width``, and the place of each listing column in it; 0 if that is absent."""
+    places = (F.array_position("header", name).cast("int").alias(name) for name in INPUT_COLUMNS)
+    return [F.size("header").alias("width"), *places]
+
+
+def _by_layout(records: DataFrame, carried: Sequence[str]) -> DataFrame:
+    fields = F.transform(_fields(F.col("record")), without_null_tokens)
+    return records.withColumn("fields", fields).select(
         *carried,
-        (F.col("index") + 1).alias("record_no"),
+        "record_no",
         *(F.get("fields", F.col(name) - 1).alias(name) for name in INPUT_COLUMNS),
         (F.col("brand") > 0).alias("has_brand"),
         (F.col("model_name") > 0).alias("has_model_name"),
