@@ -91,7 +91,7 @@ def best_value_offers(features: DataFrame) -> DataFrame:
     offers = _with_processor(features, "source", "ram_gb", "storage_gb", "price")
     offers = offers.dropna(subset=sizes)
     cheapest = offers.groupBy(*sizes).agg(F.min("price").alias("price"))
-    best = lookup(offers, _unbeaten(cheapest), [*sizes, "price"], "left_semi")
+    best = lookup(offers, broadcast_if_small(_unbeaten(cheapest)), [*sizes, "price"], "left_semi")
     return best.select("row_id", "source", *sizes, "price")
 
 

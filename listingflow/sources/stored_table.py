@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from listingflow.operators.skew import first_per
 from listingflow.sources.storage import Location
+from listingflow.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -91,7 +92,8 @@ class StoredTable:
         """
         needed = self._needed(batch)
         if self._combine and len(needed) > self._max_changes:
-            changes = rows.select(*self.schema.names, F.lit(batch).alias("batch"))
+            # Stored first, so that figures observed on the rows do not count a repeated task twice.
+            changes = checkpoint(rows.select(*self.schema.names, F.lit(batch).alias("batch")))
             self.replace(batch, self._combine(self._scan(needed).unionByName(changes)), note)
         else:
             self._write(batch, "changes", rows, note)

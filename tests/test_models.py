@@ -7,8 +7,11 @@ import numpy as np
 import pytest
 
 from listingflow.cli import main
-from listingflow.models import brand_guess, fair_price
+from listingflow.models import accessories, brand_guess, fair_price
+from listingflow.models.training import TokenModel
 from listingflow.queries import learning
+from listingflow.sources.tables import stream_table, table_path
+from listingflow.streaming.live_table import resumable
 from tests.support import frame, listing, read_report, records, run_sql, tuples, write_tables
 
 
@@ -115,6 +118,16 @@ def test_the_laptop_catalogue_has_no_accessories_and_merges_derived_brands(spark
     assert sorted(tuples(catalogue)) == [(40, "Verlano", "Go"), (41, None, "Not Specified")]
 
 
+def test_accessories_can_be_dropped_from_a_stream(spark, tmp_path):
+    rows = [listing(1), listing(2, name="Verlano sleeve"), listing(3, name=None)]
+    raw = table_path(write_tables(tmp_path / "in", raw_listings=rows), "raw_listings")
+    model = TokenModel(intercept=1.0, weights={"sleeve": -2.0}).to_table(spark)
+    laptops = accessories.without_accessories(stream_table(spark, raw, "raw_listings"), model)
+    writer = resumable(laptops, str(tmp_path)).trigger(availableNow=True)
+    writer.start(str(tmp_path / "laptops")).awaitTermination()
+    assert row_ids(records(spark.read.parquet(str(tmp_path / "laptops")))) == [1]
+
+
 def test_segments_are_tight_and_distances_true(spark, sample_dir, tmp_path):
     result = learning.market_segments(spark, sample_dir, str(tmp_path))
     placed = {row["row_id"]: row for row in records(result)}

@@ -1,6 +1,7 @@
 """Stored tables: what a stop leaves behind, and what the next run makes of it."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -88,6 +89,19 @@ def test_weekly_merging_resumes_with_the_first_unfinished_load(spark, tmp_path):
     assert counts == [(2, 0), (1, 1), (0, 1)]
 
 
+def test_a_load_is_counted_rightly_when_it_changes_nothing_or_folds_the_table(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(incremental, "StoredTable", partial(StoredTable, max_changes=1))
+    prices = ["50", "60", "40", "70", "80"]
+    rows = [listing(n, price=price, stored_at=at(weeks=n)) for n, price in enumerate(prices)]
+    raw = raw_table(tmp_path / "in", [*rows, listing(9, brand=None)])
+    merged = incremental.merge_weekly_loads(spark, raw, str(tmp_path / "out"))
+    assert_same_rows(merged, run_sql("catalogue_upsert", tmp_path / "in"))
+    counts = [(n["inserted"], n["replaced"]) for n in read_notes(tmp_path / "out" / "catalogue")]
+    assert counts == [(2, 0), (0, 0), (0, 1), (0, 0), (0, 0)]
+
+
 def test_late_rows_refresh_only_their_days(spark, tmp_path):
     def files_of(day: str) -> list[Path]:
         return sorted((tmp_path / "out" / "daily" / f"scrape_date={day}").iterdir())
