@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from functools import partial
 from itertools import count
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -22,20 +23,25 @@ def connected_components(edges: DataFrame, edges_at_once: int = 2_000_000) -> Da
     that any task's share of the edges connects it to, and the edges are moved along (randomised
     contraction; Bögeholz et al., 2020). The graph shrinks by a constant share each time whatever
     its shape, so even long chains take only logarithmically many steps. A task holds about
-    ``edges_at_once`` edges in memory, however many it is given.
+    ``edges_at_once`` edges in memory, however many it is given, and the step in which that many
+    are left is the last.
     """
     merges = []
     for step in count():
         undirected = edges.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS)
         edges = checkpoint(undirected.where("node != neighbour").distinct())
-        if edges.isEmpty():
+        tasks = ceil(edges.count() / edges_at_once)
+        if not tasks:
             break
         ranks = F.array(*(F.xxhash64(F.lit(step), end) for end in _ENDS))
-        reachable = edges.select(F.array(*_ENDS).alias("nodes"), ranks.alias("ranks")).mapInArrow(
+        shares = edges.select(F.array(*_ENDS).alias("nodes"), ranks.alias("ranks")).coalesce(tasks)
+        reachable = shares.mapInArrow(
             partial(_lowest_reachable, edges_at_once), "node bigint, lowest bigint, rank bigint"
         )
         merge = reachable.groupBy("node").agg(F.min_by("lowest", "rank").alias("component"))
         merges.append(checkpoint(merge))
+        if tasks == 1:
+            break
         for end in _ENDS:
             moved = lookup(edges, merges[-1].toDF(end, "moved"), [end])
             edges = moved.drop(end).withColumnRenamed("moved", end)
