@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from listingflow.llm.arrays import bounds_of, runs
-from listingflow.llm.tasks import unused_name
+from listingflow.llm.tasks import by_position
 from listingflow.session import MAX_SHUFFLE_PARTITIONS
 
 PART_BYTES = 8 * 1024**2
@@ -38,9 +38,9 @@ class Corpus:
         cores = docs.sparkSession.sparkContext.defaultParallelism
         worth_spreading = min(cores, self.bytes // _SMALLEST_PART_BYTES + 1)
         self.parts = max(ceil(self.bytes / part_bytes), worth_spreading)
-        self._part = unused_name(docs, "part")
         part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.parts)).cast("int")
-        self._docs = self._grouped(docs.withColumn(self._part, part), self._part)
+        dealt = by_position(docs.select("*", part))
+        self._names, self._docs = docs.columns, self._grouped(dealt, dealt.columns[-1])
 
     def fingerprint_mask(self, spare_bits: int) -> np.uint64:
         """Keeps so many leading bits of a hash that they number the corpus's bytes, and some more.
@@ -55,26 +55,17 @@ class Corpus:
 
         A part that was sent no answers gets ``None`` for the entries.
         """
-        part = self._part
-        if answers is None:
-            return self._docs.applyInArrow(lambda docs: function(docs.drop(part)), schema)
-        return self._docs.cogroup(self._grouped(answers, "receiver")).applyInArrow(
-            lambda docs, mail: function(docs.drop(part), _unpack(mail)[1]), schema
-        )
+        return self._on_parts(lambda _, *inputs: function(*inputs), schema, answers)
 
     def ask(self, function: Callable[..., Entries], answers: DataFrame | None = None) -> DataFrame:
         """Like :meth:`apply`, for a function that returns entries to be sent to their buckets."""
         buckets = np.uint64(self.parts)
 
-        def send(key, entries):
-            bucket = (entries[0] >> np.uint64(32)) * buckets >> np.uint64(32)
-            return _pack(key[0].as_py(), bucket, entries)
+        def send(part: int, *inputs) -> pa.Table:
+            entries = function(*inputs)
+            return _pack(part, (entries[0] >> np.uint64(32)) * buckets >> np.uint64(32), entries)
 
-        if answers is None:
-            return self._docs.applyInArrow(lambda key, docs: send(key, function(docs)), _MAIL)
-        return self._docs.cogroup(self._grouped(answers, "receiver")).applyInArrow(
-            lambda key, docs, mail: send(key, function(docs, _unpack(mail)[1])), _MAIL
-        )
+        return self._on_parts(send, _MAIL, answers)
 
     def answer(
         self,
@@ -105,6 +96,18 @@ class Corpus:
             lambda key, mail, rows: reply(key, mail, rows), _MAIL
         )
 
+    def _on_parts(self, function: Callable[..., pa.Table], schema, answers: DataFrame | None):
+        names = self._names
+
+        def run(key, docs, *mail):
+            docs = pa.table(docs.columns[:-1], names)
+            return function(key[0].as_py(), docs, *(_unpack(each)[1] for each in mail))
+
+        if answers is None:
+            return self._docs.applyInArrow(lambda key, docs: run(key, docs), schema)
+        both = self._docs.cogroup(self._grouped(answers, "receiver"))
+        return both.applyInArrow(lambda key, docs, mail: run(key, docs, mail), schema)
+
     def _grouped(self, rows: DataFrame, number: str) -> GroupedData:
         partitions = min(self.parts, MAX_SHUFFLE_PARTITIONS)
         return rows.repartitionById(partitions, F.col(number)).groupBy(F.col(number))

@@ -41,6 +41,11 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def by_position(rows: DataFrame) -> DataFrame:
+    """The rows with numbered columns, since PySpark cannot hand a task a name with a dot in it."""
+    return rows.toDF(*(f"column{place}" for place in range(len(rows.columns))))
+
+
 def map_partitions(
     rows: DataFrame,
     function: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],
@@ -53,7 +58,12 @@ def map_partitions(
     """
     if _BATCH_SETTING not in rows.sparkSession.conf.getAll:
         rows.sparkSession.conf.set(_BATCH_SETTING, BATCH_BYTES)
-    return rows.mapInArrow(lambda batches: iter(function(_bounded(batches, heavy))), schema)
+    names = rows.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(_bounded((batch.rename_columns(names) for batch in batches), heavy))
+
+    return by_position(rows).mapInArrow(run, schema)
 
 
 def map_batches(
