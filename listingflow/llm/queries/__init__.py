@@ -65,7 +65,8 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the runs of 50 words that an earlier one has."""
     cut = cut_repeats(id_and_text(read(spark, data_dir, "documents")), window=50)
-    single_spaced = F.trim(F.regexp_replace("text", r"[ \t-\r]{2,}|[\t-\r]", " "))
+    kept = F.coalesce("text", F.lit(""))
+    single_spaced = F.trim(F.regexp_replace(kept, r"[ \t-\r]{2,}|[\t-\r]", " "))
     return cut.select("doc_id", "cut.n_words", "cut.n_removed", _digest(single_spaced, "kept"))
 
 

@@ -20,7 +20,8 @@ windows AS MATERIALIZED (
         doc_id, item_id, width,
         unnest(range(1, len(words) - width + 2)) AS place,
         unnest(list_transform(
-            range(1, len(words) - width + 2), i -> array_to_string(words[i:i + width - 1], ' ')
+            range(1, len(words) - width + 2),
+            lambda i: array_to_string(words[i:i + width - 1], ' ')
         )) AS content
     FROM split JOIN widths ON doc_id IS NOT NULL OR width = least(len(words), 10)
 ),
