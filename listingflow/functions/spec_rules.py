@@ -1,7 +1,8 @@
 """How laptop hardware is written in titles, and the families it is reported under.
 
 Every pattern is matched without regard to case, anywhere in the text. In each list the first
-pattern that matches wins, so order matters.
+pattern that matches wins, so order matters. A pattern that opens with a run of digits starts only
+at the run's first, which finds the same match without reading a long run again from every digit.
 """
 
 # Plausible sizes for a laptop, both ends included.
@@ -13,15 +14,15 @@ DISK_LIKE_RAM = 128
 RAM_LIKE_DISK = 64
 
 # The narrow patterns applied to a title as soon as its card is collected.
-TITLE_RAM = r"(\d+)\s?GB\s?RAM"
-TITLE_STORAGE = r"\d+\s?[TG]B\s?(?:SSD|HDD|NVMe)"
-TITLE_SCREEN = r"""(\d+(?:\.\d+)?)\s?[-"' ]?(?:inch|")"""
+TITLE_RAM = r"(?<!\d)(\d+)\s?GB\s?RAM"
+TITLE_STORAGE = r"(?<!\d)\d+\s?[TG]B\s?(?:SSD|HDD|NVMe)"
+TITLE_SCREEN = r"""(?<!\d)(\d+(?:\.\d+)?)\s?[-"' ]?(?:inch|")"""
 TITLE_PROCESSOR = r"(?:Intel\s?Core\s?i|Ryzen\s?)[3579][-\s\w]*|Apple\sM\d"
 TITLE_GPU = r"(?:RTX|GTX|RX)\s?\d{3,4}|Intel\s?UHD"
 
 # The wider patterns that cleaning falls back on for a size that is still missing.
-WIDE_RAM = r"(?:RAM\s*)?\d+\s*GB?\s*(?:RAM|DDR|LPDDR)|RAM\s*\d+\s*G"
-WIDE_STORAGE = r"\d+\s*[TG]B\s*(?:[A-Z0-9.]+\s*)?(?:SSD|HDD|NVMe)"
+WIDE_RAM = r"(?:RAM\s*)?(?<!\d)\d+\s*GB?\s*(?:RAM|DDR|LPDDR)|RAM\s*\d+\s*G"
+WIDE_STORAGE = r"(?<!\d)\d+\s*[TG]B\s*(?:[A-Z0-9.]+\s*)?(?:SSD|HDD|NVMe)"
 WIDE_SCREEN = r'(\d{1,2}(?:\.\d)?)\s*(?:[-–]?\s*inch|["“”])'
 
 # Ways in which a title names a processor.

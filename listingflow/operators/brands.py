@@ -20,6 +20,7 @@ _DERIVED = ("brand", "model_name")
 _BEFORE_HIT = unicode_pattern(r"(?:^|\W)(")
 _AFTER_HIT = ")" + unicode_pattern(r"\b(.*)")
 _WORD_OR_SIGN = unicode_pattern(r"\w+|.")
+_WORD_CHARACTER = unicode_pattern(r"\w")
 
 
 def with_brand(
@@ -74,10 +75,21 @@ def _match_by_join(titled: DataFrame, spellings: DataFrame) -> DataFrame:
     """Try on each distinct title only the spellings whose first word it contains."""
     titles = titled.select("_title").distinct()
     leads = titles.withColumn("_lead", F.explode(F.array_distinct(_words_and_signs("_title"))))
-    tried = lookup(leads, spellings.withColumn("_lead", _words_and_signs("_hit")[0]), ["_lead"])
-    pattern = F.concat(F.lit(_BEFORE_HIT), "_pattern", F.lit(_AFTER_HIT))
-    rest = F.get(F.regexp_extract_all("_title", pattern, 2), 0)
-    hits = tried.withColumn("_rest_length", F.length(rest)).dropna(subset="_rest_length")
+    spelled = spellings.withColumn("_wanted", _words_and_signs("_hit"))
+    tried = lookup(leads, spelled.withColumn("_lead", F.col("_wanted")[0]), ["_lead"])
+    parts, size = F.col("_parts"), F.size("_wanted")
+
+    def is_hit(at: Column) -> Column:
+        around = F.concat_ws("", F.get(parts, at - 1), F.get(parts, at + size))
+        return (F.slice(parts, at + 1, size) == F.col("_wanted")) & ~around.rlike(_WORD_CHARACTER)
+
+    first_hit = F.explode(F.slice(F.filter(F.sequence(F.lit(0), F.size(parts) - 1), is_hit), 1, 1))
+    rest = F.array_join(F.slice(parts, F.col("_at") + size + 1, F.size(parts)), "")
+    hits = (
+        tried.withColumn("_parts", _words_and_signs("_title"))
+        .withColumn("_at", first_hit)
+        .withColumn("_rest_length", F.length(rest))
+    )
     from_start = F.length("_hit") + F.col("_rest_length")
     best = first_per(hits, ["_title"], [from_start.desc(), "_rest_length"])
     found = best.select("_title", "spelling", "brand", "_rest_length")

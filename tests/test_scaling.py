@@ -1,6 +1,7 @@
 """The properties of plans that small data cannot show but large data depends on."""
 
 import re
+import time
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -9,9 +10,10 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from listingflow.functions.specs import title_specs
 from listingflow.operators.cards import parse_pages
 from listingflow.operators.catalogue import build_catalogue, comparable_offers
-from listingflow.operators.cleaning import prepare_listings
+from listingflow.operators.cleaning import prepare_listings, search_titles
 from listingflow.operators.offers import current_offers
 from listingflow.operators.ordering import number_rows
 from listingflow.operators.skew import broadcast_if_small, lookup
@@ -69,6 +71,17 @@ def test_cleaning_compiles_to_methods_that_the_jvm_will_optimise(listings, expla
     assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
 
 
+def test_a_title_of_many_digits_is_read_in_linear_time(spark):
+    def seconds(digits: int) -> float:
+        titles = spark.range(1).selectExpr(f"repeat(string(id), {digits}) || ' 8GB RAM' AS name")
+        searched = search_titles(titles).withColumns(title_specs("name"))
+        start = time.perf_counter()
+        assert searched.first().title_ram == "8GB"
+        return time.perf_counter() - start
+
+    assert seconds(100_000) < seconds(10) + 5
+
+
 def test_markup_is_filtered_in_the_scan_and_never_shuffled(spark, data_dir, explain):
     plan = explain(parse_pages(load(spark, data_dir, "listing_pages"), [JUMIA]))
     assert "EqualTo(source,Jumia)" in plan
