@@ -1,6 +1,6 @@
-"""Each offer's closest title at another shop, found exactly without forming pairs of titles.
+"""Each offer's closest title at another shop, found without forming pairs of titles.
 
-Similarity is the share of two titles' words that both have. No step can lose the best match:
+Similarity is the share of two titles' words that both have. These steps cannot lose the best match:
 
 1. With words ordered from rare to common, the first word that two similar titles share is among the
    first few of each (prefix filtering; Chaudhuri et al., 2006). A title enters one group for each
@@ -14,6 +14,11 @@ Similarity is the share of two titles' words that both have. No step can lose th
 
 A group overlooks the words that two titles share before its signature. So it can only understate
 their similarity, and the group of their very first shared words states it exactly.
+
+Blocks cost the square of their group's size, so a huge group of long titles gets none. Its titles
+are sorted by several MinHash sketches instead, and each meets the block of neighbours that shares
+the longest start of a sketch with it (an LSH forest; Bawa et al., 2005). That is linear and every
+similarity is still exact, but there, and only there, a best match is found just very probably.
 """
 
 from collections.abc import Iterator
@@ -27,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.functions.text import words
+from listingflow.operators.ordering import number_rows
 from listingflow.operators.skew import broadcast_if_small, lookup
 from listingflow.workspace import checkpoint
 
@@ -36,6 +42,12 @@ BLOCK_SIZE = 3000
 # Dividing a group of very long titles would copy each so often that blocks are cheaper.
 _MAX_COPIES = 6
 
+# Up to this size, comparing all of a group's members costs less than the forest would.
+MAX_EXHAUSTIVE_GROUP = 30_000
+
+_TREES = 24
+_SKETCH_LENGTH = 48
+
 _WORDS_PER_PRODUCT = 1024
 _MEMBER = ("signature", "member")
 _MATCH_SCHEMA = (
@@ -48,29 +60,52 @@ def similar_titles(
     threshold: float = 0.7,
     signature_words: int = 8,
     block_size: int = BLOCK_SIZE,
+    max_exhaustive: int = MAX_EXHAUSTIVE_GROUP,
 ) -> DataFrame:
     """For each offer, the most similar offer of another shop, if any reaches the ``threshold``.
 
-    ``signature_words``, the longest signature, and ``block_size`` affect only speed and memory.
+    ``signature_words`` is the longest signature. The result is exact unless a group that cannot be
+    divided has more than ``max_exhaustive`` members.
     """
-    undivided, entered, settled = _by_rarity(offers), [], []
+    entered, blocks = comparisons(offers, threshold, signature_words, block_size, max_exhaustive)
+    matches = blocks.mapInArrow(partial(_match_blocks, threshold), _MATCH_SCHEMA)
+    best = _best(lookup(entered, _best(matches, *_MEMBER), _MEMBER), "row_id", "source")
+    return best.select("row_id", "source", "match_row_id", "match_source", "similarity")
+
+
+def comparisons(
+    offers: DataFrame, threshold: float, signature_words: int, block_size: int, max_exhaustive: int
+) -> tuple[DataFrame, DataFrame]:
+    """The members that stand for each offer, and the blocks of members that are to be compared."""
+    titles = undivided = _by_rarity(offers)
+    entered, settled, overflowing = [], [], []
     for length in range(1, signature_words + 1):
         entries = checkpoint(_by_next_word(undivided, threshold))
         groups = broadcast_if_small(_shared_groups(entries, threshold))
         divide = (F.col("members") > block_size) & (F.col("copies") <= _MAX_COPIES)
         divide &= F.lit(length < signature_words)
+        is_huge = ~divide & (F.col("members") > max_exhaustive)
         entered.append(entries.select("row_id", "source", *_MEMBER))
-        settled.append(lookup(entries, groups.where(~divide).drop("copies"), ["signature"]))
-        crowded = groups.where(divide).select("signature")
-        if crowded.isEmpty():
+        whole = groups.where(~divide & ~is_huge).drop("copies")
+        settled.append(lookup(entries, whole, ["signature"]))
+        any_crowded, any_huge = groups.agg(F.bool_or(divide), F.bool_or(is_huge)).first()
+        crowded = groups.where(divide)
+        if any_huge:
+            overflowing.append(lookup(entries, groups.where(is_huge), ["signature"], "left_semi"))
+            # A crowd that is in the forest as a whole needs no dividing.
+            outside = entries.join(overflowing[-1], "row_id", "left_anti").select("signature")
+            crowded = crowded.join(outside.distinct(), "signature", "left_semi")
+        if not any_crowded:
             break
         undivided = lookup(entries, crowded, ["signature"], "left_semi")
 
     blocks = _blocks(reduce(DataFrame.unionByName, settled), block_size)
-    matches = blocks.mapInArrow(partial(_match_blocks, threshold), _MATCH_SCHEMA)
-    found = lookup(reduce(DataFrame.union, entered), _best(matches, *_MEMBER), _MEMBER)
-    best = _best(found, "row_id", "source")
-    return best.select("row_id", "source", "match_row_id", "match_source", "similarity")
+    if overflowing:
+        crowd = titles.join(reduce(DataFrame.union, overflowing), "row_id", "left_semi")
+        crowd = checkpoint(_with_member(crowd))
+        entered.append(crowd.select("row_id", "source", *_MEMBER))
+        blocks = blocks.union(_neighbourhoods(crowd, block_size))
+    return reduce(DataFrame.union, entered), blocks
 
 
 def _best(matches: DataFrame, *keys: str) -> DataFrame:
@@ -118,7 +153,11 @@ def _by_next_word(entries: DataFrame, threshold: float) -> DataFrame:
         F.call_function("substring_index", "rest", F.lit(" "), -left).alias("rest"),
         F.greatest(left - 1, F.lit(0)).alias("left"),
     )
-    return longer.withColumn("member", F.xxhash64("source", "size", "rest"))
+    return _with_member(longer)
+
+
+def _with_member(entries: DataFrame) -> DataFrame:
+    return entries.withColumn("member", F.xxhash64("source", "size", "rest"))
 
 
 def _shared_groups(entries: DataFrame, threshold: float) -> DataFrame:
@@ -136,16 +175,29 @@ def _blocks(entries: DataFrame, block_size: int) -> DataFrame:
     members = F.col("members")
     parts = F.greatest(F.ceil(members * 2 / block_size), F.lit(2))
     own, other = F.pmod("member", parts), F.col("other")
-    member = F.struct("signature", "member", "row_id", "source", "size", "shared", "rest")
-    return (
-        entries.groupBy(*_MEMBER, "source", "size", "shared", "rest", members)
-        .agg(F.min("row_id").alias("row_id"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .where(other != own)
-        .groupBy("signature", F.least(own, other), F.greatest(own, other))
-        .agg(F.collect_list(member).alias("block"))
-        .select("block")
-    )
+    every_part = F.explode(F.sequence(F.lit(0), parts - 1))
+    dealt = _members(entries, "members").withColumn("other", every_part)
+    return _gathered(dealt.where(other != own), "signature", F.sort_array(F.array(own, other)))
+
+
+def _neighbourhoods(titles: DataFrame, block_size: int) -> DataFrame:
+    """Blocks of titles that lie next to each other when sorted by one of several sketches."""
+    tree, title_words = F.col("tree"), F.split(F.trim("rest"), " ")
+    sketch = F.sort_array(F.transform(title_words, lambda word: F.hash(word, tree)))
+    planted = _members(titles).withColumn("tree", F.explode(F.lit(list(range(_TREES)))))
+    sketched = checkpoint(planted.withColumn("sketch", F.slice(sketch, 1, _SKETCH_LENGTH)))
+    placed = number_rows(sketched.orderBy(tree, "sketch", "member"), "place")
+    return _gathered(placed, F.floor(F.col("place") / block_size))
+
+
+def _members(entries: DataFrame, *more: str) -> DataFrame:
+    alike = entries.groupBy(*_MEMBER, "source", "size", "shared", "rest", *more)
+    return alike.agg(F.min("row_id").alias("row_id"))
+
+
+def _gathered(members: DataFrame, *block: Column | str) -> DataFrame:
+    member = F.struct(*_MEMBER, "row_id", "source", "size", "shared", "rest")
+    return members.groupBy(*block).agg(F.collect_list(member).alias("block")).select("block")
 
 
 def _match_blocks(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 
 from listingflow.operators.components import connected_components
-from listingflow.operators.similarity import similar_titles
+from listingflow.operators.similarity import comparisons, similar_titles
 from listingflow.queries import prices
 from tests import brute_force
 from tests.brute_force import jaccard, title_words
@@ -63,6 +63,31 @@ def test_crowded_groups_are_divided_without_losing_a_match(spark):
     assert_best_matches(similar_titles(rows, block_size=40), offers)
 
 
+def long_titles(count: int) -> list[dict]:
+    """Made-up titles of 40 out of 120 words, so that none is rare, each with a near copy."""
+    chance, offers = random.Random(13), []
+    for row_id in range(0, count, 2):
+        words, changed = [f"w{n}" for n in chance.sample(range(120), 47)], chance.randint(1, 7)
+        offers.append({"row_id": row_id, "source": "A", "name": " ".join(words[:40])})
+        offers.append({"row_id": row_id + 1, "source": "B", "name": " ".join(words[changed:][:40])})
+    return offers
+
+
+def test_a_crowd_of_long_titles_costs_linear_work_and_keeps_its_best_matches(spark):
+    options = {"threshold": 0.7, "signature_words": 8, "block_size": 50, "max_exhaustive": 50}
+    few, many = (
+        frame(spark, "row_id bigint, source string, name string", long_titles(count))
+        for count in (1000, 4000)
+    )
+    pairs = [
+        comparisons(rows, **options)[1].selectExpr("sum(size(block) * size(block))").first()[0]
+        for rows in (few, many)
+    ]
+    assert pairs[1] <= 4.4 * pairs[0]
+    found = tuples(similar_titles(many, **options).select("row_id", "match_row_id"))
+    assert sum(match == row_id ^ 1 for row_id, match in found) >= 0.95 * 4000
+
+
 def test_components_of_chains_stars_and_scattered_edges(spark):
     chance = random.Random(2)
     chain = chance.sample(range(3000), 3000)
