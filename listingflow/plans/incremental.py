@@ -3,14 +3,14 @@
 from collections.abc import Collection
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from listingflow.functions.keys import all_known
 from listingflow.functions.periods import between_days, utc_date, utc_week
 from listingflow.operators.catalogue import build_catalogue, cheapest_offers, loner_id, publish
 from listingflow.operators.cleaning import prepare_listings
-from listingflow.operators.crawls import merge_seen_keys, with_card_key
+from listingflow.operators.crawls import PRODUCT, merge_seen_keys, with_card_key
+from listingflow.operators.skew import lookup
 from listingflow.schema import (
     CATALOGUE_COLUMNS,
     CATALOGUE_SCHEMA,
@@ -18,11 +18,12 @@ from listingflow.schema import (
     INPUT_COLUMNS,
     text_columns,
 )
-from listingflow.sources.storage import Location
 from listingflow.sources.stored_table import StoredTable, latest_per
 from listingflow.sources.tables import read_table
 from listingflow.workspace import checkpoint, new_folder
 
+_MERGES_PER_WEEK = 10_000
+
 _WEEKLY_SCHEMA = (
     f"row_id bigint, {CATALOGUE_SCHEMA}, {text_columns(CONFIGURATION)}, "
     "load_week date, revisions int"
@@ -32,20 +33,32 @@ _WEEKLY_SCHEMA = (
 def update_register(spark: SparkSession, seen_keys: str, cards: str, output: str) -> DataFrame:
     """Merge cards into the stored ``register`` of seen products, which starts from ``seen_keys``.
 
-    The merged register is a new version, so the old one stays readable until that is complete.
+    Only the cards' own products are read and written, as a new batch, so the old register stays
+    readable until that is complete. Each row's ``outcome`` is that of this merge.
     """
     keyed = with_card_key(read_table(spark, cards, "cards"))
-    start = merge_seen_keys(read_table(spark, seen_keys, "seen_keys"), keyed.limit(0))
-    register = StoredTable(spark, f"{output}/register", start.schema)
+
+    def merged(known: DataFrame, crawled: DataFrame, number: int) -> DataFrame:
+        return merge_seen_keys(known, crawled).withColumn("merge_no", F.lit(number))
+
+    start = merged(read_table(spark, seen_keys, "seen_keys"), keyed.limit(0), 0)
+    register = StoredTable(spark, f"{output}/register", start.schema, latest_per(*PRODUCT), PRODUCT)
     register.replace(0, start)
-    register.replace(register.batches()[-1] + 1, merge_seen_keys(register.read(), keyed))
-    return register.read()
+    batch = register.batches()[-1] + 1
+    products = keyed.select(*PRODUCT).distinct()
+    known = lookup(register.versions(near=products), products, PRODUCT, "left_semi")
+    register.add(batch, merged(known, keyed, batch))
+    outcome = F.when(F.col("merge_no") == batch, F.col("outcome")).otherwise("untouched")
+    return register.read().withColumn("outcome", outcome).drop("merge_no")
 
 
 def weekly_catalogue(spark: SparkSession, output: str) -> StoredTable:
-    """The catalogue that :func:`merge_weekly_loads` keeps; a batch is a week, such as 20250106."""
-    upserts = latest_per(*CONFIGURATION, loner_id())
-    return StoredTable(spark, f"{output}/catalogue", _WEEKLY_SCHEMA, upserts)
+    """The catalogue that :func:`merge_weekly_loads` keeps.
+
+    A batch is numbered by its week and by the merges of that week before it, as in 202501060000.
+    """
+    key = [*CONFIGURATION, loner_id()]
+    return StoredTable(spark, f"{output}/catalogue", _WEEKLY_SCHEMA, latest_per(*key), key)
 
 
 def merge_weekly_loads(
@@ -53,12 +66,14 @@ def merge_weekly_loads(
 ) -> DataFrame:
     """Merge each week's arrivals into the stored ``catalogue``, oldest first, and return it.
 
-    A finished week is never read again. So while rows are still arriving, pass ``today`` to leave
-    its week for a later run.
+    The last merged week may have grown since, so it is read again; earlier ones never are. Pass
+    ``today`` to merge only weeks that have ended, and to spare the next run even that.
     """
     table = weekly_catalogue(spark, output)
-    done = [date.fromisoformat(f"{batch:08}") for batch in table.batches()]
-    first = done[-1] + timedelta(weeks=1) if done else None
+    last_batch, last_week, first = max(table.batches(), default=0), None, None
+    if last_batch:
+        last_week = date.fromisoformat(f"{last_batch // _MERGES_PER_WEEK:08}")
+        first = last_week + timedelta(weeks=table.note(last_batch)["ended"])
     end = today - timedelta(days=today.weekday()) if today else None
     pending = (
         read_table(spark, listings, "raw_listings", spread=True)
@@ -66,42 +81,48 @@ def merge_weekly_loads(
         .select("row_id", *INPUT_COLUMNS, utc_week("stored_at").alias("load_week"))
     )
 
-    # All pending weeks are cleaned in one pass, and each merge then reads only its own folder.
-    loads = cheapest_offers(prepare_listings(pending), per=["load_week"])
-    staging = new_folder(spark, "weekly-loads")
+    # All pending weeks are cleaned and judged in one pass. Each merge reads only its own folder.
+    winners = checkpoint(cheapest_offers(prepare_listings(pending), per=["load_week"]))
+    loads, staging = _with_outcomes(winners, table), new_folder(spark, "weekly-loads")
     loads.hint("rebalance", "load_week").write.partitionBy("load_week").parquet(staging)
     staged = spark.read.schema(loads.schema).parquet(staging)
-    weeks = (name.partition("load_week=")[2] for name in Location(spark, staging).names())
-    for week in sorted(map(date.fromisoformat, filter(None, weeks))):
-        merge_load(table, week, staged.where(F.col("load_week") == week))
+    counts = (F.count_if(F.col("outcome") == outcome) for outcome in ("inserted", "replaced"))
+    for week, inserted, replaced in sorted(staged.groupBy("load_week").agg(*counts).collect()):
+        if week == last_week and not inserted + replaced:
+            continue
+        batch = last_batch + 1 if week == last_week else int(f"{week:%Y%m%d}") * _MERGES_PER_WEEK
+        note = {"inserted": inserted, "replaced": replaced, "ended": today is not None}
+        changes = staged.where((F.col("load_week") == week) & F.isnotnull("outcome"))
+        table.add(batch, changes, lambda _, note=note: note)
     return publish(table.read()).drop(*CONFIGURATION)
 
 
-def merge_load(table: StoredTable, week: date, winners: DataFrame) -> None:
-    """Store those of a week's cheapest offers that are new or beat the stored one.
+def _with_outcomes(winners: DataFrame, table: StoredTable) -> DataFrame:
+    """Each week's cheapest offers, with their ``revisions`` and the ``outcome`` of merging them.
 
-    The numbers of inserted and replaced rows are recorded in the batch's note.
+    An offer is inserted or replaces another if it beats the stored one and those of all earlier
+    weeks. Otherwise its outcome is null. A week that is merged again makes no further revision.
     """
-    bid, revisions = F.struct("price", "row_id"), F.col("revisions")
+    key, bid = [*CONFIGURATION, "loner"], F.struct("price", "row_id")
+    stored = table.versions(near=winners).withColumn("loner", loner_id())
+    winners = winners.withColumn("loner", loner_id())
     holders = (
-        table.versions()
-        .where(all_known())
-        .groupBy(*CONFIGURATION)
-        .agg(F.min(bid).alias("held"), F.max(revisions).alias("revisions"))
-    )
-    contested = winners.where(all_known()).join(holders, list(CONFIGURATION), "left")
-    changes = (
-        contested.where(F.isnull("held") | (bid < F.col("held")))
-        .unionByName(winners.where(~all_known()), allowMissingColumns=True)
-        .withColumn("revisions", F.zeroifnull(revisions) + 1)
+        lookup(stored, winners.select(*key).distinct(), key, "left_semi")
+        .groupBy(*key)
+        .agg(F.min(F.struct(bid.alias("bid"), "load_week", "revisions")).alias("held"))
     )
-    counts = Observation()
-    counted = changes.observe(
-        counts,
-        F.count_if(revisions == 1).alias("inserted"),
-        F.count_if(revisions > 1).alias("replaced"),
+    by_week = Window.partitionBy(*key).orderBy("load_week")
+    earlier = F.min(bid).over(by_week.rowsBetween(Window.unboundedPreceding, -1))
+    to_beat = F.least("held.bid", earlier)
+    outcome = F.when(to_beat.isNull(), "inserted").when(bid < to_beat, "replaced")
+    revises = F.isnotnull("outcome") & ~F.col("load_week").eqNullSafe(F.col("held.load_week"))
+    return (
+        lookup(winners, holders, key, "left")
+        .withColumn("outcome", outcome)
+        .withColumn("revisions", F.zeroifnull("held.revisions") + F.count_if(revises).over(by_week))
+        .withColumn("revisions", F.col("revisions").cast("int"))
+        .drop("held", "loner")
     )
-    table.add(int(f"{week:%Y%m%d}"), counted, lambda _: counts.get)
 
 
 def build_daily_catalogues(

@@ -3,6 +3,7 @@
 import json
 import logging
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from listingflow.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
+BUCKET_BYTES = 32 * 1024**2
+
 Combine = Callable[[DataFrame], DataFrame]
 Note = Callable[[DataFrame], dict]
 
@@ -28,16 +31,26 @@ def without_copies(rows: DataFrame) -> DataFrame:
     return rows.drop("batch").distinct()
 
 
+class _Layout(NamedTuple):
+    """A batch's folder stands for all batches ``since`` an earlier one, in so many ``buckets``."""
+
+    since: int
+    buckets: int = 1
+
+
 class StoredTable:
     """Batches in folders ``batch=N``, each counted only once its note is in ``_batches``.
 
     Without ``combine`` the table is all its batches together. With it, a batch holds only what
-    changed, and ``combine`` reduces the rows of several batches (numbered in a ``batch`` column)
-    to the table's rows; a batch on its own must need no reducing. Writing a batch thus costs no
-    more than its changes. After ``max_changes`` such batches the whole table is written out once,
-    so that reading stays cheap too.
+    changed, and ``combine`` reduces the rows of consecutive batches (numbered in a ``batch``
+    column) to one; a batch on its own must need no reducing. Once there are over ``max_changes``
+    folders, the newest are folded together. An older one joins in only when they rival it in size,
+    so small batches never cause a large table to be rewritten.
+
+    With a ``key``, each folder is partitioned by the key's hash into buckets of about
+    ``bucket_bytes``, sorted by ``order``, and :meth:`versions` can read just the buckets it needs.
 
-    One job writes to a table at a time. Nothing is ever deleted; see :meth:`superseded`.
+    One job writes to a table at a time. No finished batch is deleted; see :meth:`superseded`.
     """
 
     def __init__(
@@ -46,28 +59,32 @@ class StoredTable:
         path: str,
         schema: StructType | str,
         combine: Combine | None = None,
+        key: Sequence[Column | str] = (),
+        order: Sequence[str] = (),
         max_changes: int = 24,
+        bucket_bytes: int = BUCKET_BYTES,
     ):
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.spark, self.path, self.schema = spark, path, declared.toNullable()
-        self._combine, self._max_changes = combine, max_changes
+        self._combine, self._key, self._order = combine, key, order
+        self._max_changes, self._bucket_bytes = max_changes, bucket_bytes
         self.refresh()
 
     def refresh(self) -> None:
         """Take notice of batches that another process has finished."""
         notes = (name.split(".") for name in Location(self.spark, f"{self.path}/_batches").names())
-        self._kinds = {int(note[0]): note[1] for note in notes if note[0]}
+        self._layouts = {int(n[0]): _Layout(*map(int, n[1:-1])) for n in notes if n[0]}
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, in order."""
-        return sorted(self._kinds)
+        return sorted(self._layouts)
 
     def __contains__(self, batch: int) -> bool:
-        return batch in self._kinds
+        return batch in self._layouts
 
     def note(self, batch: int) -> dict:
         """What was recorded about a finished batch."""
-        return json.loads(self._note_file(batch, self._kinds[batch]).read_text())
+        return json.loads(self._note_file(batch, self._layouts[batch]).read_text())
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need, for housekeeping to expire."""
@@ -81,45 +98,89 @@ class StoredTable:
             rows = self._combine(rows)
         return rows.select(*self.schema.names)
 
-    def versions(self, before: int | None = None) -> DataFrame:
-        """The table's rows among older versions of them, which takes no shuffle to read."""
-        return self._scan(self._needed(before))
+    def versions(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table's rows among older versions of them, which takes no shuffle to read.
+
+        Given rows to stay ``near``, only the buckets that their keys fall into are read.
+        """
+        needed = self._needed(before)
+        rows = self._scan(needed)
+        divided = {b: self._layouts[b].buckets for b in needed if self._layouts[b].buckets > 1}
+        if near is not None and divided:
+            # Bucket counts are powers of two, so the finest buckets settle all coarser ones.
+            finest = near.select(self._bucket(max(divided.values()))).distinct().collect()
+            for batch, buckets in divided.items():
+                touched = ", ".join({f"{bucket % buckets}" for (bucket,) in finest}) or "-1"
+                rows = rows.where(f"batch != {batch} OR bucket IN ({touched})")
+        return rows.drop("bucket")
 
     def add(self, batch: int, rows: DataFrame, note: Note | None = None) -> None:
         """Store a batch's new or changed rows. A batch that is already finished is left alone.
 
         ``note`` is given the rows as written, and what it returns is recorded with the batch.
         """
-        needed = self._needed(batch)
-        if self._combine and len(needed) > self._max_changes:
-            # Stored first, so that figures observed on the rows do not count a repeated task twice.
-            changes = checkpoint(rows.select(*self.schema.names, F.lit(batch).alias("batch")))
-            self.replace(batch, self._combine(self._scan(needed).unionByName(changes)), note)
-        else:
-            self._write(batch, "changes", rows, note)
+        needed, folded, size = self._needed(batch), [], 0
+        if not self._combine or len(needed) <= self._max_changes:
+            return self._write(batch, batch, rows, note)
+        for older in reversed(needed):
+            older_size = Location(self.spark, self._folder(older)).size()
+            if folded and older_size > 2 * size:
+                break
+            folded, size = [older, *folded], size + older_size
+        changes = rows.select(*self.schema.names, F.lit(batch).alias("batch"))
+        merged = self._combine(self._scan(folded).drop("bucket").unionByName(changes))
+        self._write(batch, self._layouts[folded[0]].since, merged, note, size)
 
     def replace(self, batch: int, rows: DataFrame, note: Note | None = None) -> None:
         """Store the whole table as of this batch."""
-        self._write(batch, "whole", rows, note)
-
-    def _write(self, batch: int, kind: str, rows: DataFrame, note: Note | None) -> None:
+        self._write(batch, min([batch, *self._layouts]), rows, note)
+
+    def stage(self, batch: int, rows: DataFrame, buckets: int = 1) -> None:
+        """Write a batch's rows without finishing it, so that several tables can change together."""
+        rows = rows.select(*self.schema.names)
+        if self._key:
+            rows = rows.withColumn("bucket", self._bucket(buckets) if buckets > 1 else F.lit(0))
+        if buckets > 1:
+            rows = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self._order)
+        rows.write.parquet(self._folder(batch), "overwrite", "bucket" if self._key else None)
+
+    def finish(self, batch: int, note: dict | None = None, layout: _Layout | None = None) -> None:
+        """Make a staged batch count, unless it already does."""
+        if batch not in self:
+            layout = layout or _Layout(batch)
+            self._note_file(batch, layout).publish_text(json.dumps(note or {}))
+            self._layouts = {**self._layouts, batch: layout}
+            log.info("Finished batch %d of %s %s", batch, self.path, note or "")
+
+    def _write(self, batch: int, since: int, rows: DataFrame, note: Note | None, size: int = 0):
         if batch in self:
             return
-        if self._kinds and batch < max(self._kinds):
+        if self._layouts and batch < max(self._layouts):
             raise ValueError(f"Batch {batch} is older than the newest batch of {self.path}")
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(self._folder(batch))
-        recorded = note(self._scan([batch])) if note else {}
-        self._note_file(batch, kind).publish_text(json.dumps(recorded))
-        self._kinds = {**self._kinds, batch: kind}
-        log.info("Finished batch %d of %s %s", batch, self.path, recorded or "")
+        buckets = self._buckets_for(size)
+        self.stage(batch, rows, buckets)
+        # How large a batch is shows only once it is written. A large one is then divided.
+        fitting = self._buckets_for(Location(self.spark, self._folder(batch)).size())
+        if fitting > 2 * buckets:
+            buckets = fitting
+            self.stage(batch, checkpoint(self._scan([batch])), buckets)
+        self.finish(batch, note and note(self._scan([batch])), _Layout(since, buckets))
+
+    def _buckets_for(self, size: int) -> int:
+        return 2 ** (size // self._bucket_bytes).bit_length() if self._key else 1
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self._key), F.lit(buckets))
 
     def _needed(self, before: int | None = None) -> list[int]:
-        batches = [batch for batch in self.batches() if before is None or batch < before]
-        wholes = [place for place, batch in enumerate(batches) if self._kinds[batch] == "whole"]
-        return batches[max(wholes, default=0) :]
+        needed = []
+        for batch in reversed(self.batches()):
+            if before is None or batch < before:
+                needed, before = [batch, *needed], self._layouts[batch].since
+        return needed
 
     def _scan(self, batches: Sequence[int]) -> DataFrame:
-        schema = StructType(list(self.schema)).add("batch", "long")
+        schema = StructType(list(self.schema)).add("batch", "long").add("bucket", "long")
         if not batches:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
@@ -128,5 +189,6 @@ class StoredTable:
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
 
-    def _note_file(self, batch: int, kind: str) -> Location:
-        return Location(self.spark, f"{self.path}/_batches/{batch}.{kind}.json")
+    def _note_file(self, batch: int, layout: _Layout) -> Location:
+        name = f"{batch}.{layout.since}.{layout.buckets}.json"
+        return Location(self.spark, f"{self.path}/_batches/{name}")

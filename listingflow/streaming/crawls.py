@@ -45,17 +45,21 @@ def new_products(cards: DataFrame, seen_keys: DataFrame, output: str) -> LiveTab
     """Announce in ``new_products``, once, each product that the register of seen keys lacks.
 
     The feed itself remembers what has been announced. Unlike dropping duplicates on the stream,
-    this reduces a product that is on every page to one row before anything is shuffled.
+    this reduces a product that is on every page to one row before anything is shuffled. The
+    register is copied into buckets once, so that a batch reads only those of its own products.
     """
-    products = with_card_key(cards).select(*PRODUCT).dropna()
-    path = f"{output}/new_products"
-    feed = StoredTable(cards.sparkSession, path, products.schema, without_copies)
+    spark, products = cards.sparkSession, with_card_key(cards).select(*PRODUCT).dropna()
+    register, feed = (
+        StoredTable(spark, f"{output}/{name}", products.schema, without_copies, PRODUCT)
+        for name in ("known_products", "new_products")
+    )
 
     def announce(arrived: DataFrame, batch: int) -> None:
-        known = seen_keys.select(*PRODUCT).union(feed.versions(before=batch).select(*PRODUCT))
-        arrived = arrived.distinct()
-        # Narrowed to a small batch's products as it is scanned, the register is never shuffled.
-        feed.add(batch, crawls.unseen(arrived, lookup(known, arrived, PRODUCT, "left_semi")))
+        register.replace(0, seen_keys)
+        arrived = checkpoint(arrived.distinct())
+        known = register.versions(near=arrived).union(feed.versions(batch, near=arrived))
+        met = lookup(known.select(*PRODUCT), arrived, PRODUCT, "left_semi")
+        feed.add(batch, crawls.unseen(arrived, met))
 
     return LiveTable(resumable(products, output).foreachBatch(announce), feed.read)
 
@@ -68,16 +72,14 @@ def crawl_status(cards: DataFrame, crawl_settings: DataFrame, output: str) -> Li
     """
     spark = cards.sparkSession
     keyed = with_card_key(cards).select(*POSITION, *PRODUCT, "fetched_at")
-    received = StoredTable(spark, f"{output}/card_keys", keyed.schema, without_copies)
+    received = StoredTable(spark, f"{output}/card_keys", keyed.schema, without_copies, CRAWL)
     status = StoredTable(spark, f"{output}/status", _STATUS_SCHEMA, latest_per(*CRAWL))
 
     def update(arrived: DataFrame, batch: int) -> None:
         arrived = checkpoint(arrived.distinct())
-        # Running crawls have ids close together, so the scan can skip most of the older files.
-        id_range = arrived.agg(F.min("crawl_id"), F.max("crawl_id")).first()
-        nearby = received.versions(before=batch).where(F.col("crawl_id").between(*id_range))
         touched = arrived.select(*CRAWL).distinct()
-        earlier = lookup(nearby.drop("batch"), touched, CRAWL, "left_semi")
+        nearby = received.versions(batch, near=touched).drop("batch")
+        earlier = lookup(nearby, touched, CRAWL, "left_semi")
         status.add(batch, crawls.crawl_progress(earlier.unionByName(arrived), crawl_settings))
         received.add(batch, arrived)
 

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listingflow.functions.periods import between_days, utc_date
 from listingflow.operators import history, trends
 from listingflow.operators.catalogue import pool_offers, publish, with_configuration
 from listingflow.operators.cleaning import parse_price, prepare_listings
 from listingflow.operators.offers import sightings
 from listingflow.operators.skew import lookup
 from listingflow.schema import CATALOGUE_COLUMNS, INPUT_COLUMNS, LISTING
-from listingflow.sources.stored_table import StoredTable
+from listingflow.sources.stored_table import Combine, StoredTable
 from listingflow.streaming.live_table import LiveTable, resumable, upserted
 from listingflow.workspace import checkpoint
 
@@ -49,37 +50,52 @@ def _net_alerts(entries: DataFrame) -> DataFrame:
     return entries.groupBy(*alert).agg(F.sum("sign").alias("sign")).where(F.col("sign") != 0)
 
 
+def _closing_points(points: DataFrame) -> DataFrame:
+    """Each listing's last price point of every day."""
+    last = F.max(F.struct("scraped_at", "row_id", "price")).alias("last")
+    return points.groupBy(*LISTING, utc_date("scraped_at")).agg(last).select(*LISTING, "last.*")
+
+
 def price_alerts(listings: DataFrame, output: str) -> LiveTable:
     """Keep an alert in ``alerts`` for every fall of a listing's price by a tenth or more.
 
     A late sighting can add, change or withdraw an alert, so prices are kept in ``price_points``.
     Each batch works out afresh its listings' alerts from their oldest new sighting on, and stores
-    how those differ from the alerts on record.
+    how those differ from the alerts on record. It reads only its listings' buckets, and of the days
+    before its oldest sighting only the ``closing_points``.
     """
-    spark = listings.sparkSession
     seen = sightings(listings).select(*LISTING, "scraped_at", "row_id", "price")
-    points = StoredTable(spark, f"{output}/price_points", seen.schema, history.price_points)
+
+    def stored(name: str, like: DataFrame, combine: Combine) -> StoredTable:
+        path = f"{output}/{name}"
+        return StoredTable(seen.sparkSession, path, like.schema, combine, LISTING, ["scraped_at"])
 
     def raised(prices: DataFrame) -> DataFrame:
         return history.price_drops(prices).withColumn("sign", F.lit(1).cast("bigint"))
 
-    alerts = StoredTable(spark, f"{output}/alerts", raised(points.read()).schema, _net_alerts)
+    points = stored("price_points", seen, history.price_points)
+    closings = stored("closing_points", seen, _closing_points)
+    alerts = stored("alerts", raised(points.read()), _net_alerts)
 
     def correct(arrived: DataFrame, batch: int) -> None:
         arrived = checkpoint(history.price_points(arrived))
         touched = arrived.groupBy(*LISTING).agg(F.min("scraped_at").alias("since"))
+        [first_day] = arrived.agg(F.min(utc_date("scraped_at"))).first()
+        recent = between_days("scraped_at", first_day, None)
+        known = points.versions(batch, arrived).where(recent)
         affected = F.col("scraped_at") >= F.col("since")
         # Of a listing's unaffected points only the last matters, so they make one group.
         earlier = (
-            lookup(points.versions(before=batch), touched, LISTING)
+            lookup(known.union(closings.versions(batch, arrived)), touched, LISTING)
             .groupBy(*LISTING, F.when(affected, F.col("scraped_at")))
             .agg(F.max(F.struct("scraped_at", "row_id", "price")).alias("last"))
             .select(*LISTING, "last.*")
         )
         due = raised(history.price_points(earlier.unionByName(arrived)))
-        on_record = lookup(alerts.versions(before=batch), touched, LISTING).where(affected)
-        withdrawn = on_record.withColumn("sign", -F.col("sign")).select(*due.columns)
-        alerts.add(batch, _net_alerts(due.union(withdrawn)))
+        on_record = lookup(alerts.versions(batch, arrived).where(recent), touched, LISTING)
+        withdrawn = on_record.where(affected).withColumn("sign", -F.col("sign"))
+        alerts.add(batch, _net_alerts(due.union(withdrawn.select(*due.columns))))
+        closings.add(batch, _closing_points(arrived))
         points.add(batch, arrived)
 
     writer = resumable(seen, output).foreachBatch(correct)

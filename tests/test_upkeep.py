@@ -56,6 +56,54 @@ def test_many_small_batches_are_folded_into_one(spark, tmp_path):
     assert table.superseded() == [f"{tmp_path}/batch=0", f"{tmp_path}/batch=1"]
 
 
+def test_small_batches_neither_read_nor_rewrite_other_buckets(spark, tmp_path):
+    table = price_table(spark, tmp_path, key=["item"], max_changes=2, bucket_bytes=50_000)
+    table.add(0, spark.range(50_000).selectExpr("string(id) AS item", "int(id) AS price"))
+    touched = frame(spark, SCHEMA, [("7", 0)])
+    [(own_file,)] = tuples(table.versions(near=touched).select(F.input_file_name()).distinct())
+    others = [f for f in tmp_path.glob("batch=0/*/*.parquet") if not own_file.endswith(str(f))]
+    assert len(others) >= 7
+
+    # While their files are ruined, any read of the other buckets would fail.
+    contents = {file: file.read_bytes() for file in others}
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    for batch in range(1, 7):
+        table.add(batch, frame(spark, SCHEMA, [("7", -batch)]))
+        assert table.versions(near=touched).agg(F.min("price")).first()[0] == -batch
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+    assert table.superseded() and f"{tmp_path}/batch=0" not in table.superseded()
+    reopened = price_table(spark, tmp_path).read()
+    assert (reopened.count(), tuples(reopened.where("item = '7'"))) == (50_000, [("7", -6)])
+
+
+def test_a_merge_stores_only_the_products_of_its_cards(spark, tmp_path):
+    def merged(*names: str) -> list[tuple]:
+        known = [("Noon", name, at(), at()) for name in "abc"]
+        cards = [{"source": "Noon", "name": name, "fetched_at": at(days=1)} for name in names]
+        data_dir = write_tables(tmp_path / names[0], seen_keys=known, cards=cards)
+        register = upkeep.seen_keys_upsert(spark, data_dir, str(tmp_path))
+        return [row["outcome"] for row in records(register.orderBy("card_key"))]
+
+    assert merged("a", "d") == ["matched", "untouched", "untouched", "inserted"]
+    assert merged("d") == ["untouched", "untouched", "untouched", "matched"]
+    assert spark.read.parquet(str(tmp_path / "register" / "batch=2")).count() == 1
+
+
+def test_a_week_that_grows_between_two_runs_is_taken_up(spark, tmp_path):
+    early = [listing(1, price="100"), listing(2, brand=None)]
+    later = [listing(3, price="50", stored_at=at(days=3)), listing(4, brand=None)]
+    upkeep.catalogue_upsert(spark, write_tables(tmp_path / "a", raw_listings=early), str(tmp_path))
+    rows = [*early, *later, listing(5, price="40", stored_at=at(days=8))]
+    grown = write_tables(tmp_path / "b", raw_listings=rows)
+    merged = upkeep.catalogue_upsert(spark, grown, str(tmp_path))
+    assert sorted(tuples(merged.select("row_id", "revisions"))) == [(2, 1), (4, 1), (5, 2)]
+    counts = [(note["inserted"], note["replaced"]) for note in read_notes(tmp_path / "catalogue")]
+    assert counts == [(2, 0), (1, 1), (0, 1)]
+
+
 def test_batches_cannot_be_added_out_of_order(spark, tmp_path):
     table = price_table(spark, tmp_path)
     table.add(5, frame(spark, SCHEMA, []))
