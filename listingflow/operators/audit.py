@@ -12,7 +12,7 @@ from listingflow.functions.keys import match_key
 from listingflow.functions.numbers import percentage
 from listingflow.functions.spec_rules import FAMILIES
 from listingflow.functions.text import short_title
-from listingflow.operators.cleaning import parse_price
+from listingflow.operators.cleaning import conform_input, parse_price
 from listingflow.operators.evaluation import keep_computed
 from listingflow.operators.ordering import distribution, number_rows
 from listingflow.operators.repeats import copies_of
@@ -21,6 +21,7 @@ from listingflow.schema import NOT_SPECIFIED, SPECS
 from listingflow.shops import SHOPS, Shop
 from listingflow.workspace import checkpoint, small_table
 
+PREVIEW_ROWS = 5
 FAMILIES_SHOWN = {"processor": 12, "gpu": 10}
 FILL_RATE_COLUMNS = ("price", *SPECS, "rating", "reviews_count")
 
@@ -50,23 +51,44 @@ def _leaders(rows: DataFrame, rising: list[Column | str], count: int) -> DataFra
 
 def table_shape(rows: DataFrame) -> DataFrame:
     """The number of rows and columns."""
-    width = F.lit(len(rows.columns))
-    return rows.agg(F.count("*").alias("total_rows"), width.alias("total_columns"))
+    return _shape(rows, F.lit(1), len(rows.columns))
+
+
+def _shape(rows: DataFrame, weight: Column, width: int) -> DataFrame:
+    return rows.agg(_total(weight).alias("total_rows"), F.lit(width).alias("total_columns"))
 
 
 def null_profile(rows: DataFrame) -> DataFrame:
     """The number and share of nulls in each column that has any, beside the table's shape."""
-    nulls = {name: F.isnull(name) for name in rows.columns}
-    counted = _count_each(rows, nulls, "column_name", "null_rows", F.lit(1))
+    return _null_profile(rows, F.lit(1), {name: F.isnull(name) for name in rows.columns})
+
+
+def _null_profile(rows: DataFrame, weight: Column, nulls: Mapping[str, Column]) -> DataFrame:
+    counted = _count_each(rows, nulls, "column_name", "null_rows", weight)
     return counted.where(F.col("null_rows") > 0).select(
         "column_name",
         "null_rows",
         percentage(F.col("null_rows"), F.col("total_rows")).alias("null_pct"),
         "total_rows",
-        F.lit(len(rows.columns)).alias("total_columns"),
+        F.lit(len(nulls)).alias("total_columns"),
     )
 
 
+def input_sections(listings: DataFrame, catalogue: DataFrame) -> dict[str, DataFrame]:
+    """All figures on the raw listings, from one pass that counts them by shop, status and nulls."""
+    pattern = F.array(*map(F.isnull, listings.columns)).alias("nulls")
+    judged = parse_price(conform_input(listings.withColumn("nulls", pattern)))
+    tally = judged.groupBy("source", "status", "nulls").agg(F.count("*").alias("copies"))
+    tally, copies = checkpoint(tally), F.col("copies")
+    nulls = {name: F.col("nulls")[place] for place, name in enumerate(listings.columns)}
+    return {
+        "input": _shape(tally, copies, len(nulls)),
+        "input_nulls": _null_profile(tally, copies, nulls),
+        "stage": _stage_row_counts(tally.select("status", copies), catalogue),
+        "source": source_counts(tally, catalogue),
+    }
+
+
 def listings_per_shop(listings: DataFrame, shops: Sequence[Shop] = SHOPS) -> DataFrame:
     """The rows of each source, with expected shops that have none marked as ``skipped``."""
     expected = small_table(listings.sparkSession, "source string", source=[s.name for s in shops])
@@ -77,7 +99,7 @@ def listings_per_shop(listings: DataFrame, shops: Sequence[Shop] = SHOPS) -> Dat
 
 def source_counts(listings: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Each shop's rows before and after cleaning, ranked by what is left."""
-    before = listings.select("source", F.lit(1).alias("raw"), F.lit(0).alias("clean"))
+    before = listings.select("source", copies_of(listings).alias("raw"), F.lit(0).alias("clean"))
     shops = (
         before.union(catalogue.select("source", F.lit(0), copies_of(catalogue)))
         .where(F.col("source").isNotNull())
@@ -90,9 +112,13 @@ def source_counts(listings: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def stage_row_counts(listings: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The rows that enter and leave each stage that drops any, and the run as a whole."""
+    return _stage_row_counts(parse_price(listings).select("status", F.lit(1)), catalogue)
+
+
+def _stage_row_counts(raw: DataFrame, catalogue: DataFrame) -> DataFrame:
     status, rows = F.col("status"), F.col("rows")
     published = catalogue.select(F.lit("published"), copies_of(catalogue))
-    statuses = parse_price(listings).select(status, F.lit(1).alias("rows")).union(published)
+    statuses = raw.union(published).toDF("status", "rows")
     totals = statuses.agg(
         _total(rows, status != "published").alias("raw"),
         _total(rows, status.isin("unparsed", "kept")).alias("complete"),
@@ -169,7 +195,9 @@ def top_brands(catalogue: DataFrame, count: int = 6) -> DataFrame:
     return _leaders(known, [-F.col("listings"), "brand"], count)
 
 
-def listing_preview(listings: DataFrame, per_shop: int = 5, merged: int = 10) -> DataFrame:
+def listing_preview(
+    listings: DataFrame, per_shop: int = PREVIEW_ROWS, merged: int = 10
+) -> DataFrame:
     """The first raw listings of each shop and of the whole table, with shortened titles."""
     rows = listings.select("row_id", "source", "name", "price")
     of_shops = top_per(rows.where(F.isnotnull("source")), ["source"], ["row_id"], per_shop)

@@ -19,13 +19,16 @@ from listingflow.sources.exports import RECORD
 from listingflow.sources.tables import read_table, save_report, save_table, spread_if_small
 
 
-def read_listings(spark: SparkSession, path: str) -> DataFrame:
+def read_listings(spark: SparkSession, path: str, quarantine: str) -> DataFrame:
     """Raw listings from CSV or Parquet, with whichever columns they have.
 
-    A Parquet table must bring a unique ``row_id``. CSV records are numbered in file order.
+    A Parquet table must bring a unique ``row_id``. CSV records are numbered in file order, and
+    those with more fields than their header are written to ``quarantine`` instead.
     """
     if is_csv(path):
-        return read_numbered_csv(spark, path)
+        listings, overlong = read_numbered_csv(spark, path)
+        save_table(overlong.hint("rebalance"), quarantine)
+        return listings
     listings = spark.read.parquet(path)
     if "row_id" not in listings.columns:
         raise ValueError("The listings lack required columns: row_id")
@@ -52,13 +55,10 @@ def clean_and_save(
     write_csv(stored.select(*CATALOGUE_COLUMNS), f"{output}/catalogue_csv")
     report = {
         **more_sections,
-        "input": audit.table_shape(listings),
-        "input_nulls": audit.null_profile(listings),
-        "stage": audit.stage_row_counts(listings, stored),
+        **audit.input_sections(listings, stored),
         "repair": audit.repair_counts(cleaned),
         "family": audit.top_families(cleaned),
         "fill_rate": audit.fill_rates(stored),
-        "source": audit.source_counts(listings, stored),
     }
     save_report(report, output)
     return stored
@@ -67,10 +67,9 @@ def clean_and_save(
 def clean_in_shop_order(
     listings: DataFrame, output: str, origin: Sequence[str], **more_sections: DataFrame
 ) -> DataFrame:
-    """Save unnumbered listings as ``input`` and clean them. Ties go by shop, then by ``origin``."""
+    """Clean listings that have no ``row_id``. Ties go by shop, then by ``origin``."""
     ranked = listings.select(shop_rank().alias("shop_rank"), *origin, *INPUT_COLUMNS)
-    stored = save_table(ranked, f"{output}/input")
-    return clean_and_save(stored, output, ["shop_rank", *origin], **more_sections)
+    return clean_and_save(ranked, output, ["shop_rank", *origin], **more_sections)
 
 
 def clean_table(
@@ -85,7 +84,7 @@ def clean_table(
     Given a table of ``brand_names``, an absent brand or model column is derived from the titles.
     Offers that agree in all ``parts`` count as the same laptop.
     """
-    raw = read_listings(spark, listings)
+    raw = read_listings(spark, listings, f"{output}/quarantine")
     if brand_names:
         raw = add_absent_brands(raw, read_table(spark, brand_names, "brand_names"))
     return clean_and_save(raw, output, parts=parts)
@@ -100,7 +99,7 @@ def clean_exports(spark: SparkSession, folder: str, brand_names: str, output: st
 
 def export_in_order(spark: SparkSession, listings: str, output: str) -> DataFrame:
     """Write ``catalogue_csv`` so that its files, read in name order, give the published order."""
-    raw = _cleaning_input(read_listings(spark, listings))
+    raw = _cleaning_input(read_listings(spark, listings, f"{output}/quarantine"))
     kept = catalogue.cheapest_offers(cleaning.prepare_listings(raw))
     ordered = catalogue.publish(catalogue.in_published_order(kept))
     write_csv(ordered.select(*CATALOGUE_COLUMNS), f"{output}/catalogue_csv")
@@ -109,6 +108,6 @@ def export_in_order(spark: SparkSession, listings: str, output: str) -> DataFram
 
 def account_for_rows(spark: SparkSession, listings: str, output: str) -> DataFrame:
     """Write every raw row's fate to ``fates``, and rejected rows as they came to ``quarantine``."""
-    raw = cleaning.conform_input(read_listings(spark, listings))
+    raw = cleaning.conform_input(read_listings(spark, listings, f"{output}/overlong"))
     save_table(cleaning.rejected_listings(raw), f"{output}/quarantine")
     return save_table(catalogue.listing_fates(_cleaning_input(raw)), f"{output}/fates")

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from listingflow.functions.keys import shop_rank
-from listingflow.operators.audit import listings_per_shop, table_shape
+from listingflow.operators.audit import listing_preview, listings_per_shop, table_shape
 from listingflow.operators.ordering import number_rows
 from listingflow.schema import INPUT_COLUMNS
 from listingflow.sources import exports
@@ -37,10 +37,13 @@ def merge_exports(spark: SparkSession, folder: str, output: str) -> DataFrame:
     listings = merged.select(*INPUT_COLUMNS)
     write_csv(listings, f"{output}/listings_csv")
     used = merged.select("file_name").distinct()
+    files = exports.list_files(spark, folder)
     report = {
-        "empty_input": exports.list_exports(spark, folder).join(used, "file_name", "left_anti"),
+        "skipped_file": files.where("NOT is_csv").select("file_name"),
+        "empty_input": files.where("is_csv").select(*exports.FILE).join(used, "file_name", "anti"),
         "shop": listings_per_shop(listings),
         "total": table_shape(listings),
+        "preview": listing_preview(merged),
     }
     save_report(report, output)
     return merged

@@ -56,4 +56,4 @@ def csv_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> D
     path = f"{output or new_folder(spark, 'export')}/listings_csv"
     listings = load(spark, data_dir, "raw_listings", spread=True)
     write_csv(listings.select("row_id", *INPUT_COLUMNS), path)
-    return read_csv(spark, path, line_end="\n").withColumn("row_id", F.col("row_id").cast("bigint"))
+    return read_csv(spark, path).withColumn("row_id", F.col("row_id").cast("bigint"))

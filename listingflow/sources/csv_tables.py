@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from listingflow.functions.numbers import without_exponent
 from listingflow.operators.ordering import number_rows
-from listingflow.sources.storage import SPLIT_BYTES, Location
+from listingflow.sources.csv_records import BYTE_ORDER_MARK, read_lines, read_pieces, split_records
+from listingflow.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-
 # The field values that spreadsheets and data-frame libraries write for "no value".
 NULL_TOKENS = (
     "",
@@ -46,8 +45,6 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-_CLOSED_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?+'
-
 
 def is_csv(path: str) -> bool:
     """Whether a path names CSV, as ``laptops.csv`` and ``listings_csv`` do, rather than Parquet."""
@@ -83,50 +80,43 @@ def write_csv(rows: DataFrame, path: str) -> None:
     log.info("Wrote %s", path)
 
 
-def read_csv(
-    spark: SparkSession, path: str, line_end: str | None = None, split_above: int = SPLIT_BYTES
-) -> DataFrame:
-    """Read CSV files of any size that share one header, every column as text.
-
-    Line ends are detected unless ``line_end`` is given. Give it to keep line breaks inside quoted
-    values exactly as they were written.
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files of any size as one table, with the first file's columns, all as text.
 
-    Spark can share a file between tasks only if no value holds a line break. So where the files
-    average more than ``split_above`` bytes, all tasks first look through the lines for one.
+    A record with more fields than its header is an error.
     """
-    is_large = Location(spark, path).mean_file_size() > split_above
-    by_file = not is_large or _has_quoted_line_break(spark.read.text(path))
-    rows = spark.read.csv(
-        path, multiLine=by_file, enforceSchema=False, lineSep=line_end, **_DIALECT
+    records, columns = _read_records(spark, path)
+    complaint = F.format_string("Record %d of %s has too many fields", "record_no", "path")
+    return records.where(F.assert_true(F.isnull("overlong_record"), complaint).isNull()).select(
+        *(value.alias(name) for name, value in columns.items())
     )
-    return rows.select(*(without_null_tokens(_quoted(name)).alias(name) for name in rows.columns))
-
-
-def is_whole_record(line: str) -> Column:
-    """Whether a line of CSV closes every quoted field that it opens."""
-    return F.col(line).rlike(rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z")
 
 
-def _has_quoted_line_break(lines: DataFrame) -> bool:
-    found = not lines.where(~is_whole_record("value")).isEmpty()
-    if found:
-        log.warning("Some values span lines, so each of these large CSV files is read by one task")
-    return found
+def read_numbered_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of :func:`read_csv`, and apart from them the records that have too many fields.
 
-
-def read_numbered_csv(spark: SparkSession, path: str, split_above: int = SPLIT_BYTES) -> DataFrame:
-    """:func:`read_csv` with a numeric ``row_id``: the files' own, or else one in reading order."""
-    rows = read_csv(spark, path, split_above=split_above)
-    if "row_id" in rows.columns:
-        return rows.withColumn("row_id", F.col("row_id").cast("bigint"))
-    return number_in_reading_order(rows, "row_id")
-
-
-def number_in_reading_order(rows: DataFrame, name: str) -> DataFrame:
-    """Number rows that come straight from files, by file name and then by place in the file."""
-    origin = {
-        "_file": F.input_file_name(),
-        "_block": F.input_file_block_start(),
-        "_line": F.monotonically_increasing_id(),
+    Each row has a numeric ``row_id``: the files' own, or else one in order of file and record.
+    """
+    records, columns = _read_records(spark, path)
+    records = checkpoint(records)
+    fitting = records.where(F.isnull("overlong_record"))
+    if "row_id" in columns:
+        columns["row_id"] = columns["row_id"].cast("bigint")
+    else:
+        fitting = number_rows(fitting.orderBy("path", "record_no"), "row_id")
+        columns = {"row_id": F.col("row_id"), **columns}
+    rows = fitting.select(*(value.alias(name) for name, value in columns.items()))
+    return rows, records.where(F.isnotnull("overlong_record")).drop("values")
+
+
+def _read_records(spark: SparkSession, path: str) -> tuple[DataFrame, dict[str, Column]]:
+    pieces = read_pieces(read_lines(spark, path))
+    openings = pieces.where("first_record = 0 AND header IS NOT NULL")
+    [header] = openings.agg(F.min_by("header", "path")).first()
+    if header is None:
+        raise ValueError(f"There is no CSV header in {path}")
+    columns = {
+        name or f"_c{place}": without_null_tokens(F.col("values")[place])
+        for place, name in enumerate(header)
     }
-    return number_rows(rows.withColumns(origin).orderBy(*origin), name).drop(*origin)
+    return split_records(pieces, header, "path"), columns

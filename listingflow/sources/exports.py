@@ -6,183 +6,94 @@ An export is known by its ``file_name``. If that starts with a number and two un
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingflow.operators.skew import broadcast_if_small, lookup
 from listingflow.schema import INPUT_COLUMNS
-from listingflow.session import session_like
-from listingflow.sources.csv_tables import (
-    BYTE_ORDER_MARK,
-    is_whole_record,
-    number_in_reading_order,
-    without_null_tokens,
-)
-from listingflow.sources.storage import SPLIT_BYTES, Location
-from listingflow.sources.tables import BATCH_BYTES, file_stream
-from listingflow.workspace import small_table
+from listingflow.sources import csv_records
+from listingflow.sources.csv_tables import without_null_tokens
+from listingflow.sources.storage import Location
 
 FILE = ("file_id", "file_name")
 RECORD = (*FILE, "record_no")
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?:\A{BYTE_ORDER_MARK})?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_CSV_NAMES = "*.[cC][sS][vV]"
 
-_WHOLE_FILES = {
-    "format": "binaryFile",
-    "schema": "path string, modificationTime timestamp, length bigint, content binary",
-    "pathGlobFilter": "*.csv",
-}
-_VISIBLE_CSV = re.compile(r"[^._].*\.csv$")
 
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of all CSV files of a folder, as :func:`listing_records` gives them."""
+    return listing_records(named(csv_records.read_pieces(export_lines(spark, folder))))
 
-def read_records(spark: SparkSession, folder: str, split_above: int = SPLIT_BYTES) -> DataFrame:
-    """The records of all CSV files of a folder, as :func:`split_records` gives them.
 
-    A file of more than ``split_above`` bytes is shared between tasks, unless a value spans lines.
-    """
-    sizes = _file_sizes(spark, folder)
-    files = _named(spark.read.load(folder, **_WHOLE_FILES))
-    large = {name for name, size in sizes.items() if size > split_above}
-    if not large:
-        return _records_of_files(files, list(sizes.values()))
-    lines = _lines(spark, folder).where(F.col("file_name").isin(large))
-    spanning = lines.where(~is_whole_record("record")).select("file_name").distinct()
-    shared = large - {row.file_name for row in spanning.collect()}
-    is_shared = F.col("file_name").isin(shared)
-    others = _records_of_files(files.where(~is_shared), [sizes[n] for n in sizes.keys() - shared])
-    return others.unionByName(_records_of_lines(lines.where(is_shared)))
-
-
-def _records_of_files(files: DataFrame, sizes: list[int]) -> DataFrame:
-    # Exports are small, and by default no task would get more than 32 of them.
-    tasks = files.sparkSession.sparkContext.defaultParallelism + sum(sizes) // SPLIT_BYTES
-    lopsided = is_lopsided(max(sizes, default=0), sum(sizes), tasks)
-    return split_records(files.coalesce(tasks), spread=lopsided)
-
-
-def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    text = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv")
-    line = F.regexp_replace("value", r"\r\z", "").alias("record")
-    return _named(text, "value").select(*FILE, line).where(F.col("record") != "")
-
-
-def _records_of_lines(lines: DataFrame) -> DataFrame:
-    numbered = number_in_reading_order(lines, "line")
-    headers = numbered.groupBy("file_name").agg(
-        F.min("line").alias("header_line"), _fields(F.min_by("record", "line")).alias("header")
-    )
-    layouts = broadcast_if_small(headers.select("file_name", "header_line", *_layout()))
-    record_no = (F.col("line") - F.col("header_line")).cast("int")
-    records = lookup(numbered, layouts, ["file_name"]).withColumn("record_no", record_no)
-    return _by_layout(records.where(F.col("record_no") > 0), FILE)
-
-
-def is_lopsided(largest: int, total: int, tasks: int) -> bool:
-    """Whether the largest file alone is more than one task's share of the bytes."""
-    return largest * tasks > total
-
-
-def stream_exports(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """One row with the ``content`` of each CSV file that lands in a folder."""
-    # By default, looking up the files of a batch takes one task for each file.
-    cores = str(spark.sparkContext.defaultParallelism)
-    spark = session_like(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
-    return _named(file_stream(spark, batch_bytes).load(folder, **_WHOLE_FILES))
-
-
-def blank_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder's CSV files of no bytes at all, which Spark's readers pass over."""
-    names = [name for name, size in _file_sizes(spark, folder).items() if not size]
-    return small_table(spark, "file_name string", file_name=names).select(_file_id(), "*")
-
-
-def list_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The id and name of every CSV file of a folder. No file is opened."""
-    filled = _named(spark.read.load(folder, **_WHOLE_FILES)).select(*FILE)
-    return filled.union(blank_exports(spark, folder))
-
-
-def _file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
-    files, root = _open_folder(Location(spark, folder).uri())
-    entries = files.get_file_info(FileSelector(root))
-    return {e.base_name: e.size for e in entries if e.is_file and _VISIBLE_CSV.match(e.base_name)}
+def export_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of a folder's files whose names end in ``.csv``, in any case."""
+    return csv_records.read_lines(spark, folder, pathGlobFilter=_CSV_NAMES)
 
 
-def _named(files: DataFrame, text: str = "content") -> DataFrame:
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    named = files.select(name.alias("file_name"), F.col(text).cast("string"))
-    return named.select(_file_id(), "*")
-
-
-def _file_id() -> Column:
-    number = F.regexp_substr("file_name", F.lit(r"^-?[0-9]+(?=__)"))
-    return number.try_cast("bigint").alias("file_id")
-
-
-def _fields(record: Column) -> Column:
-    def unquote(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.like('"%"'), inner).otherwise(field)
-
-    written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.transform(written, unquote)
+def listing_records(pieces: DataFrame, *extra: str) -> DataFrame:
+    """One row for each record of some :func:`named` pieces, with the listing columns.
 
+    Columns that a file lacks are null; ``has_brand`` and ``has_model_name`` say whether it had
+    those two. A record with more fields than its header has its text in ``overlong_record``.
+    ``extra`` names further columns to carry along.
+    """
+    flags = {f"has_{name}": F.array_contains("header", name) for name in ("brand", "model_name")}
+    carried = (*FILE, *flags, *extra)
+    records = csv_records.split_records(pieces.withColumns(flags), INPUT_COLUMNS, *carried)
+    values = (F.col("values")[place] for place in range(len(INPUT_COLUMNS)))
+    return records.select(
+        *FILE,
+        F.col("record_no").cast("int"),
+        *(without_null_tokens(value).alias(name) for name, value in zip(INPUT_COLUMNS, values)),
+        *flags,
+        *extra,
+        "overlong_record",
+    )
 
-def split_records(exports: DataFrame, spread: bool = False) -> DataFrame:
-    """One row for each record of each export, with the listing columns matched by header name.
 
-    Spark's CSV reader applies one header to all files, numbers no records and cannot tell a surplus
-    empty field from none, so the text is split with expressions instead. Columns that a file lacks
-    are null; ``has_brand`` and ``has_model_name`` say whether it had those two. A record with more
-    fields than its header cannot be trusted, and has its text in ``overlong_record``.
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file of a folder, with its ``length``, time ``modified`` and whether it ``is_csv``.
 
-    With ``spread``, the records are dealt out to all cores as soon as they are told apart.
+    No file is opened. A file of no bytes has no time.
     """
-    carried = [name for name in exports.columns if name != "content"]
-    lines = F.array_remove(F.regexp_extract_all("content", F.lit(_RECORD), 1), "")
-    files = exports.select(*carried, lines.alias("lines"))
-    files = files.withColumn("header", _fields(F.get("lines", 0)))
-    body = F.posexplode(F.slice("lines", 2, F.size("lines"))).alias("index", "record")
-    records = files.select(*carried, *_layout(), "lines").select("*", body)
-    if spread:
-        records = records.repartition(exports.sparkSession.sparkContext.defaultParallelism)
-    return _by_layout(records.withColumn("record_no", F.col("index") + 1), carried)
-
-
-def _layout() -> list[Column]:
-    """A ``header``'s ``width``, and the place of each listing column in it; 0 if that is absent."""
-    places = (F.array_position("header", name).cast("int").alias(name) for name in INPUT_COLUMNS)
-    return [F.size("header").alias("width"), *places]
-
-
-def _by_layout(records: DataFrame, carried: Sequence[str]) -> DataFrame:
-    fields = F.transform(_fields(F.col("record")), without_null_tokens)
-    return records.withColumn("fields", fields).select(
-        *carried,
-        "record_no",
-        *(F.get("fields", F.col(name) - 1).alias(name) for name in INPUT_COLUMNS),
-        (F.col("brand") > 0).alias("has_brand"),
-        (F.col("model_name") > 0).alias("has_model_name"),
-        F.when(F.size("fields") > F.col("width"), F.col("record")).alias("overlong_record"),
+    files = spark.read.format("binaryFile").load(folder)
+    facts = files.select("_metadata.file_path", "length", "modificationTime")
+    facts = facts.toDF("path", "length", "modified").coalesce(spark.sparkContext.defaultParallelism)
+    # Scans pass over files of no bytes, but Spark's listing has them. It stays in the JVM.
+    jvm = spark._jvm
+    listed = spark._jsparkSession.createDataset(
+        jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles()),
+        jvm.org.apache.spark.sql.Encoders.STRING(),
+    )
+    both = facts.unionByName(DataFrame(listed.toDF(), spark).toDF("path"), allowMissingColumns=True)
+    return (
+        named(both)
+        .groupBy(*FILE)
+        .agg(F.zeroifnull(F.max("length")).alias("length"), F.max("modified").alias("modified"))
+        .withColumn("is_csv", F.lower("file_name").endswith(".csv"))
     )
 
 
+def named(files: DataFrame) -> DataFrame:
+    """Add the ``file_name`` and ``file_id`` that a ``path`` holds."""
+    escaped = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
+    number = F.regexp_substr("file_name", F.lit(r"^-?[0-9]+(?=__)")).try_cast("bigint")
+    return files.withColumn("file_name", F.url_decode(escaped)).withColumn("file_id", number)
+
+
 def header_columns(exports: DataFrame) -> DataFrame:
     """Each name in any export's header, the ``files`` that have it and whether it ``is_read``.
 
     A renamed or misspelt column is dropped without an error when files are stacked, but shows here.
     """
-    first_line = F.regexp_extract("content", rf"\A{BYTE_ORDER_MARK}?+(?:\r?\n)*+{_RECORD}", 1)
-    names = F.array_distinct(_fields(F.nullif(first_line, F.lit(""))))
     return (
-        exports.select(F.explode(names).alias("column_name"))
+        csv_records.as_pieces(exports)
+        .select(F.explode(F.array_distinct("header")).alias("column_name"))
         .groupBy("column_name")
         .agg(F.count("*").alias("files"))
         .withColumn("is_read", F.col("column_name").isin(*INPUT_COLUMNS))

@@ -1,17 +1,30 @@
-"""Loads CSV exports into the raw table as they land in a folder."""
+"""Loads CSV exports into the raw table as they land in a folder.
 
-from pyspark.sql import DataFrame, SparkSession
+Collectors often write each export under the same name, and Spark's file stream never looks at a
+name twice. So the stream here only sets the pace. Each of its batches lists the folder, and takes
+the files whose name, length and time of change the ledger does not have yet.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingflow.operators.skew import first_per
-from listingflow.sources import exports
-from listingflow.sources.stored_table import StoredTable, without_copies
+from listingflow.operators.skew import broadcast_if_small, first_per, lookup
+from listingflow.schema import INPUT_COLUMNS, text_columns
+from listingflow.sources import csv_records, exports
+from listingflow.sources.stored_table import StoredTable
 from listingflow.sources.tables import BATCH_BYTES
 from listingflow.streaming.live_table import LiveTable, resumable
-from listingflow.workspace import checkpoint
+from listingflow.workspace import checkpoint, new_folder
+
+_VERSION = ("file_name", "length", "modified")
 
+_RECORD_SCHEMA = "file_id bigint, file_name string, record_no int"
+_RAW_SCHEMA = (
+    f"{_RECORD_SCHEMA}, {text_columns(INPUT_COLUMNS)}, has_brand boolean, has_model_name boolean"
+)
 _LEDGER_SCHEMA = (
-    "file_id bigint, file_name string, digest string, loaded_rows bigint, rejected_rows bigint"
+    "file_id bigint, file_name string, length bigint, modified timestamp, digest string, "
+    "loaded_rows bigint, rejected_rows bigint"
 )
 
 
@@ -20,36 +33,56 @@ def ingest_exports(
 ) -> LiveTable:
     """Append each new export's records to ``raw``, or to ``quarantine`` if they are overlong.
 
-    The ``ledger`` has a line for every file. A file whose content has been loaded before, under any
+    The ``ledger`` has a line for every upload. One whose content has been loaded before, under any
     name, loads nothing. Reading the live table sums the ledger up by distinct content.
     """
-    files = exports.stream_exports(spark, folder, batch_bytes)
-    cores = spark.sparkContext.defaultParallelism
-    layout = exports.split_records(files)
-    raw = StoredTable(spark, f"{output}/raw", exports.accepted(layout).schema)
-    quarantine = StoredTable(spark, f"{output}/quarantine", exports.overlong(layout).schema)
-    ledger = StoredTable(spark, f"{output}/ledger", _LEDGER_SCHEMA, without_copies)
-
-    def load(landed: DataFrame, batch: int) -> None:
-        recorded = ledger.read(before=batch)
-        new_blanks = exports.blank_exports(spark, folder).join(recorded, "file_name", "left_anti")
-        landed = landed.union(new_blanks.select(*exports.FILE, F.lit(""))).coalesce(cores)
-        uploads = checkpoint(landed.withColumn("digest", F.sha2("content", 256)))
+    raw = StoredTable(spark, f"{output}/raw", _RAW_SCHEMA)
+    rejects = f"{_RECORD_SCHEMA}, overlong_record string"
+    quarantine = StoredTable(spark, f"{output}/quarantine", rejects)
+    ledger = StoredTable(spark, f"{output}/ledger", _LEDGER_SCHEMA, combine=lambda lines: lines)
+
+    def finish_last_load() -> None:
+        """A load counts once the ledger has it. Its rows were staged before that."""
+        for batch in ledger.batches()[-1:]:
+            raw.finish(batch)
+            quarantine.finish(batch)
+
+    def load(uploads: DataFrame, lines: DataFrame) -> None:
+        batch = max(ledger.batches(), default=-1) + 1
+        pieces = exports.named(csv_records.read_pieces(lines)).drop("file_id")
+        # A file of no bytes, or of just a byte order mark, has no line.
+        lineless = F.when(F.col("length").isin(0, 3), F.col("length").cast("string"))
+        uploads = lookup(uploads, _digests(pieces), _VERSION, "left")
+        uploads = uploads.withColumn("digest", F.coalesce("digest", lineless))
+        # A file that has changed since it was listed has no digest, and waits for the next batch.
+        uploads = checkpoint(uploads.dropna(subset="digest"))
         originals = first_per(uploads, ["digest"], exports.FILE).join(
-            recorded.select("digest").distinct(), "digest", "left_anti"
+            ledger.read().select("digest").distinct(), "digest", "left_anti"
         )
-        size = F.octet_length("content")
-        largest, total = uploads.agg(F.max(size), F.sum(size)).fillna(0).first()
-        lopsided = exports.is_lopsided(largest, total, cores)
-        records = checkpoint(exports.split_records(originals, spread=lopsided))
-        raw.add(batch, exports.accepted(records))
-        quarantine.add(batch, exports.overlong(records).hint("rebalance"))
-        counts = records.groupBy("file_name").agg(
+        wanted = lookup(pieces, broadcast_if_small(originals), _VERSION)
+        records = checkpoint(exports.listing_records(wanted))
+        raw.stage(batch, exports.accepted(records))
+        quarantine.stage(batch, exports.overlong(records).hint("rebalance"))
+        counts = records.groupBy("file_id").agg(
             F.count_if(F.isnull("overlong_record")).alias("loaded_rows"),
             F.count("overlong_record").alias("rejected_rows"),
         )
-        lines = uploads.join(counts, "file_name", "left").fillna(0, counts.columns)
-        ledger.add(batch, lines.hint("rebalance"))
+        ledger.add(batch, uploads.join(counts, "file_id", "left").fillna(0).hint("rebalance"))
+        finish_last_load()
+
+    def load_arrivals(*_tick) -> None:
+        finish_last_load()
+        loads = None
+        while loads != 1:
+            waiting = checkpoint(_new_uploads(exports.list_files(spark, folder), ledger.read()))
+            size, oldest = waiting.agg(F.sum("length"), F.unix_micros(F.min("modified"))).first()
+            if size is None:
+                return
+            # A long backlog is loaded oldest first, a share at a time.
+            loads, time = size // batch_bytes + 1, F.unix_micros("modified")
+            [newest] = waiting.agg(F.percentile_approx(time, 1 / loads)).first()
+            due = time.between(oldest, newest)
+            load(waiting.where(due | time.isNull()), exports.export_lines(spark, folder).where(due))
 
     def read() -> DataFrame:
         contents = ledger.read().groupBy("digest")
@@ -60,4 +93,32 @@ def ingest_exports(
             F.sum("rejected_rows").alias("rejected_rows"),
         ).drop("digest")
 
-    return LiveTable(resumable(files, output).foreachBatch(load), read)
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    # The ledger is all the progress there is to keep, so each run's stream starts afresh.
+    writer = resumable(ticks, new_folder(spark, "ingest"))
+    return LiveTable(writer.foreachBatch(load_arrivals), read)
+
+
+def _new_uploads(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The CSV files that the ledger lacks, each with a ``file_id`` that no other upload has.
+
+    That is the number in its name while this is free, and else a large one made from its version.
+    """
+    new = lookup(files.where("is_csv"), ledger.select(*_VERSION), _VERSION, "left_anti")
+    claims = new.dropna(subset="file_id").groupBy("file_id").agg(F.min("file_name"))
+    granted = claims.toDF(*exports.FILE).join(ledger.select("file_id"), "file_id", "left_anti")
+    made_up = F.shiftrightunsigned(F.xxhash64(*_VERSION), 2) + 2**62
+    numbered = new.select(*_VERSION).join(granted, "file_name", "left")
+    return numbered.withColumn("file_id", F.coalesce("file_id", made_up))
+
+
+def _digests(pieces: DataFrame) -> DataFrame:
+    """For each file, its length and 128 bits from its numbered lines, however it was cut up."""
+
+    def half(seed: int) -> Column:
+        return F.bit_xor(F.xxhash64(F.lit(seed), F.col("first_line") + F.col("index"), "line"))
+
+    split = F.posexplode(F.split(F.left("text", F.length("text") - 1), "\n")).alias("index", "line")
+    lines = pieces.select(*_VERSION, F.col("first_line").cast("bigint"), split)
+    digest = F.concat_ws(":", "length", half(0), half(1))
+    return lines.groupBy(*_VERSION).agg(digest.alias("digest"))

@@ -5,11 +5,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from listingflow.cli import JOBS, main
+from listingflow.plans.clean import clean_and_save
 from listingflow.queries import by_name
-from listingflow.schema import CATALOGUE_COLUMNS, RAW_COLUMNS
+from listingflow.schema import CATALOGUE_COLUMNS, INPUT_COLUMNS, RAW_COLUMNS
 from listingflow.sources.tables import table_path
 from tests.support import (
     assert_same_rows,
+    frame,
     listing,
     read_csv_folder,
     read_report,
@@ -62,6 +64,28 @@ def test_a_collected_csv_file_is_cleaned_with_brands_from_its_titles(spark, tmp_
     assert shown == ["Verlano", "Go", "14.0", "B", "7.0"]
 
 
+def test_a_record_whose_price_has_a_bare_comma_is_quarantined(spark, tmp_path):
+    lines = [",".join(INPUT_COLUMNS), "Kel,21,500" + "," * 12, "Go,900"]
+    (tmp_path / "all.csv").write_text("\n".join(lines))
+    main(["clean", str(tmp_path / "all.csv"), str(tmp_path / "out")])
+    assert [row["name"] for row in read_csv_folder(tmp_path / "out" / "catalogue_csv")] == ["Go"]
+    [held] = records(spark.read.parquet(str(tmp_path / "out" / "quarantine")))
+    assert (held["record_no"], held["overlong_record"]) == (1, lines[1])
+
+
+def test_cleaning_reads_its_input_twice(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    rows = frame(spark, "raw_listings", [listing(1), listing(2), listing(3)])
+    clean_and_save(rows.mapInArrow(counted, rows.schema), str(tmp_path))
+    assert reads.value == 2 * 3
+
+
 def test_numeric_columns_are_accepted_and_optional_ones_may_be_absent(spark, tmp_path):
     row = listing(1, price=12e6, rating=float("nan"), reviews_count=3, screen_size=15.6, gpu="x")
     pq.write_table(pa.Table.from_pylist([row]).drop_columns("url"), tmp_path / "typed.parquet")

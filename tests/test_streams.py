@@ -3,6 +3,7 @@
 import os
 import random
 from collections import defaultdict
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -35,6 +36,8 @@ STREAMED_TABLE = {
     "stream_price_drops": "raw_listings",
 }
 
+BUCKETED = ["stream_unseen_keys", "stream_crawl_cutoff", "stream_price_drops"]
+
 
 def deliver(data_dir: Path, table: str, rows: list) -> None:
     folder = data_dir / f"{table}.parquet"
@@ -70,6 +73,15 @@ def test_order_batches_and_restarts_do_not_matter(spark, tables, data_dir, tmp_p
     assert_same_rows(result, run_sql(name, data_dir))
 
 
+@pytest.mark.parametrize("name", BUCKETED)
+def test_tables_in_many_buckets_give_the_same(spark, tables, data_dir, tmp_path, monkeypatch, name):
+    finely_divided = partial(StoredTable, bucket_bytes=1000, max_changes=0)
+    for module in ("crawls", "prices"):
+        monkeypatch.setattr(f"listingflow.streaming.{module}.StoredTable", finely_divided)
+    result = run_interrupted(spark, name, STREAMED_TABLE[name], tables, tmp_path)
+    assert_same_rows(result, run_sql(name, data_dir))
+
+
 def test_a_page_delivered_again_after_a_restart_counts_once(spark, tables, data_dir, tmp_path):
     result = run_interrupted(spark, "stream_listings", "listing_pages", tables, tmp_path)
     assert_same_rows(result, records(live.stream_listings(spark, data_dir)))
@@ -127,8 +139,10 @@ def test_uploads_are_loaded_once_per_content(spark, tables, tmp_path):
     for batch, files in enumerate(shuffled_halves(tables["listing_files"])):
         for file in files:
             (inbox / f"{file['file_id']}__export.csv").write_bytes(file["content"].encode())
-        ledger = ingest_exports(spark, str(inbox), str(output)).catch_up()
-        forget_commit(output, batch)
+        ledger = ingest_exports(spark, str(inbox), str(output), batch_bytes=40_000).catch_up()
+        if not batch:
+            # As if the job had stopped between writing the ledger and finishing the raw table.
+            max((output / "raw" / "_batches").glob("*.json"), key=os.path.getmtime).unlink()
 
     uploads = defaultdict(list)
     for file in tables["listing_files"]:
@@ -150,6 +164,27 @@ def test_uploads_are_loaded_once_per_content(spark, tables, tmp_path):
         assert stored.count() == sum(line[count] for line in expected)
 
 
+def test_an_export_under_a_used_name_is_loaded_too(spark, tmp_path, configure, monkeypatch):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "out")
+    inbox.mkdir()
+
+    def ledger_after(**contents: str) -> list[tuple]:
+        for name, content in contents.items():
+            (inbox / f"{name}.csv").write_text(content)
+        return tuples(ingest_exports(spark, str(inbox), output).catch_up())
+
+    first = 'name\n"A\nB"\n\nC\n'
+    ledger_after(laptops=first, other="name\nD\n")
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    monkeypatch.setattr("listingflow.sources.csv_records.PIECE_BYTES", 1)
+    ledger = ledger_after(laptops="name\nE\nF\nG\n", again=first)
+    assert sorted(line[1:] for line in ledger) == [(1, 1, 0), (1, 3, 0), (2, 2, 0)]
+    assert len({line[0] for line in ledger} - {None}) == 3
+    assert sorted(ledger_after()) == sorted(ledger)
+    raw = StoredTable(spark, f"{output}/raw", "name string").read()
+    assert sorted(name for (name,) in tuples(raw)) == ["A\nB", *"CDEFG"]
+
+
 def test_an_empty_upload_on_its_own_reaches_the_ledger(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "7__blank.csv").touch()
