@@ -108,12 +108,17 @@ def cheapest_credible_offers(offers: DataFrame, max_discount: float = 0.5) -> Da
     """For each configuration, its cheapest offer within ``max_discount`` of its median price.
 
     The lowest price of all is often a zero or a misreading, and keeping it hides the real bargain.
-    ``passed_over`` counts the cheaper offers that were not believed.
+    ``passed_over`` counts the cheaper offers that were not believed. Of two middle prices the lower
+    is the median, so that one fused price range cannot outvote one real price.
     """
     shown = ("price", "row_id", "source", "url")
     price = F.col("price")
     comparable = checkpoint(comparable_offers(offers).select(*CONFIGURATION, *shown))
-    usual = distribution(comparable.where(price > 0), CONFIGURATION, "price")
+    # Counting every price twice, and a zero once, puts the middle on the lower middle price.
+    twice = comparable.where(price > 0).groupBy(*CONFIGURATION, price).agg(2 * F.count("*"))
+    zeros = comparable.where(price > 0).select(*CONFIGURATION, F.lit(0.0), F.lit(1)).distinct()
+    votes = twice.union(zeros).toDF(*CONFIGURATION, "price", "votes")
+    usual = distribution(votes, CONFIGURATION, "price", occurrences="votes")
     medians = broadcast_if_small(usual.select(*CONFIGURATION, "median"))
     credible = price >= F.col("median") * (1 - max_discount)
     return (

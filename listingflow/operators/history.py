@@ -1,13 +1,13 @@
 """Prices followed from one sighting to the next.
 
 One promoted listing can hold a large share of all sightings, so no window here spans a listing's
-or a configuration's whole history. Time is cut into hours or days that are worked on separately,
+or a configuration's whole history. Time is cut into minutes or hours that are worked on separately,
 and only what crosses their edges is brought together.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from listingflow.functions.periods import MICROS_PER_HOUR, utc_date, utc_hour
@@ -28,19 +28,25 @@ def price_periods(points: DataFrame) -> DataFrame:
 
     ``row_id`` is that of the sighting that opens the period.
     """
+    periods = unchanged_periods(points.withColumn("value", F.col("price")))
+    return periods.withColumnsRenamed({"value": "price", "previous": "previous_price"})
+
+
+def unchanged_periods(points: DataFrame) -> DataFrame:
+    """Each listing's unbroken runs of one ``value``, from rows at distinct instants."""
     instants = points.select(
         *LISTING,
         utc_hour("scraped_at").alias("hour"),
         F.col("scraped_at").alias("valid_from"),
         F.lit(None).cast("timestamp").alias("valid_to"),
-        "price",
-        F.lit(None).cast("double").alias("previous_price"),
+        "value",
+        F.lit(None).cast(points.schema["value"].dataType).alias("previous"),
         F.lit(1).alias("sightings"),
         "row_id",
     )
     hourly = _join_equal_neighbours(instants)
     # A period with both neighbours in its hour is final. At most two an hour are left to be joined.
-    is_final = F.isnotnull("previous_price") & F.isnotnull("valid_to")
+    is_final = F.isnotnull("previous") & F.isnotnull("valid_to")
     regrouped = hourly.withColumn("hour", F.when(is_final, F.col("hour")))
     return _join_equal_neighbours(regrouped).drop("hour")
 
@@ -49,19 +55,19 @@ def _join_equal_neighbours(periods: DataFrame) -> DataFrame:
     in_time = Window.partitionBy(*LISTING, "hour").orderBy("valid_from")
     linked = periods.withColumns(
         {
-            "previous_price": F.coalesce("previous_price", F.lag("price").over(in_time)),
+            "previous": F.coalesce("previous", F.lag("value").over(in_time)),
             "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(in_time)),
         }
     )
-    changes_so_far = F.count_if(~F.col("previous_price").eqNullSafe(F.col("price"))).over(in_time)
+    changes_so_far = F.count_if(~F.col("previous").eqNullSafe(F.col("value"))).over(in_time)
     return (
         linked.withColumn("period", changes_so_far)
         .groupBy(*LISTING, "hour", "period")
         .agg(
             F.min("valid_from").alias("valid_from"),
             F.max_by("valid_to", "valid_from").alias("valid_to"),
-            F.min("price").alias("price"),
-            F.min_by("previous_price", "valid_from").alias("previous_price"),
+            F.min("value").alias("value"),
+            F.min_by("previous", "valid_from").alias("previous"),
             F.sum("sightings").alias("sightings"),
             F.min_by("row_id", "valid_from").alias("row_id"),
         )
@@ -71,39 +77,56 @@ def _join_equal_neighbours(periods: DataFrame) -> DataFrame:
 
 def price_drops(points: DataFrame) -> DataFrame:
     """The :func:`price_points` at which a listing's price has fallen by a tenth or more."""
+    return _falls(price_periods(points))
+
+
+def _falls(periods: DataFrame) -> DataFrame:
     price, previous = F.col("price"), F.col("previous_price")
-    return (
-        price_periods(points)
-        .where(price * 10 <= previous * 9)
-        .select(
-            "row_id",
-            *LISTING,
-            F.col("valid_from").alias("scraped_at"),
-            price,
-            previous,
-            (1 - price / previous).alias("drop_share"),
-        )
+    return periods.where(price * 10 <= previous * 9).select(
+        "row_id",
+        *LISTING,
+        F.col("valid_from").alias("scraped_at"),
+        price,
+        previous,
+        (1 - price / previous).alias("drop_share"),
     )
 
 
 def genuine_discounts(points: DataFrame, days: int = 30) -> DataFrame:
-    """The :func:`price_drops`, each with its listing's ``recent_low`` of the ``days`` before.
+    """The :func:`price_drops`, each with the lowest price that stood in the ``days`` before it.
 
-    A fall is ``genuine`` if it goes below that. Otherwise it only undoes a rise or a misreading.
+    A fall is ``genuine`` if it goes below that ``recent_low``. Otherwise it only undoes a rise or a
+    misreading. A price stood within the span exactly if it ended there. The lowest such is taken
+    in three parts: the rest of the hour in which the span opens, whole hours, and the fall's hour.
     """
-    points = checkpoint(points)
-    day = F.unix_date(utc_date("scraped_at"))
-    before = Window.partitionBy(*LISTING).orderBy("day").rangeBetween(-days, -1)
-    daily = points.groupBy(*LISTING, day.alias("day")).agg(F.min("price").alias("low"))
-    lows = daily.select(*LISTING, "day", F.min("low").over(before).alias("recent_low"))
-    drops = lookup(price_drops(points).withColumn("day", day), lows, [*LISTING, "day"], "left")
-    return drops.withColumn("genuine", F.col("price") < F.col("recent_low")).drop("day")
+    periods = checkpoint(price_periods(points).dropna(subset="previous_price"))
+    falls, hour = _falls(periods), F.floor(F.col("time") / MICROS_PER_HOUR)
+    endings = periods.select(*LISTING, F.unix_micros("valid_from").alias("time"), "previous_price")
+
+    def looking(back: bool) -> DataFrame:
+        time = F.unix_micros("scraped_at") - (0 if back else days * 24 * MICROS_PER_HOUR)
+        return falls.select(*LISTING, "row_id", time.alias("time"), F.lit(back).alias("back"))
+
+    lowest, in_hour = F.min("previous_price"), Window.partitionBy(*LISTING, "hour")
+    until = in_hour.orderBy("time")
+    after = in_hour.orderBy(F.desc("time")).rangeBetween(Window.unboundedPreceding, -1)
+    marks = endings.unionByName(looking(True).union(looking(False)), allowMissingColumns=True)
+    edge_low = F.when(F.col("back"), lowest.over(until)).otherwise(lowest.over(after))
+    edges = marks.withColumn("hour", hour).withColumn("edge_low", edge_low).dropna(subset="row_id")
+    between = Window.partitionBy(*LISTING).orderBy("hour").rangeBetween(1 - days * 24, -1)
+    hours = endings.groupBy(*LISTING, hour.alias("hour")).agg(lowest.alias("previous_price"))
+    hours = hours.select(*LISTING, "hour", lowest.over(between).alias("inner_low"))
+    recent_low = F.min(F.least("edge_low", F.when(F.col("back"), F.col("inner_low"))))
+    lows = lookup(edges, hours, [*LISTING, "hour"], "left").groupBy("row_id")
+    judged = falls.join(lows.agg(recent_low.alias("recent_low")), "row_id")
+    return judged.withColumn("genuine", F.col("price") < F.col("recent_low"))
 
 
 def rival_prices(comparable: DataFrame, days: int = 7) -> DataFrame:
     """For each comparable sighting, the best price that other shops were last seen asking.
 
-    A shop's price for a configuration stands until it is seen again, or for ``days`` at most.
+    A shop's price for a configuration stands until it is seen again, or for ``days`` at most. It is
+    carried from day to day, then from minute to minute, and only then from instant to instant.
     """
     seller = [*CONFIGURATION, "source"]
     moment = [*seller, "scraped_at"]
@@ -111,17 +134,16 @@ def rival_prices(comparable: DataFrame, days: int = 7) -> DataFrame:
     quotes = price_points(sightings, seller).select(
         *moment,
         utc_date("scraped_at").alias("day"),
+        F.floor(F.unix_seconds("scraped_at") / 60).alias("minute"),
         F.struct("scraped_at", "price", "row_id").alias("quote"),
     )
 
-    is_own = F.col("source") == F.col("rival_source")
-    so_far_today = Window.partitionBy(*CONFIGURATION, "day", "rival_source").orderBy("scraped_at")
-    latest = F.coalesce(F.max(F.when(is_own, F.col("quote"))).over(so_far_today), "opening")
+    so_far = Window.partitionBy(*CONFIGURATION, "minute", "rival_source").orderBy("scraped_at")
     age = F.unix_micros("scraped_at") - F.unix_micros("latest.scraped_at")
     rivals = (
-        lookup(quotes, _shops_by_day(quotes, days), [*CONFIGURATION, "day"])
-        .withColumn("latest", latest)
-        .where(~is_own & (age <= days * 24 * MICROS_PER_HOUR))
+        lookup(quotes, _shops_by_minute(quotes, days), [*CONFIGURATION, "minute"])
+        .withColumn("latest", _rival_quote(so_far))
+        .where((F.col("source") != F.col("rival_source")) & (age <= days * 24 * MICROS_PER_HOUR))
         .groupBy(*moment)
         .agg(F.min(F.struct("latest.price", "latest.row_id", "rival_source")).alias("rival"))
     )
@@ -136,6 +158,27 @@ def rival_prices(comparable: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
+def _rival_quote(window: WindowSpec) -> Column:
+    """The rival's latest quote within the window, or else the one that stood at its ``opening``."""
+    own = F.when(F.col("source") == F.col("rival_source"), F.col("quote"))
+    return F.coalesce(F.max(own).over(window), "opening")
+
+
+def _shops_by_minute(quotes: DataFrame, days: int) -> DataFrame:
+    """Like :func:`_shops_by_day`, for each minute in which a configuration was seen."""
+    minutes = quotes.groupBy(*CONFIGURATION, "source", "day", "minute")
+    closings = checkpoint(minutes.agg(F.max("quote").alias("quote")))
+    in_day = Window.partitionBy(*CONFIGURATION, "day", "rival_source").orderBy("minute")
+    opening = _rival_quote(in_day.rangeBetween(Window.unboundedPreceding, -1))
+    is_first = ~F.lag("minute").over(in_day).eqNullSafe(F.col("minute"))
+    return (
+        lookup(closings, _shops_by_day(closings, days), [*CONFIGURATION, "day"])
+        .withColumns({"opening": opening, "is_first": is_first})
+        .where("is_first")
+        .select(*CONFIGURATION, "minute", "rival_source", "opening")
+    )
+
+
 def _shops_by_day(quotes: DataFrame, days: int) -> DataFrame:
     """For each configuration and day, the shops with a standing price and their ``opening`` one."""
     in_time = Window.partitionBy(*CONFIGURATION, "source").orderBy("day")

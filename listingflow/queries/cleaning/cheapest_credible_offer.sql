@@ -1,6 +1,7 @@
 -- Uses: keyed_offers
 WITH judged AS (
-    SELECT *, median(price) FILTER (price > 0) OVER (PARTITION BY contest) AS median_price,
+    SELECT *,
+           quantile_disc(price, 0.5) FILTER (price > 0) OVER (PARTITION BY contest) AS median_price,
            row_number() OVER (PARTITION BY contest ORDER BY price, row_id) - 1 AS passed_over
     FROM keyed_offers WHERE comparable
 )

@@ -131,7 +131,20 @@ def test_a_fall_that_only_undoes_a_rise_is_no_genuine_discount(spark, tmp_path):
         (8, 100, True),
         (38, 80, False),
         (39, 90, True),
-        (99, None, None),
+        (99, 81, True),
+    ]
+
+
+def test_earlier_prices_of_the_same_day_and_hour_count_against_a_discount(spark, tmp_path):
+    by_minute = {0: "100", 1440: "50", 1441: "100", 1442: "80", 44640: "70", 44641: "60"}
+    link = "https://shop.example/a"
+    rows = [listing(n, price=p, url=link, scraped_at=at(minutes=n)) for n, p in by_minute.items()]
+    found = prices.genuine_discounts(spark, write_tables(tmp_path, raw_listings=rows))
+    assert sorted(tuples(found.select("row_id", "recent_low", "genuine"))) == [
+        (1440, 100, True),
+        (1442, 50, False),
+        (44640, 50, False),
+        (44641, 70, True),
     ]
 
 
