@@ -1,5 +1,6 @@
 """Tells laptops from the sleeves, chargers and parts that shop searches also return."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,17 +32,17 @@ def describe(listings: DataFrame, labels: DataFrame) -> DataFrame:
     return judged.select("row_id", held_out, "is_laptop", "tokens")
 
 
-def train(examples: DataFrame) -> DataFrame:
+def train(examples: DataFrame) -> PipelineModel:
     """Accessories are few, so they are given as much weight in all as the laptops."""
     return training.train_verdict(examples, "is_laptop", balanced=True)
 
 
-def predict(examples: DataFrame, model: DataFrame) -> DataFrame:
+def predict(examples: DataFrame, model: PipelineModel) -> DataFrame:
     """Each listing's ``score``, the chance that it is a laptop."""
     return training.with_verdict(examples, model).drop("tokens")
 
 
-def without_accessories(listings: DataFrame, model: DataFrame) -> DataFrame:
+def without_accessories(listings: DataFrame, model: PipelineModel) -> DataFrame:
     """The named raw listings that the model takes for laptops. This also works on a stream."""
     return predict(_with_tokens(listings), model).where("predicted").select(*listings.columns)
 

@@ -15,7 +15,7 @@ from listingflow.operators.offers import current_offers
 from listingflow.operators.skew import lookup
 from listingflow.workspace import checkpoint
 
-# A clue that every title has, so that one without any known word gets the most common brand.
+# In training every title has this clue. It gives the brand for titles without any known word.
 _ANY_TITLE = "*"
 
 _OFFER = ("row_id", "held_out", "brand_key")
@@ -27,16 +27,16 @@ def describe(listings: DataFrame) -> DataFrame:
     return checkpoint(current_offers(listings).select(*values).toDF(*_OFFER, "words"))
 
 
-def _clues(examples: DataFrame) -> DataFrame:
+def _clues(examples: DataFrame, *more: str) -> DataFrame:
     first_word = F.concat_ws("", F.lit("^"), F.get("words", 0))
-    clue = F.explode(F.array_union("words", F.array(first_word, F.lit(_ANY_TITLE))))
+    clue = F.explode(F.array_union("words", F.array(first_word, *map(F.lit, more))))
     return examples.select(*_OFFER, clue.alias("clue"))
 
 
 def train(examples: DataFrame) -> DataFrame:
     """For each ``clue``, the ``brand`` that it points to and its ``reliability``."""
     return (
-        _clues(examples.where(~F.col("held_out") & F.isnotnull("brand_key")))
+        _clues(examples.where(~F.col("held_out") & F.isnotnull("brand_key")), _ANY_TITLE)
         .groupBy("clue", "brand_key")
         .agg(F.count("*").alias("offers"))
         .groupBy("clue")
@@ -49,7 +49,8 @@ def train(examples: DataFrame) -> DataFrame:
 
 def predict(examples: DataFrame, model: DataFrame) -> DataFrame:
     """Each offer's ``predicted_brand``, from its title alone."""
-    best = F.max_by("brand", F.struct("reliability", "brand"))
+    commonest = model.where(F.col("clue") == _ANY_TITLE).agg(F.max("brand")).scalar()
+    best = F.coalesce(F.max_by("brand", F.struct("reliability", "brand")), commonest)
     pointers = lookup(_clues(examples), model, ["clue"], "left")
     return pointers.groupBy(*_OFFER).agg(best.alias("predicted_brand"))
 

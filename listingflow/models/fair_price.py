@@ -1,10 +1,11 @@
 """A fair price for every offer, against which its own can be judged cheap or dear."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.functions.text import words
-from listingflow.models.training import facts, is_held_out, predicted_amount, train_amount
+from listingflow.models.training import facts, is_held_out, train_amount, with_amount
 from listingflow.operators.offers import current_offers, offer_features
 from listingflow.workspace import checkpoint
 
@@ -29,14 +30,14 @@ def describe(listings: DataFrame) -> DataFrame:
     return checkpoint(examples)
 
 
-def train(examples: DataFrame) -> DataFrame:
+def train(examples: DataFrame) -> PipelineModel:
     """Misread prices can be off by thousands of times, so the model is refitted without them."""
-    return train_amount(examples, "price", shrinkage=2.0, max_misses=(10,))
+    return train_amount(examples, "price", shrinkage=2.0, max_miss=10)
 
 
-def predict(examples: DataFrame, model: DataFrame) -> DataFrame:
+def predict(examples: DataFrame, model: PipelineModel) -> DataFrame:
     """Each offer's ``predicted_price``."""
-    return examples.withColumn("predicted_price", predicted_amount(model)).drop("tokens")
+    return with_amount(examples, model, "predicted_price").drop("tokens")
 
 
 def quality(predicted: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """An estimate of memory size, for offers whose record and title both leave it out."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listingflow.models.training import facts, is_held_out, predicted_amount, train_amount
+from listingflow.models.training import facts, is_held_out, train_amount, with_amount
 from listingflow.operators.offers import current_offers, offer_features
 from listingflow.workspace import checkpoint
 
@@ -29,14 +30,14 @@ def describe(listings: DataFrame) -> DataFrame:
     return checkpoint(examples)
 
 
-def train(examples: DataFrame) -> DataFrame:
+def train(examples: DataFrame) -> PipelineModel:
     """Learn from the offers whose memory size is known."""
     return train_amount(examples, "ram_gb", shrinkage=10.0)
 
 
-def predict(examples: DataFrame, model: DataFrame) -> DataFrame:
+def predict(examples: DataFrame, model: PipelineModel) -> DataFrame:
     """Each offer's ``predicted_gb``."""
-    return examples.withColumn("predicted_gb", predicted_amount(model)).drop("tokens")
+    return with_amount(examples, model, "predicted_gb").drop("tokens")
 
 
 def quality(predicted: DataFrame) -> DataFrame:
