@@ -13,7 +13,7 @@ from html import unescape
 from typing import NamedTuple
 from urllib.parse import urljoin
 
-from listingflow.shops import Field, Shop
+from listingflow.shops import FRAME, Field, Shop
 
 _NOT_TEXT = re.compile(
     r"""(<(?: /[a-z]++>
@@ -127,20 +127,35 @@ def _satisfies(name: str, attributes: dict[str, str], conditions: list[tuple[str
     return True
 
 
+def _index_key(conditions: list[tuple[str, ...]]) -> tuple[str, str] | None:
+    """An attribute and a value, or class, without which no tag can meet the conditions."""
+    for _, css_class, attribute, operator, wanted in conditions:
+        if css_class or operator == "=":
+            return ("class", css_class) if css_class else (attribute.lower(), wanted)
+    return None
+
+
 class CardReader:
-    """Applies one shop's selectors to its pages."""
+    """Applies one shop's selectors to its pages.
+
+    A tag is tried only on the steps that name one of its classes or attribute values, or that name
+    none at all, so a long list of learned selectors costs no more than a short one.
+    """
 
     def __init__(self, shop: Shop):
-        *self._card_within, self._card_step = _SELECTOR_STEP.findall(shop.card)
         self._fields = shop.fields
+        self._frames_ending_in: dict[str, list[Selector]] = defaultdict(list)
         self._selectors_ending_in: dict[str, list[Selector]] = defaultdict(list)
-        steps = [*self._card_within, self._card_step]
-        for name, field in shop.fields.items():
-            for rank, selector in enumerate((field.selector, *field.fallbacks)):
+        self._steps_by_key: dict[tuple | None, dict[str, list]] = defaultdict(dict)
+        choices = {name: (field.selector, *field.fallbacks) for name, field in shop.fields.items()}
+        for name, selectors in {**choices, FRAME: (shop.card, *shop.card_fallbacks)}.items():
+            ending_in = self._frames_ending_in if name == FRAME else self._selectors_ending_in
+            for rank, selector in enumerate(selectors):
                 *within, last = _SELECTOR_STEP.findall(selector) or [""]
-                self._selectors_ending_in[last].append(Selector(name, rank, within))
-                steps += [*within, last]
-        self._steps = {step: _conditions(step) for step in steps if step}
+                ending_in[last].append(Selector(name, rank, within))
+                for step in filter(None, [*within, last]):
+                    conditions = _conditions(step)
+                    self._steps_by_key[_index_key(conditions)][step] = conditions
         # A layout repeats the same few tags on every card, so most are looked at only once.
         self._tag = lru_cache(maxsize=4096)(self._read_tag)
 
@@ -154,14 +169,18 @@ class CardReader:
             if "&" in value:
                 value = _ATTRIBUTE_ENTITY.sub(lambda entity: unescape(entity[0]), value)
             attributes.setdefault(key.lower(), value)
-        steps = [step for step, tests in self._steps.items() if _satisfies(name, attributes, tests)]
+        classes = (("class", each) for each in attributes.get("class", "").split())
+        keys = self._steps_by_key.keys() & {None, *attributes.items(), *classes}
+        tried = (entry for key in keys for entry in self._steps_by_key[key].items())
+        steps = [step for step, conditions in tried if _satisfies(name, attributes, conditions)]
         return Tag(name, bool(opening[1]), attributes, steps)
 
     def card_elements(self, html: str | None) -> list[tuple[Element, list[Element]]]:
         """Every card of a page with the elements inside it, both in document order."""
         pieces = _NOT_TEXT.split(html or "")
         starting_at: list[Element | None] = [None] * len(pieces)
-        cards, current = [], None
+        framed: dict[int, list[Element]] = defaultdict(list)
+        current = None
         unclosed: list[Tag] = []
         open_count: dict[str, int] = defaultdict(int)
         for place, tag in zip(range(1, len(pieces), 2), map(self._tag, pieces[1::2]), strict=True):
@@ -170,8 +189,10 @@ class CardReader:
             if not tag.closing:
                 if tag.steps:
                     element = starting_at[place] = Element(tag, current, pieces, place + 1, place)
-                    if self._card_step in tag.steps and element.lies_within(self._card_within):
-                        cards.append(element)
+                    for step in self._frames_ending_in.keys() & tag.steps:
+                        for _, rank, within in self._frames_ending_in[step]:
+                            if element.lies_within(within):
+                                framed[rank].append(element)
                     if tag.name not in _VOID:
                         element.end, current = len(pieces), element
                 if tag.name not in _VOID:
@@ -186,13 +207,15 @@ class CardReader:
                     current.end, current = place, current.parent
                 if closed.name == tag.name:
                     break
+        cards = framed[min(framed, default=0)]
         return [(card, list(filter(None, starting_at[card.start : card.end]))) for card in cards]
 
     def cards(self, html: str | None, page_url: str) -> list[dict[str, str | None]]:
         """The fields of every card of a page. Fields that a card lacks are left out."""
-        return [self._values(*card, page_url) for card in self.card_elements(html)]
+        return [self.values(*card, page_url) for card in self.card_elements(html)]
 
-    def _values(self, card: Element, inside: list[Element], page_url: str) -> dict[str, str | None]:
+    def values(self, card: Element, inside: list[Element], page_url: str) -> dict[str, str | None]:
+        """The fields of one of the :meth:`card_elements`."""
         chosen = {name: (rank, card) for name, rank, _ in self._selectors_ending_in[""]}
         for element in inside:
             for step in element.tag.steps:

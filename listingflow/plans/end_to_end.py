@@ -9,7 +9,7 @@ from listingflow.operators.brands import with_brand
 from listingflow.operators.cards import assemble_listings
 from listingflow.operators.crawls import collected_cards
 from listingflow.plans.clean import clean_in_shop_order
-from listingflow.plans.collect import read_parsed_pages
+from listingflow.plans.collect import page_caps, read_parsed_pages
 from listingflow.schema import PAGE, POSITION, RAW_COLUMNS, text_columns
 from listingflow.sources.csv_tables import without_null_tokens
 from listingflow.sources.storage import Location
@@ -24,9 +24,10 @@ _RAW_SCHEMA = f"crawl_id bigint, page_no int, card_pos int, {text_columns(RAW_CO
 def pages_to_catalogue(
     spark: SparkSession,
     pages: str,
-    crawl_settings: str,
     brand_names: str,
     output: str,
+    crawl_settings: str | None = None,
+    max_pages: int | None = None,
     selectors: str | None = None,
 ) -> DataFrame:
     """Collect the stored pages into ``raw``, then clean that into the catalogue.
@@ -35,14 +36,14 @@ def pages_to_catalogue(
     """
     raw = StoredTable(spark, f"{output}/raw", _RAW_SCHEMA)
     paths = filter(None, (pages, crawl_settings, selectors))
-    inputs = [Location(spark, path).fingerprint() for path in paths]
+    inputs = [*(Location(spark, path).fingerprint() for path in paths), max_pages]
     run = max(raw.batches(), default=0)
     if run in raw and raw.note(run)["inputs"] == inputs:
         log.info("Resuming from the complete raw table in %s", raw.path)
     else:
         run += 1
         parsed = read_parsed_pages(spark, pages, selectors=selectors)
-        cards = collected_cards(parsed, read_table(spark, crawl_settings, "crawls"))
+        cards = collected_cards(parsed, page_caps(parsed, crawl_settings, max_pages))
         note = {"inputs": inputs, "counts": _page_counts(parsed)}
         raw.replace(run, assemble_listings(cards), lambda _: note)
 

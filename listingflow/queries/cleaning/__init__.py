@@ -26,8 +26,9 @@ def clean_listings(spark: SparkSession, data_dir: str, output: str | None = None
 
 def pages_to_catalogue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The catalogue straight from the stored pages, by collection and cleaning in one job."""
-    inputs = (table_path(data_dir, table) for table in ("listing_pages", "crawls", "brand_names"))
-    stored = end_to_end.pages_to_catalogue(spark, *inputs, output or new_folder(spark, "catalogue"))
+    output = output or new_folder(spark, "catalogue")
+    inputs = (table_path(data_dir, table) for table in ("listing_pages", "brand_names"))
+    stored = end_to_end.pages_to_catalogue(spark, *inputs, output, table_path(data_dir, "crawls"))
     return stored.select(*POSITION, *CATALOGUE_COLUMNS)
 
 

@@ -4,6 +4,9 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from typing import Literal
 
+# Stands in for a field's name where the element around a whole card is meant.
+FRAME = "card"
+
 
 @dataclass(frozen=True)
 class Field:
@@ -27,7 +30,8 @@ class Shop:
 
     The first of the ``key`` fields that is not empty identifies the product. Where ``needs_key``
     is set, a card without one is an advert. Where ``rating_is_label`` is set, the rating is the
-    first word of a sentence such as "4.3 of 5 stars".
+    first word of a sentence such as "4.3 of 5 stars". On a page where ``card`` matches nothing, the
+    ``card_fallbacks`` are tried in turn.
     """
 
     name: str
@@ -36,15 +40,18 @@ class Shop:
     key: tuple[str, ...]
     needs_key: bool = False
     rating_is_label: bool = False
+    card_fallbacks: tuple[str, ...] = ()
 
     def keys_only(self) -> "Shop":
         """The same layout with only the fields that identify a product, for quicker reading."""
         return replace(self, fields={name: self.fields[name] for name in self.key})
 
-    def with_fallback(self, name: str, selector: str) -> "Shop":
-        """The same layout with one more selector to try for a field."""
+    def with_fallback(self, name: str, *selectors: str) -> "Shop":
+        """The same layout with more selectors to try for a field, or for the :data:`FRAME`."""
+        if name == FRAME:
+            return replace(self, card_fallbacks=(*self.card_fallbacks, *selectors))
         field = self.fields[name]
-        mended = replace(field, fallbacks=(*field.fallbacks, selector))
+        mended = replace(field, fallbacks=(*field.fallbacks, *selectors))
         return replace(self, fields={**self.fields, name: mended})
 
 

@@ -1,15 +1,20 @@
 """Selectors relearned after a made-up change of layout must bring back exactly what was lost."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
 from listingflow.cli import main
+from listingflow.functions import markup
+from listingflow.operators.selectors import mended_shops
 from listingflow.queries.collection import relearn_selectors
 from listingflow.schema import POSITION
+from listingflow.shops import JUMIA, SHOP_NAMES
 from listingflow.sources.tables import table_path
 from tests import brute_force
 from tests.odd_rows import JUMIA_CARD
-from tests.support import at, read_csv_folder, read_report, records, tuples, write_tables
+from tests.support import at, frame, read_csv_folder, read_report, records, tuples, write_tables
 
 
 def jumia_page(crawl_id: int, products: range, **renamed: str) -> tuple:
@@ -41,17 +46,56 @@ def test_lost_fields_are_recovered_also_for_new_products(spark, tmp_path, rename
 
 def test_collection_reads_a_new_layout_with_the_learned_selectors(spark, tmp_path):
     old, new = jumia_page(1, range(1, 4)), jumia_page(2, range(2, 5), prc="cost")
-    data_dir = write_tables(tmp_path / "in", listing_pages=[old, new], crawls=[])
-    pages, crawls = table_path(data_dir, "listing_pages"), table_path(data_dir, "crawls")
+    data_dir = write_tables(tmp_path / "in", listing_pages=[old, new])
+    pages = table_path(data_dir, "listing_pages")
     main(["relearn", pages, str(tmp_path / "learned")])
     [learned] = read_report(tmp_path / "learned")["selector"]
     assert (learned["field"], learned["hits"], learned["values"]) == ("price", 2, 3)
     selectors = str(tmp_path / "learned" / "selectors")
-    main(["collect", pages, crawls, str(tmp_path / "out"), "--selectors", selectors])
+    main(["collect", pages, str(tmp_path / "out"), "--selectors", selectors])
     prices = [row["price"] for row in read_csv_folder(tmp_path / "out" / "listings_csv")]
     assert prices == [f"EGP {n},000" for n in (1, 2, 3, 2, 3, 4)]
 
 
+def test_a_renamed_frame_is_learned_for_each_shop(spark, samples, tmp_path):
+    earlier = pq.read_table(samples / "sf0.01" / "listing_pages.parquet").to_pylist()
+    later = [{**p, "crawl_id": -1 - p["crawl_id"], "fetched_at": at(weeks=20)} for p in earlier]
+    frames = re.compile(r"(?<![\w-])(prd|plp-product-box|s-search-result)(?![\w-])")
+    renamed = [{**p, "html": p["html"] and frames.sub(r"\1-v2", p["html"])} for p in later]
+    before, after = (
+        table_path(write_tables(tmp_path / name, listing_pages=earlier + pages), "listing_pages")
+        for name, pages in {"before": later, "after": renamed}.items()
+    )
+    main(["relearn", after, str(tmp_path / "learned")])
+    learned = read_report(tmp_path / "learned")["selector"]
+    assert {row["source"] for row in learned if row["field"] == "card"} == set(SHOP_NAMES)
+    selectors = str(tmp_path / "learned" / "selectors")
+    # Both runs get the selectors, since those also mend the sample's week of renamed ratings.
+    main(["collect", before, str(tmp_path / "original"), "--selectors", selectors])
+    main(["collect", after, str(tmp_path / "mended"), "--selectors", selectors])
+    original = read_csv_folder(tmp_path / "original" / "listings_csv")
+    assert read_csv_folder(tmp_path / "mended" / "listings_csv") == original
+
+
+def test_a_frame_and_a_field_can_be_lost_together(spark, tmp_path):
+    pages = [jumia_page(1, range(1, 6)), jumia_page(2, range(4, 7), prd="tile", name="label")]
+    found = relearn_selectors(spark, write_tables(tmp_path, listing_pages=pages))
+    assert sorted(tuples(found.select("field", "value"))) == [
+        *(("card", f"https://shop.example/{n}") for n in range(4, 7)),
+        *(("name", f"Kel {n}") for n in range(4, 7)),
+    ]
+
+
+def test_thousands_of_learned_selectors_are_not_tried_on_every_tag(spark, monkeypatch):
+    rules = [("Jumia", "price", f".cost{n}", n) for n in range(3000)]
+    learned = frame(spark, "source string, field string, selector string, hits int", rules)
+    [mended] = mended_shops([JUMIA], learned)
+    tries, satisfies = [], markup._satisfies
+    monkeypatch.setattr(markup, "_satisfies", lambda *tag: tries.append(tag) or satisfies(*tag))
+    [card] = markup.CardReader(mended).cards(jumia_page(1, range(7, 8), prc="cost5")[4], "")
+    assert card["price"] == "EGP 7,000" and len(tries) < 10
+
+
 def test_nothing_is_guessed_without_earlier_values(spark, tmp_path):
     pages = [jumia_page(1, range(1, 6), prc="cost"), jumia_page(2, range(1, 6))]
     assert relearn_selectors(spark, write_tables(tmp_path, listing_pages=pages)).isEmpty()
