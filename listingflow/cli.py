@@ -14,7 +14,16 @@ from pyspark.sql import functions as F
 import listingflow
 from listingflow import queries
 from listingflow.operators.skew import top_per
-from listingflow.plans import clean, collect, end_to_end, incremental, learn, merge
+from listingflow.plans import (
+    clean,
+    collect,
+    dashboard,
+    end_to_end,
+    gather,
+    incremental,
+    learn,
+    merge,
+)
 from listingflow.schema import CATALOGUE_COLUMNS, CONFIGURATION_PARTS
 from listingflow.session import size_shuffles, start_session
 from listingflow.shops import SHOP_NAMES, Shop, shops_named
@@ -76,6 +85,7 @@ JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "refetch": collect.plan_refetch,
     "relearn": collect.relearn_layouts,
     "merge": merge.merge_exports,
+    "gather": gather.gather_feeds,
     "clean": clean.clean_table,
     "clean-exports": clean.clean_exports,
     "export-ordered": clean.export_in_order,
@@ -89,6 +99,9 @@ JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "stream": run_stream,
     "train": learn.train,
     "predict": learn.predict,
+    "products": learn.catalogue_products,
+    "warehouse": dashboard.load_warehouse,
+    "forecast": dashboard.forecast_prices,
     "query": run_query,
 }
 
@@ -122,11 +135,12 @@ _INPUTS = {
     "crawl_settings": "table of crawls, with their page caps",
     "sites": "table of the shops' start addresses",
     "cards": "table of crawled cards",
+    "files": "table of archived CSV exports",
     "seen_keys": "table that the register starts from",
     "brand_names": "table of brand spellings",
     "listings": "table of raw listings",
     "selectors": "table of learned selectors, from the relearn command",
-    "model": "table of a model, from the train command",
+    "model": "a saved model, from the train command",
     "folder": "folder of CSV exports",
     "data_dir": "folder that holds the input tables",
 }
@@ -137,6 +151,7 @@ _ARGUMENTS = {
     "output": {"help": "folder that receives the job's tables and report"},
     "shop": {"type": shop, "help": f"one of {', '.join(SHOP_NAMES)}"},
     "shops": {"type": shop_list, "help": "comma-separated shops to run (default: all)"},
+    "max_pages": {"type": int, "help": "page cap that replaces every crawl's own; 0 for none"},
     "today": {"type": date.fromisoformat, "help": "run as if on this day"},
     "days": {"type": date.fromisoformat, "nargs": "+", "help": "rebuild only these days"},
     "since": {"type": instant, "help": "when the days were last built"},

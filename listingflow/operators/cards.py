@@ -15,7 +15,7 @@ from listingflow.shops import SHOP_NAMES, SHOPS, Shop
 
 CARD_TYPE = pa.struct(dict.fromkeys(CARD_FIELDS, pa.string()))
 
-_PAGE_COLUMNS = ["crawl_id", "page_no", "source", "fetched_at"]
+_PAGE_COLUMNS = ["crawl_id", "page_no", "source", "fetched_at", "stored_at"]
 
 
 def parse_pages(
@@ -37,7 +37,7 @@ def parse_pages(
         parsed = set()
         for batch in batches:
             is_new, cards = [], []
-            for page in batch.drop_columns("fetched_at").to_pylist():
+            for page in batch.drop_columns(["fetched_at", "stored_at"]).to_pylist():
                 key = page["crawl_id"], page["page_no"]
                 is_new.append(key not in parsed)
                 if is_new[-1]:

@@ -50,15 +50,19 @@ def catalogue_changes(offers: DataFrame) -> DataFrame:
     )
 
 
+def weekly_prices(sightings: DataFrame) -> DataFrame:
+    """For each listing and ``week_start``, the ``price`` of its last sighting in that week."""
+    closing = F.max_by("price", F.struct("scraped_at", "row_id"))
+    return _with_week(sightings).groupBy(*LISTING, "week_start").agg(closing.alias("price"))
+
+
 def price_index(sightings: DataFrame, max_ratio: float = 2) -> DataFrame:
     """Each shop's weekly price level, chained from listings seen in two weeks running.
 
     Matching listings keeps a change of range from looking like inflation. A price that moves by
     more than ``max_ratio`` either way is taken for a misreading and left out.
     """
-    week = F.col("week_start")
-    closing = F.max_by("price", F.struct("scraped_at", "row_id"))
-    weekly = _with_week(sightings).groupBy(*LISTING, week).agg(closing.alias("price"))
+    weekly, week = weekly_prices(sightings), F.col("week_start")
     of_listing = Window.partitionBy(*LISTING).orderBy(week)
     seen_last_week = F.lag(week).over(of_listing) == F.date_sub(week, 7)
     ratio = F.when(seen_last_week, F.col("price") / F.lag("price").over(of_listing))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listingflow.functions import specs
 from listingflow.operators import brands, cards, crawls
-from listingflow.plans import collect
+from listingflow.plans import collect, gather
 from listingflow.schema import POSITION
 from listingflow.shops import AMAZON, JUMIA, NOON, Shop
 from listingflow.sources.tables import load, table_path
@@ -20,7 +20,8 @@ def _page_inputs(data_dir: str) -> tuple[str, str]:
 
 def _collect(spark: SparkSession, data_dir: str, output: str | None, shop: Shop) -> DataFrame:
     output = output or new_folder(spark, f"collect-{shop.name.lower()}")
-    return collect.collect_shop(spark, *_page_inputs(data_dir), output, shop)
+    pages, crawl_settings = _page_inputs(data_dir)
+    return collect.collect_shop(spark, pages, output, shop, crawl_settings)
 
 
 def _page_cards(spark: SparkSession, data_dir: str, shop: Shop, *fields: str) -> DataFrame:
@@ -56,7 +57,15 @@ def collect_jumia(spark: SparkSession, data_dir: str, output: str | None = None)
 def pages_to_listings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """All shops' raw listings as one numbered table, also saved as CSV."""
     output = output or new_folder(spark, "collect")
-    return collect.collect_all(spark, *_page_inputs(data_dir), output)
+    pages, crawl_settings = _page_inputs(data_dir)
+    return collect.collect_all(spark, pages, output, crawl_settings)
+
+
+def feeds_to_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The listings of stored pages, cards and exports as one dated raw table, also saved."""
+    tables = ("brand_names", "listing_pages", "cards", "listing_files", "crawls")
+    brand_names, *others = (table_path(data_dir, table) for table in tables)
+    return gather.gather_feeds(spark, brand_names, output or new_folder(spark, "gather"), *others)
 
 
 def page_frontier(spark: SparkSession, data_dir: str) -> DataFrame:

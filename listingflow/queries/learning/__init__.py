@@ -40,6 +40,11 @@ def offer_matcher(spark: SparkSession, data_dir: str, output: str | None = None)
     return _predictions(spark, "same-product", data_dir, output)
 
 
+def product_catalogue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each current offer's product across all shops; each product's cheapest is saved as CSV."""
+    return learn.catalogue_products(spark, data_dir, output or new_folder(spark, "products"))
+
+
 def accessory_filter(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How likely each named listing is to be a laptop rather than an accessory."""
     return _predictions(spark, "laptop", data_dir, output)

@@ -12,7 +12,8 @@ from listingflow.operators import (
     trends,
 )
 from listingflow.operators.cleaning import prepare_listings
-from listingflow.sources.tables import load, save_table
+from listingflow.plans import dashboard
+from listingflow.sources.tables import load, save_table, table_path
 from listingflow.workspace import new_folder
 
 
@@ -86,6 +87,18 @@ def price_history(spark: SparkSession, data_dir: str, output: str | None = None)
     return save_table(periods.drop("row_id"), f"{output}/history")
 
 
+def price_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each listing's standing price and description for every day, saved as two tables."""
+    output = output or new_folder(spark, "warehouse")
+    return dashboard.load_warehouse(spark, table_path(data_dir, "raw_listings"), output)
+
+
+def price_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """For each listing and week, the price expected for the next, beside the one that came."""
+    output = output or new_folder(spark, "forecast")
+    return dashboard.forecast_prices(spark, table_path(data_dir, "raw_listings"), output)
+
+
 def genuine_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fall in price of a tenth or more, and whether it beats the last thirty days' lowest."""
     return history.genuine_discounts(history.price_points(_sightings(spark, data_dir)))

@@ -5,10 +5,12 @@ from itertools import count
 import pytest
 from pyspark.sql import functions as F
 
+from listingflow.cli import main
 from listingflow.operators.cards import explode_cards, parse_pages
 from listingflow.plans import collect, end_to_end
+from listingflow.plans.gather import ORIGIN
 from listingflow.queries import by_name, cleaning, collection
-from listingflow.schema import CATALOGUE_COLUMNS, POSITION, RAW_COLUMNS
+from listingflow.schema import CATALOGUE_COLUMNS, INPUT_COLUMNS, POSITION, RAW_COLUMNS
 from listingflow.shops import JUMIA, NOON
 from listingflow.sources.csv_tables import NULL_TOKENS
 from listingflow.sources.tables import table_path
@@ -22,6 +24,7 @@ from tests.support import (
     listing,
     read_csv_folder,
     read_report,
+    records,
     run_sql,
     tuples,
     write_tables,
@@ -164,6 +167,58 @@ def test_pages_become_the_catalogue(spark, data_dir, cards_dir, all_cards, colle
     assert report["input"][0]["total_rows"] == len(collected)
 
 
+def test_all_feeds_are_gathered(spark, tables, data_dir, all_cards, collected, tmp_path):
+    def of_cards(feed: str, listings: list[dict], cards: list[dict]) -> list[dict]:
+        times = {position(card): (card["fetched_at"], card["stored_at"]) for card in cards}
+        return [
+            {name: None if row[name] in NULL_TOKENS else row[name] for name in RAW_COLUMNS}
+            | {"origin": (feed, *position(row)), "times": times[position(row)], "header": []}
+            for row in listings
+        ]
+
+    stored = {(page["crawl_id"], page["page_no"]): page for page in tables["listing_pages"]}
+    rows = of_cards("pages", collected, [stored[position(c)[:2]] | c for c in all_cards])
+    kept = set(map(position, run_sql("crawl_cutoff", data_dir)))
+    taken = [row for row in run_sql("listing_assemble", data_dir) if position(row) in kept]
+    rows += of_cards("cards", taken, tables["cards"])
+    by_falling_id = sorted(tables["listing_files"], key=lambda file: -file["file_id"])
+    for file in {file["content"]: file for file in by_falling_id}.values():
+        for record in brute_force.export_records(file):
+            origin = "files", file["file_id"], 0, record["record_no"]
+            if not record["overlong"]:
+                rows.append({**record, "origin": origin, "times": [file["stored_at"]] * 2})
+    rows = dict(enumerate(sorted(rows, key=lambda row: row["origin"]), start=1))
+
+    titles = [{"crawl_id": row_id, "name": row["name"]} for row_id, row in rows.items()]
+    titles_dir = write_tables(tmp_path / "titles", cards=titles, brand_names=tables["brand_names"])
+    expected = []
+    for derived in run_sql("derive_model", titles_dir):
+        row = rows[derived["crawl_id"]]
+        row |= {n: derived[n] for n in ("brand", "model_name") if n not in row["header"]}
+        values = *row["origin"], derived["crawl_id"], *map(row.get, INPUT_COLUMNS), *row["times"]
+        names = *ORIGIN, "row_id", *INPUT_COLUMNS, "scraped_at", "stored_at"
+        expected.append(dict(zip(names, values, strict=True)))
+    assert_same_rows(collection.feeds_to_history(spark, data_dir, str(tmp_path)), expected)
+    assert records(cleaning.parse_price(spark, str(tmp_path)))
+
+
+@pytest.mark.parametrize("cap, titles", [([], "ABC"), (["--max-pages", "2"], "AB")])
+def test_collecting_needs_no_crawls_table_and_takes_a_page_cap(spark, tmp_path, cap, titles):
+    stored = [
+        (1, "Noon", n, "https://shop.example/", NOON_CARD.format(title, NOON_PRICE), at(), at())
+        for n, title in enumerate("ABC", start=1)
+    ]
+    data_dir = write_tables(tmp_path, listing_pages=stored, brand_names=[])
+    pages, brand_names = table_path(data_dir, "listing_pages"), table_path(data_dir, "brand_names")
+    main(["collect", pages, str(tmp_path / "collected"), *cap])
+    main(["gather", brand_names, str(tmp_path / "gathered"), "--pages", pages, *cap])
+    collected, gathered = read_report(tmp_path / "collected"), read_report(tmp_path / "gathered")
+    for report in (collected, gathered):
+        merged = (row for row in report["preview"] if row["preview"] == "merged")
+        assert "".join(row["short_title"] for row in merged) == titles
+    assert gathered["skipped_feed"] == [{"feed": "cards"}, {"feed": "files"}]
+
+
 def test_a_page_cut_off_inside_a_character_is_still_read(spark):
     # Made up to end in the first byte of a two-byte letter.
     cut_off = F.lit(NOON_CARD.partition("{}")[0].encode() + b"Kel \xd9").cast("string")
@@ -175,16 +230,16 @@ def test_a_page_cut_off_inside_a_character_is_still_read(spark):
 def one_page(folder, *titles: str) -> list[str]:
     html = "".join(NOON_CARD.format(title, NOON_PRICE) for title in titles)
     pages = [(1, "Noon", 1, "https://shop.example/", html, at(), at())]
-    data_dir = write_tables(folder, listing_pages=pages, crawls=[], brand_names=[])
-    return [table_path(data_dir, name) for name in ("listing_pages", "crawls", "brand_names")]
+    data_dir = write_tables(folder, listing_pages=pages, brand_names=[])
+    return [table_path(data_dir, name) for name in ("listing_pages", "brand_names")]
 
 
 def test_shops_without_listings_are_skipped(spark, tmp_path):
-    pages, crawls, _ = one_page(tmp_path / "in", FULL_TITLE)
+    pages, _ = one_page(tmp_path / "in", FULL_TITLE)
     output = tmp_path / "out"
-    assert collect.collect_all(spark, pages, crawls, str(output), [JUMIA]).isEmpty()
+    assert collect.collect_all(spark, pages, str(output), shops=[JUMIA]).isEmpty()
     assert not output.exists()
-    collect.collect_all(spark, pages, crawls, str(output), [NOON, JUMIA])
+    collect.collect_all(spark, pages, str(output), shops=[NOON, JUMIA])
     reported = read_report(output)["shop"]
     shops = {row["source"]: (row["listings"], row["skipped"]) for row in reported}
     assert shops == {"Noon": (1, False), "Jumia": (0, True)}

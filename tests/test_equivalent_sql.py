@@ -26,6 +26,7 @@ SENSITIVE_TO_EMPTY_INPUT = [
     "listing_fates",
     "price_cube",
     "price_outliers",
+    "price_warehouse",
     "source_counts",
     "top_rated_offers",
     "stream_site_hours",

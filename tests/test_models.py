@@ -1,18 +1,32 @@
 """Each model's quality on held-out rows, and what it does with little or nothing to learn from."""
 
 import math
+from collections import defaultdict
 from statistics import fmean, median
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from listingflow.cli import main
-from listingflow.models import accessories, brand_guess, fair_price
-from listingflow.models.training import TokenModel
-from listingflow.queries import learning
-from listingflow.sources.tables import stream_table, table_path
+from listingflow.models import accessories, brand_guess, fair_price, next_price
+from listingflow.models.training import train_amount, train_verdict, with_amount
+from listingflow.operators.offers import sightings
+from listingflow.operators.trends import weekly_prices
+from listingflow.queries import learning, prices
+from listingflow.sources.tables import load, stream_table, table_path
 from listingflow.streaming.live_table import resumable
-from tests.support import frame, listing, read_report, records, run_sql, tuples, write_tables
+from tests.support import (
+    assert_same_rows,
+    frame,
+    listing,
+    read_csv_folder,
+    read_report,
+    records,
+    run_sql,
+    tuples,
+    write_tables,
+)
 
 
 def split(rows: list[dict], target: str) -> tuple[list[dict], list[dict]]:
@@ -41,6 +55,19 @@ def test_fair_prices_beat_the_median_price(spark, sample_dir, tmp_path):
     assert read_report(tmp_path)["held_out"][0]["median_error"] == pytest.approx(error, rel=0.05)
 
 
+def test_a_rare_brand_moves_the_price_among_thousands_of_commoner_tokens(spark):
+    words = "transform(sequence(1, 20), n -> string(pmod(xxhash64(id, n), 6000)))"
+    examples = spark.range(6000).selectExpr(
+        "false AS held_out",
+        "if(id < 8, 400, 100) AS price",
+        f"array_append({words}, if(id < 8, 'brand=rare', 'brand=usual')) AS tokens",
+    )
+    model = train_amount(examples, "price", shrinkage=2.0, max_miss=10)
+    brands = spark.sql("SELECT explode(array(array('brand=rare'), array('brand=usual'))) AS tokens")
+    rare, usual = (row["price"] for row in records(with_amount(brands, model, "price")))
+    assert usual == pytest.approx(100, rel=0.05) and rare > 200
+
+
 def test_brands_are_learned_from_titles(spark, sample_dir, tmp_path):
     rows = records(learning.brand_classifier(spark, sample_dir, str(tmp_path)))
     training, held_out = split(rows, "brand_key")
@@ -69,6 +96,60 @@ def test_same_products_are_recognised(spark, sample_dir, tmp_path):
     assert read_report(tmp_path)["held_out"][0]["f1"] == pytest.approx(f1)
 
 
+def test_offers_are_grouped_into_products(spark, sample_dir, tmp_path):
+    placed = records(learning.product_catalogue(spark, sample_dir, str(tmp_path)))
+    offers = run_sql("current_offers", sample_dir)
+    assert row_ids(placed) == row_ids(offers)
+    members = defaultdict(list)
+    for row in sorted(placed, key=lambda row: (row["price"], row["row_id"])):
+        members[row["product_id"]].append(row)
+    for product_id, rows in members.items():
+        assert product_id == row_ids(rows)[0]
+        assert all((row["offers"], row["kept"]) == (len(rows), row is rows[0]) for row in rows)
+    assert len(read_csv_folder(tmp_path / "catalogue_csv")) == len(members)
+
+    of_row = {row["row_id"]: row["product_id"] for row in placed}
+    of_listing = {(row["source"], row["listing_url"]): of_row[row["row_id"]] for row in offers}
+    seen = run_sql("sightings", sample_dir)
+    product = {row["row_id"]: of_listing[row["source"], row["listing_url"]] for row in seen}
+    verdicts = map(dict.values, pq.read_table(table_path(sample_dir, "match_labels")).to_pylist())
+    outcomes = [
+        (same, product[left] == product[right])
+        for _, left, right, same in verdicts
+        if min(left, right) % 5 == 0 and same is not None and {left, right} <= product.keys()
+    ]
+    f1 = 2 * outcomes.count((True, True)) / sum(map(sum, outcomes))
+    assert f1 >= 0.9
+    assert read_report(tmp_path)["held_out"][0]["f1"] == pytest.approx(f1)
+
+
+def test_forecasts_beat_expecting_no_change(spark, sample_dir, tmp_path):
+    rows = records(prices.price_forecast(spark, sample_dir, str(tmp_path)))
+    assert all(0 < row["predicted_price"] < math.inf for row in rows)
+    scored = [row for row in rows if 0.5 <= (row["next_price"] or 0) / row["price"] <= 2]
+    error, baseline = (
+        fmean(math.log(row[guess] / row["next_price"]) ** 2 for row in scored)
+        for guess in ("predicted_price", "price")
+    )
+    assert error <= 0.93 * baseline
+    assert read_report(tmp_path)["past_weeks"][0]["mean_error"] == pytest.approx(error)
+    written = records(spark.read.parquet(str(tmp_path / "forecasts")))
+    assert {row["week_start"] for row in written} == {max(row["week_start"] for row in rows)}
+
+
+def test_later_weeks_never_reach_a_forecast(spark, sample_dir):
+    weekly = weekly_prices(sightings(load(spark, sample_dir, "raw_listings")))
+    early = "week_start <= '2025-02-10'"
+    at_the_time = next_price.forecast(weekly.where(early)).drop("next_price")
+    in_hindsight = next_price.forecast(weekly).where(early).drop("next_price")
+    assert_same_rows(at_the_time, records(in_hindsight))
+
+
+@pytest.mark.parametrize("query", [prices.price_forecast, learning.product_catalogue])
+def test_nothing_is_predicted_without_input(spark, empty_dir, query):
+    assert query(spark, empty_dir).isEmpty()
+
+
 def test_a_pair_scores_the_same_with_its_sides_exchanged(spark, tables, tmp_path):
     pairs = [
         (n, pair["left_row_id"], pair["right_row_id"], pair["same_product"])
@@ -121,7 +202,10 @@ def test_the_laptop_catalogue_has_no_accessories_and_merges_derived_brands(spark
 def test_accessories_can_be_dropped_from_a_stream(spark, tmp_path):
     rows = [listing(1), listing(2, name="Verlano sleeve"), listing(3, name=None)]
     raw = table_path(write_tables(tmp_path / "in", raw_listings=rows), "raw_listings")
-    model = TokenModel(intercept=1.0, weights={"sleeve": -2.0}).to_table(spark)
+    judged = spark.range(40).selectExpr(
+        "false AS held_out", "id < 20 AS is_laptop", "array(if(id < 20, 'go', 'sleeve')) AS tokens"
+    )
+    model = train_verdict(judged, "is_laptop")
     laptops = accessories.without_accessories(stream_table(spark, raw, "raw_listings"), model)
     writer = resumable(laptops, str(tmp_path)).trigger(availableNow=True)
     writer.start(str(tmp_path / "laptops")).awaitTermination()
