@@ -106,7 +106,7 @@ JOBS: dict[str, Callable[..., DataFrame | None]] = {
 }
 
 # These jobs store their table as a series of changes, which other tools cannot read as it is.
-_INCREMENTAL_JOBS = ("register", "weekly", "ingest", "stream")
+_INCREMENTAL_JOBS = ("register", "weekly", "ingest", "stream", "warehouse")
 
 
 def shop_list(text: str) -> tuple[Shop, ...]:
