@@ -16,7 +16,13 @@ from listingflow.llm.arrays import bounds_of, ranges, slices
 
 END = 0
 
-_SCORED_AT_ONCE = 8192
+# No power of two, since rows of such a length would compete for the same lines of the CPU's cache.
+_SCORED_AT_ONCE = 6000
+
+# Single precision holds the exponentials of all logits up to this size.
+_SAFE_LOGIT = 80
+
+_HALF = np.array(0.5, np.float32)
 
 # Adam's decay rates for the mean and the square of gradients, and its guard against dividing by 0.
 _MEAN_DECAY, _SQUARE_DECAY, _GUARD = 0.9, 0.99, 1e-4
@@ -80,7 +86,7 @@ class Network:
             widths = running[window]
             lanes = longest_first[ranges(np.zeros_like(widths), widths)]
             places = bounds[lanes] + np.repeat(np.arange(window.start, window.stop), widths)
-            driven = self.inputs @ _with_one(self.embeddings[previous[places]]).T
+            driven = self.inputs @ _with_one(self.embeddings.take(previous[places], axis=0)).T
             states, edges = [], bounds_of(widths).tolist()
             for first, end in zip(edges, edges[1:]):
                 state = self._step(driven[:, first:end], state[:, : end - first])[0]
@@ -113,7 +119,7 @@ class Network:
     ) -> tuple["Network", np.ndarray]:
         """The gradient of the mean loss over a window of steps by lanes, and the state after it."""
         hidden, (steps, lanes), slope = self.shape.hidden, targets.shape, Network(self.shape)
-        embedded = _with_one(self.embeddings[previous])
+        embedded = _with_one(self.embeddings.take(previous, axis=0))
         driven = self.inputs @ embedded.transpose(0, 2, 1)
         carried = (previous != END).astype(np.float32)
         trace, states = [], np.ones((steps, lanes, hidden + 1), np.float32)
@@ -153,8 +159,12 @@ class Network:
         """The next state, the reset and update gates, what was recalled, and the candidate."""
         hidden = len(state)
         recurrent = self.recurrent @ state
-        gates = 0.5 + 0.5 * np.tanh(0.5 * (driven[: 2 * hidden] + recurrent[: 2 * hidden]))
-        recalled = recurrent[2 * hidden :]
+        gates, recalled = recurrent[: 2 * hidden], recurrent[2 * hidden :]
+        gates += driven[: 2 * hidden]
+        gates *= _HALF
+        np.tanh(gates, out=gates)
+        gates *= _HALF
+        gates += _HALF
         candidate = np.tanh(driven[2 * hidden :] + gates[:hidden] * recalled)
         return candidate + gates[hidden:] * (state - candidate), gates, recalled, candidate
 
@@ -172,6 +182,9 @@ class Network:
         by_member = np.empty((self.shape.members, len(states)), np.float32)
         for number, span in spans:
             np.matmul(self.to_member[number], states[span].T, out=by_member[:, span])
+        if max(np.abs(w).sum(axis=-1).max() for w in (self.to_class, self.to_member)) > _SAFE_LOGIT:
+            by_class -= by_class.max(axis=0)
+            by_member -= by_member.max(axis=0)
         logs = _softmax(by_class, classes, slope) + _softmax(by_member, members, slope)
         if slope is None:
             return logs[back], None
@@ -192,7 +205,6 @@ def _with_one(features: np.ndarray) -> np.ndarray:
 def _softmax(logits: np.ndarray, targets: np.ndarray, differentiate) -> np.ndarray:
     """Each column's log probability of its target. If asked, the logits become their gradient."""
     chosen = targets.astype(np.intp) * len(targets) + np.arange(len(targets))
-    logits -= logits.max(axis=0)
     picked = logits.ravel()[chosen]
     totals = np.exp(logits, out=logits).sum(axis=0)
     if differentiate:

@@ -41,7 +41,7 @@ _ENDING_BYTES = 3
 # A task trains on this many tokens at a time, in so many lanes that they give about these updates.
 _TOKENS_AT_ONCE = 4_000_000
 _UPDATES = 100
-_FEWEST_LANES, _MOST_LANES = 32, 512
+_FEWEST_LANES, _MOST_LANES = 32, 500
 
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
