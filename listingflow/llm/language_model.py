@@ -97,7 +97,7 @@ def train_language_model(
     tokens, distinct_tokens = by_symbol.sum(axis=1).tolist()
 
     counts = counts.where(F.col("symbol") != END)
-    top = counts.orderBy(F.desc("n"), "key").limit(shape.symbols - groups - 1).toArrow()
+    top = _commonest(counts, shape.symbols - groups - 1)
     keys, left_groups, sizes = (column.to_numpy() for column in top.columns)
     order = np.argsort(keys.view(np.uint64))
     symbols = Symbols(groups, HashIndex.of(keys.view(np.uint64)[order]))
@@ -138,6 +138,16 @@ def score_documents(
     return corpus.apply(partial(_score, shared), _SCORES, counts)
 
 
+def _commonest(counts: DataFrame, limit: int) -> pa.Table:
+    """The most frequent words. A histogram first rules out nearly all others, in every task."""
+    bands = counts.groupBy(F.floor(8 * F.log2("n"))).agg(F.min("n"), F.count("*")).collect()
+    least, reached = 0, 0
+    for _, lowest, words in sorted(bands, reverse=True):
+        if reached < limit:
+            least, reached = lowest, reached + words
+    return counts.where(F.col("n") >= least).orderBy(F.desc("n"), "key").limit(limit).toArrow()
+
+
 def _group_symbols(groups: int, texts: pa.Array, words: Words, chosen: np.ndarray) -> np.ndarray:
     sizes = np.minimum(words.sizes[chosen], _ENDING_BYTES)
     starts = words.starts[chosen] + words.sizes[chosen] - sizes
