@@ -7,7 +7,7 @@ the best score and its piece count, so no path is stored or traced back.
 
 from collections.abc import Iterator
 from functools import partial
-from operator import itemgetter
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -28,7 +28,8 @@ from listingflow.llm.words import cut_at, text_bytes
 _SPACE_MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
 
-_CHARACTERS_AT_ONCE = 200_000
+_CHARACTERS_AT_ONCE = 100_000
+_REMEMBERED_BYTES = 8 * 1024**2
 
 
 class UnigramModel(NamedTuple):
@@ -84,15 +85,18 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
 
 
 def _count(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Common words recur in every batch, so a task remembers its first results."""
     model = shared.value
+    remembered, results = pa.array([], pa.large_string()), np.empty((2, 0))
     for batch in batches:
         words, bounds = _words(model, batch["text"])
-        coded = words.dictionary_encode()
-        spellings = coded.dictionary.cast(pa.large_string())
-        groups = slices(bounds_of(pc.utf8_length(spellings).to_numpy()), _CHARACTERS_AT_ONCE)
-        best = [np.empty((2, 0)), *(_viterbi(model, spellings[group]) for group in groups)]
-        counts, scores = np.hstack(best)
-        which = coded.indices.to_numpy()
+        coded = pa.concat_arrays([remembered, words.cast(pa.large_string())]).dictionary_encode()
+        which = coded.indices.to_numpy()[len(remembered) :]
+        new = coded.dictionary[len(remembered) :]
+        groups = slices(bounds_of(pc.utf8_length(new).to_numpy()), _CHARACTERS_AT_ONCE)
+        counts, scores = results = np.hstack([results, *(_viterbi(model, new[g]) for g in groups)])
+        room = np.searchsorted(text_bytes(coded.dictionary)[1], _REMEMBERED_BYTES) - 1
+        remembered, results = coded.dictionary[:room], results[:, :room]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
@@ -123,8 +127,7 @@ def _lattice(model: UnigramModel, text: str, places: np.ndarray) -> tuple[np.nda
 
     ``places`` says how far into its word each character of the joined words lies.
     """
-    matches = list(model.matcher.iter(text))
-    ends, pieces = (np.fromiter(map(itemgetter(n), matches), int, len(matches)) for n in (0, 1))
+    ends, pieces = np.fromiter(chain.from_iterable(model.matcher.iter(text)), int).reshape(-1, 2).T
     lengths = model.lengths[pieces]
     inside = lengths <= places[ends] + 1
     unknown = np.ones(len(text), bool)
