@@ -35,8 +35,9 @@ from listingflow.operators.skew import lookup
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 
-# About as many shingles are indexed by one search, and as many again are sent to it as queries.
+# Up to so many shingles are indexed by one search, and as many again are sent to it as queries.
 BLOCK_SHINGLES = 500_000
+_SMALLEST_BLOCK = 10_000
 
 # Small sets count as this large, since a search also pays for each set.
 _SMALLEST_LOAD = 64
@@ -83,7 +84,7 @@ def similarity_classes(
     profiles = settle(profiles.withColumn("node", F.monotonically_increasing_id()))
 
     sets = settle(_distinct_sets(profiles))
-    entries = _in_blocks(settle(_prefix_entries(sets, ratio)), block_shingles)
+    entries, block_shingles = _in_blocks(settle(_prefix_entries(sets, ratio)), block_shingles)
     shingles = profiles.where(F.col("shingles").isNotNull()).select("node", "shingles")
     search = partial(_search_blocks, shingles, block_shingles)
 
@@ -240,16 +241,21 @@ def _load() -> Column:
     return F.greatest("size", F.lit(_SMALLEST_LOAD))
 
 
-def _in_blocks(entries: DataFrame, block_shingles: int) -> DataFrame:
-    """Give each node its ``block``, and itself for the ``label`` of its class."""
+def _in_blocks(entries: DataFrame, largest: int) -> tuple[DataFrame, int]:
+    """Give each node its ``block``, and itself for the ``label`` of its class; add the block size.
+
+    Blocks are smaller than the ``largest`` where there would be too few to keep all cores busy.
+    """
     nodes = entries.select("node", "size", "locality").distinct()
     loads = settle(nodes.groupBy("locality").agg(F.sum(_load()).alias("load")))
-    [total] = loads.agg(F.sum("load")).first()
+    total = loads.agg(F.sum("load")).first()[0] or 1
+    cores = entries.sparkSession.sparkContext.defaultParallelism
+    block_shingles = min(largest, max(total // (4 * cores), _SMALLEST_BLOCK))
     salt = F.pmod(F.xxhash64("node"), F.ceil(2 * F.col("load") / block_shingles))
-    block = F.pmod(F.xxhash64("locality", salt), F.lit(ceil((total or 1) / block_shingles)))
+    block = F.pmod(F.xxhash64("locality", salt), F.lit(ceil(total / block_shingles)))
     placed = lookup(entries, loads, ["locality"])
     placed = placed.withColumns({"block": block, "label": F.col("node")})
-    return settle(placed.drop("locality", "load"))
+    return settle(placed.drop("locality", "load")), block_shingles
 
 
 def _contested(entries: DataFrame) -> DataFrame:
