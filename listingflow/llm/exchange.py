@@ -3,12 +3,16 @@
 Documents are dealt into *parts* of bounded size. A part asks about each distinct hash in it once,
 so a passage that a third of the corpus shares costs one entry per part. The entries travel to
 *buckets*, which divide the range of hashes evenly, and the answers travel back. One row carries
-all entries between a part and a bucket. All passes are one lazy plan over a single shuffle of the
-texts, so Spark recomputes whatever a lost executor held.
+all entries between a part and a bucket. Where that would take more than ``MAX_FAN_OUT`` rows from
+each part, the entries are regrouped on the way, so rows stay few and large at any size.
+
+All passes are one lazy plan over a single shuffle of the texts, so Spark recomputes whatever a lost
+executor held.
 """
 
 from collections.abc import Callable, Sequence
-from math import ceil
+from math import ceil, log
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +24,7 @@ from listingflow.llm.tasks import by_position
 from listingflow.session import MAX_SHUFFLE_PARTITIONS
 
 PART_BYTES = 8 * 1024**2
+MAX_FAN_OUT = 8192
 
 _SMALLEST_PART_BYTES = 256 * 1024
 _ROW_BYTES = 64
@@ -29,6 +34,30 @@ _MAIL = "sender int, receiver int, entries int, first_key bigint, used binary, p
 Entries = Sequence[np.ndarray]
 
 
+class _Route(NamedTuple):
+    """The way to the buckets or back. Each hop gets one more digit of the destination right.
+
+    In transit, the last column of the entries names the part that asked.
+    """
+
+    parts: int
+    hops: int
+    outward: bool
+
+    def send(self, hop: int, here: int, entries: Entries) -> pa.Table:
+        if self.outward:
+            scaled = (entries[0] >> np.uint64(32)) * np.uint64(self.parts)
+            receivers = (scaled >> np.uint64(32)).view(np.int64)
+        else:
+            receivers = entries[-1]
+        if self.hops > 1:
+            unsettled = ceil(self.parts ** (1 / self.hops)) ** (self.hops - 1 - hop)
+            receivers = receivers - receivers % unsettled + here % unsettled
+            order = np.lexsort((entries[0], receivers))
+            receivers, entries = receivers[order], [column[order] for column in entries]
+        return _pack(here, receivers, entries)
+
+
 class Corpus:
     """Documents, dealt by id and text into parts that hold about ``part_bytes`` of text."""
 
@@ -38,6 +67,7 @@ class Corpus:
         cores = docs.sparkSession.sparkContext.defaultParallelism
         worth_spreading = min(cores, self.bytes // _SMALLEST_PART_BYTES + 1)
         self.parts = max(ceil(self.bytes / part_bytes), worth_spreading)
+        self._hops = max(ceil(log(self.parts, MAX_FAN_OUT)), 1)
         part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.parts)).cast("int")
         dealt = by_position(docs.select("*", part))
         self._names, self._docs = docs.columns, self._grouped(dealt, dealt.columns[-1])
@@ -59,13 +89,13 @@ class Corpus:
 
     def ask(self, function: Callable[..., Entries], answers: DataFrame | None = None) -> DataFrame:
         """Like :meth:`apply`, for a function that returns entries to be sent to their buckets."""
-        buckets = np.uint64(self.parts)
+        route = _Route(self.parts, self._hops, outward=True)
 
         def send(part: int, *inputs) -> pa.Table:
             entries = function(*inputs)
-            return _pack(part, (entries[0] >> np.uint64(32)) * buckets >> np.uint64(32), entries)
+            return route.send(0, part, [*entries, np.full(len(entries[0]), part)])
 
-        return self._on_parts(send, _MAIL, answers)
+        return self._relayed(self._on_parts(send, _MAIL, answers), route)
 
     def answer(
         self,
@@ -78,30 +108,39 @@ class Corpus:
         It returns which entries get an answer, and columns of values for all entries. With a
         ``table``, it is also given the rows whose ``key`` falls into the bucket.
         """
+        route = _Route(self.parts, self._hops, outward=False)
 
         def reply(key, mail, *rows):
-            senders, entries = _unpack(mail)
-            if entries is None:
-                return _pack(0, senders, [senders.astype(np.uint64)])
+            if not mail.num_rows:
+                return mail
+            *entries, askers = _unpack(mail)
             chosen, values = function(entries, *rows)
-            columns = [column[chosen] for column in (entries[0], *values)]
-            return _pack(key[0].as_py(), senders[chosen], columns)
+            columns = [column[chosen] for column in (entries[0], *values, askers)]
+            return route.send(0, key[0].as_py(), columns)
 
         buckets = self._grouped(questions, "receiver")
         if table is None:
-            return buckets.applyInArrow(lambda key, mail: reply(key, mail), _MAIL)
-        bucket = F.shiftright(F.shiftrightunsigned("key", 32) * self.parts, 32).cast("int")
-        rows = self._grouped(table.withColumn("bucket", bucket), "bucket")
-        return buckets.cogroup(rows).applyInArrow(
-            lambda key, mail, rows: reply(key, mail, rows), _MAIL
-        )
+            replies = buckets.applyInArrow(lambda key, mail: reply(key, mail), _MAIL)
+        else:
+            bucket = F.shiftright(F.shiftrightunsigned("key", 32) * self.parts, 32).cast("int")
+            both = buckets.cogroup(self._grouped(table.withColumn("bucket", bucket), "bucket"))
+            replies = both.applyInArrow(lambda key, mail, rows: reply(key, mail, rows), _MAIL)
+        return self._relayed(replies, route)
+
+    def _relayed(self, mail: DataFrame, route: _Route) -> DataFrame:
+        def relay(hop: int) -> Callable[..., pa.Table]:
+            return lambda key, rows: route.send(hop, key[0].as_py(), _unpack(rows))
+
+        for hop in range(1, route.hops):
+            mail = self._grouped(mail, "receiver").applyInArrow(relay(hop), _MAIL)
+        return mail
 
     def _on_parts(self, function: Callable[..., pa.Table], schema, answers: DataFrame | None):
         names = self._names
 
         def run(key, docs, *mail):
             docs = pa.table(docs.columns[:-1], names)
-            return function(key[0].as_py(), docs, *(_unpack(each)[1] for each in mail))
+            return function(key[0].as_py(), docs, *map(_delivered, mail))
 
         if answers is None:
             return self._docs.applyInArrow(lambda key, docs: run(key, docs), schema)
@@ -123,9 +162,11 @@ def _pack(sender: int, receivers: np.ndarray, entries: Entries) -> pa.Table:
     firsts = bounds[:-1]
     gaps = np.diff(entries[0], prepend=np.uint64(0))
     gaps[firsts] = 0
-    columns = np.stack([column.astype("<u8") for column in (gaps, *entries[1:])])
-    used = np.bitwise_or.reduce(columns, axis=1).view(np.uint8).reshape(-1, 8) > 0
-    planes = columns.view(np.uint8).reshape(*columns.shape, 8).transpose(0, 2, 1)[used]
+    columns = [column.astype("<i8", copy=False) for column in (gaps.view(np.int64), *entries[1:])]
+    used = np.array([np.bitwise_or.reduce(column) for column in columns], "<i8").view(np.uint8) > 0
+    planes = np.empty((used.sum(), len(gaps)), np.uint8)
+    for plane, byte in zip(planes, np.flatnonzero(used)):
+        plane[:] = columns[byte // 8].view(np.uint8)[byte % 8 :: 8]
     return pa.table(
         {
             "sender": np.full(len(firsts), sender, np.int32),
@@ -141,10 +182,8 @@ def _pack(sender: int, receivers: np.ndarray, entries: Entries) -> pa.Table:
     )
 
 
-def _unpack(mail: pa.Table) -> tuple[np.ndarray, Entries | None]:
-    """The sender of every entry, and the entries in the order of their senders."""
-    if not mail.num_rows:
-        return np.empty(0, np.int32), None
+def _unpack(mail: pa.Table) -> Entries:
+    """The entries of some rows, in the order of their senders."""
     mail = mail.sort_by("sender")
     sizes = mail["entries"].to_numpy()
     bounds = bounds_of(sizes)
@@ -155,4 +194,12 @@ def _unpack(mail: pa.Table) -> tuple[np.ndarray, Entries | None]:
         planes[used, first:end] = np.frombuffer(row["planes"], np.uint8).reshape(-1, end - first)
         columns[0, first] = row["first_key"]
         columns[0, first:end] = np.cumsum(columns[0, first:end])
-    return np.repeat(mail["sender"].to_numpy(), sizes), [columns[0].view(np.uint64), *columns[1:]]
+    return [columns[0].view(np.uint64), *columns[1:]]
+
+
+def _delivered(mail: pa.Table) -> Entries | None:
+    if not mail.num_rows:
+        return None
+    *entries, _ = _unpack(mail)
+    order = np.argsort(entries[0], kind="stable")
+    return [column[order] for column in entries]

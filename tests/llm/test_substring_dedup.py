@@ -20,12 +20,14 @@ def overlapping_documents(window: int) -> list[tuple]:
     for _ in range(120):
         start, length = chance.randrange(2 * window), window + chance.choice([-1, 0, 0, 1, 20])
         piece = chance.choice(passages)[start : start + length]
-        texts.append(prose(chance, chance.randrange(30)) + piece + prose(chance, chance.randrange(3)))
+        lead, tail = (prose(chance, chance.randrange(most)) for most in (30, 3))
+        texts.append(lead + piece + tail)
     return list(zip(chance.sample(range(-50, 500), len(texts)), map(" ".join, texts)))
 
 
-@pytest.mark.parametrize("window", [50, 7, 1])
-def test_exactly_the_words_of_earlier_windows_go(spark, window):
+@pytest.mark.parametrize("window, fan_out", [(50, 100), (7, 100), (1, 100), (50, 3)])
+def test_exactly_the_words_of_earlier_windows_go(spark, monkeypatch, window, fan_out):
+    monkeypatch.setattr("listingflow.llm.exchange.MAX_FAN_OUT", fan_out)
     rows = overlapping_documents(window) + odd_documents()
     found = records(cut_repeats(documents(spark, rows), window, part_bytes=60_000))
     expected = Counter(
