@@ -73,7 +73,7 @@ def read_pieces(lines: DataFrame) -> DataFrame:
     start = {"quoted": F.lit(False), "first_record": F.lit(0), "first_line": F.lit(0)}
     small = small.withColumns({**start, "cut_short": _lacks_last_line_end(F.octet_length("text"))})
     found = _with_fragments(small).withColumnRenamed("fragments", "records")
-    found = found.withColumn("header", _fields(F.get("records", 0)))
+    found = found.withColumn("header", _header(_as_written()))
     if not shared.isEmpty():
         found = found.unionByName(_rejoined(shared), allowMissingColumns=True)
     own = ("first_line", "text", "header", "first_record", "records")
@@ -89,7 +89,8 @@ def split_records(pieces: DataFrame, names: Sequence[str], *carried: Column | st
     places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in names))
     layout = places.alias("places"), F.size("header").alias("width")
     laid_out = pieces.select(*carried, *layout, "first_record", "records")
-    records = laid_out.select("*", F.posexplode("records").alias("index", "record"))
+    # For a plain explode, Spark would split the text twice more just to see that it has records.
+    records = laid_out.select("*", F.posexplode_outer("records").alias("index", "record"))
     record_no = F.col("first_record") + F.col("index")
     parsed = records.where(record_no > 0).withColumn("fields", _fields(F.col("record")))
     return parsed.select(
@@ -104,7 +105,12 @@ def as_pieces(texts: DataFrame) -> DataFrame:
     """Files that a table holds as ``content``, each as one piece for :func:`split_records`."""
     unmarked = F.regexp_replace("content", rf"\A{BYTE_ORDER_MARK}", "")
     whole = {"records": _fragments(unmarked, F.lit(False)), "first_record": F.lit(0)}
-    return texts.withColumns(whole).withColumn("header", _fields(F.get("records", 0)))
+    return texts.withColumns(whole).withColumn("header", _header(unmarked))
+
+
+def _header(text: Column) -> Column:
+    first = F.regexp_extract(text, rf"\A(?:\r?\n)*+{_RECORD}", 1)
+    return _fields(F.nullif(first, F.lit("")))
 
 
 def _fields(record: Column) -> Column:
@@ -155,10 +161,13 @@ def _fragments(text: Column, quoted: Column) -> Column:
     return F.array_remove(F.regexp_extract_all(resumed, F.lit(_RECORD), 1), "")
 
 
-def _with_fragments(pieces: DataFrame) -> DataFrame:
+def _as_written() -> Column:
     text = F.col("text")
-    written = F.when(F.col("cut_short"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return pieces.withColumn("fragments", _fragments(written, F.col("quoted")))
+    return F.when(F.col("cut_short"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
+def _with_fragments(pieces: DataFrame) -> DataFrame:
+    return pieces.withColumn("fragments", _fragments(_as_written(), F.col("quoted")))
 
 
 def _starting_states(pieces: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingflow.functions.numbers import without_exponent
+from listingflow.operators.evaluation import computed_once
 from listingflow.operators.ordering import number_rows
 from listingflow.sources.csv_records import BYTE_ORDER_MARK, read_lines, read_pieces, split_records
 from listingflow.workspace import checkpoint
@@ -86,10 +87,10 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     A record with more fields than its header is an error.
     """
     records, columns = _read_records(spark, path)
-    complaint = F.format_string("Record %d of %s has too many fields", "record_no", "path")
-    return records.where(F.assert_true(F.isnull("overlong_record"), complaint).isNull()).select(
-        *(value.alias(name) for name, value in columns.items())
-    )
+    refusal = F.format_string("Record %d of %s has too many fields", "record_no", "path")
+    values = F.when(F.isnull("overlong_record"), F.col("values"))
+    records = records.withColumn("values", computed_once(values.otherwise(F.raise_error(refusal))))
+    return records.select(*(value.alias(name) for name, value in columns.items()))
 
 
 def read_numbered_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
