@@ -42,7 +42,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut runs of 50 words that an earlier document has, and drop documents that lose every word.
 
-    ``n_chars`` follows a text that was cut. All other rows, null and empty texts too, are unchanged.
+    ``n_chars`` follows a text that was cut. Other rows, null and empty texts too, are unchanged.
     """
     report = unused_name(docs, "cut")
     words, removed = F.col(report)["n_words"], F.col(report)["n_removed"]

@@ -81,7 +81,7 @@ def find(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 
 class HashIndex(NamedTuple):
-    """Sorted 64-bit hashes with a directory of their leading bits, for look-ups in constant time."""
+    """Sorted 64-bit hashes with a directory of their leading bits, for quick look-ups."""
 
     keys: np.ndarray
     directory: np.ndarray

@@ -198,7 +198,7 @@ def _index_windows(
 
 
 def _occurrences(words: Words, shingles: _Shingles) -> Iterator[tuple]:
-    """Groups of verified occurrences: the windows of their width, which one, and where it starts."""
+    """Groups of verified occurrences: the windows of their width, which one, and its start."""
     tokens, rows = shingles.known.find(words.rolling_hashes(shingles.length)), words.rows
     known = np.flatnonzero(tokens >= 0)
     for windows in shingles.windows:

@@ -65,7 +65,7 @@ class Network:
         network.embeddings[:] = random.normal(0, 0.1, network.embeddings.shape)
         network.inputs[:, :-1] = random.normal(0, shape.hidden**-0.5, network.recurrent.shape)
         network.recurrent[:] = random.normal(0, 0.5 * shape.hidden**-0.5, network.recurrent.shape)
-        # Update gates start from forgetful to retentive, so that units remember for different spans.
+        # Update gates start from forgetful to retentive, so units remember for different spans.
         network.inputs[shape.hidden : 2 * shape.hidden, -1] = np.linspace(-1, 3, shape.hidden)
         grid = counts.reshape(shape.classes, shape.members) + 1e-6
         network.to_class[:, -1] = np.log(grid.sum(axis=1) / grid.sum())
@@ -98,7 +98,7 @@ class Network:
         """One pass of truncated backpropagation over documents that lie end to end.
 
         The stream is cut into ``lanes`` that run side by side. Gradients stop at the start of each
-        ``window``, but the state runs on. The learning rate goes from one of ``rates`` to the other.
+        ``window``, but the state runs on. The learning rate moves between the two ``rates``.
         """
         steps = -(-len(symbols) // lanes)
         targets = np.resize(symbols, (lanes, steps)).T

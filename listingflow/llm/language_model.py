@@ -94,7 +94,7 @@ def train_language_model(
     by_symbol = np.zeros((2, shape.symbols), np.int64)
     for symbol, *totals in counts.groupBy("symbol").agg(F.sum("n"), F.count("*")).collect():
         by_symbol[:, symbol] = totals
-    tokens, distinct_tokens = by_symbol.sum(axis=1).tolist()
+    tokens, vocabulary = by_symbol.sum(axis=1).tolist()
 
     counts = counts.where(F.col("symbol") != END)
     top = _commonest(counts, shape.symbols - groups - 1)
@@ -118,8 +118,9 @@ def train_language_model(
         if total[0]:
             weights = (total[1:] / total[0]).astype(np.float32)
     documents = int(by_symbol[0, END])
-    counts = counts.select("key", "n")
-    return LanguageModel(counts, documents, tokens, distinct_tokens, symbols, masses, shape, weights)
+    return LanguageModel(
+        counts.select("key", "n"), documents, tokens, vocabulary, symbols, masses, shape, weights
+    )
 
 
 def score_documents(

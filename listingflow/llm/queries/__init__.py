@@ -105,7 +105,7 @@ def byte_pair_round_trip(
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each document's words lie in ten-word windows of benchmark items, and of which."""
+    """How many words of each document lie in ten-word windows of which benchmark items."""
     overlap = benchmark_overlap(_texts(spark, data_dir), read(spark, data_dir, "benchmark"))
     return overlap.select(
         "doc_id",

@@ -69,7 +69,7 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write the result of :func:`assign_shards` to a new folder, with a subfolder for each shard."""
+    """Write the result of :func:`assign_shards` to a new folder, one subfolder a shard."""
     assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 

@@ -50,9 +50,9 @@ def top_k(
 ) -> DataFrame:
     """For each query, the ``k`` other vectors with the highest inner product.
 
-    Both tables have a ``vec_id`` and a ``vector`` of integers. The result has ``query_id``, ``rank``
-    from 1, ``vec_id`` and ``score``; ties go to the smaller id. Both sides are cut into blocks, and
-    each pair of blocks is one search, so neither has to fit anywhere.
+    Both tables have a ``vec_id`` and a ``vector`` of integers. The result has ``query_id``,
+    ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller id. Both sides are cut into
+    blocks, and each pair of blocks is one search, so neither has to fit anywhere.
 
     Rows with a null id, vector or component take no part, nor do vectors so long that a score
     could overflow. Missing components count as 0. No row with the query's id is a candidate.

@@ -19,7 +19,8 @@ def test_exactly_the_words_in_occurring_windows_are_hit(spark, index_bytes):
     chance = random.Random(11)
     passages = [prose(chance, length, vocabulary=40) for length in [*range(1, 14), *[30] * 20]]
     items = list(enumerate(map(" ".join, passages)))
-    items += [(100, items[20][1]), items[21], (21, "Don't 🔥"), (None, "one"), (101, None), (102, "?!")]
+    items += [(100, items[20][1]), items[21], (21, "Don't 🔥")]
+    items += [(None, "one"), (101, None), (102, "?!")]
     rows = odd_documents()
     for doc_id in range(150):
         passage = chance.choice(passages)
@@ -29,7 +30,8 @@ def test_exactly_the_words_in_occurring_windows_are_hit(spark, index_bytes):
     # These two would hold a window if they were one text.
     rows += [(200, " ".join(passages[-1][:5])), (201, " ".join(passages[-1][5:10]))]
 
-    found = benchmark_overlap(documents(spark, rows), frame(spark, ITEMS, items), 10, 1, index_bytes)
+    benchmark = frame(spark, ITEMS, items)
+    found = benchmark_overlap(documents(spark, rows), benchmark, index_bytes=index_bytes)
     summaries = Counter()
     for row in records(found):
         hit = frozenset(at for span in row["spans"] for at in range(*span.values()))
@@ -42,11 +44,12 @@ def test_a_lower_containment_also_finds_a_passage_with_a_changed_word(spark):
     once = QUESTION.replace("largest", "biggest")
     docs = documents(spark, [(1, f"Quiz: {once}"), (2, once.replace("following", "next"))])
     found = benchmark_overlap(docs, frame(spark, ITEMS, [(7, QUESTION)]), containment=0.75)
-    assert sorted(tuples(found.select("doc_id", "n_hit", "item_ids"))) == [(1, 12, ["7"]), (2, 0, [])]
+    hits = sorted(tuples(found.select("doc_id", "n_hit", "item_ids")))
+    assert hits == [(1, 12, ["7"]), (2, 0, [])]
 
 
 def test_only_contaminated_rows_are_dropped(spark):
-    clean = [(1, "the largest planet"), (2, None), (3, ""), (None, "fine"), (4, "fine"), (4, "fine")]
+    clean = [(1, "the largest planet"), (2, None), (3, ""), (None, "ok"), (4, "ok"), (4, "ok")]
     leaks = [(1, f"Quiz: {QUESTION}"), (None, QUESTION), (5, QUESTION), (5, QUESTION)]
     docs = documents(spark, clean + leaks)
     assert_kept(drop_contaminated(docs, frame(spark, ITEMS, [(7, QUESTION)])), clean)

@@ -37,7 +37,7 @@ def test_a_search_finds_exactly_the_similar_sets(threshold):
     lists = InvertedLists(np.array([n for each in sets for n in each]), bounds_of(sizes), sizes)
     for query in sets[::3]:
         found = lists.matches(np.array(list(query)), len(query), ratio, lambda member: member)
-        similar = [n for n, each in enumerate(sets) if len(each & query) >= ratio * len(each | query)]
+        similar = [n for n, s in enumerate(sets) if len(s & query) >= ratio * len(s | query)]
         assert list(found) == similar
 
 
@@ -59,5 +59,6 @@ def test_classes_and_links_survive_being_split_over_many_blocks(spark, width, th
 def test_one_document_of_each_class_stays_and_the_threshold_is_inclusive(spark):
     firsts = [(1, "a b c d e f g h"), (4, "p q r s t u v"), (5, "p q r s t u v w")]
     blanks = [(6, None), (7, None), (8, ""), (None, "alone")]
-    copies = [(2, "a b c d e f g h i"), (3, "A  B c d e f g h i j"), firsts[0], (None, firsts[1][1])]
+    copies = [(2, "a b c d e f g h i"), (3, "A  B c d e f g h i j")]
+    copies += [firsts[0], (None, firsts[1][1])]
     assert_kept(drop_near_copies(documents(spark, copies + firsts + blanks)), firsts + blanks)

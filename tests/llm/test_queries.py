@@ -76,6 +76,16 @@ def test_empty_tables_give_no_rows(spark, sample, tmp_path, query):
     assert query(spark, empty_dir).isEmpty()
 
 
+@pytest.mark.parametrize(
+    "query", [queries.repeated_passages, queries.language_model_scores, queries.balanced_shards]
+)
+def test_results_are_the_same_after_all_shuffle_output_is_lost(spark, corpus_dir, query):
+    result = query(spark, corpus_dir)
+    before = sorted(result.collect())
+    spark.sparkContext._jsc.sc().env().mapOutputTracker().removeOutputsOnExecutor("driver")
+    assert sorted(result.collect()) == before
+
+
 def test_shards_keep_copies_together_without_any_python(spark, sample, corpus_dir, capsys):
     result = queries.balanced_shards(spark, corpus_dir)
     result.explain()
@@ -122,7 +132,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     for name, _ in corpus_pipeline.STAGES[:-1]:
         after = pq.read_table(tmp_path / "out" / name)
         assert after.column_names == documents.column_names
-        lost[name], before = set(before["doc_id"].to_pylist()) - set(after["doc_id"].to_pylist()), after
+        lost[name] = set(before["doc_id"].to_pylist()) - set(after["doc_id"].to_pylist())
+        before = after
     assert lost == {
         "toxicity": set(toxic),
         "jaccard_join": {200, 201, 9005, 9009, 9013},

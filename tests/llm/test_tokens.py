@@ -55,7 +55,8 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(spark, awkward_rows
 def test_any_ids_decode_as_in_the_library(spark, byte_pairs):
     library, chance = Tokenizer.from_file(tokenizer_path(BYTE_PAIR_FILE)), random.Random(5)
     lists = [chance.choices([*range(90, 260), 50256, 60000], k=6) for _ in range(300)]
-    rows = spark.createDataFrame(enumerate([*lists, None, [None, -1]]), "n int, token_ids array<int>")
+    numbered = enumerate([*lists, None, [None, -1]])
+    rows = spark.createDataFrame(numbered, "n int, token_ids array<int>")
     texts = [text for _, text in sorted(tuples(bpe.decode(rows, byte_pairs).select("n", "text")))]
     assert texts == [*library.decode_batch(lists, skip_special_tokens=False), "", ""]
 
@@ -78,7 +79,7 @@ def test_ties_and_unknown_characters_follow_the_library(spark, piece_file, byte_
     scores = {"▁": -1.0, "a": -1.0, "b": -1.0, "ab": -2.0, "ba": -2.0, "aab": -3.0, "▁b": -2.0}
     scores |= {"abab": -4.0, "ca": -15.0, "bc": -6.0, **more}
     chance = random.Random(6)
-    rows = [(n, "".join(chance.choices("aaabbb cé🔥", k=chance.randint(0, 16)))) for n in range(2000)]
+    rows = [(n, "".join(chance.choices("aaabbb cé🔥", k=n % 17))) for n in range(2000)]
     model = UnigramModel.load(tokenizer_path(SCORED_PIECES_FILE), scores)
     counted = count_tokens(documents(spark, rows), model._replace(byte_fallback=byte_fallback))
     expected = library_counts(rows, piece_file, scores, byte_fallback)

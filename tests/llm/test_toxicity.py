@@ -33,7 +33,8 @@ def model(spark):
     rows = [(n, post(chance, toxic=n % 5 == 0)) for n in range(300)] + odd_documents()
     labels = [(n, int(n % 5 == 0)) for n in range(300)]
     labels += [(0, 1), (1, None), (None, 1), (777, 1), (9000, 1), (9002, 0), (9004, 0), (9004, 1)]
-    return fit_toxicity(documents(spark, rows), frame(spark, LABELS, labels), examples_per_label=200)
+    docs = documents(spark, rows)
+    return fit_toxicity(docs, frame(spark, LABELS, labels), examples_per_label=200)
 
 
 def test_the_index_finds_exactly_the_nearest_also_among_ties():

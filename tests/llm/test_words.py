@@ -41,7 +41,8 @@ def test_words_and_windows_hash_alike_exactly_if_they_are_alike(spelling, split,
 def test_long_words_that_differ_anywhere_hash_apart():
     variants = ["a" * at + "b" + "a" * (99 - at) for at in range(100)]
     variants += ["a" + "\0" * count for count in range(20)]
-    assert_same_classes(split_words(pa.array(variants * 2), spellings.VERBATIM).hashes, variants * 2)
+    words = split_words(pa.array(variants * 2), spellings.VERBATIM)
+    assert_same_classes(words.hashes, variants * 2)
 
 
 @settings(deadline=None)
