@@ -27,6 +27,7 @@ from listingflow.llm.tasks import (
     list_array,
     map_batches,
     map_partitions,
+    sum_vectors,
 )
 from listingflow.llm.words import ALPHANUMERIC, split_words
 
@@ -52,7 +53,7 @@ _SCORES = (
 class Voters(NamedTuple):
     """Indexed examples. Those with equal vectors are one entry, named by their smallest id.
 
-    ``terms`` maps 0, for any other word, and then each watched word to its term; 0 is background.
+    ``terms`` maps each watched word's number to itself if it is telling, else to the background, 0.
     """
 
     terms: np.ndarray
@@ -80,8 +81,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from at most ``examples_per_label`` toxic and as many other documents.
 
-    ``labels`` has a ``doc_id`` and ``toxic``, 0 or 1. Null ids, labels and texts teach nothing,
-    repeated labels and copies of a text count once, and a document labelled both ways votes both.
+    ``labels`` has a ``doc_id`` and ``toxic``, 0 or 1. Document frequencies are counted over all
+    ``docs``, labelled or not. Null ids, labels and texts teach nothing, repeated labels and copies
+    of a text count once, and a document labelled both ways votes both.
     """
     verdicts = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("label"))
     examples = labelled_sample(docs, verdicts, examples_per_label)
@@ -90,6 +92,7 @@ def fit_toxicity(
     shared = broadcast(docs.sparkSession, words)
     schema = f"{examples.drop('text').schema.toDDL()}, terms array<bigint>, counts array<bigint>"
     table = map_batches(examples, partial(_example_counts, shared), schema).toArrow()
+    idf = _inverse_frequencies(docs, shared)
     shared.destroy()
 
     table = table.sort_by([("doc_id", "ascending"), ("label", "ascending")])
@@ -100,7 +103,7 @@ def fit_toxicity(
 
     def voters_without(fold: int) -> Voters:
         rows = np.flatnonzero(folds != fold)
-        return _voters(counts.take(rows), ids[rows], toxic[rows], telling[:, fold])
+        return _voters(counts.take(rows), ids[rows], toxic[rows], telling[:, fold], idf)
 
     votes = np.zeros(len(ids))
     for fold in range(_FOLDS):
@@ -194,6 +197,22 @@ def _example_counts(shared: Broadcast, batch: pa.RecordBatch) -> pa.RecordBatch:
     return batch.append_column("counts", list_array(bounds, counts))
 
 
+def _inverse_frequencies(docs: DataFrame, watched: Broadcast) -> np.ndarray:
+    """The IDF of the background and of each watched word, over all documents."""
+    size = 1 + len(watched.value.keys)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size + 1)
+        for batch in batches:
+            holders = np.bincount(_word_counts(watched.value, batch["text"]).terms, minlength=size)
+            total += np.append(holders, len(batch))
+        yield pa.record_batch({"vector": [total.tobytes()]})
+
+    counts = sum_vectors(map_partitions(id_and_text(docs), count, "vector binary"))
+    *holders, documents = np.resize(counts, size + 1)
+    return np.log1p((1 + documents) / np.add(holders, 1))
+
+
 def _term_counts(counts: Sparse, terms: np.ndarray) -> Sparse:
     cells = owners(counts.bounds).astype(np.int64) << 32 | terms[counts.terms]
     cells, which = np.unique(cells, return_inverse=True)
@@ -208,12 +227,11 @@ def _unit_vectors(counts: Sparse, idf: np.ndarray) -> Sparse:
     return counts._replace(values=weights / lengths[owners(counts.bounds)])
 
 
-def _voters(counts: Sparse, ids: np.ndarray, toxic: np.ndarray, telling: np.ndarray) -> Voters:
-    terms = np.append(0, np.cumsum(telling) * telling)
-    counts = _term_counts(counts, terms)
-    holders = np.bincount(counts.terms, minlength=len(terms))
-    idf = np.log1p((1 + counts.size) / (1 + holders))
-    vectors = _unit_vectors(counts, idf)
+def _voters(
+    counts: Sparse, ids: np.ndarray, toxic: np.ndarray, telling: np.ndarray, idf: np.ndarray
+) -> Voters:
+    terms = np.arange(len(idf)) * np.append(False, telling)
+    vectors = _unit_vectors(_term_counts(counts, terms), idf)
 
     entry_hashes = mix(mix(vectors.values.view(np.uint64)) + vectors.terms.astype(np.uint64))
     digests = sums(entry_hashes, vectors.bounds, np.uint64)
