@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from listingflow.llm.tasks import id_and_text, settle
 from listingflow.operators.skew import broadcast_if_small, first_per, lookup
 
-_DRAWS = 2**40
+_BANDS_PER_DOUBLING = 8
 
 
 def in_fold(folds: int, fold: int) -> Column:
@@ -23,15 +23,19 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataF
     left out, and copies of one text under one label count once.
     """
     labels = labels.select(F.col("doc_id").cast("bigint"), "label").dropna().distinct()
-    sizes = broadcast_if_small(labels.groupBy("label").count())
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS))
-    # Thinning a label to a safe multiple of its quota first keeps it from filling one task.
-    thinned = lookup(labels, sizes, ["label"]).where(
-        draw / _DRAWS * F.col("count") < 2 * per_label + 100
-    )
-    place = F.row_number().over(Window.partitionBy("label").orderBy(draw, "doc_id"))
-    weight = F.greatest(F.col("count") / per_label, F.lit(1.0))
-    chosen = thinned.select("doc_id", "label", weight.alias("weight"), place.alias("place"))
-    chosen = chosen.where(F.col("place") <= per_label).drop("place")
+    drawn = labels.withColumn("draw", F.xxhash64("doc_id"))
+    # Bands narrow towards the lowest draws, so a quota is always ranked in many small groups.
+    band = F.floor(_BANDS_PER_DOUBLING * F.log2(F.shiftrightunsigned("draw", 1) + 1.0))
+    drawn = drawn.withColumn("band", band)
+    of_label, size = Window.partitionBy("label"), F.sum("count")
+    figures = {
+        "before": size.over(of_label.orderBy("band")) - F.col("count"),
+        "weight": F.greatest(size.over(of_label) / per_label, F.lit(1.0)),
+    }
+    bands = drawn.groupBy("label", "band").count().withColumns(figures)
+    bands = broadcast_if_small(bands.where(F.col("before") < per_label))
+    in_band = F.row_number().over(Window.partitionBy("label", "band").orderBy("draw", "doc_id"))
+    placed = lookup(drawn, bands, ["label", "band"]).withColumn("place", F.col("before") + in_band)
+    chosen = placed.where(F.col("place") <= per_label).select("doc_id", "label", "weight")
     examples = id_and_text(docs).dropna().join(broadcast_if_small(chosen), "doc_id")
     return settle(first_per(examples, [F.xxhash64("text"), "label"], ["doc_id"]))
