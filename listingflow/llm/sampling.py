@@ -24,7 +24,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataF
     """
     labels = labels.select(F.col("doc_id").cast("bigint"), "label").dropna().distinct()
     drawn = labels.withColumn("draw", F.xxhash64("doc_id"))
-    # Bands narrow towards the lowest draws, so a quota is always ranked in many small groups.
+    # Bands narrow towards the lowest draws, so those within a quota are always small.
     band = F.floor(_BANDS_PER_DOUBLING * F.log2(F.shiftrightunsigned("draw", 1) + 1.0))
     drawn = drawn.withColumn("band", band)
     of_label, size = Window.partitionBy("label"), F.sum("count")
@@ -34,7 +34,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataF
     }
     bands = drawn.groupBy("label", "band").count().withColumns(figures)
     bands = broadcast_if_small(bands.where(F.col("before") < per_label))
-    in_band = F.row_number().over(Window.partitionBy("label", "band").orderBy("draw", "doc_id"))
+    # Only the band in which a quota runs out needs ranking. In the others, each row stands alone.
+    alone = F.when(F.col("before") + F.col("count") <= per_label, F.col("doc_id"))
+    rivals = Window.partitionBy("label", "band", alone).orderBy("draw", "doc_id")
+    in_band = F.row_number().over(rivals)
     placed = lookup(drawn, bands, ["label", "band"]).withColumn("place", F.col("before") + in_band)
     chosen = placed.where(F.col("place") <= per_label).select("doc_id", "label", "weight")
     examples = id_and_text(docs).dropna().join(broadcast_if_small(chosen), "doc_id")
