@@ -7,6 +7,7 @@ turns the vote into a probability. That curve is fitted on votes for examples th
 has not seen, not even for choosing its terms.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -39,6 +40,9 @@ REJECT_FROM = 0.7
 MIN_SIGNIFICANCE = 10.83
 MIN_RATE_RATIO = 20
 
+# More examples give more words a chance to look telling, so G must also grow with their logarithm.
+_SIGNIFICANCE_GROWTH = 1.5
+
 _FOLDS = 5
 
 # Added to every distance, so that an identical example does not get infinite weight.
@@ -156,7 +160,8 @@ def _is_telling(toxic: Column, clean: Column, all_toxic: int, all_clean: int) ->
     without = entropy(all_toxic - toxic, all_clean - clean)
     statistic = 2 * (entropy(F.lit(all_toxic), F.lit(all_clean)) - entropy(toxic, clean) - without)
     likelier = toxic * all_clean >= MIN_RATE_RATIO * clean * all_toxic
-    return likelier & (statistic >= MIN_SIGNIFICANCE)
+    required = max(MIN_SIGNIFICANCE, _SIGNIFICANCE_GROWTH * math.log1p(all_toxic + all_clean))
+    return likelier & (statistic >= required)
 
 
 def _telling_words(examples: DataFrame) -> tuple[HashIndex, np.ndarray]:
