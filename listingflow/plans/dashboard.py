@@ -44,6 +44,7 @@ def load_warehouse(spark: SparkSession, listings: str, output: str) -> DataFrame
 def read_warehouse(spark: SparkSession, output: str) -> DataFrame:
     """Each daily price with its version, both from the last load that finished both tables."""
     versions, prices = _warehouse(spark, output)
+    # Versions are finished first, so listing them last finds those of any finished prices.
     versions.refresh()
     in_step = versions.read(before=max(prices.batches(), default=0) + 1)
     joined = prices.read().join(in_step, "version_id")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from listingflow.plans import incremental
+from listingflow.plans import dashboard, incremental
 from listingflow.queries import upkeep
 from listingflow.sources.stored_table import StoredTable, latest_per
 from listingflow.sources.tables import table_path
@@ -150,6 +150,21 @@ def test_a_load_is_counted_rightly_when_it_changes_nothing_or_folds_the_table(
     assert counts == [(2, 0), (0, 0), (0, 1), (0, 0), (0, 0)]
 
 
+def test_the_warehouse_tables_stay_in_step_when_a_load_stops(spark, tmp_path, monkeypatch):
+    def shown() -> list[tuple]:
+        return tuples(dashboard.read_warehouse(spark, str(tmp_path)).select("name", "price"))
+
+    old = raw_table(tmp_path / "old", [listing(1, name="Old", price="5")])
+    new = raw_table(tmp_path / "new", [listing(1, name="New", price="6")])
+    dashboard.load_warehouse(spark, old, str(tmp_path))
+    with monkeypatch.context() as stopping, pytest.raises(ZeroDivisionError):
+        stopping.setattr(dashboard, "daily_prices", lambda *_: 1 / 0)
+        dashboard.load_warehouse(spark, new, str(tmp_path))
+    assert shown() == [("Old", 5)]
+    dashboard.load_warehouse(spark, new, str(tmp_path))
+    assert shown() == [("New", 6)]
+
+
 def test_late_rows_refresh_only_their_days(spark, tmp_path):
     def files_of(day: str) -> list[Path]:
         return sorted((tmp_path / "out" / "daily" / f"scrape_date={day}").iterdir())
