@@ -65,8 +65,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     model = bpe.BytePairModel.load(tokenizer_path(BYTE_PAIR_FILE))
     text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
-    encoded = bpe.encode(spread_if_small(id_and_text(docs)).withColumn("before", text_hash), model)
-    return bpe.decode(encoded, model).select(
+    texts = spread_if_small(id_and_text(docs)).withColumn("before", text_hash)
+    return bpe.encode(texts, model, decode_again=True).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         "token_ids",

@@ -80,16 +80,22 @@ class BytePairModel(NamedTuple):
         return ranks[coded.indices.to_numpy()]
 
 
-def encode(docs: DataFrame, model: BytePairModel) -> DataFrame:
+def encode(docs: DataFrame, model: BytePairModel, decode_again: bool = False) -> DataFrame:
     """Replace the column ``text`` by ``token_ids``, exactly as the ``tokenizers`` library encodes.
 
     Nothing is added, cut or padded, and a special token's string becomes its id. Null and empty
     texts have no tokens, and invalid UTF-8 is read as U+FFFD. Every row is encoded on its own,
     however long, and other columns are handed through, except one named ``token_ids``.
+
+    ``decode_again`` applies :func:`decode` in the same pass, which spares a second Python worker.
     """
     docs = docs.drop("token_ids").withColumn("text", F.make_valid_utf8("text"))
     schema = StructType(list(docs.drop("text").schema)).add("token_ids", ArrayType(IntegerType()))
-    return map_batches(docs, partial(_encode, broadcast(docs.sparkSession, model)), schema)
+    shared = broadcast(docs.sparkSession, model)
+    if not decode_again:
+        return map_batches(docs, partial(_encode, shared), schema)
+    schema.add("text", StringType())
+    return map_batches(docs, lambda batch: _decode(shared, _encode(shared, batch)), schema)
 
 
 def decode(encoded: DataFrame, model: BytePairModel) -> DataFrame:
@@ -100,7 +106,7 @@ def decode(encoded: DataFrame, model: BytePairModel) -> DataFrame:
     """
     encoded = encoded.drop("text")
     schema = StructType(list(encoded.schema)).add("text", StringType())
-    shared = broadcast(encoded.sparkSession, model.pieces)
+    shared = broadcast(encoded.sparkSession, model)
     return map_batches(encoded, partial(_decode, shared), schema, heavy="token_ids")
 
 
@@ -235,8 +241,8 @@ def _encode(shared: Broadcast, batch: pa.RecordBatch) -> pa.RecordBatch:
 def _decode(shared: Broadcast, batch: pa.RecordBatch) -> pa.RecordBatch:
     ids = pc.list_flatten(batch["token_ids"]).fill_null(-1).to_numpy()
     counts = pc.list_value_length(batch["token_ids"]).fill_null(0).to_numpy()
-    unknown = (ids < 0) | (ids >= len(shared.value))
-    data, bounds = text_bytes(shared.value.take(pa.array(ids, mask=unknown)))
+    unknown = (ids < 0) | (ids >= len(shared.value.pieces))
+    data, bounds = text_bytes(shared.value.pieces.take(pa.array(ids, mask=unknown)))
     spelled = cut_at(data, bounds[bounds_of(counts)])
     try:
         texts = spelled.cast(pa.string())

@@ -96,7 +96,7 @@ def byte_pair_round_trip(
 ) -> DataFrame:
     """Each document's number of BPE tokens, and digests of their ids and of what they decode to."""
     model = bpe.BytePairModel.load(tokenizer_path(BYTE_PAIR_FILE, tokenizer_dir))
-    return bpe.decode(bpe.encode(_texts(spark, data_dir), model), model).select(
+    return bpe.encode(_texts(spark, data_dir), model, decode_again=True).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         _digest(F.array_join(F.col("token_ids").cast("array<string>"), ","), "ids"),

@@ -1,5 +1,6 @@
 """The ready-made corpus queries and the pipeline, over whole data folders."""
 
+import hashlib
 import random
 import re
 import zlib
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from listingflow.llm import queries
 from tests.llm.corpus import CLASHING_NAMES, odd_documents, prose
-from tests.support import arrow_table, assert_same_rows, records
+from tests.support import arrow_table, assert_same_rows, records, tuples
 
 TABLES = ("documents", "labels", "benchmark", "embeddings")
 
@@ -86,6 +87,16 @@ def test_results_are_the_same_after_all_shuffle_output_is_lost(spark, corpus_dir
     assert sorted(result.collect()) == before
 
 
+def test_the_byte_pair_digests_are_those_of_the_library(spark, sample, corpus_dir):
+    library, expected = Tokenizer.from_file(queries.tokenizer_path(queries.BYTE_PAIR_FILE)), []
+    for document in sample["documents"].to_pylist():
+        ids = library.encode(document["text"] or "", add_special_tokens=False).ids
+        texts = ",".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
+        digests = (hashlib.sha256(text.encode()).hexdigest() for text in texts)
+        expected.append((document["doc_id"], len(ids), *digests))
+    assert sorted(tuples(queries.byte_pair_round_trip(spark, corpus_dir))) == sorted(expected)
+
+
 def test_shards_keep_copies_together_without_any_python(spark, sample, corpus_dir, capsys):
     result = queries.balanced_shards(spark, corpus_dir)
     result.explain()
