@@ -4,23 +4,27 @@ A symbol's probability is that of its class times its own within the class, so a
 two small softmaxes instead of one over all symbols. Symbol ``s`` is member ``s % members`` of class
 ``s // members``. Symbol 0 ends a document, and reading it resets the state.
 
-States are held with one column for each sequence, which keeps every gate a contiguous block.
+States have one row for each sequence. The reset gate, the update gate and the candidate lie along a
+leading axis, which keeps each of them a contiguous block.
 """
 
+from collections.abc import Iterator
 from math import prod
 from typing import NamedTuple
 
 import numpy as np
 
-from listingflow.llm.arrays import bounds_of, ranges, slices
+from listingflow.llm.arrays import bounds_of, ranges, runs, slices
 
 END = 0
 
-# No power of two, since rows of such a length would compete for the same lines of the CPU's cache.
-_SCORED_AT_ONCE = 6000
+_SCORED_AT_ONCE = 12_000
 
-# Single precision holds the exponentials of all logits up to this size.
-_SAFE_LOGIT = 80
+# The logits of so many states fit the CPU's cache, and are used up before the next are made.
+_LOGITS_AT_ONCE = 500
+
+# Single precision holds weighted sums of the exponentials of all logits up to this size.
+_SAFE_LOGIT = 70
 
 _HALF = np.array(0.5, np.float32)
 
@@ -47,10 +51,10 @@ class Network:
         hidden = shape.hidden
         layers = [
             (shape.symbols, hidden),
-            (3 * hidden, hidden + 1),
-            (3 * hidden, hidden),
-            (shape.classes, hidden + 1),
-            (shape.classes, shape.members, hidden + 1),
+            (3, hidden + 1, hidden),
+            (3, hidden, hidden),
+            (1, hidden + 1, shape.classes),
+            (shape.classes, hidden + 1, shape.members),
         ]
         bounds = bounds_of([prod(layer) for layer in layers])
         self.shape = shape
@@ -66,10 +70,10 @@ class Network:
         network.inputs[:, :-1] = random.normal(0, shape.hidden**-0.5, network.recurrent.shape)
         network.recurrent[:] = random.normal(0, 0.5 * shape.hidden**-0.5, network.recurrent.shape)
         # Update gates start from forgetful to retentive, so units remember for different spans.
-        network.inputs[shape.hidden : 2 * shape.hidden, -1] = np.linspace(-1, 3, shape.hidden)
+        network.inputs[1, -1] = np.linspace(-1, 3, shape.hidden)
         grid = counts.reshape(shape.classes, shape.members) + 1e-6
         network.to_class[:, -1] = np.log(grid.sum(axis=1) / grid.sum())
-        network.to_member[:, :, -1] = np.log(grid / grid.sum(axis=1, keepdims=True))
+        network.to_member[:, -1] = np.log(grid / grid.sum(axis=1, keepdims=True))
         return network
 
     def log_probabilities(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -81,17 +85,18 @@ class Network:
         longest_first = np.argsort(-sizes, kind="stable")
         running = np.cumsum(np.bincount(sizes)[:0:-1])[::-1]
         previous, result = np.roll(symbols, 1), np.empty(len(symbols), np.float32)
-        state = np.zeros((self.shape.hidden, len(sizes)), np.float32)
+        state = np.zeros((len(sizes), self.shape.hidden), np.float32)
+        drives = _with_one(self.embeddings) @ self.inputs
         for window in slices(bounds_of(running), _SCORED_AT_ONCE):
             widths = running[window]
             lanes = longest_first[ranges(np.zeros_like(widths), widths)]
             places = bounds[lanes] + np.repeat(np.arange(window.start, window.stop), widths)
-            driven = self.inputs @ _with_one(self.embeddings.take(previous[places], axis=0)).T
+            driven = drives.take(previous[places], axis=1)
             states, edges = [], bounds_of(widths).tolist()
             for first, end in zip(edges, edges[1:]):
-                state = self._step(driven[:, first:end], state[:, : end - first])[0]
+                state = self._step(driven[:, first:end], state[: end - first])[0]
                 states.append(state)
-            result[places] = self._predict(_with_one(np.hstack(states).T), symbols[places])[0]
+            result[places] = self._predict(np.concatenate(states), symbols[places])
         return result
 
     def train(self, symbols: np.ndarray, lanes: int, window: int, rates: tuple[float, float]):
@@ -103,111 +108,169 @@ class Network:
         steps = -(-len(symbols) // lanes)
         targets = np.resize(symbols, (lanes, steps)).T
         previous = np.resize(np.roll(symbols, 1), (lanes, steps)).T
-        state = np.zeros((self.shape.hidden, lanes), np.float32)
-        mean, square = np.zeros((2, len(self.flat)), np.float32)
-        firsts = range(0, steps, window)
-        for update, (first, rate) in enumerate(zip(firsts, np.linspace(*rates, len(firsts))), 1):
+        state = np.zeros((lanes, self.shape.hidden), np.float32)
+        optimiser, firsts = _Adam(self.flat), range(0, steps, window)
+        for first, rate in zip(firsts, np.linspace(*rates, len(firsts))):
             part = slice(first, first + window)
             slope, state = self.gradient(previous[part], targets[part], state)
-            mean += (1 - _MEAN_DECAY) * (slope.flat - mean)
-            square += (1 - _SQUARE_DECAY) * (slope.flat**2 + _GUARD**2 - square)
-            unbiased = (1 - _SQUARE_DECAY**update) ** 0.5 / (1 - _MEAN_DECAY**update)
-            self.flat -= float(rate * unbiased) * mean / np.sqrt(square)
+            optimiser.descend(slope.flat, float(rate))
 
     def gradient(
         self, previous: np.ndarray, targets: np.ndarray, state: np.ndarray
     ) -> tuple["Network", np.ndarray]:
         """The gradient of the mean loss over a window of steps by lanes, and the state after it."""
-        hidden, (steps, lanes), slope = self.shape.hidden, targets.shape, Network(self.shape)
-        embedded = _with_one(self.embeddings.take(previous, axis=0))
-        driven = self.inputs @ embedded.transpose(0, 2, 1)
-        carried = (previous != END).astype(np.float32)
-        trace, states = [], np.ones((steps, lanes, hidden + 1), np.float32)
-        for step in range(steps):
-            before = state * carried[step]
-            state, *inner = self._step(driven[step], before)
-            trace.append((before, *inner))
-            states[step, :, :-1] = state.T
-
-        d_states = self._predict(states.reshape(-1, hidden + 1), targets.ravel(), slope)[1]
+        slope, trace, state = Network(self.shape), [], state.copy()
+        embedded = _with_one(self.embeddings).take(previous, axis=0)
+        states = np.empty((*targets.shape, self.shape.hidden), np.float32)
+        for step, read in enumerate(previous):
+            before, ended = state, np.flatnonzero(read == END)
+            before[ended] = 0
+            state, *inner = self._step(embedded[step] @ self.inputs, before)
+            trace.append((before, ended, *inner))
+            states[step] = state
+
+        d_states = self._output_gradient(states.reshape(targets.size, -1), targets.ravel(), slope)
         d_states = d_states.reshape(states.shape)
-        d_state, d_driven = np.zeros_like(state), np.empty_like(driven)
-        for step in reversed(range(steps)):
-            before, gates, recalled, candidate = trace[step]
-            d_state += d_states[step, :, :-1].T
-            kept = d_state * gates[hidden:]
-            d_inner = d_driven[step]
-            d_inner[2 * hidden :] = (d_state - kept) * (1 - candidate**2)
-            d_inner[hidden : 2 * hidden] = d_state * (before - candidate)
-            d_inner[:hidden] = d_inner[2 * hidden :] * recalled
-            d_inner[: 2 * hidden] *= gates - gates**2
-            d_recurrent = d_inner.copy()
-            d_recurrent[2 * hidden :] *= gates[:hidden]
-            slope.recurrent += d_recurrent @ before.T
-            d_state = (kept + self.recurrent.T @ d_recurrent) * carried[step]
-
-        slope.inputs += (d_driven @ embedded).sum(axis=0)
-        d_embedded = self.inputs[:, :-1].T @ d_driven
-        read = previous.astype(np.intp).ravel()
-        for unit in range(hidden):
-            weights = d_embedded[:, unit].ravel()
-            slope.embeddings[:, unit] = np.bincount(read, weights, self.shape.symbols)
-        slope.flat /= targets.size
+        cells = np.arange(self.embeddings.size).reshape(self.embeddings.shape)
+        to_embedded, to_before = self.inputs[:, :-1].mT.copy(), self.recurrent.mT.copy()
+        d_state, d_inner = np.zeros_like(state), np.empty((3, *state.shape), np.float32)
+        for step in reversed(range(len(trace))):
+            before, ended, gates, recalled, candidate = trace.pop()
+            d_state += d_states[step]
+            kept = d_state * gates[1]
+            np.multiply(d_state - kept, 1 - candidate**2, out=d_inner[2])
+            np.multiply(d_state, before - candidate, out=d_inner[1])
+            np.multiply(d_inner[2], recalled, out=d_inner[0])
+            d_inner[:2] *= gates - gates**2
+            slope.inputs += embedded[step].T @ d_inner
+            d_embedded, read = _through_gates(d_inner, to_embedded), cells.take(previous[step], 0)
+            np.add.at(slope.embeddings.ravel(), read.ravel(), d_embedded.ravel())
+            d_inner[2] *= gates[0]
+            slope.recurrent += before.T @ d_inner
+            d_state = np.add(kept, _through_gates(d_inner, to_before), out=kept)
+            d_state[ended] = 0
+
+        slope.flat *= 1 / targets.size
         return slope, state
 
     def _step(self, driven: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         """The next state, the reset and update gates, what was recalled, and the candidate."""
-        hidden = len(state)
-        recurrent = self.recurrent @ state
-        gates, recalled = recurrent[: 2 * hidden], recurrent[2 * hidden :]
-        gates += driven[: 2 * hidden]
+        recurrent = state @ self.recurrent
+        gates, recalled = recurrent[:2], recurrent[2]
+        gates += driven[:2]
         gates *= _HALF
         np.tanh(gates, out=gates)
         gates *= _HALF
         gates += _HALF
-        candidate = np.tanh(driven[2 * hidden :] + gates[:hidden] * recalled)
-        return candidate + gates[hidden:] * (state - candidate), gates, recalled, candidate
-
-    def _predict(self, states: np.ndarray, targets: np.ndarray, slope: "Network | None" = None):
-        """The targets' log probabilities, and with a ``slope`` to fill, the states' gradient."""
+        candidate = gates[0] * recalled
+        candidate += driven[2]
+        state = state - np.tanh(candidate, out=candidate)
+        state *= gates[1]
+        state += candidate
+        return state, gates, recalled, candidate
+
+    def _predict(self, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The log probability of each state's target."""
+        states, classes, members, back = self._by_class(states, targets)
+        logs = _Softmax(self.to_class, states, np.zeros_like(classes), classes).logs()
+        logs += _Softmax(self.to_member, states, classes, members).logs()
+        return logs[back]
+
+    def _output_gradient(
+        self, states: np.ndarray, targets: np.ndarray, slope: "Network"
+    ) -> np.ndarray:
+        """The states' gradient of the targets' summed loss. The softmaxes' goes into ``slope``."""
+        states, classes, members, back = self._by_class(states, targets)
+        by_class = _Softmax(self.to_class, states, np.zeros_like(classes), classes)
+        d_states = by_class.gradient(slope.to_class)
+        d_states += _Softmax(self.to_member, states, classes, members).gradient(slope.to_member)
+        return d_states.take(back, axis=0)
+
+    def _by_class(self, states: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The states sorted by target, the targets' classes and members, and the way back."""
         order = np.argsort(targets, kind="stable")
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
-        states = states.take(order, axis=0)
         classes, members = np.divmod(targets[order], self.shape.members)
-        edges = np.searchsorted(classes, np.arange(self.shape.classes + 1)).tolist()
-        spans = [(n, slice(a, b)) for n, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
-
-        by_class = self.to_class @ states.T
-        by_member = np.empty((self.shape.members, len(states)), np.float32)
-        for number, span in spans:
-            np.matmul(self.to_member[number], states[span].T, out=by_member[:, span])
-        if max(np.abs(w).sum(axis=-1).max() for w in (self.to_class, self.to_member)) > _SAFE_LOGIT:
-            by_class -= by_class.max(axis=0)
-            by_member -= by_member.max(axis=0)
-        logs = _softmax(by_class, classes, slope) + _softmax(by_member, members, slope)
-        if slope is None:
-            return logs[back], None
-        slope.to_class += by_class @ states
-        d_states = by_class.T @ self.to_class
-        for number, span in spans:
-            np.matmul(by_member[:, span], states[span], out=slope.to_member[number])
-            d_states[span] += by_member[:, span].T @ self.to_member[number]
-        return logs[back], d_states.take(back, axis=0)
+        return _with_one(states.take(order, axis=0)), classes, members, back
+
+
+class _Softmax(NamedTuple):
+    """States, each with the number of the layer that it is put to and its ``chosen`` outcome."""
+
+    layers: np.ndarray
+    states: np.ndarray
+    numbers: np.ndarray
+    chosen: np.ndarray
+
+    def logs(self) -> np.ndarray:
+        """The log probabilities of the chosen outcomes."""
+        picked, totals = np.empty((2, len(self.states)), np.float32)
+        ones = np.ones(self.layers.shape[-1], np.float32)
+        for _, span, logits, cells in self._logits():
+            picked[span] = logits.take(cells)
+            np.exp(logits, out=logits).dot(ones, out=totals[span])
+        return picked - np.log(totals)
+
+    def gradient(self, d_layers: np.ndarray) -> np.ndarray:
+        """The states' gradient of the summed loss. That of the layers is added to ``d_layers``.
+
+        The states are divided by the totals in place of the odds, which are several times as many.
+        """
+        backward, ones = self.layers[:, :-1].mT.copy(), np.ones(self.layers.shape[-1], np.float32)
+        d_states = np.empty((len(self.states), backward.shape[-1]), np.float32)
+        for number, span, logits, cells in self._logits():
+            odds = np.exp(logits, out=logits)
+            totals = odds.dot(ones)
+            odds.ravel()[cells] -= totals
+            np.divide(odds @ backward[number], totals[:, None], out=d_states[span])
+            d_layers[number] += (self.states[span] / totals[:, None]).T @ odds
+        return d_states
+
+    def _logits(self) -> Iterator[tuple[int, slice, np.ndarray, np.ndarray]]:
+        """A layer's number, some of its states, their logits, and the cells of the chosen ones."""
+        rows = np.arange(len(self.states))
+        edges = runs(self.numbers, rows // _LOGITS_AT_ONCE)
+        cells = (rows - np.repeat(edges[:-1], np.diff(edges))) * self.layers.shape[-1] + self.chosen
+        may_overflow = np.abs(self.layers).sum(axis=1).max() > _SAFE_LOGIT
+        spans = map(slice, edges.tolist(), edges[1:].tolist())
+        for number, span in zip(self.numbers[edges[:-1]].tolist(), spans):
+            logits = self.states[span] @ self.layers[number]
+            if may_overflow:
+                logits -= logits.max(axis=1, keepdims=True)
+            yield number, span, logits, cells[span]
+
+
+class _Adam:
+    """Moves a vector of weights in place, by decaying sums of its gradients and their squares."""
+
+    def __init__(self, weights: np.ndarray):
+        self._weights, self._updates = weights, 0
+        self._sum, self._squares = np.zeros((2, len(weights)), np.float32)
+
+    def descend(self, slope: np.ndarray, rate: float) -> None:
+        """Take one step. The gradient serves as working space and is lost."""
+        self._updates += 1
+        self._sum *= _MEAN_DECAY
+        self._sum += slope
+        self._squares *= _SQUARE_DECAY
+        self._squares += np.square(slope, out=slope)
+        self._squares += _GUARD**2
+        summed, squared = ((1 - d**self._updates) / (1 - d) for d in (_MEAN_DECAY, _SQUARE_DECAY))
+        step = np.divide(self._sum, np.sqrt(self._squares, out=slope), out=slope)
+        step *= rate * squared**0.5 / summed
+        self._weights -= step
 
 
 def _with_one(features: np.ndarray) -> np.ndarray:
-    extended = np.ones((*features.shape[:-1], features.shape[-1] + 1), np.float32)
-    extended[..., :-1] = features
+    extended = np.empty((*features.shape[:-1], features.shape[-1] + 1), np.float32)
+    extended[..., :-1], extended[..., -1] = features, 1
     return extended
 
 
-def _softmax(logits: np.ndarray, targets: np.ndarray, differentiate) -> np.ndarray:
-    """Each column's log probability of its target. If asked, the logits become their gradient."""
-    chosen = targets.astype(np.intp) * len(targets) + np.arange(len(targets))
-    picked = logits.ravel()[chosen]
-    totals = np.exp(logits, out=logits).sum(axis=0)
-    if differentiate:
-        logits *= 1 / totals
-        logits.ravel()[chosen] -= 1
-    return picked - np.log(totals)
+def _through_gates(d_inner: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The sum of what flows back through the reset gate, the update gate and the candidate."""
+    total, update, candidate = d_inner @ weights
+    total += update
+    total += candidate
+    return total

@@ -41,7 +41,7 @@ def model(spark, training_rows):
 def test_backpropagation_agrees_with_finite_differences(network):
     symbols = np.array([3, 7, END, 11, 3, 5, END], np.uint8)
     bounds = np.array([0, 3, 7])
-    state = np.zeros((SMALL.hidden, 1), np.float32)
+    state = np.zeros((1, SMALL.hidden), np.float32)
     slope, _ = network.gradient(np.roll(symbols, 1)[:, None], symbols[:, None], state)
 
     def loss(weights: np.ndarray) -> float:
@@ -52,6 +52,24 @@ def test_backpropagation_agrees_with_finite_differences(network):
     assert slope.flat == pytest.approx(measured, abs=2e-4)
 
 
+def test_the_gradient_of_several_lanes_is_the_mean_of_their_own(network, monkeypatch):
+    previous, targets = np.random.default_rng(3).integers(0, SMALL.symbols, (2, 9, 4))
+    state = np.random.default_rng(4).uniform(-1, 1, (4, SMALL.hidden)).astype(np.float32)
+    alone = [network.gradient(previous[:, [n]], targets[:, [n]], state[[n]])[0] for n in range(4)]
+    monkeypatch.setattr(gru, "_LOGITS_AT_ONCE", 5)
+    monkeypatch.setattr(gru, "_SAFE_LOGIT", 0)
+    together, _ = network.gradient(previous, targets, state)
+    assert together.flat == pytest.approx(sum(slope.flat for slope in alone) / 4, abs=1e-6)
+
+
+def test_huge_logits_do_not_overflow(network):
+    text, bounds = np.array([5, 9, 2, END]), np.array([0, 4])
+    expected = network.log_probabilities(text, bounds)
+    network.to_class[:, -1] += 200
+    network.to_member[:, -1] -= 150
+    assert network.log_probabilities(text, bounds) == pytest.approx(expected, abs=1e-3)
+
+
 def test_the_factored_softmax_sums_to_one(network):
     texts = np.array([[5, 9, symbol, END] for symbol in range(SMALL.symbols)])
     logs = network.log_probabilities(texts.ravel(), np.arange(len(texts) + 1) * 4)
