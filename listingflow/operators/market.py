@@ -2,12 +2,12 @@
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.functions.keys import shop_rank
 from listingflow.operators.catalogue import comparable_offers
-from listingflow.operators.ordering import distribution
+from listingflow.operators.ordering import distribution, number_rows
 from listingflow.operators.skew import broadcast_if_small, lookup, top_per
 from listingflow.schema import CONFIGURATION, NOT_SPECIFIED
 from listingflow.shops import SHOP_NAMES
@@ -98,31 +98,32 @@ def best_value_offers(features: DataFrame) -> DataFrame:
 def _unbeaten(cheapest: DataFrame) -> DataFrame:
     """Of the lowest prices for each memory and disk size, those that no larger size matches.
 
-    Among sizes with the same memory, that is a running minimum down the disk sizes. For the others,
-    memory sizes are ranked: of two ranks, the greater has a 1 at the highest bit where they differ.
-    So one more running minimum for each bit sets every size against all with more memory, without
-    forming pairs.
+    Sizes are ranked from the largest down, and the ranks grouped into the nested spans of a Fenwick
+    tree. Every pair of a memory span and a disk span keeps its best offer, and a few such pairs
+    make up all that is at least as large as a given offer. So plain aggregates do the work: no
+    offers are paired, and no task sorts a whole family.
     """
-    price, rank, bit = F.col("price"), F.col("rank"), F.col("bit")
-    family = Window.partitionBy("processor")
-    same_ram = Window.partitionBy("processor", "ram_gb").orderBy(F.desc("storage_gb"))
-    ranked = cheapest.withColumns(
-        {
-            "same_ram": F.min(price).over(same_ram.rowsBetween(Window.unboundedPreceding, -1)),
-            "rank": F.dense_rank().over(family.orderBy("ram_gb")),
-        }
-    ).withColumn("bits", F.length(F.bin(F.max(rank).over(family))))
-    by_bit = ranked.withColumn("bit", F.explode(F.sequence(F.lit(0), F.col("bits") - 1)))
-    higher_bits = F.call_function("shiftright", rank, bit + 1)
-    alike = Window.partitionBy("processor", bit, higher_bits).orderBy(F.desc("storage_gb"))
-    is_upper = F.getbit(rank, bit) == 1
-    more_ram = F.when(~is_upper, F.min(F.when(is_upper, price)).over(alike))
+    ranked, sizes = checkpoint(cheapest), ("ram_gb", "storage_gb")
+    values = ranked.select(F.explode(F.array(*sizes)).alias("size")).distinct()
+    ranks = broadcast_if_small(number_rows(values.orderBy(F.desc("size")), "rank"))
+    widths = [2**bit for bit in range(max(ranks.count().bit_length(), 1))]
+    for size in sizes:
+        ranked = lookup(ranked, ranks.toDF(f"{size}_rank", size), [size])
+    cell = ["processor", *(f"{size}_rank" for size in sizes)]
+    holding = making_up = ranked.withColumn("merit", F.struct("price", *cell[1:]))
+    # A span is named by its last rank.
+    for name in cell[1:]:
+        rank = F.col(name)
+        rounded_up = F.array(*(rank + F.pmod(-rank, F.lit(width)) for width in widths))
+        rounded_down = F.array(*(rank - rank % width for width in widths))
+        holding = holding.withColumn(name, F.explode(F.array_distinct(rounded_up)))
+        making_up = making_up.withColumn(name, F.explode(F.array_distinct(rounded_down)))
     return (
-        by_bit.withColumn("rival", F.least("same_ram", more_ram))
+        lookup(making_up, holding.groupBy(*cell).agg(F.min("merit").alias("best")), cell)
         .groupBy(*cheapest.columns)
-        .agg(F.min("rival").alias("rival"))
-        .where(F.isnull("rival") | (F.col("rival") > price))
-        .drop("rival")
+        .agg(F.bool_or(F.col("best") < F.col("merit")).alias("beaten"))
+        .where(~F.col("beaten"))
+        .drop("beaten")
     )
 
 

@@ -82,6 +82,15 @@ def test_best_value_among_many_sizes(spark):
     assert sorted(tuples(best_value_offers(rows))) == unbeaten
 
 
+def test_best_value_keeps_equal_offers_and_drops_a_smaller_one_at_the_same_price(spark):
+    kept = [(1, "a", 16, 512, 900), (2, "a", 16, 512, 900), (3, "a", 8, 1024, 900)]
+    kept += [(4, "a", 8, 8, 899), (5, "b", 4, 128, 5000)]
+    beaten = [(6, "a", 8, 512, 900), (7, "a", 16, 256, 900), (8, "a", 16, 512, 901)]
+    columns = "row_id bigint, processor string, ram_gb double, storage_gb double, price double"
+    offers = frame(spark, columns, kept + beaten).selectExpr("*", "'Noon' AS source")
+    assert sorted(tuples(best_value_offers(offers).drop("source"))) == kept
+
+
 def test_price_quantiles_are_close_in_rank(spark, tables, data_dir):
     parsed = run_sql("parse_price", data_dir)
     kept = {row["row_id"]: row["price"] for row in parsed if row["status"] == "kept"}
