@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.llm.arrays import HashIndex, bounds_of, distinct, mix, owners, runs, sums
@@ -150,20 +150,31 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         yield pa.record_batch({"key": keys[word].view(np.int64), "stratum": stratum, "n": counts})
 
 
-def _is_telling(toxic: Column, clean: Column, all_toxic: int, all_clean: int) -> Column:
-    """Whether a word in so many of all toxic and clean texts is a sign of toxicity."""
+def _is_telling(clean: np.ndarray, toxic: np.ndarray, all_clean: int, all_toxic: int) -> np.ndarray:
+    """Whether a word in so many of all clean and toxic texts is a sign of toxicity."""
 
-    def entropy(*counts: Column) -> Column:
-        spread = (count * F.log(F.greatest(count, F.lit(1))) for count in (sum(counts), *counts))
+    def entropy(*counts: np.ndarray | int) -> np.ndarray:
+        spread = (count * np.log(np.maximum(count, 1)) for count in (sum(counts), *counts))
         return next(spread) - sum(spread)
 
     without = entropy(all_toxic - toxic, all_clean - clean)
-    statistic = 2 * (entropy(F.lit(all_toxic), F.lit(all_clean)) - entropy(toxic, clean) - without)
+    statistic = 2 * (entropy(all_toxic, all_clean) - entropy(toxic, clean) - without)
     likelier = toxic * all_clean >= MIN_RATE_RATIO * clean * all_toxic
     required = max(MIN_SIGNIFICANCE, _SIGNIFICANCE_GROWTH * math.log1p(all_toxic + all_clean))
     return likelier & (statistic >= required)
 
 
+def _test_words(sizes: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The words that are telling in some test, from their and all texts' numbers by stratum."""
+    taking_part = 1 - np.eye(_FOLDS + 1, _FOLDS)
+    holders = np.tensordot(taking_part, flat_lists(batch["n"])[0].reshape(-1, _FOLDS, 2), (1, 1))
+    totals = taking_part @ sizes.reshape(_FOLDS, 2)
+    telling = np.stack([_is_telling(*held.T, *total) for held, total in zip(holders, totals)], 1)
+    watched = telling.any(axis=1)
+    tests = pa.array(telling[watched].tolist(), pa.list_(pa.bool_()))
+    return pa.record_batch({"key": batch["key"].filter(watched), "telling": tests})
+
+
 def _telling_words(examples: DataFrame) -> tuple[HashIndex, np.ndarray]:
     """The words to watch, and whether each is telling without each fold and, lastly, with all."""
     stratum = (2 * F.col("fold") + F.col("label").cast("int")).alias("stratum")
@@ -172,19 +183,10 @@ def _telling_words(examples: DataFrame) -> tuple[HashIndex, np.ndarray]:
     counted = map_partitions(examples, _document_frequencies, "key long, stratum long, n long")
     cells = (F.sum(F.when(F.col("stratum") == s, F.col("n")).otherwise(0)) for s in strata)
     table = counted.groupBy("key").agg(F.array(*cells).alias("n"))
-    tests = []
-    for fold in range(_FOLDS + 1):
-        toxic, clean = ([s for s in strata[label::2] if s // 2 != fold] for label in (1, 0))
-        totals = (sum(sizes.get(s, 0) for s in side) for side in (toxic, clean))
-        holders = {f"toxic{fold}": toxic, f"clean{fold}": clean}
-        table = table.withColumns(
-            {name: sum(F.col("n")[s] for s in side) for name, side in holders.items()}
-        )
-        tests.append(_is_telling(*map(F.col, holders), *totals))
-    table = table.select("key", F.array(*tests).cast("array<int>").alias("telling"))
-    found = table.where(F.array_max("telling") > 0).toArrow()
+    test = partial(_test_words, np.array([sizes.get(s, 0) for s in strata]))
+    found = map_batches(table, test, "key long, telling array<boolean>", heavy="n").toArrow()
     keys = found["key"].to_numpy().view(np.uint64)
-    telling = flat_lists(found["telling"])[0].reshape(-1, _FOLDS + 1) > 0
+    telling = np.array(found["telling"].to_pylist(), bool).reshape(-1, _FOLDS + 1)
     return HashIndex.of(np.sort(keys)), telling[np.argsort(keys)]
 
 
