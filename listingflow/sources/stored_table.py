@@ -101,18 +101,19 @@ class StoredTable:
     def versions(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """The table's rows among older versions of them, which takes no shuffle to read.
 
-        Given rows to stay ``near``, only the buckets that their keys fall into are read.
+        Given rows to stay ``near``, only the buckets that their keys fall into are listed and read.
         """
         needed = self._needed(before)
-        rows = self._scan(needed)
         divided = {b: self._layouts[b].buckets for b in needed if self._layouts[b].buckets > 1}
-        if near is not None and divided:
-            # Bucket counts are powers of two, so the finest buckets settle all coarser ones.
-            finest = near.select(self._bucket(max(divided.values()))).distinct().collect()
-            for batch, buckets in divided.items():
-                touched = ", ".join({f"{bucket % buckets}" for (bucket,) in finest}) or "-1"
-                rows = rows.where(f"batch != {batch} OR bucket IN ({touched})")
-        return rows.drop("bucket")
+        if near is None or not divided:
+            return self._scan(needed).drop("bucket")
+        folders = [self._folder(batch) for batch in needed if batch not in divided]
+        # Bucket counts are powers of two, so the finest buckets settle all coarser ones.
+        finest = near.select(self._bucket(max(divided.values()))).distinct().collect()
+        for batch, buckets in divided.items():
+            touched = {f"{self._folder(batch)}/bucket={bucket % buckets}" for (bucket,) in finest}
+            folders += [path for path in sorted(touched) if Location(self.spark, path).exists()]
+        return self._scan_folders(folders).drop("bucket")
 
     def add(self, batch: int, rows: DataFrame, note: Note | None = None) -> None:
         """Store a batch's new or changed rows. A batch that is already finished is left alone.
@@ -180,11 +181,13 @@ class StoredTable:
         return needed
 
     def _scan(self, batches: Sequence[int]) -> DataFrame:
+        return self._scan_folders([self._folder(batch) for batch in batches])
+
+    def _scan_folders(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add("batch", "long").add("bucket", "long")
-        if not batches:
+        if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, batches))
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"

@@ -188,3 +188,13 @@ def test_rebuilding_a_day_that_has_lost_its_rows_empties_it(spark, tmp_path):
     corrected = raw_table(tmp_path / "after", rows[:1])
     rebuilt = incremental.build_daily_catalogues(spark, corrected, output, [date(2025, 1, 7)])
     assert tuples(rebuilt.select("row_id")) == [(1,)]
+
+
+def test_only_the_files_of_touched_buckets_are_listed(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id bigint", key=["id"], bucket_bytes=2000)
+    table.add(0, spark.range(5000))
+    table.add(1, spark.range(5000, 5001, numPartitions=1))
+    near = table.versions(near=spark.range(7, 8))
+    assert len(table.versions().inputFiles()) > 8 and len(near.inputFiles()) == 2
+    assert {7, 5000} < {row.id for row in near.collect()}
+    assert table.versions(before=1, near=spark.range(0)).isEmpty()
