@@ -15,10 +15,12 @@ Similarity is the share of two titles' words that both have. These steps cannot
 A group overlooks the words that two titles share before its signature. So it can only understate
 their similarity, and the group of their very first shared words states it exactly.
 
-Blocks cost the square of their group's size, so a huge group of long titles gets none. Its titles
-are sorted by several MinHash sketches instead, and each meets the block of neighbours that shares
-the longest start of a sketch with it (an LSH forest; Bawa et al., 2005). That is linear and every
-similarity is still exact, but there, and only there, a best match is found just very probably.
+Blocks cost the square of their group's size, and a long title may be in many huge groups. Where it
+is cheaper, such titles are pooled and compared in blocks just once, which loses nothing either.
+
+A caller may instead ask for linear work with ``max_exhaustive``. The pool is then sorted by several
+MinHash sketches, and each title meets only the block of neighbours that shares the longest start of
+a sketch with it (an LSH forest; Bawa et al., 2005). That can miss a best match.
 """
 
 from collections.abc import Iterator
@@ -42,8 +44,8 @@ BLOCK_SIZE = 3000
 # Dividing a group of very long titles would copy each so often that blocks are cheaper.
 _MAX_COPIES = 6
 
-# Up to this size, comparing all of a group's members costs less than the forest would.
-MAX_EXHAUSTIVE_GROUP = 30_000
+# Groups that fill more blocks than this may be pooled.
+_HUGE_BLOCKS = 10
 
 _TREES = 24
 _SKETCH_LENGTH = 48
@@ -60,12 +62,12 @@ def similar_titles(
     threshold: float = 0.7,
     signature_words: int = 8,
     block_size: int = BLOCK_SIZE,
-    max_exhaustive: int = MAX_EXHAUSTIVE_GROUP,
+    max_exhaustive: int | None = None,
 ) -> DataFrame:
     """For each offer, the most similar offer of another shop, if any reaches the ``threshold``.
 
-    ``signature_words`` is the longest signature. The result is exact unless a group that cannot be
-    divided has more than ``max_exhaustive`` members.
+    ``signature_words`` is the longest signature. The result is exact at every size, unless
+    ``max_exhaustive`` is given and a group that cannot be divided has more members than that.
     """
     entered, blocks = comparisons(offers, threshold, signature_words, block_size, max_exhaustive)
     matches = blocks.mapInArrow(partial(_match_blocks, threshold), _MATCH_SCHEMA)
@@ -74,25 +76,33 @@ def similar_titles(
 
 
 def comparisons(
-    offers: DataFrame, threshold: float, signature_words: int, block_size: int, max_exhaustive: int
+    offers: DataFrame,
+    threshold: float,
+    signature_words: int,
+    block_size: int,
+    max_exhaustive: int | None,
 ) -> tuple[DataFrame, DataFrame]:
     """The members that stand for each offer, and the blocks of members that are to be compared."""
     titles = undivided = _by_rarity(offers)
     entered, settled, overflowing = [], [], []
+    exact = max_exhaustive is None
+    huge_size = _HUGE_BLOCKS * block_size if exact else max_exhaustive
     for length in range(1, signature_words + 1):
         entries = checkpoint(_by_next_word(undivided, threshold))
         groups = broadcast_if_small(_shared_groups(entries, threshold))
         divide = (F.col("members") > block_size) & (F.col("copies") <= _MAX_COPIES)
         divide &= F.lit(length < signature_words)
-        is_huge = ~divide & (F.col("members") > max_exhaustive)
+        is_huge = ~divide & (F.col("members") > huge_size)
+        any_crowded, any_huge = groups.agg(F.bool_or(divide), F.bool_or(is_huge)).first()
+        if exact and any_huge and not _is_cheaper_pooled(entries, groups.where(is_huge)):
+            is_huge, any_huge = F.lit(False), False
         entered.append(entries.select("row_id", "source", *_MEMBER))
         whole = groups.where(~divide & ~is_huge).drop("copies")
         settled.append(lookup(entries, whole, ["signature"]))
-        any_crowded, any_huge = groups.agg(F.bool_or(divide), F.bool_or(is_huge)).first()
         crowded = groups.where(divide)
         if any_huge:
             overflowing.append(lookup(entries, groups.where(is_huge), ["signature"], "left_semi"))
-            # A crowd that is in the forest as a whole needs no dividing.
+            # A crowd that is in the pool as a whole needs no dividing.
             outside = entries.join(overflowing[-1], "row_id", "left_anti").select("signature")
             crowded = crowded.join(outside.distinct(), "signature", "left_semi")
         if not any_crowded:
@@ -104,10 +114,21 @@ def comparisons(
         crowd = titles.join(reduce(DataFrame.union, overflowing), "row_id", "left_semi")
         crowd = checkpoint(_with_member(crowd))
         entered.append(crowd.select("row_id", "source", *_MEMBER))
-        blocks = blocks.union(_neighbourhoods(crowd, block_size))
+        if exact:
+            members = F.lit(crowd.select("member").distinct().count()).cast("bigint")
+            blocks = blocks.union(_blocks(crowd.withColumn("members", members), block_size))
+        else:
+            blocks = blocks.union(_neighbourhoods(crowd, block_size))
     return reduce(DataFrame.union, entered), blocks
 
 
+def _is_cheaper_pooled(entries: DataFrame, groups: DataFrame) -> bool:
+    """Whether these groups overlap so much that all their titles together make fewer pairs."""
+    titles = lookup(entries, groups, ["signature"], "left_semi").select("row_id").distinct().count()
+    [pairs] = groups.agg(F.sum(F.pow("members", 2))).first()
+    return titles**2 < pairs
+
+
 def _best(matches: DataFrame, *keys: str) -> DataFrame:
     closest = F.max(F.struct("similarity", "match_row_id", "match_source"))
     return matches.groupBy(*keys).agg(closest.alias("best")).select(*keys, "best.*")

@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from listingflow.operators.components import connected_components
@@ -88,6 +89,20 @@ def test_a_crowd_of_long_titles_costs_linear_work_and_keeps_its_best_matches(spa
     assert sum(match == row_id ^ 1 for row_id, match in found) >= 0.95 * 4000
 
 
+def test_a_huge_undividable_group_loses_no_best_match(spark, monkeypatch):
+    # With a single tree, any use of the forest shows as missed matches.
+    monkeypatch.setattr("listingflow.operators.similarity._TREES", 1)
+    # Made-up titles of 54 out of 60 words, so that over 30,000 share even the rarest word.
+    chance = random.Random(14)
+    titles = [chance.sample(range(60), 54) for _ in range(34_000)]
+    offers = [(n, "AB"[n % 2], " ".join(f"w{w}" for w in own)) for n, own in enumerate(titles)]
+    rows = frame(spark, "row_id bigint, source string, name string", offers)
+    found = dict(tuples(similar_titles(rows).select("row_id", "similarity")))
+    bits = np.array([sum(1 << word for word in own) for own in titles])
+    shared = [int(np.bitwise_count(own & bits[1 - n % 2 :: 2]).max()) for n, own in enumerate(bits)]
+    assert sum(found.get(n) != most / (108 - most) for n, most in enumerate(shared)) == 0
+
+
 def test_components_of_chains_stars_and_scattered_edges(spark):
     chance = random.Random(2)
     chain = chance.sample(range(3000), 3000)
