@@ -1,8 +1,9 @@
 """Exact nearest neighbours among sparse non-negative vectors, with a block-max inverted index.
 
-Vectors are numbered in blocks, and each term's postings record their largest weight in each block.
-Those maxima bound what any vector of a block can score. A query opens blocks from the highest
-bound down, and stops at the first that cannot reach its k-th best score (Ding and Suel, 2011).
+Vectors are numbered in blocks. A query opens blocks from the highest bound on their scores down, and
+stops at the first that cannot reach its k-th best score (Ding and Suel, 2011). Maxima per term would
+rule out hardly any block for a query of hundreds of words. So a block's bound is its highest rough
+product, for which the commonest terms are multiplied as a matrix in single precision.
 """
 
 from typing import NamedTuple
@@ -13,7 +14,11 @@ from listingflow.llm.arrays import bounds_of, find, owners, ranges, runs, slices
 
 _BLOCK = 32
 _MOST_BLOCKS_AT_ONCE = 16
-_BOUNDS_AT_ONCE = 200_000
+_PRODUCTS_AT_ONCE = 8_000_000
+
+# Terms in this share of the vectors are quicker in the matrix. Any others use their postings.
+_COMMON_SHARE = 0.02
+_MOST_MATRIX_CELLS = 24_000_000
 
 
 class Sparse(NamedTuple):
@@ -39,20 +44,23 @@ class BlockMaxIndex(NamedTuple):
 
     blocks: int
     cells: np.ndarray
-    maxima: np.ndarray
     postings: Sparse
+    common: np.ndarray
+    matrix: np.ndarray
 
     @classmethod
     def of(cls, vectors: Sparse) -> "BlockMaxIndex":
         """Index vectors. The more alike neighbouring ones are, the more blocks a search skips."""
         blocks = vectors.size // _BLOCK + 1
-        block, slot = np.divmod(owners(vectors.bounds), _BLOCK)
-        cells = vectors.terms.astype(np.int64) * blocks + block
+        holders = owners(vectors.bounds)
+        cells = vectors.terms.astype(np.int64) * blocks + holders // _BLOCK
         order = np.argsort(cells, kind="stable")
-        postings = Sparse(slot[order], vectors.values[order], runs(cells[order]))
-        firsts = postings.bounds[:-1]
-        maxima = np.maximum.reduceat(postings.values, firsts)
-        return cls(blocks, cells[order[firsts]], maxima, postings)
+        postings = Sparse(holders[order], vectors.values[order], runs(cells[order]))
+        uses = np.bincount(vectors.terms)
+        common = np.argsort(-uses, kind="stable")[: _MOST_MATRIX_CELLS // (blocks * _BLOCK)]
+        common = np.sort(common[uses[common] >= _COMMON_SHARE * vectors.size])
+        matrix = _dense(vectors, common, blocks * _BLOCK)
+        return cls(blocks, cells[order[postings.bounds[:-1]]], postings, common, matrix)
 
     def nearest(self, queries: Sparse, k: int) -> tuple[np.ndarray, np.ndarray]:
         """For each query, the ``k`` vectors with the highest positive product, and the products.
@@ -60,8 +68,8 @@ class BlockMaxIndex(NamedTuple):
         Ties go to the earlier vector. Places that no vector fills hold -1 and 0.
         """
         found, scores = np.full((queries.size, k), -1), np.zeros((queries.size, k))
-        loads = bounds_of((np.diff(queries.bounds) + 1) * max(self.blocks, _BLOCK))
-        for group in slices(loads, _BOUNDS_AT_ONCE):
+        loads = bounds_of((np.diff(queries.bounds) * 8 + 2 * self.blocks) * _BLOCK)
+        for group in slices(loads, _PRODUCTS_AT_ONCE):
             some = queries.take(np.arange(group.start, group.stop))
             self._search(some, found[group], scores[group])
         return found, scores
@@ -91,21 +99,33 @@ class BlockMaxIndex(NamedTuple):
 
     def _ceilings(self, queries: Sparse) -> np.ndarray:
         """The most that each query can score in each block."""
-        lowest = queries.terms.astype(np.int64) * self.blocks
-        firsts = np.searchsorted(self.cells, lowest)
-        sizes = np.searchsorted(self.cells, lowest + self.blocks) - firsts
-        cells = ranges(firsts, sizes)
-        pairs = np.repeat(owners(queries.bounds) * self.blocks - lowest, sizes) + self.cells[cells]
-        gains = np.repeat(queries.values, sizes) * self.maxima[cells]
-        return np.bincount(pairs, gains, queries.size * self.blocks).reshape(-1, self.blocks)
+        rare, width = find(self.common, queries.terms) < 0, len(self.matrix)
+        lowest = queries.terms[rare].astype(np.int64) * self.blocks
+        firsts, ends = self.postings.bounds[self.cells.searchsorted([lowest, lowest + self.blocks])]
+        sizes = ends - firsts
+        met = ranges(firsts, sizes)
+        pairs = np.repeat(owners(queries.bounds)[rare] * width, sizes) + self.postings.terms[met]
+        gains = np.repeat(queries.values[rare], sizes) * self.postings.values[met]
+        rough = _dense(queries, self.common, queries.size) @ self.matrix.T
+        np.add.at(rough.reshape(-1), pairs, gains.astype(np.float32))
+        rounding = 1 + (np.diff(queries.bounds)[:, None] + 4) * float(np.finfo(np.float32).eps)
+        return rough.reshape(-1, self.blocks, _BLOCK).max(axis=2) * rounding
 
     def _products(self, queries: Sparse, blocks: np.ndarray) -> np.ndarray:
         """Each query's exact products with the vectors of one block."""
         visits = owners(queries.bounds)
         cells = find(self.cells, queries.terms.astype(np.int64) * self.blocks + blocks[visits])
         met = cells >= 0
-        slots, weights, bounds = self.postings.take(cells[met])
+        holders, weights, bounds = self.postings.take(cells[met])
         sizes = np.diff(bounds)
-        pairs = np.repeat(visits[met] * _BLOCK, sizes) + slots
+        pairs = np.repeat(visits[met] * _BLOCK, sizes) + holders % _BLOCK
         gains = np.repeat(queries.values[met], sizes) * weights
         return np.bincount(pairs, gains, queries.size * _BLOCK).reshape(-1, _BLOCK)
+
+
+def _dense(vectors: Sparse, terms: np.ndarray, rows: int) -> np.ndarray:
+    """The vectors' values for these sorted terms, as a matrix of so many rows."""
+    matrix, columns = np.zeros((rows, len(terms)), np.float32), find(terms, vectors.terms)
+    met = columns >= 0
+    matrix[owners(vectors.bounds)[met], columns[met]] = vectors.values[met]
+    return matrix

@@ -1,10 +1,11 @@
 """Toxicity scores from a text's nearest labelled examples, by the cosine of TF-IDF vectors.
 
-A few insults make a long text toxic, and would drown among its other words. So a word is a term of
-its own only if the labels show it to be far likelier in toxic texts, and all other words count as
-one *background* term. The nearest examples vote, closer ones with more weight, and a logistic curve
-turns the vote into a probability. That curve is fitted on votes for examples that the voting model
-has not seen, not even for choosing its terms.
+A few insults make a long text toxic, and would drown among its other words. So a vector has two
+parts. The heavier has the words that the labels show to be far likelier in toxic texts, and one
+*background* term for the rest. In the lighter every word is a term, so that a copy or near copy of
+an example finds it even if none of its words is telling. The nearest examples vote, closer ones
+with more weight, and a logistic curve turns the vote into a probability. That curve is fitted on
+votes for examples that the voting model has not seen, not even for choosing its telling words.
 """
 
 import math
@@ -43,6 +44,9 @@ MIN_RATE_RATIO = 20
 # More examples give more words a chance to look telling, so G must also grow with their logarithm.
 _SIGNIFICANCE_GROWTH = 1.5
 
+# The share of a cosine that comes from the part in which every word is a term.
+_WORDING_SHARE = 0.2
+
 _FOLDS = 5
 
 # Added to every distance, so that an identical example does not get infinite weight.
@@ -87,10 +91,11 @@ def fit_toxicity(
 
     ``labels`` has a ``doc_id`` and ``toxic``, 0 or 1. Document frequencies are counted over all
     ``docs``, labelled or not. Null ids, labels and texts teach nothing, repeated labels and copies
-    of a text count once, and a document labelled both ways votes both.
+    of a text count once, and the labels of a document that is labelled both ways cancel out.
     """
     verdicts = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("label"))
-    examples = labelled_sample(docs, verdicts, examples_per_label)
+    agreed = F.when(F.min("label") == F.max("label"), F.max("label")).alias("label")
+    examples = labelled_sample(docs, verdicts.groupBy("doc_id").agg(agreed), examples_per_label)
     examples = examples.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)))
     words, telling = _telling_words(examples)
     shared = broadcast(docs.sparkSession, words)
@@ -165,18 +170,17 @@ def _is_telling(clean: np.ndarray, toxic: np.ndarray, all_clean: int, all_toxic:
 
 
 def _test_words(sizes: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """The words that are telling in some test, from their and all texts' numbers by stratum."""
+    """In which tests each word is telling, from its and all texts' numbers by stratum."""
     taking_part = 1 - np.eye(_FOLDS + 1, _FOLDS)
     holders = np.tensordot(taking_part, flat_lists(batch["n"])[0].reshape(-1, _FOLDS, 2), (1, 1))
     totals = taking_part @ sizes.reshape(_FOLDS, 2)
     telling = np.stack([_is_telling(*held.T, *total) for held, total in zip(holders, totals)], 1)
-    watched = telling.any(axis=1)
-    tests = pa.array(telling[watched].tolist(), pa.list_(pa.bool_()))
-    return pa.record_batch({"key": batch["key"].filter(watched), "telling": tests})
+    tests = list_array(np.arange(len(batch) + 1) * (_FOLDS + 1), telling.ravel())
+    return pa.record_batch({"key": batch["key"], "telling": tests})
 
 
 def _telling_words(examples: DataFrame) -> tuple[HashIndex, np.ndarray]:
-    """The words to watch, and whether each is telling without each fold and, lastly, with all."""
+    """All the examples' words, and whether each is telling without each fold and with all."""
     stratum = (2 * F.col("fold") + F.col("label").cast("int")).alias("stratum")
     examples, strata = examples.select("text", stratum), range(2 * _FOLDS)
     sizes = dict(examples.groupBy("stratum").count().collect())
@@ -186,7 +190,7 @@ def _telling_words(examples: DataFrame) -> tuple[HashIndex, np.ndarray]:
     test = partial(_test_words, np.array([sizes.get(s, 0) for s in strata]))
     found = map_batches(table, test, "key long, telling array<boolean>", heavy="n").toArrow()
     keys = found["key"].to_numpy().view(np.uint64)
-    telling = np.array(found["telling"].to_pylist(), bool).reshape(-1, _FOLDS + 1)
+    telling = flat_lists(found["telling"])[0].astype(bool).reshape(-1, _FOLDS + 1)
     return HashIndex.of(np.sort(keys)), telling[np.argsort(keys)]
 
 
@@ -211,7 +215,10 @@ def _inverse_frequencies(docs: DataFrame, watched: Broadcast) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size + 1)
         for batch in batches:
-            holders = np.bincount(_word_counts(watched.value, batch["text"]).terms, minlength=size)
+            found = _word_counts(watched.value, batch["text"])
+            holders = np.bincount(found.terms, minlength=size)
+            # The background is as common as having words at all.
+            holders[0] = np.count_nonzero(np.diff(found.bounds))
             total += np.append(holders, len(batch))
         yield pa.record_batch({"vector": [total.tobytes()]})
 
@@ -228,17 +235,28 @@ def _term_counts(counts: Sparse, terms: np.ndarray) -> Sparse:
     return Sparse(merged, np.bincount(which, counts.values), bounds)
 
 
-def _unit_vectors(counts: Sparse, idf: np.ndarray) -> Sparse:
-    weights = (1 + np.log(counts.values)) * idf[counts.terms]
-    lengths = np.sqrt(sums(weights**2, counts.bounds, float))
-    return counts._replace(values=weights / lengths[owners(counts.bounds)])
+def _unit_vectors(counts: Sparse, terms: np.ndarray, idf: np.ndarray) -> Sparse:
+    """Both parts of each text's vector. The lighter part's terms are numbered after the others."""
+    signs = _term_counts(counts, terms)
+    heavy, light = ((1 + np.log(part.values)) * idf[part.terms] for part in (signs, counts))
+    # Words that no example has can match nothing. Each adds to the length as a rarest word would.
+    light = np.where(counts.terms == 0, np.sqrt(counts.values) * idf.max(), light)
+
+    def scaled(weights: np.ndarray, bounds: np.ndarray, share: float) -> np.ndarray:
+        return weights * np.sqrt(share / sums(weights**2, bounds, float)[owners(bounds)])
+
+    heavy = scaled(heavy, signs.bounds, 1 - _WORDING_SHARE)
+    light = scaled(light, counts.bounds, _WORDING_SHARE)
+    order = np.argsort(np.append(owners(signs.bounds), owners(counts.bounds)), kind="stable")
+    numbers = np.append(signs.terms, counts.terms + len(idf))
+    return Sparse(numbers[order], np.append(heavy, light)[order], signs.bounds + counts.bounds)
 
 
 def _voters(
     counts: Sparse, ids: np.ndarray, toxic: np.ndarray, telling: np.ndarray, idf: np.ndarray
 ) -> Voters:
     terms = np.arange(len(idf)) * np.append(False, telling)
-    vectors = _unit_vectors(_term_counts(counts, terms), idf)
+    vectors = _unit_vectors(counts, terms, idf)
 
     entry_hashes = mix(mix(vectors.values.view(np.uint64)) + vectors.terms.astype(np.uint64))
     digests = sums(entry_hashes, vectors.bounds, np.uint64)
@@ -258,7 +276,7 @@ def _voters(
 
 def _vote(voters: Voters, counts: Sparse, neighbours: int) -> tuple[np.ndarray, pa.Array]:
     """The weighted share of toxic examples among each text's nearest, and who those are."""
-    vectors = _unit_vectors(_term_counts(counts, voters.terms), voters.idf)
+    vectors = _unit_vectors(counts, voters.terms, voters.idf)
     found, similarities = voters.index.nearest(vectors, neighbours)
     # An entry takes a seat for each of its examples, until all seats are taken.
     taken = np.minimum(np.cumsum(np.append(voters.copies, 0)[found], axis=1), neighbours)

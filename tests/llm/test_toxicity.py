@@ -70,6 +70,19 @@ def test_insults_at_the_very_end_are_found_with_evidence(spark, model):
     assert all(0 <= row["score"] <= clean["score"] and row["evidence"] == [] for row in blank)
 
 
+def test_copies_of_a_toxic_example_find_it_without_any_telling_word(spark):
+    chance = random.Random(18)
+    # A made-up post whose made-up insult stands in no other example.
+    words = [*prose(chance, 100, 300), "zibbet"]
+    rows = [(n, post(chance, toxic=n % 5 == 0)) for n in range(300)] + [(300, " ".join(words))]
+    labels = frame(spark, LABELS, [(n, int(n % 5 == 0)) for n, _ in rows])
+    fitted = fit_toxicity(documents(spark, rows), labels)
+    asked = [(1, " ".join(words)), (2, " ".join(["new", *words[3:]])), (3, post(chance, False))]
+    *copies, other = records(score_toxicity(documents(spark, asked), fitted).orderBy("doc_id"))
+    assert all(row["score"] >= 0.7 and row["evidence"][0]["doc_id"] == 300 for row in copies)
+    assert other["score"] < 0.7
+
+
 def test_only_toxic_rows_are_dropped(spark, model):
     chance = random.Random(17)
     clean = [(n, post(chance, toxic=False)) for n in range(20)] + odd_documents()
