@@ -80,6 +80,40 @@ def find(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(ordered[places] == wanted, places, -1)
 
 
+def find_within(
+    ordered: np.ndarray, firsts: np.ndarray, ends: np.ndarray, wanted: np.ndarray
+) -> np.ndarray:
+    """Like :func:`find`, where each value is wanted in a sorted, non-empty stretch of its own."""
+    places, lasts = np.broadcast_arrays(firsts, ends - 1, wanted)[:2]
+    for bit in reversed(range(int((ends - firsts).max(initial=0)).bit_length())):
+        further = np.minimum(places + (1 << bit), lasts)
+        places = np.where(ordered[further] <= wanted, further, places)
+    return np.where(ordered[places] == wanted, places, -1)
+
+
+class Sparse(NamedTuple):
+    """Vectors end to end: vector ``i`` has the terms and values from ``bounds[i]`` on."""
+
+    terms: np.ndarray
+    values: np.ndarray
+    bounds: np.ndarray
+
+    @property
+    def size(self) -> int:
+        """The number of vectors."""
+        return len(self.bounds) - 1
+
+    def take(self, rows: np.ndarray) -> "Sparse":
+        """These vectors, in this order."""
+        sizes = self.bounds[rows + 1] - self.bounds[rows]
+        entries = ranges(self.bounds[rows], sizes)
+        return Sparse(self.terms[entries], self.values[entries], bounds_of(sizes))
+
+    def where(self, kept: np.ndarray) -> "Sparse":
+        """All vectors, with only the entries that are marked."""
+        return Sparse(self.terms[kept], self.values[kept], bounds_of(sums(kept, self.bounds)))
+
+
 class HashIndex(NamedTuple):
     """Sorted 64-bit hashes with a directory of their leading bits, for quick look-ups."""
 

@@ -18,6 +18,7 @@ from listingflow.llm.language_id import fit_languages, predict_languages
 from listingflow.llm.language_model import score_documents, train_language_model
 from listingflow.llm.sampling import in_fold
 from listingflow.llm.sharding import assign_shards
+from listingflow.llm.signature_search import search, signature_blocks
 from listingflow.llm.substring_dedup import cut_repeats
 from listingflow.llm.tasks import id_and_text
 from listingflow.llm.token_counts import UnigramModel, count_tokens
@@ -65,9 +66,7 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the runs of 50 words that an earlier one has."""
     cut = cut_repeats(id_and_text(read(spark, data_dir, "documents")), window=50)
-    kept = F.coalesce("text", F.lit(""))
-    single_spaced = F.trim(F.regexp_replace(kept, r"[ \t-\r]{2,}|[\t-\r]", " "))
-    return cut.select("doc_id", "cut.n_words", "cut.n_removed", _digest(single_spaced, "kept"))
+    return cut.select("doc_id", "cut.n_words", "cut.n_removed", words_digest("text", "kept"))
 
 
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,6 +158,18 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the ten documents that its words rank highest by BM25."""
+    blocks = checkpoint(signature_blocks(_texts(spark, data_dir)))
+    return search(blocks, read(spark, data_dir, "benchmark"), k=10)
+
+
+def words_digest(text: str, name: str) -> Column:
+    """The SHA-256 of a column's words joined by single spaces, as ``<name>_sha256``."""
+    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " ")
+    return _digest(F.trim(spaced), name)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_if_small(id_and_text(read(spark, data_dir, "documents")))
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from listingflow.llm.arrays import HashIndex, covered, distinct, owners, runs, sums
 from listingflow.llm.exchange import PART_BYTES, Corpus, Entries
 from listingflow.llm.tasks import list_array
-from listingflow.llm.words import VERBATIM, Words, split_words, text_bytes
+from listingflow.llm.words import VERBATIM, split_words, without_words
 
 WINDOW_WORDS = 50
 
@@ -144,19 +144,6 @@ def _cut(window: int, report: str, docs: pa.Table, sources: Entries | None) -> p
         "n_removed": sums(removed, words.bounds),
         "repeats": list_array(np.searchsorted(starts, words.bounds), repeats),
     }
-    texts = _without_words(docs["text"], words, removed)
+    texts = without_words(docs["text"], words, removed)
     docs = docs.set_column(docs.column_names.index("text"), docs.field("text"), texts)
     return docs.append_column(report, pa.record_batch(figures).to_struct_array())
-
-
-def _without_words(texts: pa.ChunkedArray, words: Words, removed: np.ndarray) -> pa.Array:
-    data, bounds = text_bytes(texts)
-    # The bytes fall into stretches, each of which opens with a text or with a word.
-    opens = np.insert(words.starts, words.bounds[:-1], bounds[:-1])
-    stays = np.insert(~removed, words.bounds[:-1], True)
-    sizes = np.diff(opens, append=len(data))
-    kept = np.frombuffer(data, np.uint8)[np.repeat(stays, sizes)]
-    offsets = np.append(0, np.cumsum(sizes * stays))[words.bounds + np.arange(len(bounds))]
-    present = np.packbits(texts.is_valid().to_numpy(), bitorder="little")
-    buffers = [pa.py_buffer(buffer) for buffer in (present, offsets, kept)]
-    return pa.Array.from_buffers(pa.large_string(), len(texts), buffers).cast(texts.type)

@@ -41,6 +41,11 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, even if a function over an array mentions it."""
+    return F.transform(F.array(value), lambda computed: use(computed))[0]
+
+
 def by_position(rows: DataFrame) -> DataFrame:
     """The rows with numbered columns, since PySpark cannot hand a task a name with a dot in it."""
     return rows.toDF(*(f"column{place}" for place in range(len(rows.columns))))

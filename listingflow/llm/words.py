@@ -5,7 +5,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from listingflow.llm.arrays import GOLDEN, bounds_of, mix, owners, ranges, slices, sums
+from listingflow.llm.arrays import (
+    GOLDEN,
+    Sparse,
+    bounds_of,
+    mix,
+    owners,
+    ranges,
+    runs,
+    slices,
+    sums,
+)
 
 # Texts are hashed in pieces of about this size, which keeps the working arrays in the CPU's cache.
 _PIECE_BYTES = 512 * 1024
@@ -111,6 +121,29 @@ def split_words(texts: pa.Array | pa.ChunkedArray, spelling: bytes) -> Words:
     return Words(hashes, starts, sizes, np.searchsorted(starts, bounds))
 
 
+def term_counts(texts: pa.Array | pa.ChunkedArray, spelling: bytes) -> Sparse:
+    """The hashes of each text's distinct words in rising order, and how often it has each."""
+    hashes, _, _, bounds = split_words(texts, spelling)
+    for first, end in zip(bounds.tolist(), bounds[1:].tolist()):
+        hashes[first:end].sort()
+    edges = runs(owners(bounds), hashes)
+    return Sparse(hashes[edges[:-1]], np.diff(edges), np.searchsorted(edges, bounds))
+
+
+def without_words(texts: pa.Array | pa.ChunkedArray, words: Words, removed: np.ndarray) -> pa.Array:
+    """The texts without the marked words and the white space after each. Null stays null."""
+    data, bounds = text_bytes(texts)
+    # The bytes fall into stretches, each of which opens with a text or with a word.
+    opens = np.insert(words.starts, words.bounds[:-1], bounds[:-1])
+    stays = np.insert(~removed, words.bounds[:-1], True)
+    sizes = np.diff(opens, append=len(data))
+    kept = np.frombuffer(data, np.uint8)[np.repeat(stays, sizes)]
+    offsets = np.append(0, np.cumsum(sizes * stays))[words.bounds + np.arange(len(bounds))]
+    present = np.packbits(np.asarray(texts.is_valid()), bitorder="little")
+    buffers = [pa.py_buffer(buffer) for buffer in (present, offsets, kept)]
+    return pa.Array.from_buffers(pa.large_string(), len(texts), buffers).cast(texts.type)
+
+
 def cut_at(data, bounds: np.ndarray) -> pa.Array:
     """The stretches of a buffer between consecutive bounds, as a binary column without a copy."""
     buffers = [None, pa.py_buffer(bounds.astype(np.int64, copy=False)), pa.py_buffer(data)]

@@ -5,10 +5,11 @@ import re
 import string
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, groupby
 
 from pyspark.sql import functions as F
 
+from listingflow.llm.spot_signatures import Chains
 from tests import brute_force
 from tests.support import frame
 
@@ -37,6 +38,11 @@ def prose(chance: random.Random, length: int, vocabulary: int = 5000) -> list[st
     return [f"w{chance.randrange(vocabulary)}" for _ in range(length)]
 
 
+def skewed_prose(chance: random.Random, length: int, vocabulary: int = 20_000) -> list[str]:
+    """A few of these words are in nearly every text, and most are rare."""
+    return [f"w{int(vocabulary ** chance.random())}" for _ in range(length)]
+
+
 def edited(chance: random.Random, words: list[str], edits: int) -> list[str]:
     """A copy in which so many words are replaced, left out or added."""
     words = list(words)
@@ -119,3 +125,41 @@ def benchmark_hits(rows: list[tuple], items: list[tuple], width: int) -> list[tu
                     met |= owners[window] - {None}
         found.append((doc_id, len(words), frozenset(hit), tuple(sorted(map(str, met)))))
     return found
+
+
+def periodic_runs(words: list, min_length: int, min_exponent: float) -> list[tuple]:
+    """The start, length and smallest period of each run, by start and then period."""
+    periods = {}
+    for period in range(1, int(len(words) / min_exponent) + 1):
+        start = 0
+        for agrees, stretch in groupby(a == b for a, b in zip(words, words[period:])):
+            size = len(list(stretch))
+            if agrees and size + period >= max(min_length, min_exponent * period):
+                periods.setdefault((start, size + period), period)
+            start += size
+    return sorted(((*span, period) for span, period in periods.items()), key=lambda run: run[::2])
+
+
+def collapsed(words: list[str], runs: list[tuple]) -> list[str]:
+    """The words that no run holds beyond its first period."""
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return [word for at, word in enumerate(words) if at not in dropped]
+
+
+def spot_chains(text: str | None, chains: Chains = Chains()) -> set[tuple]:
+    """A text's spot signatures as tuples of words."""
+    words = re.findall(r"[^\W_]+", (text or "").lower())
+    reach, found, ahead = chains.length * chains.distance, [], []
+    for word in reversed(words):
+        if word not in chains.common:
+            ahead = [word, *ahead][:reach]
+        elif chain := ahead[chains.distance - 1 :: chains.distance]:
+            found.append((word, *chain))
+    if 50 * len(found) >= len(words):
+        return set(found)
+    return {tuple(words[at : at + reach + 1 : chains.distance]) for at in range(len(words))}
+
+
+def jaccard(one: set, other: set) -> float:
+    shared = len(one & other)
+    return shared / (len(one) + len(other) - shared) if one or other else 1.0

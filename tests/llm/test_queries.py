@@ -31,6 +31,7 @@ QUERIES = [
     queries.languages,
     queries.balanced_shards,
     queries.toxicity_scores,
+    queries.ranked_documents,
 ]
 
 
