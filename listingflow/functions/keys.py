@@ -50,6 +50,11 @@ def listing_url(column: str = "url") -> Column:
     return F.substring_index(F.substring_index(column, "?", 1), "#", 1)
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly this name, which may hold dots and backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def hashed(*keys: Column | str) -> list[Column | str]:
     """Grouping keys led by their hash, which changes no group but makes sorting them cheaper.
 

@@ -5,14 +5,14 @@ Cleaned rows and catalogues may be given row by row, or collapsed with their num
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from listingflow.functions.keys import match_key
+from listingflow.functions.keys import column_named, match_key
 from listingflow.functions.numbers import percentage
 from listingflow.functions.spec_rules import FAMILIES
 from listingflow.functions.text import short_title
-from listingflow.operators.cleaning import conform_input, parse_price
+from listingflow.operators.cleaning import parse_price
 from listingflow.operators.evaluation import keep_computed
 from listingflow.operators.ordering import distribution, number_rows
 from listingflow.operators.repeats import copies_of
@@ -25,6 +25,8 @@ PREVIEW_ROWS = 5
 FAMILIES_SHOWN = {"processor": 12, "gpu": 10}
 FILL_RATE_COLUMNS = ("price", *SPECS, "rating", "reviews_count")
 
+_STATUSES = ("missing", "unparsed", "kept")
+
 
 def _total(weight: Column, condition: Column | None = None) -> Column:
     """The summed weight of the rows that meet the condition; 0 if there are none."""
@@ -49,43 +51,81 @@ def _leaders(rows: DataFrame, rising: list[Column | str], count: int) -> DataFra
     return placed.select((F.col("index") + 1).alias("place"), "row.*")
 
 
-def table_shape(rows: DataFrame) -> DataFrame:
-    """The number of rows and columns."""
-    return _shape(rows, F.lit(1), len(rows.columns))
+class Tally:
+    """Counts the rows that meet some conditions, during the first action on :attr:`rows`.
 
+    Put no shuffle between these rows and that action: Spark counts a repeated task once only in
+    the last stage of a job.
+    """
 
-def _shape(rows: DataFrame, weight: Column, width: int) -> DataFrame:
-    return rows.agg(_total(weight).alias("total_rows"), F.lit(width).alias("total_columns"))
+    def __init__(self, rows: DataFrame, conditions: Mapping[str, Column]):
+        self._names, self._observation = list(conditions), Observation()
+        counts = (F.count_if(met).alias(str(n)) for n, met in enumerate(conditions.values()))
+        self.rows = rows.observe(self._observation, F.count("*").alias("all"), *counts)
+
+    def counts(self, label: str, count: str) -> DataFrame:
+        """After the action: a row for each condition, with those that met it and ``total_rows``."""
+        seen = self._observation.get
+        columns = {label: self._names, count: [seen[str(n)] for n in range(len(self._names))]}
+        table = small_table(self.rows.sparkSession, f"{label} string, {count} bigint", **columns)
+        return table.withColumn("total_rows", F.lit(seen["all"]).cast("bigint"))
+
+
+def table_shape(rows: DataFrame) -> DataFrame:
+    """The number of rows and columns."""
+    width = F.lit(len(rows.columns)).alias("total_columns")
+    return rows.agg(F.count("*").alias("total_rows"), width)
 
 
 def null_profile(rows: DataFrame) -> DataFrame:
     """The number and share of nulls in each column that has any, beside the table's shape."""
-    return _null_profile(rows, F.lit(1), {name: F.isnull(name) for name in rows.columns})
+    counted = _count_each(rows, _nulls(rows), "column_name", "null_rows", F.lit(1))
+    return _null_profile(counted, len(rows.columns))
+
 
+def _nulls(rows: DataFrame) -> dict[str, Column]:
+    return {name: column_named(name).isNull() for name in rows.columns}
 
-def _null_profile(rows: DataFrame, weight: Column, nulls: Mapping[str, Column]) -> DataFrame:
-    counted = _count_each(rows, nulls, "column_name", "null_rows", weight)
+
+def _null_profile(counted: DataFrame, width: int) -> DataFrame:
     return counted.where(F.col("null_rows") > 0).select(
         "column_name",
         "null_rows",
         percentage(F.col("null_rows"), F.col("total_rows")).alias("null_pct"),
         "total_rows",
-        F.lit(len(nulls)).alias("total_columns"),
+        F.lit(width).alias("total_columns"),
     )
 
 
-def input_sections(listings: DataFrame, catalogue: DataFrame) -> dict[str, DataFrame]:
-    """All figures on the raw listings, from one pass that counts them by shop, status and nulls."""
-    pattern = F.array(*map(F.isnull, listings.columns)).alias("nulls")
-    judged = parse_price(conform_input(listings.withColumn("nulls", pattern)))
-    tally = judged.groupBy("source", "status", "nulls").agg(F.count("*").alias("copies"))
-    tally, copies = checkpoint(tally), F.col("copies")
-    nulls = {name: F.col("nulls")[place] for place, name in enumerate(listings.columns)}
+def tally_input(listings: DataFrame) -> Tally:
+    """Count the rows and nulls of raw listings on their way into cleaning."""
+    return Tally(listings, _nulls(listings))
+
+
+def tally_stages(judged: DataFrame) -> Tally:
+    """Count cleaned rows by their ``status``, and the repairs to those that are kept."""
+    repairs = {name: (F.col("status") == "kept") & made for name, made in _repairs().items()}
+    return Tally(judged, {name: F.col("status") == name for name in _STATUSES} | repairs)
+
+
+def run_sections(
+    raw: Tally, stages: Tally, judged: DataFrame, catalogue: DataFrame
+) -> dict[str, DataFrame]:
+    """The report of a cleaning run that has stored its ``judged`` rows and its ``catalogue``.
+
+    The input is not read again, and of the stored rows only shops and families are.
+    """
+    nulls, width = raw.counts("column_name", "null_rows"), len(raw.rows.columns)
+    events = stages.counts("metric", "listings").drop("total_rows")
+    is_status = F.col("metric").isin(*_STATUSES)
     return {
-        "input": _shape(tally, copies, len(nulls)),
-        "input_nulls": _null_profile(tally, copies, nulls),
-        "stage": _stage_row_counts(tally.select("status", copies), catalogue),
-        "source": source_counts(tally, catalogue),
+        "input": nulls.limit(1).select("total_rows", F.lit(width).alias("total_columns")),
+        "input_nulls": _null_profile(nulls, width),
+        "stage": _stage_row_counts(events.where(is_status), catalogue),
+        "source": source_counts(judged, catalogue),
+        "repair": events.where(~is_status),
+        "family": top_families(judged.where("status = 'kept'")),
+        "fill_rate": fill_rates(catalogue),
     }
 
 
@@ -141,13 +181,17 @@ def _stage_row_counts(raw: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def repair_counts(cleaned: DataFrame) -> DataFrame:
     """What ``clean_values`` did: screens found valid, swaps, clears and specs taken from titles."""
-    events = {
+    counted = _count_each(cleaned, _repairs(), "metric", "listings", copies_of(cleaned))
+    return counted.drop("total_rows")
+
+
+def _repairs() -> dict[str, Column]:
+    return {
         "valid_screens": F.isnotnull("screen_size") & ~F.col("recovered_screen_size"),
         "swaps": F.col("action") == "swap",
         "clears": F.col("action").isin("clear_ram", "clear_storage"),
         **{f"recovered_{spec}": F.col(f"recovered_{spec}") for spec in SPECS},
     }
-    return _count_each(cleaned, events, "metric", "listings", copies_of(cleaned)).drop("total_rows")
 
 
 def family_counts(cleaned: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Row numbers and exact medians that never bring a whole table or group into one task."""
+"""Row numbers, running sums and exact medians that never bring a table or group into one task."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -39,6 +39,26 @@ def number_rows(rows: DataFrame, name: str) -> DataFrame:
     return numbered.select((F.col("_slot") + F.col("_shift")).alias(name), *rows.columns)
 
 
+def running_totals(rows: DataFrame, **amounts: Column) -> DataFrame:
+    """Add to rows that are sorted by a unique key the sum of each amount up to and with that row.
+
+    As in :func:`number_rows`, every partition sums its own rows and starts from those before it.
+    """
+    local = {"_partition": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}
+    ordered = checkpoint(rows.withColumns(local))
+    totals = (F.zeroifnull(F.sum(amount)) for amount in amounts.values())
+    parts = sorted(ordered.groupBy("_partition").agg(*totals).collect())
+    starts = {
+        f"_{name}": list(accumulate((part[place] for part in parts), initial=0))[:-1]
+        for place, name in enumerate(amounts, start=1)
+    }
+    schema = ", ".join(["_partition int", *(f"{name} bigint" for name in starts)])
+    shifts = small_table(rows.sparkSession, schema, _partition=[p[0] for p in parts], **starts)
+    so_far = Window.partitionBy("_partition").orderBy("_slot")
+    sums = {name: F.col(f"_{name}") + F.sum(a).over(so_far) for name, a in amounts.items()}
+    return ordered.join(F.broadcast(shifts), "_partition").withColumns(sums).drop(*local, *starts)
+
+
 def distribution(
     rows: DataFrame,
     keys: Sequence[str],

@@ -1,8 +1,9 @@
 """Cleaning: raw listings, from wherever they come, become the published catalogue.
 
-A cleaning run replaces these in its output folder: ``cleaned`` (every usable row, with what was
-done to it), ``catalogue`` (Parquet, with each row's origin), ``catalogue_csv`` (the sixteen
-published columns) and ``report``.
+A cleaning run reads its input once, and replaces these in its output folder: ``cleaned`` (every
+row, with its ``status`` and what was done to it), ``catalogue`` (Parquet, with each row's origin),
+``catalogue_csv`` (the sixteen published columns; ``catalogue.csv`` with ``one_file``) and
+``report``.
 """
 
 from collections.abc import Sequence
@@ -12,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from listingflow.functions.keys import shop_rank
 from listingflow.operators import audit, catalogue, cleaning
 from listingflow.operators.brands import add_absent_brands, fill_absent_brands
-from listingflow.plans.merge import scan_exports
+from listingflow.plans.merge import read_exports
 from listingflow.schema import CATALOGUE_COLUMNS, CONFIGURATION_PARTS, INPUT_COLUMNS
-from listingflow.sources.csv_tables import is_csv, read_numbered_csv, write_csv
+from listingflow.sources.csv_folders import skipped_entries
+from listingflow.sources.csv_tables import is_csv, read_numbered_csv, save_csv
 from listingflow.sources.exports import RECORD
 from listingflow.sources.tables import read_table, save_report, save_table, spread_if_small
+from listingflow.workspace import small_table
 
 
 def read_listings(spark: SparkSession, path: str, quarantine: str) -> DataFrame:
@@ -35,8 +38,12 @@ def read_listings(spark: SparkSession, path: str, quarantine: str) -> DataFrame:
     return listings
 
 
-def _cleaning_input(listings: DataFrame, input_order: Sequence[str] = ("row_id",)) -> DataFrame:
-    return spread_if_small(cleaning.conform_input(listings).select(*input_order, *INPUT_COLUMNS))
+def _needed_columns(listings: DataFrame, input_order: Sequence[str] = ("row_id",)) -> DataFrame:
+    return cleaning.conform_input(listings).select(*input_order, *INPUT_COLUMNS)
+
+
+def _cleaning_input(listings: DataFrame) -> DataFrame:
+    return spread_if_small(_needed_columns(listings))
 
 
 def clean_and_save(
@@ -44,32 +51,37 @@ def clean_and_save(
     output: str,
     input_order: Sequence[str] = ("row_id",),
     parts: Sequence[str] = CONFIGURATION_PARTS,
+    one_file: bool = False,
     **more_sections: DataFrame,
 ) -> DataFrame:
-    """Clean listings, save the catalogue and report on the input, each stage and the result."""
-    usable = cleaning.usable_listings(_cleaning_input(listings, input_order))
-    cleaned = save_table(cleaning.clean_values(usable), f"{output}/cleaned")
-    kept = catalogue.cheapest_offers(cleaning.to_offers(cleaned), input_order, parts=parts)
+    """Clean listings, save the catalogue and report on the input, each stage and the result.
+
+    Rows are counted and cleaned in the tasks that read them. Only deduplication shuffles any.
+    """
+    raw = audit.tally_input(listings)
+    priced = cleaning.parse_price(_needed_columns(raw.rows, input_order))
+    stages = audit.tally_stages(cleaning.clean_values(priced))
+    judged = save_table(stages.rows, f"{output}/cleaned")
+    offers = cleaning.to_offers(judged.where("status = 'kept'").drop("status"))
+    kept = catalogue.cheapest_offers(offers, input_order, parts=parts)
     published = catalogue.publish(kept).select(*input_order, *CATALOGUE_COLUMNS)
     stored = save_table(published, f"{output}/catalogue")
-    write_csv(stored.select(*CATALOGUE_COLUMNS), f"{output}/catalogue_csv")
-    report = {
-        **more_sections,
-        **audit.input_sections(listings, stored),
-        "repair": audit.repair_counts(cleaned),
-        "family": audit.top_families(cleaned),
-        "fill_rate": audit.fill_rates(stored),
-    }
-    save_report(report, output)
+    save_csv(stored.select(*CATALOGUE_COLUMNS), f"{output}/catalogue", one_file)
+    save_report(more_sections | audit.run_sections(raw, stages, judged, stored), output)
     return stored
 
 
 def clean_in_shop_order(
-    listings: DataFrame, output: str, origin: Sequence[str], **more_sections: DataFrame
+    listings: DataFrame,
+    output: str,
+    origin: Sequence[str],
+    one_file: bool = False,
+    **more_sections: DataFrame,
 ) -> DataFrame:
     """Clean listings that have no ``row_id``. Ties go by shop, then by ``origin``."""
     ranked = listings.select(shop_rank().alias("shop_rank"), *origin, *INPUT_COLUMNS)
-    return clean_and_save(ranked, output, ["shop_rank", *origin], **more_sections)
+    order = ["shop_rank", *origin]
+    return clean_and_save(ranked, output, order, one_file=one_file, **more_sections)
 
 
 def clean_table(
@@ -78,31 +90,43 @@ def clean_table(
     output: str,
     brand_names: str | None = None,
     parts: Sequence[str] = CONFIGURATION_PARTS,
+    one_file: bool = False,
 ) -> DataFrame:
     """Clean one raw table, in Parquet or CSV.
 
     Given a table of ``brand_names``, an absent brand or model column is derived from the titles.
-    Offers that agree in all ``parts`` count as the same laptop.
+    Offers that agree in all ``parts`` count as the same laptop. For CSV, the report also names the
+    files and columns that cleaning did not use.
     """
-    raw = read_listings(spark, listings, f"{output}/quarantine")
+    raw, unread = read_listings(spark, listings, f"{output}/quarantine"), {}
+    if is_csv(listings):
+        unused = [name for name in raw.columns if name not in ("row_id", *INPUT_COLUMNS)]
+        unread["skipped_file"] = skipped_entries(spark, listings)
+        unread["unread_column"] = small_table(spark, "column_name string", column_name=unused)
+    else:
+        raw = spread_if_small(raw)
     if brand_names:
         raw = add_absent_brands(raw, read_table(spark, brand_names, "brand_names"))
-    return clean_and_save(raw, output, parts=parts)
+    return clean_and_save(raw, output, parts=parts, one_file=one_file, **unread)
 
 
-def clean_exports(spark: SparkSession, folder: str, brand_names: str, output: str) -> DataFrame:
+def clean_exports(
+    spark: SparkSession, folder: str, brand_names: str, output: str, one_file: bool = False
+) -> DataFrame:
     """Clean a folder of CSV exports, taking brand and model from titles where a file has none."""
-    records = scan_exports(spark, folder, output)
+    records, unread = read_exports(spark, folder, output)
     branded = fill_absent_brands(records, read_table(spark, brand_names, "brand_names"))
-    return clean_in_shop_order(branded, output, RECORD)
+    return clean_in_shop_order(branded, output, RECORD, one_file, **unread)
 
 
-def export_in_order(spark: SparkSession, listings: str, output: str) -> DataFrame:
+def export_in_order(
+    spark: SparkSession, listings: str, output: str, one_file: bool = False
+) -> DataFrame:
     """Write ``catalogue_csv`` so that its files, read in name order, give the published order."""
     raw = _cleaning_input(read_listings(spark, listings, f"{output}/quarantine"))
     kept = catalogue.cheapest_offers(cleaning.prepare_listings(raw))
     ordered = catalogue.publish(catalogue.in_published_order(kept))
-    write_csv(ordered.select(*CATALOGUE_COLUMNS), f"{output}/catalogue_csv")
+    save_csv(ordered.select(*CATALOGUE_COLUMNS), f"{output}/catalogue", one_file)
     return ordered
 
 

@@ -29,6 +29,7 @@ def pages_to_catalogue(
     crawl_settings: str | None = None,
     max_pages: int | None = None,
     selectors: str | None = None,
+    one_file: bool = False,
 ) -> DataFrame:
     """Collect the stored pages into ``raw``, then clean that into the catalogue.
 
@@ -53,7 +54,7 @@ def pages_to_catalogue(
     branded = with_brand(listings, read_table(spark, brand_names, "brand_names"))
     counts = (F.lit(count).alias(name) for name, count in raw.note(run)["counts"].items())
     collection = spark.range(1, numPartitions=1).select(*counts)
-    return clean_in_shop_order(branded, output, POSITION, collection=collection)
+    return clean_in_shop_order(branded, output, POSITION, one_file, collection=collection)
 
 
 def _page_counts(parsed: DataFrame) -> dict[str, int]:

@@ -3,44 +3,66 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from listingflow.functions.keys import shop_rank
 from listingflow.operators.audit import listing_preview, listings_per_shop, table_shape
 from listingflow.operators.ordering import number_rows
 from listingflow.schema import INPUT_COLUMNS
-from listingflow.sources import exports
-from listingflow.sources.csv_tables import write_csv
+from listingflow.sources import csv_folders, exports
+from listingflow.sources.csv_tables import save_csv
 from listingflow.sources.tables import save_report, save_table
-from listingflow.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
 
+def read_exports(
+    spark: SparkSession, folder: str, output: str, *extra: str
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The records of a folder's exports, and sections for a report on all that was not read.
+
+    Records with too many fields go to ``quarantine``. ``extra`` may name each file's ``length``
+    and time ``modified``, to be carried along.
+    """
+    pieces, summary = csv_folders.read_folder(spark, folder)
+    records = exports.listing_records(exports.named(pieces), *extra)
+    unread = {
+        "skipped_file": csv_folders.skipped_entries(spark, folder),
+        "unread_column": exports.unread_columns(summary),
+    }
+    if not summary.where("record_count > 0").isEmpty():
+        held = save_table(exports.overlong(records).hint("rebalance"), f"{output}/quarantine")
+        unread["quarantine"] = held.agg(F.count("*").alias("records"))
+    return exports.accepted(records), unread
+
+
 def scan_exports(spark: SparkSession, folder: str, output: str) -> DataFrame:
-    """The records of a folder's exports. Those with too many fields go to ``quarantine``."""
-    records = checkpoint(exports.read_records(spark, folder))
-    if not records.isEmpty():
-        save_table(exports.overlong(records).hint("rebalance"), f"{output}/quarantine")
-    return exports.accepted(records)
+    """The records of a folder's exports. Files, columns and records not read are reported."""
+    records, unread = read_exports(spark, folder, output)
+    save_report(unread, output)
+    return records
 
 
-def merge_exports(spark: SparkSession, folder: str, output: str) -> DataFrame:
+def merge_exports(
+    spark: SparkSession, folder: str, output: str, one_file: bool = False
+) -> DataFrame:
     """Stack the exports by column name, shop by shop, into ``listings_csv``; return them numbered.
 
     If no export has any record, nothing is written and an earlier output stays as it is.
     """
-    records = scan_exports(spark, folder, output).select(*exports.RECORD, *INPUT_COLUMNS)
+    records, unread = read_exports(spark, folder, output)
+    records = records.select(*exports.RECORD, *INPUT_COLUMNS)
     merged = number_rows(records.orderBy(shop_rank(), *exports.RECORD), "row_id")
     if merged.isEmpty():
         log.warning("No export in %s has records; nothing is written", folder)
         return merged
     listings = merged.select(*INPUT_COLUMNS)
-    write_csv(listings, f"{output}/listings_csv")
+    save_csv(listings, f"{output}/listings", one_file)
     used = merged.select("file_name").distinct()
-    files = exports.list_files(spark, folder)
+    files = exports.list_files(spark, folder).select(*exports.FILE)
     report = {
-        "skipped_file": files.where("NOT is_csv").select("file_name"),
-        "empty_input": files.where("is_csv").select(*exports.FILE).join(used, "file_name", "anti"),
+        **unread,
+        "empty_input": files.join(used, "file_name", "anti"),
         "shop": listings_per_shop(listings),
         "total": table_shape(listings),
         "preview": listing_preview(merged),

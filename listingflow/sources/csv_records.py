@@ -8,12 +8,16 @@ Spark's CSV reader cannot share a file whose values span lines, takes one header
 cannot see a surplus empty field. So lines are read as text and gathered into *pieces* of bounded
 size. Each piece is summed up for both states that it could begin in, inside quotes or outside. A
 running sum over those summaries then gives its true state and the number of its first record.
+
+The files are read once. Their pieces are kept as Parquet with the summaries beside them, so
+headers, states and record counts are worked out without touching the text again.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,18 +26,20 @@ from pyspark.sql import functions as F
 
 from listingflow.operators.skew import broadcast_if_small
 from listingflow.sources.storage import SPLIT_BYTES
-from listingflow.workspace import checkpoint
+from listingflow.workspace import checkpoint, keep_as_parquet
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 PIECE_BYTES = 1024**2
 
+# The endings of file names by which Spark knows to decompress.
+COMPRESSIONS = ("gz", "bz2")
+
 _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = rf'(?:"(?:[^"]++|"")*+")?+{_PLAIN}'
 _UNFINISHED_FIELD = rf'(?:"(?:[^"]++|"")*+"?+)?+{_PLAIN}'
 _RECORD = rf"({_UNFINISHED_FIELD}(?:,{_UNFINISHED_FIELD})*+)(?:\r?\n|\z)"
 
-_PIECE = ("path", "block", "piece")
 _PIECE_SCHEMA = (
     "path string, length bigint, modified bigint, block bigint, piece bigint, "
     "is_whole_file boolean, text binary"
@@ -59,25 +65,44 @@ def read_lines(spark: SparkSession, path: str, **options) -> DataFrame:
     return lines.coalesce(spark.sparkContext.defaultParallelism + size // SPLIT_BYTES)
 
 
-def read_pieces(lines: DataFrame) -> DataFrame:
-    """The pieces of the files behind :func:`read_lines`.
+def is_compressed(name: str) -> Column:
+    """Whether the path or file name in a column is that of a compressed file."""
+    return F.lower(F.substring_index(name, ".", -1)).isin(*COMPRESSIONS)
+
+
+class CsvFiles(NamedTuple):
+    """Some files as ``pieces``, and in ``summary``: ``path``, ``header`` and ``record_count``.
 
-    A piece has its file's ``header`` fields, the whole ``records`` that begin in it, and the number
-    of its ``first_record``; the header is record 0. Its ``text`` starts at ``first_line``.
+    A piece has its file's ``header``, the whole ``records`` that begin in it, and the number of its
+    ``first_record``; the header is record 0. Its ``text`` starts at ``first_line``. A header name
+    that is empty or repeats an earlier one has ``_c`` and its place from 0 added.
     """
+
+    pieces: DataFrame
+    summary: DataFrame
+
+
+def read_files(
+    lines: DataFrame, keep: Callable[[DataFrame], DataFrame] = keep_as_parquet
+) -> CsvFiles:
+    """Read the files behind :func:`read_lines`, and ``keep`` their text in the shared folder."""
     timed = lines.withColumn("modified", F.unix_micros("modified"))
-    pieces = checkpoint(timed.mapInArrow(partial(_gather, PIECE_BYTES), _PIECE_SCHEMA)).withColumns(
+    gathered = timed.mapInArrow(partial(_gather, PIECE_BYTES), _PIECE_SCHEMA).withColumns(
         {"modified": F.timestamp_micros("modified"), "text": F.col("text").cast("string")}
     )
-    small, shared = pieces.where("is_whole_file"), pieces.where("NOT is_whole_file")
+    stored = keep(_summed_up(gathered))
+    small, shared = stored.where("is_whole_file"), stored.where("NOT is_whole_file")
     start = {"quoted": F.lit(False), "first_record": F.lit(0), "first_line": F.lit(0)}
-    small = small.withColumns({**start, "cut_short": _lacks_last_line_end(F.octet_length("text"))})
-    found = _with_fragments(small).withColumnRenamed("fragments", "records")
-    found = found.withColumn("header", _header(_as_written()))
+    facts = {"cut_short": _lacks_last_line_end(F.col("bytes")), "header": _names(F.col("opening"))}
+    small = small.withColumns(start | facts)
+    pieces = _with_fragments(small).withColumnRenamed("fragments", "records")
+    summary = small.select("path", "header", _last_record().alias("record_count"))
     if not shared.isEmpty():
-        found = found.unionByName(_rejoined(shared), allowMissingColumns=True)
+        large = _rejoined(shared)
+        pieces = pieces.unionByName(large.pieces, allowMissingColumns=True)
+        summary = summary.unionByName(large.summary)
     own = ("first_line", "text", "header", "first_record", "records")
-    return found.select("path", "length", "modified", *own)
+    return CsvFiles(pieces.select("path", "length", "modified", *own), summary.dropna())
 
 
 def split_records(pieces: DataFrame, names: Sequence[str], *carried: Column | str) -> DataFrame:
@@ -113,6 +138,16 @@ def _header(text: Column) -> Column:
     return _fields(F.nullif(first, F.lit("")))
 
 
+def _names(header: Column) -> Column:
+    """The fields of a header as column names that all differ."""
+
+    def own_name(name: Column, place: Column) -> Column:
+        is_first = (name != "") & (F.array_position(_fields(header), name) > place)
+        return F.when(is_first, name).otherwise(F.format_string("%s_c%d", name, place))
+
+    return F.transform(_fields(header), own_name)
+
+
 def _fields(record: Column) -> Column:
     """The values of a record's fields."""
 
@@ -151,8 +186,11 @@ def _gather(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _lacks_last_line_end(bytes_with_line_ends: Column) -> Column:
-    """The line reader drops both a last LF and a byte order mark, but the file's length tells."""
-    return (F.col("length") + 1 - bytes_with_line_ends).isin(0, 3)
+    """The line reader drops both a last LF and a byte order mark, but a plain file's length tells.
+
+    A compressed file is taken to end with its LF, which matters only if its last byte is a CR.
+    """
+    return (F.col("length") + 1 - bytes_with_line_ends).isin(0, 3) & ~is_compressed("path")
 
 
 def _fragments(text: Column, quoted: Column) -> Column:
@@ -170,50 +208,85 @@ def _with_fragments(pieces: DataFrame) -> DataFrame:
     return pieces.withColumn("fragments", _fragments(_as_written(), F.col("quoted")))
 
 
-def _starting_states(pieces: DataFrame) -> DataFrame:
-    """For each piece, whether it begins inside quotes, and the records and lines before it."""
-    ways = {"outside": False, "inside": True}
-    tried = pieces.withColumns({n: _fragments(F.col("text"), F.lit(q)) for n, q in ways.items()})
-    summaries = tried.select(
-        *_PIECE,
-        "length",
-        F.octet_length("text").alias("bytes"),
-        (F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))).alias("lines"),
-        *((F.size(name) - int(quoted)).alias(f"begun_{name}") for name, quoted in ways.items()),
+def _summed_up(pieces: DataFrame) -> DataFrame:
+    """Add a piece's ``piece_id``, its size and its ``opening`` record.
+
+    For a start ``outside`` quotes and one ``inside``, add whether it would end inside quotes and
+    how many records would have ``begun`` in it.
+    """
+    text = F.col("text")
+    ways = {
+        "outside": _fragments(text, F.lit(False)),
+        "inside": F.when(~F.col("is_whole_file"), _fragments(text, F.lit(True))),
+    }
+    summary = {
+        "piece_id": F.monotonically_increasing_id(),
+        "bytes": F.octet_length(text),
+        "lines": F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"))),
+        "opening": F.get("outside", 0),
+        "ends_with_lone_cr": text.endswith("\n\r\n") | (text == "\r\n"),
+        **{f"begun_{name}": F.size(name) - resumed for resumed, name in enumerate(ways)},
         # Only a record that is still inside quotes keeps the line end after it.
-        *(F.try_element_at(n, F.lit(-1)).endswith("\n").eqNullSafe(True).alias(n) for n in ways),
-    )
+        **{n: F.try_element_at(n, F.lit(-1)).endswith("\n").eqNullSafe(True) for n in ways},
+    }
+    return pieces.withColumns(ways).withColumns(summary)
+
+
+def _as_it_began(prefix: str = "") -> Column:
+    return F.when(F.col("quoted"), F.col(f"{prefix}inside")).otherwise(F.col(f"{prefix}outside"))
+
 
+def _last_record() -> Column:
+    """The number of the last record that has begun by a piece's end. A CR alone can be one."""
+    lone_cr = F.col("cut_short") & F.col("ends_with_lone_cr") & ~_as_it_began()
+    return (F.col("first_record") + _as_it_began("begun_") + lone_cr.cast("int") - 1).cast("bigint")
+
+
+def _starting_states(pieces: DataFrame) -> DataFrame:
+    """For each piece, whether it begins inside quotes, and the records and lines before it.
+
+    The piece in which a file's header begins keeps its ``opening``.
+    """
     in_file = Window.partitionBy("path").orderBy("block", "piece")
     before = in_file.rowsBetween(Window.unboundedPreceding, -1)
     outside, inside = F.col("outside"), F.col("inside")
     # A piece keeps the state, flips it, or ends in one state whichever it began in.
     settled = F.when(outside == inside, outside.cast("int") + F.col("flips"))
     flips_since = F.zeroifnull(F.last(settled, ignorenulls=True).over(before)) + F.col("flips")
-    begun = F.when(F.col("quoted"), F.col("begun_inside")).otherwise(F.col("begun_outside"))
     is_last = F.lead("piece").over(in_file).isNull()
+    places = {
+        "first_record": F.zeroifnull(F.sum(_as_it_began("begun_")).over(before)),
+        "first_line": F.zeroifnull(F.sum("lines").over(before)),
+        "cut_short": is_last & _lacks_last_line_end(F.sum("bytes").over(in_file)),
+    }
+    opening = F.when(F.col("first_record") == 0, F.col("opening")).alias("opening")
     return (
-        summaries.withColumn("flips", F.count_if(outside & ~inside).over(before))
+        pieces.withColumn("flips", F.count_if(outside & ~inside).over(before))
         .withColumn("quoted", flips_since % 2 == 1)
-        .select(
-            *_PIECE,
-            "quoted",
-            F.zeroifnull(F.sum(begun).over(before)).alias("first_record"),
-            F.zeroifnull(F.sum("lines").over(before)).alias("first_line"),
-            (is_last & _lacks_last_line_end(F.sum("bytes").over(in_file))).alias("cut_short"),
-        )
+        .withColumns(places)
+        .select("piece_id", "quoted", *places, "path", opening, _last_record().alias("last_record"))
     )
 
 
-def _rejoined(pieces: DataFrame) -> DataFrame:
-    """Pieces of larger files, with each record that runs on into later pieces made whole."""
-    cut = _with_fragments(pieces.join(broadcast_if_small(_starting_states(pieces)), list(_PIECE)))
+def _rejoined(pieces: DataFrame) -> CsvFiles:
+    """Larger files, with each record that runs on into later pieces made whole."""
+    states = checkpoint(_starting_states(pieces))
+    starts = broadcast_if_small(states.drop("path", "opening", "last_record"))
+    cut = _with_fragments(pieces.join(starts, "piece_id"))
     continuation = F.struct("block", "piece", F.expr("substring(fragments[0], 2)").alias("text"))
-    rests = (
+    rests = broadcast_if_small(
         cut.where("quoted")
-        .groupBy("path", F.col("first_record").alias("next_record"))
+        .groupBy("path", (F.col("first_record") - 1).alias("last_record"))
         .agg(F.concat_ws("", F.sort_array(F.collect_list(continuation))["text"]).alias("rest"))
     )
+    header_rest = F.coalesce(F.when(F.col("last_record") == 0, F.col("rest")), F.lit(""))
+    summary = (
+        states.join(rests, ["path", "last_record"], "left")
+        .groupBy("path")
+        .agg(F.max(F.concat("opening", header_rest)), F.max("last_record"))
+        .toDF("path", "header", "record_count")
+        .withColumn("header", _names(F.col("header")))
+    )
     begun = F.slice("fragments", 1 + F.col("quoted").cast("int"), F.size("fragments"))
 
     def finished(record: Column, index: Column) -> Column:
@@ -221,10 +294,8 @@ def _rejoined(pieces: DataFrame) -> DataFrame:
 
     whole = (
         cut.withColumn("begun", begun)
-        .withColumn("next_record", F.col("first_record") + F.size("begun"))
-        .join(broadcast_if_small(rests), ["path", "next_record"], "left")
+        .withColumn("last_record", _last_record())
+        .join(rests, ["path", "last_record"], "left")
         .withColumn("records", F.transform("begun", finished))
     )
-    openings = whole.where("first_record = 0").groupBy("path")
-    headers = openings.agg(_fields(F.max(F.get("records", 0))).alias("header"))
-    return whole.join(broadcast_if_small(headers), "path")
+    return CsvFiles(whole.join(broadcast_if_small(summary.drop("record_count")), "path"), summary)

@@ -1,19 +1,27 @@
-"""Whole tables as spreadsheet-friendly CSV: UTF-8 with a byte order mark and one shared header."""
+"""Whole tables as spreadsheet-friendly CSV: UTF-8 with a byte order mark and a header."""
 
 import logging
+import re
+from collections import Counter
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listingflow.functions.keys import column_named
 from listingflow.functions.numbers import without_exponent
 from listingflow.operators.evaluation import computed_once
-from listingflow.operators.ordering import number_rows
-from listingflow.sources.csv_records import BYTE_ORDER_MARK, read_lines, read_pieces, split_records
-from listingflow.workspace import checkpoint
+from listingflow.operators.ordering import running_totals
+from listingflow.operators.skew import broadcast_if_small
+from listingflow.sources.csv_folders import read_folder
+from listingflow.sources.csv_records import BYTE_ORDER_MARK, COMPRESSIONS, split_records
+from listingflow.sources.storage import Location, scratch_folder
 
 log = logging.getLogger(__name__)
 
+# Files without a header would each bring their first record as new column names.
+MAX_COLUMNS = 2000
+
 # The field values that spreadsheets and data-frame libraries write for "no value".
 NULL_TOKENS = (
     "",
@@ -39,7 +47,8 @@ NULL_TOKENS = (
 
 # Titles are full of inch marks, so quotes are doubled and a backslash is an ordinary character.
 _DIALECT = {
-    "header": True,
+    "emptyValue": "",
+    "lineSep": "\n",
     "encoding": "UTF-8",
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -48,8 +57,8 @@ _DIALECT = {
 
 
 def is_csv(path: str) -> bool:
-    """Whether a path names CSV, as ``laptops.csv`` and ``listings_csv`` do, rather than Parquet."""
-    return path.rstrip("/").lower().endswith("csv")
+    """Whether a path names CSV rather than Parquet, as ``a.csv``, ``a.csv.gz`` and ``a_csv`` do."""
+    return bool(re.search(rf"csv(\.({'|'.join(COMPRESSIONS)}))?/*$", path, re.IGNORECASE))
 
 
 def without_null_tokens(text: Column) -> Column:
@@ -62,8 +71,12 @@ def _null_token_literals() -> tuple[Column, ...]:
     return tuple(map(F.lit, NULL_TOKENS))
 
 
-def _quoted(name: str) -> Column:
-    return F.col("`" + name.replace("`", "``") + "`")
+def save_csv(rows: DataFrame, stem: str, one_file: bool = False) -> None:
+    """Write the folder ``<stem>_csv``, or if ``one_file`` is asked for, the file ``<stem>.csv``."""
+    if one_file:
+        write_csv_file(rows, f"{stem}.csv")
+    else:
+        write_csv(rows, f"{stem}_csv")
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -71,53 +84,98 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
     Null is an empty field. Partitions become files, so sorted rows stay sorted in file name order.
     """
+    _as_fields(rows).write.mode("overwrite").csv(path, header=True, **_DIALECT)
+    log.info("Wrote %s", path)
+
+
+def write_csv_file(rows: DataFrame, path: str) -> None:
+    """Like :func:`write_csv`, but to a single file, for tables that a spreadsheet can open.
+
+    The rows are still computed and formatted by many tasks. Only then are their bytes joined, so an
+    earlier file stays as it is if the rows fail.
+    """
+    spark, fields = rows.sparkSession, _as_fields(rows)
+
+    def written(some: DataFrame, folder: str, header: bool) -> list[Location]:
+        some.write.csv(folder, header=header, compression="none", **_DIALECT)
+        parts = (name for name in Location(spark, folder).names() if name.startswith("part-"))
+        in_order = sorted(parts, key=lambda name: (int(name.split("-")[1]), len(name), name))
+        return [Location(spark, f"{folder}/{name}") for name in in_order]
+
+    with scratch_folder(spark) as scratch:
+        header = written(fields.limit(0), f"{scratch}/header", header=True)
+        Location(spark, path).write_joined(header + written(fields, f"{scratch}/rows", False))
+    log.info("Wrote %s", path)
+
+
+def _as_fields(rows: DataFrame) -> DataFrame:
     values = [
-        without_exponent(_quoted(name)) if kind == "double" else _quoted(name)
+        without_exponent(column_named(name)) if kind == "double" else column_named(name)
         for name, kind in rows.dtypes
     ]
     first, *others = rows.columns
-    marked = rows.select(*values).toDF(BYTE_ORDER_MARK + first, *others)
-    marked.write.mode("overwrite").csv(path, emptyValue="", lineSep="\n", **_DIALECT)
-    log.info("Wrote %s", path)
+    return rows.select(*values).toDF(BYTE_ORDER_MARK + first, *others)
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files of any size as one table, with the first file's columns, all as text.
+    """Read a CSV file or folder of any size as one table of text.
 
-    A record with more fields than its header is an error.
+    It has the columns of all headers, in the order in which they first appear, and a row is null in
+    those that its file lacks. A record with more fields than its header is an error.
     """
-    records, columns = _read_records(spark, path)
+    files = read_folder(spark, path)
+    names = list(_header_union(files.summary, path))
+    records = split_records(files.pieces, names, "path")
     refusal = F.format_string("Record %d of %s has too many fields", "record_no", "path")
     values = F.when(F.isnull("overlong_record"), F.col("values"))
     records = records.withColumn("values", computed_once(values.otherwise(F.raise_error(refusal))))
-    return records.select(*(value.alias(name) for name, value in columns.items()))
+    return records.select(*_columns(names))
 
 
 def read_numbered_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """The rows of :func:`read_csv`, and apart from them the records that have too many fields.
 
-    Each row has a numeric ``row_id``: the files' own, or else one in order of file and record.
+    Each row has a numeric ``row_id``: its own if all files have that column. Otherwise it is the
+    record's number plus the records of all earlier files, which takes no sort, and any ids of the
+    files' own are kept as ``file_row_id``.
     """
-    records, columns = _read_records(spark, path)
-    records = checkpoint(records)
-    fitting = records.where(F.isnull("overlong_record"))
-    if "row_id" in columns:
-        columns["row_id"] = columns["row_id"].cast("bigint")
+    pieces, summary = read_folder(spark, path)
+    in_all_files = _header_union(summary, path)
+    names, fits = list(in_all_files), F.isnull("overlong_record")
+    records = split_records(pieces, names, "path")
+    if in_all_files.get("row_id"):
+        rows = records.where(fits).select(*_columns(names))
+        rows = rows.withColumn("row_id", F.col("row_id").cast("bigint"))
     else:
-        fitting = number_rows(fitting.orderBy("path", "record_no"), "row_id")
-        columns = {"row_id": F.col("row_id"), **columns}
-    rows = fitting.select(*(value.alias(name) for name, value in columns.items()))
-    return rows, records.where(F.isnotnull("overlong_record")).drop("values")
-
-
-def _read_records(spark: SparkSession, path: str) -> tuple[DataFrame, dict[str, Column]]:
-    pieces = read_pieces(read_lines(spark, path))
-    openings = pieces.where("first_record = 0 AND header IS NOT NULL")
-    [header] = openings.agg(F.min_by("header", "path")).first()
-    if header is None:
+        counts = summary.select("path", "record_count").orderBy("path")
+        offset = (F.col("through") - F.col("record_count")).alias("offset")
+        offsets = running_totals(counts, through=F.col("record_count")).select("path", offset)
+        placed = split_records(pieces.join(broadcast_if_small(offsets), "path"), names, "offset")
+        row_id = (F.col("offset") + F.col("record_no")).alias("row_id")
+        renamed = [f"file_{name}" if name.lower() == "row_id" else name for name in names]
+        rows = placed.where(fits).select(row_id, *_columns(renamed))
+    return rows, records.where(~fits).drop("values")
+
+
+def _header_union(summary: DataFrame, path: str) -> dict[str, bool]:
+    """The names in all headers by first appearance, and whether every file has each."""
+    held = summary.select("path", F.posexplode("header").alias("place", "name"))
+    figures = F.min(F.struct("path", "place")), F.count("*"), F.count_if(F.col("place") == 0)
+    found = held.groupBy("name").agg(*figures).limit(MAX_COLUMNS + 1).collect()
+    if not found:
         raise ValueError(f"There is no CSV header in {path}")
-    columns = {
-        name or f"_c{place}": without_null_tokens(F.col("values")[place])
-        for place, name in enumerate(header)
-    }
-    return split_records(pieces, header, "path"), columns
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"The headers in {path} have more than {MAX_COLUMNS} different names")
+    files = sum(opened for *_, opened in found)
+    return {name: count == files for name, _, count, _ in sorted(found, key=lambda row: row[1])}
+
+
+def _columns(names: list[str]) -> list[Column]:
+    """The ``values`` by name. Spark ignores case, so ``Price`` beside ``price`` gets its place."""
+    spellings = Counter(name.lower() for name in names)
+    return [
+        without_null_tokens(F.col("values")[place]).alias(
+            name if spellings[name.lower()] == 1 or name.islower() else f"{name}_c{place}"
+        )
+        for place, name in enumerate(names)
+    ]

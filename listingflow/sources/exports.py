@@ -11,28 +11,21 @@ from functools import partial
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingflow.schema import INPUT_COLUMNS
-from listingflow.sources import csv_records
+from listingflow.sources import csv_folders, csv_records
 from listingflow.sources.csv_tables import without_null_tokens
 from listingflow.sources.storage import Location
 
 FILE = ("file_id", "file_name")
 RECORD = (*FILE, "record_no")
 
-_CSV_NAMES = "*.[cC][sS][vV]"
-
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all CSV files of a folder, as :func:`listing_records` gives them."""
-    return listing_records(named(csv_records.read_pieces(export_lines(spark, folder))))
-
-
-def export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of a folder's files whose names end in ``.csv``, in any case."""
-    return csv_records.read_lines(spark, folder, pathGlobFilter=_CSV_NAMES)
+    return listing_records(named(csv_folders.read_folder(spark, folder).pieces))
 
 
 def listing_records(pieces: DataFrame, *extra: str) -> DataFrame:
@@ -57,33 +50,27 @@ def listing_records(pieces: DataFrame, *extra: str) -> DataFrame:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file of a folder, with its ``length``, time ``modified`` and whether it ``is_csv``.
-
-    No file is opened. A file of no bytes has no time.
-    """
-    files = spark.read.format("binaryFile").load(folder)
-    facts = files.select("_metadata.file_path", "length", "modificationTime")
-    facts = facts.toDF("path", "length", "modified").coalesce(spark.sparkContext.defaultParallelism)
-    # Scans pass over files of no bytes, but Spark's listing has them. It stays in the JVM.
-    jvm = spark._jvm
-    listed = spark._jsparkSession.createDataset(
-        jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles()),
-        jvm.org.apache.spark.sql.Encoders.STRING(),
-    )
-    both = facts.unionByName(DataFrame(listed.toDF(), spark).toDF("path"), allowMissingColumns=True)
-    return (
-        named(both)
-        .groupBy(*FILE)
-        .agg(F.zeroifnull(F.max("length")).alias("length"), F.max("modified").alias("modified"))
-        .withColumn("is_csv", F.lower("file_name").endswith(".csv"))
-    )
+    """The exports that a folder holds, with their ``length`` and time ``modified``."""
+    entries = csv_folders.list_entries(spark, folder)
+    return _numbered(entries.where(F.isnull("reason")).drop("reason"))
 
 
 def named(files: DataFrame) -> DataFrame:
     """Add the ``file_name`` and ``file_id`` that a ``path`` holds."""
-    escaped = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
+    return _numbered(files.withColumn("file_name", csv_folders.file_name()))
+
+
+def _numbered(files: DataFrame) -> DataFrame:
     number = F.regexp_substr("file_name", F.lit(r"^-?[0-9]+(?=__)")).try_cast("bigint")
-    return files.withColumn("file_name", F.url_decode(escaped)).withColumn("file_id", number)
+    return files.withColumn("file_id", number)
+
+
+def unread_columns(summary: DataFrame) -> DataFrame:
+    """Each header name that is no listing column, its number of ``files`` and its first one."""
+    held = summary.select("path", F.explode("header").alias("column_name"))
+    unread = held.where(~F.col("column_name").isin(*INPUT_COLUMNS)).groupBy("column_name")
+    first_file = F.min(csv_folders.file_name()).alias("first_file")
+    return unread.agg(F.count("*").alias("files"), first_file)
 
 
 def header_columns(exports: DataFrame) -> DataFrame:
@@ -110,16 +97,18 @@ def overlong(records: DataFrame) -> DataFrame:
     return records.where(F.col("overlong_record").isNotNull()).select(*RECORD, "overlong_record")
 
 
-def unpack_archive(archive: DataFrame, folder: str) -> None:
+def unpack_archive(archive: DataFrame, folder: str, gzipped: Column | bool = False) -> None:
     """Restore an archive of uploads (``file_id``, ``file_name``, ``content``) to a folder of files.
 
-    Each file appears under its final name only when complete, so a repeated task does no harm.
+    Those for which ``gzipped`` holds are compressed. Each file appears under its final name only
+    when complete, so a repeated task does no harm.
     """
     uri = Location(archive.sparkSession, folder).uri()
     files, root = _open_folder(uri)
     files.create_dir(root)
     stem = F.regexp_replace(F.regexp_replace("file_name", r"\.csv$", ""), r"[^\w.-]", "_")
-    name = F.format_string("%d__%.100s.csv", "file_id", stem)
+    ending = F.when(F.lit(gzipped), "csv.gz").otherwise("csv")
+    name = F.format_string("%d__%.100s.%s", "file_id", stem, ending)
     named = archive.select(name.alias("name"), F.col("content").cast("binary"))
     written = named.mapInArrow(partial(_write_files, uri), "name string")
     written.write.format("noop").mode("append").save()
@@ -134,7 +123,8 @@ def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     for batch in batches:
         for name, content in zip(batch["name"].to_pylist(), batch["content"]):
             draft = f"{root}/.{uuid.uuid4().hex}"
-            with files.open_output_stream(draft) as stream:
+            compression = "gzip" if name.endswith(".gz") else None
+            with files.open_output_stream(draft, compression) as stream:
                 stream.write(content.as_buffer())
             files.move(draft, f"{root}/{name}")
         yield batch.select(["name"])

@@ -1,8 +1,12 @@
 """Small questions and notes to whichever file system Spark itself uses for a path."""
 
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from listingflow.workspace import new_folder
 
 # The most and the least that one scan task reads by default.
 SPLIT_BYTES = 128 * 1024**2
@@ -27,6 +31,21 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def is_folder(self) -> bool:
+        return self._files.isDirectory(self._path)
+
+    def depth(self) -> int:
+        """The number of names in the full path."""
+        return self._files.makeQualified(self._path).depth()
+
+    def entries(self) -> DataFrame:
+        """The ``path`` of everything in a folder, including what Spark's readers pass over."""
+        apache, scala = self._spark._jvm.org.apache, self._spark._jvm.scala
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        wrapped = scala.collection.immutable.ArraySeq.unsafeWrapArray(paths)
+        objects = scala.jdk.javaapi.CollectionConverters.asJava(wrapped).toArray()
+        return path_table(self._spark, apache.commons.lang3.ArrayUtils.toStringArray(objects))
+
     def names(self) -> list[str]:
         """The names of a folder's entries; none if there is no such folder."""
         entries = self._files.listStatus(self._path) if self.exists() else ()
@@ -70,3 +89,35 @@ class Location:
             stream.close()
         if self.exists() or not self._files.rename(draft._path, self._path):
             raise FileExistsError(f"Another writer has already created {self.uri()}")
+
+    def write_joined(self, parts: Iterable["Location"]) -> None:
+        """Make this file the bytes of some others, end to end, through a small buffer."""
+        hadoop, settings = self._spark._jvm.org.apache.hadoop, self._files.getConf()
+        with closing(hadoop.fs.FileSystem.newInstance(self._files.getUri(), settings)) as files:
+            # With a checksum file beside it, Spark would refuse the file once it has been edited.
+            files.setWriteChecksum(False)
+            with closing(files.create(self._path)) as whole:
+                for part in parts:
+                    with closing(part._files.open(part._path)) as stream:
+                        stream.transferTo(whole)
+
+
+def path_table(spark: SparkSession, paths) -> DataFrame:
+    """A Java array of strings as the column ``path``, without copying it out of the JVM."""
+    listed = spark._jsparkSession.createDataset(
+        spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths),
+        spark._jvm.org.apache.spark.sql.Encoders.STRING(),
+    )
+    return DataFrame(listed.toDF(), spark).toDF("path")
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A folder that is made for one step, under a name of its own, and removed after it."""
+    path = new_folder(spark, "scratch")
+    made = Location(spark, path)
+    made._files.mkdirs(made._path)
+    try:
+        yield path
+    finally:
+        made._files.delete(made._path, True)

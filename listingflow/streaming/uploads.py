@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from listingflow.operators.skew import broadcast_if_small, first_per, lookup
 from listingflow.schema import INPUT_COLUMNS, text_columns
-from listingflow.sources import csv_records, exports
+from listingflow.sources import csv_folders, csv_records, exports
 from listingflow.sources.stored_table import StoredTable
 from listingflow.sources.tables import BATCH_BYTES
 from listingflow.streaming.live_table import LiveTable, resumable
@@ -49,9 +49,10 @@ def ingest_exports(
 
     def load(uploads: DataFrame, lines: DataFrame) -> None:
         batch = max(ledger.batches(), default=-1) + 1
-        pieces = exports.named(csv_records.read_pieces(lines)).drop("file_id")
-        # A file of no bytes, or of just a byte order mark, has no line.
-        lineless = F.when(F.col("length").isin(0, 3), F.col("length").cast("string"))
+        pieces = exports.named(csv_records.read_files(lines, checkpoint).pieces).drop("file_id")
+        # A file of no bytes, or of just a byte order mark, has no line. Compressed, it is longer.
+        may_be_blank = F.col("length").isin(0, 3) | csv_records.is_compressed("file_name")
+        lineless = F.when(may_be_blank, F.col("length").cast("string"))
         uploads = lookup(uploads, _digests(pieces), _VERSION, "left")
         uploads = uploads.withColumn("digest", F.coalesce("digest", lineless))
         # A file that has changed since it was listed has no digest, and waits for the next batch.
@@ -72,6 +73,7 @@ def ingest_exports(
 
     def load_arrivals(*_tick) -> None:
         finish_last_load()
+        csv_folders.warn_of_hidden_files(spark, folder)
         loads = None
         while loads != 1:
             waiting = checkpoint(_new_uploads(exports.list_files(spark, folder), ledger.read()))
@@ -82,7 +84,8 @@ def ingest_exports(
             loads, time = size // batch_bytes + 1, F.unix_micros("modified")
             [newest] = waiting.agg(F.percentile_approx(time, 1 / loads)).first()
             due = time.between(oldest, newest)
-            load(waiting.where(due | time.isNull()), exports.export_lines(spark, folder).where(due))
+            lines = csv_folders.csv_lines(spark, folder).where(due)
+            load(waiting.where(due | time.isNull()), lines)
 
     def read() -> DataFrame:
         contents = ledger.read().groupBy("digest")
@@ -104,7 +107,7 @@ def _new_uploads(files: DataFrame, ledger: DataFrame) -> DataFrame:
 
     That is the number in its name while this is free, and else a large one made from its version.
     """
-    new = lookup(files.where("is_csv"), ledger.select(*_VERSION), _VERSION, "left_anti")
+    new = lookup(files, ledger.select(*_VERSION), _VERSION, "left_anti")
     claims = new.dropna(subset="file_id").groupBy("file_id").agg(F.min("file_name"))
     granted = claims.toDF(*exports.FILE).join(ledger.select("file_id"), "file_id", "left_anti")
     made_up = F.shiftrightunsigned(F.xxhash64(*_VERSION), 2) + 2**62

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_ROW_GROUP_BYTES = 8 * 1024**2
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -37,6 +39,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def keep_as_parquet(rows: DataFrame, *partitioned_by: str) -> DataFrame:
+    """Like :func:`checkpoint`, for large rows of which most readers need only a small part.
+
+    Row groups are small, so the rows of a single task can be read back by many.
+    """
+    path = new_folder(rows.sparkSession, "kept")
+    sizes = {"parquet.block.size": _ROW_GROUP_BYTES, "parquet.page.size.row.check.min": 1}
+    rows.write.options(**sizes).partitionBy(*partitioned_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def small_table(spark: SparkSession, schema: str, **columns: list) -> DataFrame:
     """A table of a few local values that Spark can use without starting Python workers."""
     return spark.createDataFrame(pa.table(columns), schema)

@@ -1,4 +1,5 @@
 import os
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -6,6 +7,9 @@ import pytest
 
 from listingflow.schema import TABLES
 from listingflow.session import start_session
+from listingflow.sources import csv_folders
+from listingflow.sources.csv_records import read_files
+from listingflow.workspace import keep_as_parquet
 from tests.odd_rows import odd_tables
 from tests.support import write_tables
 
@@ -43,6 +47,25 @@ def configure(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def split_csv(spark, configure, monkeypatch):
+    """Have CSV files, and no others, read in splits of a given size."""
+    setting = "spark.sql.files.maxPartitionBytes"
+
+    def keep(size: str, pieces):
+        usual = spark.conf.get(setting)
+        configure({setting: size})
+        kept = keep_as_parquet(pieces)
+        configure({setting: usual})
+        return kept
+
+    def split(size: str) -> None:
+        in_splits = partial(read_files, keep=partial(keep, size))
+        monkeypatch.setattr(csv_folders, "read_files", in_splits)
+
+    return split
+
+
 @pytest.fixture(scope="session")
 def samples() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
