@@ -23,6 +23,7 @@ from listingflow.plans import (
     incremental,
     learn,
     merge,
+    review,
 )
 from listingflow.schema import CATALOGUE_COLUMNS, CONFIGURATION_PARTS
 from listingflow.session import size_shuffles, start_session
@@ -58,6 +59,14 @@ def run_weekly(
     return incremental.merge_weekly_loads(spark, listings, output, today)
 
 
+def run_leaders(
+    spark: SparkSession, timeline: str, moment: datetime, output: str | None = None, rows: int = 20
+) -> None:
+    """Show which listing held each configuration's best price at one moment."""
+    leaders = dashboard.leaders_at(spark, timeline, moment)
+    (save_table(leaders, f"{output}/leaders") if output else leaders).show(rows, truncate=40)
+
+
 def _run_live(live: LiveTable, every: str | None) -> DataFrame:
     if not every:
         return live.catch_up()
@@ -83,9 +92,11 @@ JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "collect": collect.collect_all,
     "collect-shop": collect.collect_shop,
     "refetch": collect.plan_refetch,
+    "plan": collect.plan_crawls,
     "relearn": collect.relearn_layouts,
     "merge": merge.merge_exports,
     "gather": gather.gather_feeds,
+    "reconcile": review.reconcile_exports,
     "clean": clean.clean_table,
     "clean-exports": clean.clean_exports,
     "export-ordered": clean.export_in_order,
@@ -101,6 +112,8 @@ JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "predict": learn.predict,
     "products": learn.catalogue_products,
     "warehouse": dashboard.load_warehouse,
+    "timeline": dashboard.build_timeline,
+    "leaders": run_leaders,
     "forecast": dashboard.forecast_prices,
     "query": run_query,
 }
@@ -141,6 +154,7 @@ _INPUTS = {
     "listings": "table of raw listings",
     "selectors": "table of learned selectors, from the relearn command",
     "model": "a saved model, from the train command",
+    "timeline": "table of leading offers, from the timeline command",
     "folder": "folder of CSV exports",
     "data_dir": "folder that holds the input tables",
 }
@@ -155,6 +169,7 @@ _ARGUMENTS = {
     "today": {"type": date.fromisoformat, "help": "run as if on this day"},
     "days": {"type": date.fromisoformat, "nargs": "+", "help": "rebuild only these days"},
     "since": {"type": instant, "help": "when the days were last built"},
+    "moment": {"type": instant, "help": "an ISO 8601 time; UTC unless it names a zone"},
     "every": {"help": "keep watching, at an interval such as '1 minute'"},
     "name": {"choices": queries.by_name(), "metavar": "name", "help": "see the list command"},
     "table": {"choices": STREAM_JOBS, "help": "the live table to keep"},
@@ -165,6 +180,7 @@ _ARGUMENTS = {
         "metavar": "COLUMN",
         "help": f"what makes two offers the same laptop (default: {' '.join(CONFIGURATION_PARTS)})",
     },
+    "one_file": {"action": "store_true", "help": "write one CSV file instead of a folder of them"},
     "rows": {"type": int, "help": "how many rows to show"},
 }
 

@@ -38,6 +38,11 @@ def _page_url(page_no: Column) -> Column:
     return F.when(page_no == 1, F.col("base_url")).otherwise(F.concat("base_url", suffix))
 
 
+def start_urls(crawls: DataFrame, sites: DataFrame) -> DataFrame:
+    """The ``start_url`` of each crawl that may fetch anything."""
+    return _with_addresses(crawls, sites).select(*CRAWL, F.col("base_url").alias("start_url"))
+
+
 def page_frontier(crawls: DataFrame, sites: DataFrame) -> DataFrame:
     """Every page address that each crawl may fetch.
 

@@ -1,11 +1,14 @@
 """The tables that price dashboards and buyers read."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingflow.models import next_price
 from listingflow.operators.cleaning import clean_values, to_offers
 from listingflow.operators.offers import sightings
+from listingflow.operators.timeline import catalogue_timeline
 from listingflow.operators.trends import weekly_prices
 from listingflow.operators.warehouse import DESCRIPTION, daily_prices, listing_versions
 from listingflow.schema import LISTING
@@ -51,6 +54,18 @@ def read_warehouse(spark: SparkSession, output: str) -> DataFrame:
     return joined.select(*LISTING, *prices.schema.names[1:], "valid_from", "valid_to", *DESCRIPTION)
 
 
+def build_timeline(spark: SparkSession, listings: str, output: str) -> DataFrame:
+    """Replace the ``timeline``: which listing held each configuration's best price, and when."""
+    seen = sightings(read_table(spark, listings, "raw_listings", spread=True))
+    return save_table(catalogue_timeline(seen), f"{output}/timeline")
+
+
+def leaders_at(spark: SparkSession, timeline: str, moment: datetime) -> DataFrame:
+    """The catalogue of one moment: the runs of a stored timeline that include it."""
+    runs = spark.read.parquet(timeline)
+    return runs.where((F.col("valid_from") <= moment) & (F.col("valid_to") > moment))
+
+
 def forecast_prices(spark: SparkSession, listings: str, output: str) -> DataFrame:
     """Write next week's ``forecasts``, and report and return how those of past weeks fared."""
     weekly = weekly_prices(sightings(read_table(spark, listings, "raw_listings")))

@@ -105,6 +105,12 @@ def page_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return collect.read_page_yield(spark, table_path(data_dir, "listing_pages"))
 
 
+def crawl_plan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each shop's searches, ordered so that few page fetches find most of its listings."""
+    tables = (table_path(data_dir, name) for name in ("listing_pages", "cards", "crawls", "sites"))
+    return collect.plan_crawls(spark, *tables, output or new_folder(spark, "crawl-plan"))
+
+
 def crawl_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each further page of a crawl has brought at each shop, for choosing page caps."""
     return crawls.yield_by_depth(_keyed_cards(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingflow.plans import clean, merge
+from listingflow.plans import clean, merge, review
 from listingflow.schema import CATALOGUE_COLUMNS, INPUT_COLUMNS
 from listingflow.sources.csv_tables import read_csv, write_csv
 from listingflow.sources.exports import header_columns, unpack_archive
@@ -46,6 +46,16 @@ def stream_file_ingest(spark: SparkSession, data_dir: str, output: str | None =
     return ingest_exports(spark, _restore_uploads(spark, data_dir, output), output).catch_up()
 
 
+def reconcile_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each uploaded price beside those seen before and after it; conflicts go to one CSV file."""
+    output = output or new_folder(spark, "reconcile")
+    folder, archive = f"{output}/uploads", table_path(data_dir, "listing_files")
+    unpack_archive(load(spark, data_dir, "listing_files"), folder, F.col("file_id") % 2 != 0)
+    listings = table_path(data_dir, "raw_listings")
+    judged = review.reconcile_exports(spark, folder, listings, output, archive, one_file=True)
+    return judged.drop("file_name")
+
+
 def export_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that the uploaded exports have, including those that merging leaves out."""
     return header_columns(load(spark, data_dir, "listing_files"))

@@ -93,6 +93,12 @@ def price_warehouse(spark: SparkSession, data_dir: str, output: str | None = Non
     return dashboard.load_warehouse(spark, table_path(data_dir, "raw_listings"), output)
 
 
+def catalogue_timeline(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Which listing held each configuration's best standing price, and from when to when."""
+    output = output or new_folder(spark, "timeline")
+    return dashboard.build_timeline(spark, table_path(data_dir, "raw_listings"), output)
+
+
 def price_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """For each listing and week, the price expected for the next, beside the one that came."""
     output = output or new_folder(spark, "forecast")

@@ -3,6 +3,7 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from listingflow.cli import JOBS, main
 from listingflow.plans.clean import clean_and_save
@@ -73,7 +74,7 @@ def test_a_record_whose_price_has_a_bare_comma_is_quarantined(spark, tmp_path):
     assert (held["record_no"], held["overlong_record"]) == (1, lines[1])
 
 
-def test_cleaning_reads_its_input_twice(spark, tmp_path):
+def test_cleaning_reads_its_input_once(spark, tmp_path):
     reads = spark.sparkContext.accumulator(0)
 
     def counted(batches):
@@ -83,7 +84,27 @@ def test_cleaning_reads_its_input_twice(spark, tmp_path):
 
     rows = frame(spark, "raw_listings", [listing(1), listing(2), listing(3)])
     clean_and_save(rows.mapInArrow(counted, rows.schema), str(tmp_path))
-    assert reads.value == 2 * 3
+    assert reads.value == 3
+
+
+def test_a_task_that_is_run_again_counts_once_in_the_report(spark, tmp_path):
+    def failing_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("This failure is made up for the test")
+
+    rows = frame(spark, "raw_listings", [listing(1), listing(2, price="free"), listing(3)])
+    clean_and_save(rows.mapInArrow(failing_at_first, rows.schema), str(tmp_path))
+    stages = read_report(tmp_path)["stage"]
+    flow = {row["stage"]: (row["rows_in"], row["rows_out"]) for row in stages}
+    assert flow == {"missing": (3, 3), "unparsed": (3, 2), "duplicates": (2, 1), "total": (3, 1)}
+
+
+def test_an_empty_table_is_reported_as_such(spark, empty_dir, tmp_path):
+    main(["clean", table_path(empty_dir, "raw_listings"), str(tmp_path), "--one-file"])
+    assert read_report(tmp_path)["input"] == [{"total_rows": 0, "total_columns": 17}]
+    header = (tmp_path / "catalogue.csv").read_text(encoding="utf-8-sig")
+    assert header == ",".join(CATALOGUE_COLUMNS) + "\n"
 
 
 def test_numeric_columns_are_accepted_and_optional_ones_may_be_absent(spark, tmp_path):
