@@ -18,6 +18,7 @@ from listingflow.schema import (
     INPUT_COLUMNS,
     text_columns,
 )
+from listingflow.sources.storage import Location
 from listingflow.sources.stored_table import StoredTable, latest_per
 from listingflow.sources.tables import read_table
 from listingflow.workspace import checkpoint, new_folder
@@ -34,20 +35,25 @@ def update_register(spark: SparkSession, seen_keys: str, cards: str, output: str
     """Merge cards into the stored ``register`` of seen products, which starts from ``seen_keys``.
 
     Only the cards' own products are read and written, as a new batch, so the old register stays
-    readable until that is complete. Each row's ``outcome`` is that of this merge.
+    readable until that is complete. Each row's ``outcome`` is that of this merge. If ``seen_keys``
+    has changed since the last run, its keys are merged in as well; none is ever forgotten.
     """
     keyed = with_card_key(read_table(spark, cards, "cards"))
 
     def merged(known: DataFrame, crawled: DataFrame, number: int) -> DataFrame:
         return merge_seen_keys(known, crawled).withColumn("merge_no", F.lit(number))
 
-    start = merged(read_table(spark, seen_keys, "seen_keys"), keyed.limit(0), 0)
+    given = read_table(spark, seen_keys, "seen_keys")
+    note = {"seen_keys": Location(spark, seen_keys).fingerprint()}
+    start = merged(given, keyed.limit(0), 0)
     register = StoredTable(spark, f"{output}/register", start.schema, latest_per(*PRODUCT), PRODUCT)
-    register.replace(0, start)
+    register.replace(0, start, lambda _: note)
     batch = register.batches()[-1] + 1
-    products = keyed.select(*PRODUCT).distinct()
+    further = given.limit(0) if register.note(batch - 1) == note else given
+    products = keyed.select(*PRODUCT).union(further.select(*PRODUCT)).distinct()
     known = lookup(register.versions(near=products), products, PRODUCT, "left_semi")
-    register.add(batch, merged(known, keyed, batch))
+    changes = merged(known.select(given.columns).union(further), keyed, batch)
+    register.add(batch, changes, lambda _: note)
     outcome = F.when(F.col("merge_no") == batch, F.col("outcome")).otherwise("untouched")
     return register.read().withColumn("outcome", outcome).drop("merge_no")
 

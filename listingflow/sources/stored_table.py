@@ -111,8 +111,10 @@ class StoredTable:
         # Bucket counts are powers of two, so the finest buckets settle all coarser ones.
         finest = near.select(self._bucket(max(divided.values()))).distinct().collect()
         for batch, buckets in divided.items():
-            touched = {f"{self._folder(batch)}/bucket={bucket % buckets}" for (bucket,) in finest}
-            folders += [path for path in sorted(touched) if Location(self.spark, path).exists()]
+            entries = Location(self.spark, self._folder(batch)).entries().collect()
+            present = {path.rpartition("/")[2] for (path,) in entries}
+            touched = present.intersection(f"bucket={bucket % buckets}" for (bucket,) in finest)
+            folders += [f"{self._folder(batch)}/{name}" for name in sorted(touched)]
         return self._scan_folders(folders).drop("bucket")
 
     def add(self, batch: int, rows: DataFrame, note: Note | None = None) -> None:

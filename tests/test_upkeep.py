@@ -198,3 +198,12 @@ def test_only_the_files_of_touched_buckets_are_listed(spark, tmp_path):
     assert len(table.versions().inputFiles()) > 8 and len(near.inputFiles()) == 2
     assert {7, 5000} < {row.id for row in near.collect()}
     assert table.versions(before=1, near=spark.range(0)).isEmpty()
+
+
+def test_keys_added_to_the_starting_table_reach_an_existing_register(spark, tmp_path):
+    cards = [{"source": "Noon", "name": "Go", "fetched_at": at(days=3)}]
+    for names in (["Go"], ["Go", "Kel"]):
+        keys = [("Noon", name, at(days=-len(names)), at()) for name in names]
+        data_dir = write_tables(tmp_path / "in", seen_keys=keys, cards=cards)
+        register = upkeep.seen_keys_upsert(spark, data_dir, str(tmp_path / "out"))
+        assert_same_rows(register, run_sql("seen_keys_upsert", data_dir))
