@@ -1,9 +1,10 @@
 """Runs of a repeated word or phrase, found online by catching squares (after Kosolobov, 2015).
 
-A *square* is a phrase directly followed by itself, and the phrase's length is its *period*. As words
-are appended, every completed block of 1, 2, 4, ... words gets a *catcher*, which waits for its block
-to come again between two and four block lengths later. The first half of any square holds a whole
-block of the fitting length, so no square escapes, and only two catchers of each length are awake.
+A *square* is a phrase directly followed by itself, and the phrase's length is its *period*. As
+words are appended, every completed block of 1, 2, 4, ... words gets a *catcher*, which waits for
+its block to come again between two and four block lengths later. The first half of any square holds
+a whole block of the fitting length, so no square escapes, and only two catchers of each length are
+awake.
 
 A catch opens a comparison of the text with itself one period earlier, which each further word
 advances. Once it has held for a whole period it has found a square. The squares that follow merge
@@ -126,7 +127,8 @@ class SquareCatchers:
         self._size = new.stop
         self._words[new] = hashes % np.uint64(_PRIME)
         addends = np.append(self._sums[new.start], _times(self._words[new], self._powers[new]))
-        self._sums[new.start : new.stop + 1] = _modulo(addends.cumsum(), addends.cumsum(dtype=float))
+        totals = _modulo(addends.cumsum(), addends.cumsum(dtype=float))
+        self._sums[new.start : new.stop + 1] = totals
 
         caught = (self._catch(new, block, age) for block in self._blocks for age in (2, 3))
         starts, ends, periods = Runs.joined(self._comparisons, *caught)

@@ -106,7 +106,7 @@ def search(
     ranking: Bm25 = Bm25(),
     query_bytes: int = QUERY_BYTES,
 ) -> DataFrame:
-    """For each query, the ``k`` documents with the highest score above 0, or all if there are fewer.
+    """For each query, the ``k`` documents with the highest score above 0, or all if fewer.
 
     ``queries`` has an ``item_id`` and a ``text``, in which a term counts once; other columns are
     ignored. The result has ``item_id``, ``rank`` from 1, ``doc_id`` and ``score``, and ties go to
@@ -119,7 +119,8 @@ def search(
     if k < 1:
         raise ValueError("At least one result must be asked for")
     asked = queries.select("item_id", F.col("text").cast("string")).where("text != ''").distinct()
-    [size] = asked.agg(F.sum(F.greatest(F.octet_length("text"), F.lit(_SMALLEST_QUERY_BYTES)))).first()
+    load = F.greatest(F.octet_length("text"), F.lit(_SMALLEST_QUERY_BYTES))
+    [size] = asked.agg(F.sum(load)).first()
     count = ceil((size or 1) / query_bytes)
     asked = asked.withColumn("query", F.xxhash64("item_id", "text"))
     shares = (asked.where(F.pmod("query", F.lit(count)) == share) for share in range(count))

@@ -1,11 +1,12 @@
 """Exact classes of near copies by their spot signatures, with DataFrame operations alone.
 
 Equal sets of signatures become one node. Each length partition has an inverted index, in which a
-node is listed under its rarest signatures only: so many that a similar set must share one. Two nodes
-of a list are compared only if both have enough signatures left from there on.
+node is listed under its rarest signatures only: so many that a similar set must share one. Two
+nodes of a list are compared only if both have enough signatures left from there on.
 
-Every node is first compared with the centre of each of its lists, which joins a crowd of near copies
-at linear cost. Only nodes that are then still outside a list's largest class meet its other nodes.
+Every node is first compared with the centre of each of its lists, which joins a crowd of near
+copies at linear cost. Only nodes that are then still outside a list's largest class meet its other
+nodes.
 """
 
 from fractions import Fraction
@@ -48,10 +49,12 @@ def signature_classes(
         raise ValueError("The threshold must lie in (0, 1]")
     signed = id_and_text(docs).select("doc_id", signatures("text", chains).alias("spots"))
     signed = settle(signed.withColumn("row", F.monotonically_increasing_id()))
-    digest = F.struct(F.xxhash64("spots"), F.hash("spots"), F.when(F.size("spots") == 0, signed.row))
+    if_wordless = F.when(F.size("spots") == 0, F.col("row"))
+    digest = F.struct(F.xxhash64("spots"), F.hash("spots"), if_wordless)
     rows = signed.select("doc_id", "row", F.size("spots").alias("size"), digest.alias("digest"))
     firsts = rows.groupBy("digest").agg(F.min("row").alias("node"))
-    rows = settle(lookup(rows, firsts, ["digest"]).withColumn("label", F.col("node")).drop("digest"))
+    rows = lookup(rows, firsts, ["digest"]).drop("digest")
+    rows = settle(rows.withColumn("label", F.col("node")))
     sets = signed.join(rows.where("row = node"), "row", "left_semi").select("row", "spots")
     sets = settle(sets.toDF("node", "spots"))
 

@@ -2,8 +2,8 @@
 
 Common words such as "the" and "is" are frequent in prose and rare in menus, tables and adverts. A
 *spot signature* is such an anchor together with the chain of content words that follows it, so a
-text's set of signatures describes its prose and passes over what surrounds it. Two sets are compared
-by their Jaccard similarity, and not at all if their lengths already rule a match out.
+text's set of signatures describes its prose and passes over what surrounds it. Two sets are
+compared by their Jaccard similarity, and not at all if their lengths already rule a match out.
 
 Everything here is a Spark expression. :mod:`listingflow.llm.spot_matching` matches whole corpora.
 """
@@ -38,7 +38,7 @@ _HEX_DIGITS = 12
 
 
 class Chains(NamedTuple):
-    """After each of the ``common`` words, take every ``distance``-th content word, ``length`` times.
+    """After each ``common`` word, take every ``distance``-th content word, ``length`` times.
 
     A chain may be cut short by the end of the text, but needs one word.
     """

@@ -1,6 +1,7 @@
 """Running numpy code over documents in batches of bounded size, and keeping what it returns."""
 
 import pickle
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -133,16 +134,20 @@ def settle(rows: DataFrame) -> DataFrame:
 def sum_vectors(rows: DataFrame) -> np.ndarray:
     """The sum of a binary column ``vector`` of equally many doubles; a plain 0 if there is no row.
 
-    A few tasks add the vectors up first, so that the result costs the same however many there are.
+    Each of a few tasks adds up one slice of all vectors, so the result costs no more than one
+    vector.
     """
 
-    def add(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-        vectors = (vector for batch in batches for vector in batch["vector"].to_pylist())
-        return sum(map(np.frombuffer, vectors), np.zeros(1))
-
-    def partial_sum(batches: Iterator[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        return [pa.record_batch({"vector": [add(batches).tobytes()]})]
-
-    gathered = rows.repartition(_SUMMING_TASKS)
-    partial_sums = map_partitions(gathered, partial_sum, "vector binary", heavy="vector")
-    return add(partial_sums.toArrow().to_batches())
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = defaultdict(float)
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            totals[row["slice"]] += np.frombuffer(row["vector"])
+        for number, total in totals.items():
+            yield pa.record_batch({"slice": [number], "vector": [total.tobytes()]})
+
+    size = 8 * F.ceil(F.length("vector") / (8 * _SUMMING_TASKS)).cast("int")
+    cut = F.array(*(F.substring("vector", n * size + 1, size) for n in range(_SUMMING_TASKS)))
+    dealt = rows.select(F.posexplode(cut).alias("slice", "vector"))
+    dealt = dealt.repartitionById(_SUMMING_TASKS, F.col("slice"))
+    sums = map_partitions(dealt, add, "slice bigint, vector binary", heavy="vector").toArrow()
+    return np.frombuffer(b"".join(sums.sort_by("slice")["vector"].to_pylist()) or bytes(8))

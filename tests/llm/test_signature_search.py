@@ -93,6 +93,6 @@ def test_the_bounds_spare_most_documents_the_exact_score():
 
 
 def test_empty_tables_give_no_rows(spark):
-    blocks, asked = signature_blocks(documents(spark, [(1, "a")])), frame(spark, ITEMS, [("q", "a")])
-    assert search(blocks, asked.limit(0)).isEmpty()
+    asked = frame(spark, ITEMS, [("q", "a")])
+    assert search(signature_blocks(documents(spark, [(1, "a")])), asked.limit(0)).isEmpty()
     assert search(signature_blocks(documents(spark, [(1, None)])), asked).isEmpty()
