@@ -7,7 +7,7 @@ scores these exactly (Anh and Moffat, 2006).
 """
 
 from functools import partial
-from math import ceil
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
@@ -31,16 +31,20 @@ _WAVES = (0.5, 0.65, 0.8, 1.0)
 # Scoring this share of a block exactly costs less than reading another wave.
 _RESCORED_SHARE = 1 / 16
 
-# Inner products of vectors whose squared length stays below this fit a 64-bit integer.
-_MAX_SQUARED_LENGTH = 9e18
+# Products whose sizes add up to less than this are summed in 64 bits, and others in wider integers.
+_NARROW = 2**62
 
 
 def quantised(vector: Column | str, scale: int) -> Column:
-    """``floor(scale * x)`` of every component; null for one that is not a finite 64-bit number."""
+    """``floor(scale * x)`` of every component, or null if that is not finite.
+
+    The results are doubles, which hold them exactly at any size.
+    """
 
     def whole(component: Column) -> Column:
         scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        rounded = F.when(F.abs(scaled) < _NARROW, F.floor(scaled).cast("double"))
+        return rounded.when(F.abs(scaled) < inf, scaled)
 
     return F.transform(vector, whole)
 
@@ -50,14 +54,16 @@ def top_k(
 ) -> DataFrame:
     """For each query, the ``k`` other vectors with the highest inner product.
 
-    Both tables have a ``vec_id`` and a ``vector`` of integers. The result has ``query_id``,
-    ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller id. Both sides are cut into
-    blocks, and each pair of blocks is one search, so neither has to fit anywhere.
+    Both tables have a ``vec_id`` and a ``vector`` of whole numbers, as integers or doubles; other
+    columns are ignored. The result has ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``;
+    ties go to the smaller id. Both sides are cut into blocks, and each pair of blocks is one
+    search, so neither has to fit anywhere.
 
-    Rows with a null id, vector or component take no part, nor do vectors so long that a score
-    could overflow. Missing components count as 0. No row with the query's id is a candidate.
-    Repeated candidates each take a rank, repeated queries are answered once, and different queries
-    under one id share a ranking.
+    Rows with a null id or vector, or a null or infinite component, take no part. All others do,
+    however long, and only a returned score that does not fit 64 bits is an error. Missing
+    components count as 0. No row with the query's id is a candidate. Repeated candidates each take
+    a rank, repeated queries are answered once, and different queries under one id share a ranking.
+    If either table is empty, there are no rows.
     """
     if k < 1:
         raise ValueError("At least one result must be asked for")
@@ -74,16 +80,20 @@ def top_k(
     asking = dealt(queries, columns, 1, rows, columns).groupBy("pair")
     found = indexed.cogroup(asking).applyInArrow(
         lambda block, questions: _search(k, block, questions),
-        "query_id bigint, vec_id bigint, score bigint",
+        "query_id bigint, vec_id bigint, score bigint, overflow bigint",
     )
-    best = top_per(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+    best = top_per(found, ["query_id"], [F.desc("overflow"), F.desc("score"), "vec_id"], k)
+    refusal = F.format_string("The score of %d for %d does not fit 64 bits", "vec_id", "query_id")
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(F.raise_error(refusal))
+    return best.select("query_id", F.col("place").alias("rank"), "vec_id", score.alias("score"))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    typed = rows.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-    squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return typed.where(F.col("vec_id").isNotNull() & (squared < _MAX_SQUARED_LENGTH))
+    is_floating = dict(rows.dtypes)["vector"] in ("array<float>", "array<double>")
+    vector = F.col("vector").cast("array<double>" if is_floating else "array<bigint>")
+    typed = rows.select(F.col("vec_id").cast("bigint"), vector)
+    is_finite = F.forall("vector", lambda component: F.abs(component.cast("double")) < inf)
+    return typed.where(F.col("vec_id").isNotNull() & is_finite)
 
 
 def _block_count(rows: DataFrame, block_components: int) -> int:
@@ -98,7 +108,7 @@ class ImpactIndex:
         self._values, self._bounds, self._sizes = values, bounds, np.diff(bounds)
         self._dimensions = ranges(np.zeros_like(self._sizes), self._sizes)
         posted = np.flatnonzero(values)
-        levels = values[posted] // (np.abs(values).max(initial=0) // _LEVELS + 1)
+        levels = values[posted] // (np.abs(values, dtype=float).max(initial=0) // _LEVELS + 1)
         order = np.lexsort((levels, self._dimensions[posted]))
         posted = posted[order]
         segments = runs(self._dimensions[posted], levels[order])
@@ -112,15 +122,22 @@ class ImpactIndex:
     def best(self, query: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The best ``k`` of the ``allowed`` rows and their scores; ties go to the earlier row."""
         query = np.pad(query, (0, max(self._sizes.max(initial=0) - len(query), 0)))
-        rows = self._possible_members(query, allowed, k) if len(allowed) > k else allowed
-        scores = self._scores(query, rows)
+        with np.errstate(over="ignore", invalid="ignore"):
+            rows = self._possible_members(query, allowed, k) if len(allowed) > k else allowed
+            scores = self._scores(query, rows)
         order = np.argsort(-scores, kind="stable")[:k]
         return rows[order], scores[order]
 
     def _scores(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        places = ranges(self._bounds[rows], self._sizes[rows])
-        products = self._values[places] * query[self._dimensions[places]]
-        return sums(products, bounds_of(self._sizes[rows]))
+        places, bounds = ranges(self._bounds[rows], self._sizes[rows]), bounds_of(self._sizes[rows])
+        own, asked = self._values[places], query[self._dimensions[places]]
+        is_wide = sums(np.abs(own.astype(float) * asked), bounds, float) >= _NARROW
+        # In a narrow row, a component that the cast spoils is multiplied by 0.
+        scores = sums(own.astype(np.int64) * asked.astype(np.int64), bounds)
+        for row in np.flatnonzero(is_wide):
+            scores, span = scores.astype(object, copy=False), slice(bounds[row], bounds[row + 1])
+            scores[row] = sum(int(a) * int(b) for a, b in zip(own[span], asked[span]))
+        return scores
 
     def _possible_members(self, query: np.ndarray, allowed: np.ndarray, k: int) -> np.ndarray:
         weights = query[self._segment_dimensions]
@@ -129,6 +146,8 @@ class ImpactIndex:
         order = order[np.argsort(-np.abs(gains[order]))]
         impacts, read = np.append(np.abs(gains[order]), 0), bounds_of(self._lengths[order])
         terms = np.count_nonzero(query)
+        if np.isinf(impacts[0] * 4 * terms**2):
+            return allowed
         tally = partial(np.bincount, minlength=len(self._sizes))
 
         # The accumulators start with room for the rounding of their sums.
@@ -142,7 +161,7 @@ class ImpactIndex:
             unseen -= tally(rows)
             ceilings = (gained + unseen * impacts[done])[allowed]
             floor = self._scores(query, allowed[np.argpartition(-ceilings, k)[:k]]).min()
-            possible = allowed[ceilings >= floor]
+            possible = allowed[ceilings >= float(floor)]
             if len(possible) <= k + _RESCORED_SHARE * len(allowed):
                 break
         self.postings_read += read[done]
@@ -150,12 +169,14 @@ class ImpactIndex:
 
 
 def _search(k: int, block: pa.Table, questions: pa.Table) -> pa.Table:
-    found = [np.empty((3, 0), np.int64)]
+    found = [np.empty((4, 0), np.int64)]
     if block.num_rows and questions.num_rows:
         block = block.sort_by("vec_id")
         ids, index = block["vec_id"].to_numpy(), ImpactIndex(*flat_lists(block["vector"]))
         values, bounds = flat_lists(questions["vector"])
         for query_id, query in zip(questions["vec_id"].to_numpy(), np.split(values, bounds[1:-1])):
             rows, scores = index.best(query, np.flatnonzero(ids != query_id), k)
-            found.append([np.full(len(rows), query_id), ids[rows], scores])
-    return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
+            fitting = np.clip(scores, -(2**63), 2**63 - 1)
+            columns = np.full(len(rows), query_id), ids[rows], fitting, np.sign(scores - fitting)
+            found.append([column.astype(np.int64) for column in columns])
+    return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score", "overflow"])

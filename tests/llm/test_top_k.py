@@ -4,6 +4,8 @@ import math
 import random
 
 import numpy as np
+import pytest
+from pyspark.errors import PySparkException
 
 from listingflow.llm.top_k import ImpactIndex, quantised, top_k
 from tests.support import tuples
@@ -25,7 +27,7 @@ def test_blocks_ties_and_odd_vectors_give_the_brute_force_ranking(spark):
     usable += [(n, usable[0][1]) for n in range(400, 600)]
     usable += [(600, []), (601, [0] * 12), (602, [5]), (603, [7] * 5000), (604, [2**31, 1 - 2**30])]
     usable += [(605, [2**31, -(2**30)]), (606, [2**31, 2 - 2**30]), usable[20]]
-    unusable = [(700, None), (720, [1, None]), (740, [2**40]), (None, [90] * 12)]
+    unusable = [(700, None), (720, [1, None]), (None, [90] * 12)]
     queries = [row for row in usable[:-1] if row[0] % 20 == 0 or row[0] > 600]
     vectors = spark.createDataFrame(usable + unusable, SCHEMA).selectExpr("*", "1 pair", "2 score")
     asked = spark.createDataFrame([*queries, queries[0], *unusable], SCHEMA)
@@ -52,6 +54,27 @@ def test_a_search_stops_early_and_still_finds_the_best():
 
 
 def test_components_are_rounded_down_and_must_be_finite(spark):
-    values = [0.5, -0.0001, math.nan, math.inf, 1e30, None]
+    values = [0.5, -0.0001, math.nan, math.inf, None, -(2.0**100)]
     rows = spark.createDataFrame([(values,)], "embedding array<float>")
-    assert tuples(rows.select(quantised("embedding", 1024))) == [([512, -1, *[None] * 4],)]
+    expected = [512, -1, None, None, None, -(2**110)]
+    assert tuples(rows.select(quantised("embedding", 1024))) == [(expected,)]
+
+
+def test_very_long_vectors_take_part_and_only_a_returned_overflow_is_refused(spark):
+    huge = 2.0**100
+    rows = [(0, [1.0, 1.0, 1.0]), (1, [3e6, 0.0]), (2, [0.5, 0.0]), (3, [huge, 7.0, -huge])]
+    rows += [(4, [-huge]), (5, [0.0, 0.0, 0.25, huge]), *((n, [-1.0 * n]) for n in range(6, 99))]
+    embeddings = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
+    vectors = embeddings.select("vec_id", quantised("embedding", 1024).alias("vector"))
+    exact = [(n, [int(1024 * x) for x in vector]) for n, vector in rows]
+    asked = vectors.where("vec_id = 0")
+    assert sorted(tuples(top_k(vectors, asked, 5))) == best(exact, exact[:1], 5)
+    with pytest.raises(PySparkException, match="score of 4 for 0 does not fit"):
+        top_k(vectors, asked, 98).collect()
+
+
+def test_products_beyond_the_range_of_doubles_are_still_ranked_exactly():
+    vectors = np.array([[1e300, -1e300, 3], [1, -1, 2], [-1e300, 0, 0], [2, -2, 5]])
+    index = ImpactIndex(vectors.ravel(), np.arange(5) * 3)
+    rows, scores = index.best(np.array([1e300, 1e300, 1]), np.arange(4), 3)
+    assert (rows.tolist(), scores.tolist()) == ([3, 0, 1], [5, 3, 2])
