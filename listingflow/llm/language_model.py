@@ -5,12 +5,15 @@ other words a group by their last letters. Within such a group a word's probabil
 count in the whole training corpus, plus one, so the model covers a vocabulary of any size. The
 counts stay in a distributed table; only the network, whose size is fixed, is broadcast.
 
-Training passes once over all training documents, in a few turns. In each turn every task trains a
-copy of the network on its share of documents, and the copies are averaged.
+Training passes once over all training documents, in a few turns. A hash deals the documents into
+*lessons* of about equal size, in a fixed order. In each turn, copies of the network learn one
+lesson each and are averaged. So the model depends on the documents alone, not on files, tasks or
+cores.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -30,19 +33,24 @@ from listingflow.llm.tasks import (
     settle,
     sum_vectors,
 )
-from listingflow.llm.words import LOWER_CASE, Words, hash_spans, split_words, text_bytes
+from listingflow.llm.words import LOWER_CASE, Words, cut_at, hash_spans, split_words, text_bytes
+from listingflow.session import MAX_SHUFFLE_PARTITIONS
+from listingflow.workspace import keep_as_parquet
 
 TURNS = 4
+LESSON_TOKENS = 600_000
 WINDOW_TOKENS = 16
 LEARNING_RATE = 0.02
 
 _ENDING_BYTES = 3
 
-# A task trains on this many tokens at a time, in so many lanes that they give about these updates.
-_TOKENS_AT_ONCE = 4_000_000
+# A lesson is cut into so many lanes that it gives about these updates.
 _UPDATES = 100
 _FEWEST_LANES, _MOST_LANES = 32, 500
 
+# The copies' shares of a weight are whole multiples of this, so that any order gives the same sum.
+_QUANTUM = 2.0**-40
+
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -52,12 +60,17 @@ class Symbols(NamedTuple):
     groups: int
     common: HashIndex
 
+    @property
+    def dtype(self) -> np.dtype:
+        """The smallest type that holds every symbol."""
+        return np.min_scalar_type(self.groups + len(self.common.keys))
+
     def of(self, texts: pa.Array, words: Words) -> np.ndarray:
         """The symbol of each word."""
         symbols = self.common.find(words.hashes) + 1 + self.groups
         rare = np.flatnonzero(symbols == self.groups)
         symbols[rare] = _group_symbols(self.groups, texts, words, rare)
-        return symbols.astype(np.min_scalar_type(self.groups + len(self.common.keys)))
+        return symbols.astype(self.dtype)
 
 
 class LanguageModel(NamedTuple):
@@ -82,11 +95,14 @@ def train_language_model(
     turns: int = TURNS,
     window: int = WINDOW_TOKENS,
     learning_rate: float = LEARNING_RATE,
+    lesson_tokens: int = LESSON_TOKENS,
 ) -> LanguageModel:
     """Count the words of all these documents, and train the network on all of them once.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased and told apart by 64-bit
     hashes, and one end for each row. A null text is an empty one, and repeated rows count again.
+    Texts of any length count whole, other columns are ignored, and an empty table gives a model
+    that knows no word.
     """
     docs, groups = id_and_text(docs), max(shape.symbols // 4, 1)
     counted = map_batches(docs, partial(_count_words, groups), "key bigint, symbol int, n bigint")
@@ -109,11 +125,12 @@ def train_language_model(
 
     weights = Network.from_counts(shape, masses).flat
     rates = np.linspace(learning_rate, learning_rate / 10, turns + 1)
+    lessons = _lessons(docs, symbols, turns, ceil(tokens / turns / lesson_tokens) or 1)
     for turn in range(turns):
-        share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(turns)) == turn).select("text")
-        shared = broadcast(docs.sparkSession, (symbols, shape, weights))
-        train = partial(_train, shared, window, tuple(rates[turn : turn + 2]))
-        total = sum_vectors(map_partitions(share, train, "vector binary"))
+        shared = broadcast(docs.sparkSession, (symbols.dtype, shape, weights))
+        train = partial(_train, shared, window, tuple(rates[turn : turn + 2]), tokens)
+        due = lessons.where(F.col("turn") == turn).select("symbols")
+        total = sum_vectors(map_partitions(due, train, "vector binary", heavy="symbols"))
         shared.destroy()
         if total[0]:
             weights = (total[1:] / total[0]).astype(np.float32)
@@ -131,7 +148,8 @@ def score_documents(
     ``score`` is the model's log10 probability of the whole text and its end, with the state carried
     from first word to last. ``base_score`` is that of the add-one unigram model on the same counts,
     and ``n_known`` counts the tokens seen in training. A null or empty text is just its end. Every
-    row is scored by its text alone, whatever its id, and other columns are ignored.
+    row is scored by its text alone, however long and whatever its id, so repeated rows get equal
+    results. Other columns are ignored, and an empty table gives no rows.
     """
     corpus = Corpus(id_and_text(docs), part_bytes)
     counts = corpus.answer(corpus.ask(_distinct_words), _look_up_counts, model.counts)
@@ -171,30 +189,45 @@ def _count_words(groups: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _streams(symbols: Symbols, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    pending = []
-    for batch in batches:
-        words = split_words(batch["text"], LOWER_CASE)
-        pending.append(np.insert(symbols.of(batch["text"], words), words.bounds[1:], END))
-        if sum(map(len, pending)) >= _TOKENS_AT_ONCE:
-            yield np.concatenate(pending)
-            pending = []
-    if pending:
-        yield np.concatenate(pending)
+def _lessons(docs: DataFrame, symbols: Symbols, turns: int, per_turn: int) -> DataFrame:
+    """Store each lesson's documents end to end as ``symbols``, with its ``turn``."""
+    drawn, count = docs.select("text", F.xxhash64("doc_id", "text").alias("draw")), turns * per_turn
+    lesson = F.pmod("draw", F.lit(count)).cast("int")
+    joined = F.expr("listagg(symbols) WITHIN GROUP (ORDER BY draw)").alias("symbols")
+    lessons = (
+        map_batches(drawn, partial(_encode, symbols), "draw bigint, symbols binary")
+        .withColumn("lesson", lesson)
+        .repartitionById(min(count, MAX_SHUFFLE_PARTITIONS), F.col("lesson"))
+        .groupBy("lesson")
+        .agg(joined)
+    )
+    return keep_as_parquet(lessons.withColumn("turn", F.col("lesson") % turns), "turn")
+
+
+def _encode(symbols: Symbols, batch: pa.RecordBatch) -> pa.RecordBatch:
+    words = split_words(batch["text"], LOWER_CASE)
+    stream = np.insert(symbols.of(batch["text"], words), words.bounds[1:], END)
+    bounds = (words.bounds + np.arange(len(words.bounds))) * stream.itemsize
+    encoded = cut_at(stream, bounds).cast(pa.binary())
+    return pa.record_batch({"draw": batch["draw"], "symbols": encoded})
 
 
 def _train(
-    shared: Broadcast, window: int, rates: tuple[float, float], batches: Iterator[pa.RecordBatch]
+    shared: Broadcast,
+    window: int,
+    rates: tuple[float, float],
+    all_tokens: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """The number of tokens that a task trained on, followed by its weights times that number."""
-    symbols, shape, weights = shared.value
-    network, tokens = Network(shape, weights), 0
-    for stream in _streams(symbols, batches):
+    """The summed shares of all tokens in a task's lessons, then the weights times those shares."""
+    dtype, shape, weights = shared.value
+    total = np.zeros(1 + len(weights))
+    for lesson in (lesson for batch in batches for lesson in batch["symbols"].to_pylist()):
+        network, stream = Network(shape, weights), np.frombuffer(lesson, dtype)
         lanes = min(max(len(stream) // (window * _UPDATES), _FEWEST_LANES), _MOST_LANES)
         network.train(stream, lanes, window, rates)
-        tokens += len(stream)
-    if tokens:
-        yield pa.record_batch({"vector": [(np.append(1.0, network.flat) * tokens).tobytes()]})
+        total += np.rint(np.append(1.0, network.flat) * (len(stream) / all_tokens / _QUANTUM))
+    yield pa.record_batch({"vector": [total.tobytes()]})
 
 
 def _distinct_words(docs: pa.Table) -> Entries:

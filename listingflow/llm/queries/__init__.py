@@ -78,7 +78,7 @@ def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability, under a model that has not seen a seventh of them."""
     docs, held_out = read(spark, data_dir, "documents"), in_fold(7, 2)
-    model = train_language_model(_texts(spark, data_dir).where(~held_out))
+    model = train_language_model(docs.where(~held_out))
     return score_documents(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),

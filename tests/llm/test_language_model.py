@@ -5,11 +5,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from listingflow.llm import gru
 from listingflow.llm.gru import END, Network, Shape
 from listingflow.llm.language_model import score_documents, train_language_model
+from listingflow.llm.words import LOWER_CASE, split_words
 from tests.llm.corpus import documents, odd_documents, words_of
 from tests.support import assert_same_rows, records
 
@@ -116,6 +118,52 @@ def test_the_model_learns_what_follows_three_words_later(spark, model):
     assert right["score"] > wrong["score"] + 5
 
 
+def test_a_word_by_word_network_gives_the_same_scores(spark, training_rows, model):
+    network = Network(model.shape, model.weights)
+    counts = Counter(word for _, text in training_rows for word in words_of(text, lower=True))
+
+    def symbols_of(words: list[str]) -> list[int]:
+        text = pa.array([" ".join(words)])
+        return model.symbols.of(text, split_words(text, LOWER_CASE)).tolist()
+
+    masses = Counter(range(1, 1 + model.symbols.groups))
+    for symbol, count in zip(symbols_of(list(counts)), counts.values()):
+        masses[symbol] += count + 1
+
+    def share(logits: np.ndarray, chosen: int) -> float:
+        return math.exp(logits[chosen]) / np.exp(logits).sum()
+
+    def log10_probability(words: list[str]) -> float:
+        state, read, total = np.zeros(model.shape.hidden), END, 0.0
+        for word, symbol in zip([*words, None], [*symbols_of(words), END]):
+            driven = np.append(network.embeddings[read], 1.0) @ network.inputs
+            recalled = state @ network.recurrent
+            reset, update = 1 / (1 + np.exp(-driven[:2] - recalled[:2]))
+            state = update * state + (1 - update) * np.tanh(driven[2] + reset * recalled[2])
+            (kind, member), read = divmod(symbol, model.shape.members), symbol
+            chance = share(np.append(state, 1) @ network.to_class[0], kind)
+            chance *= share(np.append(state, 1) @ network.to_member[kind], member)
+            total += math.log10(chance * (counts[word] + 1) / masses[symbol] if word else chance)
+        return total
+
+    texts = [" ".join(verse(random.Random(11))) + " AND unseen", *dict(odd_documents()).values()]
+    docs = documents(spark, list(enumerate(texts)))
+    scored = records(score_documents(docs, model).orderBy("doc_id"))
+    expected = [log10_probability(words_of(text, lower=True)) for text in texts]
+    assert [row["score"] for row in scored] == pytest.approx(expected, rel=1e-4)
+
+
+def test_how_the_input_is_partitioned_changes_no_weight(spark, training_rows):
+    docs = documents(spark, training_rows[7000:])
+    one, *others = (
+        train_language_model(docs.repartition(parts), SMALL, turns=2, lesson_tokens=20_000)
+        for parts in (1, 4, 16)
+    )
+    assert (one.weights != Network.from_counts(SMALL, one.masses).flat).any()
+    for other in others:
+        assert (other.weights == one.weights).all() and (other.masses == one.masses).all()
+
+
 def test_a_model_of_nothing_still_scores(spark):
     untrained = train_language_model(documents(spark, []))
     [row] = records(score_documents(documents(spark, [(1, "new words")]), untrained))
