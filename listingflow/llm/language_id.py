@@ -2,8 +2,11 @@
 
 The kernel of two texts is the number of distinct n-grams that both contain, over several lengths
 (a blended spectrum of presence bits), scaled so that a text's kernel with itself is 1. By Nyström's
-method each language's regression is a weighted sum of kernels with a few *landmark* texts. Those
-sums fold into one weight for each n-gram and language, so a batch is scored by a single product.
+method each language's regression is a weighted sum of kernels with a few *landmark* texts.
+
+A classifier holds only the landmarks of each n-gram, as sparse lists, and the weights of those
+sums. Each task folds the commonest n-grams into one weight for each language, so that a batch is
+scored by a matrix product. The rest, if any, reach the languages through their few landmarks.
 """
 
 from collections.abc import Iterator
@@ -14,12 +17,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from listingflow.llm.arrays import bounds_of, distinct, owners, slices
+from listingflow.llm.arrays import bounds_of, distinct, find, owners, ranges, slices
 from listingflow.llm.sampling import labelled_sample
-from listingflow.llm.tasks import broadcast, id_and_text, map_batches, map_partitions, sum_vectors
+from listingflow.llm.tasks import (
+    broadcast,
+    flat_lists,
+    id_and_text,
+    list_array,
+    map_batches,
+    map_partitions,
+    sum_vectors,
+)
 from listingflow.llm.words import text_bytes
 from listingflow.operators.skew import top_per
 
@@ -28,6 +39,10 @@ UNDETERMINED = "und"
 EXAMPLES_PER_LANGUAGE = 2_000
 LANDMARKS_PER_LANGUAGE = 32
 
+# The languages share so many landmarks and so much of their text, but each has one at least.
+MOST_LANDMARKS = 2048
+LANDMARK_BYTES = 4 * 1024**2
+
 # N-grams are of up to so many lower-cased UTF-8 bytes, and are told apart by a hash of these bits.
 _LONGEST_GRAM = 4
 _GRAM_BITS = 22
@@ -37,13 +52,35 @@ _GRAM_FACTOR = np.uint32(0x9E3779B1)
 _GROUP_BYTES = 128 * 1024
 _SMALLEST_TEXT_BYTES = 2 * 1024
 
+# A task folds so many weights, and holds so many kernels at a time.
+_CELLS = 2_000_000
+
+
+class Landmarks(NamedTuple):
+    """The ``grams``, commonest first, the ``holders`` of each, and what scales a landmark to 1."""
+
+    grams: np.ndarray
+    holders: np.ndarray
+    bounds: np.ndarray
+    scales: np.ndarray
+
+    @classmethod
+    def of(cls, held: np.ndarray, bounds: np.ndarray) -> "Landmarks":
+        """Invert the sets of n-grams of some texts."""
+        grams, counts = distinct(held)
+        commonest = np.argsort(-counts, kind="stable")
+        order = np.argsort(held)[ranges(bounds_of(counts)[commonest], counts[commonest])]
+        holders = owners(bounds).astype(np.min_scalar_type(len(bounds)))[order]
+        lists = bounds_of(counts[commonest]).astype(np.int32)
+        return cls(grams[commonest], holders, lists, np.diff(bounds) ** -0.5)
+
 
 class LanguageClassifier(NamedTuple):
-    """``weights`` has a column for each language, a row for each of the ``grams`` and one of 0s."""
+    """``duals`` has a row for each landmark and a column for each language."""
 
     languages: list[str]
-    grams: np.ndarray
-    weights: np.ndarray
+    landmarks: Landmarks
+    duals: np.ndarray
 
 
 def fit_languages(
@@ -54,33 +91,28 @@ def fit_languages(
 ) -> LanguageClassifier:
     """Learn from ``text`` and ``lang`` of at most ``examples_per_language`` documents of each.
 
-    Rows with a null id, text or language, and texts without a letter, teach nothing.
+    Rows with a null id, text or language, and texts without a letter, teach nothing, and copies of
+    a text count once. Examples count whole, but very long ones are the last to become landmarks.
+    Other columns are ignored, and an empty table gives a classifier that knows no language.
     """
     labels = docs.select("doc_id", F.col("lang").cast("string").alias("label"))
     examples = labelled_sample(docs, labels, examples_per_language)
     examples = examples.withColumn("text", F.make_valid_utf8("text"))
     examples = examples.where(F.col("text").rlike(r"\p{L}"))
-    landmarks = top_per(examples, ["label"], [F.xxhash64("text")], landmarks_per_language)
-    landmarks = landmarks.toArrow().sort_by([("label", "ascending"), ("place", "ascending")])
-    languages, count = landmarks["label"].unique().to_pylist(), landmarks.num_rows
+    examples = examples.withColumn("key", F.xxhash64("text", "label"))
+    named = examples.select("label").distinct().take(MOST_LANDMARKS + 1)
+    languages = sorted(row.label for row in named)
+    if len(languages) > MOST_LANDMARKS:
+        raise ValueError(f"There are more than {MOST_LANDMARKS} languages")
+    keys, landmarks = _choose_landmarks(examples, max(len(languages), 1), landmarks_per_language)
     if not languages:
-        return LanguageClassifier([], np.empty(0, np.uint32), np.zeros((1, 0), np.float32))
+        return LanguageClassifier([], landmarks, np.zeros((0, 0)))
 
-    sets = [(group.start + rows, grams) for group, rows, grams in _gram_sets(landmarks["text"])]
-    holders, held = map(np.concatenate, zip(*sets))
-    grams = distinct(held)[0]
-    presence = np.zeros((len(grams) + 1, count), bool)
-    presence[np.searchsorted(grams, held), holders] = True
-    scales = presence.sum(axis=0) ** -0.5
-
-    shared = broadcast(docs.sparkSession, (languages, grams, np.packbits(presence, 1), scales))
-    moments = sum_vectors(map_partitions(examples, partial(_moments, shared), "vector binary"))
+    shared = broadcast(docs.sparkSession, (languages, keys, landmarks))
+    equations = map_partitions(examples, partial(_normal_equations, shared, ridge), "vector binary")
+    matrix, targets = np.split(sum_vectors(equations).reshape(len(keys), -1), [len(keys)], axis=1)
     shared.destroy()
-    gram_matrix, targets = np.split(moments.reshape(count, -1), [count], axis=1)
-    between = _products(landmarks["text"], grams, presence.__getitem__) * scales
-    duals = np.linalg.lstsq(gram_matrix + ridge * between, targets)[0] * scales[:, None]
-    weights = np.stack([presence @ dual for dual in duals.T.astype(np.float32)], axis=1)
-    return LanguageClassifier(languages, grams, weights)
+    return LanguageClassifier(languages, landmarks, np.linalg.lstsq(matrix, targets)[0])
 
 
 def predict_languages(docs: DataFrame, classifier: LanguageClassifier) -> DataFrame:
@@ -88,11 +120,33 @@ def predict_languages(docs: DataFrame, classifier: LanguageClassifier) -> DataFr
 
     The score is the winning regression's estimate of its language's probability. Ties go to the
     first language by name. Texts that are null or have no letter get ``und`` and 0, as do all if
-    nothing was learned. Every row is judged by its text alone, and other columns are ignored.
+    nothing was learned. Every row is judged by its text alone, however long, so repeated rows get
+    equal results. Other columns are ignored, and an empty table gives no rows.
     """
     texts = id_and_text(docs).withColumn("text", F.make_valid_utf8("text"))
     predict = partial(_predict, broadcast(docs.sparkSession, classifier))
-    return map_batches(texts, predict, "doc_id bigint, lang_pred string, score double")
+    return map_partitions(texts, predict, "doc_id bigint, lang_pred string, score double")
+
+
+def _choose_landmarks(
+    examples: DataFrame, languages: int, per_language: int
+) -> tuple[np.ndarray, Landmarks]:
+    """The ``key`` of each landmark, in rising order, and their n-grams. No text is collected."""
+    count, budget = min(per_language, MOST_LANDMARKS // languages), LANDMARK_BYTES // languages
+    size = F.octet_length("text")
+    drawn = top_per(examples, ["label"], [F.greatest(size, F.lit(budget // count)), "key"], count)
+    spent = F.sum(size).over(Window.partitionBy("label").orderBy("place"))
+    chosen = drawn.withColumn("fits", (spent <= budget) | (F.col("place") == 1)).where("fits")
+    sets = map_batches(chosen.select("key", "text"), _list_grams, "key bigint, grams array<int>")
+    sets = sets.toArrow().sort_by("key")
+    return sets["key"].to_numpy(), Landmarks.of(*flat_lists(sets["grams"]))
+
+
+def _list_grams(batch: pa.RecordBatch) -> pa.RecordBatch:
+    sets = [(group.start + rows, grams) for group, rows, grams in _gram_sets(batch["text"])]
+    rows, grams = map(np.concatenate, zip(*sets))
+    bounds = np.searchsorted(rows, np.arange(len(batch) + 1))
+    return pa.record_batch({"key": batch["key"], "grams": list_array(bounds, grams.view(np.int32))})
 
 
 def _gram_sets(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -112,48 +166,77 @@ def _gram_sets(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]
         yield group, (pairs >> _GRAM_BITS).astype(np.intp), pairs & (2**_GRAM_BITS - 1)
 
 
-def _products(texts: pa.Array, known: np.ndarray, matrix_rows) -> np.ndarray:
-    """The texts' unit presence vectors times a matrix that has a row for each known n-gram.
-
-    ``matrix_rows`` gives its rows by number; the one after the last stands for all other n-grams.
+class _KernelProducts:
+    """Multiplies the kernels of texts with the landmarks by a matrix with a row for each."""
+
+    def __init__(self, landmarks: Landmarks, matrix: np.ndarray):
+        grams, self._holders, self._bounds, scales = landmarks
+        self._matrix = (matrix * scales[:, None]).astype(np.float32)
+        self._numbers = np.full(2**_GRAM_BITS, len(grams), np.int32)
+        self._numbers[grams] = np.arange(len(grams))
+        common = np.arange(min(len(grams), _CELLS // matrix.shape[1]))
+        step = _CELLS // len(matrix) + 1
+        shares = np.split(common, range(step, len(common), step))
+        rows = (self._by_landmarks(np.arange(len(share)), share, len(share)) for share in shares)
+        # The last row stands for all n-grams that are not folded.
+        self._folded = np.vstack([*rows, np.zeros_like(self._matrix[0])])
+
+    def of(self, texts: pa.Array) -> np.ndarray:
+        """A row of products for each text."""
+        products, columns = [], np.empty(len(self._folded), np.intp)
+        for group, rows, grams in _gram_sets(texts):
+            found, size = self._numbers[grams], group.stop - group.start
+            folded = np.minimum(found, len(self._folded) - 1)
+            active = np.flatnonzero(np.bincount(folded))
+            columns[active] = np.arange(len(active))
+            presence = np.zeros((size, len(active)), np.float32)
+            presence[rows, columns[folded]] = 1
+            product = presence @ self._folded[active]
+            if len(self._folded) < len(self._bounds):
+                rare = (found >= len(self._folded) - 1) & (found < len(self._bounds) - 1)
+                product += self._by_landmarks(rows[rare], found[rare], size)
+            sizes = np.diff(np.searchsorted(rows, np.arange(size + 1)))
+            products.append(product / np.sqrt(np.maximum(sizes, 1))[:, None])
+        return np.concatenate(products)
+
+    def _by_landmarks(self, rows: np.ndarray, grams: np.ndarray, size: int) -> np.ndarray:
+        """How many of these n-grams each row shares with each landmark, times the matrix."""
+        counts, width = self._bounds[grams + 1] - self._bounds[grams], len(self._matrix)
+        cells = np.repeat(rows * width, counts) + self._holders[ranges(self._bounds[grams], counts)]
+        shared = np.bincount(cells, minlength=size * width).reshape(size, width)
+        return shared.astype(np.float32) @ self._matrix
+
+
+def _normal_equations(
+    shared: Broadcast, ridge: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A task's share of K'K + ridge * W and of K'Y.
+
+    K holds the kernels of examples with landmarks, and W those of its rows that are landmarks.
     """
-    numbers = np.full(2**_GRAM_BITS, len(known), np.int32)
-    numbers[known] = np.arange(len(known))
-    products, columns = [], np.empty(len(known) + 1, np.intp)
-    for group, rows, grams in _gram_sets(texts):
-        found = numbers[grams]
-        active = np.flatnonzero(np.bincount(found))
-        columns[active] = np.arange(len(active))
-        presence = np.zeros((group.stop - group.start, len(active)), np.float32)
-        presence[rows, columns[found]] = 1
-        sizes = np.diff(np.searchsorted(rows, np.arange(len(presence) + 1)))
-        product = presence @ matrix_rows(active).astype(np.float32, copy=False)
-        products.append(product / np.sqrt(np.maximum(sizes, 1))[:, None])
-    return np.concatenate(products)
-
-
-def _moments(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's share of K'K and K'Y, for the kernels K of examples with landmarks."""
-    languages, grams, presence, scales = shared.value
-    total = np.zeros((len(scales), len(scales) + len(languages)))
-
-    def landmarks_with(numbers: np.ndarray) -> np.ndarray:
-        return np.unpackbits(presence[numbers], axis=1, count=len(scales))
-
+    languages, keys, landmarks = shared.value
+    kernels_with, total = None, np.zeros((len(keys), len(keys) + len(languages)))
+    for batch in batches:
+        kernels_with = kernels_with or _KernelProducts(landmarks, np.eye(len(keys)))
+        for some in pa.table(batch).to_batches(_CELLS // len(keys) + 1):
+            kernels = kernels_with.of(some["text"])
+            targets = np.eye(len(languages))[pc.index_in(some["label"], pa.array(languages))]
+            total += kernels.T @ np.hstack([kernels, targets])
+            own = find(keys, some["key"].to_numpy())
+            total[own[own >= 0], : len(keys)] += ridge * kernels[own >= 0]
+    if kernels_with:
+        yield pa.record_batch({"vector": [total.tobytes()]})
+
+
+def _predict(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    languages, landmarks, duals = shared.value
+    regressions = _KernelProducts(landmarks, duals) if languages else None
     for batch in batches:
-        kernels = _products(batch["text"], grams, landmarks_with) * scales
-        targets = np.eye(len(languages))[pc.index_in(batch["label"], pa.array(languages))]
-        total += kernels.T @ np.hstack([kernels, targets])
-    yield pa.record_batch({"vector": [total.tobytes()]})
-
-
-def _predict(shared: Broadcast, batch: pa.RecordBatch) -> pa.RecordBatch:
-    languages, grams, weights = shared.value
-    winners, scores = np.full(len(batch), len(languages)), np.zeros(len(batch))
-    if languages:
-        estimates = _products(batch["text"], grams, weights.__getitem__)
-        lettered = np.asarray(pc.match_substring_regex(batch["text"], r"\pL").fill_null(False))
-        winners[lettered] = estimates.argmax(axis=1)[lettered]
-        scores[lettered] = estimates.max(axis=1).clip(0, 1)[lettered]
-    names = pa.array([*languages, UNDETERMINED]).take(winners)
-    return pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": names, "score": scores})
+        winners, scores = np.full(len(batch), len(languages)), np.zeros(len(batch))
+        if regressions:
+            estimates = regressions.of(batch["text"])
+            lettered = np.asarray(pc.match_substring_regex(batch["text"], r"\pL").fill_null(False))
+            winners[lettered] = estimates.argmax(axis=1)[lettered]
+            scores[lettered] = estimates.max(axis=1).clip(0, 1)[lettered]
+        names = pa.array([*languages, UNDETERMINED]).take(winners)
+        yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": names, "score": scores})

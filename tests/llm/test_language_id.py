@@ -1,12 +1,13 @@
 """Language identification: against the kernel written out, and on held-out documents."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from listingflow.llm import queries
+from listingflow.llm import language_id, queries
 from listingflow.llm.language_id import fit_languages, predict_languages
 from listingflow.llm.sampling import labelled_sample
 from tests.llm.corpus import documents, odd_documents
@@ -43,7 +44,11 @@ def classifier(spark, examples):
     return fit_languages(frame(spark, LABELLED, [*examples, examples[0], *useless]), ridge=0.1)
 
 
-def test_with_every_example_a_landmark_it_is_kernel_ridge_regression(spark, examples, classifier):
+@pytest.mark.parametrize("folded_cells", [10**6, 60])
+def test_with_every_example_a_landmark_it_is_kernel_ridge_regression(
+    spark, examples, classifier, monkeypatch, folded_cells
+):
+    monkeypatch.setattr(language_id, "_CELLS", folded_cells)
     chance = random.Random(13)
     unseen = [sentence(chance, lang, 2).upper() for lang in [*SYLLABLES] * 5]
     known = [text for _, text, _ in examples]
@@ -72,6 +77,26 @@ def test_without_examples_every_language_is_undetermined(spark):
     assert tuples(predict_languages(documents(spark, [(1, "kalo")]), untrained)) == [(1, "und", 0)]
 
 
+def test_a_hundred_languages_are_learned_in_little_memory(spark):
+    chance, letters = random.Random(14), [chr(code) for code in range(0x100, 0x250)]
+    # Each made-up language draws on an alphabet of its own.
+    alphabets = [chance.sample(letters, 25) + [" "] * 4 for _ in range(100)]
+    sizes = [400_000] * 3 + [900] * 2597
+    rows = [
+        (n, "".join(chance.choices(alphabets[n % 100], k=size)), f"l{n % 100}")
+        for n, size in enumerate(sizes)
+    ]
+    docs = frame(spark, LABELLED, rows)
+    tracemalloc.start()
+    fitted = fit_languages(docs.where("doc_id < 2400"))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 250 * 1024**2
+    assert sum(array.nbytes for array in (*fitted.landmarks, fitted.duals)) < 20 * 1024**2
+    found = tuples(predict_languages(docs.where("doc_id >= 2400"), fitted))
+    assert sorted(row[:2] for row in found) == [row[::2] for row in rows[2400:]]
+
+
 def test_a_sample_is_bounded_for_each_label_and_weighted(spark):
     docs = spark.range(3000).selectExpr("id AS doc_id", "string(id) AS text", "id < 5 AS label")
     sample = labelled_sample(docs, docs, per_label=20).groupBy("label", "weight").count()
