@@ -1,131 +1,118 @@
-"""Exact nearest neighbours among sparse non-negative vectors, with a block-max inverted index.
+"""Exact nearest neighbours among sparse positive vectors, by Block-Max MaxScore.
 
-Vectors are numbered in blocks. A query opens blocks from the highest bound on their scores down, and
-stops at the first that cannot reach its k-th best score (Ding and Suel, 2011). Maxima per term would
-rule out hardly any block for a query of hundreds of words. So a block's bound is its highest rough
-product, for which the commonest terms are multiplied as a matrix in single precision.
-"""
+Vectors are numbered in blocks, and the inverted list of a common term stores its highest weight in
+each block (Ding and Suel, 2011). Such long lists hold most postings. A query reads only its short
+lists outright, and the maxima of the long ones bound what each block can still gain. Blocks are
+then finished from the highest bound down, and one that cannot reach the k-th best score is never
+read.
 
-from typing import NamedTuple
+A long list stores every block as a full row of weights, so that a batch of queries reads it at
+once.
+"""
 
 import numpy as np
 
-from listingflow.llm.arrays import bounds_of, find, owners, ranges, runs, slices
+from listingflow.llm.arrays import Sparse, bounds_of, owners, ranges, slices
 
 _BLOCK = 32
-_MOST_BLOCKS_AT_ONCE = 16
-_PRODUCTS_AT_ONCE = 8_000_000
-
-# Terms in this share of the vectors are quicker in the matrix. Any others use their postings.
-_COMMON_SHARE = 0.02
-_MOST_MATRIX_CELLS = 24_000_000
-
-
-class Sparse(NamedTuple):
-    """Vectors end to end: vector ``i`` has the terms and values from ``bounds[i]`` on."""
-
-    terms: np.ndarray
-    values: np.ndarray
-    bounds: np.ndarray
-
-    @property
-    def size(self) -> int:
-        """The number of vectors."""
-        return len(self.bounds) - 1
-
-    def take(self, rows: np.ndarray) -> "Sparse":
-        sizes = self.bounds[rows + 1] - self.bounds[rows]
-        entries = ranges(self.bounds[rows], sizes)
-        return Sparse(self.terms[entries], self.values[entries], bounds_of(sizes))
-
-
-class BlockMaxIndex(NamedTuple):
-    """Postings by *cell*, which is a term in a block, numbered ``term * blocks + block``."""
-
-    blocks: int
-    cells: np.ndarray
-    postings: Sparse
-    common: np.ndarray
-    matrix: np.ndarray
-
-    @classmethod
-    def of(cls, vectors: Sparse) -> "BlockMaxIndex":
-        """Index vectors. The more alike neighbouring ones are, the more blocks a search skips."""
-        blocks = vectors.size // _BLOCK + 1
-        holders = owners(vectors.bounds)
-        cells = vectors.terms.astype(np.int64) * blocks + holders // _BLOCK
-        order = np.argsort(cells, kind="stable")
-        postings = Sparse(holders[order], vectors.values[order], runs(cells[order]))
-        uses = np.bincount(vectors.terms)
-        common = np.argsort(-uses, kind="stable")[: _MOST_MATRIX_CELLS // (blocks * _BLOCK)]
-        common = np.sort(common[uses[common] >= _COMMON_SHARE * vectors.size])
-        matrix = _dense(vectors, common, blocks * _BLOCK)
-        return cls(blocks, cells[order[postings.bounds[:-1]]], postings, common, matrix)
-
-    def nearest(self, queries: Sparse, k: int) -> tuple[np.ndarray, np.ndarray]:
+
+# A list is long if it has at least so many postings for each block.
+_LONG_FROM = 3
+
+# The score to beat is raised after a query has finished so many blocks.
+_TURNS = (4, 16)
+
+_CELLS_AT_ONCE = 1_000_000
+_POSTINGS_AT_ONCE = 30_000
+
+# Products are rounded to so many bits. That hides the order of summing, so equal vectors tie.
+_EXACT_BITS = 40
+_ROOM = 1 + 2.0 ** (4 - _EXACT_BITS)
+
+
+class BlockMaxIndex:
+    """The inverted lists of some vectors, whose terms are numbered below ``terms``."""
+
+    def __init__(self, vectors: Sparse, terms: int):
+        lengths, blocks = np.bincount(vectors.terms, minlength=terms), vectors.size // _BLOCK + 1
+        self._rows = _alike_together(vectors, lengths)
+        long = np.flatnonzero(lengths >= _LONG_FROM * blocks)
+        self._list_of = np.full(terms, -1, np.int32)
+        self._list_of[long] = np.arange(len(long))
+
+        short, weights = self._split(vectors.take(self._rows), blocks * _BLOCK)
+        self._long = weights.reshape(blocks, _BLOCK, len(long))
+        self._maxima = self._long.max(axis=1)
+        order, lengths[long] = np.argsort(short.terms), 0
+        self._short = Sparse(owners(short.bounds)[order], short.values[order], bounds_of(lengths))
+
+    def nearest(self, queries: Sparse, k: int) -> Sparse:
         """For each query, the ``k`` vectors with the highest positive product, and the products.
 
-        Ties go to the earlier vector. Places that no vector fills hold -1 and 0.
+        The best comes first, and ties go to the earlier vector.
         """
-        found, scores = np.full((queries.size, k), -1), np.zeros((queries.size, k))
-        loads = bounds_of((np.diff(queries.bounds) * 8 + 2 * self.blocks) * _BLOCK)
-        for group in slices(loads, _PRODUCTS_AT_ONCE):
-            some = queries.take(np.arange(group.start, group.stop))
-            self._search(some, found[group], scores[group])
-        return found, scores
-
-    def _search(self, queries: Sparse, found: np.ndarray, scores: np.ndarray) -> None:
-        ceilings, k = self._ceilings(queries), found.shape[1]
-        order = np.argsort(-ceilings, axis=1)
-        ceilings = np.take_along_axis(ceilings, order, axis=1)
-        opened = 0
-        while True:
-            wave = ceilings[:, opened : opened + min(opened + 1, _MOST_BLOCKS_AT_ONCE)]
-            asking, step = np.nonzero((wave >= scores[:, -1:]) & (wave > 0))
-            if not len(asking):
-                return
-            blocks = order[asking, opened + step]
-            opened += wave.shape[1]
-            products = self._products(queries.take(asking), blocks)
-            visit, slot = np.nonzero((products >= scores[asking, -1:]) & (products > 0))
-
-            changed = np.unique(asking[visit])
-            rows = np.append(np.repeat(changed, k), asking[visit])
-            rivals = np.append(found[changed], blocks[visit] * _BLOCK + slot)
-            merits = np.append(scores[changed], products[visit, slot])
-            ranking = np.lexsort((rivals, -merits, rows))
-            best = ranking[runs(rows[ranking])[:-1, None] + np.arange(k)]
-            found[changed], scores[changed] = rivals[best], merits[best]
-
-    def _ceilings(self, queries: Sparse) -> np.ndarray:
-        """The most that each query can score in each block."""
-        rare, width = find(self.common, queries.terms) < 0, len(self.matrix)
-        lowest = queries.terms[rare].astype(np.int64) * self.blocks
-        firsts, ends = self.postings.bounds[self.cells.searchsorted([lowest, lowest + self.blocks])]
-        sizes = ends - firsts
-        met = ranges(firsts, sizes)
-        pairs = np.repeat(owners(queries.bounds)[rare] * width, sizes) + self.postings.terms[met]
-        gains = np.repeat(queries.values[rare], sizes) * self.postings.values[met]
-        rough = _dense(queries, self.common, queries.size) @ self.matrix.T
-        np.add.at(rough.reshape(-1), pairs, gains.astype(np.float32))
-        rounding = 1 + (np.diff(queries.bounds)[:, None] + 4) * float(np.finfo(np.float32).eps)
-        return rough.reshape(-1, self.blocks, _BLOCK).max(axis=2) * rounding
-
-    def _products(self, queries: Sparse, blocks: np.ndarray) -> np.ndarray:
-        """Each query's exact products with the vectors of one block."""
-        visits = owners(queries.bounds)
-        cells = find(self.cells, queries.terms.astype(np.int64) * self.blocks + blocks[visits])
-        met = cells >= 0
-        holders, weights, bounds = self.postings.take(cells[met])
-        sizes = np.diff(bounds)
-        pairs = np.repeat(visits[met] * _BLOCK, sizes) + holders % _BLOCK
-        gains = np.repeat(queries.values[met], sizes) * weights
-        return np.bincount(pairs, gains, queries.size * _BLOCK).reshape(-1, _BLOCK)
-
-
-def _dense(vectors: Sparse, terms: np.ndarray, rows: int) -> np.ndarray:
-    """The vectors' values for these sorted terms, as a matrix of so many rows."""
-    matrix, columns = np.zeros((rows, len(terms)), np.float32), find(terms, vectors.terms)
-    met = columns >= 0
-    matrix[owners(vectors.bounds)[met], columns[met]] = vectors.values[met]
-    return matrix
+        found = [(np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64))]
+        blocks, long_lists = self._maxima.shape
+        step = _CELLS_AT_ONCE // (blocks * _BLOCK + long_lists) + 1
+        for first in range(0, queries.size, step):
+            some = queries.take(np.arange(first, min(first + step, queries.size)))
+            scores, floors = self._scores(some, k)
+            asking, places = np.nonzero(scores > floors)
+            fractions, exponents = np.frexp(scores[asking, places])
+            products = np.ldexp(np.rint(fractions * 2**_EXACT_BITS), exponents - _EXACT_BITS)
+            rows, rivals = self._rows[places], np.bincount(asking, minlength=some.size)
+            best = ranges(bounds_of(rivals)[:-1], np.minimum(rivals, k))
+            best = np.lexsort((rows, -products, asking))[best]
+            found.append((rows[best], products[best], np.minimum(rivals, k)))
+        rows, products, sizes = map(np.concatenate, zip(*found))
+        return Sparse(rows, products, bounds_of(sizes))
+
+    def _split(self, vectors: Sparse, rows: int) -> tuple[Sparse, np.ndarray]:
+        """The vectors' entries for short lists, and those for long ones in so many full rows."""
+        is_long = self._list_of[vectors.terms] >= 0
+        long, full = vectors.where(is_long), np.zeros((rows, self._list_of.max(initial=-1) + 1))
+        full[owners(long.bounds), self._list_of[long.terms]] = long.values
+        return vectors.where(~is_long), full
+
+    def _scores(self, queries: Sparse, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each query's accumulators, and a floor below its k-th best above which they are exact."""
+        scores = np.zeros((queries.size, len(self._long) * _BLOCK))
+        short, weights = self._split(queries, queries.size)
+        self._read_short_lists(scores, short)
+        by_block = scores.reshape(queries.size, -1, _BLOCK)
+        ceilings = by_block.max(axis=2) + weights @ self._maxima.T
+        floors, order = np.zeros((queries.size, 1)), np.argsort(-ceilings, axis=1)
+        for start, end in zip((0, *_TURNS), (*_TURNS, None)):
+            due = np.zeros(ceilings.shape, bool)
+            np.put_along_axis(due, order[:, start:end], True, axis=1)
+            due &= ceilings > floors
+            for block in np.flatnonzero(due.any(axis=0)):
+                asking = np.flatnonzero(due[:, block])
+                by_block[asking, block] += self._read_block(block, weights[asking])
+            if end and min(end * _BLOCK, scores.shape[1]) >= k:
+                seen = by_block[np.arange(queries.size)[:, None], order[:, :end]]
+                floors = np.partition(seen.reshape(queries.size, -1), -k)[:, -k, None] / _ROOM
+        return scores, floors
+
+    def _read_short_lists(self, scores: np.ndarray, queries: Sparse) -> None:
+        holders, weights, bounds = self._short
+        starts, offsets = bounds[queries.terms], owners(queries.bounds) * np.intp(scores.shape[1])
+        sizes = bounds[queries.terms + 1] - starts
+        for part in slices(bounds_of(sizes), _POSTINGS_AT_ONCE):
+            postings = ranges(starts[part], sizes[part])
+            places = np.repeat(offsets[part], sizes[part]) + holders[postings]
+            gains = np.repeat(queries.values[part], sizes[part]) * weights[postings]
+            np.add.at(scores.ravel(), places, gains)
+
+    def _read_block(self, block: int, weights: np.ndarray) -> np.ndarray:
+        """What the long lists add to the vectors of one block, for queries with these weights."""
+        return weights @ self._long[block].T
+
+
+def _alike_together(vectors: Sparse, lengths: np.ndarray) -> np.ndarray:
+    """The vectors in order of their commonest term and its weight, which keeps maxima tight."""
+    filled = np.flatnonzero(np.diff(vectors.bounds))
+    rank = lengths[vectors.terms] * len(lengths) + vectors.terms
+    highest = np.maximum.reduceat(rank, vectors.bounds[filled])
+    weights = vectors.values[rank == np.repeat(highest, np.diff(vectors.bounds)[filled])]
+    return filled[np.lexsort((weights, highest))]

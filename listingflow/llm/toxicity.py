@@ -1,84 +1,72 @@
-"""Toxicity scores from a text's nearest labelled examples, by the cosine of TF-IDF vectors.
-
-A few insults make a long text toxic, and would drown among its other words. So a vector has two
-parts. The heavier has the words that the labels show to be far likelier in toxic texts, and one
-*background* term for the rest. In the lighter every word is a term, so that a copy or near copy of
-an example finds it even if none of its words is telling. The nearest examples vote, closer ones
-with more weight, and a logistic curve turns the vote into a probability. That curve is fitted on
-votes for examples that the voting model has not seen, not even for choosing its telling words.
+"""Toxicity scores from a text's nearest labelled examples, by the exact cosine of TF-IDF vectors.
+
+Every word of a text is a term, weighted as :mod:`listingflow.llm.word_weights` says. The examples
+are packed into *shards* of bounded size, which stay in a table. A task indexes one shard at a time
+and searches it for the texts that it reads, and the shards' nearest examples are merged. A word
+that the first shard lacks still adds to its text's length, so its weight is fetched by a join.
+
+The nearest examples vote: a toxic one its similarity, and any other 0. Closer ones have more
+weight, and a logistic curve turns the vote into a probability. That curve is fitted on each
+example's vote by the other folds, which have not seen it even for choosing their telling words.
 """
 
-import math
+import io
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listingflow.llm.arrays import HashIndex, bounds_of, distinct, mix, owners, runs, sums
-from listingflow.llm.block_max import BlockMaxIndex, Sparse
+from listingflow.llm.arrays import HashIndex, Sparse, owners, sums
+from listingflow.llm.block_max import BlockMaxIndex
 from listingflow.llm.sampling import labelled_sample
 from listingflow.llm.tasks import (
-    broadcast,
-    flat_lists,
     id_and_text,
+    identity,
     list_array,
-    map_batches,
     map_partitions,
-    sum_vectors,
+    settle,
+    unused_name,
 )
-from listingflow.llm.words import ALPHANUMERIC, split_words
+from listingflow.llm.word_weights import FOLDS, WordWeights, weigh_words, word_holders
+from listingflow.llm.words import ALPHANUMERIC, term_counts
+from listingflow.operators.skew import broadcast_if_small, lookup
 
-EXAMPLES_PER_LABEL = 20_000
+EXAMPLES_PER_LABEL = 2_000
 NEIGHBOURS = 7
 REJECT_FROM = 0.7
 
-# A term's G statistic must reach that of p = 0.001, and its rate among toxic texts this multiple.
-MIN_SIGNIFICANCE = 10.83
-MIN_RATE_RATIO = 20
-
-# More examples give more words a chance to look telling, so G must also grow with their logarithm.
-_SIGNIFICANCE_GROWTH = 1.5
+# The factor by which a telling word outweighs others of its rarity.
+EMPHASIS = 15.0
 
-# The share of a cosine that comes from the part in which every word is a term.
-_WORDING_SHARE = 0.2
-
-_FOLDS = 5
+# The text of the examples in one shard. Packed, it takes about as much; indexed, five times that.
+SHARD_BYTES = 16 * 1024**2
 
 # Added to every distance, so that an identical example does not get infinite weight.
-_NEAREST_DISTANCE = 0.05
+NEAREST_DISTANCE = 0.05
 
-_SCORES = (
-    "doc_id bigint, score double, "
-    "evidence array<struct<doc_id: bigint, similarity: double, toxic_share: double>>"
+# Products are negated, so that a plain sort puts the nearest first and breaks ties by id.
+_NEAREST = "nearest array<struct<negated: double, doc_id: bigint, toxic: boolean>>"
+_SEARCHED = (
+    f"doc_id bigint, text_hash bigint, {_NEAREST}, squares double, "
+    "other_terms array<bigint>, other_counts array<int>"
 )
 
 
-class Voters(NamedTuple):
-    """Indexed examples. Those with equal vectors are one entry, named by their smallest id.
-
-    ``terms`` maps each watched word's number to itself if it is telling, else to the background, 0.
-    """
-
-    terms: np.ndarray
-    idf: np.ndarray
-    index: BlockMaxIndex
-    doc_ids: np.ndarray
-    copies: np.ndarray
-    toxic_shares: np.ndarray
-
-
 class ToxicityModel(NamedTuple):
-    """The watched ``words``, who votes, and the ``calibration``'s intercept and slope."""
+    """The table of ``shards`` with their number, and the ``calibration``'s intercept and slope."""
 
-    words: HashIndex
-    voters: Voters
+    weights: WordWeights
+    emphasis: float
+    shards: DataFrame
+    shard_count: int
     neighbours: int
-    calibration: np.ndarray
+    calibration: tuple[float, float]
 
 
 def fit_toxicity(
@@ -86,233 +74,253 @@ def fit_toxicity(
     labels: DataFrame,
     examples_per_label: int = EXAMPLES_PER_LABEL,
     neighbours: int = NEIGHBOURS,
+    emphasis: float = EMPHASIS,
+    shard_bytes: int = SHARD_BYTES,
 ) -> ToxicityModel:
     """Learn from at most ``examples_per_label`` toxic and as many other documents.
 
-    ``labels`` has a ``doc_id`` and ``toxic``, 0 or 1. Document frequencies are counted over all
-    ``docs``, labelled or not. Null ids, labels and texts teach nothing, repeated labels and copies
-    of a text count once, and the labels of a document that is labelled both ways cancel out.
+    ``labels`` has a ``doc_id`` and ``toxic``, 0 or 1; other columns of both tables are ignored. A
+    word that a text has tf times weighs (1 + ln tf) times its IDF over all ``docs``, labelled or
+    not, times ``emphasis`` if it is telling. An emphasis of 1 gives plain TF-IDF.
+
+    Examples count whole, however long; more text only makes more shards. Null ids, labels and texts
+    teach nothing, repeated labels and copies of a text count once, and the labels of a document
+    that is labelled both ways cancel out. Empty tables give a model that scores every text 0.
     """
     verdicts = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("label"))
     agreed = F.when(F.min("label") == F.max("label"), F.max("label")).alias("label")
     examples = labelled_sample(docs, verdicts.groupBy("doc_id").agg(agreed), examples_per_label)
-    examples = examples.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)))
-    words, telling = _telling_words(examples)
-    shared = broadcast(docs.sparkSession, words)
-    schema = f"{examples.drop('text').schema.toDDL()}, terms array<bigint>, counts array<bigint>"
-    table = map_batches(examples, partial(_example_counts, shared), schema).toArrow()
-    idf = _inverse_frequencies(docs, shared)
-    shared.destroy()
-
-    table = table.sort_by([("doc_id", "ascending"), ("label", "ascending")])
-    counts = Sparse(flat_lists(table["terms"])[0], *flat_lists(table["counts"]))
-    ids, toxic, weights, folds = (
-        table[name].to_numpy() for name in ("doc_id", "label", "weight", "fold")
+    [size] = examples.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
+    count = ceil(size / shard_bytes)
+    examples = examples.withColumns(
+        {
+            "fold": F.pmod(F.xxhash64("text"), F.lit(FOLDS)),
+            "shard": F.pmod(F.hash("doc_id"), F.lit(max(count, 1))),
+        }
     )
-
-    def voters_without(fold: int) -> Voters:
-        rows = np.flatnonzero(folds != fold)
-        return _voters(counts.take(rows), ids[rows], toxic[rows], telling[:, fold], idf)
-
-    votes = np.zeros(len(ids))
-    for fold in range(_FOLDS):
-        rows = np.flatnonzero(folds == fold)
-        votes[rows] = _vote(voters_without(fold), counts.take(rows), neighbours)[0]
-    calibration = _logistic_fit(votes, toxic, weights)
-    return ToxicityModel(words, voters_without(_FOLDS), neighbours, calibration)
+    weights = weigh_words(id_and_text(docs), examples)
+    words = word_holders(examples, F.col("shard")).select("group", "term").distinct()
+    both = examples.groupBy("shard").cogroup(weights.added_to(words).groupBy("group"))
+    shards = settle(both.applyInArrow(_pack_shard, "shard int, packed binary"))
+    model = ToxicityModel(weights, emphasis, shards, count, neighbours, (-np.inf, 0.0))
+    return model._replace(calibration=_calibration(model)) if count else model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Each row's ``doc_id``, its whole text's ``score`` from 0 to 1, and the ``evidence`` for it.
+    """Each row's ``doc_id``, ``score`` from 0 to 1, the ``evidence`` for it, and its ``text_hash``.
+
+    The evidence lists the examples that voted, with their ``similarity`` and whether they are
+    ``toxic``: nearest first, and of equally near ones the smaller id. A text that shares no word
+    with any example, such as a null or empty one, has none and gets the lowest score.
 
-    The evidence lists the examples that voted, nearest first. A text without words, or a null one,
-    has none and gets the lowest score, which is 0 if nothing was learned. Ties between examples go
-    by a fixed order. Every row is scored by its text alone, and other columns are ignored.
+    Every row is scored by its whole text alone, however long, so repeated rows get equal results.
+    Other columns are ignored, and an empty table gives no rows. The texts are read once for each
+    shard, and never shuffled.
     """
-    score = partial(_scores, broadcast(docs.sparkSession, model))
-    return map_batches(id_and_text(docs), score, _SCORES)
+    texts = id_and_text(docs).withColumn("text_hash", F.xxhash64("text"))
+    shards = (model.shards.where(F.col("shard") == n).take(1) for n in range(model.shard_count))
+    passes = [_search_shard(texts, bytes(row.packed), model) for rows in shards for row in rows]
+    if passes:
+        found = _with_all_squares(passes[0], model)
+    else:
+        none = F.array().cast(_NEAREST.removeprefix("nearest "))
+        found = texts.withColumns({"nearest": none, "squares": F.lit(1.0)})
+    if further := [settle(rows.select("doc_id", "text_hash", "nearest")) for rows in passes[1:]]:
+        by_text = reduce(DataFrame.union, further).groupBy("doc_id", "text_hash")
+        merged = by_text.agg(_best(F.flatten(F.collect_set("nearest")), model).alias("further"))
+        found = lookup(found, merged, ["doc_id", "text_hash"])
+        found = found.withColumn("nearest", _best(F.concat("nearest", "further"), model))
+
+    intercept, slope = model.calibration
+    score = 0.5 + 0.5 * F.tanh((intercept + slope * _vote("evidence")) / 2)
+    judged = found.withColumn("evidence", _evidence(F.col("nearest"), F.col("squares")))
+    return judged.select("doc_id", score.alias("score"), "evidence", "text_hash")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = REJECT_FROM) -> DataFrame:
     """The rows, with all their columns, that :func:`score_toxicity` puts below the threshold."""
-    shared = broadcast(docs.sparkSession, model)
+    key = unused_name(docs, "identity")
+    toxic = score_toxicity(docs, model).where(F.col("score") >= threshold)
+    rejected = broadcast_if_small(toxic.select(identity(F.col("text_hash")).alias(key)).distinct())
+    return docs.withColumn(key, identity()).join(rejected, key, "left_anti").drop(key)
+
+
+class _Shard(NamedTuple):
+    """Examples by rising id, the counts of their words by number, and those words' figures."""
 
-    def accepted(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return batch.filter(_scores(shared, batch)["score"].to_numpy() < threshold)
+    doc_ids: np.ndarray
+    toxic: np.ndarray
+    folds: np.ndarray
+    stands_for: np.ndarray
+    numbers: np.ndarray
+    counts: np.ndarray
+    bounds: np.ndarray
+    terms: np.ndarray
+    idf: np.ndarray
+    telling: np.ndarray
 
-    return map_batches(docs, accepted, docs.schema)
+    @classmethod
+    def unpacked(cls, packed: bytes) -> "_Shard":
+        return cls(**np.load(io.BytesIO(packed)))
 
+    def packed(self) -> bytes:
+        np.savez(buffer := io.BytesIO(), **self._asdict())
+        return buffer.getvalue()
 
-def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many of a batch's texts hold each word, by *stratum*: twice the fold, plus the label."""
-    for batch in batches:
-        words = split_words(batch["text"], ALPHANUMERIC)
-        keys = distinct(words.hashes)[0]
-        numbers = HashIndex.of(keys).find(words.hashes).astype(np.int64)
-        word, row = np.divmod(distinct(numbers * len(batch) + words.rows)[0], len(batch))
-        cells, counts = distinct(word * 2 * _FOLDS + batch["stratum"].to_numpy()[row])
-        word, stratum = np.divmod(cells, 2 * _FOLDS)
-        yield pa.record_batch({"key": keys[word].view(np.int64), "stratum": stratum, "n": counts})
-
-
-def _is_telling(clean: np.ndarray, toxic: np.ndarray, all_clean: int, all_toxic: int) -> np.ndarray:
-    """Whether a word in so many of all clean and toxic texts is a sign of toxicity."""
-
-    def entropy(*counts: np.ndarray | int) -> np.ndarray:
-        spread = (count * np.log(np.maximum(count, 1)) for count in (sum(counts), *counts))
-        return next(spread) - sum(spread)
-
-    without = entropy(all_toxic - toxic, all_clean - clean)
-    statistic = 2 * (entropy(all_toxic, all_clean) - entropy(toxic, clean) - without)
-    likelier = toxic * all_clean >= MIN_RATE_RATIO * clean * all_toxic
-    required = max(MIN_SIGNIFICANCE, _SIGNIFICANCE_GROWTH * math.log1p(all_toxic + all_clean))
-    return likelier & (statistic >= required)
-
-
-def _test_words(sizes: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """In which tests each word is telling, from its and all texts' numbers by stratum."""
-    taking_part = 1 - np.eye(_FOLDS + 1, _FOLDS)
-    holders = np.tensordot(taking_part, flat_lists(batch["n"])[0].reshape(-1, _FOLDS, 2), (1, 1))
-    totals = taking_part @ sizes.reshape(_FOLDS, 2)
-    telling = np.stack([_is_telling(*held.T, *total) for held, total in zip(holders, totals)], 1)
-    tests = list_array(np.arange(len(batch) + 1) * (_FOLDS + 1), telling.ravel())
-    return pa.record_batch({"key": batch["key"], "telling": tests})
-
-
-def _telling_words(examples: DataFrame) -> tuple[HashIndex, np.ndarray]:
-    """All the examples' words, and whether each is telling without each fold and with all."""
-    stratum = (2 * F.col("fold") + F.col("label").cast("int")).alias("stratum")
-    examples, strata = examples.select("text", stratum), range(2 * _FOLDS)
-    sizes = dict(examples.groupBy("stratum").count().collect())
-    counted = map_partitions(examples, _document_frequencies, "key long, stratum long, n long")
-    cells = (F.sum(F.when(F.col("stratum") == s, F.col("n")).otherwise(0)) for s in strata)
-    table = counted.groupBy("key").agg(F.array(*cells).alias("n"))
-    test = partial(_test_words, np.array([sizes.get(s, 0) for s in strata]))
-    found = map_batches(table, test, "key long, telling array<boolean>", heavy="n").toArrow()
-    keys = found["key"].to_numpy().view(np.uint64)
-    telling = flat_lists(found["telling"])[0].astype(bool).reshape(-1, _FOLDS + 1)
-    return HashIndex.of(np.sort(keys)), telling[np.argsort(keys)]
-
-
-def _word_counts(watched: HashIndex, texts: pa.Array) -> Sparse:
-    """How often each text has each watched word, numbered from 1, and any other word, as 0."""
-    words = split_words(texts, ALPHANUMERIC)
-    cells, counts = distinct(words.rows.astype(np.int64) << 32 | watched.find(words.hashes) + 1)
-    rows, numbers = np.divmod(cells, 2**32)
-    return Sparse(numbers, counts, np.searchsorted(rows, np.arange(len(texts) + 1)))
-
-
-def _example_counts(shared: Broadcast, batch: pa.RecordBatch) -> pa.RecordBatch:
-    terms, counts, bounds = _word_counts(shared.value, batch["text"])
-    batch = batch.drop_columns("text").append_column("terms", list_array(bounds, terms))
-    return batch.append_column("counts", list_array(bounds, counts))
-
-
-def _inverse_frequencies(docs: DataFrame, watched: Broadcast) -> np.ndarray:
-    """The IDF of the background and of each watched word, over all documents."""
-    size = 1 + len(watched.value.keys)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size + 1)
-        for batch in batches:
-            found = _word_counts(watched.value, batch["text"])
-            holders = np.bincount(found.terms, minlength=size)
-            # The background is as common as having words at all.
-            holders[0] = np.count_nonzero(np.diff(found.bounds))
-            total += np.append(holders, len(batch))
-        yield pa.record_batch({"vector": [total.tobytes()]})
-
-    counts = sum_vectors(map_partitions(id_and_text(docs), count, "vector binary"))
-    *holders, documents = np.resize(counts, size + 1)
-    return np.log1p((1 + documents) / np.add(holders, 1))
-
-
-def _term_counts(counts: Sparse, terms: np.ndarray) -> Sparse:
-    cells = owners(counts.bounds).astype(np.int64) << 32 | terms[counts.terms]
-    cells, which = np.unique(cells, return_inverse=True)
-    rows, merged = np.divmod(cells, 2**32)
-    bounds = np.searchsorted(rows, np.arange(len(counts.bounds)))
-    return Sparse(merged, np.bincount(which, counts.values), bounds)
-
-
-def _unit_vectors(counts: Sparse, terms: np.ndarray, idf: np.ndarray) -> Sparse:
-    """Both parts of each text's vector. The lighter part's terms are numbered after the others."""
-    signs = _term_counts(counts, terms)
-    heavy, light = ((1 + np.log(part.values)) * idf[part.terms] for part in (signs, counts))
-    # Words that no example has can match nothing. Each adds to the length as a rarest word would.
-    light = np.where(counts.terms == 0, np.sqrt(counts.values) * idf.max(), light)
-
-    def scaled(weights: np.ndarray, bounds: np.ndarray, share: float) -> np.ndarray:
-        return weights * np.sqrt(share / sums(weights**2, bounds, float)[owners(bounds)])
-
-    heavy = scaled(heavy, signs.bounds, 1 - _WORDING_SHARE)
-    light = scaled(light, counts.bounds, _WORDING_SHARE)
-    order = np.argsort(np.append(owners(signs.bounds), owners(counts.bounds)), kind="stable")
-    numbers = np.append(signs.terms, counts.terms + len(idf))
-    return Sparse(numbers[order], np.append(heavy, light)[order], signs.bounds + counts.bounds)
-
-
-def _voters(
-    counts: Sparse, ids: np.ndarray, toxic: np.ndarray, telling: np.ndarray, idf: np.ndarray
-) -> Voters:
-    terms = np.arange(len(idf)) * np.append(False, telling)
-    vectors = _unit_vectors(counts, terms, idf)
-
-    entry_hashes = mix(mix(vectors.values.view(np.uint64)) + vectors.terms.astype(np.uint64))
-    digests = sums(entry_hashes, vectors.bounds, np.uint64)
-    _, firsts, which, copies = np.unique(
-        digests, return_index=True, return_inverse=True, return_counts=True
-    )
-    # Vectors that share their heaviest term are indexed side by side, by its weight.
-    rows = owners(vectors.bounds)
-    heaviest = np.lexsort((vectors.values, rows))[runs(rows)[1:] - 1]
-    leading = np.zeros((2, counts.size))
-    leading[:, rows[heaviest]] = vectors.values[heaviest], vectors.terms[heaviest]
-    order = np.lexsort(leading[:, firsts])
-    shares = np.bincount(which, toxic) / copies
-    index = BlockMaxIndex.of(vectors.take(firsts[order]))
-    return Voters(terms, idf, index, ids[firsts[order]], copies[order], shares[order])
-
-
-def _vote(voters: Voters, counts: Sparse, neighbours: int) -> tuple[np.ndarray, pa.Array]:
-    """The weighted share of toxic examples among each text's nearest, and who those are."""
-    vectors = _unit_vectors(counts, voters.terms, voters.idf)
-    found, similarities = voters.index.nearest(vectors, neighbours)
-    # An entry takes a seat for each of its examples, until all seats are taken.
-    taken = np.minimum(np.cumsum(np.append(voters.copies, 0)[found], axis=1), neighbours)
-    seats = np.diff(taken, axis=1, prepend=0)
-    weights = seats / (1 - similarities + _NEAREST_DISTANCE) ** 2
-    shares = np.append(voters.toxic_shares, 0)[found]
-    votes = (weights * shares).sum(axis=1) / np.maximum(weights.sum(axis=1), 1e-9)
-    voted = seats > 0
-    evidence = pa.StructArray.from_arrays(
-        [voters.doc_ids[found[voted]], similarities[voted], shares[voted]],
-        ["doc_id", "similarity", "toxic_share"],
+    def word_weights(self, emphasis: float, without_fold: int) -> np.ndarray:
+        return self.idf * np.where(self.telling >> without_fold & 1, emphasis, 1)
+
+    def word_counts(self, rows: np.ndarray) -> Sparse:
+        return Sparse(self.numbers, self.counts, self.bounds).take(rows)
+
+
+def _pack_shard(examples: pa.Table, words: pa.Table) -> pa.Table:
+    examples = examples.sort_by("doc_id")
+    words = words.take(np.argsort(words["term"].to_numpy().view(np.uint64)))
+    terms, idf, telling = (words[name].to_numpy() for name in ("term", "idf", "telling"))
+    hashes, counts, bounds = term_counts(examples["text"], ALPHANUMERIC)
+    shard = _Shard(
+        *(examples[name].to_numpy() for name in ("doc_id", "label", "fold", "weight")),
+        *(HashIndex.of(terms.view(np.uint64)).find(hashes), counts.astype(np.int32), bounds),
+        *(terms.view(np.uint64), idf, telling.astype(np.uint8)),
     )
-    return votes, list_array(bounds_of(voted.sum(axis=1)), evidence)
+    return pa.table({"shard": examples["shard"][:1], "packed": [shard.packed()]})
+
 
+def _tf_idf(counts: Sparse, weights: np.ndarray) -> tuple[Sparse, np.ndarray]:
+    """The vectors for some word counts, and their squared lengths."""
+    values = (1 + np.log(counts.values)) * weights[counts.terms]
+    return counts._replace(values=values), sums(values**2, counts.bounds, float)
 
-def _logistic(line: np.ndarray, votes: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh((line[0] + line[1] * np.sqrt(votes)) / 2)
 
+class _Voters:
+    """The index of a shard's examples: all of them, or those outside one fold."""
 
-def _logistic_fit(votes: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Platt's scaling by Newton's method. His softened targets keep the slope finite."""
+    def __init__(self, shard: _Shard, emphasis: float, without_fold: int = FOLDS):
+        rows = np.flatnonzero(shard.folds != without_fold)
+        self._doc_ids, self._toxic = shard.doc_ids[rows], shard.toxic[rows]
+        self._words = HashIndex.of(shard.terms)
+        self._weights = shard.word_weights(emphasis, without_fold)
+        vectors, squares = _tf_idf(shard.word_counts(rows), self._weights)
+        np.divide(vectors.values, np.sqrt(squares)[owners(vectors.bounds)], out=vectors.values)
+        self._index = BlockMaxIndex(vectors, len(shard.terms))
+
+    def search(self, words: Sparse, k: int) -> tuple[pa.Array, np.ndarray, Sparse]:
+        """Each text's nearest examples, its squared length in the shard's words, and its others."""
+        numbers = self._words.find(words.terms)
+        vectors, squares = _tf_idf(words._replace(terms=numbers).where(numbers >= 0), self._weights)
+        rows, products, bounds = self._index.nearest(vectors, k)
+        columns = {"negated": -products, "doc_id": self._doc_ids[rows], "toxic": self._toxic[rows]}
+        nearest = list_array(bounds, pa.record_batch(columns).to_struct_array())
+        return nearest, squares, words.where(numbers < 0)
+
+
+def _search_shard(texts: DataFrame, packed: bytes, model: ToxicityModel) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(packed)
+    search = partial(_search_batches, shared, model.emphasis, model.neighbours)
+    return map_partitions(texts, search, _SEARCHED)
+
+
+def _search_batches(
+    shared: Broadcast, emphasis: float, k: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    voters = None
+    for batch in batches:
+        voters = voters or _Voters(_Shard.unpacked(shared.value), emphasis)
+        nearest, squares, others = voters.search(term_counts(batch["text"], ALPHANUMERIC), k)
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "text_hash": batch["text_hash"],
+                "nearest": nearest,
+                "squares": squares,
+                "other_terms": list_array(others.bounds, others.terms.view(np.int64)),
+                "other_counts": list_array(others.bounds, others.values.astype(np.int32)),
+            }
+        )
+
+
+def _with_all_squares(searched: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Add to each row's ``squares`` those of its words outside the shard."""
+    searched = settle(searched.withColumn("row", F.monotonically_increasing_id()))
+    others = searched.select("row", F.inline(F.arrays_zip("other_terms", "other_counts")))
+    others = model.weights.added_to(others.toDF("row", "term", "count"))
+    emphasis = F.when(F.getbit("telling", F.lit(FOLDS)) == 1, model.emphasis).otherwise(1.0)
+    weight = (1 + F.log("count")) * F.col("idf") * emphasis
+    rests = others.groupBy("row").agg(F.sum(weight * weight).alias("rest"))
+    whole = searched.join(rests, "row", "left")
+    return whole.withColumn("squares", F.col("squares") + F.zeroifnull("rest"))
+
+
+def _best(nearest: Column, model: ToxicityModel) -> Column:
+    return F.slice(F.sort_array(nearest), 1, model.neighbours)
+
+
+def _evidence(nearest: Column, squares: Column) -> Column:
+    def witness(example: Column) -> Column:
+        similarity = F.least(-example.negated / F.sqrt(squares), F.lit(1.0)).alias("similarity")
+        return F.struct(example.doc_id.alias("doc_id"), similarity, example.toxic.alias("toxic"))
+
+    return F.transform(nearest, witness)
+
+
+def _vote(evidence: str) -> Column:
+    """The mean of the examples' votes, weighted by inverse squared distance."""
+
+    def weight(example: Column) -> Column:
+        return (1 - example.similarity + NEAREST_DISTANCE) ** -2
+
+    toxic = F.filter(evidence, lambda example: example.toxic)
+    votes = F.aggregate(toxic, F.lit(0.0), lambda total, one: total + weight(one) * one.similarity)
+    weights = F.aggregate(evidence, F.lit(0.0), lambda total, one: total + weight(one))
+    return F.zeroifnull(F.try_divide(votes, weights))
+
+
+def _calibration(model: ToxicityModel) -> tuple[float, float]:
+    """Fit the curve on held-out votes. Each pair of shards is searched by a task of its own."""
+    partner = F.explode(F.sequence(F.lit(0), F.lit(model.shard_count - 1)))
+    asking = model.shards.select("shard", partner, "packed").toDF("asker", "voter", "packed")
+    voting = model.shards.select(partner, "shard", "packed").toDF("asker", "voter", "packed")
+    search = partial(_search_folds, model.emphasis, model.neighbours)
+    pairs = asking.groupBy("asker", "voter").cogroup(voting.groupBy("asker", "voter"))
+    found = pairs.applyInArrow(
+        lambda asker, voter: search(asker, voter),
+        f"doc_id bigint, toxic boolean, stands_for double, squares double, {_NEAREST}",
+    )
+    evidence = _evidence(_best(F.flatten(F.collect_list("nearest")), model), F.col("squares"))
+    merged = found.groupBy(found.columns[:-1]).agg(evidence.alias("evidence"))
+    votes = merged.select(_vote("evidence"), "toxic", "stands_for", "doc_id").toArrow()
+    return _logistic_fit(*(column.to_numpy() for column in votes.sort_by("doc_id").columns[:3]))
+
+
+def _search_folds(emphasis: float, k: int, *pair: pa.Table) -> pa.Table:
+    """For each example of one shard, the nearest of the other folds in another."""
+    asker, voter = (_Shard.unpacked(side["packed"][0].as_py()) for side in pair)
+    found = []
+    for fold in range(FOLDS):
+        rows = np.flatnonzero(asker.folds == fold)
+        counts = asker.word_counts(rows)
+        words = counts._replace(terms=asker.terms[counts.terms])
+        columns = {
+            "doc_id": asker.doc_ids[rows],
+            "toxic": asker.toxic[rows],
+            "stands_for": asker.stands_for[rows],
+            "squares": _tf_idf(counts, asker.word_weights(emphasis, fold))[1],
+            "nearest": _Voters(voter, emphasis, fold).search(words, k)[0],
+        }
+        found.append(pa.table(columns))
+    return pa.concat_tables(found)
+
+
+def _logistic_fit(votes: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
+    """Platt's scaling by Newton's method. Its softened targets keep the slope finite."""
     if not toxic.any():
-        return np.array([-np.inf, 0])
+        return -np.inf, 0.0
     targets = np.where(toxic, 1 - 1 / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
-    features, line = np.stack([np.ones(len(votes)), np.sqrt(votes)]), np.zeros(2)
+    features, line = np.stack([np.ones(len(votes)), votes]), np.zeros(2)
     for _ in range(50):
-        fitted = _logistic(line, votes)
+        fitted = 0.5 + 0.5 * np.tanh(line @ features / 2)
         curvature = (features * weights * fitted * (1 - fitted)) @ features.T + 1e-6 * np.eye(2)
         step = np.linalg.solve(curvature, features @ (weights * (targets - fitted)))
         line += step / max(np.abs(step).max() / 2, 1)
-    return np.array([line[0], max(line[1], 0)])
-
-
-def _scores(shared: Broadcast, batch: pa.RecordBatch) -> pa.RecordBatch:
-    model = shared.value
-    counts = _word_counts(model.words, batch["text"])
-    votes, evidence = _vote(model.voters, counts, model.neighbours)
-    scores = _logistic(model.calibration, votes)
-    return pa.record_batch({"doc_id": batch["doc_id"], "score": scores, "evidence": evidence})
+    return float(line[0]), max(float(line[1]), 0.0)

@@ -88,6 +88,30 @@ def test_results_are_the_same_after_all_shuffle_output_is_lost(spark, corpus_dir
     assert sorted(result.collect()) == before
 
 
+@pytest.mark.parametrize(
+    "query, folds, fold, table, column, other",
+    [
+        (queries.language_model_scores, 7, 2, "documents", "text", "another text"),
+        (queries.languages, 4, 2, "documents", "lang", "xx"),
+        (queries.toxicity_scores, 3, 1, "labels", "toxic", 1),
+    ],
+)
+def test_nothing_is_learned_from_held_out_rows(
+    spark, sample, corpus_dir, tmp_path, query, folds, fold, table, column, other
+):
+    def is_held_out(row: dict) -> bool:
+        return zlib.crc32(str(row["doc_id"]).encode()) % folds == fold
+
+    before = records(query(spark, corpus_dir))
+    assert [row["held_out"] for row in before] == list(map(is_held_out, before))
+    rows = [row | {column: other} if is_held_out(row) else row for row in sample[table].to_pylist()]
+    changed = {table: pa.Table.from_pylist(rows, sample[table].schema)}
+    after = query(spark, write_folder(tmp_path, **sample | changed))
+    if column == "text":
+        after, before = after.where("NOT held_out"), [row for row in before if not row["held_out"]]
+    assert_same_rows(after, before)
+
+
 def test_the_byte_pair_digests_are_those_of_the_library(spark, sample, corpus_dir):
     library, expected = Tokenizer.from_file(queries.tokenizer_path(queries.BYTE_PAIR_FILE)), []
     for document in sample["documents"].to_pylist():

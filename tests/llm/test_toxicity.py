@@ -1,16 +1,25 @@
 """Toxicity: the index against scoring every example, and the scores on held-out documents."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from listingflow.llm import queries
-from listingflow.llm.arrays import bounds_of
-from listingflow.llm.block_max import BlockMaxIndex, Sparse
-from listingflow.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
-from tests.llm.corpus import assert_kept, documents, odd_documents, prose
+from listingflow.llm.arrays import Sparse, bounds_of
+from listingflow.llm.block_max import BlockMaxIndex
+from listingflow.llm.toxicity import EMPHASIS, drop_toxic, fit_toxicity, score_toxicity
+from tests.llm.corpus import (
+    alphanumeric_words,
+    assert_kept,
+    documents,
+    odd_documents,
+    prose,
+    skewed_prose,
+)
 from tests.support import frame, records, tuples
 
 LABELS = "doc_id bigint, toxic int"
@@ -37,28 +46,90 @@ def model(spark):
     return fit_toxicity(docs, frame(spark, LABELS, labels), examples_per_label=200)
 
 
-def test_the_index_finds_exactly_the_nearest_also_among_ties():
-    random_numbers = np.random.default_rng(2)
-    matrix = random_numbers.integers(1, 5, (1300, 40)) * (random_numbers.random((1300, 40)) < 0.06)
-    examples, asked = matrix[:1000].astype(float), matrix[1000:].astype(float)
-    found, scores = BlockMaxIndex.of(sparse(examples)).nearest(sparse(asked), k=6)
+def assert_nearest(index: BlockMaxIndex, examples: np.ndarray, asked: np.ndarray, k: int) -> None:
     products = asked @ examples.T
-    nearest = np.argsort(-products, axis=1, kind="stable")[:, :6]
-    assert (scores == np.take_along_axis(products, nearest, axis=1)).all()
-    assert (found == np.where(scores > 0, nearest, -1)).all()
-
-
-def test_blocks_that_cannot_matter_stay_closed(monkeypatch):
-    opened, products = [], BlockMaxIndex._products
-
-    def recording(index, queries, blocks):
-        opened.extend(blocks)
-        return products(index, queries, blocks)
-
-    monkeypatch.setattr(BlockMaxIndex, "_products", recording)
-    index = BlockMaxIndex.of(sparse(np.arange(1.0, 3201)[:, None]))
-    assert index.nearest(sparse(np.ones((1, 1))), k=2)[0].tolist() == [[3199, 3198]]
-    assert len(opened) == 1
+    nearest = np.argsort(-products, axis=1, kind="stable")[:, :k]
+    expected = np.take_along_axis(products, nearest, axis=1)
+    found, scores, bounds = index.nearest(sparse(asked), k)
+    assert found.tolist() == nearest[expected > 0].tolist()
+    assert scores == pytest.approx(expected[expected > 0], rel=1e-11)
+    assert (np.diff(bounds) == (expected > 0).sum(axis=1)).all()
+
+
+@pytest.mark.parametrize("size, k", [(1000, 6), (1000, 2000), (3, 6), (0, 1)])
+def test_the_index_finds_exactly_the_nearest_also_among_ties(size, k):
+    random_numbers, shares = np.random.default_rng(2), np.geomspace(0.001, 0.3, 80)
+    held = random_numbers.random((1300, 80)) < shares
+    matrix = held * random_numbers.integers(1, 5, held.shape)
+    examples, asked = matrix[:size].astype(float), matrix[1000:].astype(float)
+    assert_nearest(BlockMaxIndex(sparse(examples), 80), examples, asked, k)
+
+
+def postings_skipped(examples: np.ndarray, asked: np.ndarray, k: int) -> float:
+    """The share of the postings in the queries' lists that an exact search leaves unread."""
+    index = BlockMaxIndex(sparse(examples), examples.shape[1])
+    postings, read_block = (asked > 0).sum(axis=0) * (examples > 0).sum(axis=0), index._read_block
+    read = [postings[index._list_of < 0].sum()]
+
+    def recording(block: int, weights: np.ndarray) -> np.ndarray:
+        read.append((weights > 0).sum(axis=0) @ (index._long[block] > 0).sum(axis=0))
+        return read_block(block, weights)
+
+    index._read_block = recording
+    assert_nearest(index, examples, asked, k)
+    return 1 - sum(read) / postings.sum()
+
+
+def test_blocks_that_cannot_matter_stay_closed():
+    assert postings_skipped(np.arange(1.0, 3201)[:, None], np.ones((1, 1)), k=2) > 0.95
+
+
+def test_postings_are_skipped_for_texts_with_rare_and_common_words():
+    random_numbers, ranks = np.random.default_rng(3), np.arange(1, 3001)
+    counts = random_numbers.poisson(np.geomspace(2, 30, 2100)[:, None] / ranks)
+    idf = np.log1p(2100 / (1 + (counts > 0).sum(axis=0)))
+    weights = np.log1p(counts) * idf * np.where(ranks % 100 == 0, EMPHASIS, 1)
+    vectors = random_numbers.permutation(weights / np.linalg.norm(weights, axis=1, keepdims=True))
+    assert postings_skipped(vectors[:2000], vectors[2000:], k=7) > 1 / 3
+    assert postings_skipped(vectors[:2000], vectors[:100], k=1) > 2 / 3
+
+
+@pytest.mark.parametrize("emphasis, shard_bytes, shards", [(1, 10**7, 1), (EMPHASIS, 70_000, 3)])
+def test_neighbours_and_scores_equal_a_plain_cosine(spark, emphasis, shard_bytes, shards):
+    chance = random.Random(19)
+    texts = [skewed_prose(chance, chance.randint(20, 200)) for _ in range(400)]
+    # Clean texts have all the other words of the toxic ones, so only the insults can be telling.
+    texts[::4] = [one[::2] + other[::2] for one, other in zip(texts[1::4], texts[2::4])]
+    rows = [(n, " ".join(words + INSULTS * (n % 4 == 0))) for n, words in enumerate(texts)]
+    labels = frame(spark, LABELS, [(n, int(n % 4 == 0)) for n in range(300)])
+    fitted = fit_toxicity(documents(spark, rows), labels, 300, 5, emphasis, shard_bytes)
+    assert fitted.shard_count == shards
+    assert fitted.weights.table.where("telling >= 32").count() == len(INSULTS)
+
+    holders = Counter(word for _, text in rows for word in set(alphanumeric_words(text)))
+    telling = alphanumeric_words(" ".join(INSULTS))
+
+    def unit_vector(text: str) -> dict[str, float]:
+        weights = {
+            word: (1 + math.log(count))
+            * math.log1p(401 / (max(holders[word], 1) + 1))
+            * (emphasis if word in telling else 1)
+            for word, count in Counter(alphanumeric_words(text)).items()
+        }
+        return {word: weight / math.hypot(*weights.values()) for word, weight in weights.items()}
+
+    asked = [*rows[280:], (400, "w1 w2 w77 unheard unheard grobnik")]
+    examples = [unit_vector(text) for _, text in rows[:300]]
+    scored = records(score_toxicity(documents(spark, asked), fitted).orderBy("doc_id"))
+    for row, own in zip(scored, (unit_vector(text) for _, text in asked), strict=True):
+        cosines = [sum(own[w] * other[w] for w in own.keys() & other.keys()) for other in examples]
+        nearest = sorted(range(300), key=lambda n: -cosines[n])[:5]
+        evidence = [(n, pytest.approx(cosines[n], rel=1e-9), n % 4 == 0) for n in nearest]
+        assert [tuple(example.values()) for example in row["evidence"]] == evidence
+        weights = [(1.05 - cosines[n]) ** -2 for n in nearest]
+        vote = np.average([n % 4 == 0 for n in nearest], weights=weights)
+        odds = math.exp(fitted.calibration[0] + fitted.calibration[1] * vote)
+        assert row["score"] == pytest.approx(odds / (1 + odds), rel=1e-6)
 
 
 def test_insults_at_the_very_end_are_found_with_evidence(spark, model):
