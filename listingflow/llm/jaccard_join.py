@@ -4,15 +4,17 @@
    a token of their *prefixes*, so a document whose prefix is all its own is done.
 2. Equal sets become one node. Nodes are dealt into blocks of bounded size, with likely near copies
    together, and a crowd is split over as many blocks as it needs.
-3. A node is sent as a query to blocks that hold one of its prefix tokens, where a T-occurrence
-   search finds the members with the required overlap.
+3. A node is sent as a query to blocks that hold one of its prefix tokens. At first only a short
+   sketch travels, which rules out nearly all members that merely share its template.
+4. Where any are left, the sets follow, and a T-occurrence search among those members finds the
+   ones with the required overlap.
 
 A first search looks for a single link in one block per token, which joins most of a crowd at linear
 cost. A second one is exhaustive for all nodes that are still outside a token's largest class. So no
 link that could join two classes is missed, and links inside a class are not enumerated.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 from itertools import islice
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 from listingflow.llm.arrays import HashIndex, bounds_of, distinct, mix, owners, ranges, runs, sums
 from listingflow.llm.exchange import PART_BYTES, Corpus, Entries
 from listingflow.llm.overlap_search import InvertedLists
+from listingflow.llm.parity_filter import sketch, within_reach
 from listingflow.llm.tasks import flat_lists, id_and_text, identity, list_array, settle, unused_name
 from listingflow.llm.words import LOWER_CASE, split_words
 from listingflow.operators.components import connected_components
@@ -49,7 +52,7 @@ _LINKS_AT_ONCE = 500_000
 
 _PROFILE = (
     "doc_id bigint, text_hash bigint, size bigint, digest binary, "
-    "prefix_size int, shingles array<bigint>"
+    "prefix_size int, shingles array<bigint>, sketch binary"
 )
 
 
@@ -73,6 +76,7 @@ def similarity_classes(
 
     Null and blank texts have no shingles and no links. Repeated rows and rows that share an id are
     documents of their own. Null ids link like any other, but name a class only if it has no other.
+    Texts of any length count whole, other columns are ignored, and an empty table gives no rows.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need at least one word, and the threshold must lie in (0, 1]")
@@ -85,8 +89,8 @@ def similarity_classes(
 
     sets = settle(_distinct_sets(profiles))
     entries, block_shingles = _in_blocks(settle(_prefix_entries(sets, ratio)), block_shingles)
-    shingles = profiles.where(F.col("shingles").isNotNull()).select("node", "shingles")
-    search = partial(_search_blocks, shingles, block_shingles)
+    carriers = profiles.where(F.col("shingles").isNotNull())
+    search = partial(_search_blocks, carriers, block_shingles, ratio)
 
     classes = sets.drop("prefix").withColumn("label", F.col("node"))
     if count_links:
@@ -115,7 +119,7 @@ def drop_near_copies(
     """Keep one row, with all its columns, of each of the :func:`similarity_classes`.
 
     It is the row with the smallest id. Rows without words all stay, except that rows equal in both
-    id and text are kept once.
+    id and text are kept once. An empty table stays empty.
     """
     key = unused_name(docs, "identity")
     classes = similarity_classes(docs, width, threshold)
@@ -160,7 +164,7 @@ def _profiles(
     """A row for each document. Those that may have links get a ``digest`` of their set.
 
     One row for each digest in the part also gets the ``shingles`` that other documents have too,
-    rarest first, of which the first ``prefix_size`` belong to its prefix.
+    rarest first, of which the first ``prefix_size`` belong to its prefix, and their ``sketch``.
     """
     shingles, bounds = _shingle_sets(docs["text"], width)
     fingerprints, totals = counts or np.empty((2, 0), np.int64)
@@ -176,7 +180,7 @@ def _profiles(
     carries &= linkable
     carried = np.flatnonzero(carries[rows] & (place >= 0))
     carried = carried[np.lexsort((totals[place[carried]], rows[carried]))]
-    ordered = list_array(bounds_of(shared * carries), shingles[carried].view(np.int64))
+    shingles, bounds = shingles[carried], bounds_of(shared * carries)
     return pa.table(
         {
             "doc_id": docs["doc_id"],
@@ -184,7 +188,8 @@ def _profiles(
             "size": sizes,
             "digest": pa.array(digests.tolist(), pa.binary(), mask=~linkable),
             "prefix_size": (shared - least_overlaps + 1).astype(np.int32),
-            "shingles": pc.if_else(carries, ordered, None),
+            "shingles": pc.if_else(carries, list_array(bounds, shingles.view(np.int64)), None),
+            "sketch": sketch(shingles, bounds, ratio),
         }
     )
 
@@ -277,8 +282,9 @@ def _contested(entries: DataFrame) -> DataFrame:
 
 
 def _search_blocks(
-    shingles: DataFrame,
+    carriers: DataFrame,
     block_shingles: int,
+    ratio: Fraction,
     queries: DataFrame,
     members: DataFrame,
     function: Callable[[pa.Table], pa.Table],
@@ -298,24 +304,45 @@ def _search_blocks(
     one_turn = F.array(F.pmod(F.xxhash64("node", "block"), "turns"))
     turn = F.when(F.col("asks"), one_turn).otherwise(F.sequence(F.lit(0), F.col("turns") - 1))
     seats = lookup(seats, turns, ["block"]).withColumn("turn", F.explode(turn))
-    work = seats.join(shingles, "node").groupBy("block", "turn")
+    sketches = carriers.select("node", F.size("shingles").alias("shared"), "sketch")
+    seats = seats.drop("turns").join(sketches, "node")
+    sittings = seats.groupBy("block", "turn")
+    seats = sittings.applyInArrow(lambda rows: _screen(ratio, rows), seats.schema.toNullable())
+    work = seats.join(carriers.select("node", "shingles"), "node").groupBy("block", "turn")
     return work.applyInArrow(lambda rows: function(rows), schema)
 
 
-def _indexed(rows: pa.Table) -> tuple[InvertedLists, pa.Table, list[tuple[np.ndarray, int, int]]]:
-    """A block's inverted lists, its members in their order, and its queries."""
+def _screen(ratio: Fraction, rows: pa.Table) -> pa.Table:
+    """The queries and members whose sketches leave them a possible link to another class."""
+    asking, members = rows.filter(rows["asks"]), rows.filter(pc.invert(rows["asks"]))
+    hopeful, reached = np.zeros(len(asking), bool), np.zeros(len(members), bool)
+    own_labels, labels = asking["label"].to_numpy(), members["label"].to_numpy()
+    for group, possible in within_reach(asking, members, ratio):
+        possible &= own_labels[group, None] != labels
+        hopeful[group] = possible.any(axis=1)
+        reached |= possible.any(axis=0)
+    return pa.concat_tables([asking.filter(hopeful), members.filter(reached)])
+
+
+def _indexed(ratio: Fraction, rows: pa.Table) -> tuple[pa.Table, Iterator[tuple[int, Callable]]]:
+    """A block's members in their order, and each query's label with its search of them."""
     members = rows.filter(pc.invert(rows["asks"]))
     members = members.sort_by([(name, "ascending") for name in ("size", "label", "node")])
     lists = InvertedLists(*flat_lists(members["shingles"]), members["size"].to_pylist())
     asking = rows.filter(rows["asks"]).sort_by("node")
     tokens, bounds = flat_lists(asking["shingles"])
-    sizes, labels = asking["size"].to_pylist(), asking["label"].to_pylist()
-    return lists, members, list(zip(np.split(tokens, bounds[1:-1]), sizes, labels))
+    possible = (row for _, group in within_reach(asking, members, ratio) for row in group)
+    queries = zip(np.split(tokens, bounds[1:-1]), asking["size"].to_pylist(), possible)
+    searches = (
+        partial(lists.matches, own, size, ratio, among=memoryview(np.flatnonzero(marks)))
+        for own, size, marks in queries
+    )
+    return members, zip(asking["label"].to_pylist(), searches)
 
 
 def _join_classes(ratio: Fraction, limit: int | None, rows: pa.Table) -> pa.Table:
     """Links between classes, up to ``limit`` for each query. Joined classes are skipped."""
-    lists, members, queries = _indexed(rows)
+    members, searches = _indexed(ratio, rows)
     labels = members["label"].to_pylist()
     same_class = runs(members["label"].to_numpy())
     class_ends = same_class[1:][owners(same_class)].tolist()
@@ -329,8 +356,8 @@ def _join_classes(ratio: Fraction, limit: int | None, rows: pa.Table) -> pa.Tabl
     def resume_at(label: int, member: int) -> int:
         return class_ends[member] if root(labels[member]) == root(label) else member
 
-    for tokens, size, label in queries:
-        for member in islice(lists.matches(tokens, size, ratio, partial(resume_at, label)), limit):
+    for label, search in searches:
+        for member in islice(search(partial(resume_at, label)), limit):
             parents[root(label)] = root(labels[member])
     ends = {"node": parents.keys(), "neighbour": parents.values()}
     return pa.table({name: pa.array(list(end), pa.int64()) for name, end in ends.items()})
@@ -338,15 +365,15 @@ def _join_classes(ratio: Fraction, limit: int | None, rows: pa.Table) -> pa.Tabl
 
 def _count_matches(ratio: Fraction, rows: pa.Table) -> pa.Table:
     """For each query, the documents in the block that have a similar but different set."""
-    lists, members, queries = _indexed(rows)
+    members, searches = _indexed(ratio, rows)
     nodes, copies = members["node"].to_pylist(), members["copies"].to_pylist()
 
     def resume_at(node: int, member: int) -> int:
         return member + (nodes[member] == node)
 
     counts = {
-        node: sum(copies[m] for m in lists.matches(tokens, size, ratio, partial(resume_at, node)))
-        for tokens, size, node in queries
+        node: sum(copies[member] for member in search(partial(resume_at, node)))
+        for node, search in searches
     }
     columns = {"node": counts.keys(), "n": counts.values()}
     return pa.table({name: pa.array(list(each), pa.int64()) for name, each in columns.items()})

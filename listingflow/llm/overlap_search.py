@@ -1,7 +1,7 @@
 """T-occurrence search in one block of sets, by DivideSkip (Li, Lu and Lu, 2008)."""
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
 from heapq import heappop, heappush
 from math import ceil, floor, log2
@@ -31,7 +31,12 @@ class InvertedLists:
         self._postings = owners(self._bounds).astype(np.int64) * len(sizes) + members
 
     def matches(
-        self, tokens: np.ndarray, size: int, threshold: Fraction, resume_at: Callable[[int], int]
+        self,
+        tokens: np.ndarray,
+        size: int,
+        threshold: Fraction,
+        resume_at: Callable[[int], int],
+        among: Sequence[int] | None = None,
     ) -> Iterator[int]:
         """The members whose Jaccard similarity with a set reaches the threshold, in rising order.
 
@@ -39,7 +44,16 @@ class InvertedLists:
         in a quorum of the short ones. Those are merged on a heap, which jumps over members that
         cannot reach the quorum, and the long lists are only probed for the members that do.
         ``resume_at(member)`` is the member itself if it is wanted, or else a later one to jump to.
+        If a filter has left only some members to look ``among``, the heap jumps between those.
         """
+        among = range(len(self._sizes)) if among is None else among
+
+        def next_wanted(member: int) -> int:
+            while (at := bisect_left(among, member)) < len(among):
+                if (member := resume_at(among[at])) == among[at]:
+                    return member
+            return len(self._sizes)
+
         lists = find(self._tokens, tokens)
         lists = lists[lists >= 0]
         least = ceil(threshold * size)
@@ -55,7 +69,7 @@ class InvertedLists:
         beyond = bisect_right(self._sizes, floor(size / threshold))
         spans = zip(self._bounds[short].tolist(), self._bounds[short + 1].tolist())
         heap, popped = [], [(0, at, end) for at, end in spans]
-        while True:
+        while (target := next_wanted(target)) < beyond:
             for _, at, end in popped:
                 if (at := bisect_left(self._members, target, at, end)) < end:
                     heappush(heap, (self._members[at], at, end))
@@ -65,7 +79,7 @@ class InvertedLists:
             quorum = required - n_long
             if len(heap) < quorum:
                 return
-            wanted = (target := resume_at(member)) == member
+            wanted = (target := next_wanted(member)) == member
             target, popped = max(target, member + 1), []
             while heap and heap[0][0] < target:
                 popped.append(heappop(heap))

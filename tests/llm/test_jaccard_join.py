@@ -5,11 +5,13 @@ from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from listingflow.llm.arrays import bounds_of
 from listingflow.llm.jaccard_join import drop_near_copies, similarity_classes
 from listingflow.llm.overlap_search import InvertedLists
+from listingflow.llm.parity_filter import sketch, within_reach
 from tests.llm import corpus
 from tests.llm.corpus import assert_kept, documents, edited, odd_documents, prose
 from tests.support import tuples
@@ -56,6 +58,40 @@ def test_classes_and_links_survive_being_split_over_many_blocks(spark, width, th
     assert Counter(tuples(figures)) == Counter(corpus.similarity_classes(rows, width, threshold))
 
 
+def template_pages(count: int, slots: int) -> list[list[str]]:
+    """Pages of one template of 300 words, in which each slot takes one of three values."""
+    chance = random.Random(6)
+    template = prose(chance, 300)
+    pages = [list(template) for _ in range(count)]
+    for page in pages:
+        page[5 : 12 * slots : 12] = (f"slot{n}value{chance.randrange(3)}" for n in range(slots))
+    return pages
+
+
+@pytest.mark.parametrize("threshold", ["0.5", "0.8", "0.9", "1"])
+def test_sketches_lose_no_similar_pair_and_rule_out_a_template_crowd(threshold):
+    pages = template_pages(300, slots=24)
+    texts = pages + [pages[0][:length] for length in range(3, 300, 4)]
+    sets = [{hash(shingle) for shingle in corpus.windows(words, 3)} for words in texts]
+    sizes, ratio = list(map(len, sets)), Fraction(threshold)
+    tokens = np.array([token for each in sets for token in each]).view(np.uint64)
+    sketches = sketch(tokens, bounds_of(sizes), ratio)
+    table = pa.table({"size": sizes, "shared": sizes, "sketch": sketches})
+    possible = np.vstack([marks for _, marks in within_reach(table, table, ratio)])
+    shared = np.array([[len(one & other) for other in sets] for one in sets])
+    similarity = shared / (np.add.outer(sizes, sizes) - shared)
+    assert possible[similarity >= float(ratio)].all()
+    assert possible[similarity < float(ratio) - 0.05].mean() < 0.002
+
+
+def test_a_crowd_of_template_pages_gets_exact_classes(spark):
+    rows = list(enumerate(map(" ".join, template_pages(500, slots=17))))
+    found = similarity_classes(documents(spark, rows), 3, 0.9)
+    expected = sorted(row[:4] for row in corpus.similarity_classes(rows, 3, "0.9"))
+    assert sorted(tuples(found.select(found.columns[:4]))) == expected
+    assert 100 < len({row[2] for row in expected}) < 450
+
+
 def test_one_document_of_each_class_stays_and_the_threshold_is_inclusive(spark):
     firsts = [(1, "a b c d e f g h"), (4, "p q r s t u v"), (5, "p q r s t u v w")]
     blanks = [(6, None), (7, None), (8, ""), (None, "alone")]
