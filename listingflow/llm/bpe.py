@@ -85,7 +85,8 @@ def encode(docs: DataFrame, model: BytePairModel, decode_again: bool = False) ->
 
     Nothing is added, cut or padded, and a special token's string becomes its id. Null and empty
     texts have no tokens, and invalid UTF-8 is read as U+FFFD. Every row is encoded on its own,
-    however long, and other columns are handed through, except one named ``token_ids``.
+    however long, and other columns are handed through, except one named ``token_ids``. Repeated
+    rows get equal ids, and an empty table stays empty.
 
     ``decode_again`` applies :func:`decode` in the same pass, which spares a second Python worker.
     """
@@ -102,7 +103,7 @@ def decode(encoded: DataFrame, model: BytePairModel) -> DataFrame:
     """Add the ``text`` that ``token_ids`` stand for, replacing a column of that name.
 
     Special tokens are spelled out. Null lists, null ids and unknown ids give no text, and bytes
-    that are not valid UTF-8 give U+FFFD.
+    that are not valid UTF-8 give U+FFFD. An empty table stays empty.
     """
     encoded = encoded.drop("text")
     schema = StructType(list(encoded.schema)).add("text", StringType())

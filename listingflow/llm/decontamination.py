@@ -64,6 +64,8 @@ def benchmark_overlap(
     Each input row gives its ``doc_id``, ``n_words``, ``n_hit``, the sorted ``item_ids`` as text,
     the half-open ``spans`` of words that were hit, and its ``text_hash``. Null texts have no words,
     on either side. Items under one id count once; one with a null id hits words but is not listed.
+    Texts of any length are searched whole, repeated rows get equal results, and other columns are
+    ignored. An empty benchmark hits nothing, and no documents give no rows.
 
     Texts are never shuffled. A benchmark larger than ``index_bytes`` is taken in shares of that
     size, each with its own pass over the documents; spans from different shares may overlap.

@@ -45,7 +45,8 @@ def cut_repeats(
 
     A cut takes the white space after its words along; all other bytes stay. Null, empty and short
     texts stay as they are. Rows with equal ids do not cut each other, so repeated rows get equal
-    results. A row with a null id is neither cut nor a source.
+    results. A row with a null id is neither cut nor a source. Texts of any length are searched
+    whole, and an empty table stays empty.
     """
     if window < 1:
         raise ValueError("A window needs at least one word")

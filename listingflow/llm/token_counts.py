@@ -77,7 +77,8 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     counts once.
 
     Null and empty texts have 0 tokens and score 0, and invalid UTF-8 is read as U+FFFD. Every row
-    is counted on its own and in full, whatever its id. Other columns are ignored.
+    is counted on its own and in full, however long and whatever its id, so repeated rows get equal
+    results. Other columns are ignored, and an empty table gives no rows.
     """
     texts = id_and_text(docs).withColumn("text", F.make_valid_utf8("text"))
     count = partial(_count, broadcast(docs.sparkSession, model))

@@ -1,6 +1,7 @@
 """Token counts and BPE, against the ``tokenizers`` library."""
 
 import random
+import string
 from collections import Counter
 
 import pytest
@@ -17,12 +18,13 @@ from tests.support import records, tuples
 
 @pytest.fixture(scope="module")
 def awkward_rows() -> list[tuple]:
-    """Made-up texts crowded with everything that a split pattern treats specially."""
+    """Made-up texts crowded with everything that a split pattern treats specially; one unbroken."""
     chance = random.Random(4)
     pieces = [*"''  \n\tastmd1²!é世🔥\xa0\x85\x1c　́▁", "re", "ve", "ll", "S", "the", "aaaa"]
     pieces += ["<|endoftext|>", "<|endof", "\U00016d43", "՘"]
     texts = ("".join(chance.choices(pieces, k=chance.randint(1, 14))) for _ in range(4000))
-    return [*enumerate(texts), *odd_documents()]
+    rows = [*enumerate(texts), *odd_documents()]
+    return [*rows, (-1, "".join(chance.choices(string.ascii_lowercase, k=200_000)))]
 
 
 @pytest.fixture(scope="module")
