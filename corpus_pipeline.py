@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the tables
 ``documents``, ``labels`` and ``benchmark``. All stages but the last return the columns that they
-were given, and an empty table stays empty. This script belongs to ``listingflow.llm``:
+were given, whatever their names. Every stage reads texts whole, however long, and an empty table
+stays empty. This script belongs to ``listingflow.llm``:
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
@@ -26,7 +27,10 @@ from listingflow.workspace import new_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the labelled documents rejects. Null and empty texts stay."""
+    """Drop what a model of the labelled documents rejects, judging each whole text by itself.
+
+    Null and empty texts stay. Repeated rows stay or go together.
+    """
     model = fit_toxicity(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels"))
     return drop_toxic(spread_if_small(docs), model)
 
@@ -34,7 +38,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each class that links of 80% similarity in five-word shingles connect.
 
-    Null and empty texts are nobody's copies and stay. Repeated rows are kept once.
+    Null and empty texts are nobody's copies and stay. Repeated rows are kept once. A very long
+    text is compared by all its shingles.
     """
     return drop_near_copies(docs, width=5, threshold=0.8)
 
@@ -43,6 +48,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Cut runs of 50 words that an earlier document has, and drop documents that lose every word.
 
     ``n_chars`` follows a text that was cut. Other rows, null and empty texts too, are unchanged.
+    Repeated rows do not cut each other, and a very long text is searched to its end.
     """
     report = unused_name(docs, "cut")
     words, removed = F.col(report)["n_words"], F.col(report)["n_removed"]
@@ -54,14 +60,17 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents with ten consecutive words of a benchmark item. Null and empty texts stay."""
+    """Drop documents with ten consecutive words of a benchmark item anywhere in their text.
+
+    Null and empty texts stay. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens`` and ``token_ids``, and whether they decode to its text.
 
-    A null text counts as empty, and has no tokens.
+    A null text counts as empty, and has no tokens. No text is truncated, and repeated rows stay.
     """
     model = bpe.BytePairModel.load(tokenizer_path(BYTE_PAIR_FILE))
     text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
