@@ -20,6 +20,7 @@ SENSITIVE_TO_EMPTY_INPUT = [
     "catalogue_upsert",
     "daily_catalogues",
     "catalogue_changes",
+    "catalogue_timeline",
     "listing_churn",
     "collection_gaps",
     "genuine_discounts",
