@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listingflow.models.training import without_summary
 from listingflow.workspace import checkpoint
 
 MEASURES = ("price", "ram_gb", "storage_gb", "screen_size")
@@ -45,7 +46,8 @@ def _tightest_fit(cells: DataFrame, count: int, starts: int) -> KMeansModel:
         return KMeans(k=count, seed=seed, weightCol="offers", maxIter=100, tol=0.02).fit(cells)
 
     with ThreadPoolExecutor(starts) as threads:
-        return min(threads.map(fit, range(starts)), key=lambda model: model.summary.trainingCost)
+        best = min(threads.map(fit, range(starts)), key=lambda model: model.summary.trainingCost)
+    return without_summary(best, cells.sparkSession)
 
 
 def _standardised(offers: DataFrame) -> tuple[DataFrame, bool]:

@@ -13,7 +13,7 @@ from listingflow.models import accessories, brand_guess, fair_price, next_price
 from listingflow.models.training import train_amount, train_verdict, with_amount
 from listingflow.operators.offers import sightings
 from listingflow.operators.trends import weekly_prices
-from listingflow.queries import learning, prices
+from listingflow.queries import cleaning, learning, prices
 from listingflow.sources.tables import load, stream_table, table_path
 from listingflow.streaming.live_table import resumable
 from tests.support import (
@@ -43,6 +43,12 @@ def sample_dir(samples) -> str:
     return str(samples / "sf0.01")
 
 
+@pytest.fixture(scope="module", autouse=True)
+def after_cleaning(spark, empty_dir):
+    """Models must work in a session in which a cleaning run has observed its rows."""
+    cleaning.clean_listings(spark, empty_dir)
+
+
 def test_fair_prices_beat_the_median_price(spark, sample_dir, tmp_path):
     rows = records(learning.price_model(spark, sample_dir, str(tmp_path)))
     assert row_ids(rows) == row_ids(run_sql("offer_features", sample_dir))
