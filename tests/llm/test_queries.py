@@ -102,14 +102,14 @@ def test_nothing_is_learned_from_held_out_rows(
     def is_held_out(row: dict) -> bool:
         return zlib.crc32(str(row["doc_id"]).encode()) % folds == fold
 
-    before = records(query(spark, corpus_dir))
+    before = records(query(spark, corpus_dir).orderBy("doc_id"))
     assert [row["held_out"] for row in before] == list(map(is_held_out, before))
     rows = [row | {column: other} if is_held_out(row) else row for row in sample[table].to_pylist()]
     changed = {table: pa.Table.from_pylist(rows, sample[table].schema)}
-    after = query(spark, write_folder(tmp_path, **sample | changed))
-    if column == "text":
-        after, before = after.where("NOT held_out"), [row for row in before if not row["held_out"]]
-    assert_same_rows(after, before)
+    after = records(query(spark, write_folder(tmp_path, **sample | changed)).orderBy("doc_id"))
+    for row, earlier in zip(after, before, strict=True):
+        if column != "text" or not row["held_out"]:
+            assert row == earlier | {"score": pytest.approx(earlier["score"], rel=1e-6)}
 
 
 def test_the_byte_pair_digests_are_those_of_the_library(spark, sample, corpus_dir):

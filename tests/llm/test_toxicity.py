@@ -127,7 +127,7 @@ def test_neighbours_and_scores_equal_a_plain_cosine(spark, emphasis, shard_bytes
         evidence = [(n, pytest.approx(cosines[n], rel=1e-9), n % 4 == 0) for n in nearest]
         assert [tuple(example.values()) for example in row["evidence"]] == evidence
         weights = [(1.05 - cosines[n]) ** -2 for n in nearest]
-        vote = np.average([n % 4 == 0 for n in nearest], weights=weights)
+        vote = np.average([cosines[n] * (n % 4 == 0) for n in nearest], weights=weights)
         odds = math.exp(fitted.calibration[0] + fitted.calibration[1] * vote)
         assert row["score"] == pytest.approx(odds / (1 + odds), rel=1e-6)
 
