@@ -1,5 +1,6 @@
 """Running numpy code over documents in batches of bounded size, and keeping what it returns."""
 
+import ctypes
 import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
@@ -68,6 +69,7 @@ def map_partitions(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from function(_bounded((batch.rename_columns(names) for batch in batches), heavy))
+        return_memory()
 
     return by_position(rows).mapInArrow(run, schema)
 
@@ -82,6 +84,13 @@ def map_batches(
     return map_partitions(rows, lambda batches: map(function, batches), schema, heavy)
 
 
+def return_memory() -> None:
+    """Hand freed memory back to the system. Spark reuses its workers, which would else keep it."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
 def _bounded(batches: Iterator[pa.RecordBatch], heavy: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if pa.types.is_list(batch[heavy].type):

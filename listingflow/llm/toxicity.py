@@ -18,11 +18,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listingflow.llm.arrays import HashIndex, Sparse, owners, sums
+from listingflow.llm.arrays import HashIndex, Sparse, bounds_of, slices, sums
 from listingflow.llm.block_max import BlockMaxIndex
 from listingflow.llm.sampling import labelled_sample
 from listingflow.llm.tasks import (
@@ -30,6 +31,7 @@ from listingflow.llm.tasks import (
     identity,
     list_array,
     map_partitions,
+    return_memory,
     settle,
     unused_name,
 )
@@ -50,6 +52,9 @@ SHARD_BYTES = 16 * 1024**2
 # Added to every distance, so that an identical example does not get infinite weight.
 NEAREST_DISTANCE = 0.05
 
+# Words are counted in so much text at a time, which leaves a task's memory to the index.
+_PIECE_BYTES = 1024**2
+
 # Products are negated, so that a plain sort puts the nearest first and breaks ties by id.
 _NEAREST = "nearest array<struct<negated: double, doc_id: bigint, toxic: boolean>>"
 _SEARCHED = (
@@ -146,7 +151,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = REJECT_
 
 
 class _Shard(NamedTuple):
-    """Examples by rising id, the counts of their words by number, and those words' figures."""
+    """Some examples, the counts of their words by number, and those words' figures."""
 
     doc_ids: np.ndarray
     toxic: np.ndarray
@@ -174,22 +179,30 @@ class _Shard(NamedTuple):
         return Sparse(self.numbers, self.counts, self.bounds).take(rows)
 
 
+def _in_pieces(rows: pa.Table | pa.RecordBatch) -> Iterator[pa.Table | pa.RecordBatch]:
+    sizes = pc.binary_length(rows["text"]).fill_null(0).to_numpy()
+    return (rows[piece] for piece in slices(bounds_of(sizes), _PIECE_BYTES))
+
+
 def _pack_shard(examples: pa.Table, words: pa.Table) -> pa.Table:
-    examples = examples.sort_by("doc_id")
-    words = words.take(np.argsort(words["term"].to_numpy().view(np.uint64)))
     terms, idf, telling = (words[name].to_numpy() for name in ("term", "idf", "telling"))
-    hashes, counts, bounds = term_counts(examples["text"], ALPHANUMERIC)
+    order = np.argsort(terms.view(np.uint64))
+    known, pieces = HashIndex.of(terms.view(np.uint64)[order]), []
+    for piece in _in_pieces(examples):
+        hashes, counts, bounds = term_counts(piece["text"], ALPHANUMERIC)
+        pieces.append((known.find(hashes), counts.astype(np.int32), np.diff(bounds)))
+    numbers, counts, sizes = map(np.concatenate, zip(*pieces))
     shard = _Shard(
         *(examples[name].to_numpy() for name in ("doc_id", "label", "fold", "weight")),
-        *(HashIndex.of(terms.view(np.uint64)).find(hashes), counts.astype(np.int32), bounds),
-        *(terms.view(np.uint64), idf, telling.astype(np.uint8)),
+        *(numbers, counts.astype(np.min_scalar_type(counts.max(initial=0))), bounds_of(sizes)),
+        *(known.keys, idf[order], telling[order].astype(np.uint8)),
     )
     return pa.table({"shard": examples["shard"][:1], "packed": [shard.packed()]})
 
 
 def _tf_idf(counts: Sparse, weights: np.ndarray) -> tuple[Sparse, np.ndarray]:
     """The vectors for some word counts, and their squared lengths."""
-    values = (1 + np.log(counts.values)) * weights[counts.terms]
+    values = (1 + np.log(counts.values, dtype=float)) * weights[counts.terms]
     return counts._replace(values=values), sums(values**2, counts.bounds, float)
 
 
@@ -197,12 +210,13 @@ class _Voters:
     """The index of a shard's examples: all of them, or those outside one fold."""
 
     def __init__(self, shard: _Shard, emphasis: float, without_fold: int = FOLDS):
-        rows = np.flatnonzero(shard.folds != without_fold)
+        rows = np.argsort(shard.doc_ids)
+        rows = rows[shard.folds[rows] != without_fold]
         self._doc_ids, self._toxic = shard.doc_ids[rows], shard.toxic[rows]
         self._words = HashIndex.of(shard.terms)
         self._weights = shard.word_weights(emphasis, without_fold)
         vectors, squares = _tf_idf(shard.word_counts(rows), self._weights)
-        np.divide(vectors.values, np.sqrt(squares)[owners(vectors.bounds)], out=vectors.values)
+        vectors.values[:] /= np.repeat(np.sqrt(squares), np.diff(vectors.bounds))
         self._index = BlockMaxIndex(vectors, len(shard.terms))
 
     def search(self, words: Sparse, k: int) -> tuple[pa.Array, np.ndarray, Sparse]:
@@ -225,8 +239,10 @@ def _search_batches(
     shared: Broadcast, emphasis: float, k: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     voters = None
-    for batch in batches:
-        voters = voters or _Voters(_Shard.unpacked(shared.value), emphasis)
+    for batch in (piece for whole in batches for piece in _in_pieces(whole)):
+        if not voters:
+            voters = _Voters(_Shard.unpacked(shared.value), emphasis)
+            return_memory()
         nearest, squares, others = voters.search(term_counts(batch["text"], ALPHANUMERIC), k)
         yield pa.record_batch(
             {
@@ -309,6 +325,7 @@ def _search_folds(emphasis: float, k: int, *pair: pa.Table) -> pa.Table:
             "nearest": _Voters(voter, emphasis, fold).search(words, k)[0],
         }
         found.append(pa.table(columns))
+        return_memory()
     return pa.concat_tables(found)
 
 
