@@ -3,6 +3,9 @@
 The distinct words of a batch lie in one flat array of symbols. In every round each word merges its
 lowest-ranked pair, and only the pairs next to a merge are looked up again, by binary search over
 the sorted pair keys. Finished words leave the array.
+
+A word takes a round for each rank that it uses. So it is first cut into *parts* between any two
+bytes that no merge joins. Parts cannot affect each other, and those of a long word merge together.
 """
 
 import json
@@ -31,13 +34,17 @@ _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
 
 class BytePairModel(NamedTuple):
-    """A vocabulary and its merges. A pair's key is ``left * len(pieces) + right``."""
+    """A vocabulary and its merges. A pair's key is ``left * len(pieces) + right``.
+
+    ``joins`` tells for two bytes whether any merge has its seam between them.
+    """
 
     pieces: pa.Array
     byte_ids: np.ndarray
     pair_keys: np.ndarray
     pair_ranks: np.ndarray
     merged_ids: np.ndarray
+    joins: np.ndarray
     special_ids: dict[bytes, int]
 
     @classmethod
@@ -62,12 +69,15 @@ class BytePairModel(NamedTuple):
             raise ValueError(f"{path} has a merge that uses the result of a later one")
         keys = lefts * len(pieces) + rights
         order = np.argsort(keys)
+        joins = np.zeros((256, 256), bool)
+        joins[[pieces[n][-1] for n in lefts], [pieces[n][0] for n in rights]] = True
         return cls(
             pieces=pa.array(pieces, pa.large_binary()),
             byte_ids=np.array([vocabulary[letter] for letter in alphabet], np.int32),
             pair_keys=keys[order],
             pair_ranks=np.append(order, _NO_RANK).astype(np.int32),
             merged_ids=merged.astype(np.int32),
+            joins=joins,
             special_ids=special_ids,
         )
 
@@ -196,10 +206,20 @@ def _words(texts: pa.Array, specials: list[bytes]) -> tuple[pa.Array, np.ndarray
     return cut_at(data, cuts), np.searchsorted(cuts, bounds)
 
 
+def _part_bounds(model: BytePairModel, codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The bounds of some words, and all places within them that no token can span."""
+    opens = np.zeros(len(codes) + 1, bool)
+    opens[1:-1] = ~model.joins[codes[:-1], codes[1:]]
+    opens[bounds] = True
+    return np.flatnonzero(opens)
+
+
 def _merge(model: BytePairModel, words: pa.Array) -> pa.ListArray:
     """The token ids of each word."""
     data, bounds = text_bytes(words)
-    symbols, word = model.byte_ids[np.frombuffer(data, np.uint8)], owners(bounds)
+    codes = np.frombuffer(data, np.uint8)
+    cuts = _part_bounds(model, codes, bounds)
+    symbols, part, first_parts = model.byte_ids[codes], owners(cuts), np.searchsorted(cuts, bounds)
     ranks = np.full(len(symbols), _NO_RANK, np.int32)
     fresh, stays = np.ones(len(symbols), bool), np.ones(len(symbols), bool)
     special = pc.index_in(pa.array(model.special_ids, pa.large_binary()), words).to_pylist()
@@ -207,16 +227,16 @@ def _merge(model: BytePairModel, words: pa.Array) -> pa.ListArray:
         if at is not None:
             symbols[bounds[at]], stays[bounds[at] + 1 : bounds[at + 1]] = token_id, False
 
-    finished = [(word[:0], symbols[:0])]
+    finished = [(part[:0], symbols[:0])]
     while len(kept := np.flatnonzero(stays)):
-        symbols, word, ranks, fresh = symbols[kept], word[kept], ranks[kept], fresh[kept]
-        stale = np.flatnonzero((fresh[:-1] | fresh[1:]) & (word[:-1] == word[1:]))
+        symbols, part, ranks, fresh = symbols[kept], part[kept], ranks[kept], fresh[kept]
+        stale = np.flatnonzero((fresh[:-1] | fresh[1:]) & (part[:-1] == part[1:]))
         ranks[stale] = model.ranks(symbols[stale], symbols[stale + 1])
 
-        bounds = runs(word)
+        bounds = runs(part)
         lowest = np.repeat(np.minimum.reduceat(ranks, bounds[:-1]), np.diff(bounds))
         stays = lowest != _NO_RANK
-        finished.append((word[~stays], symbols[~stays]))
+        finished.append((part[~stays], symbols[~stays]))
 
         at = np.flatnonzero((ranks == lowest) & stays)
         # Where a pair overlaps itself, as in "aaaa", every second one merges, from the left.
@@ -226,9 +246,9 @@ def _merge(model: BytePairModel, words: pa.Array) -> pa.ListArray:
         fresh = np.zeros(len(symbols), bool)
         ranks[at], fresh[at], stays[at + 1] = _NO_RANK, True, False
 
-    word, symbols = map(np.concatenate, zip(*finished))
-    sizes = np.bincount(word, minlength=len(words))
-    return list_array(bounds_of(sizes), symbols[np.argsort(word, kind="stable")])
+    part, symbols = map(np.concatenate, zip(*finished))
+    sizes = np.bincount(part, minlength=len(cuts) - 1)
+    return list_array(bounds_of(sizes)[first_parts], symbols[np.argsort(part, kind="stable")])
 
 
 def _encode(shared: Broadcast, batch: pa.RecordBatch) -> pa.RecordBatch:
