@@ -2,7 +2,8 @@
 
 An Aho-Corasick automaton lists every vocabulary piece in the distinct words of a batch. Viterbi's
 recurrence then runs over all those words at once, a character position at a time, and carries only
-the best score and its piece count, so no path is stored or traced back.
+the best score and its piece count, so no path is stored or traced back. The few longest words are
+finished match by match, so unbroken text costs no array operations for each of its characters.
 """
 
 from collections.abc import Iterator
@@ -31,6 +32,9 @@ _UNKNOWN_PENALTY = 10.0
 _CHARACTERS_AT_ONCE = 100_000
 _REMEMBERED_BYTES = 8 * 1024**2
 
+# A step over arrays pays while at least so many words share it. Any number gives the same results.
+_FEWEST_WORDS = 32
+
 
 class UnigramModel(NamedTuple):
     """Scored pieces, and the SentencePiece model whose rules normalise texts for them.
@@ -143,7 +147,9 @@ def _viterbi(model: UnigramModel, words: pa.Array) -> np.ndarray:
     text, sizes = "".join(words.to_pylist()), pc.utf8_length(words).to_numpy()
     places = ranges(np.zeros_like(sizes), sizes)
     ends, pieces = _lattice(model, text, places)
-    order = np.argsort(places[ends].astype(np.min_scalar_type(sizes.max())), kind="stable")
+    depth = np.sort(sizes)[-_FEWEST_WORDS] if len(sizes) >= _FEWEST_WORDS else 0
+    turns = np.minimum(places[ends], depth).astype(np.min_scalar_type(depth))
+    order, batched = np.argsort(turns, kind="stable"), np.count_nonzero(turns < depth)
     ends, pieces = ends[order], pieces[order]
     # A state is named by the last character read. The extra state at the end opens every word.
     origins = np.where(model.lengths[pieces] > places[ends], -1, ends - model.lengths[pieces])
@@ -151,7 +157,7 @@ def _viterbi(model: UnigramModel, words: pa.Array) -> np.ndarray:
 
     scores, counts = np.zeros((2, len(text) + 1))
     unknown = np.zeros(len(text) + 1, bool)
-    steps = runs(places[ends])
+    steps = runs(places[ends])[: depth + 1]
     for step in map(slice, steps, steps[1:]):
         totals = scores[origins[step]] + model.scores[pieces[step]]
         rivals = runs(ends[step])
@@ -162,8 +168,33 @@ def _viterbi(model: UnigramModel, words: pa.Array) -> np.ndarray:
         scores[state], counts[state] = best, counts[origin] + 1
         if (strange := pieces[winners] == len(model.scores) - 1).any():
             state, origin = state[strange], origin[strange]
-            further_bytes = np.searchsorted([0x80, 0x800, 0x10000], code_points[state], "right")
+            further_bytes = _utf8_sizes(code_points[state]) - 1
             counts[state] += further_bytes if model.byte_fallback else -1 * unknown[origin]
             unknown[state] = True
+    rest = ends[batched:], origins[batched:], pieces[batched:], code_points[ends[batched:]]
+    _finish(model, rest, *map(memoryview, (scores, counts, unknown)))
     lasts = np.cumsum(sizes) - 1
     return np.stack([counts[lasts], scores[lasts]])
+
+
+def _finish(
+    model: UnigramModel,
+    matches: tuple[np.ndarray, ...],
+    scores: memoryview,
+    counts: memoryview,
+    unknown: memoryview,
+) -> None:
+    """Carry the recurrence on in place over the remaining matches, which are in lattice order."""
+    ends, origins, pieces, code_points = matches
+    unknown_bytes = _utf8_sizes(code_points) * (pieces == len(model.scores) - 1)
+    columns, reached = map(memoryview, (ends, origins, model.scores[pieces], unknown_bytes)), None
+    for state, origin, gain, size in zip(*columns):
+        total = scores[origin] + gain
+        if state != reached or total > scores[state]:
+            added = (size or 1) if model.byte_fallback else not (size and unknown[origin])
+            scores[state], counts[state], unknown[state] = total, counts[origin] + added, size > 0
+            reached = state
+
+
+def _utf8_sizes(code_points: np.ndarray) -> np.ndarray:
+    return np.searchsorted([0, 0x80, 0x800, 0x10000], code_points, "right")

@@ -54,6 +54,17 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(spark, awkward_rows
     )
 
 
+def test_long_words_are_cut_only_where_no_token_can_span(spark, byte_pairs):
+    library, chance = Tokenizer.from_file(tokenizer_path(BYTE_PAIR_FILE)), random.Random(7)
+    alphabets = [string.ascii_letters, string.digits, string.punctuation, "ACGT", "世界のテストé"]
+    alphabets.append(["inter", "national", "ization", "the", "q"])
+    rows = list(enumerate("".join(chance.choices(letters, k=5000)) for letters in alphabets))
+    encoded = bpe.encode(documents(spark, rows), byte_pairs)
+    found = {row["doc_id"]: list(row["token_ids"]) for row in records(encoded)}
+    assert found == {n: library.encode(text, add_special_tokens=False).ids for n, text in rows}
+    assert byte_pairs.joins[*b"th"] and not byte_pairs.joins[*b"qz"]
+
+
 def test_any_ids_decode_as_in_the_library(spark, byte_pairs):
     library, chance = Tokenizer.from_file(tokenizer_path(BYTE_PAIR_FILE)), random.Random(5)
     lists = [chance.choices([*range(90, 260), 50256, 60000], k=6) for _ in range(300)]
@@ -88,6 +99,19 @@ def test_ties_and_unknown_characters_follow_the_library(spark, piece_file, byte_
     assert Counter(tuples(counted.select("doc_id", "n_tokens"))) == expected
 
 
+@pytest.mark.parametrize("byte_fallback", [True, False])
+@pytest.mark.parametrize("words", [3, 60])
+def test_the_ends_of_long_words_follow_the_same_tie_rules(spark, piece_file, byte_fallback, words):
+    scores = {"▁": -1.0, "a": -1.0, "b": -1.0, "ab": -2.0, "ba": -2.0, "aab": -3.0, "bc": -6.0}
+    chance = random.Random(8)
+    rows = [(n, "".join(chance.choices("aaabbbcé世🔥", k=50 * n + 1))) for n in range(words)]
+    model = UnigramModel.load(tokenizer_path(SCORED_PIECES_FILE), scores)
+    docs = documents(spark, rows).coalesce(1)
+    counted = count_tokens(docs, model._replace(byte_fallback=byte_fallback))
+    expected = library_counts(rows, piece_file, scores, byte_fallback)
+    assert Counter(tuples(counted.select("doc_id", "n_tokens"))) == expected
+
+
 @pytest.mark.parametrize(
     "text, decoded, counted",
     [("NULL", "", (0, 0)), ("x'61ff'", "a�", (4, -2 - 12))],
