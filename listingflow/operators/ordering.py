@@ -59,6 +59,23 @@ def running_totals(rows: DataFrame, **amounts: Column) -> DataFrame:
     return ordered.join(F.broadcast(shifts), "_partition").withColumns(sums).drop(*local, *starts)
 
 
+def number_items(rows: DataFrame, groups: Sequence[str], item: str, name: str) -> DataFrame:
+    """Like :func:`number_rows` in order of ``groups`` and ``item``, but without sorting the rows.
+
+    ``item`` is an integer, never null and unique in its group, and may have gaps. Each 64 places of
+    a group are summed up in a bitmap, and only those are sorted, so a huge group is no single task.
+    The rows are read twice, and shuffled only if the bitmaps are too many to broadcast.
+    """
+    span, place = [*groups, "_span"], F.col(item).bitwiseAND(63).cast("int")
+    spanned = rows.withColumn("_span", F.shiftright(item, 6))
+    own = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    bitmaps = spanned.groupBy(*span).agg(F.bit_or(own).alias("_taken"))
+    totals = running_totals(bitmaps.orderBy(*span), _last=F.bit_count("_taken"))
+    later = F.bit_count(F.call_function("shiftrightunsigned", "_taken", place)) - 1
+    placed = lookup(spanned, broadcast_if_small(totals), span, "left")
+    return placed.select((F.col("_last") - later).alias(name), *rows.columns)
+
+
 def distribution(
     rows: DataFrame,
     keys: Sequence[str],

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from listingflow.operators import audit, crawls
 from listingflow.operators.brands import fill_absent_brands
 from listingflow.operators.cards import assemble_listings, explode_cards
-from listingflow.operators.ordering import number_rows
+from listingflow.operators.ordering import number_items
 from listingflow.operators.skew import broadcast_if_small
 from listingflow.plans.collect import page_caps, read_parsed_pages
 from listingflow.schema import INPUT_COLUMNS, RAW_COLUMNS
@@ -55,7 +55,7 @@ def gather_feeds(
 
     labelled = (rows.withColumn("feed", F.lit(name)) for name, rows in feeds.items())
     stacked = checkpoint(reduce(DataFrame.union, (rows.select(*_GATHERED) for rows in labelled)))
-    numbered = number_rows(stacked.orderBy(*ORIGIN), "row_id")
+    numbered = number_items(stacked, ORIGIN[:-1], ORIGIN[-1], "row_id")
     branded = fill_absent_brands(numbered, read_table(spark, brand_names, "brand_names"))
     gathered = branded.select(*ORIGIN, "row_id", *INPUT_COLUMNS, "scraped_at", "stored_at")
     stored = save_table(gathered, table_path(output, "raw_listings"))
