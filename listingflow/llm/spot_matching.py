@@ -2,7 +2,10 @@
 
 Equal sets of signatures become one node. Each length partition has an inverted index, in which a
 node is listed under its rarest signatures only: so many that a similar set must share one. Two
-nodes of a list are compared only if both have enough signatures left from there on.
+nodes of a list are compared only if both have enough signatures left from there on, and if their
+*sketches* allow it. A sketch has one bit for each class of signatures: whether the set holds an odd
+number of them. Every bit in which two sketches differ proves a signature that only one set has, so
+pages that merely share a template are told apart where they meet, and their pairs never travel.
 
 Every node is first compared with the centre of each of its lists, which joins a crowd of near
 copies at linear cost. Only nodes that are then still outside a list's largest class meet its other
@@ -28,7 +31,11 @@ from listingflow.operators.skew import lookup
 # A crowded list is shared between tasks, in tiles that set about this many nodes against as many.
 TILE_NODES = 500
 
+# The 64-bit words of a sketch. These tell sets of up to about five hundred signatures apart.
+_SKETCH = tuple(f"parities_{word}" for word in range(4))
+
 _LIST = ("spot", "partition")
+_MEMBER = ("node", "label", "size", "shared", "left", "guest", *_SKETCH)
 _ENDS = ("node", "neighbour")
 
 
@@ -61,7 +68,7 @@ def signature_classes(
     ratio = Fraction(threshold).limit_denominator(10**6)
     entries = settle(_inverted_lists(sets, ratio))
     for meetings in (_with_centres, lambda listed: _across_classes(listed, tile_nodes)):
-        merged = _components(_links(meetings(entries), sets, ratio))
+        merged = _components(_links(_candidates(meetings(entries), ratio), sets, ratio))
         entries, rows = (_relabelled(table, "label", merged) for table in (entries, rows))
 
     named = F.min("doc_id").alias("component_id"), F.count("*").alias("component_size")
@@ -73,26 +80,37 @@ def signature_classes(
 def _inverted_lists(sets: DataFrame, ratio: Fraction) -> DataFrame:
     """Each node's lists, with its ``size`` and how many signatures it has ``left`` from each on.
 
-    A node is listed in its own partition, and as a guest in the next.
+    A node is listed in its own partition, and as a guest in the next. Its sketch covers only the
+    signatures that are ``shared`` with any other node.
     """
     held = sets.select("node", F.size("spots").cast("bigint"), F.explode("spots"))
     held = held.toDF("node", "size", "spot")
     shared = held.groupBy("spot").count().where("count > 1")
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "spot")))["spot"].alias("spots")
-    ordered = lookup(held, shared, ["spot"]).groupBy("node", "size").agg(rarest_first)
+    by_node = lookup(held, shared, ["spot"]).groupBy("node", "size")
+    ordered = by_node.agg(rarest_first, F.count("*").alias("shared"), *_sketch(F.col("spot")))
     home = length_partition(F.col("size"), float(ratio))
     return (
-        ordered.select("node", "size", F.size("spots"), F.posexplode("spots"))
-        .toDF("node", "size", "shared", "place", "spot")
-        .withColumn("left", F.col("shared").cast("bigint") - F.col("place"))
+        ordered.select("*", F.posexplode("spots").alias("place", "spot"))
+        .withColumns({"left": F.col("shared") - F.col("place"), "label": F.col("node")})
         .where(F.col("left") * ratio.denominator >= F.col("size") * ratio.numerator)
         .select("*", F.posexplode(F.array(home, home + 1)).alias("guest", "partition"))
-        .select(*_LIST, "node", "size", "left", "guest", F.col("node").alias("label"))
+        .select(*_LIST, *_MEMBER)
     )
 
 
+def _sketch(spot: Column) -> list[Column]:
+    """The aggregates that make a sketch of a group's signatures."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (spot % 64).cast("int"))
+    home = F.shiftright(spot, 6) % len(_SKETCH)
+    return [
+        F.bit_xor(F.when(home == word, bit).otherwise(0)).alias(name)
+        for word, name in enumerate(_SKETCH)
+    ]
+
+
 def _member() -> Column:
-    return F.struct("node", "label", "size", "left", "guest")
+    return F.struct(*_MEMBER)
 
 
 def _with_centres(entries: DataFrame) -> DataFrame:
@@ -130,18 +148,24 @@ def _across_classes(entries: DataFrame, tile_nodes: int) -> DataFrame:
     return met.where("other.label = largest OR one.node < other.node").select("one", "other")
 
 
-def _links(meetings: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """The classes of the ``one`` and the ``other`` node, where those differ but are alike."""
+def _candidates(meetings: DataFrame, ratio: Fraction) -> DataFrame:
+    """The ``one`` and the ``other`` node with their classes, where those differ and may link."""
     share, whole = ratio.numerator, ratio.numerator + ratio.denominator
-    sizes = F.col("one.size") + F.col("other.size")
-    within_reach = F.least("one.left", "other.left") * whole >= sizes * share
-    pairs = (
+    one, other = F.col("one"), F.col("other")
+    unshared = sum(F.bit_count(one[word].bitwiseXOR(other[word])) for word in _SKETCH)
+    by_sketch = F.shiftright(one["shared"] + other["shared"] - unshared, 1)
+    most_overlap = F.least(one["left"], other["left"], by_sketch)
+    return (
         meetings.where("one.label != other.label AND one.guest + other.guest < 2")
-        .where(within_reach)
+        .where(most_overlap * whole >= (one["size"] + other["size"]) * share)
         .select("one.node", "other.node", "one.label", "other.label")
         .toDF("one", "other", *_ENDS)
         .distinct()
     )
+
+
+def _links(pairs: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """The classes of those :func:`_candidates` whose whole sets are alike."""
     for side in ("one", "other"):
         pairs = lookup(pairs, sets.toDF(side, f"{side}_spots"), [side])
     return pairs.where(likeness("one_spots", "other_spots") >= float(ratio)).select(*_ENDS)

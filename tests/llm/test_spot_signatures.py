@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 from itertools import combinations
+from math import comb
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,6 +77,17 @@ def test_lengths_alone_rule_out_some_matches(spark):
     assert len(apart) > 50_000 and all(a / b < 0.8 for a, b in apart)
 
 
+def classes_of_all_pairs(rows: list[tuple], threshold: float) -> Counter:
+    sets, numbers = [spot_chains(text) for _, text in rows], range(len(rows))
+    links = [(a, b) for a, b in combinations(numbers, 2) if sets[a] and sets[b]]
+    links = [(a, b) for a, b in links if jaccard(sets[a], sets[b]) >= threshold]
+    expected = Counter()
+    for members in brute_force.components([*links, *zip(numbers, numbers)]):
+        name = min((rows[n][0] for n in members if rows[n][0] is not None), default=None)
+        expected.update((rows[n][0], len(sets[n]), name, len(members)) for n in members)
+    return expected
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_classes_equal_brute_force_without_any_python(spark, threshold, monkeypatch, capsys):
     chance = random.Random(29)
@@ -88,21 +100,34 @@ def test_classes_equal_brute_force_without_any_python(spark, threshold, monkeypa
         texts += [own, own + footer, own[2:] + footer]
     rows = [*zip(chance.sample(range(5000), len(texts)), map(" ".join, texts)), *odd_documents()]
 
-    sets, numbers = [spot_chains(text) for _, text in rows], range(len(rows))
-    links = [(a, b) for a, b in combinations(numbers, 2) if sets[a] and sets[b]]
-    links = [(a, b) for a, b in links if jaccard(sets[a], sets[b]) >= threshold]
-    expected = Counter()
-    for members in brute_force.components([*links, *zip(numbers, numbers)]):
-        name = min((rows[n][0] for n in members if rows[n][0] is not None), default=None)
-        expected.update((rows[n][0], len(sets[n]), name, len(members)) for n in members)
-
     settle = spot_matching.settle
     monkeypatch.setattr(spot_matching, "settle", lambda step: step.explain() or settle(step))
     found = signature_classes(documents(spark, rows), threshold, tile_nodes=7)
-    assert Counter(tuples(found)) == expected
+    assert Counter(tuples(found)) == classes_of_all_pairs(rows, threshold)
     assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", capsys.readouterr().out)
 
 
+def test_few_pairs_of_a_template_crowd_are_compared_whole(spark, monkeypatch):
+    chance = random.Random(30)
+    template = sentence(chance, 300)
+    pages = [list(template) for _ in range(300)]
+    for page in pages:
+        page[5:288:12] = (f"slot{n}value{chance.randrange(3)}" for n in range(24))
+    pages += [edited(chance, page, 3) for page in pages[:20]]
+    rows = list(enumerate(map(" ".join, pages)))
+
+    compared, links = [], spot_matching._links
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return links(pairs, *others)
+
+    monkeypatch.setattr(spot_matching, "_links", counted)
+    found = signature_classes(documents(spark, rows), tile_nodes=50)
+    assert Counter(tuples(found)) == classes_of_all_pairs(rows, 0.8)
+    assert 20 <= sum(compared) < 0.01 * comb(len(rows), 2)
+
+
 def test_empty_tables_stay_empty(spark):
     assert fingerprint_texts(documents(spark, [])).isEmpty()
     assert signature_classes(documents(spark, [])).isEmpty()
