@@ -17,10 +17,6 @@ their similarity, and the group of their very first shared words states it exact
 
 Blocks cost the square of their group's size, and a long title may be in many huge groups. Where it
 is cheaper, such titles are pooled and compared in blocks just once, which loses nothing either.
-
-A caller may instead ask for linear work with ``max_exhaustive``. The pool is then sorted by several
-MinHash sketches, and each title meets only the block of neighbours that shares the longest start of
-a sketch with it (an LSH forest; Bawa et al., 2005). That can miss a best match.
 """
 
 from collections.abc import Iterator
@@ -34,7 +30,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.functions.text import words
-from listingflow.operators.ordering import number_rows
 from listingflow.operators.skew import broadcast_if_small, lookup
 from listingflow.workspace import checkpoint
 
@@ -47,9 +42,6 @@ _MAX_COPIES = 6
 # Groups that fill more blocks than this may be pooled.
 _HUGE_BLOCKS = 10
 
-_TREES = 24
-_SKETCH_LENGTH = 48
-
 _WORDS_PER_PRODUCT = 1024
 _MEMBER = ("signature", "member")
 _MATCH_SCHEMA = (
@@ -62,39 +54,31 @@ def similar_titles(
     threshold: float = 0.7,
     signature_words: int = 8,
     block_size: int = BLOCK_SIZE,
-    max_exhaustive: int | None = None,
 ) -> DataFrame:
     """For each offer, the most similar offer of another shop, if any reaches the ``threshold``.
 
-    ``signature_words`` is the longest signature. The result is exact at every size, unless
-    ``max_exhaustive`` is given and a group that cannot be divided has more members than that.
+    ``signature_words`` is the longest signature. The result is exact at every size.
     """
-    entered, blocks = comparisons(offers, threshold, signature_words, block_size, max_exhaustive)
+    entered, blocks = comparisons(offers, threshold, signature_words, block_size)
     matches = blocks.mapInArrow(partial(_match_blocks, threshold), _MATCH_SCHEMA)
     best = _best(lookup(entered, _best(matches, *_MEMBER), _MEMBER), "row_id", "source")
     return best.select("row_id", "source", "match_row_id", "match_source", "similarity")
 
 
 def comparisons(
-    offers: DataFrame,
-    threshold: float,
-    signature_words: int,
-    block_size: int,
-    max_exhaustive: int | None,
+    offers: DataFrame, threshold: float, signature_words: int, block_size: int
 ) -> tuple[DataFrame, DataFrame]:
     """The members that stand for each offer, and the blocks of members that are to be compared."""
     titles = undivided = _by_rarity(offers)
     entered, settled, overflowing = [], [], []
-    exact = max_exhaustive is None
-    huge_size = _HUGE_BLOCKS * block_size if exact else max_exhaustive
     for length in range(1, signature_words + 1):
         entries = checkpoint(_by_next_word(undivided, threshold))
         groups = broadcast_if_small(_shared_groups(entries, threshold))
         divide = (F.col("members") > block_size) & (F.col("copies") <= _MAX_COPIES)
         divide &= F.lit(length < signature_words)
-        is_huge = ~divide & (F.col("members") > huge_size)
+        is_huge = ~divide & (F.col("members") > _HUGE_BLOCKS * block_size)
         any_crowded, any_huge = groups.agg(F.bool_or(divide), F.bool_or(is_huge)).first()
-        if exact and any_huge and not _is_cheaper_pooled(entries, groups.where(is_huge)):
+        if any_huge and not _is_cheaper_pooled(entries, groups.where(is_huge)):
             is_huge, any_huge = F.lit(False), False
         entered.append(entries.select("row_id", "source", *_MEMBER))
         whole = groups.where(~divide & ~is_huge).drop("copies")
@@ -114,11 +98,8 @@ def comparisons(
         crowd = titles.join(reduce(DataFrame.union, overflowing), "row_id", "left_semi")
         crowd = checkpoint(_with_member(crowd))
         entered.append(crowd.select("row_id", "source", *_MEMBER))
-        if exact:
-            members = F.lit(crowd.select("member").distinct().count()).cast("bigint")
-            blocks = blocks.union(_blocks(crowd.withColumn("members", members), block_size))
-        else:
-            blocks = blocks.union(_neighbourhoods(crowd, block_size))
+        members = F.lit(crowd.select("member").distinct().count()).cast("bigint")
+        blocks = blocks.union(_blocks(crowd.withColumn("members", members), block_size))
     return reduce(DataFrame.union, entered), blocks
 
 
@@ -197,28 +178,11 @@ def _blocks(entries: DataFrame, block_size: int) -> DataFrame:
     parts = F.greatest(F.ceil(members * 2 / block_size), F.lit(2))
     own, other = F.pmod("member", parts), F.col("other")
     every_part = F.explode(F.sequence(F.lit(0), parts - 1))
-    dealt = _members(entries, "members").withColumn("other", every_part)
-    return _gathered(dealt.where(other != own), "signature", F.sort_array(F.array(own, other)))
-
-
-def _neighbourhoods(titles: DataFrame, block_size: int) -> DataFrame:
-    """Blocks of titles that lie next to each other when sorted by one of several sketches."""
-    tree, title_words = F.col("tree"), F.split(F.trim("rest"), " ")
-    sketch = F.sort_array(F.transform(title_words, lambda word: F.hash(word, tree)))
-    planted = _members(titles).withColumn("tree", F.explode(F.lit(list(range(_TREES)))))
-    sketched = checkpoint(planted.withColumn("sketch", F.slice(sketch, 1, _SKETCH_LENGTH)))
-    placed = number_rows(sketched.orderBy(tree, "sketch", "member"), "place")
-    return _gathered(placed, F.floor(F.col("place") / block_size))
-
-
-def _members(entries: DataFrame, *more: str) -> DataFrame:
-    alike = entries.groupBy(*_MEMBER, "source", "size", "shared", "rest", *more)
-    return alike.agg(F.min("row_id").alias("row_id"))
-
-
-def _gathered(members: DataFrame, *block: Column | str) -> DataFrame:
+    alike = entries.groupBy(*_MEMBER, "source", "size", "shared", "rest", members)
+    dealt = alike.agg(F.min("row_id").alias("row_id")).withColumn("other", every_part)
+    blocks = dealt.where(other != own).groupBy("signature", F.sort_array(F.array(own, other)))
     member = F.struct(*_MEMBER, "row_id", "source", "size", "shared", "rest")
-    return members.groupBy(*block).agg(F.collect_list(member).alias("block")).select("block")
+    return blocks.agg(F.collect_list(member).alias("block")).select("block")
 
 
 def _match_blocks(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -74,24 +74,16 @@ def long_titles(count: int) -> list[dict]:
     return offers
 
 
-def test_a_crowd_of_long_titles_costs_linear_work_and_keeps_its_best_matches(spark):
-    options = {"threshold": 0.7, "signature_words": 8, "block_size": 50, "max_exhaustive": 50}
-    few, many = (
-        frame(spark, "row_id bigint, source string, name string", long_titles(count))
-        for count in (1000, 4000)
-    )
-    pairs = [
-        comparisons(rows, **options)[1].selectExpr("sum(size(block) * size(block))").first()[0]
-        for rows in (few, many)
-    ]
-    assert pairs[1] <= 4.4 * pairs[0]
-    found = tuples(similar_titles(many, **options).select("row_id", "match_row_id"))
-    assert sum(match == row_id ^ 1 for row_id, match in found) >= 0.95 * 4000
+def test_a_crowd_of_long_titles_is_pooled_and_keeps_all_its_best_matches(spark):
+    options = {"threshold": 0.7, "signature_words": 8, "block_size": 50}
+    rows = frame(spark, "row_id bigint, source string, name string", long_titles(4000))
+    [pairs] = comparisons(rows, **options)[1].selectExpr("sum(size(block) * size(block))").first()
+    assert pairs <= 2.2 * 4000**2
+    found = tuples(similar_titles(rows, **options).select("row_id", "match_row_id"))
+    assert sorted(found) == [(row_id, row_id ^ 1) for row_id in range(4000)]
 
 
-def test_a_huge_undividable_group_loses_no_best_match(spark, monkeypatch):
-    # With a single tree, any use of the forest shows as missed matches.
-    monkeypatch.setattr("listingflow.operators.similarity._TREES", 1)
+def test_a_huge_undividable_group_loses_no_best_match(spark):
     # Made-up titles of 54 out of 60 words, so that over 30,000 share even the rarest word.
     chance = random.Random(14)
     titles = [chance.sample(range(60), 54) for _ in range(34_000)]
