@@ -18,13 +18,17 @@ from listingflow.llm.words import cut_at, text_bytes
 # A sketch has at least so many classes for each token in which similar sets may differ.
 _CLASSES_PER_DIFFERENCE = 6
 
+# Of d differences in m classes, about d * d / m cancel out: at most this share of a set's size.
+_CANCELLED_SHARE = 0.02
+
 _PAIRS_AT_ONCE = 200_000
 
 
 def sketch(tokens: np.ndarray, bounds: np.ndarray, threshold: Fraction) -> pa.Array:
     """The sketches of some sets of hashes, in a power of two of words; none for an empty set."""
     sizes = np.diff(bounds)
-    classes = sizes * float(_CLASSES_PER_DIFFERENCE * 2 * (1 - threshold) / (1 + threshold))
+    differing = float(2 * (1 - threshold) / (1 + threshold))
+    classes = sizes * differing * max(_CLASSES_PER_DIFFERENCE, differing / _CANCELLED_SHARE)
     widths = 2 ** np.ceil(np.log2(np.maximum(classes / 64, 1))).astype(np.int64) * (sizes > 0)
     edges, rows, hashes = bounds_of(widths), owners(bounds), mix(tokens).view(np.int64)
     words = np.zeros(edges[-1], np.int64)
