@@ -10,6 +10,7 @@ PAGES = 120
 
 ROWS_OF_QUERY = {
     "pages_to_listings": PAGES,
+    "pages_to_catalogue": PAGES,
 }
 
 
