@@ -12,6 +12,7 @@ ROWS_OF_QUERY = {
     "pages_to_listings": PAGES,
     "pages_to_catalogue": PAGES,
     "cards_jumia": PAGES,
+    "stream_listings": PAGES,
 }
 
 
