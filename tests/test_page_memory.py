@@ -13,6 +13,7 @@ ROWS_OF_QUERY = {
     "pages_to_catalogue": PAGES,
     "cards_jumia": PAGES,
     "stream_listings": PAGES,
+    "relearn_selectors": 0,
 }
 
 
