@@ -29,11 +29,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listingflow.batches import map_slices
 from listingflow.functions.text import words
 from listingflow.operators.skew import broadcast_if_small, lookup
 from listingflow.workspace import checkpoint
 
-# The matrices for this many members take about 150 MB.
+# The matrices for this many members take about 60 MB.
 BLOCK_SIZE = 3000
 
 # Dividing a group of very long titles would copy each so often that blocks are cheaper.
@@ -43,6 +44,7 @@ _MAX_COPIES = 6
 _HUGE_BLOCKS = 10
 
 _WORDS_PER_PRODUCT = 1024
+_MEMBERS_AT_ONCE = 256
 _MEMBER = ("signature", "member")
 _MATCH_SCHEMA = (
     "signature string, member bigint, similarity double, match_row_id bigint, match_source string"
@@ -60,7 +62,7 @@ def similar_titles(
     ``signature_words`` is the longest signature. The result is exact at every size.
     """
     entered, blocks = comparisons(offers, threshold, signature_words, block_size)
-    matches = blocks.mapInArrow(partial(_match_blocks, threshold), _MATCH_SCHEMA)
+    matches = map_slices(blocks, partial(_match_blocks, threshold), _MATCH_SCHEMA)
     best = _best(lookup(entered, _best(matches, *_MEMBER), _MEMBER), "row_id", "source")
     return best.select("row_id", "source", "match_row_id", "match_source", "similarity")
 
@@ -225,17 +227,25 @@ def _words_in_common(owners: np.ndarray, word_ids: np.ndarray, members: int) ->
         chosen = (columns >= first) & (columns < first + width)
         owned = np.zeros((members, width), np.float32)
         owned[owners[chosen], columns[chosen] - first] = 1
-        shared += owned @ owned.T.copy()
+        for strip in _strips(members):
+            shared[strip] += owned[strip].copy() @ owned.T
     return shared
 
 
+def _strips(members: int) -> Iterator[slice]:
+    """A block's rows a few at a time, so that only one matrix has a cell for every two members."""
+    return (slice(first, first + _MEMBERS_AT_ONCE) for first in range(0, members, _MEMBERS_AT_ONCE))
+
+
 def _closest(
     shared: np.ndarray, sizes: np.ndarray, shops: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each member, the place of the most similar member of another shop, and its similarity."""
-    shared *= shops[:, None] != shops
-    either = np.add.outer(sizes, sizes, dtype=float)
-    either -= shared
-    similarity = np.divide(shared, either, out=either)
-    places = similarity.argmax(axis=1)
-    return places, similarity[np.arange(len(places)), places]
+    places, best = np.zeros(len(sizes), int), np.zeros(len(sizes))
+    for strip in _strips(len(sizes)):
+        both = shared[strip] * (shops[strip, None] != shops)
+        either = np.add.outer(sizes[strip], sizes, dtype=float)
+        either -= both
+        similarity = np.divide(both, either, out=either)
+        places[strip], best[strip] = similarity.argmax(axis=1), similarity.max(axis=1)
+    return places, best

@@ -1,13 +1,15 @@
 """Similar titles and product clusters, against comparing everything with everything."""
 
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from listingflow.operators.components import connected_components
-from listingflow.operators.similarity import comparisons, similar_titles
+from listingflow.operators.similarity import BLOCK_SIZE, _match_blocks, comparisons, similar_titles
 from listingflow.queries import prices
 from tests import brute_force
 from tests.brute_force import jaccard, title_words
@@ -95,6 +97,23 @@ def test_a_huge_undividable_group_loses_no_best_match(spark):
     assert sum(found.get(n) != most / (108 - most) for n, most in enumerate(shared)) == 0
 
 
+def test_a_full_block_is_matched_in_little_more_than_one_matrix():
+    members = [
+        {"signature": "", "member": n, "row_id": n, "source": offer["source"]}
+        | {"size": 40, "shared": 0, "rest": offer["name"]}
+        for n, offer in enumerate(long_titles(BLOCK_SIZE))
+    ]
+    batch = pa.record_batch({"block": [members]})
+    tracemalloc.start()
+    try:
+        [matches] = _match_blocks(0.7, [batch])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert matches["match_row_id"].to_pylist() == [n ^ 1 for n in range(BLOCK_SIZE)]
+    assert peak < 8 * BLOCK_SIZE**2
+
+
 def test_components_of_chains_stars_and_scattered_edges(spark):
     chance = random.Random(2)
     chain = chance.sample(range(3000), 3000)
