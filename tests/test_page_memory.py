@@ -11,6 +11,7 @@ PAGES = 120
 ROWS_OF_QUERY = {
     "pages_to_listings": PAGES,
     "pages_to_catalogue": PAGES,
+    "crawl_plan": 1,
     "cards_jumia": PAGES,
     "stream_listings": PAGES,
     "relearn_selectors": 0,
