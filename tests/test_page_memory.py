@@ -15,6 +15,7 @@ ROWS_OF_QUERY = {
     "cards_jumia": PAGES,
     "stream_listings": PAGES,
     "relearn_selectors": 0,
+    "feeds_to_history": PAGES,
 }
 
 
