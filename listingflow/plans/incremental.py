@@ -53,7 +53,8 @@ def update_register(spark: SparkSession, seen_keys: str, cards: str, output: str
     products = keyed.select(*PRODUCT).union(further.select(*PRODUCT)).distinct()
     known = lookup(register.versions(near=products), products, PRODUCT, "left_semi")
     changes = merged(known.select(given.columns).union(further), keyed, batch)
-    register.add(batch, changes, lambda _: note)
+    unchanged = known.select(*given.columns, F.lit("untouched").alias("outcome"))
+    register.add(batch, lookup(changes, unchanged, unchanged.columns, "left_anti"), lambda _: note)
     outcome = F.when(F.col("merge_no") == batch, F.col("outcome")).otherwise("untouched")
     return register.read().withColumn("outcome", outcome).drop("merge_no")
 
