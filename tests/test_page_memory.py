@@ -1,8 +1,12 @@
 """Pages are parsed a few at a time, however many a task gets. They are made up for these tests."""
 
+import sys
+
 import pytest
 
 from listingflow.batches import BATCH_SETTING, SLICE_BYTES
+from listingflow.functions.markup import CardReader
+from listingflow.operators import cards
 from listingflow.queries import by_name
 from tests.support import at, write_tables
 
@@ -63,3 +67,32 @@ def test_cards_leave_a_task_a_few_pages_at_a_time(spark, heavy_pages, monkeypatc
     spark.conf.unset(BATCH_SETTING)
     assert by_name()[query](spark, heavy_pages).count() == ROWS_OF_QUERY[query]
     assert watched
+
+
+def pages_in_one_task(spark, count: int, crawl_id: str):
+    return spark.range(count, numPartitions=1).selectExpr(
+        f"{crawl_id} AS crawl_id",
+        "1 AS page_no",
+        "'Jumia' AS source",
+        "string(id) AS url",
+        "'' AS html",
+        "now() AS fetched_at",
+        "now() AS stored_at",
+    )
+
+
+def test_a_task_holds_no_more_objects_after_many_pages(spark, configure):
+    class CountingReader(CardReader):
+        def cards(self, html, page_url):
+            return [{"name": str(sys.getallocatedblocks())}] if page_url.endswith("20000") else []
+
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"})
+    parsed = cards.parse_pages(pages_in_one_task(spark, 121_000, "id"), reader=CountingReader)
+    early, late = (int(row.name) for row in cards.explode_cards(parsed).collect())
+    assert late - early < 10_000
+
+
+def test_a_page_that_keeps_coming_back_is_parsed_once(spark):
+    others = 2 * cards.RECENT_PAGES
+    pages = pages_in_one_task(spark, 2 * others, "id % 2 * id")
+    assert cards.parse_pages(pages).count() == others + 1
