@@ -1,5 +1,6 @@
 """Reading cards from markup. The pages, sound and broken, are made up for these tests."""
 
+import tracemalloc
 from urllib.parse import urljoin
 
 import pytest
@@ -137,3 +138,20 @@ def test_a_fallback_is_used_only_where_the_selector_finds_nothing():
     cards = ["<i>3</i><p><b>2</b></p><div class=prc>1</div>", "<i>3</i><p><b>2</b></p>", "<i>3</i>"]
     html = "".join(f"<article class=prd>{card}</article>" for card in [*cards, "<b>4</b>"])
     assert [card.get("price") for card in CardReader(mended).cards(html, URL)] == [*"123", None]
+
+
+@pytest.mark.parametrize("bulky", ["<script>{}</script>", "<style>{}</style>", "<!--{}-->", ""])
+def test_bulky_markup_does_not_pile_up_in_a_reader(bulky):
+    reader, size, held = CardReader(JUMIA), 20_000, []
+    tracemalloc.start()
+    try:
+        for n in range(400):
+            filling = f"data:,{n}{'x' * size}"
+            image = "data:," if bulky else filling
+            html = f'{bulky.format(filling)}<article class="prd"><img class="img" src="{image}">'
+            assert reader.cards(html, URL) == [{"image": image}]
+            held.append(tracemalloc.get_traced_memory()[0])
+    finally:
+        tracemalloc.stop()
+    # By page 200, ``urljoin`` has filled its own cache of the last 128 links.
+    assert held[-1] - held[200] < 2 * size
