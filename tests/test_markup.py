@@ -155,3 +155,17 @@ def test_bulky_markup_does_not_pile_up_in_a_reader(bulky):
         tracemalloc.stop()
     # By page 200, ``urljoin`` has filled its own cache of the last 128 links.
     assert held[-1] - held[200] < 2 * size
+
+
+def test_cards_left_open_take_memory_in_line_with_their_page():
+    # The page is made up for this test: none of its cards has an end tag.
+    names = [f"Go {n}" for n in range(800)]
+    html = "".join(f'<article class="prd"><h3 class="name">{name}</h3>' for name in names)
+    tracemalloc.start()
+    try:
+        found = CardReader(JUMIA).cards(html, "https://shop.example/")
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert [card["name"] for card in found] == names
+    assert peak < 30 * len(html)
