@@ -96,3 +96,30 @@ def test_a_page_that_keeps_coming_back_is_parsed_once(spark):
     others = 2 * cards.RECENT_PAGES
     pages = pages_in_one_task(spark, 2 * others, "id % 2 * id")
     assert cards.parse_pages(pages).count() == others + 1
+
+
+def test_proposals_that_outgrow_their_pages_leave_in_small_batches(spark, tmp_path, monkeypatch):
+    names = {n: f"Go {n}" + " fast" * 200 for n in range(1, 41)}
+    styles = " ".join(f"style{n}" for n in range(200))
+
+    def page(crawl_id: int, n: int, classes: str) -> tuple:
+        card = f'<a class="core" href="/{n}"></a><h3 class="{classes}">{names[n]}</h3>'
+        html = f'<article class="prd">{card}<div class="prc">9,000</div></article>'
+        return crawl_id, "Jumia", n, "https://shop.example/", html, at(days=crawl_id), at(days=3)
+
+    kind = type(spark.range(0))
+    map_in_arrow = kind.mapInArrow
+
+    def watch(rows, function, schema):
+        def run(batches):
+            for parsed in function(batches):
+                assert parsed.nbytes < 2 * SLICE_BYTES
+                yield parsed
+
+        return map_in_arrow(rows.coalesce(1), run, schema)
+
+    monkeypatch.setattr(kind, "mapInArrow", watch)
+    pages = [*(page(1, n, "name") for n in names), *(page(2, n, styles) for n in names)]
+    found = by_name()["relearn_selectors"](spark, write_tables(tmp_path, listing_pages=pages))
+    recovered = found.select("crawl_id", "page_no", "field", "value").collect()
+    assert sorted(recovered) == [(2, n, "name", name) for n, name in names.items()]
