@@ -1,8 +1,8 @@
 """Prices followed from one sighting to the next.
 
 One promoted listing can hold a large share of all sightings, so no window here spans a listing's
-or a configuration's whole history. Time is cut into minutes or hours that are worked on separately,
-and only what crosses their edges is brought together.
+or a configuration's whole history unless that is known to be short. Time is cut into minutes or
+hours that are worked on separately, and only what crosses their edges is brought together.
 """
 
 from collections.abc import Sequence
@@ -32,8 +32,11 @@ def price_periods(points: DataFrame) -> DataFrame:
     return periods.withColumnsRenamed({"value": "price", "previous": "previous_price"})
 
 
-def unchanged_periods(points: DataFrame) -> DataFrame:
-    """Each listing's unbroken runs of one ``value``, from rows at distinct instants."""
+def unchanged_periods(points: DataFrame, by_hour: bool = True) -> DataFrame:
+    """Each listing's unbroken runs of one ``value``, from rows at distinct instants.
+
+    Listings that a task can take whole need not be cut ``by_hour``, which saves a shuffle.
+    """
     instants = points.select(
         *LISTING,
         utc_hour("scraped_at").alias("hour"),
@@ -44,15 +47,17 @@ def unchanged_periods(points: DataFrame) -> DataFrame:
         F.lit(1).alias("sightings"),
         "row_id",
     )
-    hourly = _join_equal_neighbours(instants)
+    if not by_hour:
+        return _join_equal_neighbours(instants)
+    hourly = _join_equal_neighbours(instants, "hour")
     # A period with both neighbours in its hour is final. At most two an hour are left to be joined.
     is_final = F.isnotnull("previous") & F.isnotnull("valid_to")
     regrouped = hourly.withColumn("hour", F.when(is_final, F.col("hour")))
-    return _join_equal_neighbours(regrouped).drop("hour")
+    return _join_equal_neighbours(regrouped, "hour").drop("hour")
 
 
-def _join_equal_neighbours(periods: DataFrame) -> DataFrame:
-    in_time = Window.partitionBy(*LISTING, "hour").orderBy("valid_from")
+def _join_equal_neighbours(periods: DataFrame, *within: str) -> DataFrame:
+    in_time = Window.partitionBy(*LISTING, *within).orderBy("valid_from")
     linked = periods.withColumns(
         {
             "previous": F.coalesce("previous", F.lag("value").over(in_time)),
@@ -62,7 +67,7 @@ def _join_equal_neighbours(periods: DataFrame) -> DataFrame:
     changes_so_far = F.count_if(~F.col("previous").eqNullSafe(F.col("value"))).over(in_time)
     return (
         linked.withColumn("period", changes_so_far)
-        .groupBy(*LISTING, "hour", "period")
+        .groupBy(*LISTING, *within, "period")
         .agg(
             F.min("valid_from").alias("valid_from"),
             F.max_by("valid_to", "valid_from").alias("valid_to"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from listingflow.functions.periods import utc_date
 from listingflow.operators.history import unchanged_periods
+from listingflow.operators.skew import checkpoint_unmerged, split_large_groups
 from listingflow.schema import LISTING, SPECS
 from listingflow.workspace import checkpoint
 
@@ -19,15 +20,24 @@ def listing_versions(offers: DataFrame) -> DataFrame:
 
     ``version_id`` is the ``row_id`` of the sighting that opens one. Of sightings made at the same
     time, the last in input order counts.
+
+    One shuffle by listing serves all steps. Only the busiest listings are cut by instant and by
+    hour, which takes three. ``offers`` is read more than once, so it is best stored.
     """
-    instants = offers.groupBy(*LISTING, "scraped_at").agg(
-        F.max("row_id").alias("row_id"), F.max_by(F.struct(*DESCRIPTION), "row_id").alias("value")
-    )
-    return unchanged_periods(instants).select(
+    busy, others = split_large_groups(offers, LISTING)
+    whole = unchanged_periods(_descriptions(others.repartition(*LISTING)), by_hour=False)
+    cut = checkpoint_unmerged(unchanged_periods(_descriptions(busy)))
+    return whole.unionByName(cut).select(
         F.col("row_id").alias("version_id"), *LISTING, "valid_from", "valid_to", "value.*"
     )
 
 
+def _descriptions(offers: DataFrame) -> DataFrame:
+    return offers.groupBy(*LISTING, "scraped_at").agg(
+        F.max("row_id").alias("row_id"), F.max_by(F.struct(*DESCRIPTION), "row_id").alias("value")
+    )
+
+
 def daily_prices(offers: DataFrame, versions: DataFrame) -> DataFrame:
     """For each listing and day, its latest sighting while that stands, and its ``version_id``.
 

@@ -104,6 +104,22 @@ def assert_same_rows(result, expected: list[dict]) -> None:
         assert row == wanted | close, f"{row} instead of {wanted}"
 
 
+def shuffled_rows(result, column: str) -> int:
+    """Run a query, and count the rows that its shuffles moved with a given column."""
+
+    def moved(step) -> int:
+        if step.nodeName().endswith("QueryStage"):
+            return moved(step.plan())
+        children = step.children()
+        below = sum(moved(children.apply(n)) for n in range(children.size()))
+        if step.nodeName() == "Exchange" and f'"name":"{column}"' in step.schema().json():
+            return below + step.metrics().apply("shuffleRecordsWritten").value()
+        return below
+
+    result.collect()
+    return moved(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def read_report(output: Path) -> dict[str, list[dict]]:
     sections: dict[str, list[dict]] = {}
     for file in sorted((output / "report").glob("part-*")):
