catalogue_upsert: stop reshuffling offers that have no rival

Symptom: Merging 0.05 GB of listings into the weekly catalogue wrote and read 310 MB of shuffle.
Evidence: After each week's cheapest offers were chosen (89 MB), whole rows were shuffled again to compare weeks (87 MB), to stage them (65 MB) and to read the catalogue (69 MB). Three quarters of them have no configuration and compete with nothing.
Fix: Such offers skip both comparisons once a count of their ids shows that none repeats; otherwise they are compared as before. Rows are staged where they lie, and a week's small files are joined as it is stored. No table is broadcast for this.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 843 -> 902 s, shuffle 2.82 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 1.28 GB, longest task 41 -> 44 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 3103 -> 2607 s, shuffle 19.59 -> 9.16 GB, spill 0.00 -> 0.00 GB, read 6.95 -> 9.22 GB, longest task 59 -> 56 s, peak JVM execution memory of a task 738 -> 705 MB; with hot keys, at 1 GB of input CPU 689 -> 614 s, shuffle 2.53 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 1.14 GB, longest task 33 -> 30 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -69,8 +69,8 @@ def split_large_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
 def checkpoint_unmerged(rows: DataFrame) -> DataFrame:
     """Compute rows now, with every shuffle on the way left at its full number of partitions.
 
-    Adaptive execution merges partitions by their compressed size. The rows of a few large groups
-    are so alike that it would give one task many times the usual number of them.
+    Adaptive execution merges partitions by their compressed size. Bare ids, and the rows of a few
+    large groups, compress so well that it would give one task many times the usual number of them.
     """
     conf = rows.sparkSession.conf
     usual = conf.get(_MERGE_PARTITIONS)

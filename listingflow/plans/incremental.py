@@ -3,14 +3,15 @@
 from collections.abc import Collection
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from listingflow.functions.keys import all_known
 from listingflow.functions.periods import between_days, utc_date, utc_week
 from listingflow.operators.catalogue import build_catalogue, cheapest_offers, loner_id, publish
 from listingflow.operators.cleaning import prepare_listings
 from listingflow.operators.crawls import PRODUCT, merge_seen_keys, with_card_key
-from listingflow.operators.skew import lookup
+from listingflow.operators.skew import checkpoint_unmerged, lookup
 from listingflow.schema import (
     CATALOGUE_COLUMNS,
     CATALOGUE_SCHEMA,
@@ -18,7 +19,7 @@ from listingflow.schema import (
     INPUT_COLUMNS,
     text_columns,
 )
-from listingflow.sources.storage import Location
+from listingflow.sources.storage import SMALLEST_SPLIT_BYTES, Location
 from listingflow.sources.stored_table import StoredTable, latest_per
 from listingflow.sources.tables import read_table
 from listingflow.workspace import checkpoint, new_folder
@@ -65,7 +66,26 @@ def weekly_catalogue(spark: SparkSession, output: str) -> StoredTable:
     A batch is numbered by its week and by the merges of that week before it, as in 202501060000.
     """
     key = [*CONFIGURATION, loner_id()]
-    return StoredTable(spark, f"{output}/catalogue", _WEEKLY_SCHEMA, latest_per(*key), key)
+
+    def latest(versions: DataFrame) -> DataFrame:
+        rivals, unrivalled = _split_by_rivalry(versions)
+        return latest_per(*key)(rivals).unionByName(unrivalled)
+
+    return StoredTable(spark, f"{output}/catalogue", _WEEKLY_SCHEMA, latest, key)
+
+
+def _split_by_rivalry(offers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The offers that may share their key with another, and those that need no comparing.
+
+    An offer without a configuration competes only with rows of its own ``row_id``. Unless one of
+    those ids repeats, only the ids have to be shuffled.
+    """
+    loners = offers.where(~all_known())
+    copies = loners.groupBy("row_id").count()
+    [repeated] = checkpoint_unmerged(copies.agg(F.count_if(F.col("count") > 1))).first()
+    if repeated:
+        return offers, offers.limit(0)
+    return offers.where(all_known()), loners
 
 
 def merge_weekly_loads(
@@ -91,7 +111,7 @@ def merge_weekly_loads(
     # All pending weeks are cleaned and judged in one pass. Each merge reads only its own folder.
     winners = checkpoint(cheapest_offers(prepare_listings(pending), per=["load_week"]))
     loads, staging = _with_outcomes(winners, table), new_folder(spark, "weekly-loads")
-    loads.hint("rebalance", "load_week").write.partitionBy("load_week").parquet(staging)
+    loads.write.partitionBy("load_week").parquet(staging)
     staged = spark.read.schema(loads.schema).parquet(staging)
     counts = (F.count_if(F.col("outcome") == outcome) for outcome in ("inserted", "replaced"))
     for week, inserted, replaced in sorted(staged.groupBy("load_week").agg(*counts).collect()):
@@ -100,7 +120,9 @@ def merge_weekly_loads(
         batch = last_batch + 1 if week == last_week else int(f"{week:%Y%m%d}") * _MERGES_PER_WEEK
         note = {"inserted": inserted, "replaced": replaced, "ended": today is not None}
         changes = staged.where((F.col("load_week") == week) & F.isnotnull("outcome"))
-        table.add(batch, changes, lambda _, note=note: note)
+        # Every task has left a file for the week, so small ones are joined as they are stored.
+        files = Location(spark, f"{staging}/load_week={week}").size() // SMALLEST_SPLIT_BYTES + 1
+        table.add(batch, changes.coalesce(files), lambda _, note=note: note)
     return publish(table.read()).drop(*CONFIGURATION)
 
 
@@ -120,16 +142,20 @@ def _with_outcomes(winners: DataFrame, table: StoredTable) -> DataFrame:
     )
     by_week = Window.partitionBy(*key).orderBy("load_week")
     earlier = F.min(bid).over(by_week.rowsBetween(Window.unboundedPreceding, -1))
-    to_beat = F.least("held.bid", earlier)
-    outcome = F.when(to_beat.isNull(), "inserted").when(bid < to_beat, "replaced")
     revises = F.isnotnull("outcome") & ~F.col("load_week").eqNullSafe(F.col("held.load_week"))
-    return (
-        lookup(winners, holders, key, "left")
-        .withColumn("outcome", outcome)
-        .withColumn("revisions", F.zeroifnull("held.revisions") + F.count_if(revises).over(by_week))
-        .withColumn("revisions", F.col("revisions").cast("int"))
-        .drop("held", "loner")
-    )
+
+    def judged(offers: DataFrame, to_beat: Column, revised: Column) -> DataFrame:
+        outcome = F.when(to_beat.isNull(), "inserted").when(bid < to_beat, "replaced")
+        return (
+            lookup(offers, holders, key, "left")
+            .withColumn("outcome", outcome)
+            .withColumn("revisions", (F.zeroifnull("held.revisions") + revised).cast("int"))
+            .drop("held", "loner")
+        )
+
+    rivals, unrivalled = _split_by_rivalry(winners)
+    contested = judged(rivals, F.least("held.bid", earlier), F.count_if(revises).over(by_week))
+    return contested.unionByName(judged(unrivalled, F.col("held.bid"), revises.cast("int")))
 
 
 def build_daily_catalogues(

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from listingflow.plans import dashboard, incremental
@@ -20,6 +21,7 @@ from tests.support import (
     read_notes,
     records,
     run_sql,
+    shuffled_rows,
     tuples,
     write_tables,
 )
@@ -150,6 +152,41 @@ def test_a_load_is_counted_rightly_when_it_changes_nothing_or_folds_the_table(
     assert counts == [(2, 0), (0, 0), (0, 1), (0, 0), (0, 0)]
 
 
+def test_offers_without_a_configuration_are_judged_and_read_unshuffled(
+    spark, tmp_path, monkeypatch
+):
+    staged = []
+
+    def write(writer, path, *options, original=DataFrameWriter.parquet):
+        if "weekly-loads" in path:
+            staged.append(shuffled_rows(writer._df, "name"))
+        original(writer, path, *options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    rivals = [listing(n, price=str(9 - n), stored_at=at(weeks=n)) for n in range(2)]
+    loners = [listing(n, brand=None, stored_at=at(weeks=n % 2)) for n in range(2, 50)]
+    raw = raw_table(tmp_path / "in", rivals + loners)
+    merged = incremental.merge_weekly_loads(spark, raw, str(tmp_path / "out"))
+    assert (staged, shuffled_rows(merged, "name")) == ([len(rivals)], len(rivals))
+    assert_same_rows(merged, run_sql("catalogue_upsert", tmp_path / "in"))
+    assert len(merged.inputFiles()) == 2
+
+
+@pytest.mark.parametrize("row_id", [1, None])
+@pytest.mark.parametrize("stops", [[], [date(2025, 1, 13), date(2025, 1, 20)]])
+def test_a_repeated_id_without_a_configuration_competes_with_itself(spark, tmp_path, row_id, stops):
+    prices = enumerate(["50", "40", "45"])
+    rows = [listing(row_id, brand=None, price=p, stored_at=at(weeks=n)) for n, p in prices]
+    others = [listing(2, brand="", name="", price="9")] * 2 + [listing(3, name=None)]
+    raw, output = raw_table(tmp_path / "in", rows + others), tmp_path / "out"
+    for today in [*stops, None]:
+        merged = incremental.merge_weekly_loads(spark, raw, str(output), today)
+    found = sorted(tuples(merged.select("price", "row_id", "revisions")))
+    assert found == [(9, 2, 1), (40, row_id, 2)]
+    counts = [(note["inserted"], note["replaced"]) for note in read_notes(output / "catalogue")]
+    assert counts == [(2, 0), (0, 1), (0, 0)]
+
+
 def test_the_warehouse_tables_stay_in_step_when_a_load_stops(spark, tmp_path, monkeypatch):
     def shown() -> list[tuple]:
         return tuples(dashboard.read_warehouse(spark, str(tmp_path)).select("name", "price"))
